@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -23,7 +23,7 @@ from cardwright.model.tables import (
 )
 from cardwright.operators import intake
 from cardwright.operators.intake import LOADED, Targets
-from cardwright.plans.basics import run_together, union_all
+from cardwright.plans.basics import constant_table, run_together, union_all
 from cardwright.plans.numbering import assign_ids
 from cardwright.sources.extract import typed_scan, verify_schema
 from cardwright.sources.tables import Tables
@@ -68,13 +68,16 @@ def control_totals(tables: Tables) -> DataFrame:
     return union_all(map(totals, WAREHOUSE_TABLES))
 
 
+def code_list(spark: SparkSession, name: str) -> DataFrame:
+    """A code list as rows of ``code``, ``description`` and ``active``."""
+    return constant_table(spark, CODE_LISTS[name], "code", "description").withColumn("active", F.lit(True))
+
+
 def publish_code_lists(warehouse: Warehouse) -> None:
-    """Write each code list as a table of ``code``, ``description`` and ``active``, for use in joins."""
+    """Write each code list as a table, for use in joins."""
     with warehouse.batch("publish_code_lists") as batch:
-        for name, codes in CODE_LISTS.items():
-            listed = F.explode(F.map_from_arrays(F.lit(list(codes)), F.lit(list(codes.values()))))
-            one_row = warehouse.spark.range(1, numPartitions=1)
-            batch.replace(name, one_row.select(listed.alias("code", "description"), F.lit(True).alias("active")))
+        for name in CODE_LISTS:
+            batch.replace(name, code_list(warehouse.spark, name))
 
 
 def report_intake_violations(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> None:

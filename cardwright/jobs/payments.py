@@ -24,7 +24,9 @@ TOKEN_REQUESTS = "token_requests"
 TOKEN_MARKS = "token_marks"
 REVERSAL_LINKS = "transaction_reversals"
 REFUSED_REVERSALS = "refused_reversals"
-DUPLICATE_LOG = "duplicate_transaction_log"
+DUPLICATE_LOG = "duplicate_log"
+
+_DUPLICATE_PAIR = ["transaction_id", "duplicate_of"]
 
 
 def card_standing(tables: Tables, balances: DataFrame | None = None) -> DataFrame:
@@ -114,9 +116,15 @@ def post_reversals(warehouse: Warehouse, events: DataFrame) -> None:
 
 def log_duplicates(warehouse: Warehouse, run_time: datetime) -> None:
     """Log the double postings that aren't logged yet. Earlier entries keep their time and resolution."""
-    pair = ["transaction_id", "duplicate_of"]
     with warehouse.batch("log_duplicates") as batch:
         found = duplicates.duplicate_log(batch.tables.read(LEDGER), run_time)
         if batch.tables.has(DUPLICATE_LOG):
-            found = found.join(batch.tables.read(DUPLICATE_LOG), pair, "left_anti")
+            found = found.join(batch.tables.read(DUPLICATE_LOG), _DUPLICATE_PAIR, "left_anti")
         batch.append(DUPLICATE_LOG, found)
+
+
+def resolve_duplicates(warehouse: Warehouse) -> None:
+    """Close the entries of the duplicate log whose second charge has been reversed."""
+    with warehouse.batch("resolve_duplicates") as batch:
+        resolved = duplicates.resolve_duplicates(batch.tables.read(DUPLICATE_LOG), batch.tables.read(LEDGER))
+        batch.merge(DUPLICATE_LOG, resolved, _DUPLICATE_PAIR)

@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.functions.rules import holds
+from cardwright.functions.rules import holds, is_active, is_type
 from cardwright.functions.times import instant, interval, time_slot
+from cardwright.model.codes import REVERSAL
+from cardwright.plans.basics import earliest
 from cardwright.plans.ordered import accumulate, last_before
 
 TWIN_KEY = ["card_id", "amount", "merchant_name", "authorization_code"]
@@ -51,6 +53,25 @@ def duplicate_log(ledger: DataFrame, detected_at: datetime) -> DataFrame:
         F.col("previous.transaction_id").alias("duplicate_of"),
         instant(detected_at).alias("detected_at"),
         F.lit(False).alias("resolved"),
+        F.lit(None).cast("string").alias("resolved_by"),
+        F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
+    )
+
+
+def resolve_duplicates(log: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The open log entries whose repeated posting has since been reversed, resolved by its first reversal."""
+    reversals = ledger.where(is_active() & is_type(REVERSAL)).select(
+        F.col("original_transaction_id").alias("transaction_id"),
+        F.col("transaction_id").alias("reversal_id"),
+        F.col("created_by").alias("resolved_by"),
+        F.col("created_at").alias("resolved_at"),
+    )
+    return (
+        log.where(~F.col("resolved"))
+        .drop("resolved_by", "resolved_at")
+        .join(earliest(reversals, "transaction_id", ["resolved_at", "reversal_id"]), "transaction_id")
+        .withColumn("resolved", F.lit(True))
+        .select(*log.columns)
     )
 
 

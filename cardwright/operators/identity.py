@@ -59,11 +59,9 @@ def linked_customer_groups(persons: DataFrame, known_by: DataFrame) -> DataFrame
     return groups.join(sizes, "group_id").select("person_id", "group_id", "group_size")
 
 
-def name_keys(persons: DataFrame) -> DataFrame:
-    """``(person_id, birth_date, name)``, without case and accents, for persons with a real birth date."""
-    name = fold_name(F.concat(F.trim("first_name"), F.lit(" "), F.trim("first_surname")))
-    dated = persons.where(F.col("birth_date") != calendar_day(FILLER_BIRTH_DATE))
-    return materialize(dated.select("person_id", "birth_date", name.alias("name")))
+def name_key() -> Column:
+    """A person's first name and first surname, without case, accents and outer spaces."""
+    return fold_name(F.concat(F.trim("first_name"), F.lit(" "), F.trim("first_surname")))
 
 
 def duplicate_person_candidates(persons: DataFrame) -> DataFrame:
@@ -72,7 +70,8 @@ def duplicate_person_candidates(persons: DataFrame) -> DataFrame:
     Distinct names are matched first. Persons are only paired under names known to match, so each pair
     that is formed is one that gets reported.
     """
-    people = name_keys(persons)
+    dated = persons.where(F.col("birth_date") != calendar_day(FILLER_BIRTH_DATE))
+    people = materialize(dated.select("person_id", "birth_date", name_key().alias("name")))
     namesakes = (
         people.groupBy("birth_date", "name")
         .count()

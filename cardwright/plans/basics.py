@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
@@ -32,6 +32,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def constant_table(spark: SparkSession, values: Mapping[str, object], key: str, value: str) -> DataFrame:
+    """A small, non-empty mapping as a frame of two columns, built without starting a Python worker."""
+    entries = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+    return spark.range(1, numPartitions=1).select(F.explode(entries).alias(key, value))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out a scan of very few files before costly per-row work. Larger scans are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -22,7 +22,9 @@ class Numbered(NamedTuple):
     last_id: int
 
 
-def assign_ids(rows: DataFrame, name: str, after: int, order: Sequence[str], where: Column | None = None) -> Numbered:
+def assign_ids(
+    rows: DataFrame, name: str, after: int, order: Sequence[Column | str], where: Column | None = None
+) -> Numbered:
     """Number rows ``after + 1``, ``after + 2``, ... along a unique ``order``.
 
     With ``where``, only the rows that meet it are numbered and the others get null. The rows are sorted

@@ -6,24 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwright.model.tables import (
-    ACCOUNTS,
-    PERSON_BENEFICIARIES,
-    PERSON_DOCUMENTS,
-    PERSON_EMAILS,
-    PERSON_LISTS,
-    PERSON_PHONES,
-    PERSONS,
-)
+from cardwright.jobs import customers
+from cardwright.model.tables import ACCOUNTS, PERSON_BENEFICIARIES, PERSON_DOCUMENTS, PERSONS
 from cardwright.operators import identity, party
 from cardwright.queries.common import RUN_DATE, elements_sql
-from cardwright.sources.tables import Tables
-from cardwright.sources.warehouse import open_tables, read_tables
+from cardwright.sources.warehouse import open_tables, read_tables, trial_warehouse
 
 
 def party_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One contact profile per person: primary document, email and phone, and the mailing address."""
-    return _profiles(open_tables(spark, data_dir))
+    return customers.profiles(open_tables(spark, data_dir))
 
 
 def _preferred_sql(list_name: str, flag: str) -> str:
@@ -77,11 +69,12 @@ def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of customers connected through shared documents, phones or emails."""
-    persons, *children = read_tables(spark, data_dir, PERSONS, PERSON_DOCUMENTS, PERSON_PHONES, PERSON_EMAILS)
-    return identity.linked_customer_groups(persons, identity.identifiers(*children))
+    tables = open_tables(spark, data_dir)
+    return identity.linked_customer_groups(tables.read(PERSONS), customers.identifiers(tables))
 
 
-def _profiles(tables: Tables) -> DataFrame:
-    children = {name: PERSON_LISTS[name] for name in party.PROFILE_LISTS}
-    added = {name: tables.appended(child) for name, child in children.items() if tables.has(child)}
-    return party.party_profile(tables.read(PERSONS), added)
+def golden_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One best record per customer, merged from all the records that names, documents and contacts match."""
+    warehouse = trial_warehouse(spark, data_dir)
+    customers.publish_golden_records(warehouse)
+    return warehouse.read(customers.GOLDEN_RECORDS)

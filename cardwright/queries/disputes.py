@@ -89,6 +89,22 @@ SELECT transaction_id, last(duplicate_of ORDER BY earlier_at, duplicate_of) AS d
 FROM ({TWIN_PAIRS_SQL}) GROUP BY transaction_id"""
 
 
+def resolve_duplicates(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The duplicate log after closing the entries whose second charge was reversed, with by whom and when."""
+    warehouse = trial_warehouse(spark, data_dir)
+    payments.log_duplicates(warehouse, run_time)
+    payments.resolve_duplicates(warehouse)
+    return warehouse.read(payments.DUPLICATE_LOG)
+
+
+RESOLVE_DUPLICATES_SQL = f"""
+SELECT d.transaction_id, duplicate_of, detected_at, r.transaction_id IS NOT NULL AS resolved,
+       created_by AS resolved_by, created_at AS resolved_at
+FROM ({DUPLICATE_LOG_SQL}) d LEFT JOIN card_transactions r
+  ON original_transaction_id = d.transaction_id AND transaction_type = 'REV' AND status = 'ACT'
+QUALIFY row_number() OVER (PARTITION BY d.transaction_id ORDER BY created_at, r.transaction_id) = 1"""
+
+
 def dispute_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processor's identifiers of every ledger row, and the row that its ``original_rrn`` names."""
     return disputes.dispute_lookup(*read_tables(spark, data_dir, LEDGER))
