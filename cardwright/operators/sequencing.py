@@ -69,7 +69,10 @@ def _walk(claims: DataFrame) -> DataFrame:
             yield batch.append_column("repeats", pa.array(repeats, pa.bool_()))
 
     schema = ", ".join(f"{name} {dtype}" for name, dtype in claims.dtypes) + ", over_limit boolean, repeats boolean"
-    return claims.repartition(*_WALK).sortWithinPartitions(*_WALK, *_ORDER).mapInArrow(walk, schema)
+    # Spark would drop a repartition on the plain columns after a join on them, and might then turn that
+    # join into a broadcast that scatters a slice. A repartition on their hash always stays.
+    together = claims.repartition(F.xxhash64(*_WALK))
+    return together.sortWithinPartitions(*_WALK, *_ORDER).mapInArrow(walk, schema)
 
 
 def _walk_until_settled(claims: DataFrame) -> DataFrame:

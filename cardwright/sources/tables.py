@@ -126,7 +126,8 @@ class Tables:
         if not logged:
             return rows
         lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-        return rows.join(union_all(logged).where(F.col(key).between(lowest, highest)), key, "left_anti")
+        seen = union_all(logged).where(F.col(key).between(lowest, highest))
+        return rows.join(seen, key, "left_anti").select(*rows.columns)
 
     def _unpatched(self, table: Table | str, days: DayRange | None) -> DataFrame:
         name = name_of(table)
