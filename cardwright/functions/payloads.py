@@ -1,40 +1,51 @@
-"""Strict reading of JSON text: one complete value and nothing else, with the last of repeated keys."""
+"""Strict reading of JSON text: one complete value and nothing else, with the last of repeated keys.
+
+Spark's parsers stop after the first value and ignore the rest. A text is therefore parsed inside an array,
+followed by a seal made from its own hash. The seal comes second only if the text was exactly one value.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardwright.functions.rules import look_up
+from cardwright.functions.rules import holds, look_up
 
 # The payload fields that can name the device behind a payment, in order of preference.
 TERMINAL_FIELDS = ("terminal_id", "atm_id", "teller_id", "device_id")
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
-def parse_strictly(text: Column) -> Column:
-    """The JSON value of a text as a variant, or null if the text is anything but one valid value.
 
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed inside
-    an array, followed by its own hash, which comes second only if the text was exactly one value.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+def is_malformed(text: Column) -> Column:
+    """Whether a text is present but isn't valid JSON."""
+    return text.isNotNull() & ~holds(_is_intact(F.try_parse_json(_sealed(text)), text))
 
-    def unseal(parsed: Column) -> Column:
-        return F.when(F.try_variant_get(parsed, "$[1]", "long") == seal, F.try_variant_get(parsed, "$[0]", "variant"))
 
-    # Passing the parsed value through a lambda evaluates it once instead of once per use.
-    return F.transform(F.array(sealed), unseal)[0]
+def parse_strictly(text: Column, as_type: str = "variant") -> Column:
+    """The JSON value of a text, or null if the text is anything but one valid value of that type."""
+    return _evaluated_once(
+        F.try_parse_json(_sealed(text)),
+        lambda parsed: F.when(_is_intact(parsed, text), F.try_variant_get(parsed, "$[0]", as_type)),
+    )
 
 
-def is_malformed(text: Column) -> Column:
-    """Whether a text is present but isn't valid JSON."""
-    return text.isNotNull() & parse_strictly(text).isNull()
+def object_fields(text: Column, names: Iterable[str]) -> Column:
+    """Some top-level fields of a JSON object as a struct of variants, or null for any other text.
 
+    An omitted field is null, while an explicit null is a variant. Other fields are checked but not built.
+    """
+    fields = ", ".join(f"{name}: variant" for name in names)
+    document = F.concat(F.lit('{"items":'), _sealed(text), F.lit("}"))
 
-def object_fields(text: Column) -> Column:
-    """The top-level fields of a JSON object as a map of variants, or null for any other text."""
-    return F.try_variant_get(parse_strictly(text), "$", "map<string,variant>")
+    def unseal(parsed: Column) -> Column:
+        is_intact = parsed["corrupt"].isNull() & (F.get(parsed["items"], 1)["_seal"].try_cast("long") == F.xxhash64(text))
+        return F.when(is_intact, F.get(parsed["items"], 0))
+
+    schema = f"items array<struct<{fields}, _seal: variant>>, corrupt string"
+    return _evaluated_once(F.from_json(document, schema, _STRICT), unseal)
 
 
 def value_type(value: Column) -> Column:
@@ -50,5 +61,18 @@ def string_value(value: Column) -> Column:
 
 
 def terminal_of(fields: Column) -> Column:
-    """The device that the fields of a payload name, if any."""
+    """The device that the ``TERMINAL_FIELDS`` of a payload name, if any."""
     return F.coalesce(*(string_value(fields[name]) for name in TERMINAL_FIELDS))
+
+
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+
+
+def _is_intact(parsed: Column, text: Column) -> Column:
+    return F.try_variant_get(parsed, "$[1]._seal", "long") == F.xxhash64(text)
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Pass a costly value through a lambda, since Spark would otherwise compute it at every use."""
+    return F.transform(F.array(value), use)[0]

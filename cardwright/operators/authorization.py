@@ -82,12 +82,12 @@ def authorize_sequential(requests: DataFrame, standing: DataFrame, ledger: DataF
     """
     screened = materialize(_screen(requests, standing, ledger))
     has_twin_key = ~any_holds(F.col(name).isNull() for name in TWIN_KEY)
+    left_over = F.col("credit_limit") - F.col("current_balance") - F.col("amount")
     claims = screened.where(F.col("card_refusal").isNull()).select(
         "account_id",
         "request_id",
         epoch_micros("requested_at").alias("at"),
-        cents(F.col("credit_limit") - F.col("current_balance")).alias("headroom"),
-        F.when(_is_limit_checked() & F.col("credit_limit").isNotNull(), cents(F.col("amount"))).alias("needs"),
+        F.when(_is_limit_checked(), cents(left_over)).alias("ceiling"),
         F.coalesce(F.when(_is_after_cutoff(), cents(signed_amount())), F.lit(0)).alias("spends"),
         F.when(has_twin_key, F.unhex(F.sha2(F.to_json(F.struct(*TWIN_KEY)), 256))).alias("twin"),
         (F.col("is_duplicate") | F.col("bad_input")).alias("vetoed"),

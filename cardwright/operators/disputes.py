@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwright.functions.payloads import object_fields, parse_strictly, string_value, terminal_of, value_type
+from cardwright.functions.payloads import (
+    TERMINAL_FIELDS,
+    object_fields,
+    parse_strictly,
+    string_value,
+    terminal_of,
+    value_type,
+)
 from cardwright.functions.times import month_of
 from cardwright.plans.basics import materialize, spread, union_all
 
@@ -22,15 +29,12 @@ def capture_payload(rows: DataFrame) -> DataFrame:
 
 def dispute_lookup(ledger: DataFrame) -> DataFrame:
     """The processor's identifiers of every row, and the other rows that its ``original_rrn`` names."""
-    fields = F.col("fields")
+    fields, names = F.col("fields"), ["rrn", "original_rrn", "ip"]
     parsed = materialize(
-        _with_fields(ledger, "transaction_id", "created_at").select(
-            "transaction_id",
-            *(string_value(fields[name]).alias(name) for name in ("rrn", "original_rrn")),
-            terminal_of(fields).alias("terminal"),
-            string_value(fields["ip"]).alias("ip"),
-            "created_at",
-        )
+        spread(ledger.select("transaction_id", "created_at", "raw_payload"))
+        .withColumn("fields", object_fields(F.col("raw_payload"), [*names, *TERMINAL_FIELDS]))
+        .withColumns({"terminal": terminal_of(fields), **{name: string_value(fields[name]) for name in names}})
+        .drop("raw_payload", "fields")
     )
     asking = parsed.where(F.col("original_rrn").isNotNull())
     named = parsed.select(F.col("rrn").alias("original_rrn"), "created_at", "transaction_id").join(
@@ -58,13 +62,15 @@ def dispute_lookup(ledger: DataFrame) -> DataFrame:
 
 def payload_format_drift(ledger: DataFrame) -> DataFrame:
     """How often each top-level key and value type occurs per month and origin, and when it first did."""
-    keys = F.map_entries(F.transform_values("fields", lambda _, value: value_type(value)))
+    fields = parse_strictly(F.col("raw_payload"), "map<string,variant>")
+    keys = F.map_entries(F.transform_values(fields, lambda _, value: value_type(value)))
     # Every object also yields one entry without a key, so that the same pass counts the payloads.
     entries = F.concat(keys, F.array(F.lit(None)))
     counts = materialize(
-        _with_fields(ledger, "origin", "created_at")
+        spread(ledger.select("origin", "created_at", "raw_payload"))
         .select(month_of("created_at").alias("month_start"), "origin", "created_at", F.explode(entries).alias("entry"))
-        .groupBy("month_start", "origin", F.col("entry.key").alias("payload_key"), F.col("entry.value").alias("value_type"))
+        .withColumns({"payload_key": F.col("entry.key"), "value_type": F.col("entry.value")})
+        .groupBy("month_start", "origin", "payload_key", "value_type")
         .agg(F.count("*").alias("row_count"), F.min("created_at").alias("first_seen_at"))
     )
     is_total = F.col("payload_key").isNull()
@@ -74,8 +80,3 @@ def payload_format_drift(ledger: DataFrame) -> DataFrame:
         .join(payloads, ["month_start", "origin"])
         .select("month_start", "origin", "payload_key", "value_type", "row_count", "payload_count", "first_seen_at")
     )
-
-
-def _with_fields(ledger: DataFrame, *columns: str) -> DataFrame:
-    payloads = spread(ledger.select(*columns, "raw_payload"))
-    return payloads.select(*columns, object_fields(F.col("raw_payload")).alias("fields"))

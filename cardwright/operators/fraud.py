@@ -1,4 +1,4 @@
-"""Signs of fraud in the ledger: impossible trips, bursts of use, blocked cards and compromised merchants."""
+"""Signs of fraud in the ledger: impossible trips, blocked cards and compromised merchants."""
 
 from __future__ import annotations
 
@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.functions.geo import distance_km, is_located
-from cardwright.functions.money import cents
 from cardwright.functions.rules import is_active, is_debit, is_type
 from cardwright.functions.text import merchant_key
 from cardwright.functions.times import MICROSECOND, epoch_micros, interval, micros_between
 from cardwright.model.codes import FRAUD_DESK, IN_PERSON_ORIGINS, PURCHASE
-from cardwright.model.schema import TOTAL
 from cardwright.plans.basics import flag_matches, materialize, union_all
 from cardwright.plans.ordered import accumulate, last_before, max_before, running_sum
 
@@ -28,7 +26,6 @@ PROPAGATION_STEPS = 10
 RESTART_WEIGHT = 0.15
 
 _HOUR = timedelta(hours=1) // MICROSECOND
-_DAY = timedelta(days=1) // MICROSECOND
 _NEVER = 2**63 - 1
 
 
@@ -97,54 +94,6 @@ def impossible_travel(ledger: DataFrame) -> DataFrame:
     )
 
 
-def card_velocity(ledger: DataFrame) -> DataFrame:
-    """For every debit, its card's debits over the hour and the day up to and including that instant.
-
-    A debit adds to its card's counters when it is made and takes the same off when it ages out. Running
-    sums then give each window in linear time, where a sliding frame would rescan a busy card's day per row.
-    """
-    debits = ledger.where(is_debit()).select(
-        "transaction_id",
-        "card_id",
-        "merchant_country",
-        epoch_micros("created_at").alias("at"),
-        cents(F.col("amount")).alias("cents"),
-    )
-    cards, at = debits.select("card_id"), F.col("at")
-    revisits = accumulate(debits, ["card_id", "merchant_country"], ["at", "transaction_id"], cards, seen=last_before(at))
-    # A debit counts its country only for the time that the previous debit there doesn't.
-    country = F.col("merchant_country").isNotNull().cast("int")
-    counters = ("hour", "day", "cents", "country")
-
-    def step(when: Column, reads_for: Column | None = None, **changes: Column | int) -> Column:
-        values = (F.lit(changes.get(name, 0)).cast("long").alias(name) for name in counters)
-        return F.struct(when.alias("at"), F.lit(reads_for).cast("long").alias("transaction_id"), *values)
-
-    steps = F.array(
-        step(at, hour=1, day=1, cents=F.col("cents")),
-        step(F.greatest(at, F.col("seen") + _DAY), country=country),
-        step(at + _HOUR, hour=-1),
-        step(at + _DAY, day=-1, cents=-F.col("cents"), country=-country),
-        step(at, reads_for=F.col("transaction_id")),
-    )
-    # Only readings have a transaction id, so they sort after all changes of the same instant.
-    timeline = accumulate(
-        revisits.select("card_id", F.inline(steps)),
-        ["card_id"],
-        ["at", "transaction_id"],
-        cards,
-        **{f"{name}_total": running_sum(F.col(name)) for name in counters},
-    )
-    return timeline.where(F.col("transaction_id").isNotNull()).select(
-        "transaction_id",
-        "card_id",
-        F.col("hour_total").alias("count_1h"),
-        F.col("day_total").alias("count_24h"),
-        (F.col("cents_total").cast("decimal(20,0)") / 100).cast(TOTAL).alias("amount_24h"),
-        F.col("country_total").alias("countries_24h"),
-    )
-
-
 def common_point_of_purchase(ledger: DataFrame, blocks: DataFrame) -> DataFrame:
     """Merchants where several cards were used shortly before their first fraud block.
 

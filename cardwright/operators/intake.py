@@ -39,62 +39,74 @@ ReadTable = Callable[[Table], DataFrame]
 def parse_records(lines: DataFrame, targets: Targets) -> DataFrame:
     """Distinct lines as ``line_id``, ``target_table``, the ``line`` itself, typed columns and ``violations``.
 
-    ``violations`` lists ``(column_name, violation)`` for the row-level rules that the record breaks.
+    ``violations`` is a struct with, for each column, the row-level rule that it breaks or null.
     """
     declared_by: dict[Field, list[str]] = defaultdict(list)
     for target, table in targets.items():
         for field in table.fields[1:]:
             declared_by[field].append(target)
 
-    given, typed, broken = {}, defaultdict(list), []
+    values, broken = defaultdict(list), defaultdict(list, record_json=[F.when(F.col("record").isNull(), UNREADABLE)])
     for field, names in declared_by.items():
-        applies, raw = F.col("target_table").isin(names), F.col(f"_given_{field.name}")
-        if field.parent:
-            value, mistyped = F.col("line")[field.name], F.lit(False)
-        else:
-            given[f"_given_{field.name}"] = F.col("record")[field.name]
-            value = F.when(raw.isNull(), default_of(field, F.col("line.received_at"))).otherwise(_parsed(field))
-            mistyped = raw.isNotNull() & ~F.is_variant_null(raw) & F.col(field.name).isNull()
-        typed[field.name].append(F.when(applies, value))
-        found = F.when(applies, violation(targets[names[0]], field, mistyped))
-        broken.append(F.struct(F.lit(field.name).alias("column_name"), found.alias("violation")))
-
-    unreadable = F.array(F.struct(F.lit("record_json").alias("column_name"), F.lit(UNREADABLE).alias("violation")))
-    violations = F.when(F.col("record").isNull(), unreadable).otherwise(
-        F.filter(F.array(*broken), lambda entry: entry["violation"].isNotNull())
-    )
-    record = F.when(F.col("target_table").isin(*targets), object_fields(F.col("record_json")))
+        applies = F.col("record").isNotNull() & F.col("target_table").isin(names)
+        values[field.name].append(F.when(applies, _value(field)))
+        broken[field.name].append(F.when(applies, violation(targets[names[0]], field, _is_mistyped(field))))
+    violations = F.struct(*(F.coalesce(*by_target).alias(name) for name, by_target in broken.items()))
+
+    in_record = dict.fromkeys(field.name for field in declared_by if not field.parent)
+    record = F.when(F.col("target_table").isin(*targets), object_fields(F.col("record_json"), in_record))
     return (
         lines.dropDuplicates(["line_id"])
         .select("line_id", "target_table", F.struct(*lines.columns).alias("line"), record.alias("record"))
-        .withColumns(given)
-        .withColumns({name.replace("_given_", "_text_"): string_value(F.col(name)) for name in given})
-        .withColumns({name: F.coalesce(*values) for name, values in typed.items()})
-        .select("line_id", "target_table", "line", *typed, violations.alias("violations"))
+        .withColumns({f"_text_{name}": string_value(F.col(f"record.{name}")) for name in in_record})
+        .withColumns({name: F.coalesce(*by_target) for name, by_target in values.items()})
+        .select("line_id", "target_table", "line", *values, violations.alias("violations"))
     )
 
 
 def check_intake_values(lines: DataFrame, targets: Targets) -> DataFrame:
     """Every violation of every line, not only the first, so that a sender can fix a record in one go."""
-    # A plain inline would make Spark infer a filter, push it down and parse each record many times.
-    return parse_records(lines, targets).select("line_id", "target_table", F.inline_outer("violations")).dropna()
+    line = ["line_id", "target_table"]
+    by_column = parse_records(lines, targets).select(*line, "violations.*")
+    return by_column.unpivot(line, None, "column_name", "violation").dropna()
 
 
 def judge_lines(lines: DataFrame, targets: Targets, read: ReadTable) -> DataFrame:
     """Parsed lines with their ``outcome``: LOADED, or the first kind of constraint that they break."""
-    parsed = parse_records(lines, targets)
+    in_order = (UNREADABLE, "TYPE", "REQUIRED", "CHECK")
+    worst = first_that_applies(**{kind: F.array_contains(F.array("violations.*"), kind) for kind in in_order})
+    parsed = parse_records(lines, targets).withColumn("outcome", worst).drop("violations")
+
     fields = {f.name: f for table in targets.values() for f in table.fields[1:]}.values()
     checked, dangling = parsed, [is_unlisted(f) for f in fields if f.codes]
     for field in (f for f in fields if f.parent):
         parent = DECLARED[field.parent]
         checked = flag_matches(checked, read(parent).select(parent.key), f"_has_{field.name}")
         dangling.append(F.col(field.name).isNotNull() & ~F.col(f"_has_{field.name}"))
+    outcome = F.coalesce("outcome", first_that_applies(LOADED, FOREIGN_KEY=any_holds(dangling)))
+    return _enforce_unique_keys(checked.withColumn("outcome", outcome).select(*parsed.columns), targets, read)
 
-    in_order = (UNREADABLE, "TYPE", "REQUIRED", "CHECK")
-    row_rules = {kind: F.array_contains("violations.violation", kind) for kind in in_order}
-    outcome = first_that_applies(LOADED, **row_rules, FOREIGN_KEY=any_holds(dangling))
-    judged = checked.select(*parsed.drop("violations").columns, outcome.alias("outcome"))
-    return _enforce_unique_keys(judged, targets, read)
+
+def _value(field: Field) -> Column:
+    """A parent key comes with the line. Any other column comes from the record or, if omitted, its default."""
+    if field.parent:
+        return F.col(f"line.{field.name}")
+    if field.default is None:
+        return _parsed(field)
+    is_omitted = F.col(f"record.{field.name}").isNull()
+    return F.when(is_omitted, default_of(field, F.col("line.received_at"))).otherwise(_parsed(field))
+
+
+def _is_mistyped(field: Field) -> Column:
+    """Whether the record gives a column something other than null that didn't parse."""
+    if field.parent:
+        return F.lit(False)
+    given = F.col(f"record.{field.name}")
+    return F.col(field.name).isNull() & given.isNotNull() & ~F.is_variant_null(given)
+
+
+def _entry(column: str, found: Column) -> Column:
+    return F.struct(F.lit(column).alias("column_name"), found.alias("violation"))
 
 
 def _parsed(field: Field) -> Column:

@@ -27,9 +27,11 @@ def check_unique_keys(read: ReadTable, lines: DataFrame) -> DataFrame:
         for table in DECLARED.values()
         for name, columns in table.unique.items()
     )
+    pieces = {column for table in INTAKE_TARGETS.values() for key in table.unique.values() for column in key}
+    in_record = sorted(pieces.difference(lines.columns))
 
     def as_written(column: str) -> Column:
-        return F.col(column) if column in lines.columns else F.col("record")[column]
+        return F.col("record")[column] if column in in_record else F.col(column)
 
     claims = {
         target: _key_value(name, map(as_written, columns))
@@ -40,7 +42,7 @@ def check_unique_keys(read: ReadTable, lines: DataFrame) -> DataFrame:
     waiting = (
         lines.where(F.col("target_table").isin(*claims))
         .dropDuplicates(["line_id"])
-        .withColumn("record", object_fields(F.col("record_json")))
+        .withColumn("record", object_fields(F.col("record_json"), in_record))
         .select(claimed.alias("key"), F.lit(False).alias("is_stored"))
     )
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwright.functions.money import positive_total
-from cardwright.functions.payloads import object_fields, terminal_of
+from cardwright.functions.payloads import TERMINAL_FIELDS, object_fields, terminal_of
 from cardwright.functions.rules import each_that_applies, holds, is_active, is_type
 from cardwright.model.codes import CREDIT, WITHDRAWAL
 from cardwright.operators.authorization import exceeds_limit
@@ -72,7 +72,7 @@ def terminal_retry_report(requests: DataFrame) -> DataFrame:
     )
     retried = F.col("retries") > 0
     return (
-        payments.withColumn("fields", object_fields(F.col("raw_payload")))
+        payments.withColumn("fields", object_fields(F.col("raw_payload"), TERMINAL_FIELDS))
         .groupBy(F.coalesce(terminal_of(F.col("fields")), F.lit("UNKNOWN")).alias("terminal"))
         .agg(
             F.count("*").alias("payment_count"),

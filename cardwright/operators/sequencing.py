@@ -14,8 +14,7 @@ their starting balance or end at the limit wherever they start.
 A claim has these columns, with amounts in cents:
 
 * ``account_id``, ``at`` (microseconds) and ``request_id``: its account and its place in the order
-* ``headroom``: the account's free credit before the first claim
-* ``needs``: the credit that must be free, or null if the limit doesn't apply
+* ``ceiling``: the most that earlier claims may have spent, or null if the limit doesn't apply
 * ``spends``: what an approval adds to the balance
 * ``twin``: a fingerprint shared by claims that would be duplicates of each other, or null
 * ``vetoed``: whether another check declines it anyway
@@ -35,31 +34,35 @@ from cardwright.plans.basics import materialize, union_all
 from cardwright.plans.ordered import SLICE, split_hot_keys
 
 _WINDOW_MICROS = DUPLICATE_WINDOW // MICROSECOND
+_UNLIMITED = 2**63 - 1
 _WALK = ["account_id", SLICE]
 _ORDER = ["at", "request_id"]
 
 
 def decide_in_order(claims: DataFrame) -> DataFrame:
     """``(request_id, over_limit, repeats)`` for the claims that the limit or an earlier approval stops."""
-    ordinary, hot = split_hot_keys(claims, ["account_id"], _ORDER)
-    walked = _walk(ordinary.withColumn(SLICE, F.lit(0)))
-    if hot is not None:
-        walked = walked.unionByName(_walk_until_settled(hot))
+    split = split_hot_keys(claims, claims.select("account_id"))
+    walked = _walk(split.ordinary.withColumn(SLICE, F.lit(0)))
+    if split.hot is not None:
+        walked = walked.unionByName(_walk_until_settled(split.sliced("account_id", *_ORDER)))
     return walked.where("over_limit OR repeats").select("request_id", "over_limit", "repeats")
 
 
 def _walk(claims: DataFrame) -> DataFrame:
     """Add ``over_limit`` and ``repeats``, walking each slice on its own from nothing spent."""
-    inputs = [*_WALK, "at", "headroom", "needs", "spends", "twin", "vetoed"]
 
+    # Being nested, the function travels to the executors whole, so they needn't have this package installed.
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, spent, approved_at = None, 0, {}
         for batch in batches:
+            columns = [batch[name] for name in (*_WALK, "spends", "twin", "vetoed")]
+            columns += [batch["at"].fill_null(0), batch["ceiling"].fill_null(_UNLIMITED)]
+            rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
             over_limit, repeats = [], []
-            for account, part, at, headroom, needs, spends, twin, vetoed in zip(*batch.select(inputs).to_pydict().values()):
+            for account, part, spends, twin, vetoed, at, ceiling in rows:
                 if (account, part) != current:
                     current, spent, approved_at = (account, part), 0, {}
-                over_limit.append(needs is not None and spent + needs > headroom)
+                over_limit.append(spent > ceiling)
                 repeats.append(twin in approved_at and at - approved_at[twin] < _WINDOW_MICROS)
                 if not (over_limit[-1] or repeats[-1] or vetoed):
                     spent += spends
@@ -103,7 +106,7 @@ def _spending_seeds(walked: DataFrame) -> DataFrame:
     slices = walked.groupBy(*_WALK).agg(
         F.sum(F.when(F.col("request_id").isNull(), F.col("spends")).otherwise(0)).alias("seeded"),
         F.sum(F.when(approved, F.col("spends")).otherwise(0)).alias("spent"),
-        (F.bool_or("over_limit") & F.bool_or(approved & F.col("needs").isNotNull())).alias("met_limit"),
+        (F.bool_or("over_limit") & F.bool_or(approved & F.col("ceiling").isNotNull())).alias("met_limit"),
     )
     earlier = Window.partitionBy("account_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     drift = F.last(F.when(F.col("met_limit"), F.col("seeded") - F.col("spent_before")), ignorenulls=True)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,38 +27,42 @@ MAX_SLICES = 20_000
 _PROBES_PER_SLICE = 200
 
 
-def split_hot_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes_from: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the rows of ordinary keys from those of hot keys; the latter are None if no key is hot.
+class Split(NamedTuple):
+    """The rows of ordinary keys, those of hot keys or None if no key is hot, and how many slices these need."""
 
-    Hot rows get a ``SLICE`` number that never falls along ``order`` within a key. Where ``rows`` is
-    costly to compute, ``sizes_from`` offers a cheaper frame to find hot keys in: some or all of the key
-    columns, with about as many rows for each value.
+    ordinary: DataFrame
+    hot: DataFrame | None
+    slices: int
+
+    def sliced(self, *order: str) -> DataFrame:
+        """The hot rows with a ``SLICE`` number that never falls along ``order``, which starts with the keys."""
+        # Range boundaries differ from run to run, so the slice numbers are fixed by materializing them.
+        return materialize(self.hot.repartitionByRange(self.slices, *order).withColumn(SLICE, F.spark_partition_id()))
+
+
+def split_hot_keys(rows: DataFrame, keys: DataFrame) -> Split:
+    """Set apart the rows whose key occurs in ``keys`` more often than fits into one slice.
+
+    ``keys`` holds just the key columns. It may come from a cheaper frame with about the same counts.
     """
-    sized = rows.select(*keys) if sizes_from is None else sizes_from
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     fraction = min(1.0, _PROBES_PER_SLICE / slice_rows)
-    key_hash = F.xxhash64(*sized.columns)
+    key_hash = F.xxhash64(*keys.columns)
     hot_keys = (
-        sized.select(key_hash.alias("_key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
+        keys.sample(fraction, seed=0)
+        .groupBy(key_hash.alias("_key_hash"))
         .agg((F.count("*") / fraction).alias("size"))
         .where(F.col("size") > slice_rows)
     )
     key_count, row_count = hot_keys.agg(F.count("*"), F.sum("size")).first()
     if not key_count:
-        return rows, None
+        return Split(rows, None, 0)
 
     hot_keys = materialize(hot_keys.select("_key_hash"))
     if key_count <= MAX_BROADCAST_IDS:
         hot_keys = F.broadcast(hot_keys)
-    is_hot = key_hash == F.col("_key_hash")
-    slices = min(math.ceil(row_count / slice_rows), MAX_SLICES)
-    hot = rows.join(hot_keys, is_hot, "left_semi").repartitionByRange(slices, *keys, *order)
-    # Range boundaries differ from run to run, so the slice numbers are fixed by materializing them.
-    return rows.join(hot_keys, is_hot, "left_anti"), materialize(hot.withColumn(SLICE, F.spark_partition_id()))
+    ordinary, hot = (rows.join(hot_keys, key_hash == F.col("_key_hash"), how) for how in ("left_anti", "left_semi"))
+    return Split(ordinary, hot, min(math.ceil(row_count / slice_rows), MAX_SLICES))
 
 
 @dataclass(frozen=True)
@@ -99,13 +104,17 @@ def last_before(value: Column) -> Running:
 def accumulate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes_from: DataFrame | None = None, **outputs: Running
 ) -> DataFrame:
-    """Add running values per key in ascending ``order``. Rows that tie on it may come in either order."""
-    ordinary, hot = split_hot_keys(rows, keys, order, sizes_from)
-    result = _in_one_window(ordinary, keys, order, outputs)
-    if hot is None:
+    """Add running values per key in ascending ``order``. Rows that tie on it may come in either order.
+
+    Where ``rows`` is costly to compute, ``sizes_from`` offers a cheaper frame to find hot keys in: some or
+    all of the key columns, with about as many rows for each value.
+    """
+    split = split_hot_keys(rows, rows.select(*keys) if sizes_from is None else sizes_from)
+    result = _in_one_window(split.ordinary, keys, order, outputs)
+    if split.hot is None:
         return result
 
-    hot = hot.withColumn("_key", F.struct(*keys))
+    hot = split.sliced(*keys, *order).withColumn("_key", F.struct(*keys))
     position = F.struct(*order)
     earlier_slices = Window.partitionBy("_key").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -133,6 +142,7 @@ def _in_one_window(
     window = Window.partitionBy(*keys).orderBy(*order)
 
     def running(out: Running) -> Column:
-        return out.fold(out.value).over(window.rowsBetween(Window.unboundedPreceding, 0 if out.includes_current else -1))
+        last_row = Window.currentRow if out.includes_current else -1
+        return out.fold(out.value).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
     return rows.withColumns({name: running(out) for name, out in outputs.items()})

@@ -16,19 +16,27 @@ from pyspark.sql import functions as F
 MAX_EDITS = 2
 _SEGMENTS = 5
 
+# A cut: the two segments, the characters that the first gained, and those that both gained together.
+_CUT_COLUMNS = ("_first", "_second", "_first_gain", "_gain")
+
 
 def similar_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     """``(block, text, other, distance)`` for each pair of different texts in a block, in one order only."""
     texts = rows.select(block, text).distinct()
+    shared_blocks = texts.groupBy(block).count().where("count > 1")
+    # Each text is about to become many rows, so the partitions must not be sized by its present bytes.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts.join(shared_blocks, block, "left_semi").repartition(partitions, block, text)
     stretches = [
         (first, second)
         for first, second in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
         if first + second >= 0 and abs(first) + abs(second) <= MAX_EDITS
     ]
-    longer = texts.select(block, text, _remainders(text, stretches))
-    shorter = texts.select(block, F.col(text).alias("other"), _remainders(text, [(0, 0)]))
+    longer = _with_remainders(texts, text, stretches)
+    shorter = _with_remainders(texts, text, [(0, 0)]).withColumnRenamed(text, "other")
     return (
-        longer.join(shorter, [block, "remainder"])
+        # Spark's size estimate ignores the explosion, and the hint keeps it from broadcasting on that estimate.
+        longer.join(shorter.hint("merge"), [block, "remainder"])
         .where((F.length(text) > F.length("other")) | (F.col(text) > F.col("other")))
         .select(block, text, "other", F.levenshtein(text, "other", MAX_EDITS).alias("distance"))
         .where(F.col("distance") > 0)
@@ -36,28 +44,20 @@ def similar_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     )
 
 
-def _remainders(text: str, stretches: list[tuple[int, int]]) -> Column:
-    """Generator: a hash of what is left of a text, for each two segments and each way to stretch them."""
+def _with_remainders(texts: DataFrame, text: str, stretches: list[tuple[int, int]]) -> DataFrame:
+    """A row with a hash of what is left of a text, for each two segments and each way to stretch them."""
     cuts = ", ".join(
-        f"named_struct('first', {first}, 'second', {second}, 'first_gain', {gain}, 'gain', {gain + later_gain})"
+        f"struct({first}, {second}, {gain}, {gain + later_gain})"
         for first, second in combinations(range(_SEGMENTS), 2)
         for gain, later_gain in stretches
     )
+    first, second, first_gain, gain = map(F.col, _CUT_COLUMNS)
+    length = F.length(text) - gain
 
-    def remainder(cut: Column) -> Column:
-        length = F.length(text) - cut["gain"]
-
-        def kept(start: Column, stop: Column, shift: Column) -> Column:
-            begin, end = ((length * segment / _SEGMENTS).cast("int") for segment in (start, stop))
-            return F.substr(F.col(text), begin + shift + 1, end - begin)
-
-        return F.xxhash64(
-            length,
-            cut["first"],
-            cut["second"],
-            kept(F.lit(0), cut["first"], F.lit(0)),
-            kept(cut["first"] + 1, cut["second"], cut["first_gain"]),
-            kept(cut["second"] + 1, F.lit(_SEGMENTS), cut["gain"]),
-        )
+    def kept(start: Column, stop: Column, shift: Column) -> Column:
+        begin, end = ((length * segment / _SEGMENTS).cast("int") for segment in (start, stop))
+        return F.substr(F.col(text), begin + shift + 1, end - begin)
 
-    return F.explode(F.transform(F.expr(f"array({cuts})"), remainder)).alias("remainder")
+    pieces = kept(F.lit(0), first, F.lit(0)), kept(first + 1, second, first_gain), kept(second + 1, F.lit(_SEGMENTS), gain)
+    with_cuts = texts.select("*", F.inline(F.expr(f"array({cuts})")).alias(*_CUT_COLUMNS))
+    return with_cuts.select(*texts.columns, F.xxhash64(length, first, second, *pieces).alias("remainder"))

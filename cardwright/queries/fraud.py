@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwright.model.tables import CARD_BLOCKS, CARDS, LEDGER, TRAVEL_REPORTS
-from cardwright.operators import fraud, travel
+from cardwright.operators import fraud, travel, velocity
 from cardwright.queries.common import MERCHANT_LEDGER_SQL
 from cardwright.sources.warehouse import read_tables
 
@@ -80,7 +80,7 @@ FROM hops WHERE distance_km > 500 AND distance_km > 900 * elapsed_hours"""
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every purchase and withdrawal, its card's activity over the preceding hour and day."""
-    return fraud.card_velocity(*read_tables(spark, data_dir, LEDGER))
+    return velocity.card_velocity(*read_tables(spark, data_dir, LEDGER))
 
 
 CARD_VELOCITY_SQL = """

@@ -23,6 +23,7 @@ TRICKY_JSON = [
     *["null", " 1 ", "-0", "1e999", '"\\ud83d\\ude00"', '{"a":1,"a":2}', '{"":{"b":[],"b":0}}', "\n[]\t", "9" * 60],
 ]
 JSON_PIECES = ["{", "}", "[", "]", ",", ":", '"a"', '"', "1", "null", " "]
+json_like_texts = st.lists(st.lists(st.sampled_from(JSON_PIECES), max_size=6).map("".join), min_size=100, max_size=100)
 
 
 def evaluate(spark, expression, **columns):
@@ -32,12 +33,22 @@ def evaluate(spark, expression, **columns):
 
 @few_batches
 @example(TRICKY_JSON)
-@given(st.lists(st.lists(st.sampled_from(JSON_PIECES), max_size=6).map("".join), min_size=100, max_size=100))
+@given(json_like_texts)
 def test_json_is_valid_exactly_when_it_is_one_complete_value(spark, texts):
     malformed = evaluate(spark, payloads.is_malformed(F.col("text")), text=texts)
     assert dict(zip(texts, malformed)) == {text: not is_json(text) for text in texts}
 
 
+@few_batches
+@example(TRICKY_JSON)
+@given(json_like_texts)
+def test_fields_come_only_from_valid_objects_whether_a_flaw_is_in_a_wanted_field_or_not(spark, texts):
+    shapes = ["%s", '{"a":%s}', '{"other":%s,"a":1}', '{"a":[%s],"b":1}', '{"a":1,%s}', '{"a":1%s']
+    texts = [shape % text for text in texts for shape in shapes]
+    readable = evaluate(spark, payloads.object_fields(F.col("text"), ["a", "b"]).isNotNull(), text=texts)
+    assert dict(zip(texts, readable)) == {text: is_json(text) and text.lstrip().startswith("{") for text in texts}
+
+
 def test_a_terminal_is_the_first_field_that_holds_a_string(spark):
     cases = {
         '{"atm_id": "first", "atm_id": "last"}': "last",
@@ -48,8 +59,8 @@ def test_a_terminal_is_the_first_field_that_holds_a_string(spark):
         '[{"atm_id": "x"}]': None,
         '"{\\"atm_id\\": \\"x\\"}"': None,
     }
-    found = evaluate(spark, payloads.terminal_of(payloads.object_fields(F.col("text"))), text=list(cases))
-    assert found == list(cases.values())
+    fields = payloads.object_fields(F.col("text"), payloads.TERMINAL_FIELDS)
+    assert evaluate(spark, payloads.terminal_of(fields), text=list(cases)) == list(cases.values())
 
 
 @few_batches

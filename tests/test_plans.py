@@ -26,7 +26,8 @@ def skewed():
 
 def test_a_hot_key_is_cut_into_small_consecutive_slices(slicing_spark, skewed):
     rows = slicing_spark.createDataFrame(skewed, "id long, key long, time long, value long")
-    ordinary, hot = map(rows_of, split_hot_keys(rows, ["key"], ["time", "id"]))
+    split = split_hot_keys(rows, rows.select("key"))
+    ordinary, hot = rows_of(split.ordinary), rows_of(split.sliced("key", "time", "id"))
 
     assert sorted(row["id"] for row in ordinary + hot) == list(range(len(skewed)))
     assert {row["key"] for row in hot} == {0, None}
