@@ -41,7 +41,8 @@ def object_fields(text: Column, names: Iterable[str]) -> Column:
     document = F.concat(F.lit('{"items":'), _sealed(text), F.lit("}"))
 
     def unseal(parsed: Column) -> Column:
-        is_intact = parsed["corrupt"].isNull() & (F.get(parsed["items"], 1)["_seal"].try_cast("long") == F.xxhash64(text))
+        seal = F.get(parsed["items"], 1)["_seal"].try_cast("long")
+        is_intact = parsed["corrupt"].isNull() & (seal == F.xxhash64(text))
         return F.when(is_intact, F.get(parsed["items"], 0))
 
     schema = f"items array<struct<{fields}, _seal: variant>>, corrupt string"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from cardwright.operators import intake
 from cardwright.operators.intake import LOADED, Targets
 from cardwright.plans.basics import constant_table, run_together, union_all
 from cardwright.plans.numbering import assign_ids
-from cardwright.sources.extract import typed_scan, verify_schema
+from cardwright.sources.extract import verify_schema
 from cardwright.sources.tables import Tables
 from cardwright.sources.warehouse import Batch, Warehouse
 
@@ -45,12 +46,13 @@ def initial_load(warehouse: Warehouse, input_dir: str) -> None:
     spark = warehouse.spark
     run_together(spark, partial(verify_schema, spark, input_dir), STORED_TABLES)
     for stage in ([LEDGER], [table for table in WAREHOUSE_TABLES if table != LEDGER]):
-        loaded = warehouse.tables()
-        missing = [table for table in stage if not loaded.has(table) or loaded.layouts[table.name].over_extract]
+        missing = [table for table in stage if not warehouse.tables().holds_whole(table)]
         if missing:
             with warehouse.batch("initial_load") as batch:
+                # Rows that jobs have already published on top of the extract are copied along with it.
+                source = replace(batch.tables, extract_dir=input_dir)
                 for table in missing:
-                    batch.replace(table, loaded.read(table) if loaded.has(table) else typed_scan(spark, input_dir, table))
+                    batch.replace(table, source.read(table))
 
 
 def control_totals(tables: Tables) -> DataFrame:
@@ -119,21 +121,26 @@ def load_lines(batch: Batch, lines: DataFrame, targets: Targets, strict: bool =
         first = refused.select("line_id", "outcome").first()
         raise ConstraintViolation(f"Intake line {first.line_id} is refused as {first.outcome}; nothing was loaded.")
 
-    # Each target holds one run of ranks, which is moved onto that table's next free ids.
-    runs = ranked.where(is_loaded).groupBy("target_table").agg(F.min("rank"), F.count("*")).collect()
-    run_together(lines.sparkSession, batch.last_id, [targets[run.target_table] for run in runs])
+    numbered, filled_targets = _with_new_ids(batch, ranked, targets)
+    for target in filled_targets:
+        table = targets[target]
+        rows = numbered.where(is_loaded & (F.col("target_table") == target))
+        batch.append(DECLARED[table.name], rows.select(F.col("new_id").alias(table.key), *table.columns[1:]))
+    batch.append(QUARANTINE, refused.select("line.*", "outcome"))
+    receipt = ["line_id", "line.file_name", "target_table", "line.account_id", "outcome", "new_id"]
+    batch.append(RECEIPTS, numbered.select(*receipt))
+
+
+def _with_new_ids(batch: Batch, ranked: DataFrame, targets: Targets) -> tuple[DataFrame, list[str]]:
+    """Move each target's run of ranks onto its table's next free ids, and name the targets that have one."""
+    runs = ranked.dropna(subset="rank").groupBy("target_table").agg(F.min("rank"), F.count("*")).collect()
+    filled_targets = [run.target_table for run in runs]
+    run_together(ranked.sparkSession, batch.last_id, [targets[target] for target in filled_targets])
     new_id = F.lit(None).cast("long")
     for target, first_rank, count in runs:
-        table = DECLARED[targets[target].name]
-        is_target, own_id = F.col("target_table") == target, F.col("rank") - first_rank + batch.reserve_ids(table, count)
-        batch.append(table, ranked.where(is_loaded & is_target).select(own_id.alias(table.key), *targets[target].columns[1:]))
-        new_id = F.when(is_target, own_id).otherwise(new_id)
-
-    batch.append(QUARANTINE, refused.select("line.*", "outcome"))
-    batch.append(
-        RECEIPTS,
-        ranked.select("line_id", "line.file_name", "target_table", "line.account_id", "outcome", new_id.alias("new_id")),
-    )
+        shift = batch.reserve_ids(targets[target], count) - first_rank
+        new_id = F.when(F.col("target_table") == target, F.col("rank") + shift).otherwise(new_id)
+    return ranked.withColumn("new_id", new_id), filled_targets
 
 
 def compact(warehouse: Warehouse, table: Table | str) -> None:

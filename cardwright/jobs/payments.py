@@ -52,7 +52,8 @@ def decide_and_post(batch: Batch, requests: DataFrame, balances: DataFrame | Non
     decided = authorization.authorize_sequential(requests, standing, ledger)
     decisions = batch.number(LEDGER, decided, REQUEST_ORDER, where=F.col("approved"))
     batch.append(LEDGER, authorization.post_approved(decisions))
-    batch.append(DECISIONS, decisions.select("request_id", "requested_at", "approved", "code", "reason", "transaction_id"))
+    answer = ["approved", "code", "reason", "transaction_id"]
+    batch.append(DECISIONS, decisions.select("request_id", "requested_at", *answer))
     return decisions
 
 
@@ -77,9 +78,10 @@ def issue_tokens(warehouse: Warehouse, requests: DataFrame, secret: str | None =
 
     Without ``secret``, a random one is used and forgotten; a rerun still finds the published tokens.
     """
+    secret = secret or secrets.token_hex(32)
     with warehouse.batch("issue_tokens") as batch:
         unanswered = batch.tables.unseen(calls(requests, TOKEN_CALL), "request_id", TOKEN_REQUESTS)
-        answers = materialize(tokens.issue_tokens(unanswered, batch.tables.read(CARDS), secret or secrets.token_hex(32)))
+        answers = materialize(tokens.issue_tokens(unanswered, batch.tables.read(CARDS), secret))
         batch.append(TOKEN_REQUESTS, answers)
         batch.append(TOKENS, with_defaults(answers.where("issued"), TOKENS, now=F.col("requested_at")))
 
@@ -95,23 +97,13 @@ def mark_tokens(warehouse: Warehouse, requests: DataFrame) -> None:
 def post_reversals(warehouse: Warehouse, events: DataFrame) -> None:
     """Post and link a reversal for each valid request, at most one per original."""
     with warehouse.batch("post_reversals") as batch:
-        requests = batch.tables.unseen(reversals.reversal_requests(events), "event_id", REVERSAL_LINKS, REFUSED_REVERSALS)
-        granted = F.col("outcome") == reversals.REVERSED
-        judged = batch.number(LEDGER, reversals.judge_reversals(requests, batch.tables.read(LEDGER)), EVENT_ORDER, granted)
-        batch.append(LEDGER, reversals.reversal_rows(judged))
-        batch.append(
-            REVERSAL_LINKS,
-            judged.where(granted).select(
-                "event_id",
-                reversals.ORIGINAL,
-                F.col("transaction_id").alias("reversal_transaction_id"),
-                "reason",
-                F.col("actor").alias("reversed_by"),
-                F.col("occurred_at").alias("reversed_at"),
-            ),
-        )
-        refused = judged.where(~granted).select("event_id", "occurred_at", "actor", reversals.ORIGINAL, "reason", "outcome")
-        batch.append(REFUSED_REVERSALS, refused)
+        tables = batch.tables
+        requests = tables.unseen(reversals.reversal_requests(events), "event_id", REVERSAL_LINKS, REFUSED_REVERSALS)
+        judged = reversals.judge_reversals(requests, tables.read(LEDGER))
+        numbered = batch.number(LEDGER, judged, EVENT_ORDER, where=reversals.is_granted())
+        batch.append(LEDGER, reversals.reversal_rows(numbered))
+        batch.append(REVERSAL_LINKS, reversals.links(numbered))
+        batch.append(REFUSED_REVERSALS, reversals.refusals(numbered))
 
 
 def log_duplicates(warehouse: Warehouse, run_time: datetime) -> None:

@@ -37,7 +37,7 @@ def anomaly_scores(ledger: DataFrame, cards: DataFrame, reports: DataFrame) -> D
     habits = _habits(debits).join(cards.select("card_id", "card_number"), "card_id", "left")
     surprises = {"amount": _amount_surprise(), **{trait: F.col(f"{trait}_surprise") for trait in TRAITS}}
     surprises["country"] = F.when(F.col("announced"), 0.0).otherwise(surprises["country"])
-    reasons = (F.struct(value.alias("surprise"), F.lit(name.upper()).alias("name")) for name, value in surprises.items())
+    reasons = (F.struct(nats.alias("surprise"), F.lit(name.upper()).alias("name")) for name, nats in surprises.items())
     scored = flag_matches(debits.join(habits, ["card_id", *TRAITS]), announced, "announced").select(
         "transaction_id",
         "card_id",

@@ -33,7 +33,8 @@ def fit_scorecard(examples: DataFrame, label: str, shrinkage: float) -> DataFram
     vector = array_to_vector(F.array(*(F.col("features")[name] for name in names)))
     training = materialize(examples.select(vector.alias("features"), F.col(label).cast("double").alias("label")))
     positives, negatives = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
-    has_both, log_odds = training.agg(F.least(positives, negatives) > 0, F.log((positives + 1) / (negatives + 1))).first()
+    smoothed_odds = (positives + 1) / (negatives + 1)
+    has_both, log_odds = training.agg(F.least(positives, negatives) > 0, F.log(smoothed_odds)).first()
     weights = {INTERCEPT: log_odds}
     if has_both:
         model = LogisticRegression(regParam=shrinkage, maxIter=MAX_ITERATIONS).fit(training)

@@ -92,10 +92,8 @@ def authorize_sequential(requests: DataFrame, standing: DataFrame, ledger: DataF
         F.when(has_twin_key, F.unhex(F.sha2(F.to_json(F.struct(*TWIN_KEY)), 256))).alias("twin"),
         (F.col("is_duplicate") | F.col("bad_input")).alias("vetoed"),
     )
-    verdicts = decide_in_order(claims)
-    return _decide(
-        screened.join(verdicts, "request_id", "left").withColumn("is_duplicate", F.col("is_duplicate") | F.col("repeats"))
-    )
+    checked = screened.join(decide_in_order(claims), "request_id", "left")
+    return _decide(checked.withColumn("is_duplicate", F.col("is_duplicate") | F.col("repeats")))
 
 
 def post_approved(decisions: DataFrame) -> DataFrame:

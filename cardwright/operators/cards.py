@@ -19,6 +19,8 @@ from cardwright.plans.basics import earliest, flag_matches, latest, materialize,
 ISSUED = "ISSUED"
 CARD_VALIDITY_MONTHS = 48
 
+_BLOCK_EVENT = ["event_id", "occurred_at", "event_type", "block_id", "actor", "reason"]
+
 
 def card_reviews(events: DataFrame) -> DataFrame:
     """The distinct reviews, with the full card number already reduced to ``bin`` and ``card_number``.
@@ -140,29 +142,7 @@ def apply_blocks(blocks: DataFrame, cards: DataFrame, events: DataFrame) -> Bloc
     A block opens once and is lifted once. So it is enough to find its first valid open and the first lift
     while it stands, and both are minimums rather than a walk through its events.
     """
-    position = F.struct(*EVENT_ORDER)
-    details = [*EVENT_ORDER, "event_type", "block_id", "actor", "reason"]
-
-    def refuse_all_but_first(judged: DataFrame, refusal: str) -> DataFrame:
-        firsts = judged.where(F.col("refusal").isNull()).groupBy("block_id").agg(F.min(position).alias("first"))
-        repeated = F.when(position != F.col("first"), refusal)
-        return materialize(judged.join(firsts, "block_id", "left").withColumn("refusal", F.coalesce("refusal", repeated)))
-
-    opens = refuse_all_but_first(
-        events_of(events, "BLOCK_OPEN")
-        .select(*details, "card_id")
-        .transform(flag_matches, cards.select("card_id"), "has_card")
-        .transform(flag_matches, blocks.select("block_id"), "is_stored")
-        .withColumn(
-            "refusal",
-            first_that_applies(
-                MISSING_VALUE=F.col("block_id").isNull() | F.col("reason").isNull() | F.col("actor").isNull(),
-                UNKNOWN_CARD=~F.col("has_card"),
-                BLOCK_EXISTS=F.col("is_stored"),
-            ),
-        ),
-        "BLOCK_EXISTS",
-    )
+    opens = _judge_opens(events_of(events, "BLOCK_OPEN").select(*_BLOCK_EVENT, "card_id"), blocks, cards)
     opened = opens.where(F.col("refusal").isNull()).select(
         "block_id",
         "card_id",
@@ -170,22 +150,11 @@ def apply_blocks(blocks: DataFrame, cards: DataFrame, events: DataFrame) -> Bloc
         F.col("actor").alias("blocked_by"),
         F.col("occurred_at").alias("blocked_at"),
         F.lit(True).alias("active"),
-        position.alias("opened"),
+        F.struct(*EVENT_ORDER).alias("opened"),
     )
     known = union_all([blocks, opened])
 
-    lifts = refuse_all_but_first(
-        events_of(events, "BLOCK_LIFT")
-        .select(*details)
-        .join(known.select("block_id", "active", "opened"), "block_id", "left")
-        .withColumn(
-            "refusal",
-            first_that_applies(
-                UNKNOWN_BLOCK=F.col("active").isNull() | (position < F.col("opened")), NOT_ACTIVE=~F.col("active")
-            ),
-        ),
-        "NOT_ACTIVE",
-    )
+    lifts = _judge_lifts(events_of(events, "BLOCK_LIFT").select(*_BLOCK_EVENT), known)
     lifted = lifts.where(F.col("refusal").isNull()).select(
         "block_id",
         F.col("actor").alias("unblocked_by"),
@@ -198,4 +167,31 @@ def apply_blocks(blocks: DataFrame, cards: DataFrame, events: DataFrame) -> Bloc
         .withColumn("active", F.col("unblocked_at").isNull())
         .where(F.col("opened").isNotNull() | ~F.col("active"))
     )
-    return BlockChanges(changed.select(*CARD_BLOCKS.columns), union_all([opens, lifts]).select(*details, "refusal"))
+    judged = union_all([opens, lifts]).select(*_BLOCK_EVENT, "refusal")
+    return BlockChanges(changed.select(*CARD_BLOCKS.columns), judged)
+
+
+def _judge_opens(opens: DataFrame, blocks: DataFrame, cards: DataFrame) -> DataFrame:
+    refusal = first_that_applies(
+        MISSING_VALUE=F.col("block_id").isNull() | F.col("reason").isNull() | F.col("actor").isNull(),
+        UNKNOWN_CARD=~F.col("has_card"),
+        BLOCK_EXISTS=F.col("is_stored"),
+    )
+    checked = flag_matches(opens, cards.select("card_id"), "has_card")
+    checked = flag_matches(checked, blocks.select("block_id"), "is_stored")
+    return _refuse_repeats(checked.withColumn("refusal", refusal), "BLOCK_EXISTS")
+
+
+def _judge_lifts(lifts: DataFrame, known: DataFrame) -> DataFrame:
+    comes_too_early = F.struct(*EVENT_ORDER) < F.col("opened")
+    refusal = first_that_applies(UNKNOWN_BLOCK=F.col("active").isNull() | comes_too_early, NOT_ACTIVE=~F.col("active"))
+    checked = lifts.join(known.select("block_id", "active", "opened"), "block_id", "left")
+    return _refuse_repeats(checked.withColumn("refusal", refusal), "NOT_ACTIVE")
+
+
+def _refuse_repeats(judged: DataFrame, refusal: str) -> DataFrame:
+    """Of a block's events that passed their own checks, only the first applies."""
+    position = F.struct(*EVENT_ORDER)
+    firsts = judged.where(F.col("refusal").isNull()).groupBy("block_id").agg(F.min(position).alias("first"))
+    settled = F.coalesce("refusal", F.when(position != F.col("first"), refusal))
+    return materialize(judged.join(firsts, "block_id", "left").withColumn("refusal", settled))

@@ -121,12 +121,6 @@ def final_rows(entity: Entity, replayed: DataFrame) -> DataFrame:
     return last.select(*_overlaid(entity, last, "new", ~deleted), deleted.alias("deleted"))
 
 
-def table_after(entity: Entity, current: DataFrame, replayed: DataFrame) -> DataFrame:
-    """The whole table once the changes are applied."""
-    changed = final_rows(entity, replayed)
-    return current.join(changed, entity.key, "left_anti").unionByName(changed.where(~F.col("deleted")).drop("deleted"))
-
-
 def correction_impact(replayed: DataFrame, balances: DataFrame) -> DataFrame:
     """What replayed ledger corrections do to each balance, and how much falls into closed statements.
 
@@ -161,7 +155,8 @@ def correction_impact(replayed: DataFrame, balances: DataFrame) -> DataFrame:
 def _overwriting(entity: Entity, **values: Column) -> Column:
     """The struct ``new``: the values and the stamp of the change, as far as the table has those columns."""
     stamped = {**values, "updated_by": F.col("actor"), "updated_at": F.col("occurred_at")}
-    return F.struct(*(value.alias(name) for name, value in stamped.items() if name in entity.table.columns)).alias("new")
+    kept = (value.alias(name) for name, value in stamped.items() if name in entity.table.columns)
+    return F.struct(*kept).alias("new")
 
 
 def _overlaid(entity: Entity, rows: DataFrame, struct: str, applies: Column) -> list[Column]:

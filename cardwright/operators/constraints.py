@@ -66,4 +66,5 @@ def count_violations(rows: DataFrame, table: Table) -> DataFrame:
         for f in ruled
     )
     judged = rows.select(*(violation(table, f).alias(f.name) for f in ruled))
-    return judged.agg(F.array(*scores).alias("scores")).select(F.lit(table.name).alias("table_name"), F.inline("scores"))
+    counted = judged.agg(F.array(*scores).alias("scores"))
+    return counted.select(F.lit(table.name).alias("table_name"), F.inline("scores"))

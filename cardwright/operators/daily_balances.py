@@ -27,7 +27,8 @@ def balance_stretches(
     checkpoints = statements.groupBy("account_id", midnight("cutoff_date").alias("edge")).agg(
         F.max_by("closing_balance", "statement_id").alias("closing_balance")
     )
-    timeline = union_all([openings.select("account_id", midnight("opens").alias("edge")), checkpoints, daily_totals(ledger)])
+    first_edges = openings.select("account_id", midnight("opens").alias("edge"))
+    timeline = union_all([first_edges, checkpoints, daily_totals(ledger)])
 
     in_time = Window.partitionBy("account_id").orderBy("edge")
     posted = or_zero(F.sum("amount").over(in_time))

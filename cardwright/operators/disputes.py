@@ -14,7 +14,7 @@ from cardwright.functions.payloads import (
     value_type,
 )
 from cardwright.functions.times import month_of
-from cardwright.plans.basics import materialize, spread, union_all
+from cardwright.plans.basics import materialize, union_all
 
 
 def capture_payload(rows: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def dispute_lookup(ledger: DataFrame) -> DataFrame:
     """The processor's identifiers of every row, and the other rows that its ``original_rrn`` names."""
     fields, names = F.col("fields"), ["rrn", "original_rrn", "ip"]
     parsed = materialize(
-        spread(ledger.select("transaction_id", "created_at", "raw_payload"))
+        ledger.select("transaction_id", "created_at", "raw_payload")
         .withColumn("fields", object_fields(F.col("raw_payload"), [*names, *TERMINAL_FIELDS]))
         .withColumns({"terminal": terminal_of(fields), **{name: string_value(fields[name]) for name in names}})
         .drop("raw_payload", "fields")
@@ -67,10 +67,9 @@ def payload_format_drift(ledger: DataFrame) -> DataFrame:
     # Every object also yields one entry without a key, so that the same pass counts the payloads.
     entries = F.concat(keys, F.array(F.lit(None)))
     counts = materialize(
-        spread(ledger.select("origin", "created_at", "raw_payload"))
-        .select(month_of("created_at").alias("month_start"), "origin", "created_at", F.explode(entries).alias("entry"))
+        ledger.select("origin", "created_at", F.explode(entries).alias("entry"))
         .withColumns({"payload_key": F.col("entry.key"), "value_type": F.col("entry.value")})
-        .groupBy("month_start", "origin", "payload_key", "value_type")
+        .groupBy(month_of("created_at").alias("month_start"), "origin", "payload_key", "value_type")
         .agg(F.count("*").alias("row_count"), F.min("created_at").alias("first_seen_at"))
     )
     is_total = F.col("payload_key").isNull()

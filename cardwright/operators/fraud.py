@@ -25,6 +25,7 @@ MIN_EXPOSED_CARDS = 2
 PROPAGATION_STEPS = 10
 RESTART_WEIGHT = 0.15
 
+_STEPS_PER_PLAN = 4
 _HOUR = timedelta(hours=1) // MICROSECOND
 _NEVER = 2**63 - 1
 
@@ -47,15 +48,12 @@ def blocked_card_activity(ledger: DataFrame, blocks: DataFrame) -> DataFrame:
     leads_from = F.greatest("starts", "older_end")
     leader = F.when(leads_from < F.col("ends"), F.struct("block_id", "blocked_by"))
 
-    def step(at: Column, change: int, leader: Column) -> Column:
-        return F.struct(at.alias("at"), F.lit(change).alias("change"), leader.alias("leader"))
+    def step(at: Column, change: int, leader: Column | None = None) -> Column:
+        return F.struct(at.alias("at"), F.lit(change).alias("change"), F.lit(leader).alias("leader"))
 
-    steps = accumulate(spans, ["card_id"], ["starts", "block_id"], older_end=max_before(F.col("ends"))).select(
-        "card_id",
-        F.inline(
-            F.array(step(F.col("starts"), 1, F.lit(None)), step(F.col("ends"), -1, F.lit(None)), step(leads_from, 0, leader))
-        ),
-    )
+    ranked = accumulate(spans, ["card_id"], ["starts", "block_id"], older_end=max_before(F.col("ends")))
+    of_block = F.array(step(F.col("starts"), 1), step(F.col("ends"), -1), step(leads_from, 0, leader))
+    steps = ranked.select("card_id", F.inline(of_block))
     shown = ["transaction_id", "card_id", "amount", "created_at"]
     debits = (
         ledger.where(is_active() & is_debit())
@@ -123,18 +121,24 @@ def fraud_risk_propagation(ledger: DataFrame, blocks: DataFrame, steps: int = PR
     In each step a merchant takes the mean score of its cards, and a card then mixes its own starting
     score with the mean of its merchants.
     """
-    edges = materialize(_merchant_purchases(ledger.where(is_active())).select("card_id", "merchant").distinct())
-    degrees = edges.groupBy("card_id").agg(F.count("*").alias("merchant_count"))
-    cards = materialize(flag_matches(degrees, fraud_blocks(blocks).select("card_id").distinct(), "flagged"))
-
+    purchases = _merchant_purchases(ledger.where(is_active())).select("card_id", "merchant").distinct()
+    edges = materialize(flag_matches(purchases, fraud_blocks(blocks).select("card_id").distinct(), "flagged"))
     start = F.col("flagged").cast("double")
-    scores = cards.withColumn("risk_score", start)
-    for _ in range(steps):
-        merchants = edges.join(scores, "card_id").groupBy("merchant").agg(F.avg("risk_score").alias("score"))
-        around = edges.join(merchants, "merchant").groupBy("card_id").agg(F.avg("score").alias("around"))
-        mixed = RESTART_WEIGHT * start + (1 - RESTART_WEIGHT) * F.col("around")
-        scores = materialize(cards.join(around, "card_id").select(*cards.columns, mixed.alias("risk_score")))
-    return scores.select("card_id", "flagged", "merchant_count", "risk_score")
+    mixed = RESTART_WEIGHT * start + (1 - RESTART_WEIGHT) * F.avg("merchant_score")
+
+    scored_edges = edges.withColumn("risk_score", start)
+    for step in range(1, steps + 1):
+        merchants = scored_edges.groupBy("merchant").agg(F.avg("risk_score").alias("merchant_score"))
+        cards = (
+            edges.join(merchants, "merchant")
+            .groupBy("card_id", "flagged")
+            .agg(F.count("*").alias("merchant_count"), mixed.alias("risk_score"))
+        )
+        # Steps within one plan share their shuffles of the edges, so the plan is only cut now and then.
+        if step % _STEPS_PER_PLAN == 0:
+            cards = materialize(cards)
+        scored_edges = edges.join(cards.select("card_id", "risk_score"), "card_id")
+    return cards
 
 
 def _merchant_purchases(ledger: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def golden_records(matches: DataFrame, persons: DataFrame, profiles: DataFrame,
     Trust goes to an active record, then to more active accounts, then to the latest change. For the name,
     careful spelling in mixed case counts before all that.
     """
-    holdings = accounts.groupBy("person_id").agg(F.count("*").alias("accounts"), F.count_if(is_active()).alias("active"))
+    holdings = accounts.groupBy("person_id").agg(
+        F.count("*").alias("accounts"), F.count_if(is_active()).alias("active")
+    )
     details = persons.select(
         "person_id",
         "gender",
@@ -94,13 +96,14 @@ def _blocks(persons: DataFrame, known_by: DataFrame) -> DataFrame:
         _real_birth_date().alias("birth_date"),
         fold_name(F.concat(middle, F.lit(" "), second)).alias("other_names"),
     )
-    other_names = people.select("person_id", F.lit("other_names").alias("kind"), F.col("other_names").alias("identifier"))
+    other_names = people.select("person_id", F.lit("other_names"), "other_names").toDF(*known_by.columns)
     weight = F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in WEIGHTS.items()))
 
     def block(born: Column, total: Column) -> Column:
         return F.struct("kind", "identifier", born.alias("birth_date"), total.alias("weight"))
 
-    with_birth_date = F.when(F.col("birth_date").isNotNull(), block(F.col("birth_date"), weight + WEIGHTS["birth_date"]))
+    born = F.col("birth_date")
+    with_birth_date = F.when(born.isNotNull(), block(born, weight + WEIGHTS["birth_date"]))
     blocked = materialize(
         known_by.unionByName(other_names.dropna())
         .join(people, "person_id")

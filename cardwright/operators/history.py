@@ -66,7 +66,11 @@ def versions(entity: Entity, current: DataFrame, history: DataFrame) -> DataFram
 def audit_trail(entity: Entity, current: DataFrame, history: DataFrame) -> DataFrame:
     """The field changes that a history table implies: each image against the one after it."""
     change = F.struct(
-        "event_id", F.col("recorded_at").alias("occurred_at"), F.col("changed_by").alias("actor"), "operation", *entity.editable
+        "event_id",
+        F.col("recorded_at").alias("occurred_at"),
+        F.col("changed_by").alias("actor"),
+        "operation",
+        *entity.editable,
     )
     keys = history.select(entity.key)
     chained = accumulate(
@@ -86,18 +90,18 @@ def audit_trail(entity: Entity, current: DataFrame, history: DataFrame) -> DataF
 
 def field_changes(entity: Entity, changes: DataFrame) -> DataFrame:
     """One row for each field that an applied update altered, and a row with column ``*`` for a delete."""
-    nothing = F.lit(None).cast("string")
 
-    def entry(name, old, new):
-        return F.struct(F.lit(name).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
+    def entry(name: str, old: Column, new: Column) -> Column:
+        values = old.cast("string").alias("old_value"), new.cast("string").alias("new_value")
+        return F.struct(F.lit(name).alias("column_name"), *values)
 
-    altered = F.array(
-        *(
-            F.when(~old.eqNullSafe(new), entry(name, old.cast("string"), new.cast("string")))
-            for name, old, new in ((name, F.col(name), F.col("new")[name]) for name in entity.editable)
-        )
-    )
-    entries = F.when(F.col("operation") == DELETE, F.array(entry("*", nothing, nothing))).otherwise(F.array_compact(altered))
+    def if_altered(name: str) -> Column:
+        old, new = F.col(name), F.col("new")[name]
+        return F.when(~old.eqNullSafe(new), entry(name, old, new))
+
+    deleted = F.array(entry("*", F.lit(None), F.lit(None)))
+    altered = F.array_compact(F.array(*map(if_altered, entity.editable)))
+    entries = F.when(F.col("operation") == DELETE, deleted).otherwise(altered)
     return changes.withColumn("entry", F.explode(entries)).select(
         "event_id",
         "entry.column_name",

@@ -105,10 +105,6 @@ def _is_mistyped(field: Field) -> Column:
     return F.col(field.name).isNull() & given.isNotNull() & ~F.is_variant_null(given)
 
 
-def _entry(column: str, found: Column) -> Column:
-    return F.struct(F.lit(column).alias("column_name"), found.alias("violation"))
-
-
 def _parsed(field: Field) -> Column:
     """A field's text as a value of its type; null if it is spelled wrongly or doesn't fit."""
     text = F.col(f"_text_{field.name}")

@@ -32,7 +32,8 @@ def party_profile(persons: DataFrame, added: Mapping[str, DataFrame] | None = No
     profiles = persons.withColumns({name: _preferred(name, *rule) for name, rule in PROFILE_LISTS.items()})
     for name, rows in (added or {}).items():
         flag, shown = PROFILE_LISTS[name]
-        later = rows.where(is_active() & F.col(flag)).groupBy("person_id").agg(F.min_by(F.struct(*shown), "id").alias("later"))
+        preferred = rows.where(is_active() & F.col(flag))
+        later = preferred.groupBy("person_id").agg(F.min_by(F.struct(*shown), "id").alias("later"))
         profiles = profiles.join(later, "person_id", "left").withColumn(name, F.coalesce(name, "later")).drop("later")
     return profiles.select(
         "person_id",
@@ -44,11 +45,11 @@ def party_profile(persons: DataFrame, added: Mapping[str, DataFrame] | None = No
 
 def beneficiary_shares(beneficiaries: DataFrame) -> DataFrame:
     """Each person's active shares, and whether they make exactly 100%. No constraint enforces the sum."""
-    total = or_zero(F.sum("percentage"))
     return (
         beneficiaries.where(is_active())
         .groupBy("person_id")
-        .agg(F.count("*").alias("beneficiary_count"), total.alias("total_percentage"), (total == 100).alias("is_complete"))
+        .agg(F.count("*").alias("beneficiary_count"), or_zero(F.sum("percentage")).alias("total_percentage"))
+        .withColumn("is_complete", F.col("total_percentage") == 100)
     )
 
 
@@ -76,6 +77,7 @@ def _preferred(list_name: str, flag: str, shown: tuple[str, ...]) -> Column:
     def ranked(element: Column, position: Column) -> Column:
         rank = F.struct(element["id"].isNull().alias("no_id"), element["id"].alias("id"), position.alias("position"))
         values = F.struct(*(element[name].alias(name) for name in shown))
-        return F.when((element["status"] == ACTIVE) & element[flag], F.struct(rank.alias("rank"), values.alias("values")))
+        qualifies = (element["status"] == ACTIVE) & element[flag]
+        return F.when(qualifies, F.struct(rank.alias("rank"), values.alias("values")))
 
     return F.array_min(F.transform(list_name, ranked))["values"]

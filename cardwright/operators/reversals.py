@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.functions.rules import each_that_applies, first_that_applies, is_active, is_debit, is_type
@@ -45,19 +45,39 @@ def judge_reversals(requests: DataFrame, ledger: DataFrame) -> DataFrame:
         .withColumnRenamed("transaction_id", ORIGINAL)
         .transform(flag_matches, ledger.select(ORIGINAL).dropna().distinct(), "is_linked")
         .withColumn("outcome", outcome)
-        .withColumns({name: F.when(F.col("outcome") == REVERSED, F.col(name)) for name in _INHERITED})
+        .withColumns({name: F.when(is_granted(), F.col(name)) for name in _INHERITED})
         .drop("reversible", "first", "is_linked")
     )
 
 
+def is_granted() -> Column:
+    return F.col("outcome") == REVERSED
+
+
 def reversal_rows(judged: DataFrame) -> DataFrame:
     """The ledger rows of the granted requests, which must carry their new ``transaction_id``."""
-    granted = judged.where(F.col("outcome") == REVERSED).withColumns(
+    granted = judged.where(is_granted()).withColumns(
         {"transaction_type": F.lit(REVERSAL), "created_by": F.col("actor"), "reversal_reason": F.col("reason")}
     )
     return with_defaults(granted, LEDGER, now=F.col("occurred_at"))
 
 
+def links(judged: DataFrame) -> DataFrame:
+    """For each granted request: the original, its reversal, and who reversed it, when and why."""
+    return judged.where(is_granted()).select(
+        "event_id",
+        ORIGINAL,
+        F.col("transaction_id").alias("reversal_transaction_id"),
+        "reason",
+        F.col("actor").alias("reversed_by"),
+        F.col("occurred_at").alias("reversed_at"),
+    )
+
+
+def refusals(judged: DataFrame) -> DataFrame:
+    return judged.where(~is_granted()).select("event_id", "occurred_at", "actor", ORIGINAL, "reason", "outcome")
+
+
 def reversal_integrity_audit(ledger: DataFrame) -> DataFrame:
     """One row for each way in which an active reversal lacks an original or disagrees with it."""
     compared = ["card_id", "account_id", "amount", "currency", "created_at"]
@@ -69,7 +89,7 @@ def reversal_integrity_audit(ledger: DataFrame) -> DataFrame:
     position, original = F.struct("created_at", "transaction_id"), F.col("original")
     firsts = reversals.groupBy(ORIGINAL).agg(F.min(position).alias("first"))
 
-    def differs(one: str, other: str):
+    def differs(one: str, other: str) -> Column:
         return (F.col(one) != original[one]) | (F.col(other) != original[other])
 
     finding = each_that_applies(

@@ -81,7 +81,11 @@ def risk_band_migration(accounts: DataFrame, statements: DataFrame) -> DataFrame
         "account_id", *STATEMENT_ORDER, "closing_balance", band.alias("to_band")
     )
     moves = accumulate(
-        banded, ["account_id"], STATEMENT_ORDER, statements.select("account_id"), from_band=last_before(F.col("to_band"))
+        banded,
+        ["account_id"],
+        STATEMENT_ORDER,
+        sizes_from=statements.select("account_id"),
+        from_band=last_before(F.col("to_band")),
     )
     same_start = Window.partitionBy("month_start", "from_band")
     return (

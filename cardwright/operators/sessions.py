@@ -30,7 +30,8 @@ def extend_sessions(requests: DataFrame, sessions: DataFrame | None) -> DataFram
         .select(*SESSION_KEY, "last_at", F.lit(True).alias("is_new"))
     )
     if sessions is not None:
-        nearby = sessions.join(requests.select("card_id").distinct(), "card_id", "left_semi")
+        reach = requests.groupBy("card_id").agg((F.min("requested_at") - interval(SESSION_GAP)).alias("reach"))
+        nearby = sessions.join(reach, "card_id").where(F.col("last_at") > F.col("reach")).drop("reach")
         pieces = union_all([pieces, nearby.withColumn("is_new", F.lit(False))])
 
     in_time = Window.partitionBy("card_id").orderBy("first_at", "is_new")

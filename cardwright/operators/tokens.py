@@ -121,7 +121,8 @@ def responses(attempts: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def _with_stored_token(requests: DataFrame, tokens: DataFrame) -> DataFrame:
-    return requests.join(tokens.select("token", F.struct(*tokens.drop("token").columns).alias("stored")), "token", "left")
+    stored = tokens.select("token", F.struct(*tokens.drop("token").columns).alias("stored"))
+    return requests.join(stored, "token", "left")
 
 
 def _token_error(used: Column) -> Column:

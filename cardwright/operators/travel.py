@@ -16,6 +16,7 @@ from cardwright.plans.basics import flag_matches
 AUTHORIZED = "AUTHORIZED"
 UNAUTHORIZED = "UNAUTHORIZED INTERNATIONAL TRANSACTION"
 
+_SPAN = ["card_id", "departure_date", "return_date"]
 _PLACE = ["card_id", "day", "merchant_country"]
 
 
@@ -26,10 +27,14 @@ def international_review(cards: DataFrame, ledger: DataFrame, reports: DataFrame
     00:00 of the return day.
     """
     abroad = _abroad(ledger)
+    spans = reports.groupBy(*_SPAN).count()
     cover = (
-        _trip_days(abroad, reports)
+        _trip_days(abroad, spans)
         .groupBy("card_id", "day")
-        .agg(F.count("*").alias("at_midnight"), F.count_if(F.col("day") < F.col("return_date")).alias("later"))
+        .agg(
+            F.sum("count").alias("at_midnight"),
+            F.sum(F.when(F.col("day") < F.col("return_date"), F.col("count"))).alias("later"),
+        )
     )
     trips = F.when(F.col("created_at") == midnight("day"), F.col("at_midnight")).otherwise(F.col("later"))
     verdicts = F.when(trips > 0, F.array_repeat(F.lit(AUTHORIZED), trips.cast("int"))).otherwise(F.lit([UNAUTHORIZED]))
@@ -53,11 +58,11 @@ def international_review(cards: DataFrame, ledger: DataFrame, reports: DataFrame
 def travel_coverage(ledger: DataFrame, reports: DataFrame) -> DataFrame:
     """The strict check: an active report must list the country and cover the day, the return day included."""
     abroad = _abroad(ledger)
-    trip_days = _trip_days(abroad, reports.where(is_active()))
-    coverage = first_that_applies("NO_REPORT", COVERED=F.col("report_id").isNotNull(), WRONG_COUNTRY=F.col("travelling"))
+    places = _announced_places(abroad, reports)
+    coverage = first_that_applies("NO_REPORT", COVERED=F.col("report_id").isNotNull(), WRONG_COUNTRY=F.col("on_trip"))
     return (
-        flag_matches(abroad, trip_days.select("card_id", "day").distinct(), "travelling")
-        .join(_announced_places(trip_days), _PLACE, "left")
+        flag_matches(abroad, places.select("card_id", "day").distinct(), "on_trip")
+        .join(places, _PLACE, "left")
         .select("transaction_id", "card_id", "merchant_country", coverage.alias("coverage"), "report_id")
     )
 
@@ -66,7 +71,7 @@ def unannounced_spending(ledger: DataFrame, reports: DataFrame) -> DataFrame:
     """The active foreign debits that fail the strict check, counting only reports filed beforehand."""
     abroad = _abroad(ledger.where(is_active() & is_debit()))
     return (
-        abroad.join(_announced_places(_trip_days(abroad, reports.where(is_active()))), _PLACE, "left")
+        abroad.join(_announced_places(abroad, reports), _PLACE, "left")
         .where(~holds(F.col("reported_at") <= F.col("created_at")))
         .select("transaction_id", "card_id", "created_at", "amount", "merchant_country")
     )
@@ -76,16 +81,17 @@ def _abroad(ledger: DataFrame) -> DataFrame:
     return ledger.where("is_international").withColumn("day", day_of("created_at"))
 
 
-def _trip_days(abroad: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each report once for every day of the trip on which its card was used abroad."""
+def _trip_days(abroad: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each distinct span of a trip, once for every day of it on which its card was used abroad."""
     days = abroad.select("card_id", "day").distinct()
-    return reports.join(days, "card_id").where(F.col("day").between(F.col("departure_date"), F.col("return_date")))
+    return spans.join(days, "card_id").where(F.col("day").between(F.col("departure_date"), F.col("return_date")))
 
 
-def _announced_places(trip_days: DataFrame) -> DataFrame:
-    """The lowest report id and the earliest filing time for each card, day and listed country."""
-    return (
-        trip_days.withColumn("merchant_country", F.explode("countries"))
-        .groupBy(*_PLACE)
-        .agg(F.min("report_id").alias("report_id"), F.min("reported_at").alias("reported_at"))
-    )
+def _announced_places(abroad: DataFrame, reports: DataFrame) -> DataFrame:
+    """The lowest id and the earliest filing time of the active reports for each card, day and listed country.
+
+    A report that lists no country still shows, under a null country that matches nothing.
+    """
+    firsts = [F.min(name).alias(name) for name in ("report_id", "reported_at")]
+    listed = reports.where(is_active()).withColumn("merchant_country", F.explode_outer("countries"))
+    return _trip_days(abroad, listed.groupBy(*_SPAN, "merchant_country").agg(*firsts)).groupBy(*_PLACE).agg(*firsts)

@@ -38,12 +38,6 @@ def constant_table(spark: SparkSession, values: Mapping[str, object], key: str,
     return spark.range(1, numPartitions=1).select(F.explode(entries).alias(key, value))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan of very few files before costly per-row work. Larger scans are left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
-
-
 def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of a large table that a single id column names.
 

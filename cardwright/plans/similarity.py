@@ -58,6 +58,10 @@ def _with_remainders(texts: DataFrame, text: str, stretches: list[tuple[int, int
         begin, end = ((length * segment / _SEGMENTS).cast("int") for segment in (start, stop))
         return F.substr(F.col(text), begin + shift + 1, end - begin)
 
-    pieces = kept(F.lit(0), first, F.lit(0)), kept(first + 1, second, first_gain), kept(second + 1, F.lit(_SEGMENTS), gain)
+    pieces = (
+        kept(F.lit(0), first, shift=F.lit(0)),
+        kept(first + 1, second, shift=first_gain),
+        kept(second + 1, F.lit(_SEGMENTS), shift=gain),
+    )
     with_cuts = texts.select("*", F.inline(F.expr(f"array({cuts})")).alias(*_CUT_COLUMNS))
     return with_cuts.select(*texts.columns, F.xxhash64(length, first, second, *pieces).alias("remainder"))

@@ -1,11 +1,15 @@
-"""Small text files on whichever file system Spark reaches a path through."""
+"""Folders and small text files on whichever file system Spark reaches a path through."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from cardwright.session import scratch_folder
+
 
 class Folder:
     """A local, HDFS or object-store folder."""
@@ -15,6 +19,17 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator[Folder]:
+        """Make a new folder under the shared folder, and remove that same folder afterwards."""
+        folder = cls(spark, scratch_folder(spark, purpose))
+        folder._fs.mkdirs(folder._path)
+        try:
+            yield folder
+        finally:
+            folder._fs.delete(folder._path, True)
+
     @property
     def uri(self) -> str:
         """The absolute location, which stays valid in another working directory."""

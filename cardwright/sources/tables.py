@@ -69,6 +69,7 @@ class Tables:
     """The tables as of one version. Later publications don't change what it reads.
 
     ``progress`` holds the counters that jobs published along with their rows, such as a stream's last batch.
+    A warehouse that started from another one counts its versions on from that one's, the ``base_version``.
     """
 
     spark: SparkSession
@@ -76,6 +77,7 @@ class Tables:
     version: int = 0
     layouts: Mapping[str, Layout] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
+    base_version: int = 0
 
     def read(self, table: Table | str, days: DayRange | None = None) -> DataFrame:
         """The current rows of a table. ``days`` limits a dated table to those partitions."""
@@ -91,6 +93,10 @@ class Tables:
         """Whether the warehouse has published anything to a table."""
         return name_of(table) in self.layouts
 
+    def holds_whole(self, table: Table | str) -> bool:
+        """Whether the warehouse holds all rows of a table itself, without leaning on the extract."""
+        return self.has(table) and not self.layouts[name_of(table)].over_extract
+
     def appended(self, table: Table | str, since: Tables | None = None) -> DataFrame:
         """The rows that the warehouse appended to a table, ever or since an earlier version, as written."""
         name = name_of(table)
@@ -131,7 +137,7 @@ class Tables:
 
     def _unpatched(self, table: Table | str, days: DayRange | None) -> DataFrame:
         name = name_of(table)
-        if self.has(name) and not self.layouts[name].over_extract:
+        if self.holds_whole(name):
             return self._scan_parts(name, self.layouts[name].parts, days)
         if name not in DECLARED:
             raise ConfigurationError(f"No job has published the table {name} yet.")

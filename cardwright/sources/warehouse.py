@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, replace
@@ -50,7 +51,8 @@ class Warehouse:
         published = _read_manifest(self.spark, self.root)
         if published:
             return published
-        return open_tables(self.spark, self._start_from) if self._start_from else Tables(self.spark, None)
+        start = open_tables(self.spark, self._start_from) if self._start_from else Tables(self.spark, None)
+        return replace(start, base_version=start.version)
 
     def read(self, table: Table | str) -> DataFrame:
         return self.tables().read(table)
@@ -99,8 +101,8 @@ class Batch:
     def replace(self, table: Table | str, rows: DataFrame, unique: str | None = None) -> None:
         """Make rows the whole table. If a value of the column ``unique`` repeats, nothing is published."""
         rows = conform(rows, table) if isinstance(table, Table) else rows
-        part = self._write_part(table, rows, unique)
-        self._layouts[name_of(table)] = replace(self._layout(table, rows), over_extract=False, parts=(part,), patches=())
+        layout, part = self._layout(table, rows), self._write_part(table, rows, unique)
+        self._layouts[name_of(table)] = replace(layout, over_extract=False, parts=(part,), patches=())
 
     def merge(self, table: Table | str, rows: DataFrame, key: Sequence[str] = (), deleted: str | None = None) -> None:
         """Upsert rows by key, or remove those whose column ``deleted`` is true. Other rows aren't rewritten."""
@@ -170,23 +172,25 @@ def _manifests(spark: SparkSession, root: str) -> Folder:
     return Folder(spark, f"{root.rstrip('/')}/_manifests")
 
 
+def _manifest_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _read_manifest(spark: SparkSession, root: str) -> Tables | None:
-    folder = _manifests(spark, root)
-    names = folder.names()
-    if not names:
+    """The latest version. Manifests are numbered without gaps, so a search spares listing them all."""
+    folder, beyond = _manifests(spark, root), 1
+    while folder.has(_manifest_name(beyond)):
+        beyond *= 2
+    latest = bisect_left(range(1, beyond), True, key=lambda number: not folder.has(_manifest_name(number)))
+    if not latest:
         return None
-    manifest = json.loads(folder.read_text(names[-1]))
-    layouts = {name: Layout(**layout) for name, layout in manifest["tables"].items()}
-    return Tables(spark, manifest["extract"], manifest["version"], layouts, manifest["progress"])
+    state = json.loads(folder.read_text(_manifest_name(latest)))["state"]
+    layouts = {name: Layout(**layout) for name, layout in state.pop("layouts").items()}
+    return Tables(spark, layouts=layouts, **state)
 
 
 def _write_manifest(root: str, job: str, tables: Tables) -> None:
-    manifest = {
-        "version": tables.version,
-        "job": job,
-        "extract": tables.extract_dir,
-        "progress": tables.progress,
-        "tables": {name: asdict(layout) for name, layout in tables.layouts.items()},
-    }
-    if not _manifests(tables.spark, root).create_text(f"{tables.version:010d}.json", json.dumps(manifest, indent=1)):
+    state = {name: value for name, value in vars(tables).items() if name != "spark"}
+    manifest = json.dumps({"job": job, "state": state}, default=asdict, indent=1)
+    if not _manifests(tables.spark, root).create_text(_manifest_name(tables.version - tables.base_version), manifest):
         raise ConcurrentPublish(f"Version {tables.version} of {root} was published while {job} ran.")

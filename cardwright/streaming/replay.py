@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwright.model.schema import Table
-from cardwright.session import scratch_folder
 from cardwright.sources.files import Folder
 from cardwright.sources.warehouse import Warehouse
 from cardwright.streaming.runner import read_feed
@@ -35,20 +34,20 @@ def replay(
     The stream is started from its checkpoint for each delivery and runs until it has caught up.
     """
     spark = warehouse.spark
-    staged = [_stage(recording, deliveries) for recording in recordings]
-    inboxes = [Folder(spark, scratch_folder(spark, "inbox")) for _ in recordings]
-    for names in zip_longest(*(folder.names() for folder in staged)):
-        for folder, inbox, name in zip(staged, inboxes, names):
-            if name:
-                folder.hand_over(name, inbox)
-        feeds = (read_feed(spark, inbox.uri, recording.table) for inbox, recording in zip(inboxes, recordings))
-        stream(warehouse, *feeds).awaitTermination()
-
-
-def _stage(recording: Recording, deliveries: int) -> Folder:
-    """Write the rows once, into one subfolder per delivery."""
-    _, rows, arrival = recording
-    path = scratch_folder(rows.sparkSession, "staged")
+    with Folder.temporary(spark, "replay") as scratch:
+        staged = [_stage(each, f"{scratch.uri}/staged/{each.table.name}", deliveries) for each in recordings]
+        inboxes = [Folder(spark, f"{scratch.uri}/inbox/{each.table.name}") for each in recordings]
+        for names in zip_longest(*(folder.names() for folder in staged)):
+            for folder, inbox, name in zip(staged, inboxes, names):
+                if name:
+                    folder.hand_over(name, inbox)
+            feeds = (read_feed(spark, inbox.uri, each.table) for inbox, each in zip(inboxes, recordings))
+            stream(warehouse, *feeds).awaitTermination()
+
+
+def _stage(recording: Recording, path: str, deliveries: int) -> Folder:
+    """Write the rows once, into one subfolder per delivery. No stream needs full card numbers, so they stay out."""
+    rows, arrival = recording.rows.drop("pan"), recording.arrival
     starts = rows.agg(F.percentile_approx(arrival, [i / deliveries for i in range(deliveries)], 100)).first()[0]
     if starts:
         delivery = sum((arrival >= start).cast("int") for start in starts)

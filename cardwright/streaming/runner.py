@@ -56,9 +56,10 @@ def start_stream(
     has checkpointed, Spark offers the batch again and it is skipped. With ``every``, such as "30 seconds",
     the stream keeps running; without, it ends once it has caught up.
     """
+    checkpoint = f"{warehouse.root}/_checkpoints/{name}"
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        if warehouse.tables().progress.get(name) == batch_id:
+        if warehouse.tables().progress.get(checkpoint) == batch_id:
             if output_mode != "append":
                 # Spark only saves a stateful stream's state if the batch is read to its end.
                 rows.write.format("noop").mode("append").save()
@@ -67,13 +68,13 @@ def start_stream(
             carried.refresh(warehouse)
         with warehouse.batch(name) as batch:
             handle(batch, rows)
-            batch.progress[name] = batch_id
+            batch.progress[checkpoint] = batch_id
             if carried:
                 batch.progress[carried.name] = batch.version
 
     return (
         feed.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(publish)
         .start()

@@ -32,7 +32,7 @@ DAYS = [
 TIMES = [time(0), time(0, 0, 0, 1), time(0, 4), time(0, 5), time(0, 8), time(1), time(2, 30), time(23, 57), time.max]
 AMOUNTS = [Decimal(a) for a in "20 20 20 20 50 80 0.01 69.99 19.03 0 -5".split()]
 LIMITS = [None, *map(Decimal, "0 -10 0.01 100 200 200 400 1000 9999999999.99".split())]
-MERCHANTS = ["Café Sol", "Café Sol", "Café Sol", " CAFÉ SOL ", "Straße 9", "STRASSE 9", "𝒜 shop", "ｚ shop", "", " ", None]
+MERCHANTS = [*["Café Sol"] * 3, " CAFÉ SOL ", "Straße 9", "STRASSE 9", "𝒜 shop", "ｚ shop", "", " ", None]
 NAMES = ["María", "MARIA ", "María", "Marta", "Mario", "Ana", "Anna", "An", "", "Ñandú", "😀na"]
 COUNTRIES = ["USA", "USA", "MEX", "usa", "USA ", None]
 PLACES = [(13.7, -89.2), (13.8, -89.2), (40.4, -3.7), (-17, 179.9), (-17, -179.9), (0, 0), (0, 9), (91, 5), (None, 5)]
@@ -46,6 +46,7 @@ PAYLOADS = [
     "null",
     None,
 ]
+CARD_NUMBERS = ["9900 0177-7777 1234", "9900037777771234", "1234567777771234", "99000177", "９" * 16]
 BROKEN_JSON = ['{"rrn": "001"', '{"rrn": "001"} x', "{rrn: 1}", ""]
 
 # For each intake column or type: sound values, then unsound ones.
@@ -160,9 +161,11 @@ def _person(dice, number):
             issuing_country=dice.mostly("SLV", ""),
             expiry_date=dice.choice(DAYS),
         ),
-        "emails": lambda: primary(email=dice.mostly(f"{digits()}@mail.example", "a@mail.example", " A@MAIL.example", "")),
+        "emails": lambda: primary(
+            email=dice.mostly(f"{digits()}@mail.example", "a@mail.example", " A@MAIL.example", "")
+        ),
         "phones": lambda: primary(country_code=dice.mostly("+503", "+1"), phone_number=dice.pick("", "(") + digits()),
-        "addresses": lambda: {"is_mailing": dice.mostly(True, False), "line1": digits(), "city": "Sol", "country": "SLV"},
+        "addresses": lambda: dict(is_mailing=dice.mostly(True, False), line1=digits(), city="Sol", country="SLV"),
         "beneficiaries": lambda: {"percentage": Decimal(dice.pick("50", "100", "33.33", "-1"))},
     }
     children = {name: dice.elements(fill) if number < PERSONS - 1 else [None] for name, fill in lists.items()}
@@ -252,6 +255,8 @@ def _posting(dice, number):
     details, account_id = _payment_details(dice), dice.pointer(ACCOUNTS)
     if account_id == 2:
         details["amount"] = "9999999999.99"
+    active_days = DAYS[:6] if account_id % 5 == 0 else DAYS
+    chance_of_link = 0.8 if details["kind"] == "REV" else 0.03
     return make.posting(
         number,
         **details,
@@ -262,8 +267,8 @@ def _posting(dice, number):
         merchant_country=dice.choice(COUNTRIES),
         merchant_category=dice.pick("5411", "5812", "UNKNOWN", None),
         is_international=dice.pick(True, False),
-        created_at=dice.mostly(dice.moment(DAYS[:6] if account_id % 5 == 0 else DAYS), datetime(1900, 1, 1), chance=0.02),
-        original_transaction_id=dice.mostly(None, dice.pointer(POSTINGS), chance=0.8 if details["kind"] == "REV" else 0.03),
+        created_at=dice.mostly(dice.moment(active_days), datetime(1900, 1, 1), chance=0.02),
+        original_transaction_id=dice.mostly(None, dice.pointer(POSTINGS), chance=chance_of_link),
     )
 
 
@@ -309,7 +314,7 @@ def _event(dice, number):
         new_status=dice.pick("CAN", "INA", "ACT", "can"),
         card_type=dice.mostly("CRD", "DEB", "XXX"),
         is_additional=dice.pick(True, False),
-        pan=dice.mostly("9900 0177-7777 1234", "9900037777771234", "1234567777771234", "99000177", "９" * 16, chance=0.4),
+        pan=dice.mostly(*CARD_NUMBERS, chance=0.4),
         new_person=dice.holes(0.02, **_personal_details(dice)),
         new_account=dice.holes(0.02, **_account_terms(dice)),
         new_card=dice.holes(0.02, **_card_details(dice)),
@@ -335,6 +340,8 @@ def _line(dice, number):
         sound, unsound = RECORD_VALUES.get(field.name) or RECORD_VALUES[field.dtype.typeName()]
         if dice.random() > (0.02 if field.required and field.default is None else 0.4):
             record[field.name] = dice.mostly(dice.choice(sound), *unsound, *unsound, None, 7, chance=0.07)
-    parents = dice.holes(person_id=dice.pointer(PERSONS), account_id=dice.pointer(ACCOUNTS), card_id=dice.pointer(CARDS))
+    parents = dice.holes(
+        person_id=dice.pointer(PERSONS), account_id=dice.pointer(ACCOUNTS), card_id=dice.pointer(CARDS)
+    )
     text = dice.mostly(record, *BROKEN_JSON, "[]", None, chance=0.04)
     return make.line(number, dice.mostly(target, "cards", chance=0.02), text, file_name=f"file-{number % 4}", **parents)

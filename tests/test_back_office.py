@@ -93,7 +93,8 @@ def test_a_request_waits_for_its_review_and_no_full_number_is_written(warehouse_
         outcomes.append(by_key(warehouse.read(back_office.CARD_REQUESTS), "card_request_id", "outcome")[50])
 
     assert outcomes == ["PENDING", "ISSUED", "ISSUED"]
-    issued = by_key(warehouse.tables().appended(CARDS), "card_id", "card_number", "cardholder_name", "expiry_year", "status")
+    new_cards = warehouse.tables().appended(CARDS)
+    issued = by_key(new_cards, "card_id", "card_number", "cardholder_name", "expiry_year", "status")
     assert issued == {2: ("9900-****-****-4321", "Ana Ruiz", "2028", "ACT")}
     files = list(Path(urlparse(warehouse.root).path).rglob("*.parquet"))
     assert files and not any("7777" in str(pq.ParquetFile(path).read().to_pylist()) for path in files)

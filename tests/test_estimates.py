@@ -68,7 +68,8 @@ def test_heavy_hitters(data):
 def test_heavy_hitters_among_far_more_merchants_than_the_sketch_tracks(spark):
     slot = F.col("id") % 1000
     name = F.when(slot < 333, "GIANT").when(slot < 338, "JUST IN").when(slot < 341, "OUT").otherwise(F.hex("id"))
-    ledger = spark.range(0, 300_000, numPartitions=5).withColumns({"transaction_type": F.lit("PUR"), "merchant_name": name})
+    purchase = {"transaction_type": F.lit("PUR"), "merchant_name": name}
+    ledger = spark.range(0, 300_000, numPartitions=5).withColumns(purchase)
     exact = by_key(ledger.groupBy("merchant_name").count(), "merchant_name", "count")
     _assert_heavy_hitters(estimates.heavy_hitter_merchants(ledger), exact)
 

@@ -51,7 +51,7 @@ def test_each_kind_of_value_at_its_edge(warehouse_with):
 def test_a_loaded_row_has_all_its_columns_and_a_refused_line_its_raw_text(spark, extract, tmp_path):
     lines = [clearing_line(1, latitude="13.7000005", merchant_city="Sol"), line(2, "card_transaction", '{"amo')]
     folder = extract(**one_card(), card_transactions=[posting(41)], intake_lines=lines + lines)
-    warehouse = Warehouse(spark, str(tmp_path / "main"), folder, locations={loading.QUARANTINE: str(tmp_path / "aside")})
+    warehouse = Warehouse(spark, f"{tmp_path}/main", folder, locations={loading.QUARANTINE: f"{tmp_path}/aside"})
     loading.load_ledger_lines(warehouse, warehouse.read(INTAKE_LINES))
 
     (loaded,) = rows_of(warehouse.tables().appended(LEDGER))
@@ -117,7 +117,7 @@ def test_onboarded_rows_join_their_tables_and_hold_their_keys_in_later_loads(spa
 def test_the_stored_value_scorecard_matches_counting_row_by_row(spark, awkward_dir):
     persons = stored_rows(awkward_dir, "persons")
     children = {
-        child.name: [{"person_id": row["person_id"], **element} for row in persons for element in row[name] or [] if element]
+        child.name: [{"person_id": row["person_id"], **item} for row in persons for item in row[name] or [] if item]
         for name, child in PERSON_LISTS.items()
     }
     checks = {

@@ -46,7 +46,8 @@ def test_running_values_are_the_same_with_and_without_slices(request, session, s
 
     rows = request.getfixturevalue(session).createDataFrame(skewed, "id long, key long, time long, value long")
     value = F.col("value")
-    found = accumulate(rows, ["key"], ["time", "id"], sum=running_sum(value), max=max_before(value), last=last_before(value))
+    running = {"sum": running_sum(value), "max": max_before(value), "last": last_before(value)}
+    found = accumulate(rows, ["key"], ["time", "id"], **running)
     assert by_key(found, "id", "sum", "max", "last") == expected
 
 

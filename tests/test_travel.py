@@ -17,7 +17,13 @@ def test_lenient_and_strict_cover(spark, extract):
             trip(2, date(2024, 6, 4), date(2024, 6, 6)),
             trip(3, date(2024, 6, 20), date(2024, 6, 25), status="CAN"),
         ],
-        card_transactions=[abroad(1, 10, 0), abroad(2, 10, 9), abroad(3, 2, 9, "ESP"), abroad(4, 5, 9), abroad(5, 21, 9)],
+        card_transactions=[
+            abroad(1, day=10, hour=0),
+            abroad(2, day=10, hour=9),
+            abroad(3, day=2, hour=9, country="ESP"),
+            abroad(4, day=5, hour=9),
+            abroad(5, day=21, hour=9),
+        ],
     )
     lenient = rows_of(fraud.international_review(spark, folder).where("verdict = 'AUTHORIZED'"))
     assert sorted(row["transaction_id"] for row in lenient) == [1, 3, 4, 4, 5]

@@ -67,7 +67,8 @@ def test_merges_override_earlier_rows_also_once_patches_are_folded(spark, wareho
         batch.append("values", spark.range(4).withColumn("value", F.lit("old")))
     for change in [(0, "first", False), (1, None, True), (0, "second", False), (9, "new", False), (2, None, True)]:
         with warehouse.batch("change") as batch:
-            batch.merge("values", spark.createDataFrame([change], "id long, value string, gone boolean"), ["id"], "gone")
+            changed = spark.createDataFrame([change], "id long, value string, gone boolean")
+            batch.merge("values", changed, key=["id"], deleted="gone")
 
     assert by_key(warehouse.read("values"), "id", "value") == {0: "second", 3: "old", 9: "new"}
     assert len(warehouse.tables().layouts["values"].patches) <= 2
