@@ -1,15 +1,16 @@
-"""Getting data into the warehouse: the initial copy of an extract, and raw intake records afterwards."""
+"""Getting data into the warehouse: the initial copy of an extract, then typed rows and raw intake records."""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from cardwright.errors import ConstraintViolation
+from cardwright.functions.times import instant
 from cardwright.model.codes import CODE_LISTS
 from cardwright.model.schema import TOTAL, Table
 from cardwright.model.tables import (
@@ -22,12 +23,13 @@ from cardwright.model.tables import (
     STATEMENTS,
     STORED_TABLES,
 )
-from cardwright.operators import intake
+from cardwright.operators import intake, integrity
+from cardwright.operators.constraints import with_defaults
 from cardwright.operators.intake import LOADED, Targets
 from cardwright.plans.basics import constant_table, run_together, union_all
 from cardwright.plans.numbering import assign_ids
 from cardwright.sources.extract import verify_schema
-from cardwright.sources.tables import Tables
+from cardwright.sources.tables import Tables, conform, name_of
 from cardwright.sources.warehouse import Batch, Warehouse
 
 RECEIPTS = "intake_receipts"
@@ -70,6 +72,26 @@ def control_totals(tables: Tables) -> DataFrame:
     return union_all(map(totals, WAREHOUSE_TABLES))
 
 
+def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame, run_time: datetime, label: str) -> None:
+    """Insert typed rows into any stored table, all or none: one broken constraint fails the job.
+
+    Absent columns take their defaults. Numeric keys are always generated, in the order of any given ones.
+    Each ``label`` is inserted only once, which makes the job safe to repeat.
+    """
+    done = f"inserted {table.name} {label}"
+    if done in warehouse.tables().progress:
+        return
+    with warehouse.batch("insert_rows") as batch:
+        filled = conform(with_defaults(rows, table, now=instant(run_time)), table)
+        if table.has_generated_key:
+            filled = batch.number(table, filled, order=table.columns)
+        problem = integrity.check_insert(filled, table, batch.tables.read).first()
+        if problem:
+            raise ConstraintViolation(f"Row {problem.row_key} of {table.name} is refused: {problem.rule}.")
+        batch.append(table, filled)
+        batch.progress[done] = batch.version
+
+
 def code_list(spark: SparkSession, name: str) -> DataFrame:
     """A code list as rows of ``code``, ``description`` and ``active``."""
     return constant_table(spark, CODE_LISTS[name], "code", "description").withColumn("active", F.lit(True))
@@ -125,7 +147,7 @@ def load_lines(batch: Batch, lines: DataFrame, targets: Targets, strict: bool =
     for target in filled_targets:
         table = targets[target]
         rows = numbered.where(is_loaded & (F.col("target_table") == target))
-        batch.append(DECLARED[table.name], rows.select(F.col("new_id").alias(table.key), *table.columns[1:]))
+        batch.append(table, rows.select(F.col("new_id").alias(table.key), *table.columns[1:]))
     batch.append(QUARANTINE, refused.select("line.*", "outcome"))
     receipt = ["line_id", "line.file_name", "target_table", "line.account_id", "outcome", "new_id"]
     batch.append(RECEIPTS, numbered.select(*receipt))
@@ -146,6 +168,8 @@ def _with_new_ids(batch: Batch, ranked: DataFrame, targets: Targets) -> tuple[Da
 def compact(warehouse: Warehouse, table: Table | str) -> None:
     """Rewrite a table as one part, which keeps reading fast after many small batches."""
     with warehouse.batch("compact") as batch:
-        if isinstance(table, Table) and table.schema[table.key].dataType == LongType():
-            batch.last_id(table)
+        declared = DECLARED.get(name_of(table))
+        if declared and declared.has_generated_key:
+            # Deleted rows are about to vanish, so the highest id is recorded while they still count.
+            batch.last_id(declared)
         batch.replace(table, batch.tables.read(table))

@@ -26,6 +26,8 @@ REVERSAL_LINKS = "transaction_reversals"
 REFUSED_REVERSALS = "refused_reversals"
 DUPLICATE_LOG = "duplicate_log"
 
+SECRET_SETTING = "spark.cardwright.tokenSecret"
+
 _DUPLICATE_PAIR = ["transaction_id", "duplicate_of"]
 
 
@@ -73,12 +75,14 @@ def answer_attempts(batch: Batch, requests: DataFrame, balances: DataFrame | Non
     return decisions
 
 
-def issue_tokens(warehouse: Warehouse, requests: DataFrame, secret: str | None = None) -> None:
+def issue_tokens(warehouse: Warehouse, requests: DataFrame) -> None:
     """Answer the token requests that have no answer yet, and store the new tokens as unused.
 
-    Without ``secret``, a random one is used and forgotten; a rerun still finds the published tokens.
+    Tokens derive from the session's secret. A session without one draws its own, which needn't be kept,
+    because a rerun finds the published tokens.
     """
-    secret = secret or secrets.token_hex(32)
+    secret = warehouse.spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
+    warehouse.spark.conf.set(SECRET_SETTING, secret)
     with warehouse.batch("issue_tokens") as batch:
         unanswered = batch.tables.unseen(calls(requests, TOKEN_CALL), "request_id", TOKEN_REQUESTS)
         answers = materialize(tokens.issue_tokens(unanswered, batch.tables.read(CARDS), secret))

@@ -1,8 +1,8 @@
 """Telling a merchant's category from its name, with a decision list (Yarowsky, 1994).
 
-Each clue, be it a whole name, a word or a word's beginning, points to the category that it most often came
-with. A name gets the category of its most reliable clue. The model is a table that grows with the number
-of merchants, so it is learned by aggregation and applied by a join.
+Each clue, be it a whole name or one of its words, points to the category that it most often came with.
+A name gets the category of its most reliable clue. The model is a table that grows with the number of
+merchants, so it is learned by aggregation and applied by a join.
 """
 
 from __future__ import annotations
@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from cardwright.functions.rules import is_type
 from cardwright.model.codes import PURCHASE
 
-STEM_LENGTH = 5
-
 # A clue's reliability is its share of votes after adding this many votes of doubt.
-DOUBT = {"name": 0.5, "word": 1.0, "stem": 3.0}
+DOUBT = {"name": 0.5, "word": 1.0}
 
 
 def named_purchases(ledger: DataFrame) -> DataFrame:
@@ -68,13 +66,6 @@ def _clues() -> Column:
     def clue(kind: str, text: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), text.alias("clue"))
 
-    words = F.regexp_extract_all("merchant", F.lit(r"[\p{L}\p{M}]+"), 0)
-    return F.inline(
-        F.array_distinct(
-            F.concat(
-                F.array(clue("any", F.lit("")), clue("name", F.col("merchant"))),
-                F.transform(words, lambda word: clue("word", word)),
-                F.transform(words, lambda word: clue("stem", F.substring(word, 1, STEM_LENGTH))),
-            )
-        )
-    )
+    words = F.array_distinct(F.regexp_extract_all("merchant", F.lit(r"[\p{L}\p{M}]+"), 0))
+    of_name = F.array(clue("any", F.lit("")), clue("name", F.col("merchant")))
+    return F.inline(F.concat(of_name, F.transform(words, lambda word: clue("word", word))))

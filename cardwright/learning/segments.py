@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardwright.functions.rules import is_active, is_type
 from cardwright.model.codes import PURCHASE
 from cardwright.plans.basics import materialize, run_together
+from cardwright.plans.numbering import assign_ids
 
 SEGMENTS = 5
 MIN_PURCHASES = 10
@@ -19,8 +20,8 @@ MIN_PURCHASES = 10
 # k-means finds a local optimum, so it starts several times and the tightest result is kept.
 STARTS = 4
 
-# k-means sees the most common categories. Rarer ones still count in the mean profiles and the distances.
-MAX_DIMENSIONS = 512
+# For k-means, categories beyond this many share dimensions. Mean profiles and distances are always exact.
+MAX_DIMENSIONS = 1024
 
 
 class Segmentation(NamedTuple):
@@ -67,16 +68,18 @@ def _category_shares(ledger: DataFrame) -> DataFrame:
 
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
     """``(account_id, segment)``."""
-    by_weight = shares.groupBy("merchant_category").agg(F.sum("share").alias("weight")).orderBy(F.desc("weight"))
-    categories = sorted(row.merchant_category for row in by_weight.take(MAX_DIMENSIONS))
-    if not categories:
+    categories, count = assign_ids(shares.select("merchant_category").distinct(), "number", 0, ["merchant_category"])
+    if not count:
         return shares.select("account_id", F.lit(0).alias("segment"))
 
-    entry = F.when(F.col("merchant_category").isin(categories), F.struct("merchant_category", "share"))
-    vector = F.transform(F.lit(categories), lambda category: F.coalesce(F.col("profile")[category], F.lit(0.0)))
+    dimensions = F.sequence(F.lit(0), F.lit(min(count, MAX_DIMENSIONS) - 1))
+    vector = F.transform(dimensions, lambda dimension: F.coalesce(F.col("profile")[dimension], F.lit(0.0)))
     profiles = materialize(
-        shares.groupBy("account_id")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("profile"))
+        shares.join(categories, "merchant_category")
+        .groupBy("account_id", ((F.col("number") - 1) % MAX_DIMENSIONS).alias("dimension"))
+        .agg(F.sum("share").alias("share"))
+        .groupBy("account_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("profile"))
         .select("account_id", array_to_vector(vector).alias("features"))
     )
     models = run_together(

@@ -56,6 +56,10 @@ class Table:
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def has_generated_key(self) -> bool:
+        return self.fields[0].dtype == T.LongType()
+
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.fields]
@@ -72,9 +76,6 @@ class Table:
             unique={name: key for name, key in self.unique.items() if set(key).isdisjoint(columns)},
         )
 
-    def only(self, *columns: str) -> Table:
-        return self.without(*(name for name in self.columns if name not in columns))
-
 
 def identifier(name: str, **rules: Any) -> Field:
     return Field(name, T.LongType(), **rules)

@@ -16,6 +16,9 @@ from cardwright.plans.ordered import accumulate, last_before
 TWIN_KEY = ["card_id", "amount", "merchant_name", "authorization_code"]
 DUPLICATE_WINDOW = timedelta(minutes=5)
 
+# Long enough that most windows lie within a single slot.
+_PAIRING_SLOT = 6 * DUPLICATE_WINDOW
+
 
 def comparable(ledger: DataFrame) -> DataFrame:
     """The ledger rows that can have twins, of any type or status. A null matches nothing."""
@@ -78,19 +81,20 @@ def resolve_duplicates(log: DataFrame, ledger: DataFrame) -> DataFrame:
 def new_twin_pairs(arrived: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Every pair of twins that has at least one row among those that just arrived, once.
 
-    Both arguments hold comparable rows. Only neighbouring slots are joined, so the work follows the
-    number of alerts and not the square of a recurring charge's history.
+    Both arguments hold comparable rows. A row is only joined within the slots that its window touches, so
+    the work follows the number of alerts and not the square of a recurring charge's history.
     """
     posting = F.struct("created_at", "transaction_id")
     partners = arrived.withColumn("is_new", F.lit(True))
     if earlier is not None:
         partners = partners.unionByName(earlier.withColumn("is_new", F.lit(False)))
-    slot = _slot(F.col("created_at"))
+    posted, reach = F.col("created_at"), interval(DUPLICATE_WINDOW)
+    first, slot, last = (time_slot(time, _PAIRING_SLOT) for time in (posted - reach, posted, posted + reach))
     own, other = F.col("own"), F.col("other")
     return (
-        arrived.select(*TWIN_KEY, posting.alias("own"), F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        arrived.select(*TWIN_KEY, posting.alias("own"), F.explode(F.sequence(first, last)).alias("slot"))
         .join(partners.select(*TWIN_KEY, posting.alias("other"), slot.alias("slot"), "is_new"), [*TWIN_KEY, "slot"])
-        .where(F.abs(own["created_at"] - other["created_at"]) < interval(DUPLICATE_WINDOW))
+        .where(F.abs(own["created_at"] - other["created_at"]) < reach)
         .where(~F.col("is_new") | (other < own))
         .select(
             F.greatest(own, other)["transaction_id"].alias("transaction_id"),

@@ -13,7 +13,7 @@ from cardwright.functions.rules import first_that_applies
 from cardwright.model.entities import ENTITIES, TRANSACTION, Entity
 from cardwright.model.schema import Table
 from cardwright.model.tables import DECLARED, INTAKE_TARGETS, LEDGER
-from cardwright.operators.constraints import is_unlisted
+from cardwright.operators.constraints import is_unlisted, violation
 from cardwright.operators.feeds import events_of
 from cardwright.plans.basics import flag_matches, union_all
 
@@ -54,12 +54,12 @@ def check_unique_keys(read: ReadTable, lines: DataFrame) -> DataFrame:
     )
 
 
-def check_foreign_keys(read: ReadTable, tables: Iterable[Table]) -> DataFrame:
+def check_foreign_keys(children: Iterable[tuple[Table, DataFrame]], read: ReadTable) -> DataFrame:
     """``(table_name, row_key, column_name, missing_value)`` for every unknown parent and unlisted code."""
     offences, pointers = [], defaultdict(list)
-    for table in tables:
+    for table, rows in children:
         row = {"table_name": F.lit(table.name), "row_key": F.col(table.key).cast("string")}
-        rows = read(table).withColumns(row)
+        rows = rows.withColumns(row)
         unlisted = {f.name: F.when(is_unlisted(f), F.col(f.name)) for f in table.fields if f.codes}
         if unlisted:
             offending = rows.withColumns(unlisted).dropna(how="all", subset=list(unlisted))
@@ -68,14 +68,29 @@ def check_foreign_keys(read: ReadTable, tables: Iterable[Table]) -> DataFrame:
             pointer = rows.select(*row, F.lit(field.name).alias("column_name"), F.col(field.name).alias("value"))
             pointers[field.parent].append(pointer.dropna(subset="value"))
 
-    for name, children in pointers.items():
+    for name, frames in pointers.items():
         parent = DECLARED[name]
-        dangling = union_all(children).join(read(parent).select(F.col(parent.key).alias("value")), "value", "left_anti")
+        dangling = union_all(frames).join(read(parent).select(F.col(parent.key).alias("value")), "value", "left_anti")
         offences.append(dangling.withColumn("missing_value", F.col("value").cast("string")).drop("value"))
     # Offences are few, so redelivered feed rows are cheaper to drop here than before the joins.
     return union_all(offences).distinct()
 
 
+def check_insert(rows: DataFrame, table: Table, read: ReadTable) -> DataFrame:
+    """``(row_key, rule)`` for every declared constraint that adding complete, typed rows would break."""
+    row_key = F.col(table.key).cast("string").alias("row_key")
+    broken = (F.concat(violation(table, f), F.lit(f" {f.name}")) for f in table.fields)
+    problems = [
+        rows.select(row_key, F.explode(F.array(*broken)).alias("rule")).dropna(subset="rule"),
+        check_foreign_keys([(table, rows)], read).selectExpr("row_key", "'FOREIGN_KEY ' || column_name AS rule"),
+    ]
+    for key in map(list, [(table.key,), *table.unique.values()]):
+        repeated = read(table).select(*key).union(rows.select(*key)).groupBy(*key).count().where("count > 1")
+        rule = F.lit(f"UNIQUE {', '.join(key)}").alias("rule")
+        problems.append(rows.join(repeated, key, "left_semi").select(row_key, rule))
+    return union_all(problems)
+
+
 def reference_counts(entity: Entity, read: ReadTable) -> DataFrame:
     """``(key, reference_count)`` for each key of an entity that other rows refer to.
 

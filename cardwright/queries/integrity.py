@@ -46,7 +46,8 @@ FROM held WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pointer to a missing row and every unlisted code, in stored tables and feeds."""
-    return integrity.check_foreign_keys(open_tables(spark, data_dir).read, (*STORED_TABLES, *FEEDS))
+    read = open_tables(spark, data_dir).read
+    return integrity.check_foreign_keys([(table, read(table)) for table in (*STORED_TABLES, *FEEDS)], read)
 
 
 # For the SQL: what each pointing column may hold, and each table's key followed by its pointing columns.

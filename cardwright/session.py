@@ -30,7 +30,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Keeps the secret behind retry tokens out of logged plans.
-    "spark.sql.redaction.string.regex": r"token-secret:\w+",
+    "spark.sql.redaction.string.regex": r"token-secret:\S+",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -32,10 +32,12 @@ class Layout:
 
     ``parts`` are folders of appended rows. ``patches`` are folders of changed and deleted rows, which
     override earlier rows with the same ``key``. With ``over_extract``, the extract's rows count too.
+    Parts are partitioned by the day of the column ``dated_by``, if there is one.
     """
 
     schema: str
     over_extract: bool = False
+    dated_by: str | None = None
     parts: Sequence[str] = ()
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
@@ -47,13 +49,15 @@ def name_of(table: Table | str) -> str:
     return table if isinstance(table, str) else table.name
 
 
-def conform(rows: DataFrame, table: Table, *extra: str) -> DataFrame:
-    """Rows in the stored columns and types of a declared table. Absent columns are null."""
+def conform(rows: DataFrame, table: Table | str, *extra: str) -> DataFrame:
+    """Rows in the stored columns and types of a declared table, absent columns null. Other tables take any."""
+    if name_of(table) not in DECLARED:
+        return rows
     present = set(rows.columns)
     return rows.selectExpr(
         *(
             f"CAST({f.name if f.name in present else 'NULL'} AS {(f.widens_to or f.dtype).simpleString()}) AS {f.name}"
-            for f in table.fields
+            for f in DECLARED[name_of(table)].fields
         ),
         *extra,
     )
@@ -86,7 +90,7 @@ class Tables:
         if layout is None or not layout.patches:
             return rows
         patched = self.patches(table)
-        survivors = _within(patched.where(~F.col(DELETED)).drop(DELETED, VERSION), table, days)
+        survivors = _within(patched.where(~F.col(DELETED)).drop(DELETED, VERSION), layout.dated_by, days)
         return rows.join(patched, list(layout.key), "left_anti").unionByName(survivors).select(*rows.columns)
 
     def has(self, table: Table | str) -> bool:
@@ -144,7 +148,7 @@ class Tables:
         declared = DECLARED[name]
         if self.extract_dir is None:
             return conform(self.spark.range(0), declared)
-        extracted = _within(typed_scan(self.spark, self.extract_dir, declared), declared, days)
+        extracted = _within(typed_scan(self.spark, self.extract_dir, declared), declared.dated_by, days)
         if not self.has(name):
             return extracted
         return conform(extracted, declared).unionByName(self._scan_parts(name, self.layouts[name].parts, days))
@@ -157,9 +161,7 @@ class Tables:
             self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
             for folder, paths in groupby(parts, posixpath.dirname)
         )
-        if days and DAY in rows.columns:
-            rows = rows.where(F.col(DAY).between(*map(calendar_day, days)))
-        return rows.drop("part", DAY)
+        return (_within(rows, DAY, days) if DAY in rows.columns else rows).drop("part", DAY)
 
 
 def days_around(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> DayRange:
@@ -170,5 +172,5 @@ def days_around(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) ->
     return bounds[0] or date.max, bounds[1] or date.min
 
 
-def _within(rows: DataFrame, table: Table, days: DayRange | None) -> DataFrame:
-    return rows.where(day_of(table.dated_by).between(*map(calendar_day, days))) if days else rows
+def _within(rows: DataFrame, time: str | None, days: DayRange | None) -> DataFrame:
+    return rows.where(day_of(time).between(*map(calendar_day, days))) if days else rows

@@ -93,25 +93,27 @@ class Batch:
         self._last_ids[table.name] = self.last_id(table) + count
         return self._last_ids[table.name] - count + 1
 
-    def append(self, table: Table | str, rows: DataFrame) -> None:
-        rows = conform(rows, table) if isinstance(table, Table) else rows
-        layout = self._layout(table, rows)
-        self._layouts[name_of(table)] = replace(layout, parts=(*layout.parts, self._write_part(table, rows)))
+    def append(self, table: Table | str, rows: DataFrame, dated_by: str | None = None) -> None:
+        """Add rows. A new table that isn't declared can be partitioned by the day of the column ``dated_by``."""
+        name, rows = name_of(table), conform(rows, table)
+        layout = self._layout(name, rows, dated_by)
+        self._layouts[name] = replace(layout, parts=(*layout.parts, self._write_part(name, rows, layout)))
 
     def replace(self, table: Table | str, rows: DataFrame, unique: str | None = None) -> None:
         """Make rows the whole table. If a value of the column ``unique`` repeats, nothing is published."""
-        rows = conform(rows, table) if isinstance(table, Table) else rows
-        layout, part = self._layout(table, rows), self._write_part(table, rows, unique)
-        self._layouts[name_of(table)] = replace(layout, over_extract=False, parts=(part,), patches=())
+        name, rows = name_of(table), conform(rows, table)
+        layout = self._layout(name, rows)
+        part = self._write_part(name, rows, layout, unique)
+        self._layouts[name] = replace(layout, over_extract=False, parts=(part,), patches=())
 
     def merge(self, table: Table | str, rows: DataFrame, key: Sequence[str] = (), deleted: str | None = None) -> None:
         """Upsert rows by key, or remove those whose column ``deleted`` is true. Other rows aren't rewritten."""
         name = name_of(table)
+        key = key or [DECLARED[name].key]
         rows = rows.withColumnRenamed(deleted, DELETED) if deleted else rows.withColumn(DELETED, F.lit(False))
-        if isinstance(table, Table):
-            rows, key = conform(rows, table, DELETED), [table.key]
-        layout = self._layout(table, rows.drop(DELETED))
-        rows, earlier = rows.withColumn(VERSION, F.lit(self.version)), layout.patches
+        rows = conform(rows, table, DELETED).withColumn(VERSION, F.lit(self.version))
+        layout = self._layout(name, rows.drop(DELETED, VERSION))
+        earlier = layout.patches
         if len(earlier) >= MAX_PATCHES:
             rows, earlier = newest_per_key(self.tables.patches(name).unionByName(rows), key), ()
         path = self._new_path(name, "patch")
@@ -127,27 +129,30 @@ class Batch:
         }
         return replace(self.tables, version=self.version, layouts=layouts, progress=self.progress)
 
-    def _layout(self, table: Table | str, rows: DataFrame) -> Layout:
+    def _layout(self, name: str, rows: DataFrame, dated_by: str | None = None) -> Layout:
         schema = ", ".join(f"{column} {dtype}" for column, dtype in rows.dtypes)
-        first = Layout(schema, over_extract=name_of(table) in DECLARED and self.tables.extract_dir is not None)
-        return replace(self._layouts.get(name_of(table), first), schema=schema, changed_in=self.version)
+        first = Layout(schema, dated_by=dated_by)
+        if name in DECLARED:
+            first = Layout(schema, over_extract=self.tables.extract_dir is not None, dated_by=DECLARED[name].dated_by)
+        return replace(self._layouts.get(name, first), schema=schema, changed_in=self.version)
 
     def _new_path(self, name: str, kind: str) -> str:
         return f"{self._locate(name)}/{kind}=v{self.version}-{uuid.uuid4().hex[:12]}"
 
-    def _write_part(self, table: Table | str, rows: DataFrame, unique: str | None = None) -> str:
-        path = self._new_path(name_of(table), "part")
+    def _write_part(self, name: str, rows: DataFrame, layout: Layout, unique: str | None = None) -> str:
+        path = self._new_path(name, "part")
 
         def write() -> None:
-            if isinstance(table, Table) and table.dated_by:
+            if layout.dated_by:
                 # Rebalancing makes a few full files per day and splits the busiest days.
-                rows.withColumn(DAY, day_of(table.dated_by)).hint("rebalance", DAY).write.partitionBy(DAY).parquet(path)
+                by_day = rows.withColumn(DAY, day_of(layout.dated_by)).hint("rebalance", DAY)
+                by_day.write.partitionBy(DAY).parquet(path)
             else:
                 rows.write.parquet(path)
             if unique:
                 written = self.tables.spark.read.schema(rows.schema).parquet(path)
                 if not written.groupBy(unique).count().where("count > 1").isEmpty():
-                    raise ConstraintViolation(f"{name_of(table)} would repeat a value of {unique}.")
+                    raise ConstraintViolation(f"{name} would repeat a value of {unique}.")
 
         self._writes.append(write)
         return path

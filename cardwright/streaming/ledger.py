@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,7 @@ from cardwright.jobs.loading import QUARANTINE, RECEIPTS, load_clearing_lines
 from cardwright.model.schema import TOTAL
 from cardwright.model.tables import ACCOUNTS, LEDGER, LEDGER_TARGET, STATEMENTS, TRAVEL_REPORTS
 from cardwright.operators.balances import daily_totals, latest_statement
-from cardwright.operators.duplicates import DUPLICATE_WINDOW, TWIN_KEY, comparable, new_twin_pairs
+from cardwright.operators.duplicates import DUPLICATE_WINDOW, comparable, new_twin_pairs
 from cardwright.operators.travel import unannounced_spending
 from cardwright.plans.basics import union_all
 from cardwright.sources.tables import Tables, days_around
@@ -22,9 +20,7 @@ from cardwright.streaming.runner import Carried, start_stream
 
 DUPLICATE_ALERTS = "duplicate_alerts"
 TRAVEL_ALERTS = "travel_alerts"
-
-# What the duplicate watch remembers of each posting, partitioned by day like the ledger.
-WATCHED_POSTINGS = replace(LEDGER.only("transaction_id", "created_at", *TWIN_KEY), name="watched_postings")
+WATCHED_POSTINGS = "watched_postings"
 
 
 def _checkpoint_balances(tables: Tables) -> DataFrame:
@@ -87,7 +83,7 @@ def stream_duplicate_alerts(warehouse: Warehouse, postings: DataFrame, every: st
         if batch.tables.has(WATCHED_POSTINGS):
             earlier = batch.tables.read(WATCHED_POSTINGS, days_around(arrived, "created_at", DUPLICATE_WINDOW))
         batch.append(DUPLICATE_ALERTS, new_twin_pairs(arrived, earlier))
-        batch.append(WATCHED_POSTINGS, arrived)
+        batch.append(WATCHED_POSTINGS, arrived, dated_by="created_at")
 
     return start_stream("stream_duplicate_alerts", warehouse, postings, watch, every)
 

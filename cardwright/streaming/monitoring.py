@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwright.functions.money import positive_total
 from cardwright.functions.times import MICROSECOND, epoch_micros, from_epoch_micros
-from cardwright.model.tables import TERMINAL_REQUESTS
 from cardwright.operators.feeds import AUTH_CALL, channel, payment_requests
 from cardwright.operators.sessions import SESSION_KEY, extend_sessions, measure_sessions
 from cardwright.plans.basics import materialize, union_all
@@ -23,14 +21,10 @@ REQUEST_WINDOWS = "request_windows"
 WINDOW_LENGTH = "10 minutes"
 WINDOW_STEP = "5 minutes"
 
+SESSION_REQUESTS = "session_requests"
 CARD_SESSIONS = "card_sessions"
 CARD_BURSTS = "card_bursts"
 MIN_BURST_REQUESTS = 5
-SESSION_REQUESTS = replace(
-    TERMINAL_REQUESTS.only("request_id", "requested_at", "token", "card_id", "amount"),
-    name="session_requests",
-    dated_by="requested_at",
-)
 
 ABANDONED_TOKENS = "abandoned_tokens"
 WAITING_TOKENS = "waiting_tokens"
@@ -81,8 +75,8 @@ def stream_card_bursts(warehouse: Warehouse, requests: DataFrame, every: str | N
 
     def watch(batch: Batch, arrived: DataFrame) -> None:
         tables = batch.tables
-        on_cards = payment_requests(arrived).select(*SESSION_REQUESTS.columns).dropna(subset="card_id")
-        new = materialize(tables.unseen(on_cards, "request_id", SESSION_REQUESTS))
+        attempts = payment_requests(arrived).select("request_id", "requested_at", "card_id", "token", "amount")
+        new = materialize(tables.unseen(attempts.dropna(subset="card_id"), "request_id", SESSION_REQUESTS))
         changes = materialize(extend_sessions(new, tables.read(CARD_SESSIONS) if tables.has(CARD_SESSIONS) else None))
         extended, members = changes.where(~F.col("absorbed")), new
         if tables.has(SESSION_REQUESTS):
@@ -90,7 +84,7 @@ def stream_card_bursts(warehouse: Warehouse, requests: DataFrame, every: str | N
             members = new.unionByName(tables.read(SESSION_REQUESTS, days_around(ends, "end")))
         bursts = measure_sessions(extended, members).where(F.col("request_count") >= MIN_BURST_REQUESTS)
 
-        batch.append(SESSION_REQUESTS, new)
+        batch.append(SESSION_REQUESTS, new, dated_by="requested_at")
         batch.merge(CARD_SESSIONS, changes, SESSION_KEY, deleted="absorbed")
         burst_changes = union_all([bursts.withColumn("absorbed", F.lit(False)), changes.where("absorbed")])
         batch.merge(CARD_BURSTS, burst_changes, SESSION_KEY, deleted="absorbed")

@@ -140,7 +140,9 @@ def test_twins_are_paired_across_batches_and_midnight_whichever_comes_first(ware
     warehouse = warehouse_with()
     deliver = feeder(ledger.stream_duplicate_alerts, warehouse, LEDGER)
     deliver([twin(1, 2)])
-    deliver([twin(2, -2), twin(3, -1), twin(4, -7)])
+    loading.compact(warehouse, ledger.WATCHED_POSTINGS)
+    deliver([twin(2, -2), twin(3, -1)])
+    deliver([twin(4, -7)])
     alerts = rows_of(warehouse.read(ledger.DUPLICATE_ALERTS))
     assert sorted((row["transaction_id"], row["duplicate_of"]) for row in alerts) == [(1, 2), (1, 3), (3, 2)]
 
