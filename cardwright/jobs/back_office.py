@@ -13,7 +13,7 @@ from cardwright.model.entities import ACCOUNT, CLOSABLE, ENTITIES, Entity
 from cardwright.model.tables import ACCOUNTS, CARD_BINS, CARD_BLOCKS, CARDS, INTAKE_TARGETS, PERSONS
 from cardwright.operators import cards, changes, history
 from cardwright.operators.integrity import reference_counts
-from cardwright.plans.basics import materialize, run_together, union_all
+from cardwright.plans.basics import join_skewed, materialize, prefilter_by, run_together, union_all
 from cardwright.sources.tables import Tables
 from cardwright.sources.warehouse import Batch, Warehouse
 
@@ -31,7 +31,8 @@ def replay_edits(tables: Tables, entity: Entity, events: DataFrame, in_use: Data
     """
     pending = tables.unseen(changes.edits(events, entity), "event_id", entity.history, REFUSED_CHANGES)
     if in_use is None:
-        in_use = reference_counts(entity, tables.read)
+        doomed = events.where(F.col("event_type") == f"{entity.name}_DELETE").select(entity.key)
+        in_use = reference_counts(entity, tables.read, prefilter_by(doomed))
     return changes.replay(entity, tables.read(entity.table), pending, in_use)
 
 
@@ -100,7 +101,7 @@ def issue_cards(warehouse: Warehouse, events: DataFrame) -> None:
             touched = union_all(rows.select("card_request_id") for rows in arrived.values()).distinct()
             reopened = touched.join(settled, "card_request_id", "left_anti")
             requests, reviews = (
-                rows.unionByName(tables.read(log)).join(reopened, "card_request_id", "left_semi")
+                rows.unionByName(tables.read(log)).transform(join_skewed, reopened, "card_request_id", "left_semi")
                 for log, rows in arrived.items()
             )
 

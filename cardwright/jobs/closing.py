@@ -13,6 +13,7 @@ from cardwright.model.tables import ACCOUNTS, CARDS, LEDGER, LEDGER_TARGET, STAT
 from cardwright.operators import balances, risk, statements
 from cardwright.operators.constraints import with_defaults
 from cardwright.operators.intake import LOADED
+from cardwright.plans.basics import Prefilter, keep_all
 from cardwright.sources.tables import Tables
 from cardwright.sources.warehouse import Warehouse
 
@@ -21,9 +22,9 @@ RISK_REPORT = "credit_risk_report"
 CLOSED_CYCLES = "closed_cycles"
 
 
-def live_balances(tables: Tables) -> DataFrame:
-    """All accounts with their checkpoint and current balance."""
-    return balances.realtime_balance(tables.read(ACCOUNTS), tables.read(STATEMENTS), tables.read(LEDGER))
+def live_balances(tables: Tables, by_account: Prefilter = keep_all) -> DataFrame:
+    """The accounts with their checkpoint and current balance."""
+    return balances.realtime_balance(*(by_account(tables.read(table)) for table in (ACCOUNTS, STATEMENTS, LEDGER)))
 
 
 def close_statements(warehouse: Warehouse, run_time: datetime) -> None:

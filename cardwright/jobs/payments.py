@@ -14,7 +14,7 @@ from cardwright.operators import authorization, duplicates, reversals, tokens
 from cardwright.operators.constraints import with_defaults
 from cardwright.operators.duplicates import DUPLICATE_WINDOW
 from cardwright.operators.feeds import EVENT_ORDER, MARK_CALL, REQUEST_ORDER, TOKEN_CALL, calls, payment_requests
-from cardwright.plans.basics import materialize
+from cardwright.plans.basics import materialize, prefilter_by
 from cardwright.sources.tables import Tables, days_around
 from cardwright.sources.warehouse import Batch, Warehouse
 
@@ -31,9 +31,9 @@ SECRET_SETTING = "spark.cardwright.tokenSecret"
 _DUPLICATE_PAIR = ["transaction_id", "duplicate_of"]
 
 
-def card_standing(tables: Tables, balances: DataFrame | None = None) -> DataFrame:
-    """Every card with its account's credit terms, from live balances unless fresher ones are at hand."""
-    terms = authorization.credit_terms(live_balances(tables) if balances is None else balances)
+def card_standing(tables: Tables) -> DataFrame:
+    """Every card with its account's credit terms, from live balances and never from the snapshot."""
+    terms = authorization.credit_terms(live_balances(tables))
     return authorization.card_standing(tables.read(CARDS), tables.read(CARD_BINS), tables.read(CARD_BLOCKS), terms)
 
 
@@ -49,9 +49,17 @@ def authorize_payments(warehouse: Warehouse, requests: DataFrame) -> None:
 
 
 def decide_and_post(batch: Batch, requests: DataFrame, balances: DataFrame | None = None) -> DataFrame:
-    """Add the decisions on distinct requests and their ledger rows to a batch, and return the decisions."""
-    standing, ledger = card_standing(batch.tables, balances), ledger_around(batch.tables, requests)
-    decided = authorization.authorize_sequential(requests, standing, ledger)
+    """Add the decisions on distinct requests and their ledger rows to a batch, and return the decisions.
+
+    ``balances`` spares deriving the live balances where a stream already carries them.
+    """
+    tables, by_card = batch.tables, prefilter_by(requests.select("card_id"))
+    cards, blocks = by_card(tables.read(CARDS)), by_card(tables.read(CARD_BLOCKS))
+    by_account = prefilter_by(cards.select("account_id"))
+    terms = authorization.credit_terms(live_balances(tables, by_account) if balances is None else by_account(balances))
+    standing = authorization.card_standing(cards, tables.read(CARD_BINS), blocks, terms)
+    decided = authorization.authorize_sequential(requests, standing, by_card(ledger_around(tables, requests)))
+
     decisions = batch.number(LEDGER, decided, REQUEST_ORDER, where=F.col("approved"))
     batch.append(LEDGER, authorization.post_approved(decisions))
     answer = ["approved", "code", "reason", "transaction_id"]
@@ -68,7 +76,8 @@ def process_payments(warehouse: Warehouse, requests: DataFrame) -> None:
 def answer_attempts(batch: Batch, requests: DataFrame, balances: DataFrame | None = None) -> DataFrame:
     """Add a response to every unanswered attempt to a batch, and return the decisions behind them."""
     unanswered = batch.tables.unseen(payment_requests(requests), "request_id", RESPONSES, DECISIONS)
-    attempts = materialize(tokens.claim_tokens(unanswered, batch.tables.read(TOKENS)))
+    presented = batch.tables.read(TOKENS).transform(prefilter_by(requests.select("token")))
+    attempts = materialize(tokens.claim_tokens(unanswered, presented))
     decisions = decide_and_post(batch, attempts.where(F.col("outcome") == tokens.DECIDED), balances)
     batch.merge(TOKENS, tokens.used_tokens(decisions))
     batch.append(RESPONSES, tokens.responses(attempts, decisions))
@@ -94,7 +103,8 @@ def mark_tokens(warehouse: Warehouse, requests: DataFrame) -> None:
     """Store results that were decided elsewhere. Marks are logged, so a repeat can't undo a later one."""
     with warehouse.batch("mark_tokens") as batch:
         marks = batch.tables.unseen(calls(requests, MARK_CALL), "request_id", TOKEN_MARKS)
-        batch.merge(TOKENS, tokens.mark_tokens_used(batch.tables.read(TOKENS), marks))
+        marked = batch.tables.read(TOKENS).transform(prefilter_by(marks.select("token")))
+        batch.merge(TOKENS, tokens.mark_tokens_used(marked, marks))
         batch.append(TOKEN_MARKS, marks.select("request_id", "requested_at", "token", *tokens.RESULT_COLUMNS))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardwright.functions.rules import is_debit
 from cardwright.functions.times import micros_between
 from cardwright.operators.travel import travel_coverage
-from cardwright.plans.basics import flag_matches, materialize
+from cardwright.plans.basics import flag_matches, join_skewed, materialize
 from cardwright.plans.numbering import assign_ids
 from cardwright.plans.ordered import accumulate, last_before
 
@@ -38,7 +38,7 @@ def anomaly_scores(ledger: DataFrame, cards: DataFrame, reports: DataFrame) -> D
     surprises = {"amount": _amount_surprise(), **{trait: F.col(f"{trait}_surprise") for trait in TRAITS}}
     surprises["country"] = F.when(F.col("announced"), 0.0).otherwise(surprises["country"])
     reasons = (F.struct(nats.alias("surprise"), F.lit(name.upper()).alias("name")) for name, nats in surprises.items())
-    scored = flag_matches(debits.join(habits, ["card_id", *TRAITS]), announced, "announced").select(
+    scored = flag_matches(join_skewed(debits, habits, ["card_id", *TRAITS]), announced, "announced").select(
         "transaction_id",
         "card_id",
         "card_number",
@@ -84,7 +84,8 @@ def _habits(debits: DataFrame) -> DataFrame:
 
     card, habits = Window.partitionBy("card_id"), combinations
     for trait in TRAITS:
-        habits = habits.join(combinations.groupBy(trait).agg((F.sum(count) / everyone).alias(f"{trait}_rate")), trait)
+        rates = combinations.groupBy(trait).agg((F.sum(count) / everyone).alias(f"{trait}_rate"))
+        habits = join_skewed(habits, rates, trait)
     habits = habits.withColumns(
         {
             "others": F.sum(count).over(card) - 1 + PRIOR_DEBITS,

@@ -17,6 +17,7 @@ from cardwright.functions.times import MICROSECOND, epoch_micros, instant, inter
 from cardwright.learning.logistic import as_features, fit_scorecard, probability
 from cardwright.model.codes import IN_PERSON_ORIGINS
 from cardwright.operators.fraud import fraud_blocks
+from cardwright.plans.basics import join_skewed
 from cardwright.plans.ordered import accumulate, last_before, max_before, running_sum
 
 # A debit counts as fraud if its card is blocked for fraud within this time.
@@ -55,7 +56,7 @@ def with_fraud_label(debits: DataFrame, blocks: DataFrame) -> DataFrame:
     is_fraud = holds((F.col("last") >= made) | (F.col("next") <= made + interval(DISCOVERY_TIME)))
     return (
         debits.withColumn("slot", time_slot(made, DISCOVERY_TIME))
-        .join(slots, ["card_id", "slot"], "left")
+        .transform(join_skewed, slots, ["card_id", "slot"], "left")
         .select(*debits.columns, is_fraud.alias("is_fraud"))
     )
 

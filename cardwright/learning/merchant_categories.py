@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwright.functions.rules import is_type
 from cardwright.model.codes import PURCHASE
+from cardwright.plans.basics import join_skewed
 
 # A clue's reliability is its share of votes after adding this many votes of doubt.
 DOUBT = {"name": 0.5, "word": 1.0}
@@ -57,7 +58,7 @@ def predict(purchases: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("merchant")
         .agg(F.max(F.struct("reliability", "category"))["category"].alias("predicted_category"))
     )
-    return purchases.join(predictions, "merchant", "left")
+    return join_skewed(purchases, predictions, "merchant", "left")
 
 
 def _clues() -> Column:

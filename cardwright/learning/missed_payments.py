@@ -13,7 +13,7 @@ from cardwright.learning.logistic import as_features, fit_scorecard, probability
 from cardwright.model.codes import PAYMENT
 from cardwright.operators.balances import daily_totals
 from cardwright.operators.statements import minimum_payments
-from cardwright.plans.basics import materialize, union_all
+from cardwright.plans.basics import join_skewed, materialize, union_all
 
 SHRINKAGE = 0.01
 
@@ -39,7 +39,7 @@ def statement_features(statements: DataFrame, ledger: DataFrame, accounts: DataF
     }
     return (
         judged.withColumn("edge", midnight("cutoff_date"))
-        .join(_records_at_cutoffs(judged, ledger), ["account_id", "edge"])
+        .transform(join_skewed, _records_at_cutoffs(judged, ledger), ["account_id", "edge"])
         .join(accounts.select("account_id", "credit_limit", "status"), "account_id", "left")
         .select("statement_id", "account_id", "cutoff_date", "payment_due_date", "missed", as_features(features))
     )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.functions.rules import is_active, is_type
 from cardwright.model.codes import PURCHASE
-from cardwright.plans.basics import materialize, run_together
+from cardwright.plans.basics import join_skewed, materialize, run_together
 from cardwright.plans.numbering import assign_ids
 
 SEGMENTS = 5
@@ -49,7 +49,7 @@ def segment_accounts(ledger: DataFrame, segments: int = SEGMENTS) -> Segmentatio
     lengths = centres.groupBy("segment").agg(F.sum(mean * mean).alias("length"))
     squared_distance = F.first("length") + F.sum(share * (share - 2 * mean))
     members = (
-        placed.join(centres.join(lengths, "segment"), ["segment", "merchant_category"])
+        join_skewed(placed, centres.join(lengths, "segment"), ["segment", "merchant_category"])
         .groupBy("account_id", "purchase_count", "segment")
         .agg(F.sqrt(F.greatest(squared_distance, F.lit(0.0))).alias("centre_distance"))
     )
@@ -82,10 +82,11 @@ def _cluster(shares: DataFrame, segments: int) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("profile"))
         .select("account_id", array_to_vector(vector).alias("features"))
     )
-    models = run_together(
-        shares.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, predictionCol="segment").fit(profiles),
-        range(STARTS),
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct profiles than segments.
+        return KMeans(k=segments, seed=seed, solver="row", predictionCol="segment").fit(profiles)
+
+    models = run_together(shares.sparkSession, fit, range(STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).select("account_id", "segment")

@@ -14,7 +14,7 @@ from cardwright.model.tables import LEDGER
 from cardwright.operators.constraints import breaks_a_rule, with_defaults
 from cardwright.operators.duplicates import TWIN_KEY, duplicate_check
 from cardwright.operators.sequencing import decide_in_order
-from cardwright.plans.basics import flag_matches, materialize
+from cardwright.plans.basics import flag_matches, join_skewed, materialize
 
 APPROVED = "APPROVED"
 
@@ -42,7 +42,7 @@ def card_standing(cards: DataFrame, bins: DataFrame, blocks: DataFrame, accounts
     known = (
         cards.select("card_id", "account_id", "bin", F.col("status").alias("card_status"))
         .join(bins.select("bin", "card_type", F.col("active").alias("bin_active")), "bin")
-        .join(accounts, "account_id")
+        .transform(join_skewed, accounts, "account_id")
     )
     return flag_matches(known.drop("bin"), blocks.where("active").select("card_id").distinct(), "blocked")
 
@@ -57,7 +57,7 @@ def card_eligibility(requests: DataFrame, standing: DataFrame) -> DataFrame:
     refusal = first_that_applies(
         CARD_NF=F.col("account_id").isNull(), CARD_INACT=~is_active("card_status"), CARD_BLK=F.col("blocked")
     )
-    return requests.join(standing, "card_id", "left").withColumn("card_refusal", refusal)
+    return join_skewed(requests, standing, "card_id", "left").withColumn("card_refusal", refusal)
 
 
 def exceeds_limit() -> Column:

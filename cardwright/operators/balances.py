@@ -15,7 +15,7 @@ from cardwright.functions.rules import is_active
 from cardwright.functions.times import calendar_day, day_edge, instant, midnight
 from cardwright.model.codes import CREDIT
 from cardwright.model.schema import TOTAL
-from cardwright.plans.basics import union_all
+from cardwright.plans.basics import join_skewed, union_all
 
 # The cutoff of an account that has no statement yet.
 NO_CUTOFF = date(1900, 1, 1)
@@ -56,7 +56,7 @@ def totals_until(rows: DataFrame, daily: DataFrame, **edges: Column) -> DataFram
     totals = union_all([asked.distinct(), daily]).withColumn("total", or_zero(F.sum("amount").over(so_far)))
     for name, edge in edges.items():
         answers = totals.where("asked").select("account_id", "edge", F.col("total").alias(name))
-        rows = rows.withColumn("edge", edge).join(answers, ["account_id", "edge"]).drop("edge")
+        rows = rows.withColumn("edge", edge).transform(join_skewed, answers, ["account_id", "edge"]).drop("edge")
     return rows
 
 

@@ -14,7 +14,7 @@ from cardwright.model.codes import SYSTEM
 from cardwright.model.tables import CARD_BLOCKS, CARDS
 from cardwright.operators.constraints import with_defaults
 from cardwright.operators.feeds import EVENT_ORDER, events_of
-from cardwright.plans.basics import earliest, flag_matches, latest, materialize, union_all
+from cardwright.plans.basics import earliest, flag_matches, join_skewed, latest, materialize, union_all
 
 ISSUED = "ISSUED"
 CARD_VALIDITY_MONTHS = 48
@@ -117,7 +117,7 @@ def issued_cards(requests: DataFrame, accounts: DataFrame, persons: DataFrame) -
     expiry = F.add_months(day_of("reviewed_at"), CARD_VALIDITY_MONTHS)
     issued = (
         requests.where(F.col("outcome") == ISSUED)
-        .join(holders, "account_id")
+        .transform(join_skewed, holders, "account_id")
         .withColumns(
             {
                 "expiry_month": F.format_string("%02d", F.month(expiry)),
@@ -185,7 +185,7 @@ def _judge_opens(opens: DataFrame, blocks: DataFrame, cards: DataFrame) -> DataF
 def _judge_lifts(lifts: DataFrame, known: DataFrame) -> DataFrame:
     comes_too_early = F.struct(*EVENT_ORDER) < F.col("opened")
     refusal = first_that_applies(UNKNOWN_BLOCK=F.col("active").isNull() | comes_too_early, NOT_ACTIVE=~F.col("active"))
-    checked = lifts.join(known.select("block_id", "active", "opened"), "block_id", "left")
+    checked = join_skewed(lifts, known.select("block_id", "active", "opened"), "block_id", "left")
     return _refuse_repeats(checked.withColumn("refusal", refusal), "NOT_ACTIVE")
 
 
@@ -194,4 +194,4 @@ def _refuse_repeats(judged: DataFrame, refusal: str) -> DataFrame:
     position = F.struct(*EVENT_ORDER)
     firsts = judged.where(F.col("refusal").isNull()).groupBy("block_id").agg(F.min(position).alias("first"))
     settled = F.coalesce("refusal", F.when(position != F.col("first"), refusal))
-    return materialize(judged.join(firsts, "block_id", "left").withColumn("refusal", settled))
+    return materialize(join_skewed(judged, firsts, "block_id", "left").withColumn("refusal", settled))

@@ -18,7 +18,7 @@ from cardwright.model.codes import CLOSED_STATUSES, SYSTEM
 from cardwright.model.entities import Entity
 from cardwright.model.schema import TOTAL
 from cardwright.operators.feeds import EVENT_ORDER, events_of
-from cardwright.plans.basics import flag_matches, latest, rows_with_ids
+from cardwright.plans.basics import flag_matches, join_skewed, latest, prefilter_by
 from cardwright.plans.ordered import accumulate, last_before, max_before
 
 UPDATE = "U"
@@ -68,12 +68,12 @@ def replay(entity: Entity, current: DataFrame, changes: DataFrame, in_use: DataF
         previous=last_before(F.when(~is_delete & ~F.col("incomplete"), F.col("new"))),
         follows_delete=max_before(is_delete),
     )
-    touched = rows_with_ids(current, changes.select(entity.key)).withColumn("exists", F.lit(True))
-    found = ordered.join(touched, entity.key, "left")
+    touched = prefilter_by(changes.select(entity.key))
+    found = join_skewed(ordered, touched(current).withColumn("exists", F.lit(True)), entity.key, "left")
     if in_use is None:
         found = found.withColumn("in_use", F.lit(False))
     else:
-        found = flag_matches(found, in_use.select(entity.key), "in_use")
+        found = flag_matches(found, touched(in_use).select(entity.key), "in_use")
 
     refusal = first_that_applies(
         NOT_FOUND=F.col("exists").isNull(),
@@ -135,7 +135,7 @@ def correction_impact(replayed: DataFrame, balances: DataFrame) -> DataFrame:
     effects = steps.groupBy("transaction_id", "account_id", "created_at").agg(F.sum("step").alias("effect"))
     is_open = F.col("created_at") > midnight("cutoff_date")
     return (
-        effects.join(balances.select("account_id", "cutoff_date", "current_balance"), "account_id")
+        join_skewed(effects, balances.select("account_id", "cutoff_date", "current_balance"), "account_id")
         .groupBy("account_id", "current_balance")
         .agg(
             F.count("*").alias("corrected_rows"),

@@ -14,7 +14,7 @@ from cardwright.functions.payloads import (
     value_type,
 )
 from cardwright.functions.times import month_of
-from cardwright.plans.basics import materialize, union_all
+from cardwright.plans.basics import join_skewed, materialize, union_all
 
 
 def capture_payload(rows: DataFrame) -> DataFrame:
@@ -37,9 +37,8 @@ def dispute_lookup(ledger: DataFrame) -> DataFrame:
         .drop("raw_payload", "fields")
     )
     asking = parsed.where(F.col("original_rrn").isNotNull())
-    named = parsed.select(F.col("rrn").alias("original_rrn"), "created_at", "transaction_id").join(
-        asking.select("original_rrn").distinct(), "original_rrn", "left_semi"
-    )
+    numbers = parsed.select(F.col("rrn").alias("original_rrn"), "created_at", "transaction_id")
+    named = join_skewed(numbers, asking.select("original_rrn").distinct(), "original_rrn", "left_semi")
     # A row never matches itself, so each number keeps a runner-up. Spark trims to the top two before shuffling.
     rank = F.row_number().over(Window.partitionBy("original_rrn").orderBy("created_at", "transaction_id"))
     first_two = (
@@ -50,8 +49,9 @@ def dispute_lookup(ledger: DataFrame) -> DataFrame:
     )
     own_id = F.col("transaction_id")
     matches_itself = F.col("rrn").eqNullSafe(F.col("original_rrn")).cast("long")
+    matches = first_two.join(named.groupBy("original_rrn").count(), "original_rrn")
     answered = (
-        asking.join(first_two.join(named.groupBy("original_rrn").count(), "original_rrn"), "original_rrn", "left")
+        join_skewed(asking, matches, "original_rrn", "left")
         .withColumn("match_count", F.coalesce("count", F.lit(0)) - matches_itself)
         .withColumn("matched_transaction_id", F.coalesce(F.nullif("first", own_id), F.nullif("second", own_id)))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardwright.functions.rules import holds, is_active, is_type
 from cardwright.functions.times import instant, interval, time_slot
 from cardwright.model.codes import REVERSAL
-from cardwright.plans.basics import earliest
+from cardwright.plans.basics import earliest, join_skewed
 from cardwright.plans.ordered import accumulate, last_before
 
 TWIN_KEY = ["card_id", "amount", "merchant_name", "authorization_code"]
@@ -42,7 +42,7 @@ def duplicate_check(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     found = (F.col("_first") <= asked) | (F.col("_last_before") > asked - interval(DUPLICATE_WINDOW))
     return (
         requests.withColumn("_slot", _slot(asked))
-        .join(slots, [*TWIN_KEY, "_slot"], "left")
+        .transform(join_skewed, slots, [*TWIN_KEY, "_slot"], "left")
         .select(*requests.columns, holds(found).alias("is_duplicate"))
     )
 

@@ -12,7 +12,7 @@ from cardwright.functions.rules import is_active, is_debit, is_type
 from cardwright.functions.text import merchant_key
 from cardwright.functions.times import MICROSECOND, epoch_micros, interval, micros_between
 from cardwright.model.codes import FRAUD_DESK, IN_PERSON_ORIGINS, PURCHASE
-from cardwright.plans.basics import flag_matches, materialize, union_all
+from cardwright.plans.basics import flag_matches, join_skewed, materialize, union_all
 from cardwright.plans.ordered import accumulate, last_before, max_before, running_sum
 
 # A hop is impossible if it is both long and faster than an airliner.
@@ -57,7 +57,7 @@ def blocked_card_activity(ledger: DataFrame, blocks: DataFrame) -> DataFrame:
     shown = ["transaction_id", "card_id", "amount", "created_at"]
     debits = (
         ledger.where(is_active() & is_debit())
-        .join(spans.select("card_id").distinct(), "card_id", "left_semi")
+        .transform(join_skewed, spans.select("card_id").distinct(), "card_id", "left_semi")
         .select(*shown, epoch_micros("created_at").alias("at"))
     )
     # Steps have no transaction id, so they sort ahead of the debits of the same instant.
@@ -101,7 +101,7 @@ def common_point_of_purchase(ledger: DataFrame, blocks: DataFrame) -> DataFrame:
     bought, fraud_at = F.col("created_at"), F.col("fraud_at")
     visits = materialize(
         _merchant_purchases(ledger)
-        .join(fraud_times, "card_id", "left")
+        .transform(join_skewed, fraud_times, "card_id", "left")
         .groupBy("merchant", "card_id")
         .agg(F.bool_or((bought < fraud_at) & (bought >= fraud_at - interval(EXPOSURE_PERIOD))).alias("exposed"))
     )
@@ -130,14 +130,14 @@ def fraud_risk_propagation(ledger: DataFrame, blocks: DataFrame, steps: int = PR
     for step in range(1, steps + 1):
         merchants = scored_edges.groupBy("merchant").agg(F.avg("risk_score").alias("merchant_score"))
         cards = (
-            edges.join(merchants, "merchant")
+            join_skewed(edges, merchants, "merchant")
             .groupBy("card_id", "flagged")
             .agg(F.count("*").alias("merchant_count"), mixed.alias("risk_score"))
         )
         # Steps within one plan share their shuffles of the edges, so the plan is only cut now and then.
         if step % _STEPS_PER_PLAN == 0:
             cards = materialize(cards)
-        scored_edges = edges.join(cards.select("card_id", "risk_score"), "card_id")
+        scored_edges = join_skewed(edges, cards.select("card_id", "risk_score"), "card_id")
     return cards
 
 

@@ -10,7 +10,7 @@ from cardwright.functions.text import blank_to_null, fold_name
 from cardwright.functions.times import calendar_day
 from cardwright.operators.identity import FILLER_BIRTH_DATE, groups_of, links_through, name_key
 from cardwright.operators.party import PROFILE_LISTS
-from cardwright.plans.basics import materialize, union_all
+from cardwright.plans.basics import join_skewed, materialize, union_all
 from cardwright.plans.similarity import similar_texts
 
 # What each agreement between two records weighs, and the weight at which they are one customer.
@@ -110,7 +110,7 @@ def _blocks(persons: DataFrame, known_by: DataFrame) -> DataFrame:
         .select("person_id", "name", F.explode(F.array(block(F.lit(None), weight), with_birth_date)).alias("block"))
         .where(F.col("block.weight") + max(NAME_WEIGHT_BY_EDITS) >= MATCH_WEIGHT)
     )
-    return materialize(blocked.join(blocked.groupBy("block").count().where("count > 1"), "block", "left_semi"))
+    return materialize(join_skewed(blocked, blocked.groupBy("block").count().where("count > 1"), "block", "left_semi"))
 
 
 def _real_birth_date() -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.functions.rules import holds
@@ -12,7 +12,7 @@ from cardwright.functions.times import epoch_micros
 from cardwright.model.codes import SYSTEM
 from cardwright.model.entities import Entity
 from cardwright.operators.changes import DELETE, UPDATE
-from cardwright.plans.basics import rows_with_ids, union_all
+from cardwright.plans.basics import prefilter_by, union_all
 from cardwright.plans.ordered import accumulate, last_before, running_sum
 
 HISTORY_ORDER = ("recorded_at", "event_id")
@@ -74,7 +74,7 @@ def audit_trail(entity: Entity, current: DataFrame, history: DataFrame) -> DataF
     )
     keys = history.select(entity.key)
     chained = accumulate(
-        _images_then_current(entity, rows_with_ids(current, keys), history),
+        _images_then_current(entity, current.transform(prefilter_by(keys)), history),
         [entity.key],
         ["is_current", *HISTORY_ORDER],
         sizes_from=keys,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardwright.functions.rules import any_holds
 from cardwright.functions.text import blank_to_null, fold_name
 from cardwright.functions.times import calendar_day
-from cardwright.plans.basics import materialize, union_all
+from cardwright.plans.basics import join_skewed, materialize, union_all
 from cardwright.plans.components import connected_components
 from cardwright.plans.similarity import similar_texts
 
@@ -42,7 +42,7 @@ def identifiers(documents: DataFrame, phones: DataFrame, emails: DataFrame) -> D
 def links_through(rows: DataFrame, *shared: str) -> DataFrame:
     """Link each person to the lowest person with the same shared values: one link each, not one per pair."""
     hubs = rows.groupBy(*shared).agg(F.min("person_id").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    return rows.join(hubs, list(shared)).select("person_id", "hub")
+    return join_skewed(rows, hubs, list(shared)).select("person_id", "hub")
 
 
 def groups_of(persons: DataFrame, links: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def linked_customer_groups(persons: DataFrame, known_by: DataFrame) -> DataFrame
     """Every person's group and its size, where a group is connected through shared identifiers."""
     groups = groups_of(persons, links_through(known_by, "kind", "identifier"))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "group_id").select("person_id", "group_id", "group_size")
+    return join_skewed(groups, sizes, "group_id").select("person_id", "group_id", "group_size")
 
 
 def name_key() -> Column:

@@ -18,7 +18,7 @@ from cardwright.functions.rules import any_holds, first_that_applies, holds
 from cardwright.model.schema import Field, Table
 from cardwright.model.tables import DECLARED
 from cardwright.operators.constraints import default_of, is_unfit, is_unlisted, violation
-from cardwright.plans.basics import flag_matches, materialize, union_all
+from cardwright.plans.basics import flag_matches, join_skewed, materialize, prefilter_by, union_all
 
 LOADED = "LOADED"
 UNREADABLE = "UNREADABLE"
@@ -80,8 +80,8 @@ def judge_lines(lines: DataFrame, targets: Targets, read: ReadTable) -> DataFram
     fields = {f.name: f for table in targets.values() for f in table.fields[1:]}.values()
     checked, dangling = parsed, [is_unlisted(f) for f in fields if f.codes]
     for field in (f for f in fields if f.parent):
-        parent = DECLARED[field.parent]
-        checked = flag_matches(checked, read(parent).select(parent.key), f"_has_{field.name}")
+        parents = read(DECLARED[field.parent]).select(field.name).transform(prefilter_by(lines.select(field.name)))
+        checked = flag_matches(checked, parents, f"_has_{field.name}")
         dangling.append(F.col(field.name).isNotNull() & ~F.col(f"_has_{field.name}"))
     outcome = F.coalesce("outcome", first_that_applies(LOADED, FOREIGN_KEY=any_holds(dangling)))
     judged = materialize(checked.withColumn("outcome", outcome).select(*parsed.columns))
@@ -135,7 +135,7 @@ def _enforce_unique_keys(judged: DataFrame, targets: Targets, read: ReadTable) -
         .agg(F.min("line_id").alias("_first_line"), F.bool_or(F.col("line_id").isNull()).alias("_is_stored"))
         .where(~F.col("_is_stored"))
     )
-    settled = claims.join(holders, "_key", "left").withColumn(
+    settled = join_skewed(claims, holders, "_key", "left").withColumn(
         "outcome", F.when(holds(F.col("line_id") == F.col("_first_line")), LOADED).otherwise("UNIQUE")
     )
     return union_all([settled, keyed.where(F.col("_key").isNull())]).select(*judged.columns)

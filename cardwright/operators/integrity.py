@@ -15,7 +15,7 @@ from cardwright.model.schema import Table
 from cardwright.model.tables import DECLARED, INTAKE_TARGETS, LEDGER
 from cardwright.operators.constraints import is_unlisted, violation
 from cardwright.operators.feeds import events_of
-from cardwright.plans.basics import flag_matches, union_all
+from cardwright.plans.basics import Prefilter, flag_matches, join_skewed, keep_all, union_all
 
 ReadTable = Callable[[Table], DataFrame]
 
@@ -87,11 +87,11 @@ def check_insert(rows: DataFrame, table: Table, read: ReadTable) -> DataFrame:
     for key in map(list, [(table.key,), *table.unique.values()]):
         repeated = read(table).select(*key).union(rows.select(*key)).groupBy(*key).count().where("count > 1")
         rule = F.lit(f"UNIQUE {', '.join(key)}").alias("rule")
-        problems.append(rows.join(repeated, key, "left_semi").select(row_key, rule))
+        problems.append(join_skewed(rows, repeated, key, "left_semi").select(row_key, rule))
     return union_all(problems)
 
 
-def reference_counts(entity: Entity, read: ReadTable) -> DataFrame:
+def reference_counts(entity: Entity, read: ReadTable, prefilter: Prefilter = keep_all) -> DataFrame:
     """``(key, reference_count)`` for each key of an entity that other rows refer to.
 
     A reversal and its original hold each other in place.
@@ -99,7 +99,7 @@ def reference_counts(entity: Entity, read: ReadTable) -> DataFrame:
     references = [read(table).select(F.col(column).alias(entity.key)) for table, column in entity.referrers]
     if entity == TRANSACTION:
         references.append(read(LEDGER).where(F.col("original_transaction_id").isNotNull()).select(entity.key))
-    return union_all(references).dropna().groupBy(entity.key).agg(F.count("*").alias("reference_count"))
+    return prefilter(union_all(references)).dropna().groupBy(entity.key).agg(F.count("*").alias("reference_count"))
 
 
 def check_deletes(events: DataFrame, read: ReadTable) -> DataFrame:
@@ -110,7 +110,7 @@ def check_deletes(events: DataFrame, read: ReadTable) -> DataFrame:
         count = F.when(F.col("exists"), F.coalesce("reference_count", F.lit(0)))
         return (
             flag_matches(deletes, read(entity.table).select(entity.key), "exists")
-            .join(reference_counts(entity, read), entity.key, "left")
+            .transform(join_skewed, reference_counts(entity, read), entity.key, "left")
             .select(
                 "event_id",
                 "event_type",

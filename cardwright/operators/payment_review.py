@@ -11,7 +11,7 @@ from cardwright.functions.rules import each_that_applies, holds, is_active, is_t
 from cardwright.model.codes import CREDIT, WITHDRAWAL
 from cardwright.operators.authorization import exceeds_limit
 from cardwright.operators.feeds import REQUEST_ORDER, channel
-from cardwright.plans.basics import rows_with_ids
+from cardwright.plans.basics import join_skewed, prefilter_by
 
 
 def decline_rates(decisions: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def authorization_control_gaps(
         BIN_INACTIVE=~F.col("bin_active"),
         CASH_OVER_LIMIT=is_type(WITHDRAWAL) & (F.col("card_type") == CREDIT) & exceeds_limit(),
     )
-    approved = decisions.where("approved").join(unchecked.drop("account_id"), "card_id")
+    approved = decisions.where("approved").transform(join_skewed, unchecked.drop("account_id"), "card_id")
     return approved.select("request_id", gap.alias("gap"), "card_id", "amount")
 
 
@@ -89,7 +89,7 @@ def token_ledger_reconciliation(tokens: DataFrame, ledger: DataFrame) -> DataFra
     link = "result_transaction_id"
     used = tokens.where("used")
     postings = (
-        rows_with_ids(ledger, used.select(F.col(link).alias("transaction_id")))
+        ledger.transform(prefilter_by(used.select(F.col(link).alias("transaction_id"))))
         .select(F.col("transaction_id").alias(link), F.struct("card_id", "amount").alias("posting"))
         .join(used.groupBy(link).agg(F.count("*").alias("claimants")), link)
     )
@@ -101,4 +101,4 @@ def token_ledger_reconciliation(tokens: DataFrame, ledger: DataFrame) -> DataFra
         AMOUNT_DIFFERS=F.col("posting.amount") != F.col("expected_amount"),
         SHARED_POSTING=F.col("claimants") > 1,
     )
-    return used.join(postings, link, "left").select("token", finding.alias("finding"), "card_id", link)
+    return join_skewed(used, postings, link, "left").select("token", finding.alias("finding"), "card_id", link)

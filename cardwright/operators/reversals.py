@@ -10,7 +10,7 @@ from cardwright.model.codes import REVERSAL
 from cardwright.model.tables import LEDGER
 from cardwright.operators.constraints import with_defaults
 from cardwright.operators.feeds import EVENT_ORDER, events_of
-from cardwright.plans.basics import flag_matches, materialize, rows_with_ids
+from cardwright.plans.basics import flag_matches, join_skewed, materialize, prefilter_by
 
 REVERSED = "REVERSED"
 ORIGINAL = "original_transaction_id"
@@ -26,7 +26,7 @@ def reversal_requests(events: DataFrame) -> DataFrame:
 
 def judge_reversals(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each request with its ``outcome`` and, if that is REVERSED, the columns it inherits from the original."""
-    originals = rows_with_ids(ledger, requests.select("transaction_id")).select(
+    originals = ledger.transform(prefilter_by(requests.select("transaction_id"))).select(
         "transaction_id", *_INHERITED, (is_debit() & is_active()).alias("reversible")
     )
     unexplained = F.col("reason").isNull() | F.col("actor").isNull()
@@ -40,8 +40,8 @@ def judge_reversals(requests: DataFrame, ledger: DataFrame) -> DataFrame:
         ALREADY_REVERSED=F.col("is_linked") | (position > F.col("first")),
     )
     return (
-        requests.join(originals, "transaction_id", "left")
-        .join(firsts, "transaction_id", "left")
+        join_skewed(requests, originals, "transaction_id", "left")
+        .transform(join_skewed, firsts, "transaction_id", "left")
         .withColumnRenamed("transaction_id", ORIGINAL)
         .transform(flag_matches, ledger.select(ORIGINAL).dropna().distinct(), "is_linked")
         .withColumn("outcome", outcome)
@@ -82,7 +82,7 @@ def reversal_integrity_audit(ledger: DataFrame) -> DataFrame:
     """One row for each way in which an active reversal lacks an original or disagrees with it."""
     compared = ["card_id", "account_id", "amount", "currency", "created_at"]
     reversals = materialize(ledger.where(is_type(REVERSAL) & is_active()).select("transaction_id", ORIGINAL, *compared))
-    originals = rows_with_ids(ledger, reversals.select(F.col(ORIGINAL).alias("transaction_id"))).select(
+    originals = ledger.transform(prefilter_by(reversals.select(F.col(ORIGINAL).alias("transaction_id")))).select(
         F.col("transaction_id").alias(ORIGINAL),
         F.struct(*compared, (is_debit() & is_active()).alias("reversible")).alias("original"),
     )
@@ -101,6 +101,6 @@ def reversal_integrity_audit(ledger: DataFrame) -> DataFrame:
         BEFORE_ORIGINAL=F.col("created_at") < original["created_at"],
         REPEATED=position > F.col("first"),
     )
-    return reversals.join(originals.join(firsts, ORIGINAL), ORIGINAL, "left").select(
+    return join_skewed(reversals, originals.join(firsts, ORIGINAL), ORIGINAL, "left").select(
         "transaction_id", finding.alias("finding"), ORIGINAL, "amount"
     )

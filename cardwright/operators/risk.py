@@ -14,6 +14,7 @@ from cardwright.model.codes import CREDIT
 from cardwright.model.schema import TOTAL
 from cardwright.operators.balances import limit_usage
 from cardwright.operators.statements import STATEMENT_ORDER
+from cardwright.plans.basics import join_skewed
 from cardwright.plans.ordered import accumulate, last_before
 
 # Limit usage, in percent, at which the risk bands begin.
@@ -40,8 +41,8 @@ def credit_risk_live(balances: DataFrame, cards: DataFrame) -> DataFrame:
     """
     usage = F.col("usage_percent")
     at_risk = limit_usage(balances).where(usage >= MEDIUM_USAGE)
-    risk = first_that_applies("MEDIUM", HIGH=usage > HIGH_USAGE)
-    return cards.join(at_risk, "account_id").select("card_id", "cardholder_name", *_CARD_RISK, risk.alias("risk"))
+    risk = first_that_applies("MEDIUM", HIGH=usage > HIGH_USAGE).alias("risk")
+    return join_skewed(cards, at_risk, "account_id").select("card_id", "cardholder_name", *_CARD_RISK, risk)
 
 
 def credit_risk_snapshot(snapshot: DataFrame, cards: DataFrame) -> DataFrame:

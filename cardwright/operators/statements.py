@@ -18,7 +18,7 @@ from cardwright.functions.times import calendar_day, day_of, end_of_day, midnigh
 from cardwright.model.codes import PAYMENT
 from cardwright.model.schema import TOTAL
 from cardwright.operators.balances import daily_totals, latest_statement, totals_until
-from cardwright.plans.basics import flag_matches, materialize, union_all
+from cardwright.plans.basics import flag_matches, join_skewed, materialize, union_all
 from cardwright.plans.ordered import accumulate, last_before, running_sum
 
 MINIMUM_PAYMENT_RATE = Decimal("0.10")
@@ -85,7 +85,7 @@ def statement_lines(statements: DataFrame, ledger: DataFrame) -> DataFrame:
     lines = (
         ledger.where(is_active())
         .select("transaction_id", "account_id", posted, "merchant_name", signed_amount().alias("signed_amount"))
-        .join(periods, "account_id")
+        .transform(join_skewed, periods, "account_id")
         .where((posted <= F.col("until")) & (F.col("after").isNull() | (posted > F.col("after"))))
         .drop("after", "until")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardwright.functions.rules import first_that_applies, holds, is_active
 from cardwright.functions.times import interval
 from cardwright.operators.feeds import REQUEST_ORDER
-from cardwright.plans.basics import latest
+from cardwright.plans.basics import join_skewed, latest
 
 TOKEN_LIFETIME = timedelta(minutes=10)
 RESULT_COLUMNS = ["result_approved", "result_code", "result_reason", "result_transaction_id"]
@@ -82,7 +82,7 @@ def claim_tokens(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     )
     used = F.col("stored.used") | holds(position > F.col("claim"))
     return (
-        attempts.join(claims, "token", "left")
+        join_skewed(attempts, claims, "token", "left")
         .withColumn("error_code", _token_error(used))
         .withColumn("outcome", F.when(F.col("error_code").isNotNull(), ERROR).when(used, REPLAY).otherwise(DECIDED))
         .drop("claim")
@@ -122,7 +122,7 @@ def responses(attempts: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def _with_stored_token(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     stored = tokens.select("token", F.struct(*tokens.drop("token").columns).alias("stored"))
-    return requests.join(stored, "token", "left")
+    return join_skewed(requests, stored, "token", "left")
 
 
 def _token_error(used: Column) -> Column:

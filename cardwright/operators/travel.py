@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwright.functions.rules import first_that_applies, holds, is_active, is_debit
 from cardwright.functions.times import day_of, midnight
-from cardwright.plans.basics import flag_matches
+from cardwright.plans.basics import flag_matches, join_skewed
 
 AUTHORIZED = "AUTHORIZED"
 UNAUTHORIZED = "UNAUTHORIZED INTERNATIONAL TRANSACTION"
@@ -39,7 +39,7 @@ def international_review(cards: DataFrame, ledger: DataFrame, reports: DataFrame
     trips = F.when(F.col("created_at") == midnight("day"), F.col("at_midnight")).otherwise(F.col("later"))
     verdicts = F.when(trips > 0, F.array_repeat(F.lit(AUTHORIZED), trips.cast("int"))).otherwise(F.lit([UNAUTHORIZED]))
     return (
-        abroad.join(cover, ["card_id", "day"], "left")
+        join_skewed(abroad, cover, ["card_id", "day"], "left")
         .join(cards.select("card_id", "cardholder_name", "card_number"), "card_id")
         .select(
             "transaction_id",
@@ -62,7 +62,7 @@ def travel_coverage(ledger: DataFrame, reports: DataFrame) -> DataFrame:
     coverage = first_that_applies("NO_REPORT", COVERED=F.col("report_id").isNotNull(), WRONG_COUNTRY=F.col("on_trip"))
     return (
         flag_matches(abroad, places.select("card_id", "day").distinct(), "on_trip")
-        .join(places, _PLACE, "left")
+        .transform(join_skewed, places, _PLACE, "left")
         .select("transaction_id", "card_id", "merchant_country", coverage.alias("coverage"), "report_id")
     )
 
@@ -71,7 +71,7 @@ def unannounced_spending(ledger: DataFrame, reports: DataFrame) -> DataFrame:
     """The active foreign debits that fail the strict check, counting only reports filed beforehand."""
     abroad = _abroad(ledger.where(is_active() & is_debit()))
     return (
-        abroad.join(_announced_places(abroad, reports), _PLACE, "left")
+        join_skewed(abroad, _announced_places(abroad, reports), _PLACE, "left")
         .where(~holds(F.col("reported_at") <= F.col("created_at")))
         .select("transaction_id", "card_id", "created_at", "amount", "merchant_country")
     )
@@ -84,7 +84,8 @@ def _abroad(ledger: DataFrame) -> DataFrame:
 def _trip_days(abroad: DataFrame, spans: DataFrame) -> DataFrame:
     """Each distinct span of a trip, once for every day of it on which its card was used abroad."""
     days = abroad.select("card_id", "day").distinct()
-    return spans.join(days, "card_id").where(F.col("day").between(F.col("departure_date"), F.col("return_date")))
+    is_away = F.col("day").between(F.col("departure_date"), F.col("return_date"))
+    return join_skewed(spans, days, "card_id").where(is_away)
 
 
 def _announced_places(abroad: DataFrame, reports: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small building blocks: durable intermediate results, unions and size-checked lookups."""
+"""Small building blocks: durable intermediate results, unions, and joins that withstand size and skew."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from cardwright.session import shared_folder
 MAX_BROADCAST_IDS = 2_000_000
 MAX_CONCURRENT_ACTIONS = 8
 
+Prefilter = Callable[[DataFrame], DataFrame]
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -38,19 +39,47 @@ def constant_table(spark: SparkSession, values: Mapping[str, object], key: str,
     return spark.range(1, numPartitions=1).select(F.explode(entries).alias(key, value))
 
 
-def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of a large table that a single id column names.
+def keep_all(table: DataFrame) -> DataFrame:
+    return table
 
-    Few enough ids are broadcast, so that the table is filtered where it lies; more are shuffled.
+
+def prefilter_by(ids: DataFrame) -> Prefilter:
+    """A filter that drops, right at the scan, the rows of a large table that a single id column doesn't name.
+
+    It spares a small batch the shuffle of whole tables. Ids are broadcast as 64-bit numbers, and only after
+    counting them; with too many, more rows pass. The join that follows must therefore still be exact.
+    """
+    ((key, dtype),) = ids.dtypes
+    number = F.col(key) if dtype == "bigint" else F.xxhash64(key)
+    wanted = ids.dropna().select(number.alias("_wanted"))
+    count, lowest, highest = wanted.agg(F.count("*"), F.min("_wanted"), F.max("_wanted")).first()
+
+    def prefilter(table: DataFrame) -> DataFrame:
+        in_range = table.where(number.between(lowest, highest))
+        if count > MAX_BROADCAST_IDS:
+            return in_range
+        return in_range.join(F.broadcast(wanted), number == F.col("_wanted"), "left_semi")
+
+    return prefilter
+
+
+def join_skewed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose hot keys Spark can split across tasks.
+
+    Adaptive execution only splits a join that reads two shuffles directly. If ``other`` was just grouped or
+    joined on the same key, Spark would reuse that partitioning and leave a hot key in one task. Joining on
+    the key's hash as well makes it shuffle both sides.
     """
-    (key,) = ids.columns
-    ids = ids.where(F.col(key).isNotNull())
-    return table.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.distinct(), key, "left_semi")
+    keys = [on] if isinstance(on, str) else list(on)
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    left, right = (side.withColumn("_join_hash", key_hash) for side in (rows, other))
+    return left.join(right, [*keys, "_join_hash"], how).drop("_join_hash")
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a boolean that tells whether a row occurs in ``keys``, which must not repeat a row."""
-    joined = rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left")
+    joined = join_skewed(rows, keys.withColumn(name, F.lit(True)), keys.columns, "left")
     return joined.withColumn(name, F.col(name).isNotNull())
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.plans.basics import materialize
+from cardwright.plans.basics import join_skewed, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,13 +34,13 @@ def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the higher neighbours of every node to that node's lowest neighbour."""
-    moved = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    moved = join_skewed(edges, _lowest_neighbours(edges, "low"), "low", "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
-    moved = edges.join(_lowest_neighbours(edges, "high"), "high")
+    moved = join_skewed(edges, _lowest_neighbours(edges, "high"), "high")
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("lowest").alias("low"))
 

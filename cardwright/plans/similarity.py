@@ -13,6 +13,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwright.plans.basics import join_skewed
+
 MAX_EDITS = 2
 _SEGMENTS = 5
 
@@ -26,7 +28,7 @@ def similar_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     shared_blocks = texts.groupBy(block).count().where("count > 1")
     # Each text is about to become many rows, so the partitions must not be sized by its present bytes.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = texts.join(shared_blocks, block, "left_semi").repartition(partitions, block, text)
+    texts = join_skewed(texts, shared_blocks, block, "left_semi").repartition(partitions, block, text)
     stretches = [
         (first, second)
         for first, second in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)

@@ -13,7 +13,7 @@ from cardwright.model.tables import ACCOUNTS, LEDGER, LEDGER_TARGET, STATEMENTS,
 from cardwright.operators.balances import daily_totals, latest_statement
 from cardwright.operators.duplicates import DUPLICATE_WINDOW, comparable, new_twin_pairs
 from cardwright.operators.travel import unannounced_spending
-from cardwright.plans.basics import union_all
+from cardwright.plans.basics import prefilter_by, union_all
 from cardwright.sources.tables import Tables, days_around
 from cardwright.sources.warehouse import Batch, Warehouse
 from cardwright.streaming.runner import Carried, start_stream
@@ -60,7 +60,7 @@ def stream_balance(warehouse: Warehouse, postings: DataFrame, every: str | None
     """
 
     def add(batch: Batch, arrived: DataFrame) -> None:
-        before = batch.tables.read(STREAMED_BALANCES.name)
+        before = batch.tables.read(STREAMED_BALANCES.name).transform(prefilter_by(arrived.select("account_id")))
         moved = (
             before.join(daily_totals(arrived).withColumnRenamed("row_count", "new_rows"), "account_id")
             .where(F.col("edge") > midnight("cutoff_date"))
@@ -81,7 +81,8 @@ def stream_duplicate_alerts(warehouse: Warehouse, postings: DataFrame, every: st
     def watch(batch: Batch, arrived: DataFrame) -> None:
         arrived, earlier = comparable(arrived), None
         if batch.tables.has(WATCHED_POSTINGS):
-            earlier = batch.tables.read(WATCHED_POSTINGS, days_around(arrived, "created_at", DUPLICATE_WINDOW))
+            same_days = batch.tables.read(WATCHED_POSTINGS, days_around(arrived, "created_at", DUPLICATE_WINDOW))
+            earlier = same_days.transform(prefilter_by(arrived.select("card_id")))
         batch.append(DUPLICATE_ALERTS, new_twin_pairs(arrived, earlier))
         batch.append(WATCHED_POSTINGS, arrived, dated_by="created_at")
 
@@ -92,6 +93,7 @@ def stream_travel_alerts(warehouse: Warehouse, postings: DataFrame, every: str |
     """Raise an alert for each foreign debit that no travel report filed beforehand covers."""
 
     def watch(batch: Batch, arrived: DataFrame) -> None:
-        batch.append(TRAVEL_ALERTS, unannounced_spending(arrived, batch.tables.read(TRAVEL_REPORTS)))
+        by_card = prefilter_by(arrived.where("is_international").select("card_id"))
+        batch.append(TRAVEL_ALERTS, unannounced_spending(arrived, by_card(batch.tables.read(TRAVEL_REPORTS))))
 
     return start_stream("stream_travel_alerts", warehouse, postings, watch, every)

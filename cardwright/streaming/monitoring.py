@@ -12,7 +12,7 @@ from cardwright.functions.money import positive_total
 from cardwright.functions.times import MICROSECOND, epoch_micros, from_epoch_micros
 from cardwright.operators.feeds import AUTH_CALL, channel, payment_requests
 from cardwright.operators.sessions import SESSION_KEY, extend_sessions, measure_sessions
-from cardwright.plans.basics import materialize, union_all
+from cardwright.plans.basics import materialize, prefilter_by, union_all
 from cardwright.sources.tables import days_around
 from cardwright.sources.warehouse import Batch, Warehouse
 from cardwright.streaming.runner import start_stream
@@ -77,7 +77,10 @@ def stream_card_bursts(warehouse: Warehouse, requests: DataFrame, every: str | N
         tables = batch.tables
         attempts = payment_requests(arrived).select("request_id", "requested_at", "card_id", "token", "amount")
         new = materialize(tables.unseen(attempts.dropna(subset="card_id"), "request_id", SESSION_REQUESTS))
-        changes = materialize(extend_sessions(new, tables.read(CARD_SESSIONS) if tables.has(CARD_SESSIONS) else None))
+        known = None
+        if tables.has(CARD_SESSIONS):
+            known = tables.read(CARD_SESSIONS).transform(prefilter_by(new.select("card_id")))
+        changes = materialize(extend_sessions(new, known))
         extended, members = changes.where(~F.col("absorbed")), new
         if tables.has(SESSION_REQUESTS):
             ends = extended.select(F.explode(F.array("first_at", "last_at")).alias("end"))

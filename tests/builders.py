@@ -122,7 +122,7 @@ def write_rows(path, table, rows):
     decimals = {f.name for f in table.fields if isinstance(f.dtype, DecimalType)}
     exact = [{k: Decimal(str(v)) if k in decimals and v is not None else v for k, v in row.items()} for row in rows]
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(exact, to_arrow_schema(table.schema)), path)
+    pq.write_table(pa.Table.from_pylist(exact, to_arrow_schema(table.schema)), path, row_group_size=250)
 
 
 def write_extract(folder, **tables):

@@ -1,6 +1,7 @@
 """The skew-proof recipes against brute force, and the shape of the plans that use them."""
 
 import random
+from datetime import date
 from itertools import combinations, product
 
 import pytest
@@ -13,7 +14,7 @@ from cardwright.plans.ordered import SLICE, accumulate, last_before, max_before,
 from cardwright.plans.similarity import similar_texts
 from cardwright.queries.catalog import QUERIES
 from tests.brute_force import edit_distance, lowest_connected
-from tests.builders import by_key, physical_plan, rows_of
+from tests.builders import block, by_key, one_card, physical_plan, posting, request, rows_of, statement
 
 
 @pytest.fixture(scope="module")
@@ -36,15 +37,15 @@ def test_a_hot_key_is_cut_into_small_consecutive_slices(slicing_spark, skewed):
     assert max(map(slices.count, set(slices))) <= 50
 
 
-@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
-def test_running_values_are_the_same_with_and_without_slices(request, session, skewed):
+@pytest.mark.parametrize("sliced", [False, True])
+def test_running_values_are_the_same_with_and_without_slices(spark, slicing_spark, skewed, sliced):
     expected, seen = {}, {}
     for number, key, _, value in sorted(skewed, key=lambda row: (row[2], row[0])):
         before = seen.get(key, [])
         seen[key] = before + [value] * (value is not None)
         expected[number] = (sum(seen[key]) if seen[key] else None, max(before, default=None), (before or [None])[-1])
 
-    rows = request.getfixturevalue(session).createDataFrame(skewed, "id long, key long, time long, value long")
+    rows = (slicing_spark if sliced else spark).createDataFrame(skewed, "id long, key long, time long, value long")
     value = F.col("value")
     running = {"sum": running_sum(value), "max": max_before(value), "last": last_before(value)}
     found = accumulate(rows, ["key"], ["time", "id"], **running)
@@ -100,9 +101,9 @@ def test_ids_are_only_broadcast_up_to_the_limit(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(basics, "MAX_BROADCAST_IDS", 10)
-    few, many = (basics.rows_with_ids(session.range(100), session.range(count)) for count in (10, 11))
+    few, many = (session.range(100).transform(basics.prefilter_by(session.range(0, end, 2))) for end in (20, 22))
     assert "Broadcast" in physical_plan(few) and few.count() == 10
-    assert "Broadcast" not in physical_plan(many) and many.count() == 11
+    assert "Broadcast" not in physical_plan(many) and many.count() == 21
 
 
 REPORTS = """
@@ -121,6 +122,29 @@ def test_reports_need_no_broadcast_no_single_task_and_no_python(spark, sample_di
         assert unwanted not in plan
 
 
+@pytest.mark.parametrize("name", ["statement_lines", "authorize_independent", "blocked_card_activity"])
+def test_a_hot_join_key_is_split_where_nothing_is_small_enough_to_broadcast(spark, extract, name):
+    session = spark.newSession()
+    for setting, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "8k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }.items():
+        session.conf.set(setting, value)
+    folder = extract(
+        **one_card(),
+        card_blocks=[block(1)],
+        account_statements=[statement(1, date(2024, 7, 1), 0)],
+        card_transactions=[posting(number) for number in range(2000)],
+        terminal_requests=[request(number) for number in range(2000)],
+    )
+    result = QUERIES[name](session, folder)
+    result.collect()
+    assert "skew=true" in physical_plan(result)
+
+
 def test_balances_read_only_five_ledger_columns_and_filter_in_the_scan(spark, sample_dir):
     plan = physical_plan(QUERIES["realtime_balance"](spark, sample_dir))
     (scan,) = (node for node in plan.split("\n\n") if "card_transactions" in node)
