@@ -106,7 +106,7 @@ OPTION_PARAMETERS = {
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
-        args.run(build_session(args.master), args)
+        args.run(build_session(args.master, dict(args.setting)), args)
     except CardwrightError as error:
         print(f"cardwright: {error}", file=sys.stderr)
         return 1
@@ -178,6 +178,9 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="cardwright", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--setting", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True)
     for command, summary, functions, shared, run in [
         ("job", "run a batch job that changes a warehouse", JOBS, writing, _run_job),

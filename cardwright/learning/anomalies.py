@@ -1,8 +1,8 @@
 """Ranking debits by how far they depart from their card's habits, without any labels.
 
-A debit's surprise is measured in nats, separately for its amount and for each trait. It is judged against
-the card's *other* debits, so that it can't vouch for itself, and a card with few of those is assumed to
-behave like everyone else.
+A debit's surprise is measured in nats, separately for its amount, its pace and each trait. It is judged
+against the card's *other* debits, so that it can't vouch for itself, and a card with few of those is
+assumed to behave like everyone else.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from cardwright.plans.basics import flag_matches, join_skewed, materialize
 from cardwright.plans.numbering import assign_ids
 from cardwright.plans.ordered import accumulate, last_before
 
-TRAITS = ["channel", "category", "country", "time_of_day", "pace"]
+TRAITS = ["channel", "category", "country", "time_of_day"]
 
 # How many of a card's own debits the behaviour of all cards is worth.
 PRIOR_DEBITS = 5
@@ -35,7 +35,8 @@ def anomaly_scores(ledger: DataFrame, cards: DataFrame, reports: DataFrame) -> D
     debits = materialize(_with_traits(ledger))
     announced = travel_coverage(ledger, reports).where("coverage = 'COVERED'").select("transaction_id")
     habits = _habits(debits).join(cards.select("card_id", "card_number"), "card_id", "left")
-    surprises = {"amount": _amount_surprise(), **{trait: F.col(f"{trait}_surprise") for trait in TRAITS}}
+    surprises = {"amount": _amount_surprise(), "pace": _pace_surprise()}
+    surprises |= {trait: F.col(f"{trait}_surprise") for trait in TRAITS}
     surprises["country"] = F.when(F.col("announced"), 0.0).otherwise(surprises["country"])
     reasons = (F.struct(nats.alias("surprise"), F.lit(name.upper()).alias("name")) for name, nats in surprises.items())
     scored = flag_matches(join_skewed(debits, habits, ["card_id", *TRAITS]), announced, "announced").select(
@@ -52,7 +53,7 @@ def anomaly_scores(ledger: DataFrame, cards: DataFrame, reports: DataFrame) -> D
 
 
 def _with_traits(ledger: DataFrame) -> DataFrame:
-    """The debits with their traits. The pace is the order of magnitude of the minutes since the last debit."""
+    """The debits with their traits, and the ``gap`` in minutes since the card's last debit."""
     debits = ledger.where(is_debit()).select(
         "transaction_id",
         "card_id",
@@ -66,16 +67,18 @@ def _with_traits(ledger: DataFrame) -> DataFrame:
         F.floor(F.hour("created_at") / 4).alias("time_of_day"),
     )
     chained = accumulate(debits, ["card_id"], ["created_at", "transaction_id"], last=last_before(F.col("created_at")))
-    minutes = micros_between("last", "created_at") / 60e6
-    return chained.withColumn("pace", F.least(F.floor(F.log10(minutes / 3 + 1)), F.lit(2))).drop("last")
+    return chained.withColumn("gap", micros_between("last", "created_at") / 60e6).drop("last")
 
 
 def _habits(debits: DataFrame) -> DataFrame:
-    """One row per card and combination of traits, with the surprise of each trait and the card's amounts."""
+    """One row per card and combination of traits, with each trait's surprise and the card's amounts and gaps."""
     size, count = F.col("size"), F.col("count")
     combinations = materialize(
         debits.groupBy("card_id", *TRAITS).agg(
-            F.count("*").alias("count"), F.sum(size).alias("sizes"), F.sum(size * size).alias("squares")
+            F.count("*").alias("count"),
+            F.sum(size).alias("sizes"),
+            F.sum(size * size).alias("squares"),
+            F.sum("gap").alias("gaps"),
         )
     )
     everyone, mean, mean_square = combinations.agg(
@@ -89,6 +92,7 @@ def _habits(debits: DataFrame) -> DataFrame:
     habits = habits.withColumns(
         {
             "others": F.sum(count).over(card) - 1 + PRIOR_DEBITS,
+            "usual_gap": F.sum("gaps").over(card) / F.sum(count).over(card),
             "sizes": F.sum("sizes").over(card) + PRIOR_DEBITS * F.lit(mean),
             "squares": F.sum("squares").over(card) + PRIOR_DEBITS * F.lit(mean_square),
         }
@@ -111,3 +115,9 @@ def _amount_surprise() -> Column:
     mean = (F.col("sizes") - size) / others
     variance = F.greatest((F.col("squares") - size * size) / others - mean * mean, F.lit(MIN_VARIANCE))
     return (DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(F.pow(size - mean, 2) / variance / DEGREES_OF_FREEDOM) - 0.5
+
+
+def _pace_surprise() -> Column:
+    """How unlikely so short a gap is, were the card used at random times. A long gap is never suspicious."""
+    chance = -F.expm1(-(F.col("gap") + 1) / (F.col("usual_gap") + 1))
+    return F.greatest(-F.log(chance) - 1, F.lit(0.0))

@@ -39,7 +39,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start a session. Without ``master``, that of ``spark-submit`` applies. ``settings`` override all."""
     builder = SparkSession.builder.appName("cardwright")
     if master:
         builder = builder.master(master)

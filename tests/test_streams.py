@@ -147,6 +147,25 @@ def test_twins_are_paired_across_batches_and_midnight_whichever_comes_first(ware
     assert sorted((row["transaction_id"], row["duplicate_of"]) for row in alerts) == [(1, 2), (1, 3), (3, 2)]
 
 
+def test_a_running_stream_takes_files_one_batch_at_a_time_as_they_land(spark, warehouse_with, tmp_path):
+    def land(number):
+        write_rows(tmp_path / ".draft", LEDGER, [posting(number, is_international=True)])
+        (tmp_path / ".draft").rename(tmp_path / f"{number}.parquet")
+
+    land(1)
+    warehouse = warehouse_with()
+    feed = read_feed(spark, str(tmp_path), LEDGER, files_per_batch=1)
+    running = ledger.stream_travel_alerts(warehouse, feed, every="200 milliseconds")
+    try:
+        land(2)
+        running.processAllAvailable()
+        assert running.isActive
+    finally:
+        running.stop()
+    assert by_key(warehouse.read(ledger.TRAVEL_ALERTS), "transaction_id", "card_id") == {1: 1, 2: 1}
+    assert warehouse.tables().version == 2
+
+
 def test_a_redelivered_line_is_not_loaded_again(warehouse_with, feeder):
     warehouse = warehouse_with(**one_card())
     deliver = feeder(ledger.stream_ledger_intake, warehouse, INTAKE_LINES)
