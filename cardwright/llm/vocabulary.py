@@ -30,8 +30,8 @@ _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": "
 
 # A word with the white space before it. It ends only where ASCII white space follows other text.
 _SPACED_WORD = re.compile(r"\s*+\S++(?:[^\S \t-\r]\s*+\S*+)*+|\s+")
-# Printable Latin text is in composed form already, and all Unicode versions agree on its classes and cases.
-_LATIN = [chr(code) for code in (*range(0x09, 0x0E), *range(0x20, 0x7F), *range(0xA1, 0x250))]
+# These characters are composed already, lower-case to letters among themselves, and are alike in all Unicode versions.
+_LATIN = [chr(code) for code in (*range(0x09, 0x0E), *range(0x20, 0x7F), *range(0xA1, 0x180))]
 
 # Byte-level vocabularies spell a printable byte as itself, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
