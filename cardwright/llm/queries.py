@@ -1,7 +1,7 @@
 """Each corpus operator applied, with production settings, to a whole table of a corpus folder.
 
 A query is a function of ``(spark, data_dir)``. Bulky outputs such as token ids are reduced to digests, so that two
-runs can be compared row by row. SQL in DuckDB's dialect states the same columns, as far as SQL can.
+runs can be compared row by row.
 """
 
 from __future__ import annotations
