@@ -5,9 +5,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardwright.functions.rules import is_active, is_type
 from cardwright.model.codes import PURCHASE
@@ -20,9 +21,6 @@ MIN_PURCHASES = 10
 # k-means finds a local optimum, so it starts several times and the tightest result is kept.
 STARTS = 4
 
-# For k-means, categories beyond this many share dimensions. Mean profiles and distances are always exact.
-MAX_DIMENSIONS = 1024
-
 
 class Segmentation(NamedTuple):
     """Each account's segment and distance from its centre, and each segment's size and mean profile."""
@@ -67,20 +65,17 @@ def _category_shares(ledger: DataFrame) -> DataFrame:
 
 
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
-    """``(account_id, segment)``."""
-    categories, count = assign_ids(shares.select("merchant_category").distinct(), "number", 0, ["merchant_category"])
-    if not count:
+    """``(account_id, segment)``. Every category has a dimension of its own."""
+    distinct = shares.select("merchant_category").distinct()
+    categories, last_dimension = assign_ids(distinct, "dimension", -1, ["merchant_category"])
+    if last_dimension < 0:
         return shares.select("account_id", F.lit(0).alias("segment"))
 
-    dimensions = F.sequence(F.lit(0), F.lit(min(count, MAX_DIMENSIONS) - 1))
-    vector = F.transform(dimensions, lambda dimension: F.coalesce(F.col("profile")[dimension], F.lit(0.0)))
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "share")))
     profiles = materialize(
-        shares.join(categories, "merchant_category")
-        .groupBy("account_id", ((F.col("number") - 1) % MAX_DIMENSIONS).alias("dimension"))
-        .agg(F.sum("share").alias("share"))
+        join_skewed(shares, categories, "merchant_category")
         .groupBy("account_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "share"))).alias("profile"))
-        .select("account_id", array_to_vector(vector).alias("features"))
+        .agg(_sparse_vector(last_dimension + 1, entries["dimension"], entries["share"]).alias("features"))
     )
 
     def fit(seed: int) -> KMeansModel:
@@ -90,3 +85,10 @@ def _cluster(shares: DataFrame, segments: int) -> DataFrame:
     models = run_together(shares.sparkSession, fit, range(STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).select("account_id", "segment")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON without leaving the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    written = F.to_json(F.struct(F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
