@@ -2,12 +2,19 @@
 
 Spark's parsers stop after the first value and ignore the rest. A text is therefore parsed inside an array,
 followed by a seal made from its own hash. The seal comes second only if the text was exactly one value.
+
+They also refuse valid JSON that is nested very deeply or holds a very long number, key or string. So the few long
+texts that they refuse are read again by Python's ``json`` module, and no other text is sent there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import json
+import sys
+from collections.abc import Callable, Collection
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,25 +24,36 @@ from cardwright.functions.rules import holds, look_up
 TERMINAL_FIELDS = ("terminal_id", "atm_id", "teller_id", "device_id")
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+# No shorter text can reach any limit of Spark's parsers.
+_LONG_TEXT = 1000
+# A value of each JSON type other than string.
+_EXAMPLES = {"number": "0", "boolean": "true", "null": "null", "object": "{}", "array": "[]"}
 
 
 def is_malformed(text: Column) -> Column:
     """Whether a text is present but isn't valid JSON."""
-    return text.isNotNull() & ~holds(_is_intact(F.try_parse_json(_sealed(text)), text))
+    refused = text.isNotNull() & ~holds(_is_intact(F.try_parse_json(_sealed(text)), text))
+    return refused & _second_reading(text, refused)["type"].isNull()
 
 
-def parse_strictly(text: Column, as_type: str = "variant") -> Column:
-    """The JSON value of a text, or null if the text is anything but one valid value of that type."""
-    return _evaluated_once(
-        F.try_parse_json(_sealed(text)),
-        lambda parsed: F.when(_is_intact(parsed, text), F.try_variant_get(parsed, "$[0]", as_type)),
-    )
+def json_type(text: Column) -> Column:
+    """The type of a text's JSON value, as ``value_type`` names it, or null if it isn't valid JSON."""
+    parsed = _parse_strictly(text, "variant")
+    return F.coalesce(_evaluated_once(parsed, value_type), _second_reading(text, parsed.isNull())["type"])
 
 
-def object_fields(text: Column, names: Iterable[str]) -> Column:
+def field_types(text: Column) -> Column:
+    """A map from each top-level key of a JSON object to the type of its value, or null for any other text."""
+    parsed = _parse_strictly(text, "map<string,variant>")
+    reread = F.transform_values(_second_reading(text, parsed.isNull())["fields"], lambda _, field: field["type"])
+    return F.coalesce(F.transform_values(parsed, lambda _, value: value_type(value)), reread)
+
+
+def object_fields(text: Column, names: Collection[str]) -> Column:
     """Some top-level fields of a JSON object as a struct of variants, or null for any other text.
 
-    An omitted field is null, while an explicit null is a variant. Other fields are checked but not built.
+    An omitted field is null, while an explicit null is a variant. Rely on a variant's type, and on its value if
+    it is a string. Other fields are checked but not built.
     """
     fields = ", ".join(f"{name}: variant" for name in names)
     document = F.concat(F.lit('{"items":'), _sealed(text), F.lit("}"))
@@ -43,10 +61,24 @@ def object_fields(text: Column, names: Iterable[str]) -> Column:
     def unseal(parsed: Column) -> Column:
         seal = F.get(parsed["items"], 1)["_seal"].try_cast("long")
         is_intact = parsed["corrupt"].isNull() & (seal == F.xxhash64(text))
-        return F.when(is_intact, F.get(parsed["items"], 0))
+        return F.when(is_intact, F.get(parsed["items"], 0).dropFields("_seal"))
+
+    def as_variant(_: Column, field: Column) -> Column:
+        return F.coalesce(F.parse_json(look_up(_EXAMPLES, field["type"])), field["text"].cast("variant"))
+
+    def pick(variants: Column) -> Column:
+        return F.when(variants.isNotNull(), F.struct(*(variants[name].alias(name) for name in names)))
 
     schema = f"items array<struct<{fields}, _seal: variant>>, corrupt string"
-    return _evaluated_once(F.from_json(document, schema, _STRICT), unseal)
+    parsed = _evaluated_once(F.from_json(document, schema, _STRICT), unseal)
+    reread = F.transform_values(_second_reading(text, parsed.isNull())["fields"], as_variant)
+    return F.coalesce(parsed, _evaluated_once(reread, pick))
+
+
+def as_written(text: Column, fields: Column, name: str) -> Column:
+    """One of the ``object_fields`` of a text as a string. A number keeps its spelling, which a variant loses."""
+    other = F.when(fields[name].isNotNull() & string_value(fields[name]).isNull(), text)
+    return F.coalesce(_outline(other)["fields"][name]["text"], fields[name].cast("string"))
 
 
 def value_type(value: Column) -> Column:
@@ -66,6 +98,13 @@ def terminal_of(fields: Column) -> Column:
     return F.coalesce(*(string_value(fields[name]) for name in TERMINAL_FIELDS))
 
 
+def _parse_strictly(text: Column, as_type: str) -> Column:
+    return _evaluated_once(
+        F.try_parse_json(_sealed(text)),
+        lambda parsed: F.when(_is_intact(parsed, text), F.try_variant_get(parsed, "$[0]", as_type)),
+    )
+
+
 def _sealed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(',{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 
@@ -77,3 +116,52 @@ def _is_intact(parsed: Column, text: Column) -> Column:
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Pass a costly value through a lambda, since Spark would otherwise compute it at every use."""
     return F.transform(F.array(value), use)[0]
+
+
+def _second_reading(text: Column, refused: Column) -> Column:
+    return _outline(F.when((F.octet_length(text) >= _LONG_TEXT) & refused, text))
+
+
+def _outline(text: Column) -> Column:
+    """A valid JSON text's ``type`` and, for an object, the ``type`` of its ``fields`` and the ``text`` of scalars."""
+
+    # Being nested, these travel to the executors whole, so they needn't have this package installed.
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    def load(document: str) -> object:
+        # Numbers stay as written, as bytes, which tells them from strings.
+        number = partial(str.encode, encoding="ascii")
+        decoder = json.JSONDecoder(parse_int=number, parse_float=number, parse_constant=refuse)
+        try:
+            return decoder.decode(document)
+        except RecursionError:
+            # The scanner in C has a fixed depth, while that in Python goes as deep as it is allowed to.
+            decoder.scan_once, limit = json.scanner.py_make_scanner(decoder), sys.getrecursionlimit()
+        sys.setrecursionlimit(limit + len(document))
+        try:
+            return decoder.decode(document)
+        finally:
+            sys.setrecursionlimit(limit)
+
+    def describe(value: object) -> tuple[str, str | None]:
+        kind = {str: "string", bytes: "number", bool: "boolean", dict: "object", list: "array"}.get(type(value), "null")
+        written = value.encode(errors="replace") if kind == "string" else value
+        return kind, written.decode() if kind in ("string", "number") else None
+
+    def outline(document: str) -> tuple:
+        try:
+            value = load(document)
+        except (ValueError, RecursionError):
+            return None, None
+        if not isinstance(value, dict):
+            return describe(value)[0], None
+        return "object", {describe(key)[1]: describe(field) for key, field in value.items()}
+
+    @F.arrow_udf("type string, fields map<string, struct<type: string, text: string>>")
+    def outlines(documents: pa.Array) -> pa.Array:
+        fields = pa.map_(pa.string(), pa.struct({"type": pa.string(), "text": pa.string()}))
+        rows = [None if document is None else outline(document) for document in documents.to_numpy(False)]
+        return pa.array(rows, pa.struct({"type": pa.string(), "fields": fields}))
+
+    return outlines(text)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cardwright.functions.payloads import (
     TERMINAL_FIELDS,
+    field_types,
+    json_type,
     object_fields,
-    parse_strictly,
     string_value,
     terminal_of,
-    value_type,
 )
 from cardwright.functions.times import month_of
 from cardwright.plans.basics import join_skewed, materialize, union_all
@@ -19,12 +19,8 @@ from cardwright.plans.basics import join_skewed, materialize, union_all
 
 def capture_payload(rows: DataFrame) -> DataFrame:
     """Add ``payload_type`` and ``accepted``: a payload may be absent, but one that is there must be JSON."""
-    return (
-        rows.withColumn("_parsed", parse_strictly(F.col("raw_payload")))
-        .withColumn("payload_type", value_type(F.col("_parsed")))
-        .withColumn("accepted", F.col("raw_payload").isNull() | F.col("_parsed").isNotNull())
-        .drop("_parsed")
-    )
+    typed = rows.withColumn("payload_type", json_type(F.col("raw_payload")))
+    return typed.withColumn("accepted", F.col("raw_payload").isNull() | F.col("payload_type").isNotNull())
 
 
 def dispute_lookup(ledger: DataFrame) -> DataFrame:
@@ -62,8 +58,7 @@ def dispute_lookup(ledger: DataFrame) -> DataFrame:
 
 def payload_format_drift(ledger: DataFrame) -> DataFrame:
     """How often each top-level key and value type occurs per month and origin, and when it first did."""
-    fields = parse_strictly(F.col("raw_payload"), "map<string,variant>")
-    keys = F.map_entries(F.transform_values(fields, lambda _, value: value_type(value)))
+    keys = F.map_entries(field_types(F.col("raw_payload")))
     # Every object also yields one entry without a key, so that the same pass counts the payloads.
     entries = F.concat(keys, F.array(F.lit(None)))
     counts = materialize(

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.functions.payloads import object_fields
+from cardwright.functions.payloads import as_written, object_fields
 from cardwright.functions.rules import first_that_applies
 from cardwright.model.entities import ENTITIES, TRANSACTION, Entity
 from cardwright.model.schema import Table
@@ -30,11 +30,11 @@ def check_unique_keys(read: ReadTable, lines: DataFrame) -> DataFrame:
     pieces = {column for table in INTAKE_TARGETS.values() for key in table.unique.values() for column in key}
     in_record = sorted(pieces.difference(lines.columns))
 
-    def as_written(column: str) -> Column:
-        return F.col("record")[column] if column in in_record else F.col(column)
+    def piece(column: str) -> Column:
+        return as_written(F.col("record_json"), F.col("record"), column) if column in in_record else F.col(column)
 
     claims = {
-        target: _key_value(name, map(as_written, columns))
+        target: _key_value(name, map(piece, columns))
         for target, table in INTAKE_TARGETS.items()
         for name, columns in table.unique.items()
     }

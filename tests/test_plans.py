@@ -1,6 +1,7 @@
 """The skew-proof recipes against brute force, and the shape of the plans that use them."""
 
 import random
+import re
 from datetime import date
 from itertools import combinations, product
 
@@ -106,6 +107,11 @@ def test_ids_are_only_broadcast_up_to_the_limit(spark, monkeypatch):
     assert "Broadcast" not in physical_plan(many) and many.count() == 21
 
 
+def plan_nodes(plan, kind):
+    """The descriptions of a formatted plan's nodes whose name matches a pattern."""
+    return [node for node in plan.split("\n\n") if re.match(rf"\s*\(\d+\) .*({kind})", node)]
+
+
 REPORTS = """
     realtime_balance credit_risk_live transaction_summary international_review travel_coverage authorize_independent
     validate_tokens statement_lines statement_reconciliation average_daily_balance over_limit_episodes balance_aging
@@ -118,8 +124,10 @@ def test_reports_need_no_broadcast_no_single_task_and_no_python(spark, sample_di
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = physical_plan(QUERIES[name](session, sample_dir))
-    for unwanted in ("Cartesian", "NestedLoop", "Broadcast", "SinglePartition", "Python", "Arrow"):
+    for unwanted in ("Cartesian", "NestedLoop", "Broadcast", "SinglePartition"):
         assert unwanted not in plan
+    # Only long JSON texts that Spark refused are sent to Python, for a second reading.
+    assert all("outlines(CASE WHEN ((octet_length(" in node for node in plan_nodes(plan, "Python|Arrow"))
 
 
 @pytest.mark.parametrize("name", ["statement_lines", "authorize_independent", "blocked_card_activity"])
