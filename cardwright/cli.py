@@ -6,7 +6,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,7 +99,7 @@ OPTION_PARAMETERS = {
     "entity": {"type": _entity},
     "table": {"type": lambda name: DECLARED.get(name, name)},
     "every": {"help": "keep running, with a batch at this interval, such as '30 seconds'"},
-    "lateness": {"help": "ignore requests that are later than this, such as '3 days'"},
+    "delay": {"type": lambda hours: timedelta(hours=float(hours)), "metavar": "HOURS"},
 }
 
 

@@ -70,6 +70,12 @@ def from_epoch_micros(micros: Column) -> Column:
     return instant(EPOCH) + micros * interval(MICROSECOND)
 
 
+def day_at(micros: int) -> date:
+    """The day that holds a number of microseconds since the epoch, or the nearest one that a date can name."""
+    ordinal = EPOCH.toordinal() + micros // (timedelta(days=1) // MICROSECOND)
+    return date.fromordinal(min(max(ordinal, 1), date.max.toordinal()))
+
+
 def time_slot(time: Column | str, length: timedelta) -> Column:
     """The number of the fixed-length slot of the clock that a time falls in."""
     micros, width = epoch_micros(time), F.lit(length // MICROSECOND)

@@ -152,7 +152,7 @@ def stream_abandoned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = ((table, epoch_micros("requested_at")) for table in (TOKENS, TERMINAL_REQUESTS))
     warehouse = _played(spark, data_dir, monitoring.stream_abandoned_tokens, *feeds)
     monitoring.expire_waiting_tokens(warehouse)
-    return warehouse.read(monitoring.ABANDONED_TOKENS)
+    return warehouse.read(monitoring.ABANDONED_TOKENS).drop("requested_at")
 
 
 STREAM_ABANDONED_TOKENS_SQL = f"""

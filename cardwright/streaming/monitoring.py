@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwright.functions.money import positive_total
-from cardwright.functions.times import MICROSECOND, epoch_micros, from_epoch_micros
+from cardwright.functions.times import MICROSECOND, day_at, epoch_micros, from_epoch_micros
 from cardwright.operators.feeds import AUTH_CALL, channel, payment_requests
 from cardwright.operators.sessions import SESSION_KEY, extend_sessions, measure_sessions
-from cardwright.plans.basics import materialize, prefilter_by, union_all
+from cardwright.plans.basics import join_skewed, materialize, prefilter_by, union_all
 from cardwright.sources.tables import days_around
 from cardwright.sources.warehouse import Batch, Warehouse
 from cardwright.streaming.runner import start_stream
@@ -27,27 +27,25 @@ CARD_BURSTS = "card_bursts"
 MIN_BURST_REQUESTS = 5
 
 ABANDONED_TOKENS = "abandoned_tokens"
-WAITING_TOKENS = "waiting_tokens"
-EARLY_ATTEMPTS = "early_attempts"
-TERMINAL_DELAY = timedelta(days=2)
+WITHDRAWN_REPORTS = "withdrawn_token_reports"
+WATCHED_TOKENS = "watched_tokens"
+TOKEN_ATTEMPTS = "token_attempts"
+USUAL_DELAY = timedelta(days=2)
 
-_REPORTED = ["token", "card_id", "expected_amount", "expires_at"]
+# The tokens that expired before this time, in microseconds, have been judged.
+_JUDGED_UNTIL = "abandoned_tokens.judged_until"
+_BEFORE_ALL_TIME, _AFTER_ALL_TIME = -(2**63), 2**63 - 1
 
 
-def stream_request_windows(
-    warehouse: Warehouse, requests: DataFrame, every: str | None = None, lateness: str | None = None
-) -> StreamingQuery:
+def stream_request_windows(warehouse: Warehouse, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count distinct payment requests per channel in sliding windows, and upsert the windows that change.
 
-    By default no request is ever too late, and Spark's state store keeps every id. A ``lateness`` such as
-    "3 days" sets a watermark, which bounds the state and ignores older requests.
+    No request is ever too late, so Spark's state store keeps every id.
     """
-    # Watermarks need a zoned time. Going through the epoch keeps the session's zone out of it.
+    # Windows need a zoned time. Going through the epoch keeps the session's zone out of it.
     payments = requests.where(F.col("call_type") == AUTH_CALL).select(
         "request_id", "origin", "token", "amount", F.timestamp_micros(epoch_micros("requested_at")).alias("event_time")
     )
-    if lateness:
-        payments = payments.withWatermark("event_time", lateness)
     measures = {
         "request_count": F.count("*"),
         "tokenless_count": F.count_if(F.col("token").isNull()),
@@ -77,14 +75,13 @@ def stream_card_bursts(warehouse: Warehouse, requests: DataFrame, every: str | N
         tables = batch.tables
         attempts = payment_requests(arrived).select("request_id", "requested_at", "card_id", "token", "amount")
         new = materialize(tables.unseen(attempts.dropna(subset="card_id"), "request_id", SESSION_REQUESTS))
-        known = None
-        if tables.has(CARD_SESSIONS):
-            known = tables.read(CARD_SESSIONS).transform(prefilter_by(new.select("card_id")))
+        by_card = prefilter_by(new.select("card_id"))
+        known = by_card(tables.read(CARD_SESSIONS)) if tables.has(CARD_SESSIONS) else None
         changes = materialize(extend_sessions(new, known))
         extended, members = changes.where(~F.col("absorbed")), new
         if tables.has(SESSION_REQUESTS):
             ends = extended.select(F.explode(F.array("first_at", "last_at")).alias("end"))
-            members = new.unionByName(tables.read(SESSION_REQUESTS, days_around(ends, "end")))
+            members = new.unionByName(by_card(tables.read(SESSION_REQUESTS, days_around(ends, "end"))))
         bursts = measure_sessions(extended, members).where(F.col("request_count") >= MIN_BURST_REQUESTS)
 
         batch.append(SESSION_REQUESTS, new, dated_by="requested_at")
@@ -100,46 +97,63 @@ def stream_abandoned_tokens(
     tokens: DataFrame,
     requests: DataFrame,
     every: str | None = None,
-    delay: timedelta = TERMINAL_DELAY,
+    delay: timedelta = USUAL_DELAY,
 ) -> StreamingQuery:
     """Report unused tokens that expired without a payment attempt.
 
-    Either feed may run ahead, and each may be out of order by ``delay``. A token waits until the request
-    feed has passed its expiry, and an attempt is kept only while its token might still arrive.
+    Either feed may run ahead. A token is judged once the request feed is ``delay`` past its expiry. Every attempt
+    is kept, and one that comes later still takes the report back and logs that in ``withdrawn_token_reports``.
+    So ``delay`` trades early reports against corrections, and never changes the final result.
     """
-    issued = tokens.select(*_REPORTED, "used", epoch_micros("requested_at").alias("issued_at"))
-    called = requests.select("token", "call_type", epoch_micros("requested_at").alias("called_at"))
-    expiry, slack = epoch_micros("expires_at"), delay // MICROSECOND
+    issued = tokens.where(~F.col("used")).select("token", "card_id", "expected_amount", "requested_at", "expires_at")
+    called = requests.select("token", "call_type", F.col("requested_at").alias("called_at"))
 
     def match(batch: Batch, arrived: DataFrame) -> None:
-        waiting = arrived.where(~F.col("used")).select(*_REPORTED, "issued_at")
+        new_tokens = arrived.dropna(subset="expires_at").select(*issued.columns)
         attempts = arrived.where(F.col("call_type") == AUTH_CALL).select("token", "called_at").dropna()
-        if batch.tables.has(WAITING_TOKENS):
-            waiting = waiting.unionByName(batch.tables.read(WAITING_TOKENS))
-            attempts = attempts.unionByName(batch.tables.read(EARLY_ATTEMPTS))
-        presented = attempts.join(waiting, "token").where(F.col("called_at").between(F.col("issued_at"), expiry))
-        waiting = materialize(waiting.join(presented.select("token").distinct(), "token", "left_anti"))
-
-        last_issued, last_called = arrived.agg(F.max("issued_at"), F.max("called_at")).first()
-        is_over = _has_passed(batch, "abandoned_tokens.last_called", last_called, expiry + slack)
-        is_stale = _has_passed(batch, "abandoned_tokens.last_issued", last_issued, F.col("called_at") + slack)
-        batch.append(ABANDONED_TOKENS, waiting.where(is_over).select(*_REPORTED))
-        batch.replace(WAITING_TOKENS, waiting.where(~is_over))
-        batch.replace(EARLY_ATTEMPTS, attempts.where(~is_stale))
+        first_call, last_call = arrived.agg(F.min(epoch_micros("called_at")), F.max(epoch_micros("called_at"))).first()
+        until = batch.progress.get(_JUDGED_UNTIL, _BEFORE_ALL_TIME)
+        if first_call is not None:
+            if first_call < until:
+                _withdraw_reports(batch, attempts, day_at(first_call))
+            until = max(until, last_call - delay // MICROSECOND)
+        _judge_tokens(batch, until, new_tokens, attempts)
+        batch.append(WATCHED_TOKENS, new_tokens.where(epoch_micros("expires_at") >= until), dated_by="expires_at")
+        batch.append(TOKEN_ATTEMPTS, attempts, dated_by="called_at")
 
     return start_stream("stream_abandoned_tokens", warehouse, union_all([issued, called]), match, every)
 
 
 def expire_waiting_tokens(warehouse: Warehouse) -> None:
-    """Once both feeds have ended for good, report the tokens that were still waiting."""
+    """Once both feeds have ended for good, judge the tokens that were still waiting."""
     with warehouse.batch("expire_waiting_tokens") as batch:
-        waiting = batch.tables.read(WAITING_TOKENS)
-        batch.append(ABANDONED_TOKENS, waiting.select(*_REPORTED))
-        batch.replace(WAITING_TOKENS, waiting.limit(0))
-
-
-def _has_passed(batch: Batch, clock: str, newest: int | None, time: Column) -> Column:
-    """Advance a feed's clock to its newest row, and tell whether the clock is beyond a time."""
-    if newest is not None:
-        batch.progress[clock] = max(newest, batch.progress.get(clock, newest))
-    return time < batch.progress[clock] if clock in batch.progress else F.lit(False)
+        nothing_new = (batch.tables.read(name).limit(0) for name in (WATCHED_TOKENS, TOKEN_ATTEMPTS))
+        _judge_tokens(batch, _AFTER_ALL_TIME, *nothing_new)
+
+
+def _judge_tokens(batch: Batch, until: int, new_tokens: DataFrame, new_attempts: DataFrame) -> None:
+    """Report the unpresented tokens that expired before ``until`` and weren't judged yet. Only their days are read."""
+    tables, since, expiry = batch.tables, batch.progress.get(_JUDGED_UNTIL, _BEFORE_ALL_TIME), epoch_micros("expires_at")
+    due, attempts = new_tokens.where(expiry < until), new_attempts
+    if tables.has(WATCHED_TOKENS):
+        watched = tables.read(WATCHED_TOKENS, (day_at(since), day_at(until)))
+        due = materialize(due.unionByName(watched.where((expiry >= since) & (expiry < until))))
+        ends = due.select(F.explode(F.array("requested_at", "expires_at")).alias("end"))
+        earlier = tables.read(TOKEN_ATTEMPTS, days_around(ends, "end")).transform(prefilter_by(due.select("token")))
+        attempts = attempts.unionByName(earlier)
+    batch.append(ABANDONED_TOKENS, due.join(_presented(due, attempts), "token", "left_anti"), dated_by="expires_at")
+    batch.progress[_JUDGED_UNTIL] = until
+
+
+def _withdraw_reports(batch: Batch, attempts: DataFrame, first_day: date) -> None:
+    reports = batch.tables.read(ABANDONED_TOKENS, (first_day, date.max)).transform(prefilter_by(attempts.select("token")))
+    wrong = materialize(reports.join(_presented(reports, attempts), "token"))
+    if not wrong.isEmpty():
+        batch.merge(ABANDONED_TOKENS, wrong.select(*reports.columns, F.lit(True).alias("gone")), ["token"], "gone")
+        batch.append(WITHDRAWN_REPORTS, wrong)
+
+
+def _presented(tokens: DataFrame, attempts: DataFrame) -> DataFrame:
+    """``(token, presented_at)`` for the tokens that an attempt presented while they were valid."""
+    in_time = F.col("called_at").between(F.col("requested_at"), F.col("expires_at"))
+    return join_skewed(attempts, tokens, "token").where(in_time).groupBy("token").agg(F.min("called_at").alias("presented_at"))

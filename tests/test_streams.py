@@ -109,13 +109,13 @@ def test_windows_survive_a_crash_and_count_late_but_not_redelivered_requests(war
     assert counts == {at(-5): 3, at(0): 4, at(5): 1}
 
 
-def test_a_watermark_ignores_only_requests_beyond_it(warehouse_with, feeder):
+def test_a_request_counts_however_late_it_comes(warehouse_with, feeder):
     warehouse = warehouse_with()
-    deliver = feeder(monitoring.stream_request_windows, warehouse, TERMINAL_REQUESTS, lateness="1 hour")
+    deliver = feeder(monitoring.stream_request_windows, warehouse, TERMINAL_REQUESTS)
     deliver([request(1, requested_at=at(5))])
-    deliver([request(2), request(3, requested_at=at(days=-1))])
+    deliver([request(2), request(3, requested_at=at(days=-400))])
     counts = by_key(warehouse.read(monitoring.REQUEST_WINDOWS), "window_start", "request_count")
-    assert counts == {at(-5): 1, at(0): 2, at(5): 1}
+    assert counts == {at(-5, days=-400): 1, at(days=-400): 1, at(-5): 1, at(0): 2, at(5): 1}
 
 
 def test_a_late_request_joins_two_bursts(warehouse_with, feeder):
@@ -201,7 +201,21 @@ def test_tokens_are_reported_once_the_request_feed_has_passed_them(warehouse_wit
     deliver([], [request(minute, token=text, requested_at=at(minute)) for text, minute in attempts.items()])
     assert reported() == ["too late"]
     deliver([issued("ahead of its token", 20), issued("last", 30)], [])
-    assert warehouse.read(monitoring.EARLY_ATTEMPTS).isEmpty()
+    assert reported() == ["too late"]
     monitoring.expire_waiting_tokens(warehouse)
     monitoring.expire_waiting_tokens(warehouse)
     assert reported() == ["last", "too late"]
+
+
+def test_rows_that_come_three_days_late_leave_no_wrong_report(warehouse_with, feeder):
+    warehouse = warehouse_with()
+    deliver = feeder(monitoring.stream_abandoned_tokens, warehouse, TOKENS, TERMINAL_REQUESTS)
+    later = token("later", requested_at=at(days=3), expires_at=at(10, days=3))
+    deliver([token("used"), token("unused"), later], [request(1, token="slow"), request(2, requested_at=at(days=3))])
+    assert set(by_key(warehouse.read(monitoring.ABANDONED_TOKENS), "token", "card_id")) == {"used", "unused"}
+
+    late_attempts = [request(3, token="used", requested_at=at(10)), request(4, token="unused", requested_at=at(11))]
+    deliver([token("slow")], late_attempts)
+    deliver([], late_attempts)
+    assert set(by_key(warehouse.read(monitoring.ABANDONED_TOKENS), "token", "card_id")) == {"unused"}
+    assert by_key(warehouse.read(monitoring.WITHDRAWN_REPORTS), "token", "presented_at") == {"used": at(10)}
