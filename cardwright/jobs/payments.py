@@ -42,10 +42,15 @@ def ledger_around(tables: Tables, requests: DataFrame) -> DataFrame:
     return tables.read(LEDGER, days_around(requests, "requested_at", DUPLICATE_WINDOW))
 
 
+def unanswered(tables: Tables, requests: DataFrame, *other_logs: str) -> DataFrame:
+    """The distinct payment requests that no job has answered. A replayed retry has a response but no decision."""
+    return payment_requests(tables.unseen(requests, "request_id", DECISIONS, RESPONSES, *other_logs))
+
+
 def authorize_payments(warehouse: Warehouse, requests: DataFrame) -> None:
-    """Decide the payment requests that have no decision yet, in call order, and post the approved ones."""
+    """Decide the payment requests that have no answer yet, in call order, and post the approved ones."""
     with warehouse.batch("authorize_payments") as batch:
-        decide_and_post(batch, batch.tables.unseen(payment_requests(requests), "request_id", DECISIONS))
+        decide_and_post(batch, materialize(unanswered(batch.tables, requests)))
 
 
 def decide_and_post(batch: Batch, requests: DataFrame, balances: DataFrame | None = None) -> DataFrame:
@@ -75,9 +80,8 @@ def process_payments(warehouse: Warehouse, requests: DataFrame) -> None:
 
 def answer_attempts(batch: Batch, requests: DataFrame, balances: DataFrame | None = None) -> DataFrame:
     """Add a response to every unanswered attempt to a batch, and return the decisions behind them."""
-    unanswered = batch.tables.unseen(payment_requests(requests), "request_id", RESPONSES, DECISIONS)
     presented = batch.tables.read(TOKENS).transform(prefilter_by(requests.select("token")))
-    attempts = materialize(tokens.claim_tokens(unanswered, presented))
+    attempts = materialize(tokens.claim_tokens(unanswered(batch.tables, requests), presented))
     decisions = decide_and_post(batch, attempts.where(F.col("outcome") == tokens.DECIDED), balances)
     batch.merge(TOKENS, tokens.used_tokens(decisions))
     batch.append(RESPONSES, tokens.responses(attempts, decisions))
@@ -93,8 +97,8 @@ def issue_tokens(warehouse: Warehouse, requests: DataFrame) -> None:
     secret = warehouse.spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
     warehouse.spark.conf.set(SECRET_SETTING, secret)
     with warehouse.batch("issue_tokens") as batch:
-        unanswered = batch.tables.unseen(calls(requests, TOKEN_CALL), "request_id", TOKEN_REQUESTS)
-        answers = materialize(tokens.issue_tokens(unanswered, batch.tables.read(CARDS), secret))
+        waiting = batch.tables.unseen(calls(requests, TOKEN_CALL), "request_id", TOKEN_REQUESTS)
+        answers = materialize(tokens.issue_tokens(waiting, batch.tables.read(CARDS), secret))
         batch.append(TOKEN_REQUESTS, answers)
         batch.append(TOKENS, with_defaults(answers.where("issued"), TOKENS, now=F.col("requested_at")))
 

@@ -11,6 +11,7 @@ from cardwright.functions.rules import first_that_applies, holds, is_active
 from cardwright.functions.times import interval
 from cardwright.operators.feeds import REQUEST_ORDER
 from cardwright.plans.basics import join_skewed, latest
+from cardwright.session import secret_literal
 
 TOKEN_LIFETIME = timedelta(minutes=10)
 RESULT_COLUMNS = ["result_approved", "result_code", "result_reason", "result_transaction_id"]
@@ -29,7 +30,7 @@ def issue_tokens(requests: DataFrame, cards: DataFrame, secret: str) -> DataFram
     The token is a hash of the request id under ``secret``, so a retried task arrives at the same one,
     while nobody without the secret can. Other requests get a ``refusal``.
     """
-    digest = F.sha2(F.concat_ws(":", F.lit(f"token-secret:{secret}"), "request_id"), 256)
+    digest = F.sha2(F.concat_ws(":", secret_literal(requests.sparkSession, secret), "request_id"), 256)
     as_uuid = F.regexp_replace(digest, "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-4$3-a$4-$5")
     refusal = first_that_applies(UNKNOWN_CARD=F.col("status").isNull(), CARD_NOT_ACTIVE=~is_active())
     issued = refusal.isNull()

@@ -7,7 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from cardwright.errors import ConfigurationError
 
@@ -29,14 +30,15 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Keeps the secret behind retry tokens out of logged plans.
-    "spark.sql.redaction.string.regex": r"token-secret:\S+",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_REDACTION_SETTING = "spark.sql.redaction.string.regex"
+_SECRET_PATTERN = "token-secret:[0-9a-f]*"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, that of ``spark-submit`` applies. ``settings`` override all."""
@@ -53,6 +55,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def secret_literal(spark: SparkSession, secret: str) -> Column:
+    """A secret as a constant that no printed or logged plan shows. A pattern that the user has set stays in force."""
+    pattern = spark.conf.get(_REDACTION_SETTING, None) or spark.conf.get("spark.redaction.string.regex", None)
+    if _SECRET_PATTERN not in (pattern or ""):
+        spark.conf.set(_REDACTION_SETTING, f"{_SECRET_PATTERN}|(?:{pattern})" if pattern else _SECRET_PATTERN)
+    return F.lit(f"token-secret:{secret.encode().hex()}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives them: ``spark.checkpoint.dir``.
 

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwright.functions.rules import holds
 from cardwright.jobs.closing import live_balances
-from cardwright.jobs.payments import DECISIONS, answer_attempts, decide_and_post
+from cardwright.jobs.payments import answer_attempts, decide_and_post, unanswered
 from cardwright.model.tables import ACCOUNTS, LEDGER, STATEMENTS
 from cardwright.operators.authorization import credit_terms, terms_after
-from cardwright.operators.feeds import REQUEST_ORDER, payment_requests
+from cardwright.operators.feeds import REQUEST_ORDER
 from cardwright.plans.basics import materialize
 from cardwright.sources.warehouse import Batch, Warehouse
 from cardwright.streaming.runner import Carried, start_stream
@@ -36,7 +36,7 @@ def stream_authorize(warehouse: Warehouse, requests: DataFrame, every: str | Non
 
     def decide(batch: Batch, arrived: DataFrame) -> None:
         tables, position = batch.tables, F.struct(*REQUEST_ORDER)
-        pending = materialize(tables.unseen(payment_requests(arrived), "request_id", DECISIONS, LATE_REQUESTS))
+        pending = materialize(unanswered(tables, arrived, LATE_REQUESTS))
         positions = pending.select(position.alias("position"))
         is_late = F.lit(False)
         if tables.has(LAST_DECIDED):
