@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,33 +25,46 @@ CARD_REQUEST_EVENTS = "card_request_events"
 CARD_REVIEW_EVENTS = "card_review_events"
 
 
-def replay_edits(tables: Tables, entity: Entity, events: DataFrame, in_use: DataFrame | None = None) -> DataFrame:
-    """Replay the updates and deletes of an entity that were neither applied nor refused before.
+def replay_edits(
+    tables: Tables,
+    entity: Entity,
+    events: DataFrame,
+    in_use: DataFrame | None = None,
+    kinds: Sequence[str] = changes.EDITS,
+) -> DataFrame:
+    """Replay the events of some kinds on an entity that were neither applied nor refused before.
 
     ``in_use`` spares the search for referenced keys where they are already known.
     """
-    pending = tables.unseen(changes.edits(events, entity), "event_id", entity.history, REFUSED_CHANGES)
+    pending = tables.unseen(changes.changes_of(events, entity, kinds), "event_id", entity.history, REFUSED_CHANGES)
     if in_use is None:
-        doomed = events.where(F.col("event_type") == f"{entity.name}_DELETE").select(entity.key)
-        in_use = reference_counts(entity, tables.read, prefilter_by(doomed))
-    return changes.replay(entity, tables.read(entity.table), pending, in_use)
+        doomed = events.where((F.col("event_type") == f"{entity.name}_DELETE") & F.lit("DELETE" in kinds))
+        in_use = reference_counts(entity, tables.read, prefilter_by(doomed.select(entity.key)))
+    images = tables.read(entity.history) if tables.has(entity.history) else None
+    return changes.replay(entity, tables.read(entity.table), pending, in_use, images)
+
+
+def apply_office_changes(warehouse: Warehouse, events: DataFrame, entities: Sequence[Entity] = ENTITIES) -> None:
+    """Apply updates, deletes and closures in one time order, and refuse events that newer ones have overtaken.
+
+    New state, before-images and refusals are published as one.
+    """
+    _apply(warehouse, "apply_office_changes", events, entities, changes.EDITS + changes.CLOSURES)
 
 
 def apply_changes(warehouse: Warehouse, events: DataFrame, entities: Sequence[Entity] = ENTITIES) -> None:
-    """Apply updates and deletes. New state, before-images and refusals are published as one."""
-    with warehouse.batch("apply_changes") as batch:
-        record_changes(batch, entities, partial(replay_edits, batch.tables, events=events))
+    """Apply only the updates and deletes."""
+    _apply(warehouse, "apply_changes", events, entities, changes.EDITS)
 
 
 def deactivate(warehouse: Warehouse, events: DataFrame) -> None:
-    """Close persons, accounts and cards by status. Nothing is deleted and no closure spreads."""
-    with warehouse.batch("deactivate") as batch:
+    """Apply only the closures of persons, accounts and cards. Nothing is deleted and no closure spreads."""
+    _apply(warehouse, "deactivate", events, CLOSABLE, changes.CLOSURES)
 
-        def replay_closures(entity: Entity) -> DataFrame:
-            pending = batch.tables.unseen(changes.closures(events, entity), "event_id", entity.history, REFUSED_CHANGES)
-            return changes.replay(entity, batch.tables.read(entity.table), pending)
 
-        record_changes(batch, CLOSABLE, replay_closures)
+def _apply(warehouse: Warehouse, job: str, events: DataFrame, entities: Sequence[Entity], kinds: Sequence[str]) -> None:
+    with warehouse.batch(job) as batch:
+        record_changes(batch, entities, partial(replay_edits, batch.tables, events=events, kinds=kinds))
 
 
 def merge_accounts(warehouse: Warehouse, events: DataFrame, lines: DataFrame) -> None:
@@ -76,6 +90,18 @@ def publish_versions(warehouse: Warehouse, entity: Entity) -> None:
         batch.replace(entity.versions, history.versions(entity, current, images))
 
 
+def extract_as_of(warehouse: Warehouse, as_of: datetime, output_dir: str) -> None:
+    """Publish persons, accounts, cards and the ledger as they stood at a past time, in a folder of their own.
+
+    The four tables appear there together, and a rerun replaces them. The warehouse itself doesn't change.
+    """
+    tables = warehouse.tables()
+    with Warehouse(warehouse.spark, output_dir).batch("extract_as_of") as batch:
+        for entity in ENTITIES:
+            images = tables.read(entity.history) if tables.has(entity.history) else None
+            batch.replace(entity.past, history.table_as_of(entity, tables.read(entity.table), images, as_of))
+
+
 def apply_blocks(warehouse: Warehouse, events: DataFrame) -> None:
     """Open and lift card blocks, and log every event with the reason if it was refused."""
     with warehouse.batch("apply_blocks") as batch:

@@ -30,6 +30,11 @@ class Entity:
         """The name of the table of versions with validity intervals."""
         return f"{self.name.lower()}_versions"
 
+    @property
+    def past(self) -> str:
+        """The name of the table of rows as they stood at some past time."""
+        return f"{self.table.name}_as_of"
+
     @property
     def new_values(self) -> str:
         """The event column that holds the values of an update."""

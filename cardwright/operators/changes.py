@@ -1,21 +1,24 @@
 """Applying back-office changes to an entity while keeping the before-image of each.
 
-A *change* has ``event_id``, ``occurred_at``, ``actor``, the entity's key, an ``operation`` (U or D), a
-struct ``new`` of the columns that an update overwrites, and a flag ``incomplete``. Because every update
-of a batch overwrites the same columns, a row's state at any point is the stored row overlaid with one
-earlier update, and the whole batch is replayed in a single ordered pass.
+A *change* has ``event_id``, ``occurred_at``, ``actor``, the entity's key, an ``operation`` (U or D) and a
+``flaw`` that refuses it whatever the row's state. An update holds the columns that it overwrites in the struct
+``new``, and a closure holds its own in ``closing``. All updates overwrite the same columns, and so do all
+closures. A row's state at any point is therefore the stored row overlaid with at most one of each, and the whole
+batch is replayed in a single ordered pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.functions.money import balance_effect, total_where
-from cardwright.functions.rules import any_holds, first_that_applies
+from cardwright.functions.rules import any_holds, first_that_applies, holds
 from cardwright.functions.times import midnight
 from cardwright.model.codes import CLOSED_STATUSES, SYSTEM
-from cardwright.model.entities import Entity
+from cardwright.model.entities import CLOSABLE, Entity
 from cardwright.model.schema import TOTAL
 from cardwright.operators.feeds import EVENT_ORDER, events_of
 from cardwright.plans.basics import flag_matches, join_skewed, latest, prefilter_by
@@ -24,65 +27,82 @@ from cardwright.plans.ordered import accumulate, last_before, max_before
 UPDATE = "U"
 DELETE = "D"
 
+# What follows the entity's name in the type of an event that changes it.
+EDITS = ("UPDATE", "DELETE")
+CLOSURES = ("CLOSE",)
+
 
-def edits(events: DataFrame, entity: Entity) -> DataFrame:
-    """The update and delete events of an entity, as changes."""
+def changes_of(events: DataFrame, entity: Entity, kinds: Sequence[str] = EDITS) -> DataFrame:
+    """The events of some kinds on an entity, as changes. A closure sets the status and says who, when and why."""
+    is_update, is_delete, is_closure = (F.col("event_type") == f"{entity.name}_{kind}" for kind in EDITS + CLOSURES)
     given = F.col(entity.new_values)
-    is_update = F.col("event_type") == f"{entity.name}_UPDATE"
     required = (f.name for f in entity.table.fields if f.required and f.name in entity.editable)
-    return events_of(events, f"{entity.name}_UPDATE", f"{entity.name}_DELETE").select(
-        *EVENT_ORDER,
-        "actor",
-        entity.key,
-        F.when(is_update, UPDATE).otherwise(DELETE).alias("operation"),
-        _overwriting(entity, **{name: given[name] for name in entity.editable}),
-        (is_update & any_holds(given[name].isNull() for name in required)).alias("incomplete"),
+    flaw = first_that_applies(
+        MISSING_VALUE=is_update & any_holds(given[name].isNull() for name in required),
+        BAD_STATUS=is_closure & ~holds(F.col("new_status").isin(CLOSED_STATUSES)),
     )
-
-
-def closures(events: DataFrame, entity: Entity) -> DataFrame:
-    """The close events of an entity, as updates that set its status and say who closed it, when and why."""
-    closing = events_of(events, f"{entity.name}_CLOSE").where(F.col("new_status").isin(CLOSED_STATUSES))
-    new = _overwriting(
+    closing = _overwriting(
         entity,
         status=F.col("new_status"),
         deactivated_by=F.col("actor"),
         deactivated_at=F.col("occurred_at"),
         deactivation_reason=F.col("reason"),
     )
-    return closing.select(
-        *EVENT_ORDER, "actor", entity.key, F.lit(UPDATE).alias("operation"), new, F.lit(False).alias("incomplete")
+    types = (f"{entity.name}_{kind}" for kind in kinds if kind in EDITS or entity in CLOSABLE)
+    return events_of(events, *types).select(
+        *EVENT_ORDER,
+        "actor",
+        entity.key,
+        F.when(is_delete, DELETE).otherwise(UPDATE).alias("operation"),
+        F.when(is_update, _overwriting(entity, **{name: given[name] for name in entity.editable})).alias("new"),
+        F.when(is_closure, closing).alias("closing"),
+        flaw.alias("flaw"),
     )
 
 
-def replay(entity: Entity, current: DataFrame, changes: DataFrame, in_use: DataFrame | None = None) -> DataFrame:
+def replay(
+    entity: Entity, current: DataFrame, changes: DataFrame, in_use: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
     """Each change with a ``refusal``, null if it applies, and the entity's columns just before it.
 
-    ``in_use`` holds the keys that other rows refer to, which can't be deleted.
+    ``in_use`` holds the keys that other rows refer to, which can't be deleted. A change that precedes its row's
+    last entry in ``history`` is LATE: applying it would overwrite newer values and put the history out of order.
     """
-    is_delete = F.col("operation") == DELETE
+    keys = changes.select(entity.key)
+    touched, is_delete = prefilter_by(keys), F.col("operation") == DELETE
+    if history is None:
+        changes = changes.withColumn("late", F.lit(False))
+    else:
+        last = F.max(F.struct(F.col("recorded_at").alias("occurred_at"), "event_id")).alias("last_applied")
+        changes = join_skewed(changes, touched(history).groupBy(entity.key).agg(last), entity.key, "left")
+        changes = changes.withColumn("late", holds(F.struct(*EVENT_ORDER) < F.col("last_applied")))
+
+    sound = ~F.col("late") & F.col("flaw").isNull()
     ordered = accumulate(
         changes,
         [entity.key],
         EVENT_ORDER,
-        previous=last_before(F.when(~is_delete & ~F.col("incomplete"), F.col("new"))),
-        follows_delete=max_before(is_delete),
+        sizes_from=keys,
+        last_new=last_before(F.when(sound, F.col("new"))),
+        last_closing=last_before(F.when(sound, F.col("closing"))),
+        closed_since=last_before(F.when(sound & ~is_delete, F.col("closing").isNotNull())),
+        follows_delete=max_before(sound & is_delete),
     )
-    touched = prefilter_by(changes.select(entity.key))
     found = join_skewed(ordered, touched(current).withColumn("exists", F.lit(True)), entity.key, "left")
-    if in_use is None:
-        found = found.withColumn("in_use", F.lit(False))
-    else:
-        found = flag_matches(found, touched(in_use).select(entity.key), "in_use")
-
-    refusal = first_that_applies(
-        NOT_FOUND=F.col("exists").isNull(),
-        ALREADY_DELETED=F.col("follows_delete") & ~F.col("in_use"),
-        MISSING_VALUE=F.col("incomplete"),
-        IN_USE=is_delete & F.col("in_use"),
+    found = flag_matches(found, touched(in_use).select(entity.key), "in_use")
+    before = _overlay(_overlay(_overlay(found, "last_closing"), "last_new"), "last_closing", F.col("closed_since"))
+
+    refusal = F.coalesce(
+        first_that_applies(
+            LATE=F.col("late"),
+            NOT_FOUND=F.col("exists").isNull(),
+            ALREADY_DELETED=F.col("follows_delete") & ~F.col("in_use"),
+            IN_USE=is_delete & F.col("in_use"),
+        ),
+        "flaw",
     )
-    event = [*EVENT_ORDER, "actor", "operation", "new", refusal.alias("refusal")]
-    return found.select(*event, *_overlaid(entity, found, "previous", F.col("previous").isNotNull()))
+    event = [*EVENT_ORDER, "actor", "operation", "new", "closing", refusal.alias("refusal")]
+    return before.select(*event, *entity.table.columns)
 
 
 def applied(replayed: DataFrame) -> DataFrame:
@@ -117,8 +137,8 @@ def before_images(entity: Entity, replayed: DataFrame) -> DataFrame:
 def final_rows(entity: Entity, replayed: DataFrame) -> DataFrame:
     """The rows that changed, as the last change left them, with a flag ``deleted``."""
     last = latest(applied(replayed), entity.key, EVENT_ORDER)
-    deleted = F.col("operation") == DELETE
-    return last.select(*_overlaid(entity, last, "new", ~deleted), deleted.alias("deleted"))
+    deleted = (F.col("operation") == DELETE).alias("deleted")
+    return _overlay(_overlay(last, "new"), "closing").select(*entity.table.columns, deleted)
 
 
 def correction_impact(replayed: DataFrame, balances: DataFrame) -> DataFrame:
@@ -153,16 +173,13 @@ def correction_impact(replayed: DataFrame, balances: DataFrame) -> DataFrame:
 
 
 def _overwriting(entity: Entity, **values: Column) -> Column:
-    """The struct ``new``: the values and the stamp of the change, as far as the table has those columns."""
+    """A struct of the values and the stamp of a change, as far as the table has those columns."""
     stamped = {**values, "updated_by": F.col("actor"), "updated_at": F.col("occurred_at")}
-    kept = (value.alias(name) for name, value in stamped.items() if name in entity.table.columns)
-    return F.struct(*kept).alias("new")
+    return F.struct(*(value.alias(name) for name, value in stamped.items() if name in entity.table.columns))
 
 
-def _overlaid(entity: Entity, rows: DataFrame, struct: str, applies: Column) -> list[Column]:
-    """The entity's columns, with those in a struct taken from there where ``applies`` holds."""
-    overwritten = rows.schema[struct].dataType.names
-    return [
-        F.when(applies, F.col(struct)[name]).otherwise(F.col(name)).alias(name) if name in overwritten else F.col(name)
-        for name in entity.table.columns
-    ]
+def _overlay(rows: DataFrame, struct: str, applies: Column | None = None) -> DataFrame:
+    """Overwrite columns with a struct's fields of the same name where ``applies``, by default where it isn't null."""
+    values, names = F.col(struct), rows.schema[struct].dataType.names
+    applies = values.isNotNull() if applies is None else applies
+    return rows.withColumns({name: F.when(applies, values[name]).otherwise(F.col(name)) for name in names})

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.functions.rules import holds
-from cardwright.functions.times import epoch_micros
+from cardwright.functions.times import epoch_micros, instant
 from cardwright.model.codes import SYSTEM
 from cardwright.model.entities import Entity
 from cardwright.operators.changes import DELETE, UPDATE
@@ -43,6 +44,20 @@ def state_as_of(
     return walked.where("_is_probe").select(*probes.columns, F.when(existed, F.col("state")).alias("state"))
 
 
+def table_as_of(entity: Entity, current: DataFrame, history: DataFrame | None, time: datetime) -> DataFrame:
+    """The rows that existed at a time, in the columns that their history keeps, and each one's ``later_changes``.
+
+    A row that was changed or deleted afterwards is its first later image. Any other is still as it was.
+    """
+    rows = current.select(*entity.image_columns, F.lit(0).cast("long").alias("later_changes"))
+    if history is not None:
+        first_image = F.min_by(F.struct(*entity.image_columns), F.struct(*HISTORY_ORDER))
+        later = history.where(F.col("recorded_at") > instant(time))
+        changed = later.groupBy(entity.key).agg(first_image.alias("image"), F.count("*").alias("later_changes"))
+        rows = rows.join(later, entity.key, "left_anti").unionByName(changed.select("image.*", "later_changes"))
+    return rows.where(F.col("created_at") <= instant(time))
+
+
 def versions(entity: Entity, current: DataFrame, history: DataFrame) -> DataFrame:
     """Every version of every row, numbered from 1, with gapless ``valid_from`` and ``valid_to``."""
     chained = accumulate(

@@ -7,6 +7,14 @@ RUN_DATE = RUN_TIME.date()
 FIRST_DAY = date(2024, 1, 1)
 FINAL_DAY = date(2024, 6, 30)
 
+# The name and the amount by which a reader recognizes a row of each entity.
+HIGHLIGHTS = {
+    "PERSON": ("first_surname", "NULL"),
+    "ACCOUNT": ("account_number", "credit_limit"),
+    "CARD": ("cardholder_name", "NULL"),
+    "TRANSACTION": ("merchant_name", "amount"),
+}
+
 SIGNED_AMOUNT_SQL = """
 if(status = 'ACT', amount, 0) * coalesce(MAP {'PUR': 1, 'WIT': 1, 'PAY': -1, 'REV': -1}[transaction_type], 0)"""
 

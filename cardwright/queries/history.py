@@ -40,7 +40,7 @@ def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # For the SQL: the values that an update of each entity must bring.
-_MUST_BRING = {
+MUST_BRING = {
     "PERSON": "first_name first_surname birth_date gender status",
     "ACCOUNT": "account_type currency status",
     "CARD": "cardholder_name expiry_month expiry_year is_additional status",
@@ -51,7 +51,7 @@ _MUST_BRING = {
 def steps_sql(entity: Entity) -> str:
     """SQL for two named queries: the ``applied`` events, numbered per row, and the ``states`` after each."""
     name, key, new = entity.name, entity.key, entity.new_values
-    complete = " AND ".join(f"{new}.{column} IS NOT NULL" for column in _MUST_BRING[name].split())
+    complete = " AND ".join(f"{new}.{column} IS NOT NULL" for column in MUST_BRING[name].split())
     overwritten = [f"e.given.{column} AS {column}" for column in entity.editable]
     if entity != TRANSACTION:
         overwritten += ["e.actor AS updated_by", "e.occurred_at AS updated_at"]

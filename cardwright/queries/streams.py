@@ -15,7 +15,7 @@ from cardwright.model.schema import Table
 from cardwright.model.tables import INTAKE_LINES, LEDGER, OFFICE_EVENTS, TERMINAL_REQUESTS, TOKENS
 from cardwright.plans.basics import union_all
 from cardwright.queries.balances import ACTIVITY_SINCE_CUTOFF_SQL, REALTIME_BALANCE_SQL
-from cardwright.queries.common import CHANNEL_SQL, PAYMENT_REQUESTS_SQL
+from cardwright.queries.common import CHANNEL_SQL, HIGHLIGHTS, PAYMENT_REQUESTS_SQL
 from cardwright.queries.disputes import TWIN_PAIRS_SQL
 from cardwright.queries.history import before_images_sql
 from cardwright.queries.loading import JUDGED_LINES_SQL
@@ -23,14 +23,6 @@ from cardwright.sources.warehouse import Warehouse, trial_warehouse
 from cardwright.streaming import history, ledger, monitoring, payments
 from cardwright.streaming.replay import Recording, replay
 
-# The name and the amount by which a reader recognizes each entity's before-image.
-_HIGHLIGHTS = {
-    "PERSON": ("first_surname", "NULL"),
-    "ACCOUNT": ("account_number", "credit_limit"),
-    "CARD": ("cardholder_name", "NULL"),
-    "TRANSACTION": ("merchant_name", "amount"),
-}
-
 
 def stream_authorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions on a live feed of payment requests, with balances carried from batch to batch."""
@@ -62,7 +54,7 @@ def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _image_line(entity: Entity) -> list[str]:
-    name, amount = _HIGHLIGHTS[entity.name]
+    name, amount = HIGHLIGHTS[entity.name]
     return [
         "event_id",
         f"'{entity.name}' AS entity",

@@ -27,7 +27,10 @@ KEYS_IN_USE = Carried("keys_in_use", _keys_in_use, [table for entity in ENTITIES
 
 
 def stream_history(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Apply updates and deletes to persons, accounts, cards and the ledger as their events arrive."""
+    """Apply updates and deletes to persons, accounts, cards and the ledger as their events arrive.
+
+    An event that arrives after a newer one was applied to its row is refused as LATE.
+    """
 
     def apply(batch: Batch, arrived: DataFrame) -> None:
         def replay(entity: Entity) -> DataFrame:

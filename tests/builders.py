@@ -101,6 +101,11 @@ def event(event_id, event_type, **values):
     return {"event_id": event_id, "occurred_at": at(event_id), "event_type": event_type, "actor": "clerk", **values}
 
 
+def new_limit(event_id, account_id, limit, status="ACT", **values):
+    terms = {"account_type": "CRD", "currency": "USD", "credit_limit": limit and Decimal(limit), "status": status}
+    return event(event_id, "ACCOUNT_UPDATE", account_id=account_id, new_account=terms, **values)
+
+
 def line(line_id, target_table, record, **values):
     """An intake line. ``record`` is the record's fields, or its raw text."""
     delivery = {"line_id": line_id, "file_name": "file-1", "received_at": NOON, "target_table": target_table}
@@ -148,6 +153,13 @@ def by_key(frame, key, *columns):
     return found
 
 
+def tuples(frame, *columns):
+    """A result, or some of its columns, as a set of tuples. No row may repeat."""
+    found = [tuple(row.values()) for row in rows_of(frame.select(*columns or "*"))]
+    assert len(set(found)) == len(found), "a row repeats"
+    return set(found)
+
+
 def bag(rows):
     """Rows in a form that compares regardless of order, with floats cut to nine digits."""
     return Counter(tuple(f"{v:.9g}" if isinstance(v, float) else repr(v) for v in row.values()) for row in rows)

@@ -1,6 +1,5 @@
 """Audited changes, blocks, card issuance and reversals over several runs."""
 
-from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,12 +10,7 @@ from cardwright.model.entities import ACCOUNT, CARD, TRANSACTION
 from cardwright.model.tables import ACCOUNTS, CARD_BLOCKS, CARDS, LEDGER, OFFICE_EVENTS
 from cardwright.queries import disputes, history
 from cardwright.sources.warehouse import trial_warehouse
-from tests.builders import account, at, bag, by_key, card, event, one_card, posting, rows_of
-
-
-def _new_limit(event_id, account_id, limit, status="ACT"):
-    terms = {"account_type": "CRD", "currency": "USD", "credit_limit": Decimal(limit), "status": status}
-    return event(event_id, "ACCOUNT_UPDATE", account_id=account_id, new_account=terms)
+from tests.builders import account, at, bag, by_key, card, event, new_limit, one_card, posting, rows_of
 
 
 def test_every_applied_change_is_logged_and_every_other_is_explained(warehouse_with):
@@ -24,14 +18,14 @@ def test_every_applied_change_is_logged_and_every_other_is_explained(warehouse_w
         accounts=[account(1, 100), account(2, 100)],
         cards=[card(1, account_id=2)],
         office_events=[
-            _new_limit(1, 1, 200),
-            _new_limit(2, 1, 200),
+            new_limit(1, 1, 200),
+            new_limit(2, 1, 200),
             event(3, "ACCOUNT_DELETE", account_id=1),
-            _new_limit(4, 1, 300),
+            new_limit(4, 1, 300),
             event(5, "ACCOUNT_DELETE", account_id=2),
-            _new_limit(6, 2, 400),
-            _new_limit(7, 2, 500, status=None),
-            _new_limit(8, 9, 600),
+            new_limit(6, 2, 400),
+            new_limit(7, 2, 500, status=None),
+            new_limit(8, 9, 600),
         ],
     )
     back_office.apply_changes(warehouse, warehouse.read(OFFICE_EVENTS), [ACCOUNT])
@@ -43,6 +37,36 @@ def test_every_applied_change_is_logged_and_every_other_is_explained(warehouse_w
     assert refusals == {4: "ALREADY_DELETED", 5: "IN_USE", 7: "MISSING_VALUE", 8: "NOT_FOUND"}
 
 
+def test_a_late_event_overwrites_nothing_and_keeps_the_versions_in_order(warehouse_with):
+    events = [
+        new_limit(1, 1, 2000),
+        new_limit(5, 1, 3000),
+        event(2, "ACCOUNT_DELETE", account_id=1),
+        new_limit(4, 1, 3500, occurred_at=at(5)),
+        new_limit(6, 1, 4000, occurred_at=at(5)),
+    ]
+    warehouse = warehouse_with(accounts=[account(1, 1000)], office_events=events)
+    for delivered in ("event_id = 5", "true"):
+        back_office.apply_changes(warehouse, warehouse.read(OFFICE_EVENTS).where(delivered), [ACCOUNT])
+    back_office.publish_versions(warehouse, ACCOUNT)
+
+    assert by_key(warehouse.read(ACCOUNTS), "account_id", "credit_limit") == {1: 4000}
+    assert by_key(warehouse.read(back_office.REFUSED_CHANGES), "event_id", "refusal") == dict.fromkeys([1, 2, 4], "LATE")
+    assert by_key(warehouse.read(ACCOUNT.versions), "version_no", "credit_limit") == {1: 1000, 2: 3000, 3: 4000}
+
+
+def test_an_earlier_update_does_not_reopen_a_closed_account(warehouse_with):
+    events = [new_limit(1, 1, 2000), event(2, "ACCOUNT_CLOSE", account_id=1, new_status="CAN")]
+    apart, together = (warehouse_with(accounts=[account(1, 1000)], office_events=events) for _ in range(2))
+    back_office.deactivate(apart, apart.read(OFFICE_EVENTS))
+    back_office.apply_changes(apart, apart.read(OFFICE_EVENTS), [ACCOUNT])
+    back_office.apply_office_changes(together, together.read(OFFICE_EVENTS), [ACCOUNT])
+
+    assert by_key(apart.read(ACCOUNTS), "account_id", "status", "credit_limit") == {1: ("CAN", 1000)}
+    assert by_key(apart.read(back_office.REFUSED_CHANGES), "event_id", "refusal") == {1: "LATE"}
+    assert by_key(together.read(ACCOUNTS), "account_id", "status", "credit_limit") == {1: ("CAN", 2000)}
+
+
 def test_an_account_can_be_deleted_in_a_run_after_its_last_card(warehouse_with):
     deletes = [event(1, "CARD_DELETE", card_id=1), event(2, "ACCOUNT_DELETE", account_id=1)]
     warehouse = warehouse_with(**one_card(), office_events=deletes)

@@ -44,6 +44,7 @@ def cut_power(monkeypatch, after_publications):
         (payments.mark_tokens, [TERMINAL_REQUESTS]),
         (payments.post_reversals, [OFFICE_EVENTS]),
         (payments.log_duplicates, []),
+        (back_office.apply_office_changes, [OFFICE_EVENTS]),
         (back_office.deactivate, [OFFICE_EVENTS]),
         (back_office.merge_accounts, [OFFICE_EVENTS, INTAKE_LINES]),
         (back_office.apply_blocks, [OFFICE_EVENTS]),

@@ -6,7 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardwright.jobs import loading
+from cardwright.jobs import back_office, loading
 from cardwright.jobs.payments import DECISIONS, RESPONSES
 from cardwright.model.entities import ACCOUNT, CARD
 from cardwright.model.tables import INTAKE_LINES, LEDGER, OFFICE_EVENTS, TERMINAL_REQUESTS, TOKENS
@@ -14,7 +14,19 @@ from cardwright.queries import streams
 from cardwright.sources.files import Folder
 from cardwright.streaming import history, ledger, monitoring, payments
 from cardwright.streaming.runner import read_feed
-from tests.builders import at, by_key, clearing_line, event, one_card, posting, request, rows_of, token, write_rows
+from tests.builders import (
+    at,
+    by_key,
+    clearing_line,
+    event,
+    new_limit,
+    one_card,
+    posting,
+    request,
+    rows_of,
+    token,
+    write_rows,
+)
 from tests.one_by_one import Bank
 
 
@@ -186,6 +198,16 @@ def test_a_streamed_delete_frees_no_parent_and_is_logged_once(warehouse_with, fe
     assert warehouse.read(ACCOUNT.history).isEmpty()
 
 
+def test_a_streamed_event_that_comes_after_a_newer_one_is_refused(warehouse_with, feeder):
+    warehouse = warehouse_with(**one_card(1000))
+    deliver = feeder(history.stream_history, warehouse, OFFICE_EVENTS)
+    deliver([new_limit(2, 1, 3000)])
+    deliver([new_limit(1, 1, 2000)])
+    back_office.publish_versions(warehouse, ACCOUNT)
+    assert by_key(warehouse.read(ACCOUNT.versions), "version_no", "credit_limit") == {1: 1000, 2: 3000}
+    assert by_key(warehouse.read(back_office.REFUSED_CHANGES), "event_id", "refusal") == {1: "LATE"}
+
+
 def test_tokens_are_reported_once_the_request_feed_has_passed_them(warehouse_with, feeder):
     def issued(text, minute):
         return token(text, requested_at=at(minute), expires_at=at(minute + 10))
