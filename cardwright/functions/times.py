@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
+DAY_MICROS = timedelta(days=1) // MICROSECOND
+
+# A first and a last day, both included. Without a last day, the range has no end.
+DayRange = tuple[date, date | None]
 
 
 def instant(value: datetime) -> Column:
@@ -72,7 +76,7 @@ def from_epoch_micros(micros: Column) -> Column:
 
 def day_at(micros: int) -> date:
     """The day that holds a number of microseconds since the epoch, or the nearest one that a date can name."""
-    ordinal = EPOCH.toordinal() + micros // (timedelta(days=1) // MICROSECOND)
+    ordinal = EPOCH.toordinal() + micros // DAY_MICROS
     return date.fromordinal(min(max(ordinal, 1), date.max.toordinal()))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ from cardwright.sources.warehouse import Warehouse
 SNAPSHOT = "balance_snapshot"
 RISK_REPORT = "credit_risk_report"
 CLOSED_CYCLES = "closed_cycles"
+RESTATED_STATEMENTS = "restated_statements"
 
 
 def live_balances(tables: Tables, by_account: Prefilter = keep_all) -> DataFrame:
     """The accounts with their checkpoint and current balance."""
-    return balances.realtime_balance(*(by_account(tables.read(table)) for table in (ACCOUNTS, STATEMENTS, LEDGER)))
+    accounts, closed = (by_account(tables.read(table)) for table in (ACCOUNTS, STATEMENTS))
+    return balances.realtime_balance(accounts, closed, lambda days: by_account(tables.read(LEDGER, days)))
 
 
 def close_statements(warehouse: Warehouse, run_time: datetime) -> None:
@@ -34,13 +37,21 @@ def close_statements(warehouse: Warehouse, run_time: datetime) -> None:
         accounts = tables.read(ACCOUNTS)
         if tables.has(CLOSED_CYCLES):
             accounts = accounts.join(_closed_on(tables, run_time), "account_id", "left_anti")
-        due = statements.close_statements(accounts, tables.read(STATEMENTS), tables.read(LEDGER), run_time.date())
+        read_ledger = partial(tables.read, LEDGER)
+        due = statements.close_statements(accounts, tables.read(STATEMENTS), read_ledger, run_time.date())
         numbered = batch.number(STATEMENTS, due, ["account_id", "cutoff_date"])
         batch.append(STATEMENTS, with_defaults(numbered, STATEMENTS, now=instant(run_time)))
         run_date = calendar_day(run_time.date()).alias("run_date")
         batch.append(CLOSED_CYCLES, numbered.select(run_date, "account_id", "statement_id"))
 
 
+def restate_statements(warehouse: Warehouse, output_dir: str) -> None:
+    """Publish all statements as the ledger now has them, in a folder of their own. The originals stay as they are."""
+    tables = warehouse.tables()
+    with Warehouse(warehouse.spark, output_dir).batch("restate_statements") as batch:
+        batch.replace(RESTATED_STATEMENTS, statements.restate_statements(tables.read(STATEMENTS), tables.read(LEDGER)))
+
+
 def refresh_snapshot(warehouse: Warehouse, run_time: datetime) -> None:
     """Replace the balance snapshot. Readers keep the previous one until the new one is complete and checked."""
     with warehouse.batch("refresh_snapshot") as batch:

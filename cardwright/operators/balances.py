@@ -5,20 +5,26 @@ A positive balance is owed or spent, on savings accounts too, and currencies are
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwright.functions.money import or_zero, signed_amount, usage_percent
 from cardwright.functions.rules import is_active
-from cardwright.functions.times import calendar_day, day_edge, instant, midnight
+from cardwright.functions.times import DAY_MICROS, DayRange, calendar_day, day_at, day_edge, instant, midnight
 from cardwright.model.codes import CREDIT
 from cardwright.model.schema import TOTAL
-from cardwright.plans.basics import join_skewed, union_all
+from cardwright.plans.basics import join_skewed, materialize, prefilter_by, union_all
 
 # The cutoff of an account that has no statement yet.
 NO_CUTOFF = date(1900, 1, 1)
+# The share of accounts with the oldest cutoffs whose older rows are looked up apart. It picks the plan, not the result.
+LAGGING_SHARE = 0.05
+
+# Reads the ledger rows of a range of days.
+ReadDays = Callable[[DayRange], DataFrame]
 
 
 def latest_statement(accounts: DataFrame, statements: DataFrame) -> DataFrame:
@@ -60,21 +66,37 @@ def totals_until(rows: DataFrame, daily: DataFrame, **edges: Column) -> DataFram
     return rows
 
 
-def activity_since_cutoff(ledger: DataFrame, statements: DataFrame) -> DataFrame:
-    """``(account_id, row_count, activity)`` of the active rows after 00:00 of each account's cutoff."""
-    return (
-        latest_statement(daily_totals(ledger), statements)
-        .where(F.col("edge") > midnight("cutoff_date"))
-        .groupBy("account_id")
-        .agg(F.sum("row_count").alias("row_count"), F.sum("amount").cast(TOTAL).alias("activity"))
-    )
+def unclosed_rows(checkpoints: DataFrame, read_ledger: ReadDays) -> DataFrame:
+    """The active ledger rows after 00:00 of the ``cutoff_date`` that materialized ``checkpoints`` give their account.
+
+    The days since the cutoffs of nearly all accounts are read whole. Older days are read only if some account lags
+    behind, and then the rows of all other accounts are dropped right at the scan.
+    """
+    cutoff = F.col("cutoff_date")
+    closed = F.nullif(cutoff, calendar_day(NO_CUTOFF))
+    # Python can't hold every date that Spark can.
+    bounds = (F.unix_date(day) for day in (F.min(cutoff), F.percentile_approx(closed, LAGGING_SHARE)))
+    oldest, recent = (NO_CUTOFF if day is None else day_at(day * DAY_MICROS) for day in checkpoints.agg(*bounds).first())
+
+    rows = read_ledger((recent, None))
+    if oldest < recent:
+        lagging = prefilter_by(checkpoints.where(cutoff < calendar_day(recent)).select("account_id"))
+        rows = rows.unionByName(lagging(read_ledger((oldest, recent - timedelta(days=1)))))
+    placed = join_skewed(rows.where(is_active()), checkpoints.select("account_id", "cutoff_date"), "account_id")
+    return placed.where(F.col("created_at") > midnight(cutoff))
+
+
+def activity_since_cutoff(checkpoints: DataFrame, read_ledger: ReadDays) -> DataFrame:
+    """``(account_id, row_count, activity)`` for the accounts that have rows which no statement holds yet."""
+    totals = F.count("*").alias("row_count"), F.sum(signed_amount()).cast(TOTAL).alias("activity")
+    return unclosed_rows(checkpoints, read_ledger).groupBy("account_id").agg(*totals)
 
 
-def realtime_balance(accounts: DataFrame, statements: DataFrame, ledger: DataFrame) -> DataFrame:
+def realtime_balance(accounts: DataFrame, statements: DataFrame, read_ledger: ReadDays) -> DataFrame:
     """Add the checkpoint, the ``activity`` since and the ``current_balance`` to every account."""
+    checkpoints = materialize(latest_statement(accounts, statements))
     return (
-        latest_statement(accounts, statements)
-        .join(activity_since_cutoff(ledger, statements).drop("row_count"), "account_id", "left")
+        checkpoints.join(activity_since_cutoff(checkpoints, read_ledger).drop("row_count"), "account_id", "left")
         .withColumn("activity", or_zero("activity"))
         .withColumn("current_balance", (F.col("closing_balance") + F.col("activity")).cast(TOTAL))
     )

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from cardwright.functions.money import or_zero, signed_amount
 from cardwright.functions.rules import is_active, is_type
-from cardwright.functions.times import calendar_day, day_of, end_of_day, midnight, month_of
+from cardwright.functions.times import calendar_day, day_edge, day_of, end_of_day, midnight, month_of
 from cardwright.model.codes import PAYMENT
 from cardwright.model.schema import TOTAL
-from cardwright.operators.balances import daily_totals, latest_statement, totals_until
-from cardwright.plans.basics import flag_matches, join_skewed, materialize, union_all
+from cardwright.operators.balances import ReadDays, daily_totals, latest_statement, totals_until, unclosed_rows
+from cardwright.plans.basics import earliest, flag_matches, join_skewed, materialize, union_all
 from cardwright.plans.ordered import accumulate, last_before, running_sum
 
 MINIMUM_PAYMENT_RATE = Decimal("0.10")
@@ -26,19 +26,19 @@ DAYS_TO_PAY = 15
 STATEMENT_ORDER = ("cutoff_date", "statement_id")
 
 
-def close_statements(accounts: DataFrame, statements: DataFrame, ledger: DataFrame, run_date: date) -> DataFrame:
+def close_statements(accounts: DataFrame, statements: DataFrame, read_ledger: ReadDays, run_date: date) -> DataFrame:
     """The statements of every monthly cycle that is due by ``run_date``, missed cycles included.
 
     Cycles run from an account's latest cutoff or, before its first statement, from the day it was opened.
     """
     checkpoints = latest_statement(accounts.select("account_id", "created_at"), statements)
     anchor, today = F.col("anchor"), calendar_day(run_date)
-    due = (
+    due = materialize(
         flag_matches(checkpoints, statements.select("account_id").distinct(), "has_statement")
         .select(
             "account_id",
             F.when(F.col("has_statement"), F.col("cutoff_date")).otherwise(day_of("created_at")).alias("anchor"),
-            midnight("cutoff_date").alias("closed_until"),
+            "cutoff_date",
             F.col("closing_balance").alias("carried"),
         )
         .where(F.add_months(anchor, 1) <= today)
@@ -50,12 +50,7 @@ def close_statements(accounts: DataFrame, statements: DataFrame, ledger: DataFra
         .where(F.col("cutoff_date") <= today)
         .withColumn("edge", midnight("cutoff_date"))
     )
-    unclosed = (
-        daily_totals(ledger)
-        .join(due, "account_id")
-        .where(F.col("edge") > F.col("closed_until"))
-        .select("account_id", "edge", "amount")
-    )
+    unclosed = daily_totals(unclosed_rows(due, read_ledger)).drop("row_count")
 
     in_time = Window.partitionBy("account_id").orderBy("edge")
     closing = F.col("closing_balance")
@@ -76,19 +71,18 @@ def close_statements(accounts: DataFrame, statements: DataFrame, ledger: DataFra
 
 def statement_lines(statements: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every active ledger row on the statement that holds it, with a line number and a running balance."""
-    periods = (
-        statements.groupBy("account_id", midnight("cutoff_date").alias("until"))
-        .agg(F.min("statement_id").alias("statement_id"), F.min_by("opening_balance", "statement_id").alias("opening"))
-        .withColumn("after", F.lag("until").over(Window.partitionBy("account_id").orderBy("until")))
-    )
-    posted = F.col("created_at")
-    lines = (
-        ledger.where(is_active())
-        .select("transaction_id", "account_id", posted, "merchant_name", signed_amount().alias("signed_amount"))
-        .transform(join_skewed, periods, "account_id")
-        .where((posted <= F.col("until")) & (F.col("after").isNull() | (posted > F.col("after"))))
-        .drop("after", "until")
+    firsts = F.min("statement_id").alias("statement_id"), F.min_by("opening_balance", "statement_id").alias("opening")
+    cutoffs = statements.groupBy("account_id", midnight("cutoff_date").alias("edge")).agg(*firsts)
+    active = ledger.where(is_active()).withColumn("edge", day_edge("created_at"))
+    # Walking back in time, each day of an account meets its statement. Rows then find their day, many to one.
+    backwards = Window.partitionBy("account_id").orderBy(F.desc("edge"))
+    days = (
+        union_all([active.select("account_id", "edge", F.lit(True).alias("has_rows")).distinct(), cutoffs])
+        .withColumns({name: F.last(name, ignorenulls=True).over(backwards) for name in ("statement_id", "opening")})
+        .where(F.col("has_rows") & F.col("statement_id").isNotNull())
     )
+    shown = ["transaction_id", "account_id", "statement_id", "created_at", "merchant_name", "opening"]
+    lines = join_skewed(active, days, ["account_id", "edge"]).select(*shown, signed_amount().alias("signed_amount"))
     return accumulate(
         lines,
         ["account_id", "statement_id"],
@@ -131,6 +125,27 @@ def statement_reconciliation(statements: DataFrame, ledger: DataFrame) -> DataFr
     )
 
 
+def restate_statements(statements: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Statements with the balances that follow from each account's first statement and the ledger since.
+
+    ``closing_difference`` is the new closing balance minus the old, and ``changed`` tells whether either moved.
+    """
+    totalled = materialize(totals_until(statements, daily_totals(ledger), posted=midnight("cutoff_date")))
+    # What the first statement holds beyond the ledger's rows stays in every later balance.
+    bases = totalled.select("account_id", *STATEMENT_ORDER, (F.col("closing_balance") - F.col("posted")).alias("base"))
+    chained = accumulate(totalled, ["account_id"], STATEMENT_ORDER, posted_before=last_before(F.col("posted")))
+    chained = join_skewed(chained, earliest(bases, "account_id", STATEMENT_ORDER).drop(*STATEMENT_ORDER), "account_id")
+    opening = F.coalesce(F.col("base") + F.col("posted_before"), "opening_balance").cast(TOTAL)
+    closing = (F.col("base") + F.col("posted")).cast(TOTAL)
+    restated = {
+        "opening_balance": opening,
+        "closing_balance": closing,
+        "closing_difference": (closing - F.col("closing_balance")).cast(TOTAL),
+        "changed": (opening != F.col("opening_balance")) | (closing != F.col("closing_balance")),
+    }
+    return chained.withColumns(restated).select(*statements.columns, "closing_difference", "changed")
+
+
 def minimum_payments(statements: DataFrame, ledger: DataFrame, run_date: date) -> DataFrame:
     """The statements whose minimum fell due before ``run_date``, with ``paid``, ``shortfall`` and ``missed``.
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwright.jobs import closing
 from cardwright.model.tables import ACCOUNTS, LEDGER, STATEMENTS
 from cardwright.operators import balances, daily_balances
+from cardwright.plans.basics import materialize
 from cardwright.queries.common import FINAL_DAY, FIRST_DAY, RUN_TIME, SIGNED_LEDGER_SQL, rounded_quotient_sql
 from cardwright.sources.warehouse import open_tables, read_tables, trial_warehouse
 
@@ -28,7 +30,10 @@ QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY s.cutoff_date DESC,
 
 def activity_since_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and signed total that no statement holds yet, for each account that has such rows."""
-    return balances.activity_since_cutoff(*read_tables(spark, data_dir, LEDGER, STATEMENTS))
+    tables = open_tables(spark, data_dir)
+    # Unknown accounts count too, so the accounts are those that the ledger names.
+    checkpoints = balances.latest_statement(tables.read(LEDGER).select("account_id").distinct(), tables.read(STATEMENTS))
+    return balances.activity_since_cutoff(materialize(checkpoints), partial(tables.read, LEDGER))
 
 
 ACTIVITY_SINCE_CUTOFF_SQL = f"""

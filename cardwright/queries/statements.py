@@ -6,12 +6,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwright.jobs import closing
-from cardwright.model.tables import INTAKE_LINES, LEDGER, STATEMENTS
+from cardwright.jobs import back_office, closing
+from cardwright.model.entities import TRANSACTION
+from cardwright.model.tables import INTAKE_LINES, LEDGER, OFFICE_EVENTS, STATEMENTS
 from cardwright.operators import statements
 from cardwright.queries.common import RUN_DATE, RUN_TIME, SIGNED_AMOUNT_SQL, SIGNED_LEDGER_SQL, rounded_quotient_sql
+from cardwright.queries.history import steps_sql
 from cardwright.queries.loading import LEDGER_INTAKE_LOAD_SQL
-from cardwright.sources.warehouse import read_tables, trial_warehouse
+from cardwright.session import scratch_folder
+from cardwright.sources.warehouse import open_tables, read_tables, trial_warehouse
 
 
 def close_statements(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -121,6 +124,37 @@ SELECT statement_id, account_id, cutoff_date, activity,
 FROM summed"""
 
 
+def restate_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statement as it would read with all late postings and waiting ledger corrections in it."""
+    warehouse, folder = trial_warehouse(spark, data_dir), scratch_folder(spark, "restated")
+    back_office.apply_changes(warehouse, warehouse.read(OFFICE_EVENTS), [TRANSACTION])
+    closing.restate_statements(warehouse, folder)
+    restated = open_tables(spark, folder).read(closing.RESTATED_STATEMENTS)
+    return restated.drop("minimum_payment", "payment_due_date", "generated_by", "generated_at")
+
+
+RESTATE_STATEMENTS_SQL = f"""
+WITH {steps_sql(TRANSACTION)}, corrected AS (
+    SELECT account_id, created_at, {SIGNED_AMOUNT_SQL} AS signed
+    FROM states s WHERE step = (SELECT count(*) FROM applied a WHERE a.transaction_id = s.transaction_id)
+), chained AS (
+    SELECT *, lag(cutoff_date) OVER (PARTITION BY account_id ORDER BY cutoff_date, statement_id) AS previous_cutoff
+    FROM account_statements
+), moved AS (
+    SELECT *, (SELECT coalesce(sum(signed), 0) FROM corrected t
+        WHERE t.account_id = c.account_id AND created_at > previous_cutoff AND created_at <= cutoff_date) AS activity
+    FROM chained c
+), restated AS (
+    SELECT *, (first(closing_balance) OVER w + sum(activity) OVER w)::DECIMAL(22,2) AS closing,
+           if(previous_cutoff IS NULL, opening_balance, closing - activity)::DECIMAL(22,2) AS opening
+    FROM moved WINDOW w AS (PARTITION BY account_id ORDER BY cutoff_date, statement_id)
+)
+SELECT statement_id, account_id, cutoff_date, opening AS opening_balance, closing AS closing_balance,
+       (closing - r.closing_balance)::DECIMAL(22,2) AS closing_difference,
+       opening <> r.opening_balance OR closing <> r.closing_balance AS changed
+FROM restated r"""
+
+
 def minimum_payment_delinquency(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Which minimum payments came in time, and how many in a row were missed."""
     return statements.minimum_payment_delinquency(*read_tables(spark, data_dir, STATEMENTS, LEDGER), run_date)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwright.errors import ConfigurationError
-from cardwright.functions.times import calendar_day, day_of, interval
+from cardwright.functions.times import DayRange, calendar_day, day_of, interval
 from cardwright.model.schema import Table
 from cardwright.model.tables import DECLARED
 from cardwright.plans.basics import union_all
@@ -23,8 +23,6 @@ DAY = "dated_on"
 VERSION = "_version"
 DELETED = "_deleted"
 
-DayRange = tuple[date, date]
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -173,4 +171,6 @@ def days_around(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) ->
 
 
 def _within(rows: DataFrame, time: str | None, days: DayRange | None) -> DataFrame:
-    return rows.where(day_of(time).between(*map(calendar_day, days))) if days else rows
+    first, last = days or (None, None)
+    rows = rows.where(day_of(time) >= calendar_day(first)) if first else rows
+    return rows.where(day_of(time) <= calendar_day(last)) if last else rows

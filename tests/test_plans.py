@@ -2,12 +2,14 @@
 
 import random
 import re
-from datetime import date
+from datetime import date, datetime
 from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardwright.jobs import closing, loading
+from cardwright.model.tables import LEDGER
 from cardwright.plans import basics
 from cardwright.plans.components import connected_components
 from cardwright.plans.numbering import assign_ids
@@ -15,7 +17,7 @@ from cardwright.plans.ordered import SLICE, accumulate, last_before, max_before,
 from cardwright.plans.similarity import similar_texts
 from cardwright.queries.catalog import QUERIES
 from tests.brute_force import edit_distance, lowest_connected
-from tests.builders import block, by_key, one_card, physical_plan, posting, request, rows_of, statement
+from tests.builders import account, at, block, by_key, one_card, physical_plan, posting, request, rows_of, statement
 
 
 @pytest.fixture(scope="module")
@@ -120,12 +122,14 @@ REPORTS = """
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_need_no_broadcast_no_single_task_and_no_python(spark, sample_dir, name):
+def test_reports_need_no_unchecked_broadcast_no_single_task_and_no_python_for_ordinary_rows(spark, sample_dir, name):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = physical_plan(QUERIES[name](session, sample_dir))
-    for unwanted in ("Cartesian", "NestedLoop", "Broadcast", "SinglePartition"):
+    for unwanted in ("Cartesian", "NestedLoop", "SinglePartition"):
         assert unwanted not in plan
+    # Only ids that were counted first are broadcast.
+    assert all("Input [1]: [_wanted#" in node for node in plan_nodes(plan, "BroadcastExchange"))
     # Only long JSON texts that Spark refused are sent to Python, for a second reading.
     assert all("outlines(CASE WHEN ((octet_length(" in node for node in plan_nodes(plan, "Python|Arrow"))
 
@@ -155,6 +159,32 @@ def test_a_hot_join_key_is_split_where_nothing_is_small_enough_to_broadcast(spar
 
 def test_balances_read_only_five_ledger_columns_and_filter_in_the_scan(spark, sample_dir):
     plan = physical_plan(QUERIES["realtime_balance"](spark, sample_dir))
-    (scan,) = (node for node in plan.split("\n\n") if "card_transactions" in node)
-    assert "Output [5]" in scan
-    assert "EqualTo(status,ACT)" in scan
+    scans = [node for node in plan_nodes(plan, "Scan") if "card_transactions" in node]
+    assert len(scans) == 2
+    for scan in scans:
+        assert "Output [5]" in scan
+        assert "EqualTo(status,ACT)" in scan and "GreaterThanOrEqual(created_at" in scan
+
+
+def test_balances_read_old_days_only_for_accounts_that_lag_behind(warehouse_with):
+    def balances_and_day_filters():
+        found = closing.live_balances(warehouse.tables())
+        filters = re.findall("PartitionFilters: (.*)", physical_plan(found))
+        return by_key(found, "account_id", "current_balance"), [re.findall(r"[<>]= [\d-]+", each) for each in filters]
+
+    # Account 1 has no statement, account 2 an old one, and the others were closed on 10 June.
+    statements = [statement(number, date(2024, 6, 10), 500, account_id=number) for number in range(3, 41)]
+    warehouse = warehouse_with(
+        accounts=[account(number) for number in range(1, 41)],
+        account_statements=[statement(2, date(2024, 2, 10), 500, account_id=2), *statements],
+        card_transactions=[
+            posting(1000 * number + age, amount, account_id=number, created_at=at(days=-age))
+            for number in range(1, 41)
+            for age, amount in [(0, 1), (60, 10), (900, 100)]
+        ],
+    )
+    loading.compact(warehouse, LEDGER)
+    exact = {1: 111, 2: 511} | dict.fromkeys(range(3, 41), 501)
+    assert balances_and_day_filters() == (exact, [[">= 2024-06-10"], [">= 1900-01-01", "<= 2024-06-09"]])
+    closing.close_statements(warehouse, datetime(2024, 6, 11))
+    assert balances_and_day_filters() == (exact, [[">= 2024-06-10"]])
