@@ -12,7 +12,8 @@ from cardwright.functions.money import or_zero
 from cardwright.functions.rules import holds, is_active
 from cardwright.functions.text import full_name
 from cardwright.functions.times import calendar_day
-from cardwright.model.codes import ACTIVE
+from cardwright.model.codes import ACTIVE, CODE_LISTS
+from cardwright.model.tables import PERSON_LISTS
 
 # For each list of a person: the flag of its preferred element, and the fields that a profile shows.
 PROFILE_LISTS = {
@@ -22,6 +23,8 @@ PROFILE_LISTS = {
     "addresses": ("is_mailing", ("line1", "city", "country")),
 }
 
+_FINDING = "struct<list_name: string, list_position: int, finding: string, element_id: bigint, bad_value: string>"
+
 
 def party_profile(persons: DataFrame, added: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """One row per person with the active primary document, email and phone and the mailing address.
@@ -29,7 +32,7 @@ def party_profile(persons: DataFrame, added: Mapping[str, DataFrame] | None = No
     ``added`` holds, by list name, child rows that were stored outside the lists. Their ids are higher,
     so they only fill gaps. Without them the profile needs no shuffle.
     """
-    profiles = persons.withColumns({name: _preferred(name, *rule) for name, rule in PROFILE_LISTS.items()})
+    profiles = persons.withColumns({name: _preferred(name)["values"] for name in PROFILE_LISTS})
     for name, rows in (added or {}).items():
         flag, shown = PROFILE_LISTS[name]
         preferred = rows.where(is_active() & F.col(flag))
@@ -71,13 +74,54 @@ def identity_document_review(persons: DataFrame, documents: DataFrame, accounts:
     )
 
 
-def _preferred(list_name: str, flag: str, shown: tuple[str, ...]) -> Column:
-    """The active, flagged element with the lowest id. Missing ids come last, and list order breaks ties."""
+def check_person_lists(persons: DataFrame) -> DataFrame:
+    """The list elements with a missing or unlisted code, or flagged beside the one that a profile shows.
+
+    Everything is judged within a person's own row, so there is one scan and no shuffle.
+    """
+
+    def judged(list_name: str) -> Column:
+        coded = [field for field in PERSON_LISTS[list_name].fields if field.codes]
+
+        def findings(element: Column, position: Column) -> Column:
+            def finding(name: str, applies: Column, value: Column) -> Column:
+                entry = F.struct(F.lit(list_name), position + 1, F.lit(name), element["id"], value.cast("string"))
+                return F.when(element.isNotNull() & applies, entry.cast(_FINDING))
+
+            found = [
+                finding(
+                    "BAD_STATUS" if field.name == "status" else "BAD_TYPE",
+                    ~holds(element[field.name].isin(*CODE_LISTS[field.codes])),
+                    element[field.name],
+                )
+                for field in coded
+            ]
+            if list_name in PROFILE_LISTS:
+                name = f"EXTRA_{PROFILE_LISTS[list_name][0].removeprefix('is_').upper()}"
+                is_extra = _qualifies(list_name, element) & (position != F.col(f"{list_name}_shown"))
+                found.append(finding(name, is_extra, F.lit(None)))
+            return F.array_compact(F.array(*found))
+
+        return F.coalesce(F.flatten(F.transform(list_name, findings)), F.array())
+
+    shown = persons.withColumns({f"{name}_shown": _preferred(name)["rank"]["position"] for name in PROFILE_LISTS})
+    return shown.select("person_id", F.inline(F.concat(*map(judged, PERSON_LISTS))))
+
+
+def _qualifies(list_name: str, element: Column) -> Column:
+    return (element["status"] == ACTIVE) & element[PROFILE_LISTS[list_name][0]]
+
+
+def _preferred(list_name: str) -> Column:
+    """The ``rank`` and shown ``values`` of the active, flagged element with the lowest id.
+
+    Missing ids come last, and list order breaks ties.
+    """
+    _, shown = PROFILE_LISTS[list_name]
 
     def ranked(element: Column, position: Column) -> Column:
         rank = F.struct(element["id"].isNull().alias("no_id"), element["id"].alias("id"), position.alias("position"))
         values = F.struct(*(element[name].alias(name) for name in shown))
-        qualifies = (element["status"] == ACTIVE) & element[flag]
-        return F.when(qualifies, F.struct(rank.alias("rank"), values.alias("values")))
+        return F.when(_qualifies(list_name, element), F.struct(rank.alias("rank"), values.alias("values")))
 
-    return F.array_min(F.transform(list_name, ranked))["values"]
+    return F.array_min(F.transform(list_name, ranked))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwright.model.tables import FEEDS, INTAKE_LINES, OFFICE_EVENTS, PERSON_LISTS, STORED_TABLES
-from cardwright.operators import constraints, integrity
+from cardwright.model.tables import FEEDS, INTAKE_LINES, OFFICE_EVENTS, PERSON_LISTS, PERSONS, STORED_TABLES
+from cardwright.operators import constraints, integrity, party
 from cardwright.plans.basics import union_all
 from cardwright.queries.common import EVENTS_SQL, elements_sql
 from cardwright.sources.warehouse import open_tables
@@ -92,6 +92,38 @@ CHECK_FOREIGN_KEYS_SQL = " UNION ".join(
 )
 
 
+def check_person_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, contacts, addresses and beneficiaries with a bad code or a second primary or mailing flag."""
+    return party.check_person_lists(open_tables(spark, data_dir).read(PERSONS))
+
+
+# For the SQL: each list's flag, its column with a type code, and the codes allowed there.
+_LIST_RULES = {
+    "documents": ("e.is_primary", "e.document_type", "'DUI', 'PAS', 'RES', 'MIN'"),
+    "emails": ("e.is_primary", "''", "''"),
+    "phones": ("e.is_primary", "''", "''"),
+    "addresses": ("e.is_mailing", "e.address_type", "'RES', 'WRK', 'MAI'"),
+    "beneficiaries": ("false", "''", "''"),
+}
+
+CHECK_PERSON_LISTS_SQL = " UNION ALL ".join(
+    f"""(
+WITH elements AS (
+    SELECT *, e.status = 'ACT' AND {flag} AS flagged,
+           row_number() OVER (PARTITION BY person_id, flagged ORDER BY e.id NULLS LAST, place) AS turn
+    FROM (SELECT person_id, unnest({name}) AS e, generate_subscripts({name}, 1)::INT AS place FROM persons)
+    WHERE e IS NOT NULL
+)
+SELECT person_id, '{name}' AS list_name, place AS list_position, finding, e.id AS element_id, bad_value
+FROM elements, (VALUES
+    ('BAD_STATUS', e.status IS NULL OR e.status NOT IN ({_STATUSES}), e.status),
+    ('BAD_TYPE', {kind} IS NULL OR {kind} NOT IN ({allowed}), {kind}),
+    ('EXTRA_{"MAILING" if name == "addresses" else "PRIMARY"}', flagged AND turn > 1, NULL)
+) f (finding, applies, bad_value) WHERE applies)"""
+    for name, (flag, kind, allowed) in _LIST_RULES.items()
+)
+
+
 def check_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which requested deletes must be refused because other rows still refer to their target."""
     tables = open_tables(spark, data_dir)
