@@ -29,8 +29,10 @@ JOBS = (
     loading.report_intake_violations,
     loading.load_ledger_lines,
     loading.load_master_data,
+    loading.insert_rows,
     loading.compact,
     closing.close_statements,
+    closing.restate_statements,
     closing.refresh_snapshot,
     closing.publish_risk_report,
     closing.nightly_close,
@@ -41,10 +43,12 @@ JOBS = (
     payments.post_reversals,
     payments.log_duplicates,
     payments.resolve_duplicates,
+    back_office.apply_office_changes,
     back_office.apply_changes,
     back_office.deactivate,
     back_office.merge_accounts,
     back_office.publish_versions,
+    back_office.extract_as_of,
     back_office.apply_blocks,
     back_office.issue_cards,
     customers.publish_golden_records,
@@ -98,6 +102,8 @@ OPTION_PARAMETERS = {
     "strict": {"action": "store_true", "help": "fail if any line breaks a rule"},
     "entity": {"type": _entity},
     "table": {"type": lambda name: DECLARED.get(name, name)},
+    "label": {"help": "a name for these rows; rows under a name that was used before are not inserted again"},
+    "output_dir": {"help": "the folder to publish the result to"},
     "every": {"help": "keep running, with a batch at this interval, such as '30 seconds'"},
     "delay": {"type": lambda hours: timedelta(hours=float(hours)), "metavar": "HOURS"},
 }
@@ -118,12 +124,15 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     for name in inspect.signature(args.function).parameters:
         if name == "input_dir":
             inputs[name] = args.input
+        elif name == "rows":
+            inputs[name] = spark.read.parquet(args.input)
         elif name in FEED_PARAMETERS:
             verify_schema(spark, args.input, FEED_PARAMETERS[name])
             inputs[name] = typed_scan(spark, args.input, FEED_PARAMETERS[name])
     warehouse = _warehouse(spark, args)
     args.function(warehouse, **inputs, **_options(args))
-    print(f"{warehouse.root} is at version {warehouse.tables().version}")
+    published = Warehouse(spark, args.output_dir) if "output_dir" in args else warehouse
+    print(f"{published.root} is at version {published.tables().version}")
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -203,7 +212,9 @@ def _parser() -> argparse.ArgumentParser:
 def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None:
     parameters = inspect.signature(function).parameters
     feeds = [f"{table.name}.parquet" for name, table in FEED_PARAMETERS.items() if name in parameters]
-    if feeds or "input_dir" in parameters:
+    if "rows" in parameters:
+        parser.add_argument("--input", required=True, help="the Parquet file or folder with the rows")
+    elif feeds or "input_dir" in parameters:
         parser.add_argument("--input", required=True, help=f"the folder with {' and '.join(feeds) or 'the extract'}")
     for name, parameter in parameters.items():
         if name in OPTION_PARAMETERS:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.errors import ConstraintViolation
+from cardwright.errors import ConfigurationError, ConstraintViolation
 from cardwright.functions.times import instant
 from cardwright.model.codes import CODE_LISTS
 from cardwright.model.schema import TOTAL, Table
@@ -78,6 +78,8 @@ def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame, run_time: d
     Absent columns take their defaults. Numeric keys are always generated, in the order of any given ones.
     Each ``label`` is inserted only once, which makes the job safe to repeat.
     """
+    if table not in WAREHOUSE_TABLES:
+        raise ConfigurationError(f"{name_of(table)} is not a stored table.")
     done = f"inserted {table.name} {label}"
     if done in warehouse.tables().progress:
         return
