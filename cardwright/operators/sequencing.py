@@ -1,15 +1,16 @@
 """The part of authorization that depends on order, made parallel even within one account.
 
 No running sum can decide it. With 100 free, claims of 80, 50 and 20 give yes, no, yes; twins at minutes
-0, 4 and 8 give yes, no, yes as well; and each rule changes what the other sees. So every account's claims
-are walked in order, and different accounts are walked side by side.
+0, 4 and 8 give yes, no, yes as well; and each rule changes what the other sees. So claims that can affect
+each other form a *chain*, which is walked in order. An account that might reach its limit is one chain.
+On any other account only twins form chains, and all its other claims are never walked.
 
-A hot account is cut into slices that are walked side by side too. A slice is seeded with what earlier
+A hot chain is cut into slices that are walked side by side too. A slice is seeded with what earlier
 slices spent and with their last approvals. The seeds start empty, are recomputed from the results, and
 slices whose seeds changed are walked again. Once no seed changes, every slice starts exactly where the
 one before it ends, so the result is that of a single walk. The first unsettled slice always gets correct
-seeds next, which bounds the passes; in practice a handful do, since most slices either shift along with
-their starting balance or end at the limit wherever they start.
+seeds next, which bounds the passes. Where guessing further ahead doesn't pay, fewer slices are tried, so
+all passes together walk only a few times the chain's rows. A settled slice is never read or written again.
 
 A claim has these columns, with amounts in cents:
 
@@ -22,93 +23,175 @@ A claim has these columns, with amounts in cents:
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict, deque
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cardwright.functions.times import MICROSECOND
 from cardwright.operators.duplicates import DUPLICATE_WINDOW
-from cardwright.plans.basics import materialize, union_all
+from cardwright.plans.basics import flag_matches, materialize, union_all
 from cardwright.plans.ordered import SLICE, split_hot_keys
+from cardwright.session import scratch_folder
 
 _WINDOW_MICROS = DUPLICATE_WINDOW // MICROSECOND
 _UNLIMITED = 2**63 - 1
-_WALK = ["account_id", SLICE]
+_WALK = ["chain", SLICE]
 _ORDER = ["at", "request_id"]
 
+_log = logging.getLogger(__name__)
+
 
 def decide_in_order(claims: DataFrame) -> DataFrame:
     """``(request_id, over_limit, repeats)`` for the claims that the limit or an earlier approval stops."""
-    split = split_hot_keys(claims, claims.select("account_id"))
-    walked = _walk(split.ordinary.withColumn(SLICE, F.lit(0)))
-    if split.hot is not None:
-        walked = walked.unionByName(_walk_until_settled(split.sliced("account_id", *_ORDER)))
-    return walked.where("over_limit OR repeats").select("request_id", "over_limit", "repeats")
+    # Hot accounts are cheaper to find than hot chains, and only they can hold one.
+    by_account = split_hot_keys(in_chains(claims), claims.select("account_id"))
+    ordinary, walked = by_account.ordinary, []
+    if by_account.hot is not None:
+        by_chain = split_hot_keys(by_account.hot, by_account.hot.select("chain"))
+        ordinary = ordinary.unionByName(by_chain.ordinary)
+        if by_chain.hot is not None:
+            walked.append(_walk_until_settled(by_chain.sliced("chain", *_ORDER), by_chain.slices))
+    walked.append(_walk(without_loners(ordinary)))
+    return union_all(walked).where("over_limit OR repeats").select("request_id", "over_limit", "repeats")
+
+
+def in_chains(claims: DataFrame) -> DataFrame:
+    """The claims that order can matter to, each with its ``chain``.
+
+    The limit is out of reach if every claim would still fit after all the account's other claims had spent.
+    """
+    adds = F.when(~F.col("vetoed"), F.greatest("spends", F.lit(0))).otherwise(0).cast("decimal(28,0)")
+    reach = claims.groupBy("account_id").agg((F.sum(adds) > F.min(F.col("ceiling") + adds)).alias("in_reach"))
+    flagged = flag_matches(claims, reach.where("in_reach").select("account_id"), "near_limit")
+    chain = F.when(F.col("near_limit"), F.col("account_id").cast("string").cast("binary")).otherwise(F.col("twin"))
+    return flagged.withColumn("chain", chain).where(F.col("chain").isNotNull())
+
+
+def without_loners(claims: DataFrame) -> DataFrame:
+    """Whole chains, brought together as one slice each, except for the claims that turn out to have no twin."""
+    together = _together(claims.withColumn(SLICE, F.lit(0)))
+    size = F.count("*").over(Window.partitionBy("walk_hash", *_WALK))
+    return together.withColumn("size", size).where("near_limit OR size > 1").drop("size")
+
+
+def _together(claims: DataFrame) -> DataFrame:
+    # Spark would drop a repartition on the plain columns after a join on them, and might then turn that
+    # join into a broadcast that scatters a slice. A repartition on their hash always stays.
+    return claims.withColumn("walk_hash", F.xxhash64(*_WALK)).repartition("walk_hash")
 
 
 def _walk(claims: DataFrame) -> DataFrame:
-    """Add ``over_limit`` and ``repeats``, walking each slice on its own from nothing spent."""
+    """Add ``over_limit`` and ``repeats``, walking each slice, which must lie in one partition, from nothing spent."""
 
     # Being nested, the function travels to the executors whole, so they needn't have this package installed.
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, spent, approved_at = None, 0, {}
+        current, spent, approvals, recent = None, 0, deque(), set()
         for batch in batches:
             columns = [batch[name] for name in (*_WALK, "spends", "twin", "vetoed")]
             columns += [batch["at"].fill_null(0), batch["ceiling"].fill_null(_UNLIMITED)]
             rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
             over_limit, repeats = [], []
-            for account, part, spends, twin, vetoed, at, ceiling in rows:
-                if (account, part) != current:
-                    current, spent, approved_at = (account, part), 0, {}
+            for chain, part, spends, twin, vetoed, at, ceiling in rows:
+                if (chain, part) != current:
+                    current, spent, approvals, recent = (chain, part), 0, deque(), set()
+                while approvals and at - approvals[0][0] >= _WINDOW_MICROS:
+                    recent.remove(approvals.popleft()[1])
                 over_limit.append(spent > ceiling)
-                repeats.append(twin in approved_at and at - approved_at[twin] < _WINDOW_MICROS)
+                repeats.append(twin in recent)
                 if not (over_limit[-1] or repeats[-1] or vetoed):
                     spent += spends
                     if twin is not None:
-                        approved_at[twin] = at
+                        approvals.append((at, twin))
+                        recent.add(twin)
             batch = batch.append_column("over_limit", pa.array(over_limit, pa.bool_()))
             yield batch.append_column("repeats", pa.array(repeats, pa.bool_()))
 
     schema = ", ".join(f"{name} {dtype}" for name, dtype in claims.dtypes) + ", over_limit boolean, repeats boolean"
-    # Spark would drop a repartition on the plain columns after a join on them, and might then turn that
-    # join into a broadcast that scatters a slice. A repartition on their hash always stays.
-    together = claims.repartition(F.xxhash64(*_WALK))
-    return together.sortWithinPartitions(*_WALK, *_ORDER).mapInArrow(walk, schema)
-
-
-def _walk_until_settled(claims: DataFrame) -> DataFrame:
-    walked, seeds = materialize(_walk(claims)), None
-    while True:
-        previous, seeds = seeds, materialize(union_all([_spending_seeds(walked), _twin_seeds(walked)]))
-        changed = seeds if previous is None else seeds.exceptAll(previous).union(previous.exceptAll(seeds))
-        unsettled = materialize(changed.select(*_WALK).distinct())
-        if unsettled.isEmpty():
-            return walked
-        # A seed is a claim that always passes. It has no request id, and it sorts ahead of its slice.
-        seeded = union_all([claims, seeds.withColumn("vetoed", F.lit(False))])
-        walked_again = _walk(seeded.join(unsettled, _WALK, "left_semi"))
-        walked = materialize(walked.join(unsettled, _WALK, "left_anti").unionByName(walked_again))
+    return claims.sortWithinPartitions(*_WALK, *_ORDER).mapInArrow(walk, schema)
+
+
+def _walk_until_settled(claims: DataFrame, n_slices: int) -> DataFrame:
+    """Walk sliced claims until every slice has the right seeds. Each pass reads and writes only its own slices."""
+    spark, folder = claims.sparkSession, scratch_folder(claims.sparkSession, "walk")
+    spans = claims.dropna(subset="twin").groupBy("twin").agg((F.min(SLICE) < F.max(SLICE)).alias("spans"))
+    claims = flag_matches(claims, spans.where("spans").select("twin"), "twin_spans_slices")
+    claims.repartition(SLICE).write.partitionBy(SLICE).parquet(f"{folder}/claims")
+    seeded = stored = spark.read.schema(claims.schema).parquet(f"{folder}/claims")
+
+    relay, todo, ends = _Relay(n_slices), list(range(n_slices)), None
+    for turn in count():
+        walked = _walk(_together(seeded.where(F.col(SLICE).isin(todo))))
+        walked.write.parquet(f"{folder}/walked/turn={turn}")
+        _log.info("Pass %d walked %d of %d slices.", turn + 1, len(todo), n_slices)
+        reader = spark.read.schema(walked.schema).option("basePath", f"{folder}/walked")
+        new_ends = _summarize(reader.parquet(f"{folder}/walked/turn={turn}"))
+        ends = materialize(new_ends if ends is None else new_ends.union(ends.where(~F.col(SLICE).isin(todo))))
 
-
-def _is_approved_request() -> Column:
-    return F.expr("request_id IS NOT NULL AND NOT (over_limit OR repeats OR vetoed)")
+        # A seed is a claim that always passes. It has no request id, and it sorts ahead of its slice.
+        seeds = union_all([_spending_seeds(ends), _twin_seeds(ends)]).withColumn("vetoed", F.lit(False))
+        todo = relay.choose(seeds.groupBy(*_WALK).agg(F.bit_xor(F.xxhash64("spends", "twin", "at"))).collect())
+        if not todo:
+            last_turns = ends.select(SLICE, "turn").distinct()
+            return reader.parquet(f"{folder}/walked").join(last_turns, [SLICE, "turn"], "left_semi")
+        seeded = union_all([stored, seeds])
+
+
+class _Relay:
+    """Chooses the slices to walk next. It holds a digest of the seeds of each slice, and their number is bounded."""
+
+    def __init__(self, n_slices: int):
+        self._chains: dict[int, bytes] = {}
+        self._walked_with: dict[int, int | None] = {}
+        self._frontiers: dict[bytes, int] = {}
+        self._widths: dict[bytes, int] = defaultdict(lambda: 2 * n_slices)
+
+    def choose(self, seeds: list[Row]) -> list[int]:
+        """Of each chain's slices whose seeds changed: twice as many as just settled, or half as many as last time."""
+        digests = {number: digest for _, number, digest in seeds}
+        self._chains |= {number: bytes(chain) for chain, number, _ in seeds}
+        unsettled, chosen = defaultdict(list), []
+        for number, chain in sorted(self._chains.items()):
+            if digests.get(number) != self._walked_with.get(number):
+                unsettled[chain].append(number)
+        for chain, numbers in unsettled.items():
+            settled = numbers[0] - self._frontiers.get(chain, numbers[0] - 1)
+            self._frontiers[chain], self._widths[chain] = numbers[0], max(2 * settled, self._widths[chain] // 2)
+            chosen += numbers[: self._widths[chain]]
+        self._walked_with |= {number: digests.get(number) for number in chosen}
+        return chosen
+
+
+def _summarize(walked: DataFrame) -> DataFrame:
+    """What later slices need to know: a row for each slice, and one for each of its twins that other slices share."""
+    is_seed = F.col("request_id").isNull()
+    approved = ~is_seed & ~F.expr("over_limit OR repeats OR vetoed")
+    return walked.groupBy(*_WALK, "turn", F.when(F.col("twin_spans_slices"), F.col("twin")).alias("twin")).agg(
+        F.sum(F.when(is_seed, F.col("spends")).otherwise(0)).alias("seeded"),
+        F.sum(F.when(approved, F.col("spends")).otherwise(0)).alias("spent"),
+        F.bool_or("over_limit").alias("declined_some"),
+        F.bool_or(approved & F.col("ceiling").isNotNull()).alias("allowed_some"),
+        F.min("at").alias("first_at"),
+        F.max(F.when(approved, F.col("at"))).alias("approved_at"),
+    )
 
 
-def _spending_seeds(walked: DataFrame) -> DataFrame:
+def _spending_seeds(ends: DataFrame) -> DataFrame:
     """What each slice should take as spent before it starts.
 
     Earlier slices are assumed to spend the same again, except that one which ran up against the limit
     is assumed to end at the same balance again.
     """
-    approved = _is_approved_request()
-    slices = walked.groupBy(*_WALK).agg(
-        F.sum(F.when(F.col("request_id").isNull(), F.col("spends")).otherwise(0)).alias("seeded"),
-        F.sum(F.when(approved, F.col("spends")).otherwise(0)).alias("spent"),
-        (F.bool_or("over_limit") & F.bool_or(approved & F.col("ceiling").isNotNull())).alias("met_limit"),
+    slices = ends.groupBy(*_WALK).agg(
+        F.sum("seeded").alias("seeded"),
+        F.sum("spent").alias("spent"),
+        (F.bool_or("declined_some") & F.bool_or("allowed_some")).alias("met_limit"),
     )
-    earlier = Window.partitionBy("account_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("chain").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     drift = F.last(F.when(F.col("met_limit"), F.col("seeded") - F.col("spent_before")), ignorenulls=True)
     return (
         slices.withColumn("spent_before", F.coalesce(F.sum("spent").over(earlier), F.lit(0)))
@@ -117,16 +200,12 @@ def _spending_seeds(walked: DataFrame) -> DataFrame:
     )
 
 
-def _twin_seeds(walked: DataFrame) -> DataFrame:
+def _twin_seeds(ends: DataFrame) -> DataFrame:
     """The approvals of earlier slices whose duplicate window reaches a twin in a later slice."""
-    twins = (
-        walked.dropna(subset=["request_id", "twin"])
-        .groupBy(*_WALK, "twin")
-        .agg(F.min("at").alias("first_at"), F.max(F.when(_is_approved_request(), F.col("at"))).alias("approved_at"))
-    )
-    earlier = Window.partitionBy("account_id", "twin").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("chain", "twin").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        twins.withColumn("at", F.max("approved_at").over(earlier))
+        ends.dropna(subset="twin")
+        .withColumn("at", F.max("approved_at").over(earlier))
         .where(F.col("first_at") - F.col("at") < _WINDOW_MICROS)
         .select(*_WALK, "twin", "at", F.lit(0).alias("spends"))
     )

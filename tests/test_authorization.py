@@ -1,5 +1,6 @@
 """Authorization against the one-by-one bank, and at the edges of each rule."""
 
+import logging
 import random
 from collections import Counter
 from datetime import date
@@ -7,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from cardwright.operators import sequencing
 from cardwright.queries import authorization
 from tests.builders import BINS, DEBIT_BIN, account, at, block, by_key, card, posting, request, rows_of, statement
 from tests.one_by_one import Bank
@@ -136,3 +138,24 @@ def test_slices_of_a_hot_account_settle_on_the_one_by_one_answer(slicing_spark,
     bank = Bank(folder)
     expected = {row["request_id"]: bank.authorize(row)[0] for row in bank.requests}
     assert by_key(authorization.authorize_sequential(slicing_spark, folder), "request_id", "code") == expected
+
+
+def test_only_twins_and_accounts_near_their_limit_are_walked(spark):
+    # Account 1 fits all its claims exactly, account 2 is a cent short, and account 3 has no limit.
+    rows = [(1, 1, 40, 60, b"a"), (2, 1, 60, 40, b"b"), (3, 2, 39, 60, b"c"), (4, 2, 59, 40, None)]
+    rows += [(5, 3, None, 10, b"d"), (6, 3, None, 10, b"d"), (7, 3, None, 10, b"e"), (8, 3, None, 10, None)]
+    claims = spark.createDataFrame(rows, "request_id long, account_id long, ceiling long, spends long, twin binary")
+    walked = sequencing.without_loners(sequencing.in_chains(claims.selectExpr("*", "false AS vetoed")))
+    assert by_key(walked, "request_id", "chain") == {3: b"2", 4: b"2", 5: b"d", 6: b"d"}
+
+
+def test_a_chain_that_settles_slice_by_slice_is_walked_only_a_few_times_over(slicing_spark, caplog):
+    claims = slicing_spark.range(300).selectExpr(
+        "id AS request_id", "1L AS account_id", "id * 7000000 AS at", "CAST(NULL AS long) AS ceiling", "1L AS spends"
+    )
+    with caplog.at_level(logging.INFO, sequencing.__name__):
+        stopped = sequencing.decide_in_order(claims.selectExpr("*", "X'01' AS twin", "false AS vetoed"))
+
+    assert set(by_key(stopped, "request_id", "repeats")) == {number for number in range(300) if number % 43}
+    walked = [record.args[1] for record in caplog.records if record.name == sequencing.__name__]
+    assert len(walked) <= walked[0] == 12 and sum(walked) <= 4 * 12
