@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardwright.functions.rules import holds, is_active, is_type
 from cardwright.functions.times import instant, interval, time_slot
 from cardwright.model.codes import REVERSAL
-from cardwright.plans.basics import earliest, join_skewed
+from cardwright.plans.basics import earliest, join_pairs, join_skewed
 from cardwright.plans.ordered import accumulate, last_before
 
 TWIN_KEY = ["card_id", "amount", "merchant_name", "authorization_code"]
@@ -91,9 +91,10 @@ def new_twin_pairs(arrived: DataFrame, earlier: DataFrame | None) -> DataFrame:
     posted, reach = F.col("created_at"), interval(DUPLICATE_WINDOW)
     first, slot, last = (time_slot(time, _PAIRING_SLOT) for time in (posted - reach, posted, posted + reach))
     own, other = F.col("own"), F.col("other")
+    seeking = arrived.select(*TWIN_KEY, posting.alias("own"), F.explode(F.sequence(first, last)).alias("slot"))
+    partners = partners.select(*TWIN_KEY, posting.alias("other"), slot.alias("slot"), "is_new")
     return (
-        arrived.select(*TWIN_KEY, posting.alias("own"), F.explode(F.sequence(first, last)).alias("slot"))
-        .join(partners.select(*TWIN_KEY, posting.alias("other"), slot.alias("slot"), "is_new"), [*TWIN_KEY, "slot"])
+        join_pairs(seeking, partners, [*TWIN_KEY, "slot"], salt="own")
         .where(F.abs(own["created_at"] - other["created_at"]) < reach)
         .where(~F.col("is_new") | (other < own))
         .select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardwright.functions.rules import any_holds
 from cardwright.functions.text import blank_to_null, fold_name
 from cardwright.functions.times import calendar_day
-from cardwright.plans.basics import join_skewed, materialize, union_all
+from cardwright.plans.basics import join_pairs, join_skewed, materialize, union_all
 from cardwright.plans.components import connected_components
 from cardwright.plans.similarity import similar_texts
 
@@ -79,11 +79,10 @@ def duplicate_person_candidates(persons: DataFrame) -> DataFrame:
         .select("birth_date", "name", F.col("name").alias("other"), F.lit(0).alias("distance"))
     )
     others = people.select(F.col("person_id").alias("other_id"), "birth_date", F.col("name").alias("other"))
+    matching_names = similar_texts(people, "birth_date", "name").unionByName(namesakes)
+    seeking = materialize(join_skewed(people, matching_names, ["birth_date", "name"]))
     return (
-        similar_texts(people, "birth_date", "name")
-        .unionByName(namesakes)
-        .join(people, ["birth_date", "name"])
-        .join(others, ["birth_date", "other"])
+        join_pairs(seeking, others, ["birth_date", "other"], salt="person_id")
         .where((F.col("distance") > 0) | (F.col("person_id") < F.col("other_id")))
         .select(
             F.least("person_id", "other_id").alias("person_id"),

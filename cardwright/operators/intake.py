@@ -84,8 +84,7 @@ def judge_lines(lines: DataFrame, targets: Targets, read: ReadTable) -> DataFram
         checked = flag_matches(checked, parents, f"_has_{field.name}")
         dangling.append(F.col(field.name).isNotNull() & ~F.col(f"_has_{field.name}"))
     outcome = F.coalesce("outcome", first_that_applies(LOADED, FOREIGN_KEY=any_holds(dangling)))
-    judged = materialize(checked.withColumn("outcome", outcome).select(*parsed.columns))
-    return _enforce_unique_keys(judged, targets, read)
+    return _enforce_unique_keys(checked.withColumn("outcome", outcome).select(*parsed.columns), targets, read)
 
 
 def _value(field: Field) -> Column:
@@ -126,7 +125,7 @@ def _enforce_unique_keys(judged: DataFrame, targets: Targets, read: ReadTable) -
         return F.to_json(F.struct(F.lit(target), *keys[target]))
 
     claimed = F.coalesce(*(F.when(F.col("target_table") == target, key_text(target)) for target in keys))
-    keyed = judged.withColumn("_key", F.when(F.col("outcome") == LOADED, claimed))
+    keyed = materialize(judged).withColumn("_key", F.when(F.col("outcome") == LOADED, claimed))
     stored = [read(targets[target]).select(key_text(target).alias("_key")) for target in keys]
     claims = keyed.where(F.col("_key").isNotNull())
     holders = (

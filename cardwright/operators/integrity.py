@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from cardwright.functions.payloads import as_written, object_fields
 from cardwright.functions.rules import first_that_applies
 from cardwright.model.entities import ENTITIES, TRANSACTION, Entity
-from cardwright.model.schema import Table
+from cardwright.model.schema import Field, Table
 from cardwright.model.tables import DECLARED, INTAKE_TARGETS, LEDGER
 from cardwright.operators.constraints import is_unlisted, violation
 from cardwright.operators.feeds import events_of
-from cardwright.plans.basics import Prefilter, flag_matches, join_skewed, keep_all, union_all
+from cardwright.plans.basics import Prefilter, flag_matches, join_skewed, keep_all, materialize, prefilter_by, union_all
 
 ReadTable = Callable[[Table], DataFrame]
 
@@ -55,25 +55,40 @@ def check_unique_keys(read: ReadTable, lines: DataFrame) -> DataFrame:
 
 
 def check_foreign_keys(children: Iterable[tuple[Table, DataFrame]], read: ReadTable) -> DataFrame:
-    """``(table_name, row_key, column_name, missing_value)`` for every unknown parent and unlisted code."""
-    offences, pointers = [], defaultdict(list)
-    for table, rows in children:
-        row = {"table_name": F.lit(table.name), "row_key": F.col(table.key).cast("string")}
-        rows = rows.withColumns(row)
-        unlisted = {f.name: F.when(is_unlisted(f), F.col(f.name)) for f in table.fields if f.codes}
-        if unlisted:
-            offending = rows.withColumns(unlisted).dropna(how="all", subset=list(unlisted))
-            offences.append(offending.unpivot(list(row), list(unlisted), "column_name", "missing_value").dropna())
-        for field in (f for f in table.fields if f.parent):
-            pointer = rows.select(*row, F.lit(field.name).alias("column_name"), F.col(field.name).alias("value"))
-            pointers[field.parent].append(pointer.dropna(subset="value"))
-
-    for name, frames in pointers.items():
-        parent = DECLARED[name]
-        dangling = union_all(frames).join(read(parent).select(F.col(parent.key).alias("value")), "value", "left_anti")
-        offences.append(dangling.withColumn("missing_value", F.col("value").cast("string")).drop("value"))
+    """``(table_name, row_key, column_name, missing_value)`` for every unknown parent and unlisted code.
+
+    One scan of each table finds the distinct values that lack a parent, and a second the few rows that hold them.
+    """
+    children = list(children)
+    pointers = union_all(_pointers(table, rows) for table, rows in children)
+    names = sorted({f.parent for table, _ in children for f in table.fields if f.parent})
+    missing = pointers.select("target").distinct()
+    if names:
+        parents = union_all(read(DECLARED[name]).select(_target(name, DECLARED[name].key)) for name in names)
+        # Spark would push an anti-join down into every table's branch.
+        missing = flag_matches(missing, parents, "exists").where(~F.col("exists")).select("target")
+    missing = materialize(missing)
+    offences = join_skewed(prefilter_by(missing)(pointers), missing, "target")
     # Offences are few, so redelivered feed rows are cheaper to drop here than before the joins.
-    return union_all(offences).distinct()
+    return offences.drop("target").distinct()
+
+
+def _pointers(table: Table, rows: DataFrame) -> DataFrame:
+    """A row for each non-null parent key, and for each unlisted code, whose ``target`` no parent can have."""
+
+    def pointer(field: Field) -> Column:
+        value = F.col(field.name).cast("string").alias("missing_value")
+        target = _target(field.parent, field.name) if field.parent else F.when(is_unlisted(field), _target("", field.name))
+        return F.struct(F.lit(field.name).alias("column_name"), value, target.alias("target"))
+
+    row = F.lit(table.name).alias("table_name"), F.col(table.key).cast("string").alias("row_key")
+    checked = F.array(*(pointer(field) for field in table.fields if field.parent or field.codes))
+    return rows.select(*row, F.inline(checked)).dropna(subset="target")
+
+
+def _target(parent: str, column: str) -> Column:
+    """A key together with the name of its table, so that one join serves all parents."""
+    return F.concat(F.lit(f"{parent}/"), F.col(column).cast("string")).alias("target")
 
 
 def check_insert(rows: DataFrame, table: Table, read: ReadTable) -> DataFrame:

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.functions.rules import first_that_applies, holds, is_active, is_debit
-from cardwright.functions.times import day_of, midnight
-from cardwright.plans.basics import flag_matches, join_skewed
+from cardwright.functions.times import day_of, midnight, month_of
+from cardwright.plans.basics import flag_matches, join_skewed, materialize
 
 AUTHORIZED = "AUTHORIZED"
 UNAUTHORIZED = "UNAUTHORIZED INTERNATIONAL TRANSACTION"
 
 _SPAN = ["card_id", "departure_date", "return_date"]
 _PLACE = ["card_id", "day", "merchant_country"]
+_ANY_MONTH = "any"
 
 
 def international_review(cards: DataFrame, ledger: DataFrame, reports: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def international_review(cards: DataFrame, ledger: DataFrame, reports: DataFrame
     This is the lenient check: any report counts, whatever its status and countries. Its cover ends at
     00:00 of the return day.
     """
-    abroad = _abroad(ledger)
+    abroad = _abroad(ledger, "created_at", "amount", "merchant_name")
     spans = reports.groupBy(*_SPAN).count()
     cover = (
         _trip_days(abroad, spans)
@@ -69,7 +70,7 @@ def travel_coverage(ledger: DataFrame, reports: DataFrame) -> DataFrame:
 
 def unannounced_spending(ledger: DataFrame, reports: DataFrame) -> DataFrame:
     """The active foreign debits that fail the strict check, counting only reports filed beforehand."""
-    abroad = _abroad(ledger.where(is_active() & is_debit()))
+    abroad = _abroad(ledger.where(is_active() & is_debit()), "created_at", "amount")
     return (
         join_skewed(abroad, _announced_places(abroad, reports), _PLACE, "left")
         .where(~holds(F.col("reported_at") <= F.col("created_at")))
@@ -77,15 +78,24 @@ def unannounced_spending(ledger: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def _abroad(ledger: DataFrame) -> DataFrame:
-    return ledger.where("is_international").withColumn("day", day_of("created_at"))
+def _abroad(ledger: DataFrame, *columns: str) -> DataFrame:
+    """The international rows. They are few and needed several times, so the ledger is scanned for them once."""
+    rows = ledger.where("is_international").withColumn("day", day_of("created_at"))
+    return materialize(rows.select("transaction_id", *_PLACE, *columns))
 
 
 def _trip_days(abroad: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each distinct span of a trip, once for every day of it on which its card was used abroad."""
+    """Each distinct span of a trip, once for every day of it on which its card was used abroad.
+
+    A trip meets only the days of its own months. One that claims to last for years meets all days of its card.
+    """
+    first, last = month_of("departure_date"), month_of("return_date")
+    months = F.when(F.months_between(last, first).between(0, 12), F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    trips = spans.withColumn("month", F.explode(F.coalesce(months.cast("array<string>"), F.lit([_ANY_MONTH]))))
     days = abroad.select("card_id", "day").distinct()
+    days = days.withColumn("month", F.explode(F.array(month_of("day").cast("string"), F.lit(_ANY_MONTH))))
     is_away = F.col("day").between(F.col("departure_date"), F.col("return_date"))
-    return join_skewed(spans, days, "card_id").where(is_away)
+    return join_skewed(trips, days, ["card_id", "month"]).where(is_away)
 
 
 def _announced_places(abroad: DataFrame, reports: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from cardwright.session import shared_folder
 # Two million 64-bit ids make a hash table of well under 100 MB.
 MAX_BROADCAST_IDS = 2_000_000
 MAX_CONCURRENT_ACTIONS = 8
+# A join key that makes more pairs than this is spread over several tasks.
+PAIRS_PER_TILE = 1_000_000
 
 Prefilter = Callable[[DataFrame], DataFrame]
 Item = TypeVar("Item")
@@ -53,6 +55,10 @@ def prefilter_by(ids: DataFrame) -> Prefilter:
     number = F.col(key) if dtype == "bigint" else F.xxhash64(key)
     wanted = ids.dropna().select(number.alias("_wanted"))
     count, lowest, highest = wanted.agg(F.count("*"), F.min("_wanted"), F.max("_wanted")).first()
+    if count > MAX_BROADCAST_IDS:
+        # Many rows may name only a few ids. Finding out takes a shuffle, which a small batch is spared.
+        wanted = materialize(wanted.distinct())
+        count = wanted.count()
 
     def prefilter(table: DataFrame) -> DataFrame:
         in_range = table.where(number.between(lowest, highest))
@@ -77,6 +83,24 @@ def join_skewed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
     return left.join(right, [*keys, "_join_hash"], how).drop("_join_hash")
 
 
+def join_pairs(rows: DataFrame, other: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
+    """An inner equi-join that may return far more rows than it reads, with every pair kept.
+
+    Adaptive execution goes by input bytes, so it would leave a few thousand rows that make millions of pairs in
+    one task. Here such a key's ``rows`` are dealt into tiles by ``salt``, and its ``other`` rows go to every tile.
+    """
+    sides = union_all([rows.select(*on, F.lit(True).alias("_own")), other.select(*on)])
+    n_own, n_other = F.count("_own"), F.count_if(F.isnull("_own"))
+    needed = F.least(F.ceil(n_own / PAIRS_PER_TILE * n_other), n_own).alias("_tiles")
+    crowded, tiles = sides.groupBy(*on).agg(needed).where("_tiles > 1"), F.coalesce("_tiles", F.lit(1))
+    dealt = join_skewed(rows, crowded, on, "left").withColumn("_tile", F.pmod(F.xxhash64(salt), tiles))
+    repeated = join_skewed(other, crowded, on, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    # A stated number of partitions keeps Spark from merging the small tiles again.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.drop("_tiles").repartition(partitions, *on, "_tile") for side in (dealt, repeated))
+    return left.join(right, [*on, "_tile"]).drop("_tile")
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a boolean that tells whether a row occurs in ``keys``, which must not repeat a row."""
     joined = join_skewed(rows, keys.withColumn(name, F.lit(True)), keys.columns, "left")

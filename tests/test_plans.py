@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from cardwright.jobs import closing, loading
 from cardwright.model.tables import LEDGER
+from cardwright.operators import integrity
+from cardwright.operators.duplicates import comparable, new_twin_pairs
 from cardwright.plans import basics
 from cardwright.plans.components import connected_components
 from cardwright.plans.numbering import assign_ids
 from cardwright.plans.ordered import SLICE, accumulate, last_before, max_before, running_sum, split_hot_keys
 from cardwright.plans.similarity import similar_texts
 from cardwright.queries.catalog import QUERIES
+from cardwright.sources.extract import typed_scan
 from tests.brute_force import edit_distance, lowest_connected
 from tests.builders import account, at, block, by_key, one_card, physical_plan, posting, request, rows_of, statement
 
@@ -107,6 +110,23 @@ def test_ids_are_only_broadcast_up_to_the_limit(spark, monkeypatch):
     few, many = (session.range(100).transform(basics.prefilter_by(session.range(0, end, 2))) for end in (20, 22))
     assert "Broadcast" in physical_plan(few) and few.count() == 10
     assert "Broadcast" not in physical_plan(many) and many.count() == 21
+    repeated = session.range(500).select((F.col("id") % 10 * 2).alias("id"))
+    assert session.range(100).transform(basics.prefilter_by(repeated)).count() == 10
+
+
+def test_a_burst_of_twins_is_paired_in_several_tasks_with_every_pair_kept(spark, extract):
+    burst = [posting(number, authorization_code="SAME", created_at=at(10)) for number in range(5000)]
+    pairs = new_twin_pairs(comparable(typed_scan(spark, extract(card_transactions=burst), LEDGER)), None)
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5000 * 4999 // 2
+    assert len(per_task) > 2 and max(per_task) < sum(per_task) / 2
+
+
+def test_the_foreign_key_check_scans_the_ledger_three_times(spark, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(integrity, "materialize", lambda rows: plans.append(physical_plan(rows)) or basics.materialize(rows))
+    plans.append(physical_plan(QUERIES["check_foreign_keys"](spark, sample_dir)))
+    assert sum("card_transactions.parquet" in node for plan in plans for node in plan_nodes(plan, "Scan")) == 3
 
 
 def plan_nodes(plan, kind):
