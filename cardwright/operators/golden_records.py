@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +27,8 @@ MATCH_WEIGHT = 10
 def match_customers(persons: DataFrame, known_by: DataFrame) -> DataFrame:
     """``(person_id, golden_id)``: the lowest id among the records that chains of matches connect.
 
-    Records are put in blocks by what they agree on exactly. Within a block only the names are left to
-    weigh, and those go through a similarity join, so no block is ever compared pair by pair.
+    Records are put in blocks by each combination of values that weighs enough. Within a block only the names
+    are left to weigh, and those go through a similarity join, so no block is ever compared pair by pair.
     """
     blocked = _blocks(persons, known_by)
     weight = F.col("block.weight")
@@ -87,30 +91,44 @@ def golden_records(matches: DataFrame, persons: DataFrame, profiles: DataFrame,
     return merged.select("*", *(f"{name}.*" for name in PROFILE_LISTS)).drop(*PROFILE_LISTS)
 
 
+def sufficient_agreements() -> list[tuple[str, ...]]:
+    """The sets of kinds whose weights make a match, with or without the names, and that have no kind to spare."""
+
+    def weight(kinds: Iterable[str]) -> int:
+        return sum(map(WEIGHTS.get, kinds))
+
+    needed = {MATCH_WEIGHT - names for names in (0, *NAME_WEIGHT_BY_EDITS)}
+    subsets = (kinds for size in range(1, len(WEIGHTS) + 1) for kinds in combinations(WEIGHTS, size))
+    return [
+        kinds for kinds in subsets if any(weight(kinds) - min(map(WEIGHTS.get, kinds)) < n <= weight(kinds) for n in needed)
+    ]
+
+
 def _blocks(persons: DataFrame, known_by: DataFrame) -> DataFrame:
-    """``(person_id, name, block)`` for the blocks that hold several records and could reach a match."""
+    """``(person_id, name, block)``, where a block is a sufficient set of values that several records agree on."""
     middle, second = (blank_to_null(F.trim(name)) for name in ("middle_name", "second_surname"))
-    people = persons.select(
-        "person_id",
-        name_key().alias("name"),
-        _real_birth_date().alias("birth_date"),
-        fold_name(F.concat(middle, F.lit(" "), second)).alias("other_names"),
-    )
-    other_names = people.select("person_id", F.lit("other_names"), "other_names").toDF(*known_by.columns)
-    weight = F.coalesce(*(F.when(F.col("kind") == kind, value) for kind, value in WEIGHTS.items()))
-
-    def block(born: Column, total: Column) -> Column:
-        return F.struct("kind", "identifier", born.alias("birth_date"), total.alias("weight"))
-
-    born = F.col("birth_date")
-    with_birth_date = F.when(born.isNotNull(), block(born, weight + WEIGHTS["birth_date"]))
-    blocked = materialize(
-        known_by.unionByName(other_names.dropna())
-        .join(people, "person_id")
-        .select("person_id", "name", F.explode(F.array(block(F.lit(None), weight), with_birth_date)).alias("block"))
-        .where(F.col("block.weight") + max(NAME_WEIGHT_BY_EDITS) >= MATCH_WEIGHT)
-    )
-    return materialize(join_skewed(blocked, blocked.groupBy("block").count().where("count > 1"), "block", "left_semi"))
+    traits = {"birth_date": _real_birth_date().cast("string"), "other_names": fold_name(F.concat(middle, F.lit(" "), second))}
+    own = persons.withColumns(traits).unpivot("person_id", list(traits), "kind", "identifier")
+    values = _shared(known_by.unionByName(own.dropna()).distinct(), "kind", "identifier")
+    by_kind = (F.collect_list(F.when(F.col("kind") == kind, F.col("identifier"))).alias(kind) for kind in WEIGHTS)
+
+    def extended(blocks: Column, kind: str) -> Column:
+        def with_value(block: Column, value: Column) -> Column:
+            agreed = F.concat(block["agreed"], F.array(F.lit(kind), value))
+            return F.struct(agreed.alias("agreed"), (block["weight"] + WEIGHTS[kind]).alias("weight"))
+
+        return F.flatten(F.transform(blocks, lambda block: F.transform(kind, lambda value: with_value(block, value))))
+
+    empty = F.array(F.struct(F.array().cast("array<string>").alias("agreed"), F.lit(0).alias("weight")))
+    blocks = F.concat(*(reduce(extended, kinds, empty) for kinds in sufficient_agreements()))
+    named = values.groupBy("person_id").agg(*by_kind).join(persons.select("person_id", name_key().alias("name")), "person_id")
+    return materialize(_shared(named.select("person_id", "name", F.explode(blocks).alias("block")), "block"))
+
+
+def _shared(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that agree with some other row in the given columns."""
+    rows = materialize(rows)
+    return join_skewed(rows, rows.groupBy(*columns).count().where("count > 1"), columns, "left_semi")
 
 
 def _real_birth_date() -> Column:

@@ -100,6 +100,27 @@ def test_golden_records_merge_on_enough_evidence_and_keep_the_best_of_each(wareh
     assert {name: merged[name] for name in expected} == expected
 
 
+def test_the_weights_of_all_agreements_add_up(warehouse_with):
+    # All people, documents and contacts are made up for the test.
+    def contacts(number):
+        return {"emails": _primary(email=f"{number}@mail.example"), "phones": _phone(f"555{number}")}
+
+    unknown, other_day = date(1900, 1, 1), date(1990, 2, 3)
+    warehouse = warehouse_with(
+        persons=[
+            person(1, "Lucía", "Mora", documents=_passport("11"), **contacts(1)),
+            person(2, "Lucía", "de Paz", documents=_passport("11"), **contacts(1), birth_date=unknown),
+            person(3, "Marcos", "Vega", **contacts(3)),
+            person(4, "Marcos", "Bega", **contacts(3), birth_date=other_day),
+            # A relative with the same contacts has too little in common, and so has a namesake on the same phone.
+            person(5, "Irene", "Vega", **contacts(3), birth_date=unknown),
+            person(6, "Marcos", "Vega", phones=_phone("5553"), birth_date=unknown),
+        ]
+    )
+    jobs.publish_golden_records(warehouse)
+    assert by_key(warehouse.read(jobs.GOLDEN_IDS), "person_id", "golden_id") == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 6}
+
+
 def test_every_person_ends_up_in_exactly_one_golden_record(data):
     counts = by_key(customers.golden_customer_records(*data), "golden_id", "record_count")
     assert len(counts) < sum(counts.values()) == len(stored_rows(data[1], "persons"))
