@@ -44,6 +44,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder and below."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -31,6 +31,7 @@ class Layout:
     ``parts`` are folders of appended rows. ``patches`` are folders of changed and deleted rows, which
     override earlier rows with the same ``key``. With ``over_extract``, the extract's rows count too.
     Parts are partitioned by the day of the column ``dated_by``, if there is one.
+    The first ``large_parts`` are known to be too large to be worth folding.
     """
 
     schema: str
@@ -41,6 +42,7 @@ class Layout:
     key: Sequence[str] = ()
     last_id: int | None = None
     changed_in: int = 0
+    large_parts: int = 0
 
 
 def name_of(table: Table | str) -> str:
@@ -105,7 +107,7 @@ class Tables:
         if not self.has(name):
             return self.read(table).limit(0)
         known = since.layouts[name].parts if since and since.has(name) else ()
-        return self._scan_parts(name, [part for part in self.layouts[name].parts if part not in known])
+        return self.scan_parts(name, [part for part in self.layouts[name].parts if part not in known])
 
     def patches(self, table: Table | str) -> DataFrame:
         """The latest change to each changed row, with its version and whether it is a deletion."""
@@ -140,7 +142,7 @@ class Tables:
     def _unpatched(self, table: Table | str, days: DayRange | None) -> DataFrame:
         name = name_of(table)
         if self.holds_whole(name):
-            return self._scan_parts(name, self.layouts[name].parts, days)
+            return self.scan_parts(name, self.layouts[name].parts, days)
         if name not in DECLARED:
             raise ConfigurationError(f"No job has published the table {name} yet.")
         declared = DECLARED[name]
@@ -149,9 +151,10 @@ class Tables:
         extracted = _within(typed_scan(self.spark, self.extract_dir, declared), declared.dated_by, days)
         if not self.has(name):
             return extracted
-        return conform(extracted, declared).unionByName(self._scan_parts(name, self.layouts[name].parts, days))
+        return conform(extracted, declared).unionByName(self.scan_parts(name, self.layouts[name].parts, days))
 
-    def _scan_parts(self, name: str, parts: Sequence[str], days: DayRange | None = None) -> DataFrame:
+    def scan_parts(self, name: str, parts: Sequence[str], days: DayRange | None = None) -> DataFrame:
+        """The rows of some parts of a table, as written."""
         schema = self.layouts[name].schema
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)

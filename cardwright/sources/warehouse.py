@@ -29,6 +29,9 @@ from cardwright.sources.tables import DAY, DELETED, VERSION, Layout, Tables, con
 
 # Beyond this many patches, the next merge folds them into one, so that reading stays cheap.
 MAX_PATCHES = 16
+# Likewise for the parts of a table that are smaller than this, once a stream has added so many.
+MAX_SMALL_PARTS = 16
+SMALL_PART_BYTES = 128 << 20
 
 
 class Warehouse:
@@ -64,6 +67,14 @@ class Warehouse:
         yield batch
         _write_manifest(self.root, job, batch.write())
 
+    def fold_small_parts(self) -> None:
+        """Rewrite as one the small parts of each table that has many. No row changes, and large parts stay."""
+        layouts = self.tables().layouts
+        if crowded := [name for name, each in layouts.items() if len(each.parts) - each.large_parts >= MAX_SMALL_PARTS]:
+            with self.batch("fold_small_parts") as batch:
+                for name in crowded:
+                    batch.fold(name)
+
 
 class Batch:
     """The changes of one publication. They build on ``tables`` and will be published as ``version``."""
@@ -104,7 +115,7 @@ class Batch:
         name, rows = name_of(table), conform(rows, table)
         layout = self._layout(name, rows)
         part = self._write_part(name, rows, layout, unique)
-        self._layouts[name] = replace(layout, over_extract=False, parts=(part,), patches=())
+        self._layouts[name] = replace(layout, over_extract=False, parts=(part,), patches=(), large_parts=0)
 
     def merge(self, table: Table | str, rows: DataFrame, key: Sequence[str] = (), deleted: str | None = None) -> None:
         """Upsert rows by key, or remove those whose column ``deleted`` is true. Other rows aren't rewritten."""
@@ -120,6 +131,15 @@ class Batch:
         self._writes.append(lambda: rows.write.parquet(path))
         self._layouts[name] = replace(layout, key=tuple(key), patches=(*earlier, path))
 
+    def fold(self, name: str) -> None:
+        """Put one part in the place of a table's small ones."""
+        layout = self._layouts[name]
+        unmeasured = layout.parts[layout.large_parts :]
+        small = [part for part in unmeasured if Folder(self.tables.spark, part).size() < SMALL_PART_BYTES]
+        large = [part for part in layout.parts if part not in small]
+        folded = [self._write_part(name, self.tables.scan_parts(name, small), layout)] if len(small) > 1 else small
+        self._layouts[name] = replace(layout, parts=(*large, *folded), large_parts=len(large))
+
     def write(self) -> Tables:
         """Write all files, and return the version that they will form once published."""
         run_together(self.tables.spark, lambda write: write(), self._writes)

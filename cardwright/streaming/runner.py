@@ -64,6 +64,7 @@ def start_stream(
                 # Spark only saves a stateful stream's state if the batch is read to its end.
                 rows.write.format("noop").mode("append").save()
             return
+        warehouse.fold_small_parts()
         if carried:
             carried.refresh(warehouse)
         with warehouse.batch(name) as batch:

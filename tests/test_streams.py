@@ -12,8 +12,9 @@ from cardwright.model.entities import ACCOUNT, CARD
 from cardwright.model.tables import INTAKE_LINES, LEDGER, OFFICE_EVENTS, TERMINAL_REQUESTS, TOKENS
 from cardwright.queries import streams
 from cardwright.sources.files import Folder
+from cardwright.sources.warehouse import MAX_SMALL_PARTS
 from cardwright.streaming import history, ledger, monitoring, payments
-from cardwright.streaming.runner import read_feed
+from cardwright.streaming.runner import read_feed, start_stream
 from tests.builders import (
     at,
     by_key,
@@ -178,6 +179,21 @@ def test_a_running_stream_takes_files_one_batch_at_a_time_as_they_land(spark, wa
     assert warehouse.tables().version == 2
 
 
+def test_fifty_batches_leave_a_bounded_number_of_parts(spark, warehouse_with, tmp_path):
+    for number in range(50):
+        write_rows(tmp_path / f"{number}.parquet", LEDGER, [posting(number, created_at=at(days=number % 3))])
+    warehouse, part_counts = warehouse_with(), []
+
+    def append(batch, arrived):
+        part_counts.extend(len(layout.parts) for layout in batch.tables.layouts.values())
+        batch.append(LEDGER, arrived)
+
+    feed = read_feed(spark, str(tmp_path), LEDGER, files_per_batch=1)
+    start_stream("append", warehouse, feed, append).awaitTermination()
+    assert len(part_counts) == 49 and max(part_counts) < MAX_SMALL_PARTS
+    assert by_key(warehouse.read(LEDGER), "transaction_id", "created_at") == {n: at(days=n % 3) for n in range(50)}
+
+
 def test_a_redelivered_line_is_not_loaded_again(warehouse_with, feeder):
     warehouse = warehouse_with(**one_card())
     deliver = feeder(ledger.stream_ledger_intake, warehouse, INTAKE_LINES)

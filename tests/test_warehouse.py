@@ -74,6 +74,22 @@ def test_merges_override_earlier_rows_also_once_patches_are_folded(spark, wareho
     assert len(warehouse.tables().layouts["values"].patches) <= 2
 
 
+def test_folding_leaves_large_parts_and_patches_alone(spark, warehouse_with, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_SMALL_PARTS", 3)
+    monkeypatch.setattr(warehouse_module, "SMALL_PART_BYTES", 10_000)
+    warehouse = warehouse_with()
+    for start, end in [(0, 1), (1, 9000), (9000, 9001)]:
+        with warehouse.batch("add") as batch:
+            batch.append("numbers", spark.range(start, end))
+            batch.merge("numbers", spark.range(1).withColumn("gone", F.lit(True)), ["id"], "gone")
+    before = warehouse.tables().layouts["numbers"]
+    warehouse.fold_small_parts()
+
+    after = warehouse.tables().layouts["numbers"]
+    assert (len(after.parts), after.parts[0], after.changed_in) == (2, before.parts[1], before.changed_in)
+    assert ids(warehouse.read("numbers")) == list(range(1, 9001))
+
+
 def test_compaction_keeps_the_rows_and_never_frees_a_deleted_id(warehouse_with):
     warehouse = warehouse_with(accounts=[account(1), account(8)])
     with warehouse.batch("delete") as batch:
