@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -17,22 +17,27 @@ INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
 
 # HTML elements by the part that they play.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_INVISIBLE = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _PROSE = frozenset(
     "address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre table tbody td tfoot th "
     "thead tr ul".split()
 )
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_BOXES = _FURNITURE | frozenset("article body center details div fieldset head hgroup html main section summary".split())
+_BOXES = _FURNITURE.union("article body center details div fieldset head hgroup html main section summary".split())
 # An element of one of these kinds ends an open one of the same kind, whose end tag is optional.
 _SIBLINGS = {"li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "tr": "tr"}
 # Words in a class, id or role that name furniture.
 _FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup
+    social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# These name furniture only if they stand alone, unlike in "side-effects".
+_SHORT_FURNITURE_NAMES = frozenset({"aside", "foot", "side"})
 # A class with one of these words, such as "has-sidebar", describes the layout around the content.
 _LAYOUT_NAMES = frozenset("category has no tag with without".split())
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -61,6 +66,7 @@ class _Element:
     start: int = 0
     end: int = 0
     n_words: int = 0
+    block_depth: int = 0
     is_furniture: bool = False
     is_heading_box: bool = False
     is_invisible: bool = False
@@ -83,7 +89,7 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self._open = [_Element("", "", BOX_WORDS, "")]
-        self._open_tags: Counter[str] = Counter()
+        self._open_tags: dict[str, list[_Element]] = defaultdict(list)
         self._events: list[tuple[_Element, str | None]] = []
         self._landmarks: list[_Element] = []
 
@@ -96,6 +102,7 @@ class _Reader(HTMLParser):
 
         parent = self._open[-1]
         element = _Element(tag, tag, parent.word_kind, parent.word_name, len(self._events), len(self._events))
+        element.block_depth = parent.block_depth + is_block
         element.is_invisible = parent.is_invisible or tag in _INVISIBLE
         element.is_furniture, element.is_heading_box = tag in _FURNITURE, tag == "header"
         is_main = tag == "main" or ("role", "main") in attrs
@@ -114,12 +121,15 @@ class _Reader(HTMLParser):
                 self._landmarks.append(element)
         if tag not in _VOID:
             self._open.append(element)
-            self._open_tags[tag] += 1
+            self._open_tags[tag].append(element)
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_tags[tag] and tag == "p":
             self.handle_starttag(tag, [])
-        self._close(tag)
+        # Formatting that ends in the middle of a block, as in "<b><p>one</b> two", doesn't end the block.
+        within_block = all(other.block_depth == self._open[-1].block_depth for other in self._open_tags[tag][-1:])
+        if within_block or tag not in _FORMATTING:
+            self._close(tag)
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -179,7 +189,7 @@ class _Reader(HTMLParser):
 
     def _pop(self) -> _Element:
         element, parent = self._open.pop(), self._open[-1]
-        self._open_tags[element.tag] -= 1
+        self._open_tags[element.tag].pop()
         if not element.is_invisible:
             element.end = len(self._events)
             self._events.append((element, None))
@@ -189,12 +199,15 @@ class _Reader(HTMLParser):
 
 
 def _read_attributes(element: _Element, attributes: dict[str, str | None]) -> None:
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).split()
+    # A heading's id is made from its own words, as in "related-work".
+    naming = ("class", "role") if re.fullmatch("h[1-6]", element.tag) else ("class", "id", "role")
+    names = " ".join(filter(None, map(attributes.get, naming))).split()
     for name in names:
-        words = {word.lower() for word in _NAME_WORDS.findall(name)}
-        hints = set() if words & _LAYOUT_NAMES else words & _FURNITURE_NAMES
-        element.is_furniture |= bool(hints)
-        element.is_heading_box |= "header" in hints
+        words = [word.lower() for word in _NAME_WORDS.findall(name)]
+        if _LAYOUT_NAMES.isdisjoint(words):
+            whole = "".join(words)
+            element.is_furniture |= whole in _SHORT_FURNITURE_NAMES or not _FURNITURE_NAMES.isdisjoint([*words, whole])
+            element.is_heading_box |= "header" in words
     if names:
         element.name = f"{element.tag}.{'-'.join(_NAME_WORDS.findall(names[0])[:3]).lower()[:40]}"
     style = (attributes.get("style") or "").replace(" ", "").lower()

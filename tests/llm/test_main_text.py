@@ -19,15 +19,16 @@ MENU = "".join(f'<li><a href="/{number}">entry</a></li>' for number in range(8))
 BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
 LAYOUTS = {
     "no landmarks": f'<div><ul>{MENU}</ul></div><div id="content">{BODY}</div><div><a href="/">imprint</a></div>',
-    "long comments": f'<main><article>{BODY}<section id="comments"><article><p>{NOISE}</article></section></article></main>',
-    "named furniture": f'<div class="cookieNotice"><p>{NOISE}</div><div>{BODY}</div><div class="side-bar">{NOISE}</div>',
+    "long comments": f'<main><article>{BODY}<div id="comments"><article><p>{NOISE}</article></div></article></main>',
+    "named boxes": f'<div class="cookieNotice"><p>{NOISE}</div><div>{BODY}</div><div class="side-bar">{NOISE}</div>',
     "unnamed sibling": f"<header><h1>Site</h1></header><article>{BODY}</article><div><p>{NOISE}</p></div>",
     "teasers": f"<div>{BODY}</div><aside><article><h2>More</h2><p>{NOISE}</p></article></aside>",
     "form around all": f'<body class="sidebar"><form><nav>{MENU}</nav><div class="has-sidebar">{BODY}</div></form>',
     "table": f"<table><tr><td class=menu>{MENU}<td>{BODY}<tr><td class=footer>small print</table>",
     "furniture inside": (
-        f'<article><header><h1>{TITLE}</h1></header><ul class="share">{MENU}</ul><p>{FIRST}<div class="ad">{NOISE}</div>'
-        f"<script>'<p>no</p>'</script><p hidden>no</p><form>Sign up<input></form><p>{SECOND}<footer>tags</footer></article>"
+        f'<article><header><h1>{TITLE}</h1></header><ul class="share">{MENU}</ul><p>{FIRST}'
+        f"<div class=ad>{NOISE}</div><script>'<p>no</p>'</script><p hidden>no</p>"
+        f"<form>Sign up<input></form><p>{SECOND}<footer>tags</footer></article>"
     ),
 }
 
@@ -80,7 +81,8 @@ def test_odd_and_deliberately_broken_pages(spark, weights):
         "": "",
         f"<nav>{MENU}</nav><footer>{NOISE}</footer>": "",
         "just text, 1 < 2": "just text, 1 < 2",
-        "<p>caf&eacute; &amp;amp;&#x1F600;\n\t un<b>bro</b>ken&nbsp; <a>link</a><br>next": "café &amp;😀 unbroken link\nnext",
+        "<p>caf&eacute; &amp;amp;&#x1F600;\n\t x&nbsp; y": "café &amp;😀 x y",
+        "<i><p>un<b>bro</b>ken</i> <a>link</a><br>next<h2 id=related-work>end": "unbroken link\nnext\nend",
         "<article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table></article>": "one\ntwo\na\nb",
         '</div></p><![bogus]><p>cut off in a <a href="x': "cut off in a",
         f"<p>huge &#{'9' * 5000}; number</p><script>never closed": "huge \ufffd number",
