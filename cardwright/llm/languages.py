@@ -60,7 +60,8 @@ def fit_languages(
 
     def count(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
         for language in batch["label"].unique():
-            words, places = split_runs(batch["text"].filter(pc.equal(batch["label"], language)), _LETTER_BYTES).numbered()
+            texts = batch["text"].filter(pc.equal(batch["label"], language))
+            words, places = split_runs(texts, _LETTER_BYTES).numbered()
             uses = np.bincount(places)
             counts = sum(np.bincount(buckets, np.repeat(uses, n), 1 << bits) for buckets, n in _ngrams(words, bits))
             if counts.any():

@@ -73,7 +73,8 @@ def fit_weights(
         return [[_count_tokens(page, label) for page, label in pairs.to_pylist()]]
 
     schema = "counts array<struct<zone: string, kind: string, name: string, is_main: boolean, n: long>>"
-    pairs = labelled.where(F.col(main_text).isNotNull()).select(F.array(text_of(html), text_of(main_text)).alias("pair"))
+    pair = F.array(text_of(html), text_of(main_text))
+    pairs = labelled.where(F.col(main_text).isNotNull()).select(pair.alias("pair"))
     counts = with_computed(pairs, F.col("pair"), schema, count).select(F.inline("counts"))
     totals = counts.groupingSets([["zone", "kind"], ["zone", "kind", "name"]], "zone", "kind", "name").agg(
         F.sum(F.col("n") * F.col("is_main").cast("long")).alias("n_main"), F.sum("n").alias("n")

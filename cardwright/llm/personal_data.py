@@ -209,13 +209,12 @@ def _spans_of(text: Column, recognizer: Recognizer) -> Column:
         def span(match: Column, nth: Column, ends: Column) -> Column:
             reach = F.lit(CONTEXT_CHARS)
             context = F.concat_ws("\n", F.right(gaps[nth], reach), F.left(gaps[nth + 1], reach))
-            scored = F.struct(F.lit(recognizer.kind), ends[nth] - F.length(match), ends[nth], _score(context, recognizer))
-            return F.when(recognizer.validator(match), scored)
+            start, score = ends[nth] - F.length(match), _score(context, recognizer)
+            return F.when(recognizer.validator(match), F.struct(F.lit(recognizer.kind), start, ends[nth], score))
 
         steps = F.transform(matches, lambda match, nth: F.length(gaps[nth]) + F.length(match))
-        return _let(
-            [_running(steps, operator.add)], lambda ends: F.transform(matches, lambda match, nth: span(match, nth, ends))
-        )
+        match_ends = _running(steps, operator.add)
+        return _let([match_ends], lambda ends: F.transform(matches, lambda match, nth: span(match, nth, ends)))
 
     found = _let([F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), F.split(text, recognizer.pattern)], place)
     return F.when(text.rlike(recognizer.clue), found.cast(SPANS_TYPE)).otherwise(F.array().cast(SPANS_TYPE))

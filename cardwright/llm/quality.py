@@ -41,7 +41,9 @@ FAMILY_WINDOW = 12
 FULL_WEIGHT = 1 << 12
 
 # White space is dropped, and runs of letters or digits are told from runs of punctuation.
-_TOKEN_BYTES = bytes(0 if byte in WHITE_SPACE else 1 if byte >= 0x80 or chr(byte).isalnum() else 2 for byte in range(256))
+_TOKEN_BYTES = bytes(
+    0 if byte in WHITE_SPACE else 1 if byte >= 0x80 or chr(byte).isalnum() else 2 for byte in range(256)
+)
 _LINE_BYTES = bytes(byte != ord("\n") for byte in range(256))
 _SYMBOL_BYTES = bytes(byte in SYMBOLS for byte in range(256))
 

@@ -92,7 +92,8 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, word_tokenize
         sequence = sequences[piece["sequence_id"]]
         assert piece["start"] == len(read_back[piece["doc_id"]]) == 64 * piece["piece"]
         assert piece["offset"] in sequence["offsets"]
-        read_back[piece["doc_id"]] += np.frombuffer(sequence["ids"], "<u4")[piece["offset"] :][: piece["length"]].tolist()
+        ids = np.frombuffer(sequence["ids"], "<u4", piece["length"], 4 * piece["offset"])
+        read_back[piece["doc_id"]] += ids.tolist()
     assert list(read_back.values()) == [[*tokenizer.encode(text or "").ids, 0] for text in texts]
 
 

@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cardwright.llm import languages, main_text, packing, personal_data, quality, queries, simhash, transducer, url_filter
+from cardwright.llm import (
+    languages,
+    main_text,
+    packing,
+    personal_data,
+    quality,
+    queries,
+    simhash,
+    transducer,
+    url_filter,
+)
 from cardwright.llm.embedding_dedup import find_similar_vectors
 from cardwright.llm.token_counts import count_tokens
 from cardwright.plans.basics import run_together
@@ -16,7 +26,7 @@ from tests.llm.samples import documents, embeddings, labels, pages, prose, write
 # Names that operators give to their results or use along the way, and one that needs quoting.
 CLASHING = """
     fields row identity place rank _place _wanted _join_hash spans ids n_tokens kept accepted score fingerprint key node
-    length_2 piece pieces offset shard host path rule count content N_WORDS a.b
+    piece pieces offset shard host path rule count content N_WORDS a.b
 """.split()
 
 

@@ -45,7 +45,8 @@ def test_base_measures_equal_counting_in_plain_python(spark, sample_dir, tmp_pat
 def test_the_verdict_agrees_with_held_out_labels(spark, sample_dir):
     docs, labelled = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     model = quality.fit_quality(trusted_documents(docs, labelled.where("doc_id % 2 = 0")), docs)
-    judged = quality.judge_quality(docs, model).where("NOT base_failed").join(labelled.where("doc_id % 2 = 1"), "doc_id")
+    held_out = docs.join(labelled.where("doc_id % 2 = 1"), "doc_id")
+    judged = quality.judge_quality(held_out, model).where("NOT base_failed")
     assert set(by_key(judged, "doc_id", "quality", "kept").values()) == {(0, False), (1, True)}
 
 

@@ -38,7 +38,8 @@ def test_counts_ids_and_decoded_texts_are_the_librarys(spark, any_tokenizer):
 
     assert in_order(count_tokens(docs, vocabulary), "n_tokens") == list(map(len, expected))
     found = by_key(transducer.decode(transducer.encode(docs, vocabulary), vocabulary), "doc_id", "ids", "decoded")
-    assert found == {n: (packed(ids), tokenizer.decode(ids, skip_special_tokens=False)) for n, ids in enumerate(expected)}
+    decoded = tokenizer.decode_batch(expected, skip_special_tokens=False)
+    assert found == dict(enumerate(zip(map(packed, expected), decoded)))
 
 
 def test_every_latin_character_and_a_spread_of_others_splits_as_in_the_library(any_tokenizer):

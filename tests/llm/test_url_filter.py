@@ -31,7 +31,8 @@ def test_the_longest_fitting_rule_decides(spark, sample_dir, tmp_path):
         *[None, "", "example.org/es/", "://", "http://org", "http://org/", "http://example.org?/es/", "a://b://org/"],
         *["HTTP://WWW.Example.ORG/es/x?a=/#b", "http://example.org/ES/", "http://example.org/es", "x://É.org/\n#y"],
         *["http://notexample.org/es/", "http://example.org:80/es/", "http://example.org/en/19", "http://a.com/de/"],
-        *["http://a.com/fr/", "http://a.com/fr/", "http://a.com.net/de/", "http://.com/de/", f"h://{'a.' * 50_000}org/"],
+        *["http://a.com/fr/", "http://a.com/fr/", "http://a.com.net/de/", "http://.com/de/"],
+        f"h://{'a.' * 50_000}org/",
         *(row["url"] for row in stored_rows(sample_dir, "pages")),
     ]
     result = queries.url_verdicts(spark, write_corpus(tmp_path, pages=pages([None] * len(urls), urls)))
