@@ -75,8 +75,8 @@ def unclosed_rows(checkpoints: DataFrame, read_ledger: ReadDays) -> DataFrame:
     cutoff = F.col("cutoff_date")
     closed = F.nullif(cutoff, calendar_day(NO_CUTOFF))
     # Python can't hold every date that Spark can.
-    bounds = (F.unix_date(day) for day in (F.min(cutoff), F.percentile_approx(closed, LAGGING_SHARE)))
-    oldest, recent = (NO_CUTOFF if day is None else day_at(day * DAY_MICROS) for day in checkpoints.agg(*bounds).first())
+    bounds = checkpoints.agg(*map(F.unix_date, [F.min(cutoff), F.percentile_approx(closed, LAGGING_SHARE)])).first()
+    oldest, recent = (NO_CUTOFF if day is None else day_at(day * DAY_MICROS) for day in bounds)
 
     rows = read_ledger((recent, None))
     if oldest < recent:

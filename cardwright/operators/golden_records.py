@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations
 
@@ -94,20 +93,19 @@ def golden_records(matches: DataFrame, persons: DataFrame, profiles: DataFrame,
 def sufficient_agreements() -> list[tuple[str, ...]]:
     """The sets of kinds whose weights make a match, with or without the names, and that have no kind to spare."""
 
-    def weight(kinds: Iterable[str]) -> int:
-        return sum(map(WEIGHTS.get, kinds))
+    def is_just_enough(kinds: tuple[str, ...]) -> bool:
+        weights = [WEIGHTS[kind] for kind in kinds]
+        return any(0 <= sum(weights) + names - MATCH_WEIGHT < min(weights) for names in (0, *NAME_WEIGHT_BY_EDITS))
 
-    needed = {MATCH_WEIGHT - names for names in (0, *NAME_WEIGHT_BY_EDITS)}
     subsets = (kinds for size in range(1, len(WEIGHTS) + 1) for kinds in combinations(WEIGHTS, size))
-    return [
-        kinds for kinds in subsets if any(weight(kinds) - min(map(WEIGHTS.get, kinds)) < n <= weight(kinds) for n in needed)
-    ]
+    return list(filter(is_just_enough, subsets))
 
 
 def _blocks(persons: DataFrame, known_by: DataFrame) -> DataFrame:
     """``(person_id, name, block)``, where a block is a sufficient set of values that several records agree on."""
     middle, second = (blank_to_null(F.trim(name)) for name in ("middle_name", "second_surname"))
-    traits = {"birth_date": _real_birth_date().cast("string"), "other_names": fold_name(F.concat(middle, F.lit(" "), second))}
+    other_names = fold_name(F.concat(middle, F.lit(" "), second))
+    traits = {"birth_date": _real_birth_date().cast("string"), "other_names": other_names}
     own = persons.withColumns(traits).unpivot("person_id", list(traits), "kind", "identifier")
     values = _shared(known_by.unionByName(own.dropna()).distinct(), "kind", "identifier")
     by_kind = (F.collect_list(F.when(F.col("kind") == kind, F.col("identifier"))).alias(kind) for kind in WEIGHTS)
@@ -121,7 +119,8 @@ def _blocks(persons: DataFrame, known_by: DataFrame) -> DataFrame:
 
     empty = F.array(F.struct(F.array().cast("array<string>").alias("agreed"), F.lit(0).alias("weight")))
     blocks = F.concat(*(reduce(extended, kinds, empty) for kinds in sufficient_agreements()))
-    named = values.groupBy("person_id").agg(*by_kind).join(persons.select("person_id", name_key().alias("name")), "person_id")
+    names = persons.select("person_id", name_key().alias("name"))
+    named = values.groupBy("person_id").agg(*by_kind).join(names, "person_id")
     return materialize(_shared(named.select("person_id", "name", F.explode(blocks).alias("block")), "block"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -78,7 +77,7 @@ def _pointers(table: Table, rows: DataFrame) -> DataFrame:
 
     def pointer(field: Field) -> Column:
         value = F.col(field.name).cast("string").alias("missing_value")
-        target = _target(field.parent, field.name) if field.parent else F.when(is_unlisted(field), _target("", field.name))
+        target = F.when(is_unlisted(field) if field.codes else F.lit(True), _target(field.parent or "", field.name))
         return F.struct(F.lit(field.name).alias("column_name"), value, target.alias("target"))
 
     row = F.lit(table.name).alias("table_name"), F.col(table.key).cast("string").alias("row_key")

@@ -90,11 +90,13 @@ targeted AS (
 APPLY_OFFICE_CHANGES_SQL = " UNION ALL BY NAME ".join(
     f"""(
 WITH {_timeline_sql(entity)}, counts AS (
-    SELECT {entity.key}, count(*) AS events, (SELECT count(*) FROM applied a WHERE a.{entity.key} = t.{entity.key}) AS step
+    SELECT {entity.key}, count(*) AS events,
+           (SELECT count(*) FROM applied a WHERE a.{entity.key} = t.{entity.key}) AS step
     FROM targeted t GROUP BY {entity.key}
 )
 SELECT {", ".join(_highlights(entity)[:2])}, step AS history_rows, events - step AS refused_events,
-       created_at IS NULL AS deleted, {", ".join(_highlights(entity)[2:] + [c for c in _STAMPS if c in entity.table.columns])}
+       created_at IS NULL AS deleted,
+       {", ".join(_highlights(entity)[2:] + [c for c in _STAMPS if c in entity.table.columns])}
 FROM counts LEFT JOIN states USING ({entity.key}, step))"""
     for entity in ENTITIES
 )
@@ -114,7 +116,8 @@ WITH {_timeline_sql(entity)}
 SELECT {", ".join(_highlights(entity))},
        (SELECT count(*) FROM applied a WHERE a.{entity.key} = s.{entity.key}) - step AS later_changes
 FROM states s WHERE created_at <= TIMESTAMP '{EXTRACT_TIME}' AND step = (
-    SELECT count(*) FROM applied a WHERE a.{entity.key} = s.{entity.key} AND occurred_at <= TIMESTAMP '{EXTRACT_TIME}'))"""
+    SELECT count(*) FROM applied a WHERE a.{entity.key} = s.{entity.key}
+    AND occurred_at <= TIMESTAMP '{EXTRACT_TIME}'))"""
     for entity in ENTITIES
 )
 
@@ -131,7 +134,7 @@ def card_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = tables.read(LEDGER).select("transaction_id", "card_id", "created_at")
     cards = with_state(CARD, probes, ["account_id", "status", *embossed]).withColumnRenamed("state", "card")
     owners = tables.read(ACCOUNTS).select("account_id", "person_id")
-    owned = materialize(join_skewed(cards.withColumn("account_id", F.col("card.account_id")), owners, "account_id", "left"))
+    owned = materialize(join_skewed(cards.select("*", "card.account_id"), owners, "account_id", "left"))
     return with_state(PERSON, owned, ["status"]).select(
         "transaction_id",
         "card_id",

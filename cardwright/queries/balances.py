@@ -32,8 +32,9 @@ def activity_since_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and signed total that no statement holds yet, for each account that has such rows."""
     tables = open_tables(spark, data_dir)
     # Unknown accounts count too, so the accounts are those that the ledger names.
-    checkpoints = balances.latest_statement(tables.read(LEDGER).select("account_id").distinct(), tables.read(STATEMENTS))
-    return balances.activity_since_cutoff(materialize(checkpoints), partial(tables.read, LEDGER))
+    accounts = tables.read(LEDGER).select("account_id").distinct()
+    checkpoints = materialize(balances.latest_statement(accounts, tables.read(STATEMENTS)))
+    return balances.activity_since_cutoff(checkpoints, partial(tables.read, LEDGER))
 
 
 ACTIVITY_SINCE_CUTOFF_SQL = f"""

@@ -133,7 +133,8 @@ def expire_waiting_tokens(warehouse: Warehouse) -> None:
 
 def _judge_tokens(batch: Batch, until: int, new_tokens: DataFrame, new_attempts: DataFrame) -> None:
     """Report the unpresented tokens that expired before ``until`` and weren't judged yet. Only their days are read."""
-    tables, since, expiry = batch.tables, batch.progress.get(_JUDGED_UNTIL, _BEFORE_ALL_TIME), epoch_micros("expires_at")
+    tables, expiry = batch.tables, epoch_micros("expires_at")
+    since = batch.progress.get(_JUDGED_UNTIL, _BEFORE_ALL_TIME)
     due, attempts = new_tokens.where(expiry < until), new_attempts
     if tables.has(WATCHED_TOKENS):
         watched = tables.read(WATCHED_TOKENS, (day_at(since), day_at(until)))
@@ -146,7 +147,7 @@ def _judge_tokens(batch: Batch, until: int, new_tokens: DataFrame, new_attempts:
 
 
 def _withdraw_reports(batch: Batch, attempts: DataFrame, first_day: date) -> None:
-    reports = batch.tables.read(ABANDONED_TOKENS, (first_day, date.max)).transform(prefilter_by(attempts.select("token")))
+    reports = batch.tables.read(ABANDONED_TOKENS, (first_day, None)).transform(prefilter_by(attempts.select("token")))
     wrong = materialize(reports.join(_presented(reports, attempts), "token"))
     if not wrong.isEmpty():
         batch.merge(ABANDONED_TOKENS, wrong.select(*reports.columns, F.lit(True).alias("gone")), ["token"], "gone")
@@ -156,4 +157,5 @@ def _withdraw_reports(batch: Batch, attempts: DataFrame, first_day: date) -> Non
 def _presented(tokens: DataFrame, attempts: DataFrame) -> DataFrame:
     """``(token, presented_at)`` for the tokens that an attempt presented while they were valid."""
     in_time = F.col("called_at").between(F.col("requested_at"), F.col("expires_at"))
-    return join_skewed(attempts, tokens, "token").where(in_time).groupBy("token").agg(F.min("called_at").alias("presented_at"))
+    presenting = join_skewed(attempts, tokens, "token").where(in_time)
+    return presenting.groupBy("token").agg(F.min("called_at").alias("presented_at"))

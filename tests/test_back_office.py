@@ -51,7 +51,8 @@ def test_a_late_event_overwrites_nothing_and_keeps_the_versions_in_order(warehou
     back_office.publish_versions(warehouse, ACCOUNT)
 
     assert by_key(warehouse.read(ACCOUNTS), "account_id", "credit_limit") == {1: 4000}
-    assert by_key(warehouse.read(back_office.REFUSED_CHANGES), "event_id", "refusal") == dict.fromkeys([1, 2, 4], "LATE")
+    refusals = by_key(warehouse.read(back_office.REFUSED_CHANGES), "event_id", "refusal")
+    assert refusals == dict.fromkeys([1, 2, 4], "LATE")
     assert by_key(warehouse.read(ACCOUNT.versions), "version_no", "credit_limit") == {1: 1000, 2: 3000, 3: 4000}
 
 

@@ -63,6 +63,6 @@ def test_the_fields_of_large_payloads_are_read(spark, folder):
 
 def test_numbers_in_unique_keys_count_as_written(spark, extract):
     written = ["1e3", "1e3", "1000.0", "1.50", '"1.50"', "1.5", "null", "null"]
-    folder = extract(intake_lines=[line(n, "account", f'{{"account_number":{text}}}') for n, text in enumerate(written)])
-    found = rows_of(integrity.check_unique_keys(spark, folder))
+    lines = [line(number, "account", f'{{"account_number":{text}}}') for number, text in enumerate(written)]
+    found = rows_of(integrity.check_unique_keys(spark, extract(intake_lines=lines)))
     assert sorted((row["key_value"], row["intake_rows"]) for row in found) == [("1.50", 2), ("1e3", 2)]

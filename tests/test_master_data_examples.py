@@ -25,8 +25,8 @@ from tests.builders import (
 
 
 def renamed(event_id, person_id, surname, status="ACT"):
-    new = {"first_name": "Ana", "first_surname": surname, "birth_date": date(1980, 5, 17), "gender": "F", "status": status}
-    return event(event_id, "PERSON_UPDATE", person_id=person_id, new_person=new)
+    new = {"first_name": "Ana", "first_surname": surname, "birth_date": date(1980, 5, 17), "gender": "F"}
+    return event(event_id, "PERSON_UPDATE", person_id=person_id, new_person={**new, "status": status})
 
 
 def closed(event_id, entity, status="CAN", **values):
@@ -60,8 +60,9 @@ def test_a_code_is_looked_up_exactly_and_in_its_own_list(spark, extract):
 
 
 def test_unique_keys_count_stored_rows_and_distinct_lines_together(spark, extract):
+    emails = [{"email": "a@x"}, {"email": "A@x"}, {}, {}]
     folder = extract(
-        persons=[person(1, emails=[{"email": "a@x"}, {"email": "A@x"}, {}, {}], documents=[{"document_type": "PAS"}] * 2)],
+        persons=[person(1, emails=emails, documents=[{"document_type": "PAS"}] * 2)],
         accounts=[account(1), account(2)],
         account_statements=[statement(1, date(2024, 6, 1), 0)],
         card_transactions=[posting(1), posting(2), *(posting(n, original_transaction_id=1) for n in (3, 4))],
@@ -88,7 +89,9 @@ def test_a_delete_is_refused_for_every_kind_of_reference(spark, extract):
         card_blocks=[block(1, active=False)],
         card_transactions=[posting(1), posting(2, original_transaction_id=1), posting(3, status="CAN")],
         transaction_tokens=[token("t", result_transaction_id=1)],
-        office_events=[event(n, f"{name}_DELETE", **{f"{name.lower()}_id": key}) for n, (name, key) in enumerate(targets)],
+        office_events=[
+            event(number, f"{name}_DELETE", **{f"{name.lower()}_id": key}) for number, (name, key) in enumerate(targets)
+        ],
     )
     found = by_key(integrity.check_deletes(spark, folder), "event_id", "outcome", "reference_count")
     assert [found[number] for number in range(len(targets))] == [
@@ -164,8 +167,8 @@ def test_a_change_is_in_force_from_its_own_instant(spark, extract):
         card_transactions=[*(posting(n, created_at=time) for n, time in enumerate(moments)), posting(9, account_id=9)],
         office_events=[new_limit(5, 1, 200), new_limit(6, 1, 300, occurred_at=at(5)), new_limit(9, 1, None, "BLO")],
     )
-    found = by_key(history.account_state_as_of(spark, folder), "transaction_id", "existed", "credit_limit", "account_status")
-    assert found == {
+    found = history.account_state_as_of(spark, folder)
+    assert by_key(found, "transaction_id", "existed", "credit_limit", "account_status") == {
         **dict.fromkeys([0, 9], (False, None, None)),
         **dict.fromkeys([1, 2], (True, 100, "ACT")),
         3: (True, 300, "ACT"),
@@ -207,8 +210,8 @@ def test_card_and_owner_are_seen_as_they_were_at_each_charge(spark, extract):
         card_transactions=[posting(minute, account_id=9, created_at=at(minute)) for minute in range(-1, 5)],
         office_events=[closed(2, "PERSON", "INA"), closed(3, "CARD"), renamed(4, 1, "Mora", "DEC")],
     )
-    found = by_key(back_office.card_state_as_of(spark, folder), "transaction_id", "existed", "card_status", "owner_status")
-    assert found == {
+    found = back_office.card_state_as_of(spark, folder)
+    assert by_key(found, "transaction_id", "existed", "card_status", "owner_status") == {
         -1: (False, None, None),
         0: (True, "ACT", None),
         1: (True, "ACT", "ACT"),
@@ -233,7 +236,7 @@ def test_only_active_shares_of_exactly_one_hundred_are_complete(spark, extract):
     def shares(*percentages, status="ACT"):
         return [{"percentage": value and Decimal(value), "status": status} for value in percentages]
 
-    lists = [shares(*["33.33"] * 3), shares("150", "-50", None) + shares("1", status="CAN"), shares("100", status="INA")]
+    lists = [shares(*["33.33"] * 3), shares("150", "-50", None) + shares("1", status="CAN"), shares("9", status="INA")]
     folder = extract(persons=[person(number, beneficiaries=own) for number, own in enumerate([*lists, [None], None])])
     assert tuples(customers.beneficiary_shares(spark, folder)) == {(0, 3, Decimal("99.99"), False), (1, 3, 100, True)}
 

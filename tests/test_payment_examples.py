@@ -56,10 +56,12 @@ def test_the_last_mark_overwrites_a_token_nulls_included(spark, extract):
     def mark(request_id, text, minute, **result):
         return request(request_id, call_type="MARK", token=text, requested_at=at(minute), **result)
 
+    earlier_result = {"used": True, "used_at": at(99), "result_approved": True, "result_reason": "ok"}
     folder = extract(
-        transaction_tokens=[token("a", used=True, used_at=at(99), result_approved=True, result_reason="ok"), token("b")],
+        transaction_tokens=[token("a", **earlier_result), token("b")],
         terminal_requests=[
-            *[mark(3, "a", 20, result_code="OLD"), mark(1, "a", 30, result_code="TIE"), mark(2, "a", 30, result_code="NEW")],
+            mark(3, "a", 20, result_code="OLD"),
+            *[mark(1, "a", 30, result_code="TIE"), mark(2, "a", 30, result_code="NEW")],
             *[mark(4, "B", 1), mark(5, None, 1), request(6, token="b")],
         ],
     )
@@ -141,8 +143,8 @@ def test_unknown_issuers_stay_apart_from_subtotals(spark, extract):
 
 
 def test_ten_merchants_rank_by_net_spend_and_then_by_name(spark, extract):
-    sales = [(" café ", 30, "PUR", 1), ("CAFÉ", 5, "PUR", 1), ("Café", 15, "REV", 2), ("REFUND", 1, "REV", 1), (" ", 99, "PUR", 1)]
-    sales += [(name, 10, "PUR", 1) for name in "ÁJIHGFEDCB"]
+    sales = [(" café ", 30, "PUR", 1), ("CAFÉ", 5, "PUR", 1), ("Café", 15, "REV", 2)]
+    sales += [("REFUND", 1, "REV", 1), (" ", 99, "PUR", 1), *((name, 10, "PUR", 1) for name in "ÁJIHGFEDCB")]
     ledger = [
         posting(number, amount, kind, merchant_name=name, card_id=card_id, merchant_category="5812")
         for number, (name, amount, kind, card_id) in enumerate(sales)
@@ -161,7 +163,8 @@ def test_a_block_holds_from_its_start_until_just_before_its_lift(spark, extract)
         ],
         card_transactions=[*(posting(n, created_at=at(n)) for n in range(4)), posting(9, kind="PAY", created_at=at(2))],
     )
-    found = by_key(fraud.blocked_card_activity(spark, folder), "transaction_id", "block_count", "block_id", "blocked_by")
+    blocked = fraud.blocked_card_activity(spark, folder)
+    found = by_key(blocked, "transaction_id", "block_count", "block_id", "blocked_by")
     assert found == {1: (1, 2, "first"), 2: (2, 2, "first"), 3: (1, 1, "second")}
 
 
@@ -179,16 +182,20 @@ def test_travel_is_impossible_only_if_both_far_and_fast(spark, extract):
 
 def test_a_window_holds_its_own_instant_but_not_the_one_a_length_before(spark, extract):
     uses = [(0, 1, "SLV"), (60, 2, None), (60, 4, "usa"), (1440, 8, "USA")]
-    ledger = [posting(n, amount, created_at=at(minute), merchant_country=c) for n, (minute, amount, c) in enumerate(uses)]
+    ledger = [
+        posting(number, amount, created_at=at(minute), merchant_country=country)
+        for number, (minute, amount, country) in enumerate(uses)
+    ]
     found = fraud.card_velocity(spark, extract(card_transactions=[*ledger, posting(9, kind="PAY")]))
     assert tuples(found) == {(0, 1, 1, 1, 1, 1), (1, 1, 2, 3, 7, 2), (2, 1, 2, 3, 7, 2), (3, 1, 1, 3, 14, 2)}
 
 
 def test_a_card_is_exposed_in_the_thirty_days_before_its_first_fraud_block(spark, extract):
     visits = [(1, "kiosk", at(days=-30)), (1, "KIOSK", at(-5)), (2, "Kiosk ", at(-1)), (3, "KIOSK", at(0))]
-    visits += [(1, "MALL", at(-1)), (2, "MALL", at(-1, days=-30)), (4, "MALL", at(-1)), (5, "MALL", at(-1)), (6, "MALL", at(0))]
+    visits += [(1, "MALL", at(-1)), (2, "MALL", at(-1, days=-30)), *((number, "MALL", at(-1)) for number in (4, 5, 6))]
+    other_blocks = [fraud_block(5, 3, blocked_at=at(9)), block(4, 4, blocked_at=at(0))]
     folder = extract(
-        card_blocks=[*(fraud_block(n, n) for n in (1, 2, 3)), fraud_block(5, 3, blocked_at=at(9)), block(4, 4, blocked_at=at(0))],
+        card_blocks=[*(fraud_block(n, n) for n in (1, 2, 3)), *other_blocks],
         card_transactions=[
             posting(number, card_id=card_id, merchant_name=name, created_at=time)
             for number, (card_id, name, time) in enumerate(visits)
@@ -204,7 +211,8 @@ def test_suspicion_spreads_only_through_shared_merchants(spark, extract):
         card_blocks=[fraud_block(1, 1, active=False)], card_transactions=[*ledger, posting(5, card_id=3, status="CAN")]
     )
     # The shop's mean stays at a half, so its cards get 0.85 / 2, and the flagged one 0.15 more.
-    assert by_key(fraud.fraud_risk_propagation(spark, folder), "card_id", "flagged", "merchant_count", "risk_score") == {
+    scores = fraud.fraud_risk_propagation(spark, folder)
+    assert by_key(scores, "card_id", "flagged", "merchant_count", "risk_score") == {
         1: (True, 1, pytest.approx(0.575)),
         2: (False, 1, pytest.approx(0.425)),
         3: (False, 1, 0.0),

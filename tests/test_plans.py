@@ -123,8 +123,12 @@ def test_a_burst_of_twins_is_paired_in_several_tasks_with_every_pair_kept(spark,
 
 
 def test_the_foreign_key_check_scans_the_ledger_three_times(spark, sample_dir, monkeypatch):
+    def note_and_materialize(rows):
+        plans.append(physical_plan(rows))
+        return basics.materialize(rows)
+
     plans = []
-    monkeypatch.setattr(integrity, "materialize", lambda rows: plans.append(physical_plan(rows)) or basics.materialize(rows))
+    monkeypatch.setattr(integrity, "materialize", note_and_materialize)
     plans.append(physical_plan(QUERIES["check_foreign_keys"](spark, sample_dir)))
     assert sum("card_transactions.parquet" in node for plan in plans for node in plan_nodes(plan, "Scan")) == 3
 
