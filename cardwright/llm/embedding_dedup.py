@@ -3,8 +3,8 @@
 1. Exact copies collapse into one node that knows their number.
 2. Each group of nodes is cut into overlapping cluster shards (``vector_shards``).
 3. Every shard builds its graph (``vector_graph``), and each node's adjacency lists are united across its shards.
-4. Every node searches its shards greedily from their medoids, and then outwards for as long as it finds vectors in
-   range. Where the united graph leads on into another shard, the search goes on there in the next pass.
+4. Every node searches its nearest shard greedily from the medoid, and then outwards for as long as it finds vectors
+   in range. Where the united graph leads on into another shard, the search goes on there in the next pass.
 5. A pair links only if its cosine, computed in double precision, reaches the threshold.
 6. Some nodes are compared with all others. If the graph missed too many of their links, it is rebuilt wider.
 
@@ -20,20 +20,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardwright.llm import vector_graph
 from cardwright.llm.batches import as_lists, in_small_batches, rows_of
 from cardwright.llm.groups import with_groups
 from cardwright.llm.vector_graph import NONE, STEP_ROWS
 from cardwright.llm.vector_shards import assign_shards, directions_of, matrix_of, meet_in_blocks
-from cardwright.plans.basics import join_skewed, materialize, union_all
+from cardwright.plans.basics import join_skewed, materialize, prefilter_by, union_all
 from cardwright.plans.numbering import assign_ids
 
 MAX_REBUILDS = 2
 
-_FINDINGS = "node long, n_links long, root long, next_shards array<long>, entries array<long>"
+_ID, _IDS = pa.int64(), pa.list_(pa.int64())
+_FINDINGS = pa.schema({"node": _ID, "n_links": pa.int64(), "root": _ID, "next_shards": _IDS, "entries": _IDS})
 
 
 class GraphSettings(NamedTuple):
@@ -153,23 +156,30 @@ def _build(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataF
 
 
 def _search(graph: DataFrame, nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """Send every node to its own shards, and on to those that it is led to, until none is led anywhere new."""
+    """Start every node in its home shard, and send it on to those that it is led to, until there are no new ones."""
 
     def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
         return _search_shard(visitors, members.sort_by("node"), threshold, settings.beam)
 
-    visits = graph.select("node", "shard", F.col("node").alias("entry"), "vector", "copies")
-    visited, findings = [], []
+    def search_at_home(members: pa.Table) -> pa.Table:
+        residents = members.filter(pc.equal(members["shard"], members["home"]))
+        if not len(residents):
+            return _FINDINGS.empty_table()
+        return search(residents.append_column("entry", residents["node"]), members)
+
+    schema = from_arrow_schema(_FINDINGS).toDDL()
+    findings = [materialize(graph.groupBy("shard").applyInArrow(search_at_home, schema))]
+    visited = [graph.where(F.col("shard") == F.col("home")).select("node", "shard")]
     while True:
-        sizes = visits.groupBy("shard").agg(F.count("*").alias("size"))
-        findings.append(materialize(meet_in_blocks(visits, graph, sizes, search, _FINDINGS)))
-        visited.append(visits.select("node", "shard"))
         leads = findings[-1].select("node", F.inline(F.arrays_zip("next_shards", "entries")).alias("shard", "entry"))
         new = leads.groupBy("node", "shard").agg(F.min("entry").alias("entry"))
-        new = new.join(union_all(visited), ["node", "shard"], "left_anti")
-        visits = materialize(new.join(nodes.select("node", "vector", "copies"), "node"))
-        if visits.isEmpty():
+        visited.append(new := materialize(new.join(union_all(visited), ["node", "shard"], "left_anti")))
+        if new.isEmpty():
             return union_all(findings)
+        visitors = nodes.select("node", "vector", "copies").transform(prefilter_by(new.select("node")))
+        sizes = new.groupBy("shard").agg(F.count("*").alias("size"))
+        hosts = graph.transform(prefilter_by(sizes.select("shard")))
+        findings.append(materialize(meet_in_blocks(new.join(visitors, "node"), hosts, sizes, search, schema)))
 
 
 def _search_shard(visitors: pa.Table, members: pa.Table, threshold: float, beam: int) -> pa.Table:
@@ -204,7 +214,7 @@ def _search_shard(visitors: pa.Table, members: pa.Table, threshold: float, beam:
     n_leads, next_shards, entries = map(np.concatenate, zip(*leads, strict=True))
     n_leads = np.concatenate([np.zeros(len(ids), np.int64), n_leads])
     columns = [everyone, n_links, everyone[roots], as_lists(next_shards, n_leads), as_lists(entries, n_leads)]
-    return pa.table(columns, ["node", "n_links", "root", "next_shards", "entries"]).filter((n_links > 0) | (n_leads > 0))
+    return pa.table(columns, schema=_FINDINGS).filter((n_links > 0) | (n_leads > 0))
 
 
 class _Exits:

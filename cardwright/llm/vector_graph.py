@@ -30,12 +30,17 @@ def build_graph(points: np.ndarray, degree: int, beam: int) -> np.ndarray:
     while len(waiting):
         batch, waiting, size = waiting[:size], waiting[size:], min(2 * size, STEP_ROWS)
         met = greedy_search(points, edges, points[batch], np.full((len(batch), 1), medoid), beam)
+        # No search can meet the other points of its own batch, as nothing leads to them yet.
+        met[:, batch] = (2 - 2 * points[batch] @ points[batch].T).clip(_LEAST_DISTANCE)
+        met[np.arange(len(batch)), batch] = np.inf
         edges[batch] = robust_prune(points, met, degree, 2 * beam)
         _link_back(points, edges, batch, 2 * beam)
     return edges
 
 
-def greedy_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int) -> np.ndarray:
+def greedy_search(
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, starts: np.ndarray, beam: int
+) -> np.ndarray:
     """Each query's distance to the points that its search meets, and infinity for the others.
 
     A search keeps expanding the nearest unexpanded point among the ``beam`` nearest that it has met.
@@ -52,7 +57,7 @@ def greedy_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, st
         met[who, what] = fresh[rows, columns] = _distances(queries[who], points[what])
 
         distances = np.hstack([distances, fresh])
-        nearest = np.argsort(distances, axis=1, kind="stable")[:, :beam]
+        nearest = _nearest(distances, beam)
         best = np.take_along_axis(np.hstack([best, np.where(np.isinf(fresh), NONE, offered)]), nearest, axis=1)
         distances = np.take_along_axis(distances, nearest, axis=1)
 
@@ -69,7 +74,7 @@ def robust_prune(points: np.ndarray, distances: np.ndarray, degree: int, pool: i
 
     The nearest is kept, those that it leads to well enough are dropped, and so on.
     """
-    candidates = np.argsort(distances, axis=1, kind="stable")[:, :pool]
+    candidates = _nearest(distances, pool)
     own = np.take_along_axis(distances, candidates, axis=1)
     vectors, rows, alive = points[candidates], np.arange(len(distances)), np.isfinite(own)
     between = (2 - 2 * vectors @ vectors.transpose(0, 2, 1)).clip(_LEAST_DISTANCE)
@@ -137,5 +142,16 @@ def _link_back(points: np.ndarray, edges: np.ndarray, batch: np.ndarray, pool: i
         edges[owners[overflows]] = robust_prune(points, distances[overflows], degree, pool)
 
 
+def _nearest(distances: np.ndarray, count: int) -> np.ndarray:
+    """The columns of each row's least distances, in order and ties by column.
+
+    Positive floats sort as their bits do, and sorting plain integers is several times faster than a stable argsort.
+    """
+    keys = distances.astype(np.float32).view(np.int32).astype(np.int64) << 32 | np.arange(distances.shape[1])
+    if distances.shape[1] > 4 * count:
+        keys = np.partition(keys, count, axis=1)[:, :count]
+    return np.sort(keys, axis=1)[:, :count] & 0xFFFFFFFF
+
+
 def _distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (2 - 2 * np.einsum("ij,ij->i", ones, others)).clip(_LEAST_DISTANCE)
