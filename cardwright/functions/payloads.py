@@ -164,4 +164,5 @@ def _outline(text: Column) -> Column:
         rows = [None if document is None else outline(document) for document in documents.to_numpy(False)]
         return pa.array(rows, pa.struct({"type": pa.string(), "fields": fields}))
 
-    return outlines(text)
+    # Otherwise the optimizer would merge two readings in a row, and copy the first parse into each of its uses.
+    return outlines.asNondeterministic()(text)
