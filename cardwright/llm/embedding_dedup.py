@@ -3,7 +3,7 @@
 1. Exact copies collapse into one node that knows their number.
 2. Each group of nodes is cut into overlapping cluster shards (``vector_shards``).
 3. Every shard builds its graph (``vector_graph``), and each node's adjacency lists are united across its shards.
-4. Every node searches its nearest shard greedily from the medoid, and then outwards for as long as it finds vectors
+4. Every node searches its nearest shard greedily from medoids, and then outwards for as long as it finds vectors
    in range. Where the united graph leads on into another shard, the search goes on there in the next pass.
 5. A pair links only if its cosine, computed in double precision, reaches the threshold.
 6. Some nodes are compared with all others. If the graph missed too many of their links, it is rebuilt wider.
@@ -192,8 +192,8 @@ def _search_shard(visitors: pa.Table, members: pa.Table, threshold: float, beam:
     points, query_points = (directions_of(matrix).astype(np.float32) for matrix in (vectors, queries))
     edges = _local_edges(ids, members["neighbours"].combine_chunks())
     adjacent, exits = _adjacency(edges), _Exits(members["exits"].combine_chunks(), shard)
-    starts = np.full((len(queries), 2), vector_graph.medoid_of(points))
-    starts[:, 1] = np.searchsorted(ids, visitors["entry"].to_numpy())
+    medoids = vector_graph.nearest_medoids(points, vector_graph.medoids_of(points), query_points)
+    starts = np.column_stack([medoids, np.searchsorted(ids, visitors["entry"].to_numpy())])
 
     # Members and visitors are numbered in one sequence, members first.
     everyone = np.concatenate([ids, query_ids])
@@ -239,11 +239,7 @@ def _local_edges(ids: np.ndarray, neighbours: pa.ListArray) -> np.ndarray:
     """The part of the united graph whose both ends are among the sorted ``ids``."""
     owners, ends = rows_of(neighbours.value_lengths().to_numpy()), neighbours.flatten().to_numpy()
     is_local = np.isin(ends, ids)
-    owners = owners[is_local]
-    slots = np.arange(len(owners)) - np.searchsorted(owners, owners)
-    edges = np.full((len(ids), slots.max(initial=0) + 1), NONE)
-    edges[owners, slots] = np.searchsorted(ids, ends[is_local])
-    return edges
+    return vector_graph.as_matrix(owners[is_local], np.searchsorted(ids, ends[is_local]), len(ids))
 
 
 def _adjacency(edges: np.ndarray) -> np.ndarray:

@@ -1,40 +1,59 @@
 """The robust-pruned proximity graph of one shard, built and searched for many points in step.
 
-It follows Subramanya et al., "DiskANN" (2019), inserting in batches of doubling size as in Manohar et al.,
+It follows Subramanya et al., "DiskANN" (2019), inserting a batch at a time as in Manohar et al.,
 "ParlayANN" (2024). Points have unit length, distances are squared, and a graph is a matrix with a row of
 neighbours per point, padded with ``NONE``.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 NONE = -1
 # An edge is dropped if a kept neighbour is this many times nearer to its far end.
 ALPHA = 1.2
+POINTS_PER_MEDOID = 32
+STARTS = 4
 # The points that one array operation handles.
 STEP_ROWS = 256
 # Single precision can't order distances below this, so they count as equal and don't prune each other.
 _LEAST_DISTANCE = 1e-6
 
 
-def medoid_of(points: np.ndarray) -> int:
-    """The point with the least total squared distance to all others."""
-    return int((points @ points.sum(axis=0)).argmax())
+def medoids_of(points: np.ndarray) -> np.ndarray:
+    """The medoids of small clusters around points that lie far apart.
+
+    All edges of a point in a dense cloud stay inside that cloud, so one medoid alone would trap its searches.
+    """
+    clusters, similarity = np.zeros(len(points), np.int64), np.full(len(points), -np.inf)
+    for cluster in range(math.ceil(len(points) / POINTS_PER_MEDOID)):
+        to_farthest = points @ points[similarity.argmin()]
+        clusters[to_farthest > similarity] = cluster
+        similarity = np.maximum(similarity, to_farthest)
+    is_member = np.unique(clusters)[:, None] == clusters
+    return np.where(is_member, is_member @ points @ points.T, -np.inf).argmax(axis=1)
+
+
+def nearest_medoids(points: np.ndarray, medoids: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Where the search for each query starts."""
+    return medoids[_nearest(_all_distances(queries, points[medoids]), STARTS)]
 
 
 def build_graph(points: np.ndarray, degree: int, beam: int) -> np.ndarray:
     """Link each point to a pruned choice of those that a search for it meets, and link those back."""
-    edges, medoid = np.full((len(points), degree), NONE), medoid_of(points)
-    waiting, size = np.delete(np.arange(len(points)), medoid), 1
-    while len(waiting):
-        batch, waiting, size = waiting[:size], waiting[size:], min(2 * size, STEP_ROWS)
-        met = greedy_search(points, edges, points[batch], np.full((len(batch), 1), medoid), beam)
+    edges, medoids = np.full((len(points), degree), NONE), medoids_of(points)
+    waiting = np.append(medoids, np.delete(np.arange(len(points)), medoids))
+    for start in range(0, len(waiting), STEP_ROWS):
+        batch = waiting[start : start + STEP_ROWS]
+        met = greedy_search(points, edges, points[batch], nearest_medoids(points, medoids, points[batch]), beam)
         # No search can meet the other points of its own batch, as nothing leads to them yet.
-        met[:, batch] = (2 - 2 * points[batch] @ points[batch].T).clip(_LEAST_DISTANCE)
+        met[:, batch] = _all_distances(points[batch], points[batch])
         met[np.arange(len(batch)), batch] = np.inf
-        edges[batch] = robust_prune(points, met, degree, 2 * beam)
-        _link_back(points, edges, batch, 2 * beam)
+        candidates = _nearest(met, 2 * beam)
+        edges[batch] = robust_prune(points, candidates, np.take_along_axis(met, candidates, axis=1), degree)
+        _link_back(points, edges, batch)
     return edges
 
 
@@ -69,21 +88,21 @@ def greedy_search(
     return met[:, :NONE]
 
 
-def robust_prune(points: np.ndarray, distances: np.ndarray, degree: int, pool: int) -> np.ndarray:
-    """Choose up to ``degree`` neighbours from the ``pool`` nearest of each row of distances to all points.
+def robust_prune(points: np.ndarray, candidates: np.ndarray, distances: np.ndarray, degree: int) -> np.ndarray:
+    """Choose up to ``degree`` neighbours from each row of candidates, which come by rising distance.
 
     The nearest is kept, those that it leads to well enough are dropped, and so on.
     """
-    candidates = _nearest(distances, pool)
-    own = np.take_along_axis(distances, candidates, axis=1)
-    vectors, rows, alive = points[candidates], np.arange(len(distances)), np.isfinite(own)
-    between = (2 - 2 * vectors @ vectors.transpose(0, 2, 1)).clip(_LEAST_DISTANCE)
-    kept = np.full((len(distances), degree), NONE)
+    vectors, rows, alive = points[candidates], np.arange(len(candidates)), np.isfinite(distances)
+    # A candidate is dropped by a kept one that is more similar to it than this.
+    reach = np.where(distances > ALPHA**2 * _LEAST_DISTANCE, 1 - distances / (2 * ALPHA**2), np.inf)
+    spares = vectors @ vectors.transpose(0, 2, 1) <= reach[:, None, :]
+    kept = np.full((len(candidates), degree), NONE)
     for slot in range(degree):
         nearest = alive.argmax(axis=1)
         kept[:, slot] = np.where(alive[rows, nearest], candidates[rows, nearest], NONE)
         alive[rows, nearest] = False
-        alive &= ALPHA**2 * between[rows, nearest] >= own
+        alive &= spares[rows, nearest]
     return kept
 
 
@@ -121,25 +140,28 @@ def join_trees(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
         ones, others = ones[apart], others[apart]
 
 
-def _link_back(points: np.ndarray, edges: np.ndarray, batch: np.ndarray, pool: int) -> None:
-    """Give the new neighbours of a batch edges back to it, pruning the lists that overflow."""
+def _link_back(points: np.ndarray, edges: np.ndarray, batch: np.ndarray) -> None:
+    """Offer the new neighbours of a batch edges back to it, and prune their lists again."""
     degree, chosen = edges.shape[1], edges[batch]
-    sources, targets = batch[np.nonzero(chosen != NONE)[0]], chosen[chosen != NONE]
-    touched = np.unique(targets)
-    for start in range(0, len(touched), STEP_ROWS):
-        owners = touched[start : start + STEP_ROWS]
-        old, mine = edges[owners], np.isin(targets, owners)
-        rows = np.concatenate([np.nonzero(old != NONE)[0], np.searchsorted(owners, targets[mine])])
-        columns = np.concatenate([old[old != NONE], sources[mine]])
-        overflows = np.bincount(rows) > degree
-
-        order = np.argsort(rows, kind="stable")
-        rows, columns = rows[order], columns[order]
-        slots, fits = np.arange(len(rows)) - np.searchsorted(rows, rows), ~overflows[rows]
-        edges[owners[rows[fits]], slots[fits]] = columns[fits]
-        distances = np.full((len(owners), len(points)), np.inf, np.float32)
-        distances[rows, columns] = _distances(points[owners[rows]], points[columns])
-        edges[owners[overflows]] = robust_prune(points, distances[overflows], degree, pool)
+    owners, places = np.unique(chosen[chosen != NONE], return_inverse=True)
+    old, sources = edges[owners], batch[np.nonzero(chosen != NONE)[0]]
+    pairs = np.sort(np.concatenate([np.nonzero(old != NONE)[0] << 32 | old[old != NONE], places << 32 | sources]))
+    rows, ends = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    offered = as_matrix(rows, ends, len(owners))
+    for start in range(0, len(owners), STEP_ROWS):
+        some, own = owners[start : start + STEP_ROWS], offered[start : start + STEP_ROWS]
+        distances = np.full(own.shape, np.inf, np.float32)
+        distances[own != NONE] = _distances(points[some[np.nonzero(own != NONE)[0]]], points[own[own != NONE]])
+        nearest = np.arange(len(some))[:, None], _nearest(distances, 2 * degree)
+        edges[some] = robust_prune(points, own[nearest], distances[nearest], degree)
+
+
+def as_matrix(rows: np.ndarray, ends: np.ndarray, n_rows: int) -> np.ndarray:
+    """A graph from the rows and ends of its edges, which are sorted by row."""
+    slots = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    edges = np.full((n_rows, slots.max(initial=0) + 1), NONE)
+    edges[rows, slots] = ends
+    return edges
 
 
 def _nearest(distances: np.ndarray, count: int) -> np.ndarray:
@@ -153,5 +175,9 @@ def _nearest(distances: np.ndarray, count: int) -> np.ndarray:
     return np.sort(keys, axis=1)[:, :count] & 0xFFFFFFFF
 
 
+def _all_distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (2 - 2 * ones @ others.T).clip(_LEAST_DISTANCE)
+
+
 def _distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (2 - 2 * np.einsum("ij,ij->i", ones, others)).clip(_LEAST_DISTANCE)

@@ -86,13 +86,27 @@ def test_vectors_of_one_direction_still_split_into_bounded_shards(spark):
 def test_pruning_drops_the_edge_that_a_nearer_neighbour_covers():
     angles = np.array([0.1, 0.2, -0.3])
     points = np.stack([np.cos(angles), np.sin(angles)], axis=1)
-    kept = vector_graph.robust_prune(points, (2 - 2 * points[:, 0])[None], degree=3, pool=3)
+    kept = vector_graph.robust_prune(points, np.array([[0, 1, 2]]), (2 - 2 * points[:, 0])[None], degree=3)
     assert kept.tolist() == [[0, 2, vector_graph.NONE]]
 
 
-def test_greedy_search_from_the_medoid_finds_the_nearest_while_meeting_few():
+def test_greedy_search_from_medoids_finds_the_nearest_while_meeting_few():
     points, probes = np.split(directions_of(np.random.default_rng(3).normal(size=(3200, 8))).astype(np.float32), [3000])
     edges = vector_graph.build_graph(points, degree=16, beam=16)
-    met = vector_graph.greedy_search(points, edges, probes, np.full((200, 1), vector_graph.medoid_of(points)), beam=16)
+    starts = vector_graph.nearest_medoids(points, vector_graph.medoids_of(points), probes)
+    met = vector_graph.greedy_search(points, edges, probes, starts, beam=16)
     assert np.mean(met.argmin(axis=1) == (probes @ points.T).argmax(axis=1)) >= 0.97
     assert np.isfinite(met).mean() < 0.1
+
+
+@pytest.mark.parametrize("sizes", [[1400] + [2] * 300, [100] * 20])
+def test_dense_clouds_trap_no_search(sizes):
+    dice = np.random.default_rng(4)
+    groups = dice.permutation(np.repeat(np.arange(len(sizes)), sizes))
+    points = directions_of(dice.normal(size=(len(sizes), 64))[groups] + 0.1 * dice.normal(size=(2000, 64)))
+    edges = vector_graph.build_graph(points.astype(np.float32), degree=16, beam=16)
+
+    ones, slots = np.nonzero((edges != vector_graph.NONE) & (groups[edges] == groups[:, None]))
+    roots = np.arange(len(points))
+    vector_graph.join_trees(roots, ones, edges[ones, slots])
+    assert len(set(roots)) <= 1.01 * len(sizes)
