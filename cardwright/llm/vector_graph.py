@@ -20,6 +20,7 @@ STARTS = 4
 STEP_ROWS = 256
 # Single precision can't order distances below this, so they count as equal and don't prune each other.
 _LEAST_DISTANCE = 1e-6
+_SHORT_STEP = 0.25
 
 
 def medoids_of(points: np.ndarray) -> np.ndarray:
@@ -62,18 +63,24 @@ def greedy_search(
 ) -> np.ndarray:
     """Each query's distance to the points that its search meets, and infinity for the others.
 
-    A search keeps expanding the nearest unexpanded point among the ``beam`` nearest that it has met.
+    A search keeps expanding the nearest unexpanded point among the ``beam`` nearest that it has met. Of steps
+    that are short compared with the way still to go it takes only the best, or one dense cloud would fill the beam.
     """
     # The extra column is where ``NONE`` points, and always counts as met.
     met = np.full((len(queries), len(points) + 1), np.inf, np.float32)
     met[:, NONE] = 0
-    active, offered = np.arange(len(queries)), starts
+    active, offered, expanded = np.arange(len(queries)), starts, None
     best, distances = np.full((len(queries), beam), NONE), np.full((len(queries), beam), np.inf, np.float32)
     while len(active):
         rows, columns = np.nonzero(np.isinf(met[active[:, None], offered]))
         who, what = active[rows], offered[rows, columns]
         fresh = np.full(offered.shape, np.inf, np.float32)
-        met[who, what] = fresh[rows, columns] = _distances(queries[who], points[what])
+        reached = points[what]
+        met[who, what] = fresh[rows, columns] = to_go = _distances(queries[who], reached)
+        if expanded is not None:
+            is_short = _distances(points[expanded[rows]], reached) < _SHORT_STEP * to_go
+            aside = is_short & (to_go > np.minimum(fresh.min(axis=1), met[active, expanded])[rows])
+            fresh[rows[aside], columns[aside]] = np.inf
 
         distances = np.hstack([distances, fresh])
         nearest = _nearest(distances, beam)
@@ -84,7 +91,8 @@ def greedy_search(
         goes_on = (best != NONE).any(axis=1)
         active, best, distances = active[goes_on], best[goes_on], distances[goes_on]
         chosen = np.arange(len(active)), (best != NONE).argmax(axis=1)
-        offered, best[chosen] = edges[best[chosen]], NONE
+        expanded, best[chosen] = best[chosen], NONE
+        offered = edges[expanded]
     return met[:, :NONE]
 
 
