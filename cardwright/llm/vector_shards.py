@@ -75,19 +75,26 @@ def meet_in_blocks(
 def _split(placed: DataFrame, crowded: DataFrame, shard_rows: int, overlap: int) -> DataFrame:
     """``(node, shard, similarity)`` for the ``overlap`` nearest new cells of each vector in a crowded one."""
 
+    def choices(n_centres: int) -> int:
+        return min(overlap, max(n_centres // 2, 1))
+
     def fit(sample: pa.Table) -> pa.Table:
         # Cells come out uneven, so aim at half-full ones.
         wanted = math.ceil(2 * overlap * sample["size"][0].as_py() / shard_rows)
         points = directions_of(matrix_of(sample.sort_by("node")["vector"]))
         centres = _k_means(points, min(wanted, max(MAX_CENTRES, 2 * overlap), len(points)))
-        return pa.table({"shard": sample["shard"][:1], "centres": [centres.ravel()]})
+        # A centre amid a dense cloud is near to all of it. So each is judged by how far a vector exceeds the
+        # similarity that its fair share of the sample reaches.
+        handicaps = np.quantile(points @ centres.T, 1 - choices(len(centres)) / len(centres), axis=0)
+        return pa.table({"shard": sample["shard"][:1], "centres": [centres.ravel()], "handicaps": [handicaps]})
 
     def assign(rows: pa.Table, cell: pa.Table) -> pa.Table:
         nodes, points = rows["node"].to_numpy(), directions_of(matrix_of(rows["vector"]))
-        centres = cell["centres"][0].values.to_numpy().reshape(-1, points.shape[1])
-        lots = mix(mix((nodes ^ cell["shard"][0].as_py()).view(np.uint64))[:, None] + np.arange(len(centres), dtype="u8"))
-        similarity = points @ centres.T + _JITTER * (lots / 2**64)
-        nearest = np.argsort(-similarity, axis=1)[:, : min(overlap, max(len(centres) // 2, 1))]
+        centres, handicaps = (cell[name][0].values.to_numpy() for name in ("centres", "handicaps"))
+        seeds = mix((nodes ^ cell["shard"][0].as_py()).view(np.uint64))
+        lots = mix(seeds[:, None] + np.arange(len(handicaps), dtype=np.uint64)) / 2**64
+        similarity = points @ centres.reshape(len(handicaps), -1).T + _JITTER * lots
+        nearest = np.argsort(handicaps - similarity, axis=1)[:, : choices(len(handicaps))]
         return pa.table(
             {
                 "node": nodes.repeat(nearest.shape[1]),

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardwright.llm import embedding_dedup, queries, vector_graph
+from cardwright.llm import embedding_dedup, queries, vector_graph, vector_shards
 from cardwright.llm.embedding_dedup import GraphSettings, find_similar_vectors
 from cardwright.llm.vector_shards import assign_shards, directions_of
 from tests.brute_force import lowest_connected
@@ -83,6 +83,15 @@ def test_vectors_of_one_direction_still_split_into_bounded_shards(spark):
     assert sorted(placed.node[placed.shard == placed.home]) == list(range(600))
 
 
+def test_a_dense_cloud_in_many_dimensions_is_split_evenly_at_once(spark, monkeypatch):
+    dice, splits, split = np.random.default_rng(5), [], vector_shards._split
+    monkeypatch.setattr(vector_shards, "_split", lambda *arguments: splits.append(1) or split(*arguments))
+    cloud = dice.normal(size=512) + dice.normal(size=(1500, 512)) * dice.uniform(0.02, 0.12, (1500, 1))
+    nodes = spark.createDataFrame(embeddings(cloud)).selectExpr("vec_id AS node", "0L AS shard", "embedding AS vector")
+    assert assign_shards(nodes, shard_rows=500, overlap=3).count() == 3 * 1500
+    assert len(splits) == 1
+
+
 def test_pruning_drops_the_edge_that_a_nearer_neighbour_covers():
     angles = np.array([0.1, 0.2, -0.3])
     points = np.stack([np.cos(angles), np.sin(angles)], axis=1)
