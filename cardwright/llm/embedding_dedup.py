@@ -67,8 +67,9 @@ def find_similar_vectors(
     at least ``threshold``. Without ``label``, all rows are compared. ``n_links`` counts the other rows linked
     directly, ``component_id`` is the lowest key reachable, and ``kept`` tells whether that is the row's own.
 
-    ``audited_recall`` is the share found of the true links of ``audit_nodes`` distinct vectors, chosen by hash,
-    and 1 if they have none. Below ``min_recall`` the graph is rebuilt, and after two rebuilds a warning is given.
+    ``audited_recall`` is the share found of the true links of ``audit_nodes`` distinct vectors, chosen by hash:
+    over all their links or on average per vector, whichever is lower, and 1 if they have none. Below
+    ``min_recall`` the graph is rebuilt wider, and if that fails twice a warning is given.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing. A repeated
     row is a copy like any other. A row with a null key is not kept and names no group. Other columns are not
@@ -82,15 +83,13 @@ def find_similar_vectors(
     true_links = _count_links_exactly(nodes, audit_nodes, threshold)
     for _ in range(MAX_REBUILDS + 1):
         findings = _search(_build(nodes, threshold, settings), nodes, threshold, settings)
-        found_links = findings.where(F.col("node") < audit_nodes).agg(F.sum("n_links")).first()[0]
-        recall = min(1.0, (found_links or 0) / true_links) if true_links else 1.0
-        if recall >= min_recall:
+        counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        if (recall := _recall(counts.where(F.col("node") < audit_nodes), true_links)) >= min_recall:
             break
         settings = settings.widened()
     else:
         warnings.warn(f"The graph found only {recall:.1%} of the audited links.", RuntimeWarning, stacklevel=2)
 
-    counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = with_groups(nodes.select("node", "content", "copies", "first"), findings.select("node", "root"))
     judged = join_skewed(rows.select("key", "content"), groups.join(counts, "node", "left"), "content", "left")
     component = F.coalesce("group_first", "key")
@@ -249,8 +248,15 @@ def _adjacency(edges: np.ndarray) -> np.ndarray:
     return adjacent | adjacent.T
 
 
-def _count_links_exactly(nodes: DataFrame, audit_nodes: int, threshold: float) -> int:
-    """How many links the first ``audit_nodes`` nodes have, by comparing them with all nodes, block by block."""
+def _recall(counts: DataFrame, true_links: DataFrame) -> float:
+    """The average per node counts too, or one dense group would hide that most lone pairs were missed."""
+    found, true = F.coalesce("n_links", F.lit(0)), F.col("n_true")
+    shares = F.sum(found) / F.sum(true), F.avg(found / true), F.lit(1.0)
+    return true_links.join(counts, "node", "left").agg(F.least(*shares)).first()[0]
+
+
+def _count_links_exactly(nodes: DataFrame, audit_nodes: int, threshold: float) -> DataFrame:
+    """``(node, n_true)`` for the first ``audit_nodes`` that have links, from comparing them with all, in blocks."""
     columns = nodes.select("node", "shard", "vector", "copies")
     probes = {
         group: (rows["node"].to_numpy(), matrix_of(rows["vector"]))
@@ -258,17 +264,18 @@ def _count_links_exactly(nodes: DataFrame, audit_nodes: int, threshold: float) -
     }
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+        totals = np.zeros(audit_nodes, np.int64)
         for batch in batches:
             for group, rows in _by_shard(pa.table(batch).filter(np.isin(batch["shard"], list(probes)))):
                 for block in map(pa.table, rows.to_batches(STEP_ROWS)):
                     probe_ids, queries = probes[group]
                     in_range = vector_graph.cosines_of(queries, matrix_of(block["vector"])) >= threshold
                     linked = in_range & (probe_ids[:, None] != block["node"].to_numpy())
-                    total += int(linked.sum(axis=0) @ block["copies"].to_numpy())
-        yield pa.record_batch({"n": [total]})
+                    totals[probe_ids] += linked @ block["copies"].to_numpy()
+        yield pa.record_batch({"node": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    return in_small_batches(columns).mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0
+    partial = in_small_batches(columns).mapInArrow(count, "node long, n long")
+    return materialize(partial.groupBy("node").agg(F.sum("n").alias("n_true")))
 
 
 def _by_shard(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
