@@ -106,7 +106,7 @@ def _split(placed: DataFrame, crowded: DataFrame, shard_rows: int, overlap: int)
 
     rows = placed.select("node", "shard", "vector")
     sample = join_skewed(rows, crowded, "shard").where(F.pmod(F.xxhash64("node", "shard"), "size") < SAMPLE_ROWS)
-    cells = sample.groupBy("shard").applyInArrow(fit, "shard long, centres array<double>")
+    cells = sample.groupBy("shard").applyInArrow(fit, "shard long, centres array<double>, handicaps array<double>")
     assigned = meet_in_blocks(rows, cells, crowded, assign, "node long, parent long, centre long, similarity double")
     return assigned.select("node", F.xxhash64("parent", "centre").alias("shard"), "similarity")
 
