@@ -64,9 +64,12 @@ def pack(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY, order: Sequence[st
     one that has a new column's name is replaced. No pieces give no rows.
     """
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-    stored = materialize(pieces.select(length.alias("length"), F.struct("*").alias("row")))
-    histogram = dict(stored.dropna(subset="length").groupBy("length").count().collect())
-    ranked = assign_ids(stored, "rank", -1, ["length", *(F.col("row")[name] for name in order)], F.col("length") > 0)
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    stored = materialize(pieces.select(row_id, length.alias("length"), F.struct("*").alias("row")))
+    # Only the narrow keys are sorted and numbered. Bulky columns such as the ids meet them once, at the end.
+    keys = stored.select("row_id", "length", F.struct(*(F.col("row")[name] for name in order)).alias("turn"))
+    ranked = assign_ids(materialize(keys.dropna(subset="length")), "rank", -1, ["length", "turn", "row_id"]).rows
+    histogram = dict(ranked.groupBy("length").count().collect())
 
     runs = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
     slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Slots._fields, runs.T, strict=True))))
@@ -77,7 +80,8 @@ def pack(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY, order: Sequence[st
         (F.col("first_offset") + nth % F.col("per_sequence") * F.col("length")).alias("offset"),
     )
     name = spare_name(pieces, "place")
-    placed = ranked.rows.join(F.broadcast(slots), is_mine, "left").select("row.*", place.alias(name))
+    places = ranked.join(F.broadcast(slots), is_mine).select("row_id", place.alias("place"))
+    placed = stored.join(places, "row_id", "left").select("row.*", F.col("place").alias(name))
     return with_fields(placed, F.col(name)).drop(name)
 
 
