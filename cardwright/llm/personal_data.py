@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import codecs
 import operator
+import re
+import string
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -24,7 +26,7 @@ DOUBT_POINTS = 20
 
 
 class Recognizer(NamedTuple):
-    """One kind of personal data. Every match holds ``clue``, a cheap pattern that lets most texts skip the search."""
+    """One kind of personal data. Every match holds a character of ``clue``, so most texts can skip the search."""
 
     kind: str
     clue: str
@@ -97,6 +99,8 @@ _IBAN_FORMS = "|".join(
     f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in _IBAN_COUNTRIES.items()
 )
+_CARD_FORMS = "[2-6](?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])"
+_CARD_WORDS = ("amex", "card", "carte", "credit", "debit", "karte", "mastercard", "tarjeta", "visa")
 _PHONE_WORDS = ("call", "cell", "fax", "mobile", "móvil", "phone", "tel", "tél", "telefon", "teléfono", "téléphone")
 _REFERENCE_WORDS = ("invoice", "isbn", "order", "serial", "sku", "tracking")
 
@@ -113,7 +117,7 @@ BASE_RECOGNIZERS = (
     ),
     Recognizer(
         kind="ip",
-        clue=r"[0-9]\.",
+        clue=string.digits,
         pattern=r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
         validator=_is_ip,
         points=70,
@@ -122,16 +126,16 @@ BASE_RECOGNIZERS = (
     ),
     Recognizer(
         kind="card",
-        clue="[0-9]",
+        clue=string.digits,
         pattern="[0-9](?:[ -]?[0-9]){12,}+",
         validator=_is_card,
         points=80,
-        supporting=("amex", "card", "carte", "credit", "debit", "karte", "mastercard", "tarjeta", "visa"),
+        supporting=_CARD_WORDS,
         doubting=_REFERENCE_WORDS,
     ),
     Recognizer(
         kind="phone",
-        clue=r"\+",
+        clue="+",
         pattern=r"\+[0-9][ ().0-9-]+[0-9]",
         validator=_has_digits(9, 15),
         points=70,
@@ -141,9 +145,28 @@ BASE_RECOGNIZERS = (
 )
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    # The base patterns run on into a neighbouring number, such as an expiry date, and then fail their validators.
+    Recognizer(
+        kind="embedded_card",
+        clue=string.digits,
+        pattern=f"(?<![0-9])(?:(?<=[0-9][ -]){_CARD_FORMS}|{_CARD_FORMS}(?=[ -][0-9]))",
+        validator=_is_card,
+        points=60,
+        supporting=_CARD_WORDS,
+        doubting=_REFERENCE_WORDS,
+    ),
+    Recognizer(
+        kind="embedded_phone",
+        clue="+",
+        pattern=r"\+(?=(?:[ ().-]*+[0-9]){16})[0-9](?:[ ().-]{0,2}[0-9]){8,14}?(?=\.? )",
+        validator=lambda match: F.lit(True),
+        points=50,
+        supporting=_PHONE_WORDS,
+        doubting=_REFERENCE_WORDS,
+    ),
     Recognizer(
         kind="iban",
-        clue="[A-Z][0-9]",
+        clue=string.digits,
         pattern=f"(?=[A-Z]{{2}}[0-9])(?<![A-Za-z0-9])(?:{_IBAN_FORMS})(?![A-Za-z0-9])",
         validator=_is_iban,
         points=80,
@@ -151,7 +174,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="ssn",
-        clue="[0-9]-",
+        clue=string.digits,
         pattern="(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",
         validator=_is_ssn,
         points=35,
@@ -160,7 +183,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="local_phone",
-        clue="[0-9]",
+        clue=string.digits,
         pattern=r"[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,}+",
         validator=lambda match: _has_digits(7, 11)(match) & ~match.rlike(r"^\+|^[0-9]{4}-..-..$|\..*\..*\."),
         points=30,
@@ -184,7 +207,8 @@ def find_personal_data(
     """
     content = F.col(text).cast("string")
     found = F.concat(*(_spans_of(content, recognizer) for recognizer in recognizers))
-    return docs.withColumn("spans", F.filter(found, lambda span: span["score"] >= min_score))
+    sure = F.filter(found, lambda span: span["score"] >= min_score)
+    return docs.withColumn("spans", _given_clue(content, "".join(each.clue for each in recognizers), sure))
 
 
 def redact(
@@ -217,7 +241,12 @@ def _spans_of(text: Column, recognizer: Recognizer) -> Column:
         return _let([match_ends], lambda ends: F.transform(matches, lambda match, nth: span(match, nth, ends)))
 
     found = _let([F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), F.split(text, recognizer.pattern)], place)
-    return F.when(text.rlike(recognizer.clue), found.cast(SPANS_TYPE)).otherwise(F.array().cast(SPANS_TYPE))
+    return _given_clue(text, recognizer.clue, found.cast(SPANS_TYPE))
+
+
+def _given_clue(text: Column, characters: str, spans: Column) -> Column:
+    any_character = f"[{re.escape(''.join(sorted(set(characters))))}]"
+    return F.when(text.rlike(any_character), spans).otherwise(F.array().cast(SPANS_TYPE))
 
 
 def _score(context: Column, recognizer: Recognizer) -> Column:

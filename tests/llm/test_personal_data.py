@@ -69,6 +69,9 @@ def test_checksums_confirm_and_context_decides(spark):
         "recall 555-010-9999": [],
         f"call {'me ' * 20}555-010-9999": [],
         "call +1 (555) 010-9999": [("phone", 1.0)],
+        "card 4111 1111 1111 1111 12/30": [("embedded_card", 0.9)],
+        "+1 (555) 010-9999 4111111111111111": [("embedded_card", 0.6), ("embedded_phone", 0.5)],
+        "in 2001 2002 2003 2004 2005": [],
         "server 10.0.0.1": [("ip", 1.0)],
         "version 10.0.0.1": [("ip", 0.5)],
     }
