@@ -82,7 +82,7 @@ def find_similar_vectors(
     nodes = assign_ids(classes, "node", -1, ["content"]).rows
     true_links = _count_links_exactly(nodes, audit_nodes, threshold)
     for _ in range(MAX_REBUILDS + 1):
-        findings = _search(_build(nodes, threshold, settings), nodes, threshold, settings)
+        findings = _search(_build(nodes, threshold, settings), threshold, settings)
         counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         if (recall := _recall(counts.where(F.col("node") < audit_nodes), true_links)) >= min_recall:
             break
@@ -105,8 +105,10 @@ def find_similar_vectors(
 def _prepare(vectors: DataFrame, key: str, vector: str, label: str | None) -> DataFrame:
     """``(key, shard, vector, content)``, where ``content`` is a 128-bit hash, or null if the row can't link."""
     group, values = F.col(label) if label else F.lit(0), F.col(vector)
-    is_finite = F.forall(values, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    can_link = group.isNotNull() & is_finite & F.exists(values, lambda value: value != 0)
+    lowest, highest, infinity = F.array_min(values), F.array_max(values), F.lit(float("inf")).cast("float")
+    # NaN sorts above infinity, and the search for a missing value gives null if the array holds a null.
+    is_finite = (lowest > -infinity) & (highest < infinity) & ~F.array_contains(values, infinity)
+    can_link = group.isNotNull() & is_finite & ((lowest != 0) | (highest != 0))
     content = F.struct(*(F.xxhash64(F.lit(half), group, values).alias(half) for half in ("high", "low")))
     return vectors.select(
         F.col(key).alias("key"),
@@ -122,7 +124,7 @@ def _floor(threshold: float) -> float:
 
 
 def _build(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
-    """A row for each node in each of its shards, with its united ``neighbours``.
+    """Each node with its ``shards``, its ``home`` among them and its united ``neighbours``.
 
     ``exits`` names a node in each shard where one of its close neighbours, or the node itself, is at home.
     """
@@ -137,24 +139,26 @@ def _build(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataF
         exits = pa.StructArray.from_arrays([homes[close], ids[close]], ["shard", "entry"])
         return pa.table(
             {
-                "node": ids,
+                **{name: members[name] for name in ("node", "shard", "home")},
                 "neighbours": as_lists(ids[edges[edges != NONE]], (edges != NONE).sum(axis=1)),
                 "exits": as_lists(exits, np.bincount(owners)),
             }
         )
 
     def union(name: str) -> Column:
-        return F.array_distinct(F.array_sort(F.flatten(F.collect_list(name)))).alias(name)
-
-    members = assign_shards(nodes.select("node", "shard", "vector", "copies"), settings.shard_rows, settings.overlap)
-    schema = "node long, neighbours array<long>, exits array<struct<shard: long, entry: long>>"
-    lists = members.groupBy("shard").applyInArrow(build_shard, schema)
-    united = lists.groupBy("node").agg(union("neighbours"), union("exits"))
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+
+    members = assign_shards(nodes.select("node", "shard", "vector"), settings.shard_rows, settings.overlap)
+    schema = "node long, shard long, home long, neighbours array<long>, exits array<struct<shard: long, entry: long>>"
+    # A node's lists hardly ever lie in one task, so they are shuffled before anything tries to combine them.
+    lists = members.groupBy("shard").applyInArrow(build_shard, schema).repartition("node")
+    adjacency = union("neighbours"), union("exits")
+    united = lists.groupBy("node", "home").agg(F.collect_list("shard").alias("shards"), *adjacency)
     one_per_shard = F.filter("exits", lambda way, n: ~way["shard"].eqNullSafe(F.get("exits", n - 1)["shard"]))
-    return materialize(members.join(united.withColumn("exits", one_per_shard), "node"))
+    return materialize(united.withColumn("exits", one_per_shard).join(nodes.select("node", "vector", "copies"), "node"))
 
 
-def _search(graph: DataFrame, nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+def _search(graph: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
     """Start every node in its home shard, and send it on to those that it is led to, until there are no new ones."""
 
     def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
@@ -167,17 +171,18 @@ def _search(graph: DataFrame, nodes: DataFrame, threshold: float, settings: Grap
         return search(residents.append_column("entry", residents["node"]), members)
 
     schema = from_arrow_schema(_FINDINGS).toDDL()
-    findings = [materialize(graph.groupBy("shard").applyInArrow(search_at_home, schema))]
-    visited = [graph.where(F.col("shard") == F.col("home")).select("node", "shard")]
+    by_shard = graph.withColumn("shard", F.explode("shards")).drop("shards")
+    findings = [materialize(by_shard.groupBy("shard").applyInArrow(search_at_home, schema))]
+    visited = [graph.select("node", F.col("home").alias("shard"))]
     while True:
         leads = findings[-1].select("node", F.inline(F.arrays_zip("next_shards", "entries")).alias("shard", "entry"))
         new = leads.groupBy("node", "shard").agg(F.min("entry").alias("entry"))
         visited.append(new := materialize(new.join(union_all(visited), ["node", "shard"], "left_anti")))
         if new.isEmpty():
             return union_all(findings)
-        visitors = nodes.select("node", "vector", "copies").transform(prefilter_by(new.select("node")))
+        visitors = graph.select("node", "vector", "copies").transform(prefilter_by(new.select("node")))
         sizes = new.groupBy("shard").agg(F.count("*").alias("size"))
-        hosts = graph.transform(prefilter_by(sizes.select("shard")))
+        hosts = by_shard.transform(prefilter_by(sizes.select("shard")))
         findings.append(materialize(meet_in_blocks(new.join(visitors, "node"), hosts, sizes, search, schema)))
 
 

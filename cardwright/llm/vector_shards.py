@@ -43,18 +43,17 @@ def assign_shards(nodes: DataFrame, shard_rows: int, overlap: int) -> DataFrame:
     The given shards are the groups that must stay apart. ``home`` is added: of a node's shards, the one with the
     nearest centre. Other columns are carried along.
     """
-    placed = nodes.withColumns({"similarity": F.lit(1.0), "home": F.col("shard")})
+    placed = with_vectors = nodes.withColumns({"similarity": F.lit(1.0), "home": F.col("shard")})
     nearest_first = Window.partitionBy("node").orderBy(F.desc("similarity"), "shard")
+    ranking = {"rank": F.row_number().over(nearest_first), "home": F.first("shard").over(nearest_first)}
     while True:
         crowded = materialize(placed.groupBy("shard").agg(F.count("*").alias("size")).where(F.col("size") > shard_rows))
         if crowded.isEmpty():
-            return placed.drop("similarity")
+            return with_vectors.drop("similarity")
         settled = join_skewed(placed.select("node", "shard", "similarity"), crowded, "shard", "left_anti")
-        choices = settled.unionByName(_split(placed, crowded, shard_rows, overlap))
-        ranked = choices.withColumns(
-            {"rank": F.row_number().over(nearest_first), "home": F.first("shard").over(nearest_first)}
-        )
-        placed = materialize(ranked.where(F.col("rank") <= overlap).drop("rank").join(nodes.drop("shard"), "node"))
+        choices = settled.unionByName(_split(with_vectors, crowded, shard_rows, overlap))
+        placed = materialize(choices.withColumns(ranking).where(F.col("rank") <= overlap).drop("rank"))
+        with_vectors = placed.join(nodes.drop("shard"), "node")
 
 
 def meet_in_blocks(

@@ -67,6 +67,8 @@ def test_null_and_repeated_keys_without_labels(spark):
 
 
 def test_the_audit_notices_a_poor_graph_and_has_it_rebuilt(spark, monkeypatch):
+    # Untrained centres without overlap part many pairs.
+    monkeypatch.setattr(vector_shards, "K_MEANS_STEPS", 0)
     vectors, poor = planted(2)[:1200], GraphSettings(shard_rows=200, overlap=1, degree=2, beam=2)
     rows = spark.createDataFrame(embeddings(vectors))
     assert find_similar_vectors(rows, settings=poor).agg(F.sum("n_links")).first()[0] >= 0.9 * true_links(vectors).sum()
