@@ -23,6 +23,8 @@ from cardwright.llm.vocabulary import BYTE_OF_LETTER, ID_TYPE, Vocabulary, remem
 
 # The characters or ids that a transducer is fed at a time.
 FEED_SIZE = 1 << 16
+# The encoder doesn't wait for the end of a word that is longer than this.
+LONG_WORD = 64
 
 # The ids of a left token, a right token and the token that they make.
 Merge = Sequence[int]
@@ -92,8 +94,9 @@ class SymbolTransducer:
         self.lookahead = sufficient_lookahead(merges)
         self.window_size = 2 * self.lookahead + max(self._lengths.values(), default=1)
 
-    def stream(self, symbols: Iterator[int]) -> Iterator[int]:
-        window = list(islice(symbols, self.window_size))
+    def advance(self, window: list[int], symbols: Iterator[int], ends: bool) -> Iterator[int]:
+        """Read symbols into ``window``, which is the state, and emit what they settle. The end settles all."""
+        window += islice(symbols, self.window_size - len(window))
         while len(window) == self.window_size:
             settled = 0
             for token in self.merge(window):
@@ -102,8 +105,10 @@ class SymbolTransducer:
                     break
                 yield token
                 settled = end
-            window = [*window[settled:], *islice(symbols, settled)]
-        yield from self.merge(window)
+            window[:] = [*window[settled:], *islice(symbols, settled)]
+        if ends:
+            yield from self.merge(window)
+            window.clear()
 
     def merge(self, window: list[int]) -> list[int]:
         """The tokens of a window if nothing followed it."""
@@ -122,7 +127,7 @@ class SymbolTransducer:
 class Encoder:
     """Turns a stream of text into a stream of ids.
 
-    Besides the window it holds the one unfinished word, which Unicode normalization has to see whole. As the
+    Its state is the window and the few characters that Unicode normalization must see together with the next. As the
     window is empty after each word and pre-token, what those gave is remembered, up to a fixed number.
     """
 
@@ -134,21 +139,33 @@ class Encoder:
 
     def stream(self, parts: Iterable[str]) -> Iterator[bytes]:
         """Packed ``ID_TYPE`` ids for a text that arrives in parts, cut anywhere."""
-        recall, unfinished = self._words.get, ""
+        recall, window, unfinished = self._words.get, [], ""
         for part in filter(None, parts):
             *words, unfinished = self._vocabulary.words(unfinished + part)
-            yield b"".join([recall(word) or self._encode_word(word) for word in words if word])
-        yield recall(unfinished) or self._encode_word(unfinished)
-
-    def _encode_word(self, word: str) -> bytes:
-        recall = self._pre_tokens.get
-        parts = [recall(spelled) or self._encode_pre_token(spelled) for spelled in self._vocabulary.pre_tokens(word)]
-        return remember(self._words, word, b"".join(parts))
-
-    def _encode_pre_token(self, spelled: str) -> bytes:
-        inner = map(self._vocabulary.inner_ids.__getitem__, map(ord, spelled[:-1]))
-        tokens = self._transducer.stream(chain(inner, [self._vocabulary.last_ids[ord(spelled[-1])]]))
-        return remember(self._pre_tokens, spelled, np.fromiter(tokens, ID_TYPE).tobytes())
+            if window and words:
+                yield self._encode(window, words.pop(0))
+            yield b"".join([recall(word) or remember(self._words, word, self._encode([], word)) for word in words])
+            if len(unfinished) > LONG_WORD:
+                head, unfinished, runs_on = self._vocabulary.cut_word(unfinished)
+                yield self._encode(window, head, runs_on)
+        yield self._encode(window, unfinished)
+
+    def _encode(self, window: list[int], text: str, runs_on: bool = False) -> bytes:
+        """The ids that a word, or a stretch of one, settles. Its first pre-token continues what ``window`` holds."""
+        pre_tokens, recall = self._vocabulary.pre_tokens(text), self._pre_tokens.get
+        open_at, packed = len(pre_tokens) - runs_on, []
+        for nth, spelled in enumerate(pre_tokens):
+            if window or nth == open_at:
+                packed.append(self._advance(window, spelled, ends=nth != open_at))
+            else:
+                packed.append(recall(spelled) or remember(self._pre_tokens, spelled, self._advance([], spelled, True)))
+        return b"".join(packed)
+
+    def _advance(self, window: list[int], spelled: str, ends: bool) -> bytes:
+        inner_ids, last_ids = self._vocabulary.inner_ids, self._vocabulary.last_ids
+        last = (last_ids if ends else inner_ids)[ord(spelled[-1])]
+        symbols = chain(map(inner_ids.__getitem__, map(ord, spelled[:-1])), [last])
+        return np.fromiter(self._transducer.advance(window, symbols, ends), ID_TYPE).tobytes()
 
 
 class Decoder:

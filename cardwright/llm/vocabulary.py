@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
@@ -32,6 +33,9 @@ _SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": "
 _SPACED_WORD = re.compile(r"\s*+\S++(?:[^\S \t-\r]\s*+\S*+)*+|\s+")
 # These characters are composed already, lower-case to letters among themselves, and are alike in all Unicode versions.
 _LATIN = [chr(code) for code in (*range(0x09, 0x0E), *range(0x20, 0x7F), *range(0xA1, 0x180))]
+# A contraction or a Hangul syllable is made of at most so many characters.
+_CUT_CONTEXT = 3
+_CUT_TRIES = 1024
 
 # Byte-level vocabularies spell a printable byte as itself, and the others as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -72,8 +76,8 @@ class Vocabulary:
         self._special_symbols = {token: chr(256 + place) for place, token in enumerate(self.specials)}
         any_special = "|".join(map(re.escape, sorted(self.specials, key=len, reverse=True))) or "(?!)"
         self._special = re.compile(f"({any_special})")
-        special_starts = {token[0] for token in self.specials}
-        self._unusual = re.compile(f"[^{_latin(lambda character: character not in special_starts)}]")
+        self._special_starts = tuple({token[:n] for token in self.specials for n in range(1, len(token) + 1)})
+        self._unusual = re.compile(f"[^{_latin(lambda character: character not in self._special_starts)}]")
         latin_pattern = pattern.replace(r"\p{L}", _latin(str.isalpha)).replace(r"\p{N}", _latin(str.isnumeric))
         self._pattern, self._keeps_spaces = re.compile(latin_pattern, re.ASCII), pattern == SPACED_PATTERN
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
@@ -89,6 +93,21 @@ class Vocabulary:
         pieces = self._pattern.findall(word.lower() if self._lowers else word)
         return pieces if word.isascii() else [piece.encode().decode("latin-1") for piece in pieces]
 
+    def cut_word(self, word: str) -> tuple[str, str, bool]:
+        """Cut the start of a word into a head that nothing later can respell and the rest, as late as possible.
+
+        The flag tells whether the head's last pre-token runs on into the rest. The head is empty if every late
+        place is next to a combining mark, an apostrophe or white space, or may touch a special token.
+        """
+        for at in range(len(word) - 1, _CUT_CONTEXT - 1, -1)[:_CUT_TRIES]:
+            around = word[at - _CUT_CONTEXT : at + 1]
+            is_plain = all(unicodedata.category(character)[0] in "LNPS" for character in around) and "'" not in around
+            near_special = any(word.endswith(self._special_starts, 0, end) for end in (at, at + 1))
+            if is_plain and not near_special and unicodedata.is_normalized("NFC", around):
+                before, after, both = (len(self.pre_tokens(piece)) for piece in (around[-2], around[-1], around[-2:]))
+                return word[:at], word[at:], both < before + after
+        return "", word, False
+
     def symbols(self, pre_tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Pre-tokens as a ragged array: the ids of all their symbols, and how many each has."""
         lengths = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))

@@ -66,20 +66,29 @@ def test_a_stream_may_be_cut_anywhere_and_a_full_memo_changes_nothing(any_tokeni
     assert ArrayMerger(vocabulary).encode(pa.array([text]))[0].tolist() == ids
 
 
-def test_tokens_come_out_while_an_endless_pre_token_is_still_being_read(word_tokenizer):
-    vocabulary, _ = word_tokenizer
-    machine, read = SymbolTransducer(vocabulary.merges.tolist()), []
+def test_words_may_be_cut_while_they_are_still_arriving(any_tokenizer, monkeypatch):
+    monkeypatch.setattr(transducer, "LONG_WORD", 0)
+    (vocabulary, tokenizer), dice = any_tokenizer, random.Random(3)
+    pieces = [*"aelrsT'!.=<|>1 \n\u00a0\u0301\u0338\u0130\u03a3\u1112\u1161\u11ab日。😀", "the", "!!!", "<|endoftext|>"]
+    encoder = Encoder(vocabulary)
+    for _ in range(3000):
+        text, size = "".join(dice.choices(pieces, [dice.random() ** 3 for _ in pieces], k=40)), dice.randint(1, 7)
+        parts = (text[start : start + size] for start in range(0, len(text), size))
+        assert b"".join(encoder.stream(parts)) == packed(library_ids(tokenizer, text)), text
+
+
+def test_tokens_come_out_while_an_endless_word_is_still_being_read(word_tokenizer):
+    vocabulary, read, emitted = word_tokenizer[0], [], ""
 
-    def symbols():
+    def letters():
         for letter in UNBROKEN:
             read.append(letter)
-            yield vocabulary.inner_ids[ord(letter)]
+            yield letter
 
-    emitted = 0
-    for token in machine.stream(symbols()):
-        assert len(read) - emitted <= machine.window_size < 400
-        emitted += len(vocabulary.tokens[token])
-    assert emitted == len(UNBROKEN)
+    for ids in Encoder(vocabulary).stream(letters()):
+        assert len(read) - len(emitted) < 400
+        emitted += "".join(map(vocabulary.tokens.get, np.frombuffer(ids, "<u4")))
+    assert emitted == f"{UNBROKEN}</w>"
 
 
 def test_the_lookahead_covers_a_chain_in_which_the_last_symbol_decides_the_first_token():
@@ -97,7 +106,7 @@ def test_streaming_equals_merging_at_once_for_any_merge_list(seed):
         merges.setdefault((dice.randrange(3 + len(merges)), dice.randrange(3 + len(merges))), 3 + len(merges))
     machine = SymbolTransducer([(*pair, merged) for pair, merged in merges.items()])
     symbols = dice.choices(range(3), weights=[dice.random() for _ in range(3)], k=400)
-    assert list(machine.stream(iter(symbols))) == machine.merge(symbols)
+    assert list(machine.advance([], iter(symbols), ends=True)) == machine.merge(symbols)
 
 
 def test_arbitrary_ids_decode_as_in_the_library(any_tokenizer):
