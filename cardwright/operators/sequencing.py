@@ -48,35 +48,42 @@ _log = logging.getLogger(__name__)
 
 def decide_in_order(claims: DataFrame) -> DataFrame:
     """``(request_id, over_limit, repeats)`` for the claims that the limit or an earlier approval stops."""
-    # Hot accounts are cheaper to find than hot chains, and only they can hold one.
-    by_account = split_hot_keys(in_chains(claims), claims.select("account_id"))
-    ordinary, walked = by_account.ordinary, []
+    by_account = split_hot_keys(claims, claims.select("account_id"))
+    walked = [_walk(open_claims(by_account.ordinary.withColumn("chain", _account_chain())))]
     if by_account.hot is not None:
-        by_chain = split_hot_keys(by_account.hot, by_account.hot.select("chain"))
-        ordinary = ordinary.unionByName(by_chain.ordinary)
+        chained = materialize(_in_chains(by_account.hot))
+        by_chain = split_hot_keys(chained, chained.select("chain"))
+        walked.append(_walk(open_claims(by_chain.ordinary)))
         if by_chain.hot is not None:
             walked.append(_walk_until_settled(by_chain.sliced("chain", *_ORDER), by_chain.slices))
-    walked.append(_walk(without_loners(ordinary)))
     return union_all(walked).where("over_limit OR repeats").select("request_id", "over_limit", "repeats")
 
 
-def in_chains(claims: DataFrame) -> DataFrame:
-    """The claims that order can matter to, each with its ``chain``.
+def open_claims(claims: DataFrame) -> DataFrame:
+    """Whole chains, brought together as one slice each, without the claims that neither limit nor twin can stop."""
+    together, chain = _together(claims.withColumn(SLICE, F.lit(0))), ["walk_hash", *_WALK]
+    most_spent, least_room = (bound.over(Window.partitionBy(*chain)) for bound in _limit_bounds())
+    has_twin = F.count("twin").over(Window.partitionBy(*chain, "twin")) > 1
+    return together.withColumn("is_open", (most_spent > least_room) | has_twin).where("is_open").drop("is_open")
 
-    The limit is out of reach if every claim would still fit after all the account's other claims had spent.
-    """
+
+def _in_chains(claims: DataFrame) -> DataFrame:
+    """The claims of hot accounts with their ``chain``: the account if its limit is in reach, or else their twins."""
+    most_spent, least_room = _limit_bounds()
+    near_limit = claims.groupBy("account_id").agg((most_spent > least_room).alias("in_reach")).where("in_reach")
+    flagged = flag_matches(claims, near_limit.select("account_id"), "near_limit")
+    chain = F.when(F.col("near_limit"), _account_chain()).otherwise(F.col("twin"))
+    return flagged.select(*claims.columns, chain.alias("chain")).dropna(subset="chain")
+
+
+def _limit_bounds() -> tuple[Column, Column]:
+    """Two aggregates. Unless the first exceeds the second, every claim fits even after all others have spent."""
     adds = F.when(~F.col("vetoed"), F.greatest("spends", F.lit(0))).otherwise(0).cast("decimal(28,0)")
-    reach = claims.groupBy("account_id").agg((F.sum(adds) > F.min(F.col("ceiling") + adds)).alias("in_reach"))
-    flagged = flag_matches(claims, reach.where("in_reach").select("account_id"), "near_limit")
-    chain = F.when(F.col("near_limit"), F.col("account_id").cast("string").cast("binary")).otherwise(F.col("twin"))
-    return flagged.withColumn("chain", chain).where(F.col("chain").isNotNull())
+    return F.sum(adds), F.min(F.col("ceiling") + adds)
 
 
-def without_loners(claims: DataFrame) -> DataFrame:
-    """Whole chains, brought together as one slice each, except for the claims that turn out to have no twin."""
-    together = _together(claims.withColumn(SLICE, F.lit(0)))
-    size = F.count("*").over(Window.partitionBy("walk_hash", *_WALK))
-    return together.withColumn("size", size).where("near_limit OR size > 1").drop("size")
+def _account_chain() -> Column:
+    return F.col("account_id").cast("string").cast("binary")
 
 
 def _together(claims: DataFrame) -> DataFrame:

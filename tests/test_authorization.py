@@ -145,8 +145,8 @@ def test_only_twins_and_accounts_near_their_limit_are_walked(spark):
     rows = [(1, 1, 40, 60, b"a"), (2, 1, 60, 40, b"b"), (3, 2, 39, 60, b"c"), (4, 2, 59, 40, None)]
     rows += [(5, 3, None, 10, b"d"), (6, 3, None, 10, b"d"), (7, 3, None, 10, b"e"), (8, 3, None, 10, None)]
     claims = spark.createDataFrame(rows, "request_id long, account_id long, ceiling long, spends long, twin binary")
-    walked = sequencing.without_loners(sequencing.in_chains(claims.selectExpr("*", "false AS vetoed")))
-    assert by_key(walked, "request_id", "chain") == {3: b"2", 4: b"2", 5: b"d", 6: b"d"}
+    walked = sequencing.open_claims(claims.selectExpr("*", "false AS vetoed", "account_id AS chain"))
+    assert set(by_key(walked, "request_id", "chain")) == {3, 4, 5, 6}
 
 
 def test_a_chain_that_settles_slice_by_slice_is_walked_only_a_few_times_over(slicing_spark, caplog):
