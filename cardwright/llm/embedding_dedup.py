@@ -1,7 +1,8 @@
 """Near-duplicate vectors, found by range search in a robust-pruned flat graph.
 
-1. Exact copies collapse into one node that knows their number.
-2. Each group of nodes is cut into overlapping cluster shards (``vector_shards``).
+1. Exact copies collapse into one node that knows their number. Near copies that would overflow a shard, and are so
+   close that all provably link, are summed up as well (``vector_cores``).
+2. Each group of the other nodes is cut into overlapping cluster shards (``vector_shards``).
 3. Every shard builds its graph (``vector_graph``), and each node's adjacency lists are united across its shards.
 4. Every node searches its nearest shard greedily from medoids, and then outwards for as long as it finds vectors
    in range. Where the united graph leads on into another shard, the search goes on there in the next pass.
@@ -9,7 +10,7 @@
 6. Some nodes are compared with all others. If the graph missed too many of their links, it is rebuilt wider.
 
 Tasks report link counts and spanning trees, never pairs. So a dense group of any size is spread over many tasks
-and loses no link, although counting its links exactly takes time in proportion to their number.
+and loses no link. If it is too loose to be a core, counting them takes time in proportion to their number.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cardwright.llm import vector_graph
 from cardwright.llm.batches import as_lists, in_small_batches, rows_of
 from cardwright.llm.groups import with_groups
+from cardwright.llm.vector_cores import find_centres, split_off_cores
 from cardwright.llm.vector_graph import NONE, STEP_ROWS
-from cardwright.llm.vector_shards import assign_shards, directions_of, matrix_of, meet_in_blocks
+from cardwright.llm.vector_shards import assign_shards, by_shard, directions_of, matrix_of, meet_in_blocks
 from cardwright.plans.basics import join_skewed, materialize, prefilter_by, union_all
 from cardwright.plans.numbering import assign_ids
 
@@ -79,10 +81,17 @@ def find_similar_vectors(
     totals = F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("key").alias("first")
     classes = rows.where(F.col("content").isNotNull()).groupBy("content", "shard").agg(*totals)
     # Numbering by hash puts the nodes in an order that is random but repeatable.
-    nodes = assign_ids(classes, "node", -1, ["content"]).rows
-    true_links = _count_links_exactly(nodes, audit_nodes, threshold)
+    nodes, last_node = assign_ids(classes, "node", -1, ["content"])
+    points = nodes.select("node", "shard", "vector", "copies")
+    sample = points.where(F.col("node") < audit_nodes).toArrow()
+    true_links = _count_links_exactly(points, sample, threshold)
+
+    settled = []
+    if centres := find_centres(sample, len(sample) * settings.shard_rows / max(last_node + 1, 1), threshold):
+        points, core_links = split_off_cores(points, centres, threshold, settings.shard_rows)
+        settled.append(core_links)
     for _ in range(MAX_REBUILDS + 1):
-        findings = _search(_build(nodes, threshold, settings), threshold, settings)
+        findings = union_all([_search(_build(points, threshold, settings), threshold, settings), *settled])
         counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         if (recall := _recall(counts.where(F.col("node") < audit_nodes), true_links)) >= min_recall:
             break
@@ -171,8 +180,8 @@ def _search(graph: DataFrame, threshold: float, settings: GraphSettings) -> Data
         return search(residents.append_column("entry", residents["node"]), members)
 
     schema = from_arrow_schema(_FINDINGS).toDDL()
-    by_shard = graph.withColumn("shard", F.explode("shards")).drop("shards")
-    findings = [materialize(by_shard.groupBy("shard").applyInArrow(search_at_home, schema))]
+    in_shards = graph.withColumn("shard", F.explode("shards")).drop("shards")
+    findings = [materialize(in_shards.groupBy("shard").applyInArrow(search_at_home, schema))]
     visited = [graph.select("node", F.col("home").alias("shard"))]
     while True:
         leads = findings[-1].select("node", F.inline(F.arrays_zip("next_shards", "entries")).alias("shard", "entry"))
@@ -182,7 +191,7 @@ def _search(graph: DataFrame, threshold: float, settings: GraphSettings) -> Data
             return union_all(findings)
         visitors = graph.select("node", "vector", "copies").transform(prefilter_by(new.select("node")))
         sizes = new.groupBy("shard").agg(F.count("*").alias("size"))
-        hosts = by_shard.transform(prefilter_by(sizes.select("shard")))
+        hosts = in_shards.transform(prefilter_by(sizes.select("shard")))
         findings.append(materialize(meet_in_blocks(new.join(visitors, "node"), hosts, sizes, search, schema)))
 
 
@@ -260,18 +269,15 @@ def _recall(counts: DataFrame, true_links: DataFrame) -> float:
     return true_links.join(counts, "node", "left").agg(F.least(*shares)).first()[0]
 
 
-def _count_links_exactly(nodes: DataFrame, audit_nodes: int, threshold: float) -> DataFrame:
-    """``(node, n_true)`` for the first ``audit_nodes`` that have links, from comparing them with all, in blocks."""
-    columns = nodes.select("node", "shard", "vector", "copies")
-    probes = {
-        group: (rows["node"].to_numpy(), matrix_of(rows["vector"]))
-        for group, rows in _by_shard(columns.where(F.col("node") < audit_nodes).toArrow())
-    }
+def _count_links_exactly(nodes: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
+    """``(node, n_true)`` for those of the first nodes that have links, from comparing them with all, in blocks."""
+    probes = {group: (rows["node"].to_numpy(), matrix_of(rows["vector"])) for group, rows in by_shard(sample)}
+    n_probes = len(sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(audit_nodes, np.int64)
+        totals = np.zeros(n_probes, np.int64)
         for batch in batches:
-            for group, rows in _by_shard(pa.table(batch).filter(np.isin(batch["shard"], list(probes)))):
+            for group, rows in by_shard(pa.table(batch).filter(np.isin(batch["shard"], list(probes)))):
                 for block in map(pa.table, rows.to_batches(STEP_ROWS)):
                     probe_ids, queries = probes[group]
                     in_range = vector_graph.cosines_of(queries, matrix_of(block["vector"])) >= threshold
@@ -279,10 +285,5 @@ def _count_links_exactly(nodes: DataFrame, audit_nodes: int, threshold: float) -
                     totals[probe_ids] += linked @ block["copies"].to_numpy()
         yield pa.record_batch({"node": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    partial = in_small_batches(columns).mapInArrow(count, "node long, n long")
+    partial = in_small_batches(nodes).mapInArrow(count, "node long, n long")
     return materialize(partial.groupBy("node").agg(F.sum("n").alias("n_true")))
-
-
-def _by_shard(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    shards = rows["shard"].to_numpy()
-    return ((shard, rows.filter(shards == shard)) for shard in np.unique(shards).tolist())

@@ -7,7 +7,7 @@ the cell that they belong to, so no codebook is collected or broadcast, and a ho
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,11 @@ def directions_of(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def by_shard(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    shards = rows["shard"].to_numpy()
+    return ((shard, rows.filter(shards == shard)) for shard in np.unique(shards).tolist())
+
+
 def assign_shards(nodes: DataFrame, shard_rows: int, overlap: int) -> DataFrame:
     """Each of the ``(node, shard, vector)`` rows in up to ``overlap`` shards of at most ``shard_rows`` rows.
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardwright.llm import embedding_dedup, queries, vector_graph, vector_shards
+from cardwright.llm import embedding_dedup, queries, vector_cores, vector_graph, vector_shards
 from cardwright.llm.embedding_dedup import GraphSettings, find_similar_vectors
 from cardwright.llm.vector_shards import assign_shards, directions_of
 from tests.brute_force import lowest_connected
@@ -44,6 +44,37 @@ def test_small_shards_find_nearly_all_links_and_no_false_one(spark):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_hot_group_of_near_copies_is_counted_without_entering_the_graph(spark, monkeypatch):
+    dice, built, build = np.random.default_rng(6), [], embedding_dedup._build
+    monkeypatch.setattr(embedding_dedup, "_build", lambda *given: built.append(given[0].count()) or build(*given))
+    cloud, others = dice.normal(size=32) + 0.02 * dice.normal(size=(30_000, 32)), dice.normal(size=(200, 32))
+    vectors = np.vstack([cloud, cloud[:10], others, others * 1.5 + 0.01])
+    found = find_similar_vectors(spark.createDataFrame(embeddings(vectors))).toArrow().sort_by("vec_id").to_pydict()
+    assert found["n_links"] == [30_009] * 30_010 + [1] * 400
+    assert found["component_id"] == [0] * 30_010 + list(range(30_010, 30_210)) * 2
+    assert built == [400] and set(found["audited_recall"]) == {1.0}
+
+
+def test_neighbouring_cores_and_their_rims_give_exactly_the_true_links(spark):
+    dice, axes = np.random.default_rng(7), np.eye(16)
+    middles = np.array([np.cos(angle) * axes[0] + np.sin(angle) * axes[1] for angle in (0, 0.27, 2)])
+    spread = np.where(dice.random((1500, 1)) < 0.7, 0.015, dice.uniform(0.02, 0.09, (1500, 1)))
+    vectors = (middles[dice.integers(0, 3, 1500)] + spread * dice.normal(size=(1500, 16))).astype(np.float32)
+    groups, copies = np.arange(1500) % 2, 1 + np.arange(1500) % 3
+    columns = "vec_id AS node", "bigint(label) AS shard", "embedding AS vector", "1 + vec_id % 3 AS copies"
+    nodes = spark.createDataFrame(embeddings(vectors, groups)).selectExpr(*columns)
+
+    centres = vector_cores.find_centres(nodes.toArrow(), 50, 0.98)
+    rest, links = vector_cores.split_off_cores(nodes, centres, 0.98, shard_rows=60)
+    in_core = ~np.isin(np.arange(1500), rest.toArrow()["node"])
+    linked = true_links(vectors) & (groups[:, None] == groups) & (in_core[:, None] | in_core)
+    assert [len(each.cores) for each in centres.values()] == [3, 3] and 800 < in_core.sum() < 1300
+    expected = {number: count for number, count in enumerate((linked @ copies).tolist()) if count}
+    assert by_key(links.groupBy("node").sum("n_links"), "node", "sum(n_links)") == expected
+    trees = [(row["node"], row["root"]) for row in rows_of(links)]
+    assert lowest_connected(trees) == lowest_connected(np.argwhere(np.triu(linked)).tolist())
+
+
 def test_odd_vectors_labels_and_the_very_threshold(spark, tmp_path):
     unusable = [None, [], [0, 0, 0], [1, None, 0], [1, float("nan"), 0], [1, float("inf"), 0]]
     cases = [
