@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cardwright.llm import page_tokens
 from cardwright.llm.batches import text_of, with_computed
-from cardwright.llm.page_tokens import INSIDE, OUTSIDE, UNMARKED, Token, read_tokens
+from cardwright.llm.page_tokens import APART, INSIDE, OUTSIDE, UNMARKED, Token, read_tokens
 
 # The share of each kind of token that is taken to be main text until labelled pages tell otherwise.
 WORD_PRIORS = {page_tokens.PROSE_WORDS: 0.9, page_tokens.BOX_WORDS: 0.5, page_tokens.LINK_WORDS: 0.1}
@@ -30,7 +30,7 @@ TAG_PRIORS = {
     page_tokens.BOX_TAG: 0.3,
     page_tokens.FURNITURE: 0.1,
 }
-ZONE_PRIORS = {INSIDE: 0.99, OUTSIDE: 0.001}
+ZONE_PRIORS = {INSIDE: 0.99, OUTSIDE: 0.001, APART: 0.02}
 # A broader estimate counts as so many observations of a narrower one.
 PRIOR_TOKENS = 20
 # Labels from a few sites never make the weights for unmarked pages surer than this.
@@ -83,7 +83,7 @@ def fit_weights(
 
     shares = {
         (zone, kind, None): ZONE_PRIORS.get(zone, prior)
-        for zone in (INSIDE, OUTSIDE, UNMARKED)
+        for zone in (INSIDE, OUTSIDE, UNMARKED, APART)
         for kind, prior in (WORD_PRIORS | TAG_PRIORS).items()
     }
     for zone, kind, name, n_main, n in frequent.collect():
@@ -137,14 +137,14 @@ def _count_tokens(page: str, label: str) -> list[tuple[str, str, str, bool, int]
     signs = {block: 1 if _render(group) in lines else -1 for block, group in groupby(tokens, attrgetter("block"))}
     start, end, _ = best_stretch(signs[token.block] * token.n_words for token in tokens)
     counts: Counter[tuple[str, str, str, bool]] = Counter()
-    for place, token in enumerate(tokens):
-        for zone in {token.zone, UNMARKED}:
+    for place, (token, unmarked) in enumerate(zip(tokens, read_tokens(page, use_marks=False), strict=True)):
+        for zone in {token.zone, unmarked.zone, UNMARKED}:
             counts[zone, token.kind, token.name, start <= place < end] += _occurrences(token)
     return [(*feature, n) for feature, n in counts.items() if n]
 
 
 def _weight(zone: str, kind: str, share: float) -> float:
-    doubt = UNMARKED_DOUBT if zone == UNMARKED else 1e-6
+    doubt = UNMARKED_DOUBT if zone in (UNMARKED, APART) else 1e-6
     share = min(max(share, doubt), 1 - doubt)
     return -math.log(1 - share) if kind in WORD_PRIORS else math.log(share)
 

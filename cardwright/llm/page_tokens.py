@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -14,6 +14,8 @@ INLINE_TAG, PROSE_TAG, BOX_TAG, FURNITURE = "inline tag", "prose tag", "box tag"
 PROSE_WORDS, BOX_WORDS, LINK_WORDS = "prose words", "box words", "link words"
 # Where it stands towards the element that the page marks as its article.
 INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+# On a page that marks none: beyond the box that holds both the title and the longest run of paragraphs.
+APART = "apart"
 
 # HTML elements by the part that they play.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -27,6 +29,8 @@ _PROSE = frozenset(
 _FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _BOXES = _FURNITURE.union("article body center details div fieldset head hgroup html main section summary".split())
+# Old pages are laid out in table cells.
+_HOLDERS = _BOXES | {"td"}
 # An element of one of these kinds ends an open one of the same kind, whose end tag is optional.
 _SIBLINGS = {"li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "tr": "tr"}
 # Words in a class, id or role that name furniture.
@@ -71,16 +75,20 @@ class _Element:
     is_heading_box: bool = False
     is_invisible: bool = False
     has_title: bool = False
+    holder: _Element | None = None
 
 
-def read_tokens(html: str) -> list[Token]:
-    """The tokens of a whole page, however broken its markup. Scripts, styles, comments and controls give none."""
+def read_tokens(html: str, use_marks: bool = True) -> list[Token]:
+    """The tokens of a whole page, however broken its markup. Scripts, styles, comments and controls give none.
+
+    Without ``use_marks``, they get the zones that they would have if the page didn't mark its article.
+    """
     reader = _Reader()
     html = _LONG_NUMBER.sub(r"&#\1", _MARKED_SECTION.sub("<!", html))
     # A tag that the page's end cuts off is dropped, as browsers do.
     complete = html.rfind(">") + 1
     reader.feed(html[:complete] + re.split("<[A-Za-z/!?]", html[complete:], maxsplit=1)[0] + "<!---->")
-    return reader.tokens()
+    return reader.tokens(use_marks)
 
 
 class _Reader(HTMLParser):
@@ -103,6 +111,7 @@ class _Reader(HTMLParser):
         parent = self._open[-1]
         element = _Element(tag, tag, parent.word_kind, parent.word_name, len(self._events), len(self._events))
         element.block_depth = parent.block_depth + is_block
+        element.holder = parent if parent.tag in _HOLDERS else parent.holder
         element.is_invisible = parent.is_invisible or tag in _INVISIBLE
         element.is_furniture, element.is_heading_box = tag in _FURNITURE, tag == "header"
         is_main = tag == "main" or ("role", "main") in attrs
@@ -137,16 +146,18 @@ class _Reader(HTMLParser):
             self._events.append((element, data))
             element.n_words += 0 if element.word_kind == LINK_WORDS else len(data.split())
 
-    def tokens(self) -> list[Token]:
+    def tokens(self, use_marks: bool) -> list[Token]:
         while len(self._open) > 1:
             self._pop()
         visible = list(self._outside_furniture())
         places = {place for place, is_furniture in visible if not is_furniture}
-        article = self._article([element for element in self._landmarks if element.start in places])
+        article = self._article([element for element in self._landmarks if use_marks and element.start in places])
+        within, beyond = (INSIDE, OUTSIDE) if article else (UNMARKED, APART)
+        frame = article or self._likely_frame([self._events[place] for place in sorted(places)])
         tokens, block = [], 0
         for place, is_furniture in visible:
             element, text = self._events[place]
-            zone = UNMARKED if article is None else INSIDE if article.start < place < article.end else OUTSIDE
+            zone = within if frame is None or frame.start < place < frame.end else beyond
             if text is None:
                 kind = PROSE_TAG if element.tag in _PROSE else BOX_TAG if element.tag in _BOXES else INLINE_TAG
                 block += kind != INLINE_TAG
@@ -178,6 +189,28 @@ class _Reader(HTMLParser):
         credible = [element for element in landmarks if element.has_title or 2 * element.n_words >= shown]
         return max(credible, key=lambda e: (e.has_title, e.tag == "article", e.n_words), default=None)
 
+    @staticmethod
+    def _likely_frame(events: list[tuple[_Element, str | None]]) -> _Element | None:
+        """The smallest box around the title and the box with the most words of its own, or None without a title.
+
+        Neighbours of the same name count as one box, since an advert often cuts an article in two.
+        """
+        title = next((element for element, _ in events if element.tag == "h1"), None)
+        words: Counter[_Element | None] = Counter()
+        for element, text in events:
+            if text and not text.isspace() and element.word_kind != LINK_WORDS:
+                words[element if element.tag in _HOLDERS else element.holder] += len(text.split())
+        frame = max(words, key=words.get, default=None)
+        if title is None or frame is None:
+            return None
+        parts = [title]
+        if frame.name not in ("div", "td"):
+            parts += [box for box in words if box and box.name == frame.name and box.holder is frame.holder]
+        first, last = min(part.start for part in parts), max(part.end for part in parts)
+        while frame and not (frame.start <= first and last <= frame.end):
+            frame = frame.holder
+        return frame
+
     def _prose(self) -> Iterator[str]:
         events = (self._events[place] for place, _ in self._outside_furniture())
         return (text for element, text in events if text and element.word_kind != LINK_WORDS)
