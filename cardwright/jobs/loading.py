@@ -26,7 +26,7 @@ from cardwright.model.tables import (
 from cardwright.operators import intake, integrity
 from cardwright.operators.constraints import with_defaults
 from cardwright.operators.intake import LOADED, Targets
-from cardwright.plans.basics import constant_table, run_together, union_all
+from cardwright.plans.basics import materialize, constant_table, run_together, union_all
 from cardwright.plans.numbering import assign_ids
 from cardwright.sources.extract import verify_schema
 from cardwright.sources.tables import Tables, conform, name_of
@@ -137,22 +137,23 @@ def load_clearing_lines(batch: Batch, lines: DataFrame, strict: bool = False) ->
 
 def load_lines(batch: Batch, lines: DataFrame, targets: Targets, strict: bool = False) -> None:
     """Add to a batch the rows, the quarantine and one receipt for each line that has none yet."""
-    judged = intake.judge_lines(batch.tables.unseen(lines, "line_id", RECEIPTS), targets, batch.tables.read)
-    is_loaded = F.col("outcome") == LOADED
-    ranked = assign_ids(judged, "rank", 0, ["target_table", "line_id"], is_loaded).rows
-    refused = ranked.where(~is_loaded)
+    waiting, is_loaded = batch.tables.unseen(lines, "line_id", RECEIPTS), F.col("outcome") == LOADED
+    judged = materialize(intake.judge_lines(waiting, targets, batch.tables.read))
+    refused = judged.where(~is_loaded)
     if strict and not refused.isEmpty():
-        first = refused.select("line_id", "outcome").first()
+        first = refused.orderBy("target_table", "line_id").select("line_id", "outcome").first()
         raise ConstraintViolation(f"Intake line {first.line_id} is refused as {first.outcome}; nothing was loaded.")
 
+    # Only the narrow receipts are sorted and numbered, so each record is parsed once and its text stays in place.
+    receipts = judged.select("line_id", "line.file_name", "target_table", "line.account_id", "outcome")
+    ranked = assign_ids(receipts, "rank", 0, ["target_table", "line_id"], is_loaded).rows
     numbered, filled_targets = _with_new_ids(batch, ranked, targets)
     for target in filled_targets:
-        table = targets[target]
-        rows = numbered.where(is_loaded & (F.col("target_table") == target))
+        table, goes_there = targets[target], is_loaded & (F.col("target_table") == target)
+        rows = judged.where(goes_there).join(numbered.where(goes_there).select("line_id", "new_id"), "line_id")
         batch.append(table, rows.select(F.col("new_id").alias(table.key), *table.columns[1:]))
     batch.append(QUARANTINE, refused.select("line.*", "outcome"))
-    receipt = ["line_id", "line.file_name", "target_table", "line.account_id", "outcome", "new_id"]
-    batch.append(RECEIPTS, numbered.select(*receipt))
+    batch.append(RECEIPTS, numbered.drop("rank"))
 
 
 def _with_new_ids(batch: Batch, ranked: DataFrame, targets: Targets) -> tuple[DataFrame, list[str]]:
