@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,7 +55,8 @@ def stream_request_windows(warehouse: Warehouse, requests: DataFrame, every: str
         "amount_total": positive_total(),
     }
     windows = (
-        payments.dropDuplicates(["request_id", "event_time"])
+        without_nearby_copies(payments, "request_id")
+        .dropDuplicates(["request_id", "event_time"])
         .groupBy(F.window("event_time", WINDOW_LENGTH, WINDOW_STEP), channel().alias("channel"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .select(from_epoch_micros(F.unix_micros("window.start")).alias("window_start"), "channel", *measures)
@@ -64,6 +68,21 @@ def stream_request_windows(warehouse: Warehouse, requests: DataFrame, every: str
     return start_stream("stream_request_windows", warehouse, windows, upsert, every, output_mode="update")
 
 
+def without_nearby_copies(feed: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` of every Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no partial step, so it would send all copies of a redelivered row to one task.
+    """
+
+    # Being nested, the function travels to the executors whole, so they needn't have this package installed.
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            yield batch.take(np.unique(numbers, return_index=True)[1])
+
+    return feed.mapInArrow(thin, feed.schema)
+
+
 def stream_card_bursts(warehouse: Warehouse, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep a table of the sessions with many requests on one card, the mark of card testing or a retry storm.
 

@@ -131,6 +131,16 @@ def test_a_request_counts_however_late_it_comes(warehouse_with, feeder):
     assert counts == {at(-5, days=-400): 1, at(days=-400): 1, at(-5): 1, at(0): 2, at(5): 1}
 
 
+def test_a_flood_of_one_request_is_thinned_before_the_shuffle_and_counts_once(spark, warehouse_with, feeder):
+    flood = spark.range(30_000, numPartitions=3).selectExpr("if(id % 1000 = 1, id, 0) AS request_id")
+    left = monitoring.without_nearby_copies(flood, "request_id").groupBy("request_id").count()
+    assert by_key(left, "request_id", "count") == {0: 3} | dict.fromkeys(range(1, 30_000, 1000), 1)
+
+    warehouse = warehouse_with()
+    feeder(monitoring.stream_request_windows, warehouse, TERMINAL_REQUESTS)([request(1)] * 12_000 + [request(2)])
+    assert by_key(warehouse.read(monitoring.REQUEST_WINDOWS), "window_start", "request_count") == {at(-5): 2, at(0): 2}
+
+
 def test_a_late_request_joins_two_bursts(warehouse_with, feeder):
     def at_minutes(*minutes):
         return [request(minute, requested_at=at(minute), token=f"t{minute % 2}") for minute in minutes]
