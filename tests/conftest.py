@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time exposes any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as on a cluster, so that tests can interrupt one.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
