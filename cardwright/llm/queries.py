@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.llm import main_text, packing, personal_data, transducer, url_filter
+from cardwright.llm import divergence, main_text, packing, personal_data, toxicity, transducer, url_filter
 from cardwright.llm.corpus import fit_quality_on_labels, read_table
 from cardwright.llm.embedding_dedup import find_similar_vectors
 from cardwright.llm.languages import fit_languages, identify_languages
@@ -107,3 +107,53 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many vectors of its label each vector nearly equals, and the first vector of its group."""
     return find_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from every other of its language, and the fifty terms that it overuses most."""
+    return divergence.audit_sources(divergence.profile_sources(read_table(spark, data_dir, "documents")))
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+  SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+  FROM documents
+), said AS MATERIALIZED (
+  SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), vocabulary AS (
+  SELECT lang, term, count(*) AS lang_n FROM said GROUP BY lang, term HAVING count(DISTINCT doc) >= 30
+), sources AS (
+  SELECT DISTINCT lang, source FROM docs
+), counts AS (
+  SELECT lang, source, term, lang_n, coalesce(n, 0) AS n
+  FROM sources JOIN vocabulary USING (lang)
+  LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM said GROUP BY ALL) USING (lang, source, term)
+), shares AS (
+  SELECT lang, source, term, n,
+    1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER own AS p,
+    1 + 1000000000::HUGEINT * (lang_n + 5) // sum(lang_n + 5) OVER own AS q
+  FROM counts WINDOW own AS (PARTITION BY lang, source)
+), distances AS (
+  SELECT a.lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+  FROM shares a JOIN shares b ON a.lang = b.lang AND a.term = b.term GROUP BY ALL
+), items AS (
+  SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+  FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+  LEFT JOIN distances USING (lang, source, item)
+  WHERE source <> item
+  UNION ALL
+  SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+  row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50
+"""
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out fifth."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
