@@ -11,9 +11,18 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwright.errors import CardwrightError
-from cardwright.jobs import back_office, closing, customers, loading, models, payments
+from cardwright.jobs import back_office, cards, closing, customers, duplicates, loading, models, payments, upkeep
 from cardwright.model.entities import ENTITIES, Entity
-from cardwright.model.tables import DECLARED, INTAKE_LINES, LEDGER, OFFICE_EVENTS, TERMINAL_REQUESTS, TOKENS
+from cardwright.model.tables import (
+    DECLARED,
+    DUPLICATE_REVIEWS,
+    INTAKE_LINES,
+    LEDGER,
+    OFFICE_EVENTS,
+    REGISTRY_RECORDS,
+    TERMINAL_REQUESTS,
+    TOKENS,
+)
 from cardwright.queries.catalog import QUERIES
 from cardwright.session import build_session
 from cardwright.sources.extract import table_path, typed_scan, verify_schema
@@ -29,8 +38,13 @@ JOBS = (
     loading.report_intake_violations,
     loading.load_ledger_lines,
     loading.load_master_data,
+    loading.load_registry_records,
     loading.insert_rows,
-    loading.compact,
+    upkeep.tidy_up,
+    upkeep.fold_corrections,
+    upkeep.cluster_recent_rows,
+    upkeep.summarize_unclosed_days,
+    upkeep.compact,
     closing.close_statements,
     closing.restate_statements,
     closing.refresh_snapshot,
@@ -41,16 +55,18 @@ JOBS = (
     payments.authorize_payments,
     payments.process_payments,
     payments.post_reversals,
-    payments.log_duplicates,
-    payments.resolve_duplicates,
+    duplicates.log_duplicates,
+    duplicates.resolve_duplicates,
+    duplicates.apply_duplicate_reviews,
     back_office.apply_office_changes,
     back_office.apply_changes,
     back_office.deactivate,
     back_office.merge_accounts,
     back_office.publish_versions,
     back_office.extract_as_of,
-    back_office.apply_blocks,
-    back_office.issue_cards,
+    cards.apply_blocks,
+    cards.issue_cards,
+    cards.renew_expiring_cards,
     customers.publish_golden_records,
     models.train_fraud_model,
     models.score_fraud,
@@ -81,6 +97,8 @@ FEED_PARAMETERS = {
     "events": OFFICE_EVENTS,
     "postings": LEDGER,
     "tokens": TOKENS,
+    "reviews": DUPLICATE_REVIEWS,
+    "records": REGISTRY_RECORDS,
 }
 
 

@@ -13,6 +13,8 @@ DAY_MICROS = timedelta(days=1) // MICROSECOND
 
 # A first and a last day, both included. Without a last day, the range has no end.
 DayRange = tuple[date, date | None]
+# A range, or single days by their number since the epoch, as Python can't hold every date that Spark can.
+Days = DayRange | list[int]
 
 
 def instant(value: datetime) -> Column:
@@ -37,6 +39,13 @@ def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
+def days_near(time: Column | str, margin: timedelta = timedelta(0)) -> Column:
+    """The aggregate that lists the ``Days`` of some times, give or take a margin of up to half a day."""
+    time = _column(time).cast("timestamp_ntz")
+    ends = (time - interval(margin), time + interval(margin))
+    return F.array_union(*(F.collect_set(F.unix_date(day_of(end))) for end in ends))
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of the month of a time or a date."""
     return F.trunc(day_of(time), "month")

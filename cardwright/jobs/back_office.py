@@ -1,4 +1,4 @@
-"""Jobs driven by back-office events: audited changes, closures, blocks and card issuance."""
+"""Jobs driven by back-office events: audited changes and closures, and what their history tells."""
 
 from __future__ import annotations
 
@@ -11,18 +11,15 @@ from pyspark.sql import functions as F
 
 from cardwright.jobs.loading import load_lines
 from cardwright.model.entities import ACCOUNT, CLOSABLE, ENTITIES, Entity
-from cardwright.model.tables import ACCOUNTS, CARD_BINS, CARD_BLOCKS, CARDS, INTAKE_TARGETS, PERSONS
-from cardwright.operators import cards, changes, history
+from cardwright.model.tables import INTAKE_TARGETS
+from cardwright.operators import changes, history
 from cardwright.operators.integrity import reference_counts
-from cardwright.plans.basics import join_skewed, materialize, prefilter_by, run_together, union_all
+from cardwright.plans.basics import materialize, run_together, union_all
+from cardwright.plans.prefilters import prefilter_by
 from cardwright.sources.tables import Tables
 from cardwright.sources.warehouse import Batch, Warehouse
 
 REFUSED_CHANGES = "refused_changes"
-BLOCK_EVENTS = "block_events"
-CARD_REQUESTS = "card_requests"
-CARD_REQUEST_EVENTS = "card_request_events"
-CARD_REVIEW_EVENTS = "card_review_events"
 
 
 def replay_edits(
@@ -100,41 +97,3 @@ def extract_as_of(warehouse: Warehouse, as_of: datetime, output_dir: str) -> Non
         for entity in ENTITIES:
             images = tables.read(entity.history) if tables.has(entity.history) else None
             batch.replace(entity.past, history.table_as_of(entity, tables.read(entity.table), images, as_of))
-
-
-def apply_blocks(warehouse: Warehouse, events: DataFrame) -> None:
-    """Open and lift card blocks, and log every event with the reason if it was refused."""
-    with warehouse.batch("apply_blocks") as batch:
-        pending = batch.tables.unseen(events, "event_id", BLOCK_EVENTS)
-        changed = cards.apply_blocks(batch.tables.read(CARD_BLOCKS), batch.tables.read(CARDS), pending)
-        batch.merge(CARD_BLOCKS, changed.blocks)
-        batch.append(BLOCK_EVENTS, changed.events)
-
-
-def issue_cards(warehouse: Warehouse, events: DataFrame) -> None:
-    """Take card requests through review and issue a card for each approved one.
-
-    Requests and masked reviews are kept, so the two may arrive in different runs and in either order.
-    Once a request has its card, later events no longer change it.
-    """
-    with warehouse.batch("issue_cards") as batch:
-        tables = batch.tables
-        arrived = {CARD_REQUEST_EVENTS: cards.card_requests(events), CARD_REVIEW_EVENTS: cards.card_reviews(events)}
-        arrived = {log: tables.unseen(rows, "event_id", log) for log, rows in arrived.items()}
-        requests, reviews = arrived.values()
-        if tables.has(CARD_REQUESTS):
-            settled = tables.read(CARD_REQUESTS).where(F.col("outcome") == cards.ISSUED)
-            touched = union_all(rows.select("card_request_id") for rows in arrived.values()).distinct()
-            reopened = touched.join(settled, "card_request_id", "left_anti")
-            requests, reviews = (
-                rows.unionByName(tables.read(log)).transform(join_skewed, reopened, "card_request_id", "left_semi")
-                for log, rows in arrived.items()
-            )
-
-        accounts = tables.read(ACCOUNTS)
-        reviewed = cards.review_card_requests(requests, reviews, tables.read(CARDS), accounts, tables.read(CARD_BINS))
-        numbered = batch.number(CARDS, reviewed, ["card_request_id"], where=F.col("outcome") == cards.ISSUED)
-        batch.append(CARDS, cards.issued_cards(numbered, accounts, tables.read(PERSONS)))
-        batch.merge(CARD_REQUESTS, numbered, key=["card_request_id"])
-        for log, rows in arrived.items():
-            batch.append(log, rows)

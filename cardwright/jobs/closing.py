@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.functions.times import calendar_day, instant
 from cardwright.jobs.loading import RECEIPTS, load_ledger_lines
+from cardwright.jobs.upkeep import tidy_up, unclosed_days
 from cardwright.model.tables import ACCOUNTS, CARDS, LEDGER, LEDGER_TARGET, STATEMENTS
 from cardwright.operators import balances, risk, statements
 from cardwright.operators.constraints import with_defaults
 from cardwright.operators.intake import LOADED
-from cardwright.plans.basics import Prefilter, keep_all
+from cardwright.plans.prefilters import Prefilter, keep_all
 from cardwright.sources.tables import Tables
 from cardwright.sources.warehouse import Warehouse
 
@@ -24,10 +24,17 @@ CLOSED_CYCLES = "closed_cycles"
 RESTATED_STATEMENTS = "restated_statements"
 
 
+def ledger_by_day(tables: Tables, by_account: Prefilter = keep_all) -> balances.LedgerByDay:
+    """The ledger of all or some accounts, with the summary of their unclosed days if there is one."""
+    summary = unclosed_days(tables)
+    summary = None if summary is None else by_account(summary)
+    return balances.LedgerByDay(lambda days: by_account(tables.read(LEDGER, days)), summary)
+
+
 def live_balances(tables: Tables, by_account: Prefilter = keep_all) -> DataFrame:
     """The accounts with their checkpoint and current balance."""
     accounts, closed = (by_account(tables.read(table)) for table in (ACCOUNTS, STATEMENTS))
-    return balances.realtime_balance(accounts, closed, lambda days: by_account(tables.read(LEDGER, days)))
+    return balances.realtime_balance(accounts, closed, ledger_by_day(tables, by_account))
 
 
 def close_statements(warehouse: Warehouse, run_time: datetime) -> None:
@@ -37,8 +44,7 @@ def close_statements(warehouse: Warehouse, run_time: datetime) -> None:
         accounts = tables.read(ACCOUNTS)
         if tables.has(CLOSED_CYCLES):
             accounts = accounts.join(_closed_on(tables, run_time), "account_id", "left_anti")
-        read_ledger = partial(tables.read, LEDGER)
-        due = statements.close_statements(accounts, tables.read(STATEMENTS), read_ledger, run_time.date())
+        due = statements.close_statements(accounts, tables.read(STATEMENTS), ledger_by_day(tables), run_time.date())
         numbered = batch.number(STATEMENTS, due, ["account_id", "cutoff_date"])
         batch.append(STATEMENTS, with_defaults(numbered, STATEMENTS, now=instant(run_time)))
         run_date = calendar_day(run_time.date()).alias("run_date")
@@ -67,7 +73,7 @@ def publish_risk_report(warehouse: Warehouse) -> None:
 
 
 def nightly_close(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> None:
-    """Load clearing records, close statements, refresh the snapshot and publish the risk report.
+    """Load clearing records, close statements, refresh the snapshot, publish the risk report and tidy up.
 
     Each stage is published before the next starts and skips what is done, so a restart just runs it again.
     """
@@ -75,6 +81,7 @@ def nightly_close(warehouse: Warehouse, lines: DataFrame, run_time: datetime) ->
     close_statements(warehouse, run_time)
     refresh_snapshot(warehouse, run_time)
     publish_risk_report(warehouse)
+    tidy_up(warehouse)
 
 
 def night_summary(tables: Tables, lines: DataFrame, run_time: datetime) -> DataFrame:

@@ -5,28 +5,35 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwright.errors import ConfigurationError, ConstraintViolation
 from cardwright.functions.times import instant
+from cardwright.jobs.upkeep import summarize_unclosed_days, unclosed_days
 from cardwright.model.codes import CODE_LISTS
 from cardwright.model.schema import TOTAL, Table
 from cardwright.model.tables import (
     ACCOUNTS,
-    DECLARED,
+    CARD_BINS,
+    CARD_ISSUERS,
+    INTAKE_LINES,
     INTAKE_TARGETS,
     LEDGER,
     LEDGER_TARGET,
     PERSON_LISTS,
+    REGISTERS,
+    REGISTRY_RECORDS,
+    REGISTRY_TARGETS,
     STATEMENTS,
     STORED_TABLES,
 )
 from cardwright.operators import intake, integrity
 from cardwright.operators.constraints import with_defaults
 from cardwright.operators.intake import LOADED, Targets
-from cardwright.plans.basics import materialize, constant_table, run_together, union_all
+from cardwright.plans.basics import constant_table, materialize, run_together, union_all
 from cardwright.plans.numbering import assign_ids
 from cardwright.sources.extract import verify_schema
 from cardwright.sources.tables import Tables, conform, name_of
@@ -40,14 +47,28 @@ WAREHOUSE_TABLES = (*STORED_TABLES, *PERSON_LISTS.values())
 CONTROL_AMOUNTS = {LEDGER.name: "amount", STATEMENTS.name: "closing_balance", ACCOUNTS.name: "credit_limit"}
 
 
+class Intake(NamedTuple):
+    """A feed of raw records, the tables for its receipts and its refused records, and a column that receipts note."""
+
+    feed: Table
+    receipts: str
+    quarantine: str
+    noted: str
+
+
+LINE_INTAKE = Intake(INTAKE_LINES, RECEIPTS, QUARANTINE, "line.account_id")
+REGISTRY_INTAKE = Intake(REGISTRY_RECORDS, "registry_receipts", "registry_quarantine", "bin")
+
+
 def initial_load(warehouse: Warehouse, input_dir: str) -> None:
-    """Copy the stored tables of an extract, and give each list of persons a table of its own.
+    """Copy the stored tables of an extract and any registers in it, and give each list of persons a table of its own.
 
     The ledger is by far the largest and is published on its own, so that a restart needn't copy it again.
     """
     spark = warehouse.spark
-    run_together(spark, partial(verify_schema, spark, input_dir), STORED_TABLES)
-    for stage in ([LEDGER], [table for table in WAREHOUSE_TABLES if table != LEDGER]):
+    registers = list(filter(Tables(spark, input_dir).in_extract, REGISTERS))
+    run_together(spark, partial(verify_schema, spark, input_dir), [*STORED_TABLES, *registers])
+    for stage in ([LEDGER], [table for table in (*WAREHOUSE_TABLES, *registers) if table != LEDGER]):
         missing = [table for table in stage if not warehouse.tables().holds_whole(table)]
         if missing:
             with warehouse.batch("initial_load") as batch:
@@ -55,6 +76,11 @@ def initial_load(warehouse: Warehouse, input_dir: str) -> None:
                 source = replace(batch.tables, extract_dir=input_dir)
                 for table in missing:
                     batch.replace(table, source.read(table))
+                if LEDGER not in missing:
+                    # Recording the highest id now spares the first payment batch a scan of the ledger.
+                    batch.last_id(LEDGER)
+    if unclosed_days(warehouse.tables()) is None:
+        summarize_unclosed_days(warehouse)
 
 
 def control_totals(tables: Tables) -> DataFrame:
@@ -73,12 +99,12 @@ def control_totals(tables: Tables) -> DataFrame:
 
 
 def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame, run_time: datetime, label: str) -> None:
-    """Insert typed rows into any stored table, all or none: one broken constraint fails the job.
+    """Insert typed rows into any stored table or register, all or none: one broken constraint fails the job.
 
     Absent columns take their defaults. Numeric keys are always generated, in the order of any given ones.
     Each ``label`` is inserted only once, which makes the job safe to repeat.
     """
-    if table not in WAREHOUSE_TABLES:
+    if table not in (*WAREHOUSE_TABLES, *REGISTERS):
         raise ConfigurationError(f"{name_of(table)} is not a stored table.")
     done = f"inserted {table.name} {label}"
     if done in warehouse.tables().progress:
@@ -87,7 +113,7 @@ def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame, run_time: d
         filled = conform(with_defaults(rows, table, now=instant(run_time)), table)
         if table.has_generated_key:
             filled = batch.number(table, filled, order=table.columns)
-        problem = integrity.check_insert(filled, table, batch.tables.read).first()
+        problem = integrity.check_insert(filled, table, batch.tables.look_up).first()
         if problem:
             raise ConstraintViolation(f"Row {problem.row_key} of {table.name} is refused: {problem.rule}.")
         batch.append(table, filled)
@@ -130,14 +156,23 @@ def load_master_data(warehouse: Warehouse, lines: DataFrame, strict: bool = Fals
         load_lines(batch, lines.where(F.col("target_table") != LEDGER_TARGET), targets, strict)
 
 
+def load_registry_records(warehouse: Warehouse, records: DataFrame, strict: bool = False) -> None:
+    """Append raw phones, addresses and card bins, each to its table, and quarantine the unsound ones."""
+    with warehouse.batch("load_registry_records") as batch:
+        load_lines(batch, records, REGISTRY_TARGETS, strict, REGISTRY_INTAKE)
+
+
 def load_clearing_lines(batch: Batch, lines: DataFrame, strict: bool = False) -> None:
     clearing = lines.where(F.col("target_table") == LEDGER_TARGET)
     load_lines(batch, clearing, {LEDGER_TARGET: INTAKE_TARGETS[LEDGER_TARGET]}, strict)
 
 
-def load_lines(batch: Batch, lines: DataFrame, targets: Targets, strict: bool = False) -> None:
+def load_lines(
+    batch: Batch, lines: DataFrame, targets: Targets, strict: bool = False, source: Intake = LINE_INTAKE
+) -> None:
     """Add to a batch the rows, the quarantine and one receipt for each line that has none yet."""
-    waiting, is_loaded = batch.tables.unseen(lines, "line_id", RECEIPTS), F.col("outcome") == LOADED
+    key, is_loaded = source.feed.key, F.col("outcome") == LOADED
+    waiting = batch.tables.unseen(lines, key, source.receipts).withColumnRenamed(key, "line_id")
     judged = materialize(intake.judge_lines(waiting, targets, batch.tables.read))
     refused = judged.where(~is_loaded)
     if strict and not refused.isEmpty():
@@ -145,15 +180,20 @@ def load_lines(batch: Batch, lines: DataFrame, targets: Targets, strict: bool =
         raise ConstraintViolation(f"Intake line {first.line_id} is refused as {first.outcome}; nothing was loaded.")
 
     # Only the narrow receipts are sorted and numbered, so each record is parsed once and its text stays in place.
-    receipts = judged.select("line_id", "line.file_name", "target_table", "line.account_id", "outcome")
-    ranked = assign_ids(receipts, "rank", 0, ["target_table", "line_id"], is_loaded).rows
+    receipts = judged.select("line_id", "line.file_name", "target_table", source.noted, "outcome")
+    needs_id = F.col("target_table").isin([target for target, table in targets.items() if table.has_generated_key])
+    ranked = assign_ids(receipts, "rank", 0, ["target_table", "line_id"], is_loaded & needs_id).rows
     numbered, filled_targets = _with_new_ids(batch, ranked, targets)
-    for target in filled_targets:
-        table, goes_there = targets[target], is_loaded & (F.col("target_table") == target)
-        rows = judged.where(goes_there).join(numbered.where(goes_there).select("line_id", "new_id"), "line_id")
-        batch.append(table, rows.select(F.col("new_id").alias(table.key), *table.columns[1:]))
-    batch.append(QUARANTINE, refused.select("line.*", "outcome"))
-    batch.append(RECEIPTS, numbered.drop("rank"))
+    for target, table in targets.items():
+        goes_there = is_loaded & (F.col("target_table") == target)
+        if target in filled_targets:
+            rows = judged.where(goes_there).join(numbered.where(goes_there).select("line_id", "new_id"), "line_id")
+            batch.append(table, rows.select(F.col("new_id").alias(table.key), *table.columns[1:]))
+        elif table.name == CARD_BINS.name:
+            bins = judged.where(goes_there).select(*table.columns)
+            batch.append(table, bins.join(batch.tables.read(CARD_ISSUERS), "issuer_id"))
+    batch.append(source.quarantine, refused.select("line.*", "outcome").withColumnRenamed("line_id", key))
+    batch.append(source.receipts, numbered.drop("rank").withColumnRenamed("line_id", key))
 
 
 def _with_new_ids(batch: Batch, ranked: DataFrame, targets: Targets) -> tuple[DataFrame, list[str]]:
@@ -166,13 +206,3 @@ def _with_new_ids(batch: Batch, ranked: DataFrame, targets: Targets) -> tuple[Da
         shift = batch.reserve_ids(targets[target], count) - first_rank
         new_id = F.when(F.col("target_table") == target, F.col("rank") + shift).otherwise(new_id)
     return ranked.withColumn("new_id", new_id), filled_targets
-
-
-def compact(warehouse: Warehouse, table: Table | str) -> None:
-    """Rewrite a table as one part, which keeps reading fast after many small batches."""
-    with warehouse.batch("compact") as batch:
-        declared = DECLARED.get(name_of(table))
-        if declared and declared.has_generated_key:
-            # Deleted rows are about to vanish, so the highest id is recorded while they still count.
-            batch.last_id(declared)
-        batch.replace(table, batch.tables.read(table))

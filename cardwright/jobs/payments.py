@@ -1,21 +1,31 @@
-"""Jobs on the payment path: tokens, authorization, reversals and the duplicate log."""
+"""Jobs on the payment path: tokens, authorization and reversals."""
 
 from __future__ import annotations
 
 import secrets
-from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwright.functions.times import days_near
 from cardwright.jobs.closing import live_balances
 from cardwright.model.tables import CARD_BINS, CARD_BLOCKS, CARDS, LEDGER, TOKENS
-from cardwright.operators import authorization, duplicates, reversals, tokens
+from cardwright.operators import authorization, reversals, tokens
 from cardwright.operators.constraints import with_defaults
 from cardwright.operators.duplicates import DUPLICATE_WINDOW
-from cardwright.operators.feeds import EVENT_ORDER, MARK_CALL, REQUEST_ORDER, TOKEN_CALL, calls, payment_requests
-from cardwright.plans.basics import materialize, prefilter_by
-from cardwright.sources.tables import Tables, days_around
+from cardwright.operators.feeds import (
+    AUTH_CALL,
+    EVENT_ORDER,
+    MARK_CALL,
+    REQUEST_ORDER,
+    TOKEN_CALL,
+    calls,
+    payment_requests,
+)
+from cardwright.plans.basics import join_skewed, materialize, measure
+from cardwright.plans.prefilters import Extent, extent_of, prefilter_by
+from cardwright.sources.tables import Tables
 from cardwright.sources.warehouse import Batch, Warehouse
 
 DECISIONS = "authorization_decisions"
@@ -24,11 +34,26 @@ TOKEN_REQUESTS = "token_requests"
 TOKEN_MARKS = "token_marks"
 REVERSAL_LINKS = "transaction_reversals"
 REFUSED_REVERSALS = "refused_reversals"
-DUPLICATE_LOG = "duplicate_log"
 
 SECRET_SETTING = "spark.cardwright.tokenSecret"
 
-_DUPLICATE_PAIR = ["transaction_id", "duplicate_of"]
+
+class Pending(NamedTuple):
+    """Materialized requests, the extent of their cards, and the days on which they can have a duplicate.
+
+    The bounds are observed while the rows are written, so they cost no job. They hold for any subset too.
+    """
+
+    rows: DataFrame
+    cards: Extent
+    days: list[int]
+
+    @classmethod
+    def of(cls, requests: DataFrame) -> Pending:
+        return cls(*measure(requests, extent_of("card_id"), days_near("requested_at", DUPLICATE_WINDOW)))
+
+    def where(self, condition: Column) -> Pending:
+        return self._replace(rows=self.rows.where(condition))
 
 
 def card_standing(tables: Tables) -> DataFrame:
@@ -39,7 +64,7 @@ def card_standing(tables: Tables) -> DataFrame:
 
 def ledger_around(tables: Tables, requests: DataFrame) -> DataFrame:
     """Only those days of the ledger that can hold a duplicate of one of the requests."""
-    return tables.read(LEDGER, days_around(requests, "requested_at", DUPLICATE_WINDOW))
+    return tables.read(LEDGER, requests.agg(days_near("requested_at", DUPLICATE_WINDOW)).first()[0])
 
 
 def unanswered(tables: Tables, requests: DataFrame, *other_logs: str) -> DataFrame:
@@ -50,20 +75,21 @@ def unanswered(tables: Tables, requests: DataFrame, *other_logs: str) -> DataFra
 def authorize_payments(warehouse: Warehouse, requests: DataFrame) -> None:
     """Decide the payment requests that have no answer yet, in call order, and post the approved ones."""
     with warehouse.batch("authorize_payments") as batch:
-        decide_and_post(batch, materialize(unanswered(batch.tables, requests)))
+        decide_and_post(batch, Pending.of(unanswered(batch.tables, requests)))
 
 
-def decide_and_post(batch: Batch, requests: DataFrame, balances: DataFrame | None = None) -> DataFrame:
+def decide_and_post(batch: Batch, requests: Pending, balances: DataFrame | None = None) -> DataFrame:
     """Add the decisions on distinct requests and their ledger rows to a batch, and return the decisions.
 
     ``balances`` spares deriving the live balances where a stream already carries them.
     """
-    tables, by_card = batch.tables, prefilter_by(requests.select("card_id"))
-    cards, blocks = by_card(tables.read(CARDS)), by_card(tables.read(CARD_BLOCKS))
-    by_account = prefilter_by(cards.select("account_id"))
+    tables, by_card = batch.tables, prefilter_by(requests.rows.select("card_id"), requests.cards)
+    cards = by_card(tables.read(CARDS)).select("card_id", "account_id", "bin", "status")
+    cards, accounts = measure(cards, extent_of("account_id"))
+    by_account = prefilter_by(cards.select("account_id"), accounts)
     terms = authorization.credit_terms(live_balances(tables, by_account) if balances is None else by_account(balances))
-    standing = authorization.card_standing(cards, tables.read(CARD_BINS), blocks, terms)
-    decided = authorization.authorize_sequential(requests, standing, by_card(ledger_around(tables, requests)))
+    standing = authorization.card_standing(cards, tables.read(CARD_BINS), by_card(tables.read(CARD_BLOCKS)), terms)
+    decided = authorization.authorize_sequential(requests.rows, standing, by_card(tables.read(LEDGER, requests.days)))
 
     decisions = batch.number(LEDGER, decided, REQUEST_ORDER, where=F.col("approved"))
     batch.append(LEDGER, authorization.post_approved(decisions))
@@ -80,11 +106,11 @@ def process_payments(warehouse: Warehouse, requests: DataFrame) -> None:
 
 def answer_attempts(batch: Batch, requests: DataFrame, balances: DataFrame | None = None) -> DataFrame:
     """Add a response to every unanswered attempt to a batch, and return the decisions behind them."""
-    presented = batch.tables.read(TOKENS).transform(prefilter_by(requests.select("token")))
-    attempts = materialize(tokens.claim_tokens(unanswered(batch.tables, requests), presented))
+    presented = batch.tables.look_up(TOKENS, requests.where(F.col("call_type") == AUTH_CALL).select("token"))
+    attempts = Pending.of(tokens.claim_tokens(unanswered(batch.tables, requests), presented))
     decisions = decide_and_post(batch, attempts.where(F.col("outcome") == tokens.DECIDED), balances)
     batch.merge(TOKENS, tokens.used_tokens(decisions))
-    batch.append(RESPONSES, tokens.responses(attempts, decisions))
+    batch.append(RESPONSES, tokens.responses(attempts.rows, decisions))
     return decisions
 
 
@@ -104,12 +130,21 @@ def issue_tokens(warehouse: Warehouse, requests: DataFrame) -> None:
 
 
 def mark_tokens(warehouse: Warehouse, requests: DataFrame) -> None:
-    """Store results that were decided elsewhere. Marks are logged, so a repeat can't undo a later one."""
+    """Store results that were decided elsewhere.
+
+    Marks are logged, and a token takes the latest of all its marks by their own time. So neither a repeat nor a
+    straggler can undo a newer one, and it doesn't matter how the marks are split into runs.
+    """
     with warehouse.batch("mark_tokens") as batch:
-        marks = batch.tables.unseen(calls(requests, MARK_CALL), "request_id", TOKEN_MARKS)
-        marked = batch.tables.read(TOKENS).transform(prefilter_by(marks.select("token")))
-        batch.merge(TOKENS, tokens.mark_tokens_used(marked, marks))
-        batch.append(TOKEN_MARKS, marks.select("request_id", "requested_at", "token", *tokens.RESULT_COLUMNS))
+        tables = batch.tables
+        arrived = tables.unseen(calls(requests, MARK_CALL), "request_id", TOKEN_MARKS)
+        arrived, count = measure(arrived.select(*REQUEST_ORDER, "token", *tokens.RESULT_COLUMNS), F.count("token"))
+        marks, marked, extent = arrived, arrived.select("token"), (count, None, None)
+        if tables.has(TOKEN_MARKS):
+            marks = marks.unionByName(tables.look_up(TOKEN_MARKS, marked, extent))
+            marks = join_skewed(marks, marked.distinct(), "token", "left_semi")
+        batch.merge(TOKENS, tokens.mark_tokens_used(tables.look_up(TOKENS, marked, extent), marks))
+        batch.append(TOKEN_MARKS, arrived, clustered_by="token")
 
 
 def post_reversals(warehouse: Warehouse, events: DataFrame) -> None:
@@ -122,19 +157,3 @@ def post_reversals(warehouse: Warehouse, events: DataFrame) -> None:
         batch.append(LEDGER, reversals.reversal_rows(numbered))
         batch.append(REVERSAL_LINKS, reversals.links(numbered))
         batch.append(REFUSED_REVERSALS, reversals.refusals(numbered))
-
-
-def log_duplicates(warehouse: Warehouse, run_time: datetime) -> None:
-    """Log the double postings that aren't logged yet. Earlier entries keep their time and resolution."""
-    with warehouse.batch("log_duplicates") as batch:
-        found = duplicates.duplicate_log(batch.tables.read(LEDGER), run_time)
-        if batch.tables.has(DUPLICATE_LOG):
-            found = found.join(batch.tables.read(DUPLICATE_LOG), _DUPLICATE_PAIR, "left_anti")
-        batch.append(DUPLICATE_LOG, found)
-
-
-def resolve_duplicates(warehouse: Warehouse) -> None:
-    """Close the entries of the duplicate log whose second charge has been reversed."""
-    with warehouse.batch("resolve_duplicates") as batch:
-        resolved = duplicates.resolve_duplicates(batch.tables.read(DUPLICATE_LOG), batch.tables.read(LEDGER))
-        batch.merge(DUPLICATE_LOG, resolved, _DUPLICATE_PAIR)

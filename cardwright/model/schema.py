@@ -43,7 +43,8 @@ class Table:
     """A table whose first column is its key.
 
     ``checks`` maps the column that a failure is reported on to a SQL condition; a null result passes.
-    ``unique`` names further unique keys. A warehouse partitions the table by the day of ``dated_by``.
+    ``unique`` names further unique keys. A warehouse partitions the table by the day of ``dated_by``,
+    or into hash buckets of ``clustered_by``.
     """
 
     name: str
@@ -51,6 +52,7 @@ class Table:
     checks: Mapping[str, str] = field(default_factory=dict)
     unique: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     dated_by: str | None = None
+    clustered_by: str | None = None
 
     @property
     def key(self) -> str:
@@ -60,6 +62,11 @@ class Table:
     def has_generated_key(self) -> bool:
         return self.fields[0].dtype == T.LongType()
 
+    @property
+    def given_fields(self) -> tuple[Field, ...]:
+        """The columns whose values come with a new row."""
+        return self.fields[1:] if self.has_generated_key else self.fields
+
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.fields]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import types as T
 
 from cardwright.model.codes import ACTIVE, SYSTEM
@@ -25,6 +27,7 @@ _NAMES = (
 _CREATED = (text("created_by", 50, required=True), moment("created_at", required=True, default=Default.NOW))
 _UPDATED = (text("updated_by", 50), moment("updated_at"))
 _DEACTIVATED = (text("deactivated_by", 50), moment("deactivated_at"), text("deactivation_reason"))
+_ISSUER = (text("issuer_name", 100, required=True), text("issuer_country", 3, required=True, default=HOME_COUNTRY))
 _RESULT = (
     flag("result_approved"),
     text("result_code", 10),
@@ -155,7 +158,7 @@ CARDS = Table(
     (
         identifier("card_id", required=True),
         _ACCOUNT,
-        identifier("card_request_id", required=True),
+        identifier("card_request_id", required=True, parent="card_requests"),
         text("bin", 6, required=True, parent="card_bins"),
         text("card_number", 19, required=True),
         text("cardholder_name", 100, required=True),
@@ -173,9 +176,8 @@ CARD_BINS = Table(
     "card_bins",
     (
         text("bin", 6, required=True),
-        identifier("issuer_id", required=True),
-        text("issuer_name", 100, required=True),
-        text("issuer_country", 3, required=True, default=HOME_COUNTRY),
+        identifier("issuer_id", required=True, parent="card_issuers"),
+        *_ISSUER,
         code("card_type", required=True),
         text("description", 100),
         flag("active", required=True, default=True),
@@ -270,6 +272,27 @@ TOKENS = Table(
         moment("used_at"),
         *_RESULT,
     ),
+    clustered_by="token",
+)
+
+# Registers. An extract needs them only for the jobs and reports that read them.
+
+CARD_ISSUERS = Table("card_issuers", (identifier("issuer_id", required=True), *_ISSUER, _STATUS, *_CREATED))
+
+CARD_REQUESTS = Table(
+    "card_requests",
+    (
+        identifier("card_request_id", required=True),
+        _ACCOUNT,
+        code("card_type", required=True),
+        flag("is_additional", required=True, default=False),
+        text("requested_by", 50, required=True),
+        moment("requested_at", required=True, default=Default.NOW),
+        text("reviewed_by", 50),
+        moment("reviewed_at"),
+        _STATUS,
+        text("rejection_reason"),
+    ),
 )
 
 # Feeds. A feed may deliver a row again; rows with the same key are then exact copies.
@@ -337,9 +360,36 @@ INTAKE_LINES = Table(
     ),
 )
 
+DUPLICATE_REVIEWS = Table(
+    "duplicate_reviews",
+    (
+        identifier("review_id", required=True),
+        moment("reviewed_at", required=True),
+        identifier("transaction_id", parent="card_transactions"),
+        text("decision"),
+        text("actor"),
+        text("note"),
+    ),
+)
+
+REGISTRY_RECORDS = Table(
+    "registry_records",
+    (
+        identifier("record_id", required=True),
+        text("file_name", required=True),
+        moment("received_at", required=True),
+        text("target_table", required=True),
+        identifier("person_id", parent="persons"),
+        identifier("issuer_id", parent="card_issuers"),
+        text("record_json"),
+    ),
+)
+
 STORED_TABLES = (PERSONS, ACCOUNTS, CARDS, CARD_BINS, CARD_BLOCKS, TRAVEL_REPORTS, STATEMENTS, LEDGER, TOKENS)
 FEEDS = (TERMINAL_REQUESTS, OFFICE_EVENTS, INTAKE_LINES)
-DECLARED = {table.name: table for table in (*STORED_TABLES, *PERSON_LISTS.values(), *FEEDS)}
+REGISTERS = (CARD_ISSUERS, CARD_REQUESTS)
+SIDE_TABLES = (*REGISTERS, DUPLICATE_REVIEWS, REGISTRY_RECORDS)
+DECLARED = {table.name: table for table in (*STORED_TABLES, *PERSON_LISTS.values(), *FEEDS, *SIDE_TABLES)}
 
 _LIFECYCLE = [f.name for f in (*_UPDATED, *_DEACTIVATED)]
 
@@ -355,3 +405,10 @@ INTAKE_TARGETS = {
     "account_statement": STATEMENTS,
     "card_travel_report": TRAVEL_REPORTS,
 }
+
+# Likewise for registry records. A bin brings its own key, and takes its issuer's name and country from the register.
+REGISTRY_TARGETS = {
+    "person_phone": PERSON_PHONES,
+    "person_address": PERSON_ADDRESSES.without(*_LIFECYCLE),
+    "card_bin": replace(CARD_BINS.without(*(f.name for f in _ISSUER)), unique={"bin": ("bin",)}),
+}

@@ -14,7 +14,7 @@ from cardwright.model.tables import LEDGER
 from cardwright.operators.constraints import breaks_a_rule, with_defaults
 from cardwright.operators.duplicates import TWIN_KEY, duplicate_check
 from cardwright.operators.sequencing import decide_in_order
-from cardwright.plans.basics import flag_matches, join_skewed, materialize
+from cardwright.plans.basics import flag_matches, join_skewed, measure
 
 APPROVED = "APPROVED"
 
@@ -80,7 +80,7 @@ def authorize_sequential(requests: DataFrame, standing: DataFrame, ledger: DataF
 
     Each approval uses up credit and opens a duplicate window for later requests. Declines change nothing.
     """
-    screened = materialize(_screen(requests, standing, ledger))
+    screened, n_requests = measure(_screen(requests, standing, ledger), F.count("*"))
     has_twin_key = ~any_holds(F.col(name).isNull() for name in TWIN_KEY)
     left_over = F.col("credit_limit") - F.col("current_balance") - F.col("amount")
     claims = screened.where(F.col("card_refusal").isNull()).select(
@@ -92,7 +92,7 @@ def authorize_sequential(requests: DataFrame, standing: DataFrame, ledger: DataF
         F.when(has_twin_key, F.unhex(F.sha2(F.to_json(F.struct(*TWIN_KEY)), 256))).alias("twin"),
         (F.col("is_duplicate") | F.col("bad_input")).alias("vetoed"),
     )
-    checked = screened.join(decide_in_order(claims), "request_id", "left")
+    checked = screened.join(decide_in_order(claims, n_requests), "request_id", "left")
     return _decide(checked.withColumn("is_duplicate", F.col("is_duplicate") | F.col("repeats")))
 
 

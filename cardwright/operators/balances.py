@@ -7,24 +7,39 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwright.functions.money import or_zero, signed_amount, usage_percent
 from cardwright.functions.rules import is_active
-from cardwright.functions.times import DAY_MICROS, DayRange, calendar_day, day_at, day_edge, instant, midnight
+from cardwright.functions.times import DAY_MICROS, Days, calendar_day, day_at, day_edge, days_near, instant, midnight
 from cardwright.model.codes import CREDIT
 from cardwright.model.schema import TOTAL
-from cardwright.plans.basics import join_skewed, materialize, prefilter_by, union_all
+from cardwright.plans.basics import join_skewed, measure, union_all
+from cardwright.plans.prefilters import prefilter_by
 
 # The cutoff of an account that has no statement yet.
 NO_CUTOFF = date(1900, 1, 1)
 # The share of accounts with the oldest cutoffs whose older rows are looked up apart. It picks the plan, not the result.
 LAGGING_SHARE = 0.05
 
-# Reads the ledger rows of a range of days.
-ReadDays = Callable[[DayRange], DataFrame]
+
+class LedgerByDay(NamedTuple):
+    """Reads some days of the ledger. ``unclosed_days``, if known, has each unclosed row's ``(account_id, day)``."""
+
+    read: Callable[[Days], DataFrame]
+    unclosed_days: DataFrame | None = None
+
+
+class Checkpoints(NamedTuple):
+    """Materialized accounts with their ``cutoff_date``: how many, the oldest, and the one that nearly all reach."""
+
+    rows: DataFrame
+    n_accounts: int
+    oldest: date
+    recent: date
 
 
 def latest_statement(accounts: DataFrame, statements: DataFrame) -> DataFrame:
@@ -66,37 +81,56 @@ def totals_until(rows: DataFrame, daily: DataFrame, **edges: Column) -> DataFram
     return rows
 
 
-def unclosed_rows(checkpoints: DataFrame, read_ledger: ReadDays) -> DataFrame:
-    """The active ledger rows after 00:00 of the ``cutoff_date`` that materialized ``checkpoints`` give their account.
+def days_since_cutoff(account_days: DataFrame, statements: DataFrame) -> DataFrame:
+    """The distinct ``(account_id, day)`` rows that the account's latest statement leaves open, wholly or in part."""
+    cutoffs = statements.groupBy("account_id").agg(F.max("cutoff_date").alias("cutoff_date"))
+    placed = account_days.distinct().join(cutoffs, "account_id", "left")
+    return placed.where(F.col("day") >= F.coalesce("cutoff_date", calendar_day(NO_CUTOFF))).drop("cutoff_date")
 
-    The days since the cutoffs of nearly all accounts are read whole. Older days are read only if some account lags
-    behind, and then the rows of all other accounts are dropped right at the scan.
-    """
+
+def measure_checkpoints(accounts: DataFrame) -> Checkpoints:
     cutoff = F.col("cutoff_date")
-    closed = F.nullif(cutoff, calendar_day(NO_CUTOFF))
-    # Python can't hold every date that Spark can.
-    bounds = checkpoints.agg(*map(F.unix_date, [F.min(cutoff), F.percentile_approx(closed, LAGGING_SHARE)])).first()
-    oldest, recent = (NO_CUTOFF if day is None else day_at(day * DAY_MICROS) for day in bounds)
-
-    rows = read_ledger((recent, None))
-    if oldest < recent:
-        lagging = prefilter_by(checkpoints.where(cutoff < calendar_day(recent)).select("account_id"))
-        rows = rows.unionByName(lagging(read_ledger((oldest, recent - timedelta(days=1)))))
-    placed = join_skewed(rows.where(is_active()), checkpoints.select("account_id", "cutoff_date"), "account_id")
+    usual = F.percentile_approx(F.unix_date(F.nullif(cutoff, calendar_day(NO_CUTOFF))), LAGGING_SHARE)
+    rows, count, *days = measure(accounts, F.count("*"), F.min(F.unix_date(cutoff)), usual)
+    return Checkpoints(rows, count, *(NO_CUTOFF if day is None else day_at(day * DAY_MICROS) for day in days))
+
+
+def unclosed_rows(checkpoints: Checkpoints, ledger: LedgerByDay) -> DataFrame:
+    """The active ledger rows after 00:00 of their account's ``cutoff_date``.
+
+    The days since the cutoffs of nearly all accounts are read whole. Older days are read only for the accounts that
+    lag behind, and the rows of all others are dropped right at the scan. With a summary of unclosed days, no day is
+    opened on which these accounts have nothing.
+    """
+    accounts, n_accounts, oldest, recent = checkpoints
+    cutoff, is_old = F.col("cutoff_date"), F.col("day") < calendar_day(recent)
+    lagging = prefilter_by(accounts.where(cutoff < calendar_day(recent)).select("account_id"), (n_accounts, None, None))
+    recent_days, old_days = (recent, None), (oldest, recent - timedelta(days=1)) if oldest < recent else []
+    if ledger.unclosed_days is not None:
+        needed = ledger.unclosed_days.where(~is_old)
+        if old_days:
+            behind = ledger.unclosed_days.where(F.col("day").between(*map(calendar_day, old_days)))
+            needed = needed.union(lagging(behind))
+        recent_days, old_days = needed.agg(*(days_near(F.when(age, F.col("day"))) for age in (~is_old, is_old))).first()
+
+    rows = ledger.read(recent_days)
+    if old_days:
+        rows = rows.unionByName(lagging(ledger.read(old_days)))
+    placed = join_skewed(rows.where(is_active()), accounts.select("account_id", "cutoff_date"), "account_id")
     return placed.where(F.col("created_at") > midnight(cutoff))
 
 
-def activity_since_cutoff(checkpoints: DataFrame, read_ledger: ReadDays) -> DataFrame:
+def activity_since_cutoff(checkpoints: Checkpoints, ledger: LedgerByDay) -> DataFrame:
     """``(account_id, row_count, activity)`` for the accounts that have rows which no statement holds yet."""
     totals = F.count("*").alias("row_count"), F.sum(signed_amount()).cast(TOTAL).alias("activity")
-    return unclosed_rows(checkpoints, read_ledger).groupBy("account_id").agg(*totals)
+    return unclosed_rows(checkpoints, ledger).groupBy("account_id").agg(*totals)
 
 
-def realtime_balance(accounts: DataFrame, statements: DataFrame, read_ledger: ReadDays) -> DataFrame:
+def realtime_balance(accounts: DataFrame, statements: DataFrame, ledger: LedgerByDay) -> DataFrame:
     """Add the checkpoint, the ``activity`` since and the ``current_balance`` to every account."""
-    checkpoints = materialize(latest_statement(accounts, statements))
+    checkpoints = measure_checkpoints(latest_statement(accounts, statements))
     return (
-        checkpoints.join(activity_since_cutoff(checkpoints, read_ledger).drop("row_count"), "account_id", "left")
+        checkpoints.rows.join(activity_since_cutoff(checkpoints, ledger).drop("row_count"), "account_id", "left")
         .withColumn("activity", or_zero("activity"))
         .withColumn("current_balance", (F.col("closing_balance") + F.col("activity")).cast(TOTAL))
     )

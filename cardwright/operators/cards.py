@@ -11,7 +11,7 @@ from cardwright.functions.rules import first_that_applies, holds
 from cardwright.functions.text import bin_of, card_digits, full_name, masked
 from cardwright.functions.times import day_of
 from cardwright.model.codes import SYSTEM
-from cardwright.model.tables import CARD_BLOCKS, CARDS
+from cardwright.model.tables import CARD_BLOCKS, CARD_REQUESTS, CARDS
 from cardwright.operators.constraints import with_defaults
 from cardwright.operators.feeds import EVENT_ORDER, events_of
 from cardwright.plans.basics import earliest, flag_matches, join_skewed, latest, materialize, union_all
@@ -19,7 +19,8 @@ from cardwright.plans.basics import earliest, flag_matches, join_skewed, latest,
 ISSUED = "ISSUED"
 CARD_VALIDITY_MONTHS = 48
 
-_BLOCK_EVENT = ["event_id", "occurred_at", "event_type", "block_id", "actor", "reason"]
+_OPEN, _LIFT = "BLOCK_OPEN", "BLOCK_LIFT"
+_BLOCK_EVENT = ["event_id", "occurred_at", "event_type", "block_id", "card_id", "actor", "reason"]
 
 
 def card_reviews(events: DataFrame) -> DataFrame:
@@ -47,6 +48,12 @@ def card_requests(events: DataFrame) -> DataFrame:
     return asked.select(*EVENT_ORDER, "card_request_id", "actor", "account_id", "card_type", "is_additional")
 
 
+def as_request_events(requests: DataFrame) -> DataFrame:
+    """Requests that a job raised, in the columns of ``card_requests``, so that they can be reviewed like any other."""
+    event = "CAST(NULL AS bigint) AS event_id", "requested_at AS occurred_at", "requested_by AS actor"
+    return requests.selectExpr(*event, "card_request_id", "account_id", "card_type", "is_additional")
+
+
 def resolve_bin(reviews: DataFrame, bins: DataFrame) -> DataFrame:
     """The issuer and card type behind each reviewed card number. Inactive bins resolve too."""
     outcome = first_that_applies("RESOLVED", MALFORMED=F.col("bin").isNull(), UNKNOWN_BIN=F.col("active").isNull())
@@ -105,6 +112,12 @@ def review_card_requests(
     )
 
 
+def registered_requests(reviewed: DataFrame) -> DataFrame:
+    """The register's rows for the reviewed requests that name an account and a card type, and had no card before."""
+    complete = reviewed.where(F.col("outcome") != "ALREADY_ISSUED").dropna(subset=["account_id", "card_type"])
+    return with_defaults(complete.fillna(SYSTEM, ["requested_by"]), CARD_REQUESTS, now=F.col("requested_at"))
+
+
 def issued_cards(requests: DataFrame, accounts: DataFrame, persons: DataFrame) -> DataFrame:
     """The card rows of the issued requests, which must carry their ``card_id``.
 
@@ -136,13 +149,29 @@ class BlockChanges(NamedTuple):
     events: DataFrame
 
 
+def block_events(events: DataFrame) -> DataFrame:
+    """The distinct events that open or lift a block."""
+    return events_of(events.select(*_BLOCK_EVENT), _OPEN, _LIFT)
+
+
+def rewind_blocks(blocks: DataFrame, judged: DataFrame) -> DataFrame:
+    """Undo judged events: the blocks that they opened go, and those that they lifted stand again.
+
+    More events can only move a block's open and its lift to earlier ones, so applying all anew loses neither.
+    """
+    applied = judged.where(F.col("refusal").isNull()).groupBy("block_id")
+    undone = blocks.join(applied.agg(F.bool_or(F.col("event_type") == _OPEN).alias("was_opened")), "block_id", "left")
+    stood = F.col("active") | F.col("was_opened").isNotNull()
+    return undone.where(~holds(F.col("was_opened"))).withColumn("active", stood).drop("was_opened")
+
+
 def apply_blocks(blocks: DataFrame, cards: DataFrame, events: DataFrame) -> BlockChanges:
-    """Open and lift blocks in event order.
+    """Open and lift blocks in the order of their distinct ``block_events``.
 
     A block opens once and is lifted once. So it is enough to find its first valid open and the first lift
     while it stands, and both are minimums rather than a walk through its events.
     """
-    opens = _judge_opens(events_of(events, "BLOCK_OPEN").select(*_BLOCK_EVENT, "card_id"), blocks, cards)
+    opens = _judge_opens(events.where(F.col("event_type") == _OPEN), blocks, cards)
     opened = opens.where(F.col("refusal").isNull()).select(
         "block_id",
         "card_id",
@@ -154,7 +183,7 @@ def apply_blocks(blocks: DataFrame, cards: DataFrame, events: DataFrame) -> Bloc
     )
     known = union_all([blocks, opened])
 
-    lifts = _judge_lifts(events_of(events, "BLOCK_LIFT").select(*_BLOCK_EVENT), known)
+    lifts = _judge_lifts(events.where(F.col("event_type") == _LIFT), known)
     lifted = lifts.where(F.col("refusal").isNull()).select(
         "block_id",
         F.col("actor").alias("unblocked_by"),

@@ -21,8 +21,9 @@ from cardwright.model.codes import CLOSED_STATUSES, SYSTEM
 from cardwright.model.entities import CLOSABLE, Entity
 from cardwright.model.schema import TOTAL
 from cardwright.operators.feeds import EVENT_ORDER, events_of
-from cardwright.plans.basics import flag_matches, join_skewed, latest, prefilter_by
+from cardwright.plans.basics import flag_matches, join_skewed, latest
 from cardwright.plans.ordered import accumulate, last_before, max_before
+from cardwright.plans.prefilters import prefilter_by
 
 UPDATE = "U"
 DELETE = "D"

@@ -7,15 +7,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.functions.rules import holds, is_active, is_type
+from cardwright.functions.rules import first_that_applies, holds, is_active, is_type
 from cardwright.functions.times import instant, interval, time_slot
 from cardwright.model.codes import REVERSAL
-from cardwright.plans.basics import earliest, join_pairs, join_skewed
+from cardwright.plans.basics import earliest, flag_matches, join_pairs, join_skewed
 from cardwright.plans.ordered import accumulate, last_before
 
 TWIN_KEY = ["card_id", "amount", "merchant_name", "authorization_code"]
 DUPLICATE_WINDOW = timedelta(minutes=5)
 
+# What a clerk may decide on an entry of the log. The first two resolve it.
+RESOLVING = ("CONFIRM", "DISMISS")
+REOPEN = "REOPEN"
+NOT_LOGGED = "NOT_LOGGED"
+
 # Long enough that most windows lie within a single slot.
 _PAIRING_SLOT = 6 * DUPLICATE_WINDOW
 
@@ -58,7 +63,35 @@ def duplicate_log(ledger: DataFrame, detected_at: datetime) -> DataFrame:
         F.lit(False).alias("resolved"),
         F.lit(None).cast("string").alias("resolved_by"),
         F.lit(None).cast("timestamp_ntz").alias("resolved_at"),
+        F.lit(0).cast("long").alias("review_count"),
+        F.lit(None).cast("string").alias("decision"),
+    )
+
+
+def judge_reviews(reviews: DataFrame, log: DataFrame) -> DataFrame:
+    """Add a ``refusal`` to clerks' reviews, null if one is valid. Decisions must be spelled exactly."""
+    refusal = first_that_applies(
+        MISSING_VALUE=F.col("transaction_id").isNull() | F.col("actor").isNull(),
+        BAD_DECISION=~holds(F.col("decision").isin(*RESOLVING, REOPEN)),
+        **{NOT_LOGGED: ~F.col("is_logged")},
     )
+    checked = flag_matches(reviews, log.select("transaction_id").distinct(), "is_logged")
+    return checked.select(*reviews.columns, refusal.alias("refusal"))
+
+
+def apply_reviews(log: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Log entries as all their valid, distinct reviews leave them. The last review decides, whatever came before."""
+    last = F.max(F.struct("reviewed_at", "review_id", "decision", "actor")).alias("last")
+    verdicts = reviews.groupBy("transaction_id").agg(F.count("*").alias("n_reviews"), last)
+    resolved = holds(F.col("last.decision").isin(*RESOLVING))
+    state = {
+        "resolved": resolved,
+        "resolved_by": F.when(resolved, F.col("last.actor")),
+        "resolved_at": F.when(resolved, F.col("last.reviewed_at")),
+        "review_count": F.coalesce("n_reviews", F.lit(0)),
+        "decision": F.col("last.decision"),
+    }
+    return log.join(verdicts, "transaction_id", "left").withColumns(state).select(*log.columns)
 
 
 def resolve_duplicates(log: DataFrame, ledger: DataFrame) -> DataFrame:

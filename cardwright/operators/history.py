@@ -13,8 +13,9 @@ from cardwright.functions.times import epoch_micros, instant
 from cardwright.model.codes import SYSTEM
 from cardwright.model.entities import Entity
 from cardwright.operators.changes import DELETE, UPDATE
-from cardwright.plans.basics import prefilter_by, union_all
+from cardwright.plans.basics import union_all
 from cardwright.plans.ordered import accumulate, last_before, running_sum
+from cardwright.plans.prefilters import prefilter_by
 
 HISTORY_ORDER = ("recorded_at", "event_id")
 

@@ -18,7 +18,8 @@ from cardwright.functions.rules import any_holds, first_that_applies, holds
 from cardwright.model.schema import Field, Table
 from cardwright.model.tables import DECLARED
 from cardwright.operators.constraints import default_of, is_unfit, is_unlisted, violation
-from cardwright.plans.basics import flag_matches, join_skewed, materialize, prefilter_by, union_all
+from cardwright.plans.basics import flag_matches, join_skewed, measure, union_all
+from cardwright.plans.prefilters import prefilter_by
 
 LOADED = "LOADED"
 UNREADABLE = "UNREADABLE"
@@ -43,7 +44,7 @@ def parse_records(lines: DataFrame, targets: Targets) -> DataFrame:
     """
     declared_by: dict[Field, list[str]] = defaultdict(list)
     for target, table in targets.items():
-        for field in table.fields[1:]:
+        for field in table.given_fields:
             declared_by[field].append(target)
 
     values, broken = defaultdict(list), defaultdict(list, record_json=[F.when(F.col("record").isNull(), UNREADABLE)])
@@ -77,7 +78,7 @@ def judge_lines(lines: DataFrame, targets: Targets, read: ReadTable) -> DataFram
     worst = first_that_applies(**{kind: F.array_contains(F.array("violations.*"), kind) for kind in in_order})
     parsed = parse_records(lines, targets).withColumn("outcome", worst).drop("violations")
 
-    fields = {f.name: f for table in targets.values() for f in table.fields[1:]}.values()
+    fields = {f.name: f for table in targets.values() for f in table.given_fields}.values()
     checked, dangling = parsed, [is_unlisted(f) for f in fields if f.codes]
     for field in (f for f in fields if f.parent):
         parents = read(DECLARED[field.parent]).select(field.name).transform(prefilter_by(lines.select(field.name)))
@@ -125,11 +126,13 @@ def _enforce_unique_keys(judged: DataFrame, targets: Targets, read: ReadTable) -
         return F.to_json(F.struct(F.lit(target), *keys[target]))
 
     claimed = F.coalesce(*(F.when(F.col("target_table") == target, key_text(target)) for target in keys))
-    keyed = materialize(judged).withColumn("_key", F.when(F.col("outcome") == LOADED, claimed))
-    stored = [read(targets[target]).select(key_text(target).alias("_key")) for target in keys]
+    judged, n_lines = measure(judged, F.count("*"))
+    keyed = judged.withColumn("_key", F.when(F.col("outcome") == LOADED, claimed))
     claims = keyed.where(F.col("_key").isNotNull())
+    stored = union_all(read(targets[target]).select(key_text(target).alias("_key")) for target in keys)
+    may_be_claimed = prefilter_by(claims.select("_key"), (n_lines, None, None))
     holders = (
-        union_all([claims.select("_key", "line_id"), *stored])
+        union_all([claims.select("_key", "line_id"), stored.transform(may_be_claimed)])
         .groupBy("_key")
         .agg(F.min("line_id").alias("_first_line"), F.bool_or(F.col("line_id").isNull()).alias("_is_stored"))
         .where(~F.col("_is_stored"))

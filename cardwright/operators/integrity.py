@@ -14,9 +14,12 @@ from cardwright.model.schema import Field, Table
 from cardwright.model.tables import DECLARED, INTAKE_TARGETS, LEDGER
 from cardwright.operators.constraints import is_unlisted, violation
 from cardwright.operators.feeds import events_of
-from cardwright.plans.basics import Prefilter, flag_matches, join_skewed, keep_all, materialize, prefilter_by, union_all
+from cardwright.plans.basics import flag_matches, join_skewed, materialize, union_all
+from cardwright.plans.prefilters import Prefilter, keep_all, prefilter_by
 
 ReadTable = Callable[[Table], DataFrame]
+# Gives at least those rows of a table that agree with a row of some keys.
+LookUp = Callable[[Table, DataFrame], DataFrame]
 
 
 def check_unique_keys(read: ReadTable, lines: DataFrame) -> DataFrame:
@@ -90,16 +93,26 @@ def _target(parent: str, column: str) -> Column:
     return F.concat(F.lit(f"{parent}/"), F.col(column).cast("string")).alias("target")
 
 
-def check_insert(rows: DataFrame, table: Table, read: ReadTable) -> DataFrame:
-    """``(row_key, rule)`` for every declared constraint that adding complete, typed rows would break."""
+def check_insert(rows: DataFrame, table: Table, look_up: LookUp) -> DataFrame:
+    """``(row_key, rule)`` for every declared constraint that adding complete, typed rows would break.
+
+    Stored rows are only asked for by the keys that the new ones hold, so the work follows the size of the insert.
+    """
     row_key = F.col(table.key).cast("string").alias("row_key")
+
+    def named_parents(parent: Table) -> DataFrame:
+        pointers = (f.name for f in table.fields if f.parent == parent.name)
+        return look_up(parent, rows.select(F.explode(F.array(*pointers)).alias(parent.key)))
+
     broken = (F.concat(violation(table, f), F.lit(f" {f.name}")) for f in table.fields)
+    dangling = check_foreign_keys([(table, rows)], named_parents)
     problems = [
         rows.select(row_key, F.explode(F.array(*broken)).alias("rule")).dropna(subset="rule"),
-        check_foreign_keys([(table, rows)], read).selectExpr("row_key", "'FOREIGN_KEY ' || column_name AS rule"),
+        dangling.selectExpr("row_key", "'FOREIGN_KEY ' || column_name AS rule"),
     ]
     for key in map(list, [(table.key,), *table.unique.values()]):
-        repeated = read(table).select(*key).union(rows.select(*key)).groupBy(*key).count().where("count > 1")
+        arriving = rows.select(*key).dropna()
+        repeated = look_up(table, arriving).select(*key).union(arriving).groupBy(*key).count().where("count > 1")
         rule = F.lit(f"UNIQUE {', '.join(key)}").alias("rule")
         problems.append(join_skewed(rows, repeated, key, "left_semi").select(row_key, rule))
     return union_all(problems)

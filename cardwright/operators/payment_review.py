@@ -11,7 +11,8 @@ from cardwright.functions.rules import each_that_applies, holds, is_active, is_t
 from cardwright.model.codes import CREDIT, WITHDRAWAL
 from cardwright.operators.authorization import exceeds_limit
 from cardwright.operators.feeds import REQUEST_ORDER, channel
-from cardwright.plans.basics import join_skewed, prefilter_by
+from cardwright.plans.basics import join_skewed
+from cardwright.plans.prefilters import prefilter_by
 
 
 def decline_rates(decisions: DataFrame) -> DataFrame:

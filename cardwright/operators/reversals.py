@@ -10,7 +10,8 @@ from cardwright.model.codes import REVERSAL
 from cardwright.model.tables import LEDGER
 from cardwright.operators.constraints import with_defaults
 from cardwright.operators.feeds import EVENT_ORDER, events_of
-from cardwright.plans.basics import flag_matches, join_skewed, materialize, prefilter_by
+from cardwright.plans.basics import flag_matches, join_skewed, materialize
+from cardwright.plans.prefilters import prefilter_by
 
 REVERSED = "REVERSED"
 ORIGINAL = "original_transaction_id"

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from cardwright.functions.times import MICROSECOND
 from cardwright.operators.duplicates import DUPLICATE_WINDOW
-from cardwright.plans.basics import flag_matches, materialize, union_all
+from cardwright.plans.basics import flag_matches, materialize, measure, union_all
 from cardwright.plans.ordered import SLICE, split_hot_keys
 from cardwright.session import scratch_folder
 
@@ -46,13 +46,16 @@ _ORDER = ["at", "request_id"]
 _log = logging.getLogger(__name__)
 
 
-def decide_in_order(claims: DataFrame) -> DataFrame:
-    """``(request_id, over_limit, repeats)`` for the claims that the limit or an earlier approval stops."""
-    by_account = split_hot_keys(claims, claims.select("account_id"))
+def decide_in_order(claims: DataFrame, at_most: int | None = None) -> DataFrame:
+    """``(request_id, over_limit, repeats)`` for the claims that the limit or an earlier approval stops.
+
+    ``at_most`` bounds the number of claims, if it is known. A small batch is then spared the search for hot accounts.
+    """
+    by_account = split_hot_keys(claims, claims.select("account_id"), at_most)
     walked = [_walk(open_claims(by_account.ordinary.withColumn("chain", _account_chain())))]
     if by_account.hot is not None:
-        chained = materialize(_in_chains(by_account.hot))
-        by_chain = split_hot_keys(chained, chained.select("chain"))
+        chained, n_chained = measure(_in_chains(by_account.hot), F.count("*"))
+        by_chain = split_hot_keys(chained, chained.select("chain"), n_chained)
         walked.append(_walk(open_claims(by_chain.ordinary)))
         if by_chain.hot is not None:
             walked.append(_walk_until_settled(by_chain.sliced("chain", *_ORDER), by_chain.slices))

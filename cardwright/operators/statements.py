@@ -17,7 +17,14 @@ from cardwright.functions.rules import is_active, is_type
 from cardwright.functions.times import calendar_day, day_edge, day_of, end_of_day, midnight, month_of
 from cardwright.model.codes import PAYMENT
 from cardwright.model.schema import TOTAL
-from cardwright.operators.balances import ReadDays, daily_totals, latest_statement, totals_until, unclosed_rows
+from cardwright.operators.balances import (
+    LedgerByDay,
+    daily_totals,
+    latest_statement,
+    measure_checkpoints,
+    totals_until,
+    unclosed_rows,
+)
 from cardwright.plans.basics import earliest, flag_matches, join_skewed, materialize, union_all
 from cardwright.plans.ordered import accumulate, last_before, running_sum
 
@@ -26,14 +33,14 @@ DAYS_TO_PAY = 15
 STATEMENT_ORDER = ("cutoff_date", "statement_id")
 
 
-def close_statements(accounts: DataFrame, statements: DataFrame, read_ledger: ReadDays, run_date: date) -> DataFrame:
+def close_statements(accounts: DataFrame, statements: DataFrame, ledger: LedgerByDay, run_date: date) -> DataFrame:
     """The statements of every monthly cycle that is due by ``run_date``, missed cycles included.
 
     Cycles run from an account's latest cutoff or, before its first statement, from the day it was opened.
     """
     checkpoints = latest_statement(accounts.select("account_id", "created_at"), statements)
     anchor, today = F.col("anchor"), calendar_day(run_date)
-    due = materialize(
+    due = measure_checkpoints(
         flag_matches(checkpoints, statements.select("account_id").distinct(), "has_statement")
         .select(
             "account_id",
@@ -45,12 +52,12 @@ def close_statements(accounts: DataFrame, statements: DataFrame, read_ledger: Re
     )
     months = F.months_between(month_of(today), month_of(anchor)).cast("int")
     cutoffs = (
-        due.withColumn("cycle", F.explode(F.sequence(F.lit(1), months)))
+        due.rows.withColumn("cycle", F.explode(F.sequence(F.lit(1), months)))
         .select("account_id", "carried", F.add_months(anchor, "cycle").alias("cutoff_date"))
         .where(F.col("cutoff_date") <= today)
         .withColumn("edge", midnight("cutoff_date"))
     )
-    unclosed = daily_totals(unclosed_rows(due, read_ledger)).drop("row_count")
+    unclosed = daily_totals(unclosed_rows(due, ledger)).drop("row_count")
 
     in_time = Window.partitionBy("account_id").orderBy("edge")
     closing = F.col("closing_balance")

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
@@ -19,7 +19,6 @@ MAX_CONCURRENT_ACTIONS = 8
 # A join key that makes more pairs than this is spread over several tasks.
 PAIRS_PER_TILE = 1_000_000
 
-Prefilter = Callable[[DataFrame], DataFrame]
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -30,6 +29,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measure(rows: DataFrame, *aggregates: Column) -> tuple:
+    """Materialize rows, and return them followed by some aggregates, which are observed in the same pass."""
+    observation, names = Observation(), [f"figure_{number}" for number in range(len(aggregates))]
+    stored = materialize(rows.observe(observation, *map(Column.alias, aggregates, names)))
+    figures = observation.get
+    return stored, *(figures[name] for name in names)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -41,34 +48,6 @@ def constant_table(spark: SparkSession, values: Mapping[str, object], key: str,
     return spark.range(1, numPartitions=1).select(F.explode(entries).alias(key, value))
 
 
-def keep_all(table: DataFrame) -> DataFrame:
-    return table
-
-
-def prefilter_by(ids: DataFrame) -> Prefilter:
-    """A filter that drops, right at the scan, the rows of a large table that a single id column doesn't name.
-
-    It spares a small batch the shuffle of whole tables. Ids are broadcast as 64-bit numbers, and only after
-    counting them; with too many, more rows pass. The join that follows must therefore still be exact.
-    """
-    ((key, dtype),) = ids.dtypes
-    number = F.col(key) if dtype == "bigint" else F.xxhash64(key)
-    wanted = ids.dropna().select(number.alias("_wanted"))
-    count, lowest, highest = wanted.agg(F.count("*"), F.min("_wanted"), F.max("_wanted")).first()
-    if count > MAX_BROADCAST_IDS:
-        # Many rows may name only a few ids. Finding out takes a shuffle, which a small batch is spared.
-        wanted = materialize(wanted.distinct())
-        count = wanted.count()
-
-    def prefilter(table: DataFrame) -> DataFrame:
-        in_range = table.where(number.between(lowest, highest))
-        if count > MAX_BROADCAST_IDS:
-            return in_range
-        return in_range.join(F.broadcast(wanted), number == F.col("_wanted"), "left_semi")
-
-    return prefilter
-
-
 def join_skewed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys Spark can split across tasks.
 

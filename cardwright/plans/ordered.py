@@ -40,12 +40,15 @@ class Split(NamedTuple):
         return materialize(self.hot.repartitionByRange(self.slices, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def split_hot_keys(rows: DataFrame, keys: DataFrame) -> Split:
+def split_hot_keys(rows: DataFrame, keys: DataFrame, at_most: int | None = None) -> Split:
     """Set apart the rows whose key occurs in ``keys`` more often than fits into one slice.
 
     ``keys`` holds just the key columns. It may come from a cheaper frame with about the same counts.
+    If there are known to be ``at_most`` so many rows, and these fit into one slice, nothing is searched.
     """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    if at_most is not None and at_most <= slice_rows:
+        return Split(rows, None, 0)
     fraction = min(1.0, _PROBES_PER_SLICE / slice_rows)
     key_hash = F.xxhash64(*keys.columns)
     hot_keys = (

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwright.jobs import closing
 from cardwright.model.tables import ACCOUNTS, LEDGER, STATEMENTS
 from cardwright.operators import balances, daily_balances
-from cardwright.plans.basics import materialize
 from cardwright.queries.common import FINAL_DAY, FIRST_DAY, RUN_TIME, SIGNED_LEDGER_SQL, rounded_quotient_sql
 from cardwright.sources.warehouse import open_tables, read_tables, trial_warehouse
 
@@ -31,10 +29,11 @@ QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY s.cutoff_date DESC,
 def activity_since_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and signed total that no statement holds yet, for each account that has such rows."""
     tables = open_tables(spark, data_dir)
-    # Unknown accounts count too, so the accounts are those that the ledger names.
-    accounts = tables.read(LEDGER).select("account_id").distinct()
-    checkpoints = materialize(balances.latest_statement(accounts, tables.read(STATEMENTS)))
-    return balances.activity_since_cutoff(checkpoints, partial(tables.read, LEDGER))
+    ledger = closing.ledger_by_day(tables)
+    # Unknown accounts count too, so the accounts are those that the ledger, or its summary, names.
+    named = tables.read(LEDGER) if ledger.unclosed_days is None else ledger.unclosed_days
+    checkpoints = balances.latest_statement(named.select("account_id").distinct(), tables.read(STATEMENTS))
+    return balances.activity_since_cutoff(balances.measure_checkpoints(checkpoints), ledger)
 
 
 ACTIVITY_SINCE_CUTOFF_SQL = f"""

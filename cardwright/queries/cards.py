@@ -1,13 +1,16 @@
-"""Issuing and blocking cards."""
+"""Issuing, renewing and blocking cards."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwright.jobs import back_office
-from cardwright.model.tables import CARD_BINS, CARD_BLOCKS, OFFICE_EVENTS
-from cardwright.operators import cards
-from cardwright.queries.common import EVENTS_SQL
+from cardwright.jobs import cards as card_jobs
+from cardwright.model.tables import ACCOUNTS, CARD_BINS, CARD_BLOCKS, CARD_ISSUERS, CARD_REQUESTS, CARDS, OFFICE_EVENTS
+from cardwright.operators import cards, issuance
+from cardwright.plans.basics import union_all
+from cardwright.queries.common import EVENTS_SQL, RUN_DATE, RUN_TIME
 from cardwright.sources.warehouse import read_tables, trial_warehouse
 
 CARD_REVIEWS_SQL = rf"""
@@ -32,9 +35,9 @@ FROM ({CARD_REVIEWS_SQL}) LEFT JOIN card_bins USING (bin) WHERE pan IS NOT NULL"
 def issue_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card request with its review, its outcome and, if approved, the card that was issued."""
     warehouse = trial_warehouse(spark, data_dir)
-    back_office.issue_cards(warehouse, warehouse.read(OFFICE_EVENTS))
+    card_jobs.issue_cards(warehouse, warehouse.read(OFFICE_EVENTS))
     request = ["card_request_id", "account_id", "card_type", "is_additional", "reviewed_by", "reviewed_at"]
-    return warehouse.read(back_office.CARD_REQUESTS).select(*request, "outcome", "card_id", "bin", "card_number")
+    return warehouse.read(card_jobs.REQUEST_OUTCOMES).select(*request, "outcome", "card_id", "bin", "card_number")
 
 
 ISSUE_CARDS_SQL = f"""
@@ -61,10 +64,86 @@ SELECT * EXCLUDE (bin, card_number),
 FROM judged"""
 
 
+def renew_expiring_cards(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Each active card that is expiring or expired, with its new request or what holds the renewal back."""
+    warehouse = trial_warehouse(spark, data_dir)
+    card_jobs.renew_expiring_cards(warehouse, run_time)
+    return union_all(map(warehouse.read, (card_jobs.RENEWALS, card_jobs.HELD_RENEWALS))).selectExpr(
+        "card_id", "account_id", "is_additional", "expires_on", "outcome", "card_type", "card_request_id new_request_id"
+    )
+
+
+RENEW_EXPIRING_CARDS_SQL = rf"""
+WITH due AS (
+    SELECT *, if(regexp_full_match(expiry_month, '0[1-9]|1[0-2]') AND regexp_full_match(expiry_year, '\d{{4}}')
+                 AND expiry_year <> '0000',
+                 last_day(TRY_CAST(expiry_year || '-' || expiry_month || '-01' AS DATE)), NULL) AS expires_on
+    FROM cards WHERE status = 'ACT' AND coalesce(expires_on <= last_day(DATE '{RUN_DATE}'), true)
+), judged AS (
+    SELECT card_id, account_id, is_additional, expires_on, CASE
+        WHEN expires_on IS NULL THEN 'EXPIRY_UNREADABLE'
+        WHEN account_id NOT IN (SELECT account_id FROM accounts JOIN persons USING (person_id, status)
+                                WHERE status = 'ACT') THEN 'OWNER_INACTIVE'
+        WHEN active IS NOT TRUE THEN 'BIN_INACTIVE'
+        WHEN card_id IN (SELECT card_id FROM card_blocks b WHERE b.active) THEN 'BLOCKED'
+        ELSE 'REQUESTED' END AS outcome, card_type
+    FROM due LEFT JOIN card_bins USING (bin)
+)
+SELECT * REPLACE (if(outcome = 'REQUESTED', card_type, NULL) AS card_type),
+       if(outcome = 'REQUESTED', row_number() OVER (PARTITION BY outcome ORDER BY card_id) + greatest(
+          (SELECT max(card_request_id) FROM cards), (SELECT max(card_request_id) FROM card_requests),
+          {card_jobs.RENEWAL_IDS_ABOVE}), NULL) AS new_request_id
+FROM judged"""
+
+
+def card_issuance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every break in the chains from a card to its approved request, and from a bin to its issuer."""
+    needed = (CARDS, CARD_REQUESTS, CARD_BINS, CARD_ISSUERS, ACCOUNTS)
+    return issuance.card_issuance_audit(*read_tables(spark, data_dir, *needed))
+
+
+CARD_ISSUANCE_AUDIT_SQL = """
+WITH findings (table_name, row_key, finding) AS (
+    SELECT 'cards', card_id::TEXT, unnest(if(r.card_request_id IS NULL, ['REQUEST_MISSING'], [
+        if(reviewed_at IS NULL OR rejection_reason IS NOT NULL, 'NOT_APPROVED', NULL),
+        if(created_at < reviewed_at, 'ISSUED_BEFORE_REVIEW', NULL),
+        if(c.account_id <> r.account_id, 'ACCOUNT_DIFFERS', NULL),
+        if(b.card_type <> r.card_type, 'TYPE_DIFFERS', NULL)]))
+    FROM cards c LEFT JOIN card_requests r ON r.card_request_id = c.card_request_id LEFT JOIN card_bins b USING (bin)
+    UNION ALL SELECT 'card_requests', card_request_id::TEXT, 'ACCOUNT_MISSING'
+    FROM card_requests ANTI JOIN accounts USING (account_id)
+    UNION ALL SELECT 'card_requests', card_request_id::TEXT, 'BAD_CODE' FROM card_requests
+    WHERE card_type NOT IN ('CRD', 'DEB') OR status NOT IN ('ACT', 'INA', 'BLO', 'CAN', 'DEC')
+    UNION ALL SELECT 'card_bins', bin, 'ISSUER_MISSING' FROM card_bins ANTI JOIN card_issuers USING (issuer_id)
+)
+FROM findings WHERE finding IS NOT NULL"""
+
+
+def card_request_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's card requests as pending, rejected, approved and issued, with the time that their review took."""
+    return issuance.card_request_funnel(*read_tables(spark, data_dir, CARD_REQUESTS, CARDS))
+
+
+CARD_REQUEST_FUNNEL_SQL = """
+WITH staged AS (
+    SELECT *, CASE WHEN rejection_reason IS NOT NULL THEN 'rejected' WHEN reviewed_at IS NULL THEN 'pending'
+                   ELSE 'approved' END AS stage, card_request_id IN (SELECT card_request_id FROM cards) AS has_card,
+           if(reviewed_at >= requested_at, (epoch_us(reviewed_at) - epoch_us(requested_at)) // 1000000, NULL) AS wait
+    FROM card_requests
+)
+SELECT date_trunc('month', requested_at)::DATE AS month, card_type, count(*) AS request_count,
+       count(*) FILTER (stage = 'pending') AS pending_count, count(*) FILTER (stage = 'rejected') AS rejected_count,
+       count(*) FILTER (stage = 'approved') AS approved_count,
+       count(*) FILTER (stage = 'approved' AND has_card) AS issued_count,
+       count(*) FILTER (stage = 'approved' AND reviewed_by = requested_by) AS self_approved_count,
+       quantile_disc(wait, 0.5) AS median_wait_seconds, max(wait) AS max_wait_seconds
+FROM staged GROUP BY 1, 2"""
+
+
 def apply_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All card blocks after the waiting events have opened and lifted theirs."""
     warehouse = trial_warehouse(spark, data_dir)
-    back_office.apply_blocks(warehouse, warehouse.read(OFFICE_EVENTS))
+    card_jobs.apply_blocks(warehouse, warehouse.read(OFFICE_EVENTS))
     return warehouse.read(CARD_BLOCKS)
 
 

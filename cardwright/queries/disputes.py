@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.jobs import payments
-from cardwright.model.tables import LEDGER, OFFICE_EVENTS
+from cardwright.jobs import duplicates, payments
+from cardwright.model.tables import DUPLICATE_REVIEWS, LEDGER, OFFICE_EVENTS
 from cardwright.operators import disputes, reversals
 from cardwright.plans.basics import union_all
 from cardwright.queries.common import EVENTS_SQL, JSON_TYPE_NAMES_SQL, RUN_TIME, TERMINAL_SQL, json_string_sql
@@ -73,8 +73,8 @@ FROM findings WHERE finding IS NOT NULL"""
 def duplicate_log(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The log of double postings, each against its nearest earlier twin."""
     warehouse = trial_warehouse(spark, data_dir)
-    payments.log_duplicates(warehouse, run_time)
-    return warehouse.read(payments.DUPLICATE_LOG).select("transaction_id", "duplicate_of", "detected_at", "resolved")
+    duplicates.log_duplicates(warehouse, run_time)
+    return warehouse.read(duplicates.DUPLICATE_LOG).select("transaction_id", "duplicate_of", "detected_at", "resolved")
 
 
 TWIN_PAIRS_SQL = """
@@ -92,9 +92,9 @@ FROM ({TWIN_PAIRS_SQL}) GROUP BY transaction_id"""
 def resolve_duplicates(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The duplicate log after closing the entries whose second charge was reversed, with by whom and when."""
     warehouse = trial_warehouse(spark, data_dir)
-    payments.log_duplicates(warehouse, run_time)
-    payments.resolve_duplicates(warehouse)
-    return warehouse.read(payments.DUPLICATE_LOG)
+    duplicates.log_duplicates(warehouse, run_time)
+    duplicates.resolve_duplicates(warehouse)
+    return warehouse.read(duplicates.DUPLICATE_LOG).drop("review_count", "decision")
 
 
 RESOLVE_DUPLICATES_SQL = f"""
@@ -105,6 +105,28 @@ FROM ({DUPLICATE_LOG_SQL}) d LEFT JOIN card_transactions r
 QUALIFY row_number() OVER (PARTITION BY d.transaction_id ORDER BY created_at, r.transaction_id) = 1"""
 
 
+def apply_duplicate_reviews(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """The duplicate log after clerks have confirmed, dismissed or reopened its entries, with by whom and when."""
+    warehouse = trial_warehouse(spark, data_dir)
+    duplicates.log_duplicates(warehouse, run_time)
+    duplicates.apply_duplicate_reviews(warehouse, warehouse.read(DUPLICATE_REVIEWS))
+    return warehouse.read(duplicates.DUPLICATE_LOG).select(
+        "transaction_id", "duplicate_of", "review_count", "decision", "resolved", "resolved_by", "resolved_at"
+    )
+
+
+APPLY_DUPLICATE_REVIEWS_SQL = f"""
+WITH last_reviews AS (
+    SELECT *, count(*) OVER (PARTITION BY transaction_id) AS n FROM (SELECT DISTINCT * FROM duplicate_reviews)
+    WHERE actor IS NOT NULL AND decision IN ('CONFIRM', 'DISMISS', 'REOPEN')
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY reviewed_at DESC, review_id DESC) = 1
+)
+SELECT transaction_id, duplicate_of, coalesce(n, 0) AS review_count, decision,
+       coalesce(decision <> 'REOPEN', false) AS resolved, if(decision <> 'REOPEN', actor, NULL) AS resolved_by,
+       if(decision <> 'REOPEN', reviewed_at, NULL) AS resolved_at
+FROM ({DUPLICATE_LOG_SQL}) LEFT JOIN last_reviews USING (transaction_id)"""
+
+
 def dispute_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processor's identifiers of every ledger row, and the row that its ``original_rrn`` names."""
     return disputes.dispute_lookup(*read_tables(spark, data_dir, LEDGER))

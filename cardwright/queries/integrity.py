@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwright.model.tables import FEEDS, INTAKE_LINES, OFFICE_EVENTS, PERSON_LISTS, PERSONS, STORED_TABLES
+from cardwright.model.tables import FEEDS, INTAKE_LINES, OFFICE_EVENTS, PERSON_LISTS, PERSONS, REGISTERS, STORED_TABLES
 from cardwright.operators import constraints, integrity, party
 from cardwright.plans.basics import union_all
 from cardwright.queries.common import EVENTS_SQL, elements_sql
@@ -45,9 +45,13 @@ FROM held WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pointer to a missing row and every unlisted code, in stored tables and feeds."""
-    read = open_tables(spark, data_dir).read
-    return integrity.check_foreign_keys([(table, read(table)) for table in (*STORED_TABLES, *FEEDS)], read)
+    """Every pointer to a missing row and every unlisted code, in stored tables and feeds.
+
+    The pointers into the two registers, which an extract may lack, are left to ``card_issuance_audit``.
+    """
+    read, into_registers = open_tables(spark, data_dir).read, [register.key for register in REGISTERS]
+    children = [(table.without(*into_registers), read(table)) for table in (*STORED_TABLES, *FEEDS)]
+    return integrity.check_foreign_keys(children, read)
 
 
 # For the SQL: what each pointing column may hold, and each table's key followed by its pointing columns.

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwright.jobs import loading
-from cardwright.model.tables import INTAKE_LINES, LEDGER, TERMINAL_REQUESTS
+from cardwright.model.tables import INTAKE_LINES, LEDGER, REGISTRY_RECORDS, REGISTRY_TARGETS, TERMINAL_REQUESTS
 from cardwright.operators import disputes, spending
 from cardwright.operators.feeds import payment_requests
+from cardwright.operators.intake import LOADED
+from cardwright.plans.basics import join_skewed, union_all
 from cardwright.queries.common import JSON_TYPE_NAMES_SQL, PAYMENT_REQUESTS_SQL, elements_sql
 from cardwright.session import scratch_folder
 from cardwright.sources.warehouse import Warehouse, open_tables, trial_warehouse
@@ -60,22 +63,29 @@ _INTAKE_RULES = {
     "card_travel_report": """card_id:id* departure_date:date* return_date:date* countries:any* reported_by:50*
         reported_at:ts*=NOW status:3*=ACT""",
 }
+_REGISTRY_RULES = {
+    "person_phone": f"person_id:id* country_code:5*=+503 phone_number:15* is_primary:flag*=false {_COMMON}",
+    "person_address": f"""person_id:id* address_type:3* line1:200* line2:200 city:100 state_province:100 country:3*=SLV
+        postal_code:10 is_mailing:flag*=false {_COMMON}""",
+    "card_bin": "bin:6* issuer_id:id* card_type:3* description:100 active:flag*=true",
+}
+
 
-INTAKE_VALUES_SQL = rf"""
+def _values_sql(feed: str, by_target: dict[str, str], parents: tuple[str, ...]) -> str:
+    """SQL tables of a feed's distinct ``lines``, the values ``v`` of their ``records``, and their ``violations``."""
+    return rf"""
 lines AS (
     SELECT DISTINCT *, CASE WHEN json_type(TRY_CAST(record_json AS JSON)) = 'OBJECT'
-        AND target_table IN {tuple(_INTAKE_RULES)} THEN record_json::JSON END AS record
-    FROM intake_lines
+        AND target_table IN {tuple(by_target)} THEN record_json::JSON END AS record
+    FROM {feed}
 ), rules AS (
-    SELECT target_table, unnest(regexp_extract(rule, '(\w+):(\w+)(\*?)=?(\w*)', ['name', 'kind', 'star', 'fallback']))
+    SELECT target_table, unnest(regexp_extract(rule, '(\w+):(\w+)(\*?)=?(\S*)', ['name', 'kind', 'star', 'fallback']))
     FROM (SELECT col0 AS target_table, unnest(regexp_split_to_array(col1, '\s+')) AS rule
-          FROM (VALUES {", ".join(f"('{target}', '{rules}')" for target, rules in _INTAKE_RULES.items())}))
+          FROM (VALUES {", ".join(f"('{target}', '{rules}')" for target, rules in by_target.items())}))
 ), texts AS (
     SELECT line_id, target_table, name, kind, star,
            CASE WHEN kind <> 'id' THEN json_type(record, '$.' || name) END AS given,
-           CASE WHEN name = 'person_id' THEN person_id::TEXT
-                WHEN name = 'account_id' THEN account_id::TEXT
-                WHEN name = 'card_id' THEN card_id::TEXT
+           CASE {" ".join(f"WHEN name = '{parent}' THEN {parent}::TEXT" for parent in parents)}
                 WHEN given IS NOT NULL THEN json_extract_string(record, '$.' || name)
                 WHEN fallback = 'NOW' THEN received_at::TEXT
                 ELSE nullif(fallback, '') END AS text
@@ -108,6 +118,9 @@ lines AS (
     UNION ALL SELECT line_id, target_table, 'record_json', 'UNREADABLE' FROM lines WHERE record IS NULL
 )"""
 
+
+INTAKE_VALUES_SQL = _values_sql("intake_lines", _INTAKE_RULES, ("person_id", "account_id", "card_id"))
+
 JUDGED_LINES_SQL = f"""
 WITH {INTAKE_VALUES_SQL}
 SELECT line_id, file_name, target_table, v, CASE
@@ -214,6 +227,63 @@ FROM settled"""
 MASTER_DATA_INTAKE_LOAD_SQL = f"SELECT line_id, target_table, outcome, new_id FROM ({ONBOARDED_LINES_SQL})"
 
 
+# The written values by which a sender recognizes each kind of registry record.
+_TELLING_VALUES = {
+    "person_phone": ("country_code", "phone_number", "is_primary"),
+    "person_address": ("address_type", "line1", "country", "is_mailing"),
+    "card_bin": ("bin", "card_type", "active"),
+}
+
+
+def registry_intake_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each raw phone, address and bin and, if it was loaded, its written values and new id."""
+    warehouse = trial_warehouse(spark, data_dir)
+    before = warehouse.tables()
+    loading.load_registry_records(warehouse, before.read(REGISTRY_RECORDS))
+    after = warehouse.tables()
+    written = union_all(
+        after.appended(table, since=before).select(
+            F.lit(target).alias("target_table"),
+            F.col(table.key).cast("string").alias("row_key"),
+            F.concat_ws("|", *_TELLING_VALUES[target]).alias("loaded_value"),
+        )
+        for target, table in REGISTRY_TARGETS.items()
+    )
+    row_key = F.when(F.col("outcome") == LOADED, F.coalesce("bin", F.col("new_id").cast("string")))
+    receipts = after.appended(loading.REGISTRY_INTAKE.receipts, since=before).withColumn("row_key", row_key)
+    shown = ["record_id", "target_table", "outcome", "loaded_value", "new_id"]
+    return join_skewed(receipts, written, ["target_table", "row_key"], "left").select(*shown)
+
+
+_RECORDS_AS_LINES_SQL = "(SELECT *, record_id AS line_id FROM registry_records)"
+
+REGISTRY_INTAKE_LOAD_SQL = f"""
+WITH {_values_sql(_RECORDS_AS_LINES_SQL, _REGISTRY_RULES, ("person_id", "issuer_id"))},
+judged AS (
+    SELECT record_id, target_table, v, CASE
+        WHEN 'UNREADABLE' IN found THEN 'UNREADABLE' WHEN 'TYPE' IN found THEN 'TYPE'
+        WHEN 'REQUIRED' IN found THEN 'REQUIRED'
+        WHEN v['person_id'] IS NOT NULL AND person_id NOT IN (SELECT person_id FROM persons)
+          OR v['issuer_id'] IS NOT NULL AND issuer_id NOT IN (SELECT issuer_id FROM card_issuers)
+          OR v['status'] NOT IN ('ACT', 'INA', 'BLO', 'CAN', 'DEC') OR v['card_type'] NOT IN ('CRD', 'DEB')
+          OR v['address_type'] NOT IN ('RES', 'WRK', 'MAI') THEN 'FOREIGN_KEY'
+        ELSE 'LOADED' END AS verdict
+    FROM lines LEFT JOIN records USING (line_id)
+    LEFT JOIN (SELECT line_id, list(violation) AS found FROM violations GROUP BY line_id) USING (line_id)
+), settled AS (
+    SELECT *, if(verdict = 'LOADED' AND target_table = 'card_bin' AND (v['bin'] IN (SELECT bin FROM card_bins)
+        OR row_number() OVER (PARTITION BY verdict, v['bin'] ORDER BY record_id) > 1), 'UNIQUE', verdict) AS outcome
+    FROM judged
+)
+SELECT record_id, target_table, outcome,
+       if(outcome = 'LOADED', concat_ws('|', v['country_code'], v['phone_number'], v['is_primary'], v['address_type'],
+          v['line1'], v['country'], v['is_mailing'], v['bin'], v['card_type'], v['active']), NULL) AS loaded_value,
+       if(outcome = 'LOADED', row_number() OVER (PARTITION BY target_table, outcome ORDER BY record_id), NULL)
+       + CASE target_table WHEN 'person_phone' THEN (SELECT greatest(max(id), 0) FROM {elements_sql("phones")})
+           WHEN 'person_address' THEN (SELECT greatest(max(id), 0) FROM {elements_sql("addresses")}) END AS new_id
+FROM settled"""
+
+
 def decode_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's type, origin and status codes with their descriptions. The code lists are published too."""
     warehouse = trial_warehouse(spark, data_dir)

@@ -21,7 +21,9 @@ def issue_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payment request's token is refused, replays its stored result or is fresh."""
-    requests, stored = read_tables(spark, data_dir, TERMINAL_REQUESTS, TOKENS)
+    tables = open_tables(spark, data_dir)
+    requests = tables.read(TERMINAL_REQUESTS)
+    stored = tables.look_up(TOKENS, requests.select("token"))
     return tokens.validate_tokens(payment_requests(requests), stored)
 
 

@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, timedelta
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwright.errors import ConfigurationError
-from cardwright.functions.times import DayRange, calendar_day, day_of, interval
+from cardwright.functions.times import Days
 from cardwright.model.schema import Table
-from cardwright.model.tables import DECLARED
+from cardwright.model.tables import DECLARED, REGISTERS
 from cardwright.plans.basics import union_all
+from cardwright.plans.prefilters import Extent, prefilter_by
 from cardwright.sources.extract import typed_scan
+from cardwright.sources.files import Folder
+from cardwright.sources.partitions import BUCKET, DAY, buckets_holding, in_buckets, not_rewritten, on_days
 
-# Bookkeeping columns in the files of a warehouse. Readers never see them.
-DAY = "dated_on"
+# Bookkeeping columns in the files of a warehouse: the version that wrote a row, and whether it deleted it.
 VERSION = "_version"
 DELETED = "_deleted"
 
+_VERSION_IN_NAME = r"v([0-9]+)-[0-9a-f]+$"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -30,8 +34,13 @@ class Layout:
 
     ``parts`` are folders of appended rows. ``patches`` are folders of changed and deleted rows, which
     override earlier rows with the same ``key``. With ``over_extract``, the extract's rows count too.
-    Parts are partitioned by the day of the column ``dated_by``, if there is one.
     The first ``large_parts`` are known to be too large to be worth folding.
+
+    Parts are partitioned by the day of the column ``dated_by``, if there is one. A day in ``rewritten_in`` counts
+    only from that version on. The parts in ``buckets`` are cut into so many buckets by the column ``clustered_by``.
+
+    ``folded_patches`` are already worked into the parts and only serve the change feed, which is complete from the
+    version ``feed_from`` on.
     """
 
     schema: str
@@ -43,12 +52,22 @@ class Layout:
     last_id: int | None = None
     changed_in: int = 0
     large_parts: int = 0
+    rewritten_in: Mapping[str, int] = field(default_factory=dict)
+    clustered_by: str | None = None
+    buckets: Mapping[str, int] = field(default_factory=dict)
+    folded_patches: Sequence[str] = ()
+    feed_from: int = 0
 
 
 def name_of(table: Table | str) -> str:
     return table if isinstance(table, str) else table.name
 
 
+def version_of(path: str) -> int:
+    """The version that wrote a part or a patch. None of its rows is newer."""
+    return int(re.search(_VERSION_IN_NAME, path)[1])
+
+
 def conform(rows: DataFrame, table: Table | str, *extra: str) -> DataFrame:
     """Rows in the stored columns and types of a declared table, absent columns null. Other tables take any."""
     if name_of(table) not in DECLARED:
@@ -83,20 +102,57 @@ class Tables:
     progress: Mapping[str, int] = field(default_factory=dict)
     base_version: int = 0
 
-    def read(self, table: Table | str, days: DayRange | None = None) -> DataFrame:
+    def read(self, table: Table | str, days: Days | None = None) -> DataFrame:
         """The current rows of a table. ``days`` limits a dated table to those partitions."""
-        rows = self._unpatched(table, days)
-        layout = self.layouts.get(name_of(table))
-        if layout is None or not layout.patches:
-            return rows
-        patched = self.patches(table)
-        survivors = _within(patched.where(~F.col(DELETED)).drop(DELETED, VERSION), layout.dated_by, days)
-        return rows.join(patched, list(layout.key), "left_anti").unionByName(survivors).select(*rows.columns)
+        return self.stamped(table, days).drop(VERSION)
+
+    def look_up(self, table: Table | str, keys: DataFrame, extent: Extent | None = None) -> DataFrame:
+        """The current rows that agree with a row of ``keys``, and perhaps a few others, as from ``prefilter_by``.
+
+        Of a table that is clustered by the keys' column, only their buckets are read. A table's own key is first
+        sought among the recent rows, which aren't clustered yet, and opens no bucket if it is found there.
+        """
+        name, named = name_of(table), prefilter_by(keys, extent)
+        layout = self.layouts.get(name)
+        if layout is None or not layout.buckets or keys.columns != [layout.clustered_by]:
+            return named(self.read(table))
+        if name in DECLARED and DECLARED[name].key == layout.clustered_by:
+            keys = keys.join(named(self.stamped(table, buckets=())), keys.columns, "left_anti")
+        return named(self.stamped(table, buckets=buckets_holding(keys, layout.buckets.values()))).drop(VERSION)
+
+    def changes(self, table: Table | str, since: int | None) -> DataFrame | None:
+        """The change feed: each row that was appended, changed or deleted after the version ``since``.
+
+        A row comes with the ``VERSION`` of the change and whether it was ``DELETED``. Its last change is always there,
+        and earlier ones may be. Folding, clustering and compacting are no changes and lose none. The result is None
+        if the feed doesn't reach back so far, as after the table was replaced; the reader must then start over.
+        """
+        name = name_of(table)
+        if since is None or self.has(name) and since < self.layouts[name].feed_from:
+            return None
+        if self.changed_in(name) <= since:
+            return self.stamped(name).withColumn(DELETED, F.lit(False)).limit(0)
+        layout = self.layouts[name]
+        rows = self.scan_parts(name, _newer(layout.parts, since)).withColumn(DELETED, F.lit(False))
+        if patches := _newer([*layout.folded_patches, *layout.patches], since):
+            rows = rows.unionByName(self._scan_patches(name, patches))
+        return rows.where(F.col(VERSION) > since)
+
+    def only_grew(self, table: Table | str, since: int) -> bool:
+        """Whether nothing but appends has happened to a table after a version."""
+        layout = self.layouts.get(name_of(table), Layout(""))
+        return layout.feed_from <= since and not _newer([*layout.folded_patches, *layout.patches], since)
 
     def has(self, table: Table | str) -> bool:
         """Whether the warehouse has published anything to a table."""
         return name_of(table) in self.layouts
 
+    def in_extract(self, table: Table) -> bool:
+        """Whether there is an extract to read a declared table from. An extract may lack the registers."""
+        if self.extract_dir is None:
+            return False
+        return table not in REGISTERS or Folder(self.spark, self.extract_dir).has(f"{table.name}.parquet")
+
     def holds_whole(self, table: Table | str) -> bool:
         """Whether the warehouse holds all rows of a table itself, without leaning on the extract."""
         return self.has(table) and not self.layouts[name_of(table)].over_extract
@@ -106,21 +162,14 @@ class Tables:
         name = name_of(table)
         if not self.has(name):
             return self.read(table).limit(0)
-        known = since.layouts[name].parts if since and since.has(name) else ()
-        return self.scan_parts(name, [part for part in self.layouts[name].parts if part not in known])
-
-    def patches(self, table: Table | str) -> DataFrame:
-        """The latest change to each changed row, with its version and whether it is a deletion."""
-        layout = self.layouts[name_of(table)]
-        reader = self.spark.read.schema(f"{layout.schema}, {DELETED} boolean, {VERSION} int")
-        rows = reader.parquet(*layout.patches)
-        return rows if len(layout.patches) == 1 else newest_per_key(rows, layout.key)
+        rows = self.scan_parts(name, _newer(self.layouts[name].parts, since.version if since else 0))
+        return (rows.where(F.col(VERSION) > since.version) if since else rows).drop(VERSION)
 
     def last_id(self, table: Table) -> int:
         """The highest key that a table has ever held, so that not even a deleted row's id is reused."""
         if self.has(table) and self.layouts[table.name].last_id is not None:
             return self.layouts[table.name].last_id
-        highest = self._unpatched(table, None).agg(F.max(table.key)).first()[0]
+        highest = self.unpatched(table).agg(F.max(table.key)).first()[0]
         return max(highest or 0, 0)
 
     def changed_in(self, table: Table | str) -> int:
@@ -139,41 +188,69 @@ class Tables:
         seen = union_all(logged).where(F.col(key).between(lowest, highest))
         return rows.join(seen, key, "left_anti").select(*rows.columns)
 
-    def _unpatched(self, table: Table | str, days: DayRange | None) -> DataFrame:
+    def stamped(
+        self, table: Table | str, days: Days | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The current rows with the ``VERSION`` that last changed each, of some days or buckets if given."""
+        rows = self.unpatched(table, days, buckets)
+        layout = self.layouts.get(name_of(table))
+        if layout is None or not layout.patches:
+            return rows
+        patched = self.patches(table, days)
+        survivors = patched.where(~F.col(DELETED)).drop(DELETED)
+        return rows.join(patched, list(layout.key), "left_anti").unionByName(survivors).select(*rows.columns)
+
+    def patches(self, table: Table | str, days: Days | None = None) -> DataFrame:
+        """The latest change to each changed row, with its version and whether it is a deletion."""
+        layout = self.layouts[name_of(table)]
+        rows = on_days(self._scan_patches(name_of(table), layout.patches), layout.dated_by, days)
+        return rows if len(layout.patches) == 1 else newest_per_key(rows, layout.key)
+
+    def unpatched(
+        self, table: Table | str, days: Days | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The stamped rows of the extract and of all parts. ``buckets`` only limits the parts that are clustered."""
         name = name_of(table)
         if self.holds_whole(name):
-            return self.scan_parts(name, self.layouts[name].parts, days)
+            return self.scan_parts(name, self.layouts[name].parts, days, buckets)
         if name not in DECLARED:
             raise ConfigurationError(f"No job has published the table {name} yet.")
         declared = DECLARED[name]
         if self.extract_dir is None:
-            return conform(self.spark.range(0), declared)
-        extracted = _within(typed_scan(self.spark, self.extract_dir, declared), declared.dated_by, days)
+            return conform(self.spark.range(0), declared, f"0 AS {VERSION}")
+        extracted = on_days(typed_scan(self.spark, self.extract_dir, declared), declared.dated_by, days)
         if not self.has(name):
-            return extracted
-        return conform(extracted, declared).unionByName(self.scan_parts(name, self.layouts[name].parts, days))
-
-    def scan_parts(self, name: str, parts: Sequence[str], days: DayRange | None = None) -> DataFrame:
-        """The rows of some parts of a table, as written."""
-        schema = self.layouts[name].schema
+            return extracted.withColumn(VERSION, F.lit(0))
+        layout = self.layouts[name]
+        extracted = not_rewritten(extracted, declared.dated_by, F.lit(0), layout.rewritten_in)
+        published = self.scan_parts(name, layout.parts, days, buckets)
+        return conform(extracted, declared, f"0 AS {VERSION}").unionByName(published)
+
+    def scan_parts(
+        self, name: str, parts: Sequence[str], days: Days | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The stamped rows of some parts of a table, without the days that were rewritten since."""
+        layout = self.layouts[name]
+        schema = f"{layout.schema}, {VERSION} int"
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
-        rows = union_all(
-            self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
-            for folder, paths in groupby(parts, posixpath.dirname)
-        )
-        return (_within(rows, DAY, days) if DAY in rows.columns else rows).drop("part", DAY)
 
+        def scan(folder: str, paths: Iterable[str]) -> DataFrame:
+            rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
+            # Parts without rows have no folders to take partition columns from.
+            if layout.dated_by and DAY in rows.columns:
+                written_in = F.regexp_extract("part", _VERSION_IN_NAME, 1).cast("int")
+                rows = on_days(not_rewritten(rows, DAY, written_in, layout.rewritten_in), DAY, days).drop(DAY)
+            elif layout.buckets and BUCKET in rows.columns:
+                rows = in_buckets(rows, buckets).drop(BUCKET)
+            return rows.drop("part")
+
+        alike = groupby(parts, lambda part: (posixpath.dirname(part), part in layout.buckets))
+        return union_all(scan(folder, paths) for (folder, _), paths in alike)
 
-def days_around(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> DayRange:
-    """The range of days that the rows' times fall in, give or take a margin. It is empty without rows."""
-    first = F.greatest(day_of(F.col(time) - interval(margin)), calendar_day(date.min))
-    last = F.least(day_of(F.col(time) + interval(margin)), calendar_day(date.max))
-    bounds = rows.agg(F.min(first), F.max(last)).first()
-    return bounds[0] or date.max, bounds[1] or date.min
+    def _scan_patches(self, name: str, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(f"{self.layouts[name].schema}, {DELETED} boolean, {VERSION} int").parquet(*paths)
 
 
-def _within(rows: DataFrame, time: str | None, days: DayRange | None) -> DataFrame:
-    first, last = days or (None, None)
-    rows = rows.where(day_of(time) >= calendar_day(first)) if first else rows
-    return rows.where(day_of(time) <= calendar_day(last)) if last else rows
+def _newer(paths: Iterable[str], version: int) -> list[str]:
+    return [path for path in paths if version_of(path) > version]

@@ -25,13 +25,16 @@ from cardwright.plans.basics import run_together
 from cardwright.plans.numbering import assign_ids
 from cardwright.session import prepare, scratch_folder
 from cardwright.sources.files import Folder
-from cardwright.sources.tables import DAY, DELETED, VERSION, Layout, Tables, conform, name_of, newest_per_key
+from cardwright.sources.partitions import BUCKET, DAY, bucket_count, bucket_of
+from cardwright.sources.tables import DELETED, VERSION, Layout, Tables, conform, name_of, newest_per_key, version_of
 
 # Beyond this many patches, the next merge folds them into one, so that reading stays cheap.
 MAX_PATCHES = 16
 # Likewise for the parts of a table that are smaller than this, once a stream has added so many.
 MAX_SMALL_PARTS = 16
 SMALL_PART_BYTES = 128 << 20
+# The change feed reaches back over so many folded patches. A reader that is further behind starts over.
+MAX_FOLDED_PATCHES = 256
 
 
 class Warehouse:
@@ -104,35 +107,39 @@ class Batch:
         self._last_ids[table.name] = self.last_id(table) + count
         return self._last_ids[table.name] - count + 1
 
-    def append(self, table: Table | str, rows: DataFrame, dated_by: str | None = None) -> None:
-        """Add rows. A new table that isn't declared can be partitioned by the day of the column ``dated_by``."""
-        name, rows = name_of(table), conform(rows, table)
-        layout = self._layout(name, rows, dated_by)
-        self._layouts[name] = replace(layout, parts=(*layout.parts, self._write_part(name, rows, layout)))
+    def append(
+        self, table: Table | str, rows: DataFrame, dated_by: str | None = None, clustered_by: str | None = None
+    ) -> None:
+        """Add rows. A table that isn't declared can name the column that it is dated or clustered by."""
+        name, rows = name_of(table), self._stamp(conform(rows, table))
+        layout = self._layout(name, rows, dated_by, clustered_by)
+        parts = (*layout.parts, self._write_part(name, rows, layout))
+        self._layouts[name] = replace(layout, parts=parts, changed_in=self.version)
 
     def replace(self, table: Table | str, rows: DataFrame, unique: str | None = None) -> None:
         """Make rows the whole table. If a value of the column ``unique`` repeats, nothing is published."""
-        name, rows = name_of(table), conform(rows, table)
-        layout = self._layout(name, rows)
-        part = self._write_part(name, rows, layout, unique)
-        self._layouts[name] = replace(layout, over_extract=False, parts=(part,), patches=(), large_parts=0)
+        name = name_of(table)
+        layout = self._as_one_part(name, self._stamp(conform(rows, table)), unique)
+        self._layouts[name] = replace(layout, folded_patches=(), changed_in=self.version, feed_from=self.version)
 
     def merge(self, table: Table | str, rows: DataFrame, key: Sequence[str] = (), deleted: str | None = None) -> None:
-        """Upsert rows by key, or remove those whose column ``deleted`` is true. Other rows aren't rewritten."""
+        """Upsert rows by key, or remove those whose column ``deleted`` is true. Other rows aren't rewritten.
+
+        A row of a dated table must keep its day, also when it is removed.
+        """
         name = name_of(table)
         key = key or [DECLARED[name].key]
         rows = rows.withColumnRenamed(deleted, DELETED) if deleted else rows.withColumn(DELETED, F.lit(False))
-        rows = conform(rows, table, DELETED).withColumn(VERSION, F.lit(self.version))
-        layout = self._layout(name, rows.drop(DELETED, VERSION))
+        rows = self._stamp(conform(rows, table, DELETED))
+        layout = self._layout(name, rows)
         earlier = layout.patches
         if len(earlier) >= MAX_PATCHES:
             rows, earlier = newest_per_key(self.tables.patches(name).unionByName(rows), key), ()
-        path = self._new_path(name, "patch")
-        self._writes.append(lambda: rows.write.parquet(path))
-        self._layouts[name] = replace(layout, key=tuple(key), patches=(*earlier, path))
+        patches = (*earlier, self._write_patch(name, rows))
+        self._layouts[name] = replace(layout, key=tuple(key), patches=patches, changed_in=self.version)
 
     def fold(self, name: str) -> None:
-        """Put one part in the place of a table's small ones."""
+        """Put one part in the place of a table's small ones. Like the three methods below, it changes no row."""
         layout = self._layouts[name]
         unmeasured = layout.parts[layout.large_parts :]
         small = [part for part in unmeasured if Folder(self.tables.spark, part).size() < SMALL_PART_BYTES]
@@ -140,6 +147,28 @@ class Batch:
         folded = [self._write_part(name, self.tables.scan_parts(name, small), layout)] if len(small) > 1 else small
         self._layouts[name] = replace(layout, parts=(*large, *folded), large_parts=len(large))
 
+    def rewrite(self, table: Table | str) -> None:
+        """Put one part in the place of all that a table consists of."""
+        name = name_of(table)
+        self._layouts[name] = self._as_one_part(name, conform(self.tables.stamped(name), name, VERSION))
+
+    def rewrite_days(self, table: Table | str, days: list[int]) -> None:
+        """Put one part in the place of a dated table's patches and of ``days``, which must cover all their rows."""
+        name = name_of(table)
+        layout = _without_patches(self._layouts[name])
+        part = self._write_part(name, self.tables.stamped(name, days), layout)
+        rewritten_in = {**layout.rewritten_in, **dict.fromkeys(map(str, days), self.version)}
+        self._layouts[name] = replace(layout, parts=(*layout.parts, part), rewritten_in=rewritten_in)
+
+    def cluster(self, name: str, recent: DataFrame, left_over: DataFrame | None) -> None:
+        """Put buckets of the stamped rows ``recent`` in the place of all that isn't clustered yet.
+
+        ``left_over`` are the patches that concern older buckets, if there are any.
+        """
+        layout = self._with_buckets(name, recent, _without_patches(self._layouts[name]))
+        patches = () if left_over is None else (self._write_patch(name, left_over),)
+        self._layouts[name] = replace(layout, patches=patches)
+
     def write(self) -> Tables:
         """Write all files, and return the version that they will form once published."""
         run_together(self.tables.spark, lambda write: write(), self._writes)
@@ -149,24 +178,50 @@ class Batch:
         }
         return replace(self.tables, version=self.version, layouts=layouts, progress=self.progress)
 
-    def _layout(self, name: str, rows: DataFrame, dated_by: str | None = None) -> Layout:
-        schema = ", ".join(f"{column} {dtype}" for column, dtype in rows.dtypes)
-        first = Layout(schema, dated_by=dated_by)
-        if name in DECLARED:
-            first = Layout(schema, over_extract=self.tables.extract_dir is not None, dated_by=DECLARED[name].dated_by)
-        return replace(self._layouts.get(name, first), schema=schema, changed_in=self.version)
+    def _stamp(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(VERSION, F.lit(self.version))
+
+    def _layout(
+        self, name: str, rows: DataFrame, dated_by: str | None = None, clustered_by: str | None = None
+    ) -> Layout:
+        schema = ", ".join(f"{column} {dtype}" for column, dtype in rows.dtypes if column not in (VERSION, DELETED))
+        if declared := DECLARED.get(name):
+            dated_by, clustered_by = declared.dated_by, declared.clustered_by
+        known = self._layouts.get(name) or Layout(schema, bool(declared) and self.tables.in_extract(declared), dated_by)
+        return replace(known, schema=schema, clustered_by=known.clustered_by or clustered_by)
+
+    def _as_one_part(self, name: str, rows: DataFrame, unique: str | None = None) -> Layout:
+        layout = replace(_without_patches(self._layout(name, rows)), over_extract=False, rewritten_in={}, buckets={})
+        if layout.clustered_by:
+            return self._with_buckets(name, rows, layout, unique)
+        return replace(layout, parts=(self._write_part(name, rows, layout, unique),), large_parts=0)
+
+    def _with_buckets(self, name: str, rows: DataFrame, layout: Layout, unique: str | None = None) -> Layout:
+        n_buckets = bucket_count(rows.count())
+        buckets = {**layout.buckets, self._write_part(name, rows, layout, unique, n_buckets): n_buckets}
+        return replace(layout, over_extract=False, parts=tuple(buckets), large_parts=len(buckets), buckets=buckets)
 
     def _new_path(self, name: str, kind: str) -> str:
         return f"{self._locate(name)}/{kind}=v{self.version}-{uuid.uuid4().hex[:12]}"
 
-    def _write_part(self, name: str, rows: DataFrame, layout: Layout, unique: str | None = None) -> str:
+    def _write_patch(self, name: str, rows: DataFrame) -> str:
+        path = self._new_path(name, "patch")
+        self._writes.append(lambda: rows.write.parquet(path))
+        return path
+
+    def _write_part(
+        self, name: str, rows: DataFrame, layout: Layout, unique: str | None = None, n_buckets: int | None = None
+    ) -> str:
         path = self._new_path(name, "part")
 
         def write() -> None:
+            # Rebalancing makes a few full files per folder and splits the busiest ones.
             if layout.dated_by:
-                # Rebalancing makes a few full files per day and splits the busiest days.
                 by_day = rows.withColumn(DAY, day_of(layout.dated_by)).hint("rebalance", DAY)
                 by_day.write.partitionBy(DAY).parquet(path)
+            elif n_buckets:
+                by_bucket = rows.withColumn(BUCKET, bucket_of(layout.clustered_by, n_buckets)).hint("rebalance", BUCKET)
+                by_bucket.sortWithinPartitions(BUCKET, layout.clustered_by).write.partitionBy(BUCKET).parquet(path)
             else:
                 rows.write.parquet(path)
             if unique:
@@ -178,6 +233,13 @@ class Batch:
         return path
 
 
+def _without_patches(layout: Layout) -> Layout:
+    """A layout whose patches are worked into its parts, and from now on only serve the change feed."""
+    folded = (*layout.folded_patches, *layout.patches)
+    feed_from = max([layout.feed_from, *map(version_of, folded[:-MAX_FOLDED_PATCHES])])
+    return replace(layout, patches=(), folded_patches=folded[-MAX_FOLDED_PATCHES:], feed_from=feed_from)
+
+
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables of a folder, be it a warehouse or a plain extract."""
     return _read_manifest(prepare(spark), data_dir) or Tables(spark, Folder(spark, data_dir).uri)

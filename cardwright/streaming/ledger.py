@@ -13,8 +13,10 @@ from cardwright.model.tables import ACCOUNTS, LEDGER, LEDGER_TARGET, STATEMENTS,
 from cardwright.operators.balances import daily_totals, latest_statement
 from cardwright.operators.duplicates import DUPLICATE_WINDOW, comparable, new_twin_pairs
 from cardwright.operators.travel import unannounced_spending
-from cardwright.plans.basics import prefilter_by, union_all
-from cardwright.sources.tables import Tables, days_around
+from cardwright.plans.basics import union_all
+from cardwright.plans.prefilters import prefilter_by
+from cardwright.sources.partitions import days_around
+from cardwright.sources.tables import Tables
 from cardwright.sources.warehouse import Batch, Warehouse
 from cardwright.streaming.runner import Carried, start_stream
 

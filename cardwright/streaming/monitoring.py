@@ -15,8 +15,9 @@ from cardwright.functions.money import positive_total
 from cardwright.functions.times import MICROSECOND, day_at, epoch_micros, from_epoch_micros
 from cardwright.operators.feeds import AUTH_CALL, channel, payment_requests
 from cardwright.operators.sessions import SESSION_KEY, extend_sessions, measure_sessions
-from cardwright.plans.basics import join_skewed, materialize, prefilter_by, union_all
-from cardwright.sources.tables import days_around
+from cardwright.plans.basics import join_skewed, materialize, union_all
+from cardwright.plans.prefilters import prefilter_by
+from cardwright.sources.partitions import days_around
 from cardwright.sources.warehouse import Batch, Warehouse
 from cardwright.streaming.runner import start_stream
 

@@ -12,11 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwright.functions.rules import holds
 from cardwright.jobs.closing import live_balances
-from cardwright.jobs.payments import answer_attempts, decide_and_post, unanswered
+from cardwright.jobs.payments import Pending, answer_attempts, decide_and_post, unanswered
 from cardwright.model.tables import ACCOUNTS, LEDGER, STATEMENTS
 from cardwright.operators.authorization import credit_terms, terms_after
 from cardwright.operators.feeds import REQUEST_ORDER
-from cardwright.plans.basics import materialize
 from cardwright.sources.warehouse import Batch, Warehouse
 from cardwright.streaming.runner import Carried, start_stream
 
@@ -36,14 +35,14 @@ def stream_authorize(warehouse: Warehouse, requests: DataFrame, every: str | Non
 
     def decide(batch: Batch, arrived: DataFrame) -> None:
         tables, position = batch.tables, F.struct(*REQUEST_ORDER)
-        pending = materialize(unanswered(tables, arrived, LATE_REQUESTS))
-        positions = pending.select(position.alias("position"))
+        pending = Pending.of(unanswered(tables, arrived, LATE_REQUESTS))
+        positions = pending.rows.select(position.alias("position"))
         is_late = F.lit(False)
         if tables.has(LAST_DECIDED):
             is_late = holds(position < tables.read(LAST_DECIDED).scalar())
             positions = positions.union(tables.read(LAST_DECIDED))
         _carry_balances(batch, decide_and_post(batch, pending.where(~is_late), tables.read(RUNNING_BALANCES.name)))
-        batch.append(LATE_REQUESTS, pending.where(is_late))
+        batch.append(LATE_REQUESTS, pending.rows.where(is_late))
         batch.replace(LAST_DECIDED, positions.agg(F.max("position").alias("position")))
 
     return start_stream("stream_authorize", warehouse, requests, decide, every, RUNNING_BALANCES)

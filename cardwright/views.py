@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from cardwright.jobs.closing import live_balances
 from cardwright.jobs.loading import WAREHOUSE_TABLES, code_list
 from cardwright.model.codes import CODE_LISTS
-from cardwright.model.tables import CARD_BINS
+from cardwright.model.tables import REGISTERS
 from cardwright.sources.tables import Tables
 
 
 def register_views(tables: Tables) -> None:
     """Make every stored table, published table and code list a temporary view under its own name.
 
-    There are also the views ``card_issuers`` and ``account_balances``, and the SQL function
+    There are also the registers, where they exist, the view ``account_balances``, and the SQL function
     ``realtime_balance(account_id)``, which gives 0 for an unknown account. Spark plans a call of it per
     row as one join.
     """
@@ -22,9 +20,7 @@ def register_views(tables: Tables) -> None:
     views = {name: code_list(spark, name) for name in CODE_LISTS}
     views |= {name: tables.read(name) for name in {*(table.name for table in WAREHOUSE_TABLES), *tables.layouts}}
     views["account_balances"] = live_balances(tables)
-    views["card_issuers"] = (
-        tables.read(CARD_BINS).groupBy("issuer_id", "issuer_name", "issuer_country").agg(F.count("*").alias("bins"))
-    )
+    views |= {table.name: tables.read(table) for table in REGISTERS if tables.in_extract(table)}
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     spark.sql(
