@@ -8,7 +8,7 @@ import random
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
-from cardwright.model.tables import INTAKE_TARGETS
+from cardwright.model.tables import INTAKE_TARGETS, REGISTRY_TARGETS
 from tests import builders as make
 
 PERSONS, ACCOUNTS, CARDS, POSTINGS, TOKENS = 40, 24, 30, 700, 120
@@ -56,6 +56,9 @@ RECORD_VALUES = {
     "status": (["ACT", "ACT", "CAN"], ["ZZZ", ""]),
     "account_type": (["CRD"], ["DEB"]),
     "document_type": (["DUI", "PAS"], ["XYZ"]),
+    "address_type": (["RES", "WRK"], ["res", "HOME"]),
+    "card_type": (["CRD", "DEB"], ["SAV"]),
+    "bin": ([make.CREDIT_BIN, "", "a|b", *(f"99001{digit}" for digit in range(8))], ["9900101"]),
     "gender": (["F", "O"], ["f", "FF", ""]),
     "email": (["a@mail.example", "A@mail.example", "new@mail.example", "next@mail.example"], ["x" * 101]),
     "account_number": (["A1", "N1", "N2", "N3", "N4"], ["9" * 21]),
@@ -112,7 +115,7 @@ class Dice(random.Random):
 
 
 def awkward_tables(seed):
-    """The rows of all twelve tables, by table name."""
+    """The rows of all tables, by table name."""
     dice = Dice(seed)
 
     def table(build, count):
@@ -131,6 +134,10 @@ def awkward_tables(seed):
         "terminal_requests": dice.redelivered(table(_request, 450)),
         "office_events": dice.redelivered(table(_event, 1100)),
         "intake_lines": dice.redelivered(table(_line, 500)),
+        "card_issuers": [make.issuer(2), make.issuer(3, status="INA")],
+        "card_requests": [row for row in table(_card_request, 400) if row["card_request_id"] % 9],
+        "duplicate_reviews": dice.redelivered(table(_review, 900)),
+        "registry_records": dice.redelivered(table(_registry_record, 300)),
     }
 
 
@@ -333,15 +340,46 @@ def _event(dice, number):
     )
 
 
-def _line(dice, number):
-    target = dice.pick("card_transaction", "card_transaction", *INTAKE_TARGETS)
+def _record(dice, table):
     record = {"undeclared": 1, "card_id": "x"}
-    for field in (f for f in INTAKE_TARGETS[target].fields[1:] if not f.parent):
+    for field in (f for f in table.given_fields if not f.parent):
         sound, unsound = RECORD_VALUES.get(field.name) or RECORD_VALUES[field.dtype.typeName()]
         if dice.random() > (0.02 if field.required and field.default is None else 0.4):
             record[field.name] = dice.mostly(dice.choice(sound), *unsound, *unsound, None, 7, chance=0.07)
+    return record
+
+
+def _line(dice, number):
+    target = dice.pick("card_transaction", "card_transaction", *INTAKE_TARGETS)
+    record = _record(dice, INTAKE_TARGETS[target])
     parents = dice.holes(
         person_id=dice.pointer(PERSONS), account_id=dice.pointer(ACCOUNTS), card_id=dice.pointer(CARDS)
     )
     text = dice.mostly(record, *BROKEN_JSON, "[]", None, chance=0.04)
     return make.line(number, dice.mostly(target, "cards", chance=0.02), text, file_name=f"file-{number % 4}", **parents)
+
+
+def _card_request(dice, number):
+    reviewed_at = dice.mostly(dice.moment(), make.LONG_AGO)
+    return make.card_request(
+        number,
+        account_id=dice.pointer(ACCOUNTS),
+        card_type=dice.mostly("CRD", "DEB", "crd"),
+        status=dice.status(),
+        requested_at=dice.moment(),
+        rejection_reason=dice.mostly(None, "", "no income"),
+        **dice.holes(0.15, reviewed_by=dice.pick("teller", "clerk"), reviewed_at=reviewed_at),
+    )
+
+
+def _review(dice, number):
+    decision = dice.mostly(dice.pick("CONFIRM", "DISMISS", "REOPEN"), "confirm", "DISMISS ", None)
+    made = {"actor": dice.mostly(dice.pick("clerk", "auditor"), None), "reviewed_at": dice.moment(DAYS[-1:])}
+    return make.review(number, dice.mostly(dice.randint(1, POSTINGS), 1, None), decision, **made)
+
+
+def _registry_record(dice, number):
+    target = dice.pick(*REGISTRY_TARGETS)
+    text = dice.mostly(_record(dice, REGISTRY_TARGETS[target]), *BROKEN_JSON, "[]", None, chance=0.04)
+    parents = dice.holes(person_id=dice.pointer(PERSONS), issuer_id=dice.pick(1, 2, 2, 3))
+    return make.registry_record(number, dice.mostly(target, "person", chance=0.02), text, **parents)

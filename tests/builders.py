@@ -2,18 +2,21 @@
 
 import io
 import json
+import uuid
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
-from cardwright.model.tables import FEEDS, STORED_TABLES
+from cardwright.model.tables import FEEDS, SIDE_TABLES, STORED_TABLES
 
 NOON = datetime(2024, 6, 15, 12)
 LONG_AGO = datetime(2023, 1, 10)
@@ -61,6 +64,21 @@ def card_bin(number, card_type, **values):
 BINS = [card_bin(CREDIT_BIN, "CRD"), card_bin(DEBIT_BIN, "DEB")]
 
 
+def issuer(issuer_id, **values):
+    return {"issuer_id": issuer_id, "issuer_name": "Testcard", "issuer_country": "SLV", **_STAMP, **values}
+
+
+def card_request(card_request_id, **values):
+    terms = {"account_id": 1, "card_type": "CRD", "is_additional": False, "status": "ACT"}
+    handled = {"requested_by": "teller", "requested_at": LONG_AGO, "reviewed_by": "clerk", "reviewed_at": LONG_AGO}
+    return {"card_request_id": card_request_id, **terms, **handled, **values}
+
+
+def review(review_id, transaction_id, decision, **values):
+    made = {"review_id": review_id, "reviewed_at": at(review_id), "actor": "clerk"}
+    return {**made, "transaction_id": transaction_id, "decision": decision, **values}
+
+
 def block(block_id, card_id=1, **values):
     placed = {"block_reason": "lost", "blocked_by": "clerk", "blocked_at": LONG_AGO}
     return {"block_id": block_id, "card_id": card_id, **placed, "active": True, **values}
@@ -113,6 +131,10 @@ def line(line_id, target_table, record, **values):
     return {**delivery, "person_id": 1, "account_id": 1, "card_id": 1, "record_json": text, **values}
 
 
+def registry_record(record_id, target_table, record, **values):
+    return {"record_id": record_id, "issuer_id": 1, **line(record_id, target_table, record, **values)}
+
+
 def clearing_line(line_id, **fields):
     return line(line_id, "card_transaction", {"transaction_type": "PUR", "origin": "POS", "amount": "10", **fields})
 
@@ -122,21 +144,73 @@ def one_card(credit_limit=1000):
     return {"persons": [person(1)], "accounts": [account(1, credit_limit)], "cards": [card(1)], "card_bins": BINS}
 
 
-def write_rows(path, table, rows):
-    """Write rows as one Parquet file of a declared table. Amounts may be given as numbers or text."""
+def _arrow_table(table, rows):
     decimals = {f.name for f in table.fields if isinstance(f.dtype, DecimalType)}
     exact = [{k: Decimal(str(v)) if k in decimals and v is not None else v for k, v in row.items()} for row in rows]
+    return pa.Table.from_pylist(exact, to_arrow_schema(table.schema))
+
+
+def frame_of(spark, table, rows):
+    return spark.createDataFrame(_arrow_table(table, rows), table.schema)
+
+
+def write_rows(path, table, rows):
+    """Write rows as one Parquet file of a declared table. Amounts may be given as numbers or text."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(exact, to_arrow_schema(table.schema)), path, row_group_size=250)
+    pq.write_table(_arrow_table(table, rows), path, row_group_size=250)
 
 
 def write_extract(folder, **tables):
-    for table in (*STORED_TABLES, *FEEDS):
-        write_rows(Path(folder) / f"{table.name}.parquet", table, tables.pop(table.name, []))
+    """Write all tables. One that isn't given is empty, and one that is given as None is left out."""
+    for table in (*STORED_TABLES, *FEEDS, *SIDE_TABLES):
+        if (rows := tables.pop(table.name, [])) is not None:
+            write_rows(Path(folder) / f"{table.name}.parquet", table, rows)
     assert not tables, f"undeclared tables: {list(tables)}"
     return str(folder)
 
 
+def change_rows(warehouse, table, updated=(), deleted=()):
+    kept, gone = (frame_of(warehouse.spark, table, rows) for rows in (updated, deleted))
+    with warehouse.batch("change") as batch:
+        batch.merge(table, kept.withColumn("gone", F.lit(False)).union(gone.select("*", F.lit(True))), deleted="gone")
+
+
+def data_files(warehouse, table):
+    return set(Path(urlparse(warehouse.root).path, table.name).rglob("*.parquet"))
+
+
+@contextmanager
+def unreadable(paths):
+    """Deliberately corrupt files for a while, so that whatever opens one of them fails."""
+    sound = {path: path.read_bytes() for path in paths}
+    assert sound, "there is no file to skip"
+    try:
+        for path, content in sound.items():
+            path.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for path, content in sound.items():
+            path.write_bytes(content)
+
+
+def only_days_readable(warehouse, table, *days_from_noon):
+    spared = ("patch=", *(f"dated_on={at(days=days).date()}" for days in days_from_noon))
+    return unreadable(path for path in data_files(warehouse, table) if not path.parent.name.startswith(spared))
+
+
+@contextmanager
+def jobs_started(spark):
+    """A list that, once the block has ended, holds the ids of the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
 def stored_rows(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 

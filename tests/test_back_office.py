@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
-from cardwright.jobs import back_office, closing, payments
+from cardwright.jobs import back_office, cards, closing, duplicates, payments
 from cardwright.model.entities import ACCOUNT, CARD, TRANSACTION
 from cardwright.model.tables import ACCOUNTS, CARD_BLOCKS, CARDS, LEDGER, OFFICE_EVENTS
 from cardwright.queries import disputes, history
@@ -94,11 +94,11 @@ def test_a_block_is_lifted_once_and_only_after_it_was_opened(warehouse_with):
 
     events = [on_block(1, "LIFT"), on_block(2, "OPEN", card_id=9), *map(on_block, (3, 4, 5, 6), ("OPEN", "LIFT") * 2)]
     warehouse = warehouse_with(**one_card(), office_events=events)
-    back_office.apply_blocks(warehouse, warehouse.read(OFFICE_EVENTS))
+    cards.apply_blocks(warehouse, warehouse.read(OFFICE_EVENTS))
 
     blocks = by_key(warehouse.read(CARD_BLOCKS), "block_id", "block_reason", "unblock_reason", "active")
     assert blocks == {5: ("why 3", "why 4", False)}
-    refusals = by_key(warehouse.read(back_office.BLOCK_EVENTS).dropna(), "event_id", "refusal")
+    refusals = by_key(warehouse.read(cards.BLOCK_EVENTS).dropna(), "event_id", "refusal")
     assert refusals == {1: "UNKNOWN_BLOCK", 2: "UNKNOWN_CARD", 5: "BLOCK_EXISTS", 6: "NOT_ACTIVE"}
 
 
@@ -114,8 +114,8 @@ def test_a_request_waits_for_its_review_and_no_full_number_is_written(warehouse_
     )
     outcomes = []
     for last_event in (1, 2, 3):
-        back_office.issue_cards(warehouse, warehouse.read(OFFICE_EVENTS).where(f"event_id <= {last_event}"))
-        outcomes.append(by_key(warehouse.read(back_office.CARD_REQUESTS), "card_request_id", "outcome")[50])
+        cards.issue_cards(warehouse, warehouse.read(OFFICE_EVENTS).where(f"event_id <= {last_event}"))
+        outcomes.append(by_key(warehouse.read(cards.REQUEST_OUTCOMES), "card_request_id", "outcome")[50])
 
     assert outcomes == ["PENDING", "ISSUED", "ISSUED"]
     new_cards = warehouse.tables().appended(CARDS)
@@ -131,13 +131,13 @@ def test_reversing_a_double_charge_restores_the_balance_and_resolves_its_log_ent
         card_transactions=[posting(1, 30, authorization_code="C"), posting(2, 30, authorization_code="C")],
         office_events=[event(number, "TRANSACTION_REVERSE", transaction_id=2, reason="twice") for number in (1, 2)],
     )
-    payments.log_duplicates(warehouse, at(0))
+    duplicates.log_duplicates(warehouse, at(0))
     for event_id in (1, 2):
         payments.post_reversals(warehouse, warehouse.read(OFFICE_EVENTS).where(f"event_id = {event_id}"))
-    payments.resolve_duplicates(warehouse)
+    duplicates.resolve_duplicates(warehouse)
 
     assert by_key(closing.live_balances(warehouse.tables()), "account_id", "current_balance") == {1: 30}
     assert by_key(warehouse.read(LEDGER), "transaction_id", "original_transaction_id") == {1: None, 2: None, 3: 2}
     assert by_key(warehouse.read(payments.REFUSED_REVERSALS), "event_id", "outcome") == {2: "ALREADY_REVERSED"}
-    assert by_key(warehouse.read(payments.DUPLICATE_LOG), "transaction_id", "resolved_at") == {2: at(1)}
+    assert by_key(warehouse.read(duplicates.DUPLICATE_LOG), "transaction_id", "resolved_at") == {2: at(1)}
     assert disputes.reversal_integrity_audit(spark, warehouse.root).isEmpty()

@@ -9,9 +9,18 @@ import pytest
 from cardwright.errors import ConstraintViolation
 from cardwright.jobs import closing
 from cardwright.jobs.loading import insert_rows
-from cardwright.model.tables import ACCOUNTS, CARD_BINS, CARDS, LEDGER, PERSON_PHONES, PERSONS
+from cardwright.model.tables import (
+    ACCOUNTS,
+    CARD_BINS,
+    CARD_ISSUERS,
+    CARD_REQUESTS,
+    CARDS,
+    LEDGER,
+    PERSON_PHONES,
+    PERSONS,
+)
 from cardwright.sources.warehouse import Warehouse
-from tests.builders import CREDIT_BIN, NOON, by_key, card_bin
+from tests.builders import CREDIT_BIN, NOON, by_key, card, card_bin
 
 OPENED = {"person_id": 1, "account_number": "A1", "account_type": "CRD", "credit_limit": 200, "created_by": "clerk"}
 SPENT = {"card_id": 1, "account_id": 1, "transaction_type": "PUR", "origin": "POS", "amount": "2.01"}
@@ -31,7 +40,9 @@ def bank(spark, tmp_path_factory):
         (PERSONS, named),
         (PERSON_PHONES, {"person_id": 1, "phone_number": "5551"}),
         (ACCOUNTS, OPENED),
+        (CARD_ISSUERS, {"issuer_name": "Testcard"}),
         (CARD_BINS, card_bin(CREDIT_BIN, "CRD")),
+        (CARD_REQUESTS, {"account_id": 1, "card_type": "CRD", "requested_by": "teller"}),
         (CARDS, {"account_id": 1, "card_request_id": 1, "bin": CREDIT_BIN, **embossed, **valid}),
         (LEDGER, SPENT),
         (LEDGER, SPENT),
@@ -57,6 +68,8 @@ def test_inserted_rows_get_ids_and_defaults_and_count_once(bank):
         (LEDGER, {**SPENT, "origin": "FAX"}, "FOREIGN_KEY origin"),
         (ACCOUNTS, OPENED, "UNIQUE account_number"),
         (CARD_BINS, card_bin(CREDIT_BIN, "DEB"), "UNIQUE bin"),
+        (CARD_BINS, card_bin("990003", "DEB", issuer_id=2), "FOREIGN_KEY issuer_id"),
+        (CARDS, card(2), "FOREIGN_KEY card_request_id"),
     ],
 )
 def test_a_broken_constraint_inserts_nothing(bank, table, row, rule):

@@ -2,13 +2,12 @@
 
 import random
 import re
-from datetime import date, datetime
+from datetime import date
 from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardwright.jobs import closing, loading
 from cardwright.model.tables import LEDGER
 from cardwright.operators import integrity
 from cardwright.operators.duplicates import comparable, new_twin_pairs
@@ -20,7 +19,7 @@ from cardwright.plans.similarity import similar_texts
 from cardwright.queries.catalog import QUERIES
 from cardwright.sources.extract import typed_scan
 from tests.brute_force import edit_distance, lowest_connected
-from tests.builders import account, at, block, by_key, one_card, physical_plan, posting, request, rows_of, statement
+from tests.builders import at, block, by_key, one_card, physical_plan, posting, request, rows_of, statement
 
 
 @pytest.fixture(scope="module")
@@ -103,17 +102,6 @@ def test_the_similarity_join_misses_no_pair(spark):
     assert sorted((*sorted([row["text"], row["other"]]), row["distance"]) for row in found) == expected
 
 
-def test_ids_are_only_broadcast_up_to_the_limit(spark, monkeypatch):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(basics, "MAX_BROADCAST_IDS", 10)
-    few, many = (session.range(100).transform(basics.prefilter_by(session.range(0, end, 2))) for end in (20, 22))
-    assert "Broadcast" in physical_plan(few) and few.count() == 10
-    assert "Broadcast" not in physical_plan(many) and many.count() == 21
-    repeated = session.range(500).select((F.col("id") % 10 * 2).alias("id"))
-    assert session.range(100).transform(basics.prefilter_by(repeated)).count() == 10
-
-
 def test_a_burst_of_twins_is_paired_in_several_tasks_with_every_pair_kept(spark, extract):
     burst = [posting(number, authorization_code="SAME", created_at=at(10)) for number in range(5000)]
     pairs = new_twin_pairs(comparable(typed_scan(spark, extract(card_transactions=burst), LEDGER)), None)
@@ -188,27 +176,3 @@ def test_balances_read_only_five_ledger_columns_and_filter_in_the_scan(spark, sa
     for scan in scans:
         assert "Output [5]" in scan
         assert "EqualTo(status,ACT)" in scan and "GreaterThanOrEqual(created_at" in scan
-
-
-def test_balances_read_old_days_only_for_accounts_that_lag_behind(warehouse_with):
-    def balances_and_day_filters():
-        found = closing.live_balances(warehouse.tables())
-        filters = re.findall("PartitionFilters: (.*)", physical_plan(found))
-        return by_key(found, "account_id", "current_balance"), [re.findall(r"[<>]= [\d-]+", each) for each in filters]
-
-    # Account 1 has no statement, account 2 an old one, and the others were closed on 10 June.
-    statements = [statement(number, date(2024, 6, 10), 500, account_id=number) for number in range(3, 41)]
-    warehouse = warehouse_with(
-        accounts=[account(number) for number in range(1, 41)],
-        account_statements=[statement(2, date(2024, 2, 10), 500, account_id=2), *statements],
-        card_transactions=[
-            posting(1000 * number + age, amount, account_id=number, created_at=at(days=-age))
-            for number in range(1, 41)
-            for age, amount in [(0, 1), (60, 10), (900, 100)]
-        ],
-    )
-    loading.compact(warehouse, LEDGER)
-    exact = {1: 111, 2: 511} | dict.fromkeys(range(3, 41), 501)
-    assert balances_and_day_filters() == (exact, [[">= 2024-06-10"], [">= 1900-01-01", "<= 2024-06-09"]])
-    closing.close_statements(warehouse, datetime(2024, 6, 11))
-    assert balances_and_day_filters() == (exact, [[">= 2024-06-10"]])

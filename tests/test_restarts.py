@@ -4,8 +4,8 @@ from datetime import datetime
 
 import pytest
 
-from cardwright.jobs import back_office, closing, payments
-from cardwright.model.tables import INTAKE_LINES, OFFICE_EVENTS, TERMINAL_REQUESTS
+from cardwright.jobs import back_office, cards, closing, duplicates, loading, payments
+from cardwright.model.tables import INTAKE_LINES, OFFICE_EVENTS, REGISTRY_RECORDS, TERMINAL_REQUESTS
 from cardwright.plans.basics import run_together
 from cardwright.queries import statements
 from cardwright.sources.files import Folder
@@ -43,12 +43,14 @@ def cut_power(monkeypatch, after_publications):
         (payments.issue_tokens, [TERMINAL_REQUESTS]),
         (payments.mark_tokens, [TERMINAL_REQUESTS]),
         (payments.post_reversals, [OFFICE_EVENTS]),
-        (payments.log_duplicates, []),
+        (duplicates.log_duplicates, []),
         (back_office.apply_office_changes, [OFFICE_EVENTS]),
         (back_office.deactivate, [OFFICE_EVENTS]),
         (back_office.merge_accounts, [OFFICE_EVENTS, INTAKE_LINES]),
-        (back_office.apply_blocks, [OFFICE_EVENTS]),
-        (back_office.issue_cards, [OFFICE_EVENTS]),
+        (cards.apply_blocks, [OFFICE_EVENTS]),
+        (cards.issue_cards, [OFFICE_EVENTS]),
+        (cards.renew_expiring_cards, []),
+        (loading.load_registry_records, [REGISTRY_RECORDS]),
     ],
     ids=lambda value: getattr(value, "__name__", "feeds"),
 )

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import duckdb
 import pytest
 
-from cardwright.model.tables import FEEDS, STORED_TABLES
+from cardwright.model.tables import FEEDS, SIDE_TABLES, STORED_TABLES
 from cardwright.queries.catalog import QUERIES, sql_of
 from tests.builders import bag
 
@@ -29,7 +29,7 @@ def results(request, spark, slicing_spark, sample_dir, awkward_dir):
 def test_query_matches_its_sql(results, name, source):
     folder, actual = results[name, source].result()
     with duckdb.connect() as database:
-        for table in (*STORED_TABLES, *FEEDS):
+        for table in (*STORED_TABLES, *FEEDS, *SIDE_TABLES):
             database.read_parquet(f"{folder}/{table.name}.parquet").create_view(table.name)
         expected = database.sql(sql_of(name)).to_arrow_table()
 

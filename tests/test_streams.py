@@ -6,7 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardwright.jobs import back_office, loading
+from cardwright.jobs import back_office, loading, upkeep
 from cardwright.jobs.payments import DECISIONS, RESPONSES
 from cardwright.model.entities import ACCOUNT, CARD
 from cardwright.model.tables import INTAKE_LINES, LEDGER, OFFICE_EVENTS, TERMINAL_REQUESTS, TOKENS
@@ -163,7 +163,7 @@ def test_twins_are_paired_across_batches_and_midnight_whichever_comes_first(ware
     warehouse = warehouse_with()
     deliver = feeder(ledger.stream_duplicate_alerts, warehouse, LEDGER)
     deliver([twin(1, 2)])
-    loading.compact(warehouse, ledger.WATCHED_POSTINGS)
+    upkeep.compact(warehouse, ledger.WATCHED_POSTINGS)
     deliver([twin(2, -2), twin(3, -1)])
     deliver([twin(4, -7)])
     alerts = rows_of(warehouse.read(ledger.DUPLICATE_ALERTS))

@@ -10,8 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cardwright.errors import ConcurrentPublish, ConfigurationError, ConstraintViolation, SchemaMismatch
-from cardwright.jobs import loading
-from cardwright.model.tables import ACCOUNTS, LEDGER, STORED_TABLES
+from cardwright.jobs import loading, upkeep
+from cardwright.model.tables import ACCOUNTS, LEDGER, REGISTERS, STORED_TABLES
 from cardwright.session import shared_folder
 from cardwright.sources import warehouse as warehouse_module
 from cardwright.sources.warehouse import Warehouse, open_tables, trial_warehouse
@@ -94,7 +94,7 @@ def test_compaction_keeps_the_rows_and_never_frees_a_deleted_id(warehouse_with):
     warehouse = warehouse_with(accounts=[account(1), account(8)])
     with warehouse.batch("delete") as batch:
         batch.merge(ACCOUNTS, batch.tables.read(ACCOUNTS).withColumn("gone", F.col("account_id") == 8), deleted="gone")
-    loading.compact(warehouse, ACCOUNTS)
+    upkeep.compact(warehouse, ACCOUNTS)
 
     tables = warehouse.tables()
     assert ids(tables.read(ACCOUNTS)) == [1]
@@ -104,7 +104,7 @@ def test_compaction_keeps_the_rows_and_never_frees_a_deleted_id(warehouse_with):
 
 def test_reading_some_days_of_the_ledger_prunes_partitions(warehouse_with):
     warehouse = warehouse_with(card_transactions=[posting(day, created_at=at(days=day)) for day in range(4)])
-    loading.compact(warehouse, LEDGER)
+    upkeep.compact(warehouse, LEDGER)
     rows = warehouse.tables().read(LEDGER, (date(2024, 6, 16), date(2024, 6, 17)))
     assert ids(rows) == [1, 2]
     assert "PartitionFilters: [isnotnull(dated_on" in physical_plan(rows)
@@ -124,7 +124,7 @@ def test_the_initial_load_copies_every_row_unchanged_and_only_once(spark, awkwar
     warehouse = Warehouse(spark, str(tmp_path))
     loading.initial_load(warehouse, awkward_dir)
     loading.initial_load(warehouse, awkward_dir)
-    for table in STORED_TABLES:
+    for table in (*STORED_TABLES, *REGISTERS):
         assert bag(rows_of(warehouse.read(table))) == bag(stored_rows(awkward_dir, table.name))
 
 
