@@ -23,7 +23,6 @@ from cardwright.llm.batches import (
     reduce_rows,
     remaining,
     rows_of,
-    shingle_spans,
     split_runs,
     text_of,
     utf8_of,
@@ -35,10 +34,6 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 SYMBOLS = b"#*$%&|<>"
-# Documents that agree in their lowest-hashed stretch of so many tokens are one family, as copies mostly do.
-FAMILY_WINDOW = 12
-# Documents are weighted in whole parts of this, so that sums are exact in any order.
-FULL_WEIGHT = 1 << 12
 
 # White space is dropped, and runs of letters or digits are told from runs of punctuation.
 _TOKEN_BYTES = bytes(
@@ -56,20 +51,15 @@ class QualityModel(NamedTuple):
 
 
 def fit_quality(
-    trusted: DataFrame,
-    corpus: DataFrame,
-    text: str = "text",
-    bits: int = 16,
-    pseudo_count: float = 5.0,
-    max_family_share: float = 0.0005,
+    trusted: DataFrame, corpus: DataFrame, text: str = "text", bits: int = 16, pseudo_count: float = 5.0
 ) -> QualityModel:
     """Count the n-grams of all ``trusted`` documents and of the whole ``corpus``. The model's size is fixed.
 
     Raw counts are scaled to the trusted total and both get ``pseudo_count``, so a bucket with little evidence is
-    neutral. If either side has no words, all buckets are. A family of copies weighs no more than
-    ``max_family_share`` of its side, or else a good text would look bad only for being copied very often.
+    neutral. If either side has no words, all buckets are. A null text is empty, and a repeated row counts each time,
+    so a text that floods the corpus but not the trusted documents scores low.
     """
-    target, raw = (_count_ngrams(docs, text, bits, max_family_share) for docs in (trusted, corpus))
+    target, raw = (_count_ngrams(docs, text, bits) for docs in (trusted, corpus))
     expected = raw * (target.sum() / raw.sum()) if raw.any() else target
     return QualityModel(np.log((target + pseudo_count) / (expected + pseudo_count)), bits)
 
@@ -98,30 +88,13 @@ def judge_quality(docs: DataFrame, model: QualityModel, text: str = "text", thre
     return with_computed(docs, text_of(text), schema, measure).withColumns(verdicts)
 
 
-def _count_ngrams(docs: DataFrame, text: str, bits: int, max_family_share: float) -> np.ndarray:
-    texts = docs.select(text_of(text).alias("text"))
-    weights = _family_weights(texts, max_family_share)
-
+def _count_ngrams(docs: DataFrame, text: str, bits: int) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-        tokens = _hashed_tokens(batch["text"])
-        weight = [weights.get(family, FULL_WEIGHT) for family in _families(*tokens).tolist()]
-        yield "all", sum(np.bincount(buckets, np.repeat(weight, n), 1 << bits) for buckets, n in _ngrams(*tokens, bits))
-
-    return count_buckets(texts, count, bits, max_classes=1).get("all", np.zeros(1 << bits)) / FULL_WEIGHT
-
-
-def _family_weights(texts: DataFrame, max_share: float) -> dict[int, int]:
-    """The reduced weight of each member of an oversized family. There are fewer than ``1 / max_share`` of those."""
-    allowed = max(1.0, max_share * texts.count())
-    families = with_computed(texts, F.col("text"), "family long", lambda batch: [_families(*_hashed_tokens(batch))])
-    oversized = families.groupBy("family").count().where(F.col("count") > allowed).collect()
-    return {family: max(1, round(FULL_WEIGHT * allowed / size)) for family, size in oversized}
-
+        for buckets, _ in _ngrams(*_hashed_tokens(batch["text"]), bits):
+            yield "all", np.bincount(buckets, minlength=1 << bits)
 
-def _families(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    firsts, widths, counts = shingle_spans(lengths, FAMILY_WINDOW)
-    running = np.append(np.uint64(0), np.cumsum(hashes))
-    return reduce_rows(mix(running[firsts + widths] - running[firsts]), counts, np.minimum).view(np.int64)
+    totals = count_buckets(docs.select(text_of(text).alias("text")), count, bits, max_classes=1)
+    return totals.get("all", np.zeros(1 << bits))
 
 
 def _hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

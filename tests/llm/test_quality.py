@@ -6,9 +6,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from cardwright.llm import quality, queries
 from cardwright.llm.corpus import read_table, trusted_documents
+from cardwright.llm.ngram_counts import mix
 from tests.builders import by_key, stored_rows
 from tests.llm.samples import ODD_TEXTS, documents, in_order, labels, prose, write_corpus
 
@@ -59,13 +61,36 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     assert in_order(quality.judge_quality(corpus, model), "log_ratio") == pytest.approx(expected)
 
 
-def test_a_good_text_stays_good_when_its_copies_are_a_third_of_the_corpus(spark):
-    good, copied = [prose(seed, 120) for seed in range(400)], prose("copied", 120)
+def test_the_ratios_of_a_whole_table_equal_counting_in_plain_python(spark, sample_dir):
+    def buckets(text):
+        tokens = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff \t-\r]+", text.encode())
+        hashes = list(map(xxhash.xxh64_intdigest, tokens))
+        pairs = np.array([(3 * first + second) % 2**64 for first, second in zip(hashes, hashes[1:])], np.uint64)
+        return [value >> 48 for value in hashes + mix(pairs).tolist()]
+
+    ngrams = {row["doc_id"]: buckets(row["text"]) for row in stored_rows(sample_dir, "documents")}
+    good = [row["doc_id"] for row in stored_rows(sample_dir, "labels") if row["quality"] == 1]
+    trusted, raw = (Counter(bucket for number in side for bucket in ngrams[number]) for side in (good, ngrams))
+    scale = trusted.total() / raw.total()
+    ratios = {bucket: np.log((trusted[bucket] + 5) / (n * scale + 5)) for bucket, n in raw.items()}
+    expected = {number: sum(map(ratios.get, own)) / max(len(own), 1) for number, own in ngrams.items()}
+    assert by_key(queries.document_quality(spark, sample_dir), "doc_id", "log_ratio") == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("is_spam", [True, False])
+def test_copies_that_are_a_third_of_the_corpus_stay_only_if_they_are_as_trusted_as_the_rest(spark, is_spam):
+    good, copied = [prose(seed, 120) for seed in range(400)], prose("copied", 120, "south" if is_spam else "north")
     junk = [prose(-seed, 120).replace(" ", "$$$ ") for seed in range(1, 41)]
-    copies = [f"{copied} {prose(seed, seed % 2)}" for seed in range(220)]
-    corpus = spark.createDataFrame(documents([*good, *copies, *junk]))
-    model = quality.fit_quality(corpus.where("doc_id < 200"), corpus)
+    corpus = spark.createDataFrame(documents([*good, *[copied] * 220, *junk]))
+    trusted = corpus.where(f"doc_id % 2 = 0 AND doc_id < {400 if is_spam else 620}")
+    model = quality.fit_quality(trusted, corpus)
 
-    assert in_order(quality.judge_quality(corpus, model), "kept") == [True] * 620 + [False] * 40
-    regrouped = quality.fit_quality(corpus.where("doc_id < 200").repartition(3), corpus.repartition(5))
+    assert in_order(quality.judge_quality(corpus, model), "kept") == [True] * 400 + [not is_spam] * 220 + [False] * 40
+    regrouped = quality.fit_quality(trusted.repartition(3), corpus.repartition(5))
     assert np.array_equal(regrouped.log_ratios, model.log_ratios)
+
+
+def test_a_score_at_the_very_threshold_is_kept(spark):
+    docs = spark.createDataFrame(documents([prose(1, 64)]))
+    models = (quality.QualityModel(np.full(16, ratio), bits=4) for ratio in (-0.5, -0.5 - 2**-30))
+    assert [quality.judge_quality(docs, model).first().kept for model in models] == [True, False]
