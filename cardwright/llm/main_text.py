@@ -2,93 +2,96 @@
 
 Words score above zero and tags below, and one linear scan finds the contiguous stretch with the highest total
 (Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence Segmentation", 2009). The
-weights come from labelled pages: with ``p`` the share of like tokens that lay in the main text, a word scores
-``-log(1 - p)`` and a tag ``log(p)``. Spark counts the tokens of the labelled pages; extraction shuffles nothing.
+weights come from labelled pages: a logistic regression on a token's features gives the probability ``p`` that it is
+main text, and then a word scores ``-log(1 - p)`` and a tag ``log(p)``. Spark counts the tokens of the labelled pages;
+extraction shuffles nothing.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import groupby
 from operator import attrgetter
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.llm import page_tokens
-from cardwright.llm.batches import text_of, with_computed
-from cardwright.llm.page_tokens import APART, INSIDE, OUTSIDE, UNMARKED, Token, read_tokens
-
-# The share of each kind of token that is taken to be main text until labelled pages tell otherwise.
-WORD_PRIORS = {page_tokens.PROSE_WORDS: 0.9, page_tokens.BOX_WORDS: 0.5, page_tokens.LINK_WORDS: 0.1}
-TAG_PRIORS = {
-    page_tokens.INLINE_TAG: 0.9,
-    page_tokens.PROSE_TAG: 0.8,
-    page_tokens.BOX_TAG: 0.3,
-    page_tokens.FURNITURE: 0.1,
-}
-ZONE_PRIORS = {INSIDE: 0.99, OUTSIDE: 0.001, APART: 0.02}
-# A broader estimate counts as so many observations of a narrower one.
-PRIOR_TOKENS = 20
-# Labels from a few sites never make the weights for unmarked pages surer than this.
-UNMARKED_DOUBT = 0.02
+from cardwright.llm.batches import reduce_rows, text_of, with_computed
+from cardwright.llm.page_elements import parse_page
+from cardwright.llm.page_tokens import FURNITURE, INSIDE, NAME_PRIORS, STRUCTURE_PRIORS, UNMARKED, Token, read_tokens
+from cardwright.plans.basics import materialize
+
+# Names are hashed into a table of this size, so that the model's size is fixed and none is left out.
+TABLE_SIZE = 1 << 18
+MAX_PAGES = 2000
+# A token whose names and their shape lower its log-odds by more than this is furniture.
+FURNITURE_EVIDENCE = -4.0
 # A best stretch below this score, such as a lone link, is no article.
 MIN_SCORE = 0.5
 
-# Weights by (zone, kind, name) of a token. A null name stands for every name that isn't listed.
-Weights = Mapping[tuple[str, str, str | None], float]
+# How hard a name's weight is held to its prior, and that of a structural feature for each labelled token. The
+# latter never relents, since the few sites of any labelled set must not decide what a box or a link is worth.
+_NAME_PULL, _STRUCTURE_PULL = 0.05, 0.2
+# The share of labels that are taken to be wrong, so that a few such can't talk the weights out of a sure name.
+_LABEL_NOISE = 0.02
+# In training, a run of words counts as at most so many tokens.
+_RUN_WORDS = 10
+_STEPS, _STEP_SIZE = 300, 1.0
+_PRIORS = STRUCTURE_PRIORS | NAME_PRIORS
+_OWN_SLOTS = {feature: slot for slot, feature in enumerate(_PRIORS)}
+
+
+class Weights(NamedTuple):
+    """What labelled pages add to the prior log-odds of each feature, by its slot in the table."""
+
+    learned: np.ndarray = np.zeros(TABLE_SIZE, np.float32)
+
+    def log_odds(self, features: Iterable[str]) -> float:
+        return sum(_PRIORS.get(feature, 0.0) + self.learned.item(_slot(feature)) for feature in features)
 
 
-def label_by_markup(pages: DataFrame, html: str = "html", max_pages: int = 2000) -> DataFrame:
-    """``(html, main_text)`` for at most ``max_pages`` pages that mark their own article, chosen by hash.
+def label_by_markup(pages: DataFrame, html: str = "html", max_pages: int = MAX_PAGES) -> DataFrame:
+    """``(html, main_text)`` for at most ``max_pages`` distinct pages that mark their own article, chosen by hash.
 
-    It provides labelled pages where nobody has labelled any: the text in ``<article>`` or ``<main>`` is the label.
+    It provides labelled pages where nobody has labelled any: the text in ``<article>`` or ``<main>`` is the label,
+    without what the priors take for furniture. A page that is null or marks no text gives no row.
     """
-    marked = pages.select(text_of(html).alias("html")).where(F.col("html").rlike(r"(?i)<(?:article|main)\b"))
-    draw = F.pmod(F.xxhash64("html"), F.lit(max(marked.count(), 1)))
-    sample = marked.where(draw < max_pages).distinct().orderBy(draw, "html").limit(max_pages)
 
-    def label(batch: pa.Array):
-        tokenized = map(read_tokens, batch.to_pylist())
-        return [[_render(token for token in tokens if token.zone == INSIDE) for tokens in tokenized]]
+    def label(page: str) -> str:
+        return _render(token for token in _with_furniture(page, Weights()) if token.zone == INSIDE)
 
-    spread = sample.repartition(math.ceil(max_pages / 250))
-    return with_computed(spread, F.col("html"), "main_text string", label).where(F.col("main_text") != "")
+    marked = pages.select(text_of(html).alias("html")).where(F.col("html").rlike(r"(?i)<(?:article|main)\b"))
+    sample = _sample(marked, max_pages)
+    labelled = with_computed(sample, F.col("html"), "main_text string", lambda batch: [map(label, batch.to_pylist())])
+    return labelled.where(F.col("main_text") != "")
 
 
 def fit_weights(
-    labelled: DataFrame, html: str = "html", main_text: str = "main_text", max_features: int = 100_000
+    labelled: DataFrame, html: str = "html", main_text: str = "main_text", max_pages: int = MAX_PAGES
 ) -> Weights:
-    """Learn weights from pages and their main texts, one block to a line. Pages with a null label teach nothing.
+    """Learn weights from at most ``max_pages`` distinct pages, chosen by hash, and their texts, one block to a line.
 
-    A token is described by its zone, its kind and the name of its element. The ``max_features`` most frequent
-    descriptions get a weight of their own, and the others that of their kind. Each page is also counted as if
-    it didn't mark its article, for the pages that don't. Without any pages, the priors decide.
+    Each page is also counted as if it didn't mark its article, and as if it had no title either, so that its names
+    and not its mark must explain the label. A null page is empty, and one with a null label teaches nothing.
+    Without any pages, the priors decide.
     """
 
     def count(pairs: pa.Array):
         return [[_count_tokens(page, label) for page, label in pairs.to_pylist()]]
 
-    schema = "counts array<struct<zone: string, kind: string, name: string, is_main: boolean, n: long>>"
-    pair = F.array(text_of(html), text_of(main_text))
-    pairs = labelled.where(F.col(main_text).isNotNull()).select(pair.alias("pair"))
+    pair = F.array(text_of(html), text_of(main_text)).alias("pair")
+    pairs = _sample(materialize(labelled.where(F.col(main_text).isNotNull()).select(pair)), max_pages)
+    schema = "counts array<struct<features: array<string>, is_main: boolean, n: long>>"
     counts = with_computed(pairs, F.col("pair"), schema, count).select(F.inline("counts"))
-    totals = counts.groupingSets([["zone", "kind"], ["zone", "kind", "name"]], "zone", "kind", "name").agg(
-        F.sum(F.col("n") * F.col("is_main").cast("long")).alias("n_main"), F.sum("n").alias("n")
-    )
-    frequent = totals.orderBy(F.col("name").isNotNull(), F.desc("n"), "zone", "kind", "name").limit(max_features)
-
-    shares = {
-        (zone, kind, None): ZONE_PRIORS.get(zone, prior)
-        for zone in (INSIDE, OUTSIDE, UNMARKED, APART)
-        for kind, prior in (WORD_PRIORS | TAG_PRIORS).items()
-    }
-    for zone, kind, name, n_main, n in frequent.collect():
-        shares[zone, kind, name] = (n_main + PRIOR_TOKENS * shares[zone, kind, None]) / (n + PRIOR_TOKENS)
-    return {feature: _weight(*feature[:2], share) for feature, share in shares.items()}
+    totals = counts.groupBy("features", "is_main").agg(F.sum("n").alias("n"))
+    return _regress(totals.withColumn("order", F.xxhash64("features", "is_main")).toArrow().sort_by("order"))
 
 
 def extract_main_text(pages: DataFrame, weights: Weights, html: str = "html") -> DataFrame:
@@ -107,18 +110,27 @@ def extract_main_text(pages: DataFrame, weights: Weights, html: str = "html") ->
 
 
 def main_text_of(page: str, weights: Weights) -> str:
-    def score(token: Token) -> float:
-        weight = weights.get(token[:3]) or weights[token.zone, token.kind, None]
-        return weight * _occurrences(token)
-
-    tokens = read_tokens(page)
-    start, end, total = best_stretch(map(score, tokens))
+    tokens, scores = scored_tokens(page, weights)
+    start, end, total = best_stretch(scores)
     if total < MIN_SCORE:
         return ""
     first, last = tokens[start].block, tokens[end - 1].block
     return _render(token for token in tokens if first <= token.block <= last)
 
 
+def scored_tokens(page: str, weights: Weights) -> tuple[list[Token], list[float]]:
+    """A page's tokens, and what each adds to a stretch."""
+
+    @lru_cache(maxsize=None)
+    def word_and_tag(zone: str, kind: str, traits: tuple[str, ...], names: tuple[str, ...]) -> tuple[float, float]:
+        log_odds = weights.log_odds((zone, kind, *traits, *names))
+        doubt = math.log1p(math.exp(-abs(log_odds)))
+        return max(log_odds, 0) + doubt, min(log_odds, 0) - doubt
+
+    tokens = list(_with_furniture(page, weights))
+    return tokens, [word_and_tag(*t[:4])[0] * t.n_words if t.text else word_and_tag(*t[:4])[1] for t in tokens]
+
+
 def best_stretch(scores: Iterable[float]) -> tuple[int, int, float]:
     """The start, exclusive end and total of the first contiguous stretch with the highest total. It may be empty."""
     best, start, total = (0, 0, 0.0), 0, 0.0
@@ -131,26 +143,69 @@ def best_stretch(scores: Iterable[float]) -> tuple[int, int, float]:
     return best
 
 
-def _count_tokens(page: str, label: str) -> list[tuple[str, str, str, bool, int]]:
-    """How often each description occurs inside and outside the stretch that agrees best with the label."""
-    tokens, lines = read_tokens(page), {" ".join(line.split()) for line in label.split("\n")}
-    signs = {block: 1 if _render(group) in lines else -1 for block, group in groupby(tokens, attrgetter("block"))}
-    start, end, _ = best_stretch(signs[token.block] * token.n_words for token in tokens)
-    counts: Counter[tuple[str, str, str, bool]] = Counter()
-    for place, (token, unmarked) in enumerate(zip(tokens, read_tokens(page, use_marks=False), strict=True)):
-        for zone in {token.zone, unmarked.zone, UNMARKED}:
-            counts[zone, token.kind, token.name, start <= place < end] += _occurrences(token)
-    return [(*feature, n) for feature, n in counts.items() if n]
+def _with_furniture(page: str, weights: Weights) -> Iterator[Token]:
+    """A page's tokens, with one tag for each run that the weights take for furniture, so that it splits no article."""
+    evidence = lru_cache(maxsize=None)(weights.log_odds)
+    for is_furniture, run in groupby(read_tokens(parse_page(page)), lambda t: evidence(t.names) < FURNITURE_EVIDENCE):
+        if is_furniture:
+            yield next(run)._replace(kind=FURNITURE, traits=(), names=(), text="", n_words=0)
+        else:
+            yield from run
 
 
-def _weight(zone: str, kind: str, share: float) -> float:
-    doubt = UNMARKED_DOUBT if zone in (UNMARKED, APART) else 1e-6
-    share = min(max(share, doubt), 1 - doubt)
-    return -math.log(1 - share) if kind in WORD_PRIORS else math.log(share)
+def _sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(max(rows.count(), 1)))
+    sample = rows.where(draw < max_rows).distinct().orderBy(draw, *rows.columns).limit(max_rows)
+    return sample.repartition(math.ceil(max_rows / 250))
 
 
-def _occurrences(token: Token) -> int:
-    return token.n_words if token.text else 1
+def _count_tokens(html: str, label: str) -> list[tuple[tuple[str, ...], bool, int]]:
+    """How often each set of features occurs in the main text and elsewhere.
+
+    Main text is the stretch that agrees best with the label, without the blocks that the label lacks.
+    """
+    page, lines = parse_page(html), {" ".join(line.split()) for line in label.split("\n")}
+    tokens = read_tokens(page)
+    texts = {block: _render(group) for block, group in groupby(tokens, attrgetter("block"))}
+    start, end, _ = best_stretch(token.n_words * (1 if texts[token.block] in lines else -1) for token in tokens)
+    # A tag is main text only where some words under the same names are.
+    main_names = {token.names for token in tokens[start:end] if token.n_words and texts[token.block] in lines}
+    other_names = {token.names for token in tokens if token.n_words and token.names} - main_names
+
+    counts: Counter[tuple[tuple[str, ...], bool]] = Counter()
+    for place, (token, unmarked) in enumerate(zip(tokens, read_tokens(page, use_marks=False), strict=True)):
+        agrees = texts[token.block] in lines if token.text else token.names not in other_names
+        for zone, kind, traits, names in {token[:4], unmarked[:4], (UNMARKED, *unmarked[1:4])}:
+            n = min(token.n_words, _RUN_WORDS) if token.text else 1
+            counts[(zone, kind, *traits, *names), agrees and start <= place < end] += n
+    return [(*key, n) for key, n in counts.items() if n]
+
+
+def _regress(counts: pa.Table) -> Weights:
+    """Logistic regression that is drawn towards the priors, by RMSProp with shrinking steps."""
+    features = counts["features"].combine_chunks()
+    lengths, coded = features.value_lengths().to_numpy(), features.flatten().dictionary_encode()
+    names, places = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    slots, slot_numbers = np.unique(np.array(list(map(_slot, names)), np.int64), return_inverse=True)
+    priors = reduce_rows(np.array([_PRIORS.get(name, 0.0) for name in names])[places], lengths)
+    n, is_main, places = counts["n"].to_numpy(), counts["is_main"].to_numpy(), slot_numbers[places]
+
+    pulls = np.where(slots < len(STRUCTURE_PRIORS), _STRUCTURE_PULL * n.sum(), _NAME_PULL)
+    learned, squares = np.zeros(len(slots)), np.ones(len(slots))
+    for step_size in np.linspace(_STEP_SIZE, 0, _STEPS):
+        shares = 0.5 + 0.5 * np.tanh((priors + reduce_rows(learned[places], lengths)) / 2)
+        labelled_main = _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * shares
+        errors = (labelled_main - is_main) * shares * (1 - shares) / (labelled_main * (1 - labelled_main))
+        slopes = np.bincount(places, np.repeat(n * errors, lengths), len(slots)) + pulls * learned
+        squares = 0.9 * squares + slopes**2
+        learned -= step_size * slopes / np.sqrt(squares + 1e-12)
+    return Weights(np.bincount(slots, learned, TABLE_SIZE).astype(np.float32))
+
+
+def _slot(feature: str) -> int:
+    if feature in _OWN_SLOTS:
+        return _OWN_SLOTS[feature]
+    return len(_OWN_SLOTS) + zlib.crc32(feature.encode()) % (TABLE_SIZE - len(_OWN_SLOTS))
 
 
 def _render(tokens: Iterable[Token]) -> str:

@@ -1,247 +1,215 @@
-"""A web page as the sequence of tags and words that main-text extraction scores."""
+"""A web page as tags and words, each with the features that its weight is learned from.
+
+No feature removes anything. The words of a class or id are evidence like any other, and what they are worth depends
+on where they stand. A page's *core* is its most likely run of prose. Names around the core describe the article,
+whatever they say, while the same names elsewhere suggest furniture, which enough prose can outweigh.
+"""
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
+import math
 from typing import NamedTuple
 
-# What a token is. A furniture element, such as a menu or an advert, is one token with all that it holds.
-INLINE_TAG, PROSE_TAG, BOX_TAG, FURNITURE = "inline tag", "prose tag", "box tag", "furniture"
+from cardwright.llm.page_elements import BOXES, HEADINGS, PROSE, Element, Page, name_words
+
+# What a token is. A run of furniture, such as a menu or an advert, counts as one tag.
+INLINE_TAG, PROSE_TAG, BOX_TAG, FURNITURE = "inline tag", "prose tag", "box tag", "furniture tag"
 PROSE_WORDS, BOX_WORDS, LINK_WORDS = "prose words", "box words", "link words"
 # Where it stands towards the element that the page marks as its article.
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
-# On a page that marks none: beyond the box that holds both the title and the longest run of paragraphs.
-APART = "apart"
-
-# HTML elements by the part that they play.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-_PROSE = frozenset(
-    "address blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre table tbody td tfoot th "
-    "thead tr ul".split()
-)
-_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_BOXES = _FURNITURE.union("article body center details div fieldset head hgroup html main section summary".split())
-# Old pages are laid out in table cells.
-_HOLDERS = _BOXES | {"td"}
-# An element of one of these kinds ends an open one of the same kind, whose end tag is optional.
-_SIBLINGS = {"li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "tr": "tr"}
-# Words in a class, id or role that name furniture.
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# These name furniture only if they stand alone, unlike in "side-effects".
-_SHORT_FURNITURE_NAMES = frozenset({"aside", "foot", "side"})
+INSIDE, OUTSIDE, UNMARKED = "inside the mark", "outside the mark", "no mark"
+# On a page that marks none: beyond the box that holds both the title and the core.
+APART = "apart from the title"
+IN_CORE, IN_TITLE = "in the core", "in the title"
+# The shape of the outermost element whose name suggests furniture.
+FEW_WORDS, SOME_WORDS, MANY_WORDS, VERY_MANY_WORDS = "few words", "some words", "many words", "very many words"
+COMPOUND, SELF_TITLED, ONLY_HEADINGS = "compound name", "named after its heading", "header of only headings"
+MOSTLY_LINKS, INLINE, INLINE_COMPOUND = "mostly links", "inline element", "inline with a compound name"
+
+# What each feature adds to the log-odds of main text, until labelled pages tell otherwise.
+STRUCTURE_PRIORS = {
+    **{INSIDE: 6.0, UNMARKED: 1.2, APART: -5.0, OUTSIDE: -8.0, IN_CORE: 1.5, IN_TITLE: 3.0},
+    **{PROSE_WORDS: 1.0, BOX_WORDS: -0.7, LINK_WORDS: -3.2},
+    **{INLINE_TAG: 1.0, PROSE_TAG: 0.2, BOX_TAG: -2.0, FURNITURE: -3.4},
+    **{FEW_WORDS: -2.0, SOME_WORDS: 1.0, MANY_WORDS: 0.5, VERY_MANY_WORDS: 1.5, MOSTLY_LINKS: -3.0},
+    **{COMPOUND: 3.0, SELF_TITLED: 4.0, ONLY_HEADINGS: 8.0, INLINE: 3.0, INLINE_COMPOUND: 9.0},
+}
+# Likewise for the words of tags, classes, ids and roles: those that nearly always, usually or often name furniture.
+_SURE_NAMES = """ad ads adsbygoogle advert advertisement adverts aside breadcrumb breadcrumbs comment comments
+    complementary contentinfo disqus footer masthead nav navbar pagination sidebar sponsored toolbar topbar"""
+_LIKELY_NAMES = """advertising alert banner consent cookie cookies copyright dialog gdpr menu modal navigation
+    newsletter notice pager popup promo replies reply signup sponsor subscribe"""
+_POSSIBLE_NAMES = "foot form header related share sharing side social widget"
+NAME_PRIORS = {
+    word: prior
+    for words, prior in ((_SURE_NAMES, -15.0), (_LIKELY_NAMES, -10.5), (_POSSIBLE_NAMES, -6.0))
+    for word in words.split()
+}
 # A class with one of these words, such as "has-sidebar", describes the layout around the content.
-_LAYOUT_NAMES = frozenset("category has no tag with without".split())
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# The standard parser fails on marked sections that it doesn't know, and on character numbers of thousands of digits.
-_MARKED_SECTION = re.compile(r"<!\[(?!CDATA\[)")
-_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
+_LAYOUT_WORDS = frozenset("category has no tag with without".split())
+
+# A box scores as the core by the log of its words, plus these for a heading that it dominates and for a mark.
+_HEADING_BONUS = {1: 3.0, 2: 2.0, 3: 1.0}
+_MARK_BONUS = 1.5
+_NAME_INFLUENCE = 0.3
+_MIN_CORE_SCORE = 1.0
+# Of the words that have no prior, a token is described by those of its nearest elements.
+_NEAREST_WORDS = 24
 
 
 class Token(NamedTuple):
-    """A tag, or the words between two tags. ``block`` numbers the stretches of text that block tags separate."""
+    """A tag, or the words between two tags. ``block`` numbers the stretches of text that block tags separate.
+
+    ``names`` are the features that tell whether it is furniture, and ``traits`` the remaining ones.
+    """
 
     zone: str
     kind: str
-    name: str
+    traits: tuple[str, ...]
+    names: tuple[str, ...]
     text: str
     n_words: int
     block: int
 
 
-@dataclass(eq=False, slots=True)
-class _Element:
-    tag: str
-    name: str
-    word_kind: str
-    word_name: str
-    start: int = 0
-    end: int = 0
-    n_words: int = 0
-    block_depth: int = 0
-    is_furniture: bool = False
-    is_heading_box: bool = False
-    is_invisible: bool = False
-    has_title: bool = False
-    holder: _Element | None = None
-
-
-def read_tokens(html: str, use_marks: bool = True) -> list[Token]:
-    """The tokens of a whole page, however broken its markup. Scripts, styles, comments and controls give none.
-
-    Without ``use_marks``, they get the zones that they would have if the page didn't mark its article.
+class _Setting(NamedTuple):
+    """What an element's surroundings say: words around the core, words of other elements, and a shape."""
+
+    around: tuple[str, ...] = ()
+    telling: tuple[str, ...] = ()
+    other: tuple[str, ...] = ()
+    shape: tuple[str, ...] = ()
+
+
+def read_tokens(page: Page, use_marks: bool = True) -> list[Token]:
+    """A token for each event. Without ``use_marks``, they are as if the page didn't mark its article."""
+    core, doubts = _find_core(page, use_marks)
+    marks = [element for element in core.lineage() if element.is_landmark] if core and use_marks else []
+    article = max(marks, key=lambda element: (element.top_heading == 1, element.tag == "article"), default=None)
+    title = core and _find_title(page, core, article, doubts)
+    frame = article or (_frame(page, core, title) if title else None)
+    within, beyond = (INSIDE, OUTSIDE) if article else (UNMARKED, APART)
+
+    described = {}
+    for element, setting in _settings(page, core, title, frame).items():
+        zone = within if frame is None or frame.encloses(element) else beyond
+        traits = tuple(trait for trait, part in ((IN_CORE, core), (IN_TITLE, title)) if part and part.encloses(element))
+        described[element] = zone, traits + setting.around, setting.telling + setting.other + setting.shape
+
+    tokens, block = [], 0
+    for element, text, n_words in page.events:
+        if text:
+            kind = LINK_WORDS if element.in_link else PROSE_WORDS if element.in_prose else BOX_WORDS
+        else:
+            kind = PROSE_TAG if element.tag in PROSE else BOX_TAG if element.tag in BOXES else INLINE_TAG
+            block += kind != INLINE_TAG
+        zone, traits, names = described[element]
+        tokens.append(Token(zone, kind, traits, names, text, n_words, block))
+    return tokens
+
+
+def _find_core(page: Page, use_marks: bool) -> tuple[Element | None, dict[Element, float]]:
+    """The box whose own words are likeliest to be the article's, and what names hold against each element."""
+    doubts, titled, marked = {None: 0.0}, {None: 0.0}, {None: False}
+    core, best = None, _MIN_CORE_SCORE
+    for element in page.elements:
+        parent = element.parent
+        doubts[element] = doubts[parent] + min(map(_doubt, element.names), default=0)
+        titled[element] = max(titled[parent], _HEADING_BONUS.get(element.top_heading, 0) / (element.n_words or 1e9))
+        marked[element] = marked[parent] or use_marks and element.is_landmark
+        if words := element.own_words:
+            bonus = titled[element] * words + _MARK_BONUS * marked[element]
+            if (score := math.log1p(words) + bonus + _NAME_INFLUENCE * doubts[element]) > best:
+                core, best = element, score
+    return core, doubts
+
+
+def _find_title(page: Page, core: Element, article: Element | None, doubts: dict[Element, float]) -> Element | None:
+    """The article's highest heading ahead of the core's end or, without a mark, the last such ``<h1>``.
+
+    A site's own name is often an ``<h1>`` in a header. So without a mark, a header counts only if it is named like
+    the core, as "entry-header" is like "entry-content".
     """
-    reader = _Reader()
-    html = _LONG_NUMBER.sub(r"&#\1", _MARKED_SECTION.sub("<!", html))
-    # A tag that the page's end cuts off is dropped, as browsers do.
-    complete = html.rfind(">") + 1
-    reader.feed(html[:complete] + re.split("<[A-Za-z/!?]", html[complete:], maxsplit=1)[0] + "<!---->")
-    return reader.tokens(use_marks)
-
-
-class _Reader(HTMLParser):
-    """Notes tags and text with the elements around them. ``n_words`` counts an element's words outside links."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self._open = [_Element("", "", BOX_WORDS, "")]
-        self._open_tags: dict[str, list[_Element]] = defaultdict(list)
-        self._events: list[tuple[_Element, str | None]] = []
-        self._landmarks: list[_Element] = []
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _PROSE or tag in _BOXES
-        if is_block and tag != "br" and not self._open[-1].is_invisible:
-            self._close("p")
-        if tag in _SIBLINGS and _SIBLINGS.get(self._open[-1].tag) == _SIBLINGS[tag]:
-            self._close(self._open[-1].tag)
-
-        parent = self._open[-1]
-        element = _Element(tag, tag, parent.word_kind, parent.word_name, len(self._events), len(self._events))
-        element.block_depth = parent.block_depth + is_block
-        element.holder = parent if parent.tag in _HOLDERS else parent.holder
-        element.is_invisible = parent.is_invisible or tag in _INVISIBLE
-        element.is_furniture, element.is_heading_box = tag in _FURNITURE, tag == "header"
-        is_main = tag == "main" or ("role", "main") in attrs
-        element.has_title = is_main or tag == "h1"
-        if attrs and tag not in ("html", "body"):
-            _read_attributes(element, dict(attrs))
-        if tag == "a":
-            element.word_kind = LINK_WORDS
-        elif is_block:
-            element.word_kind = PROSE_WORDS if tag in _PROSE else BOX_WORDS
-            element.word_name = parent.word_name if tag in _PROSE and element.name == tag else element.name
-
-        if not element.is_invisible:
-            self._events.append((element, None))
-            if is_main or tag == "article":
-                self._landmarks.append(element)
-        if tag not in _VOID:
-            self._open.append(element)
-            self._open_tags[tag].append(element)
-
-    def handle_endtag(self, tag: str) -> None:
-        if not self._open_tags[tag] and tag == "p":
-            self.handle_starttag(tag, [])
-        # Formatting that ends in the middle of a block, as in "<b><p>one</b> two", doesn't end the block.
-        within_block = all(other.block_depth == self._open[-1].block_depth for other in self._open_tags[tag][-1:])
-        if within_block or tag not in _FORMATTING:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if not element.is_invisible:
-            self._events.append((element, data))
-            element.n_words += 0 if element.word_kind == LINK_WORDS else len(data.split())
-
-    def tokens(self, use_marks: bool) -> list[Token]:
-        while len(self._open) > 1:
-            self._pop()
-        visible = list(self._outside_furniture())
-        places = {place for place, is_furniture in visible if not is_furniture}
-        article = self._article([element for element in self._landmarks if use_marks and element.start in places])
-        within, beyond = (INSIDE, OUTSIDE) if article else (UNMARKED, APART)
-        frame = article or self._likely_frame([self._events[place] for place in sorted(places)])
-        tokens, block = [], 0
-        for place, is_furniture in visible:
-            element, text = self._events[place]
-            zone = within if frame is None or frame.start < place < frame.end else beyond
-            if text is None:
-                kind = PROSE_TAG if element.tag in _PROSE else BOX_TAG if element.tag in _BOXES else INLINE_TAG
-                block += kind != INLINE_TAG
-                tokens.append(Token(zone, FURNITURE if is_furniture else kind, element.name, "", 0, block))
-            else:
-                tokens.append(Token(zone, element.word_kind, element.word_name, text, len(text.split()), block))
-        return tokens
-
-    def _outside_furniture(self) -> Iterator[tuple[int, bool]]:
-        """The places of the events that no furniture holds, and whether each starts a piece of furniture.
-
-        An element with the title and most of the page's words wraps the content, whatever it is called. A header
-        with the title inside an article is that article's heading.
-        """
-        landmark_ends = {element.start: element.end for element in self._landmarks}
-        place, in_article_until = 0, -1
-        while place < len(self._events):
-            element = self._events[place][0]
-            in_article_until = max(in_article_until, landmark_ends.get(place, -1))
-            wraps = 2 * element.n_words > self._open[0].n_words and not element.is_heading_box
-            is_content = element.has_title and (wraps or element.is_heading_box and place < in_article_until)
-            skips = element.is_furniture and not is_content
-            yield place, skips
-            place = element.end + 1 if skips else place + 1
-
-    def _article(self, landmarks: list[_Element]) -> _Element | None:
-        """The article or main element that the page is about. A mere teaser has neither its title nor its bulk."""
-        shown = sum(len(text.split()) for text in self._prose())
-        credible = [element for element in landmarks if element.has_title or 2 * element.n_words >= shown]
-        return max(credible, key=lambda e: (e.has_title, e.tag == "article", e.n_words), default=None)
-
-    @staticmethod
-    def _likely_frame(events: list[tuple[_Element, str | None]]) -> _Element | None:
-        """The smallest box around the title and the box with the most words of its own, or None without a title.
-
-        Neighbours of the same name count as one box, since an advert often cuts an article in two.
-        """
-        title = next((element for element, _ in events if element.tag == "h1"), None)
-        words: Counter[_Element | None] = Counter()
-        for element, text in events:
-            if text and not text.isspace() and element.word_kind != LINK_WORDS:
-                words[element if element.tag in _HOLDERS else element.holder] += len(text.split())
-        frame = max(words, key=words.get, default=None)
-        if title is None or frame is None:
-            return None
-        parts = [title]
-        if frame.name not in ("div", "td"):
-            parts += [box for box in words if box and box.name == frame.name and box.holder is frame.holder]
-        first, last = min(part.start for part in parts), max(part.end for part in parts)
-        while frame and not (frame.start <= first and last <= frame.end):
-            frame = frame.holder
-        return frame
-
-    def _prose(self) -> Iterator[str]:
-        events = (self._events[place] for place, _ in self._outside_furniture())
-        return (text for element, text in events if text and element.word_kind != LINK_WORDS)
-
-    def _close(self, tag: str) -> None:
-        """End the innermost open element of a tag, with all that is open inside it."""
-        while self._open_tags[tag] and self._pop().tag != tag:
-            pass
-
-    def _pop(self) -> _Element:
-        element, parent = self._open.pop(), self._open[-1]
-        self._open_tags[element.tag].pop()
-        if not element.is_invisible:
-            element.end = len(self._events)
-            self._events.append((element, None))
-            parent.n_words += element.n_words
-            parent.has_title |= element.has_title
-        return element
-
-
-def _read_attributes(element: _Element, attributes: dict[str, str | None]) -> None:
-    # A heading's id is made from its own words, as in "related-work".
-    naming = ("class", "role") if re.fullmatch("h[1-6]", element.tag) else ("class", "id", "role")
-    names = " ".join(filter(None, map(attributes.get, naming))).split()
-    for name in names:
-        words = [word.lower() for word in _NAME_WORDS.findall(name)]
-        if _LAYOUT_NAMES.isdisjoint(words):
-            whole = "".join(words)
-            element.is_furniture |= whole in _SHORT_FURNITURE_NAMES or not _FURNITURE_NAMES.isdisjoint([*words, whole])
-            element.is_heading_box |= "header" in words
-    if names:
-        element.name = f"{element.tag}.{'-'.join(_NAME_WORDS.findall(names[0])[:3]).lower()[:40]}"
-    style = (attributes.get("style") or "").replace(" ", "").lower()
-    element.is_invisible |= "hidden" in attributes or "display:none" in style
+    families = {name[0] for name in core.names}
+
+    def may_head(heading: Element) -> bool:
+        doubt = doubts[heading] - doubts[core]
+        if article:
+            return article.encloses(heading) and doubt > NAME_PRIORS["banner"]
+        return heading.tag == "h1" and (doubt >= 0 or any(name[0] in families for name in heading.holder.names))
+
+    headings = [element for element in page.elements if element.tag in HEADINGS and element.start < core.end]
+    return min(filter(may_head, headings if article else headings[::-1]), key=lambda e: e.top_heading, default=None)
+
+
+def _frame(page: Page, core: Element, title: Element) -> Element:
+    """The smallest box around the title, the core and its neighbours of the same name, since adverts cut articles."""
+    twins = (element for element in page.elements if element.parent is core.parent and element.names == core.names)
+    parts = [title, *(twins if core.names else ())]
+    first, last = min(part.start for part in parts), max(part.end for part in parts)
+    return next(box for box in core.lineage() if box.holder is box and box.start <= first and last <= box.end)
+
+
+def _settings(
+    page: Page, core: Element | None, title: Element | None, frame: Element | None
+) -> dict[Element, _Setting]:
+    wrappers = {element for inner in (core, title) if inner for element in inner.lineage()}
+    content_names = {name for element in wrappers for name in element.names}
+    settings: dict[Element, _Setting] = {}
+    for element in page.elements:
+        setting = settings.get(element.parent) or _Setting()
+        if element.names and element in wrappers:
+            words = (f"around:{word}" for name in element.names for word in name)
+            setting = setting._replace(around=_distinct(*setting.around, *words)[-_NEAREST_WORDS:])
+        elif element.names:
+            setting = _named(page, element, setting, content_names if frame and frame.encloses(element) else set())
+        settings[element] = setting
+    return settings
+
+
+def _named(page: Page, element: Element, outer: _Setting, content_names: set[tuple[str, ...]]) -> _Setting:
+    """Add an element's names to its setting. Of one that extends a name around the core, only the addition counts."""
+    names = []
+    for name in element.names:
+        shared = max((len(known) for known in content_names if name[: len(known)] == known), default=0)
+        names.append((name, _words_of(name[shared:]) if _LAYOUT_WORDS.isdisjoint(name) else ()))
+    words = [word for _, own in names for word in own]
+    other = _distinct(*outer.other, *(word for word in words if word not in NAME_PRIORS))[-_NEAREST_WORDS:]
+    telling = [word for word in words if word in NAME_PRIORS]
+    if not telling:
+        return outer._replace(other=other)
+
+    suspects = [name for name, own in names if not NAME_PRIORS.keys().isdisjoint(own)]
+    is_compound = all(len(_words_of(name)) > 1 for name in suspects)
+    if element.tag in PROSE or element.tag in BOXES:
+        n_words, mostly_links = element.n_words, element.link_words > element.n_words
+        heading = element.first_heading if is_compound and not mostly_links else None
+        shape = {
+            FEW_WORDS: n_words < 15,
+            SOME_WORDS: n_words >= 15,
+            MANY_WORDS: n_words >= 40,
+            VERY_MANY_WORDS: n_words >= 150,
+            MOSTLY_LINKS: mostly_links,
+            COMPOUND: is_compound,
+            SELF_TITLED: heading and set(name_words(page.text_of(heading))).issuperset(suspects[0]),
+            # An <h1> that isn't the title is the site's name.
+            ONLY_HEADINGS: "header" in telling and element.top_heading > 1 and element.heading_words >= max(n_words, 1),
+        }
+    else:
+        shape = {INLINE: True, INLINE_COMPOUND: is_compound}
+    # Within furniture, no inner element's shape speaks for it.
+    features = outer.shape if outer.telling else tuple(feature for feature, applies in shape.items() if applies)
+    return _Setting(outer.around, _distinct(*outer.telling, *telling), other, features)
+
+
+def _words_of(name: tuple[str, ...]) -> tuple[str, ...]:
+    """A name's words, or the one known word that they spell, as in "side-bar"."""
+    return (whole,) if (whole := "".join(name)) in NAME_PRIORS else name
+
+
+def _doubt(name: tuple[str, ...]) -> float:
+    words = _words_of(name) if _LAYOUT_WORDS.isdisjoint(name) else ()
+    return sum(NAME_PRIORS.get(word, 0) for word in words) / (2 if len(words) > 1 else 1)
+
+
+def _distinct(*words: str) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(words))

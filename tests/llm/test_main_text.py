@@ -4,12 +4,13 @@ import html
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cardwright.llm import main_text, page_tokens, queries
+from cardwright.llm import main_text, page_elements, page_tokens, queries
 from cardwright.llm.corpus import read_table
 from tests.builders import by_key, stored_rows
 from tests.llm.samples import in_order, pages, prose
@@ -57,8 +58,21 @@ def test_held_out_pages_give_their_article_even_without_its_markup(sample_dir, w
     assert found == list(map(article_of, held_out))
 
 
-def test_words_score_above_zero_and_tags_below(weights):
-    assert all((weight > 0) == (kind in main_text.WORD_PRIORS) and weight for (_, kind, _), weight in weights.items())
+def test_words_score_above_zero_tags_below_and_no_stretch_beats_the_chosen_one(sample_dir, weights):
+    for page in [*LAYOUTS.values(), *(row["html"] for row in stored_rows(sample_dir, "pages"))]:
+        tokens, scores = main_text.scored_tokens(page, weights)
+        assert list(np.sign(scores)) == [np.sign(token.n_words) if token.text else -1 for token in tokens]
+        sums, (start, end, _) = np.cumsum([0, *scores]), main_text.best_stretch(scores)
+        assert sums[end] - sums[start] == pytest.approx(np.triu(sums - sums[:, None]).max())
+
+
+def test_the_first_of_two_equal_stretches_wins_in_every_repeated_row(spark, weights):
+    one, other = (f"<div><p>{prose(seed, 20)}</p></div>" for seed in (1, 2))
+    gap = "<div></div>" * 200
+    # The core, which is favoured, lies in a third box whose words are strewn too thinly to win.
+    page = f"{one}{gap}{other}{gap}<div>{f'word{gap}' * 30}</div>"
+    twice = spark.createDataFrame(pages([page]).take([0, 0]))
+    assert in_order(main_text.extract_main_text(twice, weights), "text") == [prose(1, 20)] * 2
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -96,7 +110,7 @@ def test_odd_and_deliberately_broken_pages(spark, weights):
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from("< > </ <! <![ CDATA[ -- & &# x p article nav li h1 svg script \" =".split() + [" "])))
 def test_no_markup_breaks_the_reader(pieces):
-    blocks = [token.block for token in page_tokens.read_tokens("".join(pieces))]
+    blocks = [token.block for token in page_tokens.read_tokens(page_elements.parse_page("".join(pieces)))]
     assert blocks == sorted(blocks)
 
 
