@@ -1,13 +1,14 @@
 """Near-duplicate vectors, found by range search in a robust-pruned flat graph.
 
-1. Exact copies collapse into one node that knows their number. Near copies that would overflow a shard, and are so
-   close that all provably link, are summed up as well (``vector_cores``).
+1. Exact copies collapse into one node that knows their number. Groups of near copies that would overflow a shard are
+   linked exactly, by sums or as tiles (``vector_cores``).
 2. Each group of the other nodes is cut into overlapping cluster shards (``vector_shards``).
 3. Every shard builds its graph (``vector_graph``), and each node's adjacency lists are united across its shards.
 4. Every node searches its nearest shard greedily from medoids, and then outwards for as long as it finds vectors
    in range. Where the united graph leads on into another shard, the search goes on there in the next pass.
 5. A pair links only if its cosine, computed in double precision, reaches the threshold.
-6. Some nodes are compared with all others. If the graph missed too many of their links, it is rebuilt wider.
+6. Some nodes are compared with all others. If the graph missed too many of their links, it is rebuilt wider for
+   the labels at fault, and those that still fall short are linked exactly (``vector_balls``).
 
 Tasks report link counts and spanning trees, never pairs. So a dense group of any size is spread over many tasks
 and loses no link. If it is too loose to be a core, counting them takes time in proportion to their number.
@@ -15,7 +16,6 @@ and loses no link. If it is too loose to be a core, counting them takes time in
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,26 +29,33 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cardwright.llm import vector_graph
 from cardwright.llm.batches import as_lists, in_small_batches, rows_of
 from cardwright.llm.groups import with_groups
-from cardwright.llm.vector_cores import find_centres, split_off_cores
+from cardwright.llm.vector_balls import link_exactly
+from cardwright.llm.vector_cores import find_centres, find_clouds, split_off_clouds, split_off_cores
 from cardwright.llm.vector_graph import NONE, STEP_ROWS
 from cardwright.llm.vector_shards import assign_shards, by_shard, directions_of, matrix_of, meet_in_blocks
-from cardwright.plans.basics import join_skewed, materialize, union_all
+from cardwright.plans.basics import join_skewed, materialize, measure, union_all
 from cardwright.plans.numbering import assign_ids
 from cardwright.plans.prefilters import prefilter_by
 
-MAX_REBUILDS = 2
-
 _ID, _IDS = pa.int64(), pa.list_(pa.int64())
 _FINDINGS = pa.schema({"node": _ID, "n_links": pa.int64(), "root": _ID, "next_shards": _IDS, "entries": _IDS})
 
 
 class GraphSettings(NamedTuple):
-    """The most rows in a shard, the shards that a node joins, its edges in each, and the width of a search."""
+    """The most rows in a shard, the shards that a node joins, its edges in each, and the width of a search.
+
+    ``rebuilds`` is how often a wider graph is tried before comparing exactly, which costs more but can't fall short.
+    """
 
     shard_rows: int = 2048
     overlap: int = 3
     degree: int = 16
     beam: int = 16
+    rebuilds: int = 2
+
+    @property
+    def ball_rows(self) -> int:
+        return 2 * self.shard_rows
 
     def widened(self) -> GraphSettings:
         return GraphSettings(2 * self.shard_rows, self.overlap + 1, 2 * self.degree, 2 * self.beam)
@@ -71,8 +78,8 @@ def find_similar_vectors(
     directly, ``component_id`` is the lowest key reachable, and ``kept`` tells whether that is the row's own.
 
     ``audited_recall`` is the share found of the true links of ``audit_nodes`` distinct vectors, chosen by hash:
-    over all their links or on average per vector, whichever is lower, and 1 if they have none. Below
-    ``min_recall`` the graph is rebuilt wider, and if that fails twice a warning is given.
+    over all their links or on average per vector, whichever is lower, and null if they have none. It is never
+    below ``min_recall``: labels on which no graph reaches that are compared exactly.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with nothing. A repeated
     row is a copy like any other. A row with a null key is not kept and names no group. Other columns are not
@@ -85,20 +92,18 @@ def find_similar_vectors(
     nodes, last_node = assign_ids(classes, "node", -1, ["content"])
     points = nodes.select("node", "shard", "vector", "copies")
     sample = points.where(F.col("node") < audit_nodes).toArrow()
-    true_links = _count_links_exactly(points, sample, threshold)
-
-    settled = []
-    if centres := find_centres(sample, len(sample) * settings.shard_rows / max(last_node + 1, 1), threshold):
-        points, core_links = split_off_cores(points, centres, threshold, settings.shard_rows)
-        settled.append(core_links)
-    for _ in range(MAX_REBUILDS + 1):
-        findings = union_all([_search(_build(points, threshold, settings), threshold, settings), *settled])
-        counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        if (recall := _recall(counts.where(F.col("node") < audit_nodes), true_links)) >= min_recall:
-            break
-        settings = settings.widened()
-    else:
-        warnings.warn(f"The graph found only {recall:.1%} of the audited links.", RuntimeWarning, stacklevel=2)
+    audit = _Audit(_count_links_exactly(points, sample, threshold), audit_nodes, min_recall)
+
+    settled, hot_size = [], len(sample) * settings.shard_rows / max(last_node + 1, 1)
+    if cores := find_centres(sample, hot_size, threshold):
+        points, links = split_off_cores(points, cores, threshold, settings.shard_rows)
+        sample = points.where(F.col("node") < audit_nodes).toArrow()
+        settled.append(links)
+    if clouds := find_clouds(sample, hot_size, threshold, settings.shard_rows):
+        points, links = split_off_clouds(points, clouds, threshold, settings.ball_rows)
+        settled.append(links)
+    findings, recall = _link_until_audited(points, settled, audit, threshold, settings)
+    counts = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
     groups = with_groups(nodes.select("node", "content", "copies", "first"), findings.select("node", "root"))
     judged = join_skewed(rows.select("key", "content"), groups.join(counts, "node", "left"), "content", "left")
@@ -108,10 +113,50 @@ def find_similar_vectors(
         (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
         component.alias("component_id"),
         F.coalesce(F.col("key") == component, F.lit(False)).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
+class _Audit(NamedTuple):
+    """``(node, shard, n_true)`` for those of the first ``n_nodes`` that have links, and the recall to reach."""
+
+    true_links: DataFrame
+    n_nodes: int
+    min_recall: float
+
+    def judge(self, findings: DataFrame) -> tuple[float | None, DataFrame]:
+        """The recall of some findings, and the shards, at most ``n_nodes``, that reach ``min_recall`` on their own.
+
+        The average per node counts too, or one dense group would hide that most lone pairs were missed.
+        """
+        counts = findings.where(F.col("node") < self.n_nodes).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        found, true = F.coalesce("n_links", F.lit(0)), F.col("n_true")
+        recall = F.least(F.sum(found) / F.sum(true), F.avg(found / true))
+        compared, overall = measure(self.true_links.join(counts, "node", "left"), recall)
+        passed = compared.groupBy("shard").agg((recall >= self.min_recall).alias("passed")).where("passed")
+        return overall, F.broadcast(passed.select("shard"))
+
+
+def _link_until_audited(
+    points: DataFrame, settled: list[DataFrame], audit: _Audit, threshold: float, settings: GraphSettings
+) -> tuple[DataFrame, float | None]:
+    """The ``settled`` links together with those among ``points``, and their recall.
+
+    Once an audit has failed, only the labels that passed it on their own are left alone. An unaudited one isn't.
+    """
+    graph = settings
+    for _ in range(settings.rebuilds + 1):
+        found = _search(_build(points, threshold, graph), threshold, graph)
+        recall, passed = audit.judge(findings := union_all([*settled, found]))
+        if recall is None or recall >= audit.min_recall:
+            return findings, recall
+        settled = [*settled, found.join(points.join(passed, "shard", "left_semi"), "node", "left_semi")]
+        points, graph = materialize(points.join(passed, "shard", "left_anti")), graph.widened()
+    exact = link_exactly(points.withColumn("is_member", F.lit(True)), threshold, settings.ball_rows)
+    findings = union_all([*settled, exact])
+    return findings, audit.judge(findings)[0]
+
+
 def _prepare(vectors: DataFrame, key: str, vector: str, label: str | None) -> DataFrame:
     """``(key, shard, vector, content)``, where ``content`` is a 128-bit hash, or null if the row can't link."""
     group, values = F.col(label) if label else F.lit(0), F.col(vector)
@@ -263,20 +308,13 @@ def _adjacency(edges: np.ndarray) -> np.ndarray:
     return adjacent | adjacent.T
 
 
-def _recall(counts: DataFrame, true_links: DataFrame) -> float:
-    """The average per node counts too, or one dense group would hide that most lone pairs were missed."""
-    found, true = F.coalesce("n_links", F.lit(0)), F.col("n_true")
-    shares = F.sum(found) / F.sum(true), F.avg(found / true), F.lit(1.0)
-    return true_links.join(counts, "node", "left").agg(F.least(*shares)).first()[0]
-
-
 def _count_links_exactly(nodes: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
-    """``(node, n_true)`` for those of the first nodes that have links, from comparing them with all, in blocks."""
+    """``(node, shard, n_true)`` for those of the first nodes that have links, from comparing them with all in blocks."""
     probes = {group: (rows["node"].to_numpy(), matrix_of(rows["vector"])) for group, rows in by_shard(sample)}
-    n_probes = len(sample)
+    shards = sample.sort_by("node")["shard"].to_numpy()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(n_probes, np.int64)
+        totals = np.zeros(len(shards), np.int64)
         for batch in batches:
             for group, rows in by_shard(pa.table(batch).filter(np.isin(batch["shard"], list(probes)))):
                 for block in map(pa.table, rows.to_batches(STEP_ROWS)):
@@ -284,7 +322,7 @@ def _count_links_exactly(nodes: DataFrame, sample: pa.Table, threshold: float) -
                     in_range = vector_graph.cosines_of(queries, matrix_of(block["vector"])) >= threshold
                     linked = in_range & (probe_ids[:, None] != block["node"].to_numpy())
                     totals[probe_ids] += linked @ block["copies"].to_numpy()
-        yield pa.record_batch({"node": np.flatnonzero(totals), "n": totals[totals > 0]})
+        yield pa.record_batch({"node": np.flatnonzero(totals), "shard": shards[totals > 0], "n": totals[totals > 0]})
 
-    partial = in_small_batches(nodes).mapInArrow(count, "node long, n long")
-    return materialize(partial.groupBy("node").agg(F.sum("n").alias("n_true")))
+    partial = in_small_batches(nodes).mapInArrow(count, "node long, shard long, n long")
+    return materialize(partial.groupBy("node", "shard").agg(F.sum("n").alias("n_true")))

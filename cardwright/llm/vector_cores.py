@@ -4,14 +4,17 @@ Vectors within half the linking angle of one centre form a *core*. By the triang
 so one sum gives all their link counts, in time linear in their number. Only a vector within one and a half linking
 angles of the centre can link to a member. Those form the core's *rim*, and are verified against all its members.
 
+A looser group, a *cloud*, is no better off in the graph, where each member's links would lead it through every shard
+of the group. Its members are linked with each other and with its rim as tiles of balls (``vector_balls``).
+
 Centres come from a bounded sample, in which a hot group can't hide. The sample only picks the plan: membership is
-decided for every vector, and what belongs to no core is left to the graph.
+decided for every vector, and what belongs to no such group is left to the graph.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardwright.llm.batches import as_lists, in_small_batches
+from cardwright.llm.vector_balls import LINKS, angle_of, link_exactly
 from cardwright.llm.vector_graph import STEP_ROWS, cosines_of
 from cardwright.llm.vector_shards import by_shard, directions_of, matrix_of, meet_in_blocks
 from cardwright.plans.basics import materialize
@@ -29,34 +33,73 @@ from cardwright.plans.basics import materialize
 MIN_SAMPLED_MEMBERS = 4
 # Far above any rounding of a cosine in double precision.
 _MARGIN = 1e-9
-_LINKS = pa.schema({"node": pa.int64(), "n_links": pa.int64(), "root": pa.int64()})
+# A cloud reaches so many times as far as its farthest member in the sample.
+_CLOUD_REACH = 1.15
 
 
 class Centres(NamedTuple):
-    """The cores of one group of comparable vectors: their rising numbers, and their centres at unit length."""
+    """The cores or clouds of one group: their rising numbers, their centres at unit length, and their angles."""
 
     cores: np.ndarray
     points: np.ndarray
+    radii: np.ndarray
 
 
 def find_centres(sample: pa.Table, min_members: float, threshold: float) -> dict[int, Centres]:
     """By ``shard``, the centres of the cores that hold at least ``min_members`` of the sample's vectors."""
-    min_members, centres, n_cores = max(min_members, MIN_SAMPLED_MEMBERS), {}, 0
+
+    def radius_of(near: np.ndarray, centre: np.ndarray) -> float | None:
+        radius = angle_of(threshold) / 2
+        return radius if np.count_nonzero(_is_within(near @ centre, radius)) >= _at_least(min_members) else None
+
+    return _dense_spots(sample, _at_least(min_members), threshold, radius_of)
+
+
+def find_clouds(sample: pa.Table, min_members: float, threshold: float, shard_rows: int) -> dict[int, Centres]:
+    """Likewise the clouds: vectors within twice the linking angle, with a link or more to each shard's worth."""
+
+    def radius_of(near: np.ndarray, centre: np.ndarray) -> float | None:
+        n_links = np.count_nonzero(np.triu(near @ near.T >= threshold, 1))
+        is_tangled = n_links * shard_rows >= math.comb(len(near), 2)
+        return min(_CLOUD_REACH * angle_of((near @ centre).min()), math.pi) if is_tangled else None
+
+    return _dense_spots(sample, _at_least(min_members), math.cos(min(2 * angle_of(threshold), math.pi)), radius_of)
+
+
+def _at_least(min_members: float) -> float:
+    return max(min_members, MIN_SAMPLED_MEMBERS)
+
+
+def _dense_spots(
+    sample: pa.Table, min_members: float, cosine: float, radius_of: Callable[[np.ndarray, np.ndarray], float | None]
+) -> dict[int, Centres]:
+    centres, n_cores = {}, 0
     for group, rows in by_shard(sample.sort_by("node")):
         points, found = directions_of(matrix_of(rows["vector"])), []
-        linked = points @ points.T >= max(threshold, 0)
-        while (sizes := linked.sum(axis=1)).max() >= min_members:
-            near = linked[sizes.argmax()].copy()
+        close = points @ points.T >= max(cosine, 0)
+        while (sizes := close.sum(axis=1)).max() >= min_members:
+            near = close[sizes.argmax()].copy()
             centre = directions_of(points[near].sum(axis=0, keepdims=True))[0]
-            if np.count_nonzero(points[near] @ centre >= _core_cosine(threshold)) >= min_members:
-                found.append(centre)
-            linked[near] = linked[:, near] = False
+            if radius := radius_of(points[near], centre):
+                found.append((centre, radius))
+            close[near] = close[:, near] = False
         if found:
-            centres[group] = Centres(n_cores + np.arange(len(found)), np.array(found))
+            centres[group] = Centres(n_cores + np.arange(len(found)), *map(np.array, zip(*found)))
             n_cores += len(found)
     return centres
 
 
+def split_off_clouds(
+    nodes: DataFrame, centres: Mapping[int, Centres], threshold: float, ball_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are in no cloud, and all links with an end in one, as from ``split_off_cores``."""
+    placed = materialize(_place(nodes, centres, threshold))
+    members = placed.dropna(subset="core").selectExpr("node", "vector", "copies", "core shard", "true is_member")
+    rims = placed.selectExpr("node", "vector", "copies", "explode(rims)", "false")
+    links = link_exactly(members.union(rims), threshold, ball_rows)
+    return placed.where(F.col("core").isNull()).select(*nodes.columns), links
+
+
 def split_off_cores(
     nodes: DataFrame, centres: Mapping[int, Centres], threshold: float, shard_rows: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +125,7 @@ def split_off_cores(
     visitors = in_part(rim.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))))
     hosts = in_part(members.withColumn("part", F.pmod(F.xxhash64("node"), "n_parts")))
     sizes = visitors.groupBy("shard").agg(F.count("*").alias("size"))
-    across = meet_in_blocks(visitors, hosts, sizes, verify, from_arrow_schema(_LINKS).toDDL())
+    across = meet_in_blocks(visitors, hosts, sizes, verify, from_arrow_schema(LINKS).toDDL())
     return placed.where(F.col("core").isNull()).select(*nodes.columns), materialize(within.unionByName(across))
 
 
@@ -92,13 +135,14 @@ def _place(nodes: DataFrame, centres: Mapping[int, Centres], threshold: float) -
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shards, own = batch["shard"].to_numpy(), np.full(len(batch), -1)
-            in_rim = np.zeros((len(batch), sum(len(cores) for cores, _ in centres.values())), bool)
-            for group, (cores, points) in centres.items():
+            in_rim = np.zeros((len(batch), sum(len(cores) for cores, _, _ in centres.values())), bool)
+            for group, (cores, points, radii) in centres.items():
                 if len(rows := np.flatnonzero(shards == group)):
                     cosines = directions_of(matrix_of(pa.chunked_array(batch["vector"].take(rows)))) @ points.T
-                    inside = cosines >= _core_cosine(threshold)
+                    inside = _is_within(cosines, radii)
                     own[rows] = np.where(inside.any(axis=1), cores[inside.argmax(axis=1)], -1)
-                    in_rim[np.ix_(rows, cores)] = (cosines >= _rim_cosine(threshold)) & (own[rows, None] < cores)
+                    may_link = cosines >= np.cos(np.minimum(radii + angle_of(threshold), math.pi)) - _MARGIN
+                    in_rim[np.ix_(rows, cores)] = may_link & (own[rows, None] < cores)
             rims = as_lists(np.nonzero(in_rim)[1], in_rim.sum(axis=1))
             yield batch.append_column("core", pa.array(own, mask=own < 0)).append_column("rims", rims)
 
@@ -109,7 +153,7 @@ def _place(nodes: DataFrame, centres: Mapping[int, Centres], threshold: float) -
 def _verify(visitors: pa.Table, members: pa.Table, threshold: float) -> pa.Table:
     """The links between a block of a rim and a part of its core. Any member will do as root, as all are connected."""
     if not len(visitors) or not len(members):
-        return _LINKS.empty_table()
+        return LINKS.empty_table()
     vectors, copies = matrix_of(members["vector"]), members["copies"].to_numpy()
     of_members, of_visitors = np.zeros(len(members), np.int64), []
     for block in map(pa.table, visitors.combine_chunks().to_batches(STEP_ROWS)):
@@ -118,16 +162,8 @@ def _verify(visitors: pa.Table, members: pa.Table, threshold: float) -> pa.Table
         of_visitors.append(linked @ copies)
     ids = np.concatenate([members["node"].to_numpy(), visitors["node"].to_numpy()])
     n_links = np.concatenate([of_members, *of_visitors])
-    return pa.table([ids, n_links, np.full(len(ids), ids[0])], schema=_LINKS).filter(n_links > 0)
-
-
-def _core_cosine(threshold: float) -> float:
-    return math.cos(_angle(threshold) / 2) + _MARGIN
-
-
-def _rim_cosine(threshold: float) -> float:
-    return math.cos(min(1.5 * _angle(threshold), math.pi)) - _MARGIN
+    return pa.table([ids, n_links, np.full(len(ids), ids[0])], schema=LINKS).filter(n_links > 0)
 
 
-def _angle(cosine: float) -> float:
-    return math.acos(min(max(cosine, -1), 1))
+def _is_within(cosines: np.ndarray, radii: np.ndarray | float) -> np.ndarray:
+    return cosines >= np.cos(radii) + _MARGIN

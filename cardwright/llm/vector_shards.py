@@ -21,8 +21,9 @@ from cardwright.plans.basics import join_skewed, materialize
 SAMPLE_ROWS = 8192
 MAX_CENTRES = 256
 K_MEANS_STEPS = 8
-# The vectors that one call assigns or searches for.
+# The most vectors that one call assigns or searches for, and the fewest that are worth a call of their own.
 BLOCK_ROWS = 4096
+MIN_BLOCK_ROWS = 64
 # Below any real difference in similarity. It spreads vectors of one direction over equal centres.
 _JITTER = 1e-12
 
@@ -62,13 +63,20 @@ def assign_shards(nodes: DataFrame, shard_rows: int, overlap: int) -> DataFrame:
 
 
 def meet_in_blocks(
-    visitors: DataFrame, hosts: DataFrame, sizes: DataFrame, meet: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    visitors: DataFrame,
+    hosts: DataFrame,
+    sizes: DataFrame,
+    meet: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    min_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Call ``meet`` with each block of a shard's visitors and all its hosts, for the shards that ``sizes`` lists.
 
-    ``sizes`` counts the visitors. The hosts are repeated for every block, so they must be few per shard.
+    ``sizes`` counts the visitors. The hosts are repeated for every block, so they must be few per shard. Blocks
+    shrink towards ``min_rows`` until a shard has one for every shuffle partition.
     """
-    n_blocks = F.ceil(F.col("size") / BLOCK_ROWS)
+    partitions = int(visitors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = F.ceil(F.greatest(F.col("size") / BLOCK_ROWS, F.least(F.col("size") / min_rows, F.lit(partitions))))
     dealt = join_skewed(visitors, sizes, "shard").withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
     repeated = join_skewed(hosts, sizes, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     # Both sides may stem from one frame, and new aliases keep their columns apart.
@@ -111,7 +119,8 @@ def _split(placed: DataFrame, crowded: DataFrame, shard_rows: int, overlap: int)
     rows = placed.select("node", "shard", "vector")
     sample = join_skewed(rows, crowded, "shard").where(F.pmod(F.xxhash64("node", "shard"), "size") < SAMPLE_ROWS)
     cells = sample.groupBy("shard").applyInArrow(fit, "shard long, centres array<double>, handicaps array<double>")
-    assigned = meet_in_blocks(rows, cells, crowded, assign, "node long, parent long, centre long, similarity double")
+    schema = "node long, parent long, centre long, similarity double"
+    assigned = meet_in_blocks(rows, cells, crowded, assign, schema, MIN_BLOCK_ROWS)
     return assigned.select("node", F.xxhash64("parent", "centre").alias("shard"), "similarity")
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardwright.llm import embedding_dedup, queries, vector_cores, vector_graph, vector_shards
+from cardwright.llm import embedding_dedup, queries, vector_balls, vector_cores, vector_graph, vector_shards
 from cardwright.llm.embedding_dedup import GraphSettings, find_similar_vectors
 from cardwright.llm.vector_shards import assign_shards, directions_of
 from tests.brute_force import lowest_connected
@@ -104,9 +104,54 @@ def test_the_audit_notices_a_poor_graph_and_has_it_rebuilt(spark, monkeypatch):
     rows = spark.createDataFrame(embeddings(vectors))
     assert find_similar_vectors(rows, settings=poor).agg(F.sum("n_links")).first()[0] >= 0.9 * true_links(vectors).sum()
 
-    monkeypatch.setattr(embedding_dedup, "MAX_REBUILDS", 0)
-    with pytest.warns(RuntimeWarning, match="audited links"):
-        assert find_similar_vectors(rows, settings=poor).first().audited_recall < 0.9
+
+def assert_exact(result, linked):
+    found = result.toArrow().sort_by("vec_id").to_pydict()
+    groups = lowest_connected([(n, n) for n in range(len(linked))] + np.argwhere(np.triu(linked)).tolist())
+    assert found["n_links"] == linked.sum(axis=1).tolist() and set(found["audited_recall"]) == {1.0}
+    assert found["component_id"] == [groups[number] for number in range(len(linked))]
+
+
+def test_a_label_on_which_no_graph_passes_the_audit_is_compared_exactly(spark, monkeypatch):
+    monkeypatch.setattr(vector_shards, "K_MEANS_STEPS", 0)
+    compared, link = [], embedding_dedup.link_exactly
+    monkeypatch.setattr(embedding_dedup, "link_exactly", lambda *it: compared.append(it[0].count()) or link(*it))
+    vectors, labels = np.vstack([planted(2)[:1200], np.ones((2, 32)) * [[1], [2]]]), np.repeat([0, 1], [1200, 2])
+    poor = GraphSettings(shard_rows=200, overlap=1, degree=2, beam=2, rebuilds=0)
+    result = find_similar_vectors(spark.createDataFrame(embeddings(vectors, labels)), settings=poor)
+    assert_exact(result, true_links(vectors) & (labels[:, None] == labels))
+    assert compared == [1200]
+
+
+def test_loose_groups_and_their_rims_are_linked_exactly_without_entering_the_graph(spark, monkeypatch):
+    dice, built, build = np.random.default_rng(8), [], embedding_dedup._build
+    monkeypatch.setattr(embedding_dedup, "_build", lambda *given: built.append(given[0].count()) or build(*given))
+    middles = np.array([np.cos(angle) * np.eye(64)[0] + np.sin(angle) * np.eye(64)[1] for angle in (0, 0.4)])
+    clouds = middles[dice.integers(0, 2, 2400)] + 0.02 * dice.normal(size=(2400, 64))
+    trail = clouds[0] + np.arange(1, 12)[:, None] * 0.15 * np.eye(64)[2]
+    vectors = np.vstack([clouds, clouds[:50], trail, dice.normal(size=(100, 64))]).astype(np.float32)
+    result = find_similar_vectors(spark.createDataFrame(embeddings(vectors)), settings=GraphSettings(shard_rows=200))
+    assert_exact(result, true_links(vectors))
+    assert len(built) == 1 and 100 < built[0] < 112
+
+
+def test_balls_wholly_in_or_out_of_range_need_no_tile(spark, monkeypatch):
+    dice, tiles, verify = np.random.default_rng(9), [], vector_balls._verify_tiles
+    monkeypatch.setattr(vector_balls, "_verify_tiles", lambda *given: tiles.append(given[:2]) or verify(*given))
+    angles = np.append(dice.uniform(0, 1, 900), dice.uniform(2, 2.1, 100))
+    vectors, copies = np.stack([np.cos(angles), np.sin(angles)], axis=1).astype(np.float32), 1 + np.arange(1000) % 3
+    columns = "vec_id AS node", "0L AS shard", "embedding AS vector", "1 + vec_id % 3 AS copies", "true AS is_member"
+    links = vector_balls.link_exactly(spark.createDataFrame(embeddings(vectors)).selectExpr(*columns), 0.98, 60)
+
+    linked = true_links(vectors)
+    assert by_key(links.groupBy("node").sum("n_links"), "node", "sum(n_links)") == dict(enumerate(linked @ copies))
+    assert set(lowest_connected([(row["node"], row["root"]) for row in rows_of(links)]).values()) == {0, 900}
+    n_balls, n_tiles = (rows.count() for rows in tiles[0])
+    assert n_tiles < 4 * n_balls < n_balls**2 / 8
+
+
+def test_an_audit_that_meets_no_link_reports_no_recall(spark):
+    assert find_similar_vectors(spark.createDataFrame(embeddings(np.eye(3)))).first().audited_recall is None
 
 
 def test_vectors_of_one_direction_still_split_into_bounded_shards(spark):
