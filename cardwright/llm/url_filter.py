@@ -23,8 +23,9 @@ _BYTES_PER_RULE = 64
 
 # Query parameters that only track the visitor.
 _TRACKING = r"(?i)^(?:utm_[a-z]*|fbclid|gclid|msclkid)(?:=|\z)"
-# Comments and scripts are matched too, so that tags inside them are passed over.
-_HEAD_TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+))"
+# Comments and the elements whose content is not markup are matched too, so that tags inside them are passed over.
+_QUOTING = "script|style|textarea|title|xmp|iframe|noembed|noframes|template"
+_HEAD_TAGS = rf"(?is)<(?:((?:link|meta)\s[^<>]*+)|!--.*?(?:-->|\z)|({_QUOTING})[\s/>].*?(?:</\2|\z))"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
@@ -52,7 +53,7 @@ def filter_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path, no alias and no rule. Null HTML has no links.
     A rule with a null or an unknown action is ignored. Repeated pages each get a row, other columns are not read,
-    and no pages give no rows.
+    and no pages give no rows. URLs and pages of any length are read whole.
     """
     address = F.col(url).cast("string")
     crawled = materialize(
@@ -99,13 +100,18 @@ def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
 
     label_counts = F.sequence(F.lit(1), F.lit(most_labels or 1))
     domains = F.transform(label_counts, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
-    candidates = places.withColumn("domain", F.explode(F.array_distinct(domains)))
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        candidates = candidates.join(F.broadcast(rules), "domain")
-    else:
-        candidates = join_skewed(candidates, rules, "domain")
+
+    def joined(rows: DataFrame, part_of_rules: DataFrame, on: list[str]) -> DataFrame:
+        if (size or 0) <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(part_of_rules), on)
+        return join_skewed(rows, part_of_rules, on)
+
+    # A path is cut at each length that a rule of its domain has, so it meets only the rules that fit it.
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    candidates = joined(places.withColumn("domain", F.explode(F.array_distinct(domains))), lengths, ["domain"])
+    cuts = F.transform(F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.left(F.col("path"), n))
+    fitting = joined(candidates.withColumn("prefix", F.explode(cuts)), rules, ["domain", "prefix"])
     best = F.max(F.struct(F.length(name), F.col("action") == ALLOW, name.alias("rule"), "action")).alias("best")
-    fitting = candidates.where(F.col("path").startswith(F.col("prefix")))
     return fitting.groupBy("host", "path").agg(best).select("host", "path", "best.rule", "best.action")
 
 

@@ -7,6 +7,7 @@ from urllib.parse import urljoin
 import pyarrow as pa
 
 from cardwright.llm import queries, url_filter
+from tests.brute_force import lowest_connected
 from tests.builders import by_key, physical_plan, stored_rows
 from tests.llm.samples import in_order, pages, write_corpus
 
@@ -53,6 +54,8 @@ def test_a_block_reaches_all_aliases_except_those_explicitly_allowed(spark):
         ("http://a.test/named?a=1&b=2", "", "block"),
         ("http://bad.test/pardoned/", canonical(bad), "allow"),
         ("http://a.test/3", f"<!-- {canonical(bad)} --><script>'{canonical(bad)}'</script>", "allow"),
+        ("http://a.test/7", f"<TEXTAREA>{canonical(bad)}</textarea><xmp>{canonical(bad)}", "allow"),
+        ("http://a.test/8", f"<title>a</title><title-bar>{canonical(bad)}", "block"),
         ("http://a.test/4", f'<link rel="stylesheet" href="{bad}"><a href="{bad}">', "allow"),
         ("http://a.test/5", canonical("/6") + canonical("/5") + "<link " * 20_000, "allow"),
         ("http://a.test/6", canonical("/5") + canonical("mailto:x") + canonical(""), "allow"),
@@ -86,3 +89,21 @@ def test_a_long_chain_and_a_hub_from_a_crawl_log_with_rules_too_large_to_broadca
     crawled = spark.createDataFrame(pages([None] * 460, chain + spokes))
     judged = url_filter.filter_urls(crawled, spark.createDataFrame(rules), redirects)
     assert in_order(judged, "verdict") == ["block"] * 60 + ["allow"] * 400
+
+
+def test_blocks_spread_over_random_links_as_union_find_says(spark):
+    dice = random.Random(2)
+    hosts, folders = ["a.com", "b.net", "c.net", "d.net", "example.org"], ["de/", "es/", "fr/", "it/"]
+    urls = [f"http://{dice.choice(hosts)}/{dice.choice(folders)}{number}" for number in range(500)]
+    declared = {url: dice.choice(urls) for url in dice.sample(urls[:400], 130)}
+    logged = [dice.sample(urls, 2) for _ in range(110)]
+    groups = lowest_connected([*zip(urls, urls), *declared.items(), *logged])
+    blocked = {groups[url] for url in urls if judge_plainly(url)[-1] == "block"}
+    ruled = {url: verdict for url in urls for _, _, rule, verdict in [judge_plainly(url)] if rule}
+    expected = [ruled.get(url, "block" if groups[url] in blocked else "allow") for url in urls[:400]]
+
+    crawled = pages([canonical(declared[url]) if url in declared else None for url in urls[:400]], urls[:400])
+    tables = map(spark.createDataFrame, (crawled, pa.table(list(zip(*logged)), ["source", "target"])))
+    judged = url_filter.filter_urls(next(tables), url_filter.rule_table(spark, queries.URL_RULES), next(tables))
+    assert in_order(judged, "verdict") == expected
+    assert expected.count("block") > list(ruled.values()).count("block") + 30
