@@ -83,13 +83,14 @@ def identify_languages(
     penalty_per_word: float = 0.02,
     min_familiar: float = 0.5,
 ) -> DataFrame:
-    """Add ``lang_pred``, ``score``, ``proportions`` and ``accepted``, from each whole text and nothing else.
+    """Add ``lang_pred``, ``score``, ``proportions``, ``converged`` and ``accepted``, from each whole text and nothing else.
 
     ``proportions`` maps the selected languages to their shares of the words. Each one after the first has to gain
     ``penalty`` plus ``penalty_per_word`` for every word, in log-likelihood. ``lang_pred`` has the largest share,
     ties going to the first by name. A word is familiar if some language explains it better than random n-grams do,
     and a text is ``accepted`` if at least ``min_familiar`` of its words are. ``score`` is the largest share, times
-    the probability that those words are in this language and no other, times the familiar share.
+    the probability that those words are in this language and no other, times the familiar share. ``converged``
+    is false for the rare text whose shares were still moving by more than ``TOLERANCE`` after ``MAX_STEPS``.
 
     A text that is null or has no letter is ``und``, scores 0 and isn't accepted. A model without languages calls
     all texts ``und``, but has no ground to refuse those with letters. Every row is kept, repeated or not, with its
@@ -100,18 +101,18 @@ def identify_languages(
     def identify(texts: pa.Array):
         words, familiar = _read_words(texts, model)
         has_letters, shares = words.lengths > 0, np.zeros((len(model.languages), len(texts)))
-        main, certainty = np.full(len(texts), -1), np.zeros(len(texts))
+        main, certainty, converged = np.full(len(texts), -1), np.zeros(len(texts)), np.ones(len(texts), bool)
         if model.languages and has_letters.any():
             words = words.of(has_letters)
             shares[:, has_letters] = selected = select_languages(words, penalty + penalty_per_word * words.totals())
-            main[has_letters], certainty[has_letters] = _main_language(words, selected)
+            main[has_letters], certainty[has_letters], converged[has_letters] = _main_language(words, selected)
         rows, languages = np.nonzero(shares.T)
         edges = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
         proportions = pa.MapArray.from_arrays(edges, pa.array(names[languages], pa.string()), shares[languages, rows])
         accepted = has_letters & ((familiar >= min_familiar) | (not model.languages))
-        return names[main], certainty * familiar, proportions, accepted
+        return names[main], certainty * familiar, proportions, converged, accepted
 
-    schema = "lang_pred string, score double, proportions map<string, double>, accepted boolean"
+    schema = "lang_pred string, score double, proportions map<string, double>, converged boolean, accepted boolean"
     return with_computed(docs, text_of(text), schema, identify, SLICE_BYTES // (1 + len(model.languages) // 16))
 
 
@@ -179,12 +180,15 @@ def select_languages(words: Words, penalties: np.ndarray) -> np.ndarray:
     return shares
 
 
-def _main_language(words: Words, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _main_language(words: Words, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's main language, the certainty of it, and whether a further step would leave its shares alone."""
     main, documents = shares.argmax(axis=0), np.arange(len(words.lengths))
-    belongs = words.responsibilities(shares)[np.repeat(main, words.lengths), np.arange(len(words.uses))]
+    responsibilities = words.responsibilities(shares)
+    converged = np.abs(words.totals(responsibilities) / words.totals() - shares).max(axis=0) <= TOLERANCE
+    belongs = responsibilities[np.repeat(main, words.lengths), np.arange(len(words.uses))]
     evidence = words.totals(np.log(words.likelihoods) * belongs).astype(np.float64)
     odds = np.exp(evidence - evidence.max(axis=0))
-    return main, (shares * odds / odds.sum(axis=0))[main, documents].clip(0, 1)
+    return main, (shares * odds / odds.sum(axis=0))[main, documents].clip(0, 1), converged
 
 
 def _read_words(texts: pa.Array, model: LanguageModel) -> tuple[Words, np.ndarray]:

@@ -74,7 +74,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     judged = identify_languages(docs, fit_languages(docs.where(~F.col("held_out"))))
     shares = F.map_entries("proportions").cast("array<struct<lang: string, share: double>>")
-    return judged.select("doc_id", "held_out", "lang_pred", "score", shares.alias("proportions"))
+    return judged.select("doc_id", "held_out", "lang_pred", "score", shares.alias("proportions"), "converged")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

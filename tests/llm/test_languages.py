@@ -1,6 +1,8 @@
 """Language identification on held-out documents, and on mixtures whose proportions are known."""
 
+import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +75,25 @@ def test_expectation_maximisation_finds_the_best_proportions_on_a_grid():
     assert fit[0] == pytest.approx(fits.max(), abs=0.01)
 
 
+def test_the_selected_languages_are_the_best_of_all_subsets(model):
+    dice = random.Random(3)
+    sizes = [0, 0, 1, 2, 4, 9, 150]
+    texts = [" ".join(prose(seed, dice.choice(sizes), name) for name in NAMES) + " or" for seed in range(300)]
+    words, _ = languages._read_words(pa.array(texts), model)
+    penalties, subsets = 8 + 0.02 * words.totals(), np.array(list(product([False, True], repeat=3))[1:])
+    fits = [languages.estimate_proportions(words, np.tile(subset[:, None], len(texts)))[1] for subset in subsets]
+    best = subsets[(fits - np.outer(subsets.sum(axis=1), penalties)).argmax(axis=0)]
+    assert np.mean(((languages.select_languages(words, penalties) > 0).T == best).all(axis=1)) >= 0.97
+    assert set(best.sum(axis=1)) == {1, 2, 3}
+
+
+def test_shares_that_have_not_settled_are_reported(spark, model, monkeypatch):
+    texts = [f"{prose(1, 300)} {prose(1, 100, 'south')}", prose(2, 50), None]
+    assert [row["converged"] for row in identify(spark, model, texts)] == [True] * 3
+    monkeypatch.setattr(languages, "MAX_STEPS", 0)
+    assert [row["converged"] for row in identify(spark, model, texts[:1])] == [False]
+
+
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_are_refused(spark, model):
     *letterless, unknown = identify(spark, model, [None, "", "12 + 3 = 15", "😀 — ½ \u0301", "日本語 のテキスト ไทย"])
     assert model.languages == NAMES
