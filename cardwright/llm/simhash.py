@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from cardwright.errors import ConfigurationError
 from cardwright.llm.batches import reduce_rows, shingle_spans, spare_name, split_runs, text_of, with_computed
 from cardwright.llm.groups import with_groups
-from cardwright.plans.basics import join_skewed, materialize, union_all
+from cardwright.plans.basics import join_skewed, materialize, measure, union_all
+from cardwright.plans.prefilters import split_by
 
 HASH_SEED = 42
 N_BYTES = 8
@@ -68,12 +69,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group that ``find_near_duplicates`` forms, with all its columns.
 
-    It is the one with the lowest key. Of rows that agree in key and text, any one stays.
+    It is the one with the lowest key. Of rows that agree in key and text, any one stays. Only the rows that may have to
+    go are shuffled with their texts.
     """
     name = spare_name(docs, "identity")
     grouped = _group_rows(docs, key, text, shingle_words, max_distance)
-    firsts = grouped.where(F.col("row") == F.col("group_first")).select(F.col("row").alias(name)).distinct()
-    return docs.withColumn(name, _identity(key, text)).dropDuplicates([name]).join(firsts, name, "left_semi").drop(name)
+    fates = grouped.groupBy(F.col("row").alias(name), (F.col("row") != F.col("group_first")).alias("loses")).count()
+    contested, count = measure(fates.where("loses OR count > 1"), F.count("*"))
+    suspects, alone = split_by(docs.withColumn(name, _identity(key, text)), contested.select(name), (count, None, None))
+    spared = join_skewed(suspects.select(name, F.struct("*").alias("whole")), contested.where("loses"), name, "anti")
+    return alone.union(spared.dropDuplicates([name]).select("whole.*")).drop(name)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, list_rows: int = LIST_ROWS) -> DataFrame:
