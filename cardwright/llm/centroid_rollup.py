@@ -26,7 +26,9 @@ from cardwright.plans.basics import join_skewed, materialize, union_all
 TASK_NODES = 1024
 
 
-def subtree_totals(nodes: DataFrame, walks: DataFrame, values: Sequence[str], task_nodes: int = TASK_NODES) -> DataFrame:
+def subtree_totals(
+    nodes: DataFrame, walks: DataFrame, values: Sequence[str], task_nodes: int = TASK_NODES
+) -> DataFrame:
     """``node``, and each of the integer columns ``values`` summed over the node's subtree, itself included.
 
     ``nodes`` has a row of ``node``, ``parent`` (null for a root), ``depth``, ``weight`` and ``walk`` per node. A weight

@@ -25,7 +25,8 @@ def digest_members(rows: DataFrame, group: str, member: str, run_ids: int = RUN_
     The members are sorted across the cluster and spelled out in runs of at most ``run_ids``. Only the hashing itself
     is sequential by nature, and it takes one run at a time.
     """
-    ranked = assign_ids(rows.select(F.col(group).alias("group"), F.col(member).alias("id")), "rank", -1, ["group", "id"])
+    members = rows.select(F.col(group).alias("group"), F.col(member).alias("id"))
+    ranked = assign_ids(members, "rank", -1, ["group", "id"])
     spelled = F.array_join(F.sort_array(F.collect_list("id")).cast("array<string>"), ",").cast("binary")
     runs = ranked.rows.groupBy("group", F.expr(f"rank div {run_ids}").alias("run")).agg(spelled.alias("ids"))
     schema = rows.select(group, F.lit("").alias("sha256")).schema

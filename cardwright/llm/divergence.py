@@ -160,7 +160,7 @@ def audit_sources(profiles: TermProfiles, top: int = 50) -> DataFrame:
     """Both reports as ``(lang, source, part, item, value, rank)``, where ``part`` is ``pair`` or ``term``."""
     reports = {"pair": source_distances(profiles), "term": telling_terms(profiles, top)}
     return union_all(
-        report.toDF(*_GROUP, "item", "value", "rank").withColumn("part", F.lit(part)) for part, report in reports.items()
+        rows.toDF(*_GROUP, "item", "value", "rank").withColumn("part", F.lit(part)) for part, rows in reports.items()
     ).select(*_GROUP, "part", "item", "value", "rank")
 
 

@@ -89,6 +89,7 @@ def assemble(packed: DataFrame) -> DataFrame:
     """``(sequence_id, ids, offsets)`` from packed pieces that kept their ``ids``.
 
     ``offsets`` tells where each piece begins, for attention masks. A sequence has at most ``capacity`` pieces.
+    A piece with a null ``sequence_id`` is in no sequence, null ``ids`` add nothing to theirs, and no rows give no rows.
     """
     sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id")
     ids = F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)")

@@ -78,12 +78,21 @@ def test_the_command_writes_sequences_without_the_masked_address(spark, planted,
     assert "[</w> email</w> ]</w>" in decoded and "@" not in decoded
 
 
+def test_a_very_long_text_passes_every_stage_whole(spark, tmp_path, word_tokenizer):
+    # The contact data is made up. Numbered words keep so long a text from repeating itself.
+    long = " ".join(f"{word}{number}" for number, word in enumerate(prose(1, 150_000).split()))
+    table = documents([f"{long} ana@mail.example", f"{long} ana@mail.example again"], lang=["north"] * 2)
+    pieces = rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path, documents=table, labels=labels({0: 1}))))
+    ids = b"".join(piece["ids"] for piece in sorted(pieces, key=lambda piece: piece["piece"]))
+    assert np.frombuffer(ids, "<u4").tolist() == [*word_tokenizer[1].encode(f"{long} [EMAIL]").ids, 0]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     docs = documents([], lang=pa.array([], pa.string()))
     folder = write_corpus(tmp_path, documents=docs, labels=labels({}), pages=pages([]), embeddings=embeddings([]))
     every_query = [value for value in vars(queries).values() if getattr(value, "__module__", "") == queries.__name__]
     results = run_together(spark, lambda query: query(spark, folder).collect(), [corpus_pipeline.run, *every_query])
-    assert results == [[]] * 11
+    assert results == [[]] * 13
 
 
 def test_clashing_columns_change_no_result_and_are_replaced_or_left_alone(spark, word_tokenizer):

@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 
-from cardwright.llm import languages, packing, quality, simhash
+from cardwright.llm import divergence, languages, packing, quality, simhash, toxicity
 from cardwright.llm.embedding_dedup import find_similar_vectors
+from cardwright.llm.prefix_trie import build_prefix_trie
 from cardwright.plans.basics import run_together
 from tests.llm.samples import documents, embeddings, prose
 
@@ -27,7 +28,14 @@ def test_interrupted_tasks_change_no_result(spark, word_tokenizer):
     names = [("north", "south")[number % 2] for number in range(60)]
     texts = [prose(number % 40, 60 + 25 * (number % 40), name) for number, name in enumerate(names)]
     docs, points = spark.createDataFrame(documents(texts, lang=names)), np.random.default_rng(1).normal(size=(40, 16))
+    # The chat turns are made up for the test.
+    turns = docs.selectExpr("doc_id div 3 AS conv_id", "doc_id % 3 AS turn", "lang AS role", "left(text, 1) AS text")
+    sourced, marks = (docs.selectExpr("*", f"doc_id % 2 + doc_id % 3 AS {name}") for name in ("source", "toxic"))
+    small = toxicity.TrainingSettings(bits=12, steps=5)
     cases = [
+        (turns, lambda rows: build_prefix_trie(rows, task_nodes=30).nodes),
+        (sourced, lambda rows: divergence.audit_sources(divergence.profile_sources(rows, min_documents=5))),
+        (docs, lambda rows: toxicity.score_toxicity(rows, toxicity.fit_toxicity(rows, marks, settings=small))),
         (docs, lambda rows: packing.pack(packing.cut_into_pieces(rows, word_tokenizer[0]))),
         (docs, simhash.find_near_duplicates),
         (docs, lambda rows: languages.identify_languages(docs, languages.fit_languages(rows))),
