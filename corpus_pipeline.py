@@ -5,7 +5,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Cheap filters come
 first, duplicates go before masking makes different texts alike, and packing sees the final texts. All stages but
 the last return the columns that they were given, with nulls and extra columns as they were. A repeated row is
-judged like any other until the third stage drops it, and an empty table gives an empty one.
+judged like any other until the third stage drops it, and an empty table gives an empty one. Every stage takes a
+text of any length whole; only packing cuts it, into pieces that together hold all of it.
 """
 
 from __future__ import annotations
