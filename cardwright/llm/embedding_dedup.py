@@ -309,7 +309,7 @@ def _adjacency(edges: np.ndarray) -> np.ndarray:
 
 
 def _count_links_exactly(nodes: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
-    """``(node, shard, n_true)`` for those of the first nodes that have links, from comparing them with all in blocks."""
+    """``(node, shard, n_true)`` for the sample's nodes that have links, from comparing them with all in blocks."""
     probes = {group: (rows["node"].to_numpy(), matrix_of(rows["vector"])) for group, rows in by_shard(sample)}
     shards = sample.sort_by("node")["shard"].to_numpy()
 

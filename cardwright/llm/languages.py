@@ -83,7 +83,7 @@ def identify_languages(
     penalty_per_word: float = 0.02,
     min_familiar: float = 0.5,
 ) -> DataFrame:
-    """Add ``lang_pred``, ``score``, ``proportions``, ``converged`` and ``accepted``, from each whole text and nothing else.
+    """Add ``lang_pred``, ``score``, ``proportions``, ``converged`` and ``accepted``, from each whole text alone.
 
     ``proportions`` maps the selected languages to their shares of the words. Each one after the first has to gain
     ``penalty`` plus ``penalty_per_word`` for every word, in log-likelihood. ``lang_pred`` has the largest share,
