@@ -11,11 +11,17 @@ from cardwright.model.schema import Table
 from cardwright.model.tables import DECLARED, LEDGER, STATEMENTS
 from cardwright.operators import balances
 from cardwright.plans.basics import measure
-from cardwright.sources.tables import DELETED, Tables, name_of
-from cardwright.sources.warehouse import Batch, Warehouse
+from cardwright.sources.files import Folder
+from cardwright.sources.tables import DELETED, Layout, Tables, name_of
+from cardwright.sources.warehouse import MAX_PATCHES, Batch, Warehouse
 
 UNCLOSED_DAYS = "unclosed_days"
 
+# A lookup opens a bucket in every clustered part, so a table that has gathered so many is rewritten as one.
+MAX_CLUSTERED_PARTS = 32
+# A stream doesn't wait for the night once a table's patches have grown to this size.
+MAX_PATCH_BYTES = 8 << 20
+
 
 def tidy_up(warehouse: Warehouse) -> None:
     """Fold corrections into the ledger, cluster the recent tokens and marks, and refresh the summary of days."""
@@ -24,6 +30,21 @@ def tidy_up(warehouse: Warehouse) -> None:
     summarize_unclosed_days(warehouse)
 
 
+def tidy_between_batches(warehouse: Warehouse) -> None:
+    """Do only what a stream's small publications have made worthwhile by now."""
+
+    def is_overgrown(layout: Layout) -> bool:
+        sizes = (Folder(warehouse.spark, patch).size() for patch in layout.patches)
+        return len(layout.patches) >= MAX_PATCHES and sum(sizes) >= MAX_PATCH_BYTES
+
+    layouts = warehouse.tables().layouts
+    if LEDGER.name in layouts and is_overgrown(layouts[LEDGER.name]):
+        fold_corrections(warehouse)
+    if any(layout.clustered_by and is_overgrown(layout) for layout in layouts.values()):
+        cluster_recent_rows(warehouse)
+    warehouse.fold_small_parts()
+
+
 def fold_corrections(warehouse: Warehouse) -> None:
     """Rewrite the days of the ledger that have corrections, so that reading needs no join any more.
 
@@ -38,11 +59,15 @@ def fold_corrections(warehouse: Warehouse) -> None:
 
 
 def cluster_recent_rows(warehouse: Warehouse) -> None:
-    """Move the tokens and marks that have arrived since the last run into buckets. Older buckets keep their files."""
+    """Move the tokens and marks that have arrived since the last run into buckets.
+
+    Older buckets keep their files, until they are spread over too many parts or several percent of their rows have
+    been changed. Then the table is rewritten.
+    """
     waiting = [
         name
         for name, layout in warehouse.tables().layouts.items()
-        if layout.clustered_by and (layout.over_extract or len(layout.parts) > len(layout.buckets))
+        if layout.clustered_by and (len(layout.parts) > len(layout.buckets) or layout.patches)
     ]
     if waiting:
         with warehouse.batch("cluster_recent_rows") as batch:
@@ -52,14 +77,17 @@ def cluster_recent_rows(warehouse: Warehouse) -> None:
 
 def _cluster(batch: Batch, name: str) -> None:
     layout, recent = batch.tables.layouts[name], batch.tables.unpatched(name, buckets=())
-    left_over = None
+    left_over, n_left_over = None, 0
     if layout.patches:
         key, patches = list(layout.key), batch.tables.patches(name)
-        for_older_rows, count = measure(patches.join(recent, key, "left_anti"), F.count("*"))
+        left_over, n_left_over = measure(patches.join(recent, key, "left_anti"), F.count("*"))
         changed = patches.where(~F.col(DELETED)).drop(DELETED).join(recent, key, "left_semi")
         recent = recent.join(patches, key, "left_anti").unionByName(changed).select(*recent.columns)
-        left_over = for_older_rows if count else None
-    batch.cluster(name, recent, left_over)
+    # A part of n buckets holds about 4 * n * n rows.
+    if len(layout.buckets) >= MAX_CLUSTERED_PARTS or 4 * n_left_over > sum(n * n for n in layout.buckets.values()):
+        batch.rewrite(name)
+    else:
+        batch.cluster(name, recent, left_over if n_left_over else None)
 
 
 def compact(warehouse: Warehouse, table: Table | str) -> None:

@@ -197,8 +197,10 @@ class Batch:
         return replace(layout, parts=(self._write_part(name, rows, layout, unique),), large_parts=0)
 
     def _with_buckets(self, name: str, rows: DataFrame, layout: Layout, unique: str | None = None) -> Layout:
-        n_buckets = bucket_count(rows.count())
-        buckets = {**layout.buckets, self._write_part(name, rows, layout, unique, n_buckets): n_buckets}
+        buckets = dict(layout.buckets)
+        if n_rows := rows.count():
+            n_buckets = bucket_count(n_rows)
+            buckets[self._write_part(name, rows, layout, unique, n_buckets)] = n_buckets
         return replace(layout, over_extract=False, parts=tuple(buckets), large_parts=len(buckets), buckets=buckets)
 
     def _new_path(self, name: str, kind: str) -> str:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cardwright.jobs.upkeep import tidy_between_batches
 from cardwright.model.schema import Table
 from cardwright.sources.tables import Tables
 from cardwright.sources.warehouse import Batch, Warehouse
@@ -64,7 +65,7 @@ def start_stream(
                 # Spark only saves a stateful stream's state if the batch is read to its end.
                 rows.write.format("noop").mode("append").save()
             return
-        warehouse.fold_small_parts()
+        tidy_between_batches(warehouse)
         if carried:
             carried.refresh(warehouse)
         with warehouse.batch(name) as batch:

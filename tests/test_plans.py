@@ -19,7 +19,18 @@ from cardwright.plans.similarity import similar_texts
 from cardwright.queries.catalog import QUERIES
 from cardwright.sources.extract import typed_scan
 from tests.brute_force import edit_distance, lowest_connected
-from tests.builders import at, block, by_key, one_card, physical_plan, posting, request, rows_of, statement
+from tests.builders import (
+    at,
+    block,
+    by_key,
+    jobs_started,
+    one_card,
+    physical_plan,
+    posting,
+    request,
+    rows_of,
+    statement,
+)
 
 
 @pytest.fixture(scope="module")
@@ -176,3 +187,10 @@ def test_balances_read_only_five_ledger_columns_and_filter_in_the_scan(spark, sa
     for scan in scans:
         assert "Output [5]" in scan
         assert "EqualTo(status,ACT)" in scan and "GreaterThanOrEqual(created_at" in scan
+
+
+@pytest.mark.parametrize(("name", "most_jobs"), [("authorize_sequential", 40), ("process_idempotent", 54)])
+def test_counts_and_bounds_of_a_payment_batch_cost_no_jobs_of_their_own(spark, sample_dir, name, most_jobs):
+    with jobs_started(spark) as jobs:
+        QUERIES[name](spark, sample_dir)
+    assert 0 < len(jobs) <= most_jobs

@@ -13,6 +13,7 @@ from cardwright.queries import balances, tokens
 from cardwright.sources import warehouse as warehouse_module
 from cardwright.sources.tables import DELETED, VERSION
 from cardwright.sources.warehouse import Warehouse, trial_warehouse
+from cardwright.streaming.runner import read_feed, start_stream
 from tests.builders import (
     account,
     at,
@@ -32,6 +33,7 @@ from tests.builders import (
     token,
     tuples,
     unreadable,
+    write_rows,
 )
 
 
@@ -206,3 +208,31 @@ def test_a_small_batch_opens_few_token_files_and_old_tokens_still_replay(spark,
     codes = by_key(tokens.validate_tokens(spark, warehouse.root), "request_id", "result_code")
     assert codes == {0: "APPROVED", 1: "CARD_BLK", 2: "APPROVED", 3: None, 4: None}
     assert warehouse.read(TOKENS).count() == 5001
+
+
+def test_a_token_table_with_many_changed_old_rows_is_rewritten(warehouse_with):
+    warehouse = warehouse_with(transaction_tokens=[token(f"t{number}") for number in range(300)])
+    upkeep.compact(warehouse, TOKENS)
+    for n_used, n_patches in ((3, 1), (40, 0)):
+        change_rows(warehouse, TOKENS, [token(f"t{number}", used=True) for number in range(n_used)])
+        upkeep.cluster_recent_rows(warehouse)
+        layout = warehouse.tables().layouts[TOKENS.name]
+        assert (len(layout.parts), len(layout.patches)) == (1, n_patches)
+        assert tuples(warehouse.read(TOKENS).groupBy("used").count()) == {(True, n_used), (False, 300 - n_used)}
+
+
+def test_a_stream_folds_and_clusters_its_own_changes_once_they_have_grown(spark, warehouse_with, tmp_path, monkeypatch):
+    monkeypatch.setattr(upkeep, "MAX_PATCHES", 3)
+    monkeypatch.setattr(upkeep, "MAX_PATCH_BYTES", 1)
+    warehouse = warehouse_with(card_transactions=list(map(posting, range(4))), transaction_tokens=[token("t")])
+    for number in range(4):
+        write_rows(tmp_path / f"{number}.parquet", LEDGER, [posting(number, 99)])
+
+    def correct(batch, arrived):
+        batch.merge(LEDGER, arrived)
+        batch.merge(TOKENS, batch.tables.read(TOKENS).withColumn("card_id", F.col("card_id") + 1))
+
+    start_stream("correct", warehouse, read_feed(spark, str(tmp_path), LEDGER, 1), correct).awaitTermination()
+    assert [len(warehouse.tables().layouts[table.name].patches) for table in (LEDGER, TOKENS)] == [1, 1]
+    assert by_key(warehouse.read(LEDGER), "transaction_id", "amount") == dict.fromkeys(range(4), 99)
+    assert by_key(warehouse.read(TOKENS), "token", "card_id") == {"t": 5}
