@@ -37,13 +37,16 @@ def apply_blocks(warehouse: Warehouse, events: DataFrame) -> None:
         arrived = tables.unseen(cards.block_events(events), "event_id", BLOCK_EVENTS)
         arrived, extent = measure(arrived, extent_of("block_id"))
         touched = prefilter_by(arrived.select("block_id"), extent)
-        blocks = touched(tables.read(CARD_BLOCKS))
-        if tables.has(BLOCK_EVENTS):
-            earlier = materialize(touched(tables.read(BLOCK_EVENTS)))
-            blocks, arrived = cards.rewind_blocks(blocks, earlier), union_all([arrived, earlier.drop("refusal")])
-        changed = cards.apply_blocks(blocks, tables.look_up(CARDS, arrived.select("card_id")), arrived)
+        blocks, all_events = touched(tables.read(CARD_BLOCKS)), arrived
+        earlier = materialize(touched(tables.read(BLOCK_EVENTS))) if tables.has(BLOCK_EVENTS) else None
+        if earlier is not None:
+            blocks, all_events = cards.rewind_blocks(blocks, earlier), union_all([arrived, earlier.drop("refusal")])
+        changed = cards.apply_blocks(blocks, tables.look_up(CARDS, all_events.select("card_id")), all_events)
         batch.merge(CARD_BLOCKS, changed.blocks)
-        batch.merge(BLOCK_EVENTS, changed.events, key=["event_id"])
+        batch.append(BLOCK_EVENTS, changed.events.join(arrived, "event_id", "left_semi"))
+        if earlier is not None:
+            overturned = changed.events.join(arrived, "event_id", "left_anti").subtract(earlier)
+            batch.merge(BLOCK_EVENTS, overturned, key=["event_id"])
 
 
 def issue_cards(warehouse: Warehouse, events: DataFrame) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +25,15 @@ CLOSED_CYCLES = "closed_cycles"
 RESTATED_STATEMENTS = "restated_statements"
 
 
-def ledger_by_day(tables: Tables, by_account: Prefilter = keep_all) -> balances.LedgerByDay:
-    """The ledger of all or some accounts, with the summary of their unclosed days if there is one."""
-    summary = unclosed_days(tables)
-    summary = None if summary is None else by_account(summary)
-    return balances.LedgerByDay(lambda days: by_account(tables.read(LEDGER, days)), summary)
+def ledger_by_day(tables: Tables) -> balances.LedgerByDay:
+    """The ledger, with the summary of its unclosed days if there is one."""
+    return balances.LedgerByDay(partial(tables.read, LEDGER), unclosed_days(tables))
 
 
 def live_balances(tables: Tables, by_account: Prefilter = keep_all) -> DataFrame:
     """The accounts with their checkpoint and current balance."""
     accounts, closed = (by_account(tables.read(table)) for table in (ACCOUNTS, STATEMENTS))
-    return balances.realtime_balance(accounts, closed, ledger_by_day(tables, by_account))
+    return balances.realtime_balance(accounts, closed, ledger_by_day(tables).only(by_account))
 
 
 def close_statements(warehouse: Warehouse, run_time: datetime) -> None:

@@ -19,32 +19,40 @@ UNCLOSED_DAYS = "unclosed_days"
 
 # A lookup opens a bucket in every clustered part, so a table that has gathered so many is rewritten as one.
 MAX_CLUSTERED_PARTS = 32
-# A stream doesn't wait for the night once a table's patches have grown to this size.
+# Beyond this size, Spark would soon stop broadcasting a table's patches, and every read would shuffle the table.
 MAX_PATCH_BYTES = 8 << 20
 
 
 def tidy_up(warehouse: Warehouse) -> None:
-    """Fold corrections into the ledger, cluster the recent tokens and marks, and refresh the summary of days."""
+    """Fold corrections into the ledger, cluster the recent tokens and marks, and refresh the summary of days.
+
+    Any other table is compacted if its patches have grown large, and small parts are folded if there are many.
+    """
     fold_corrections(warehouse)
     cluster_recent_rows(warehouse)
+    for name, layout in warehouse.tables().layouts.items():
+        if _has_large_patches(warehouse, layout):
+            compact(warehouse, name)
     summarize_unclosed_days(warehouse)
+    warehouse.fold_small_parts()
 
 
 def tidy_between_batches(warehouse: Warehouse) -> None:
     """Do only what a stream's small publications have made worthwhile by now."""
-
-    def is_overgrown(layout: Layout) -> bool:
-        sizes = (Folder(warehouse.spark, patch).size() for patch in layout.patches)
-        return len(layout.patches) >= MAX_PATCHES and sum(sizes) >= MAX_PATCH_BYTES
-
     layouts = warehouse.tables().layouts
-    if LEDGER.name in layouts and is_overgrown(layouts[LEDGER.name]):
+    crowded = (name for name, layout in layouts.items() if len(layout.patches) >= MAX_PATCHES)
+    overgrown = [name for name in crowded if _has_large_patches(warehouse, layouts[name])]
+    if LEDGER.name in overgrown:
         fold_corrections(warehouse)
-    if any(layout.clustered_by and is_overgrown(layout) for layout in layouts.values()):
+    if any(layouts[name].clustered_by for name in overgrown):
         cluster_recent_rows(warehouse)
     warehouse.fold_small_parts()
 
 
+def _has_large_patches(warehouse: Warehouse, layout: Layout) -> bool:
+    return sum(Folder(warehouse.spark, patch).size() for patch in layout.patches) >= MAX_PATCH_BYTES
+
+
 def fold_corrections(warehouse: Warehouse) -> None:
     """Rewrite the days of the ledger that have corrections, so that reading needs no join any more.
 

@@ -18,7 +18,7 @@ from cardwright.functions.times import DAY_MICROS, Days, calendar_day, day_at, d
 from cardwright.model.codes import CREDIT
 from cardwright.model.schema import TOTAL
 from cardwright.plans.basics import join_skewed, measure, union_all
-from cardwright.plans.prefilters import prefilter_by
+from cardwright.plans.prefilters import Prefilter, prefilter_by
 
 # The cutoff of an account that has no statement yet.
 NO_CUTOFF = date(1900, 1, 1)
@@ -32,6 +32,10 @@ class LedgerByDay(NamedTuple):
     read: Callable[[Days], DataFrame]
     unclosed_days: DataFrame | None = None
 
+    def only(self, by_account: Prefilter) -> LedgerByDay:
+        summary = None if self.unclosed_days is None else by_account(self.unclosed_days)
+        return LedgerByDay(lambda days: by_account(self.read(days)), summary)
+
 
 class Checkpoints(NamedTuple):
     """Materialized accounts with their ``cutoff_date``: how many, the oldest, and the one that nearly all reach."""
@@ -92,7 +96,8 @@ def measure_checkpoints(accounts: DataFrame) -> Checkpoints:
     cutoff = F.col("cutoff_date")
     usual = F.percentile_approx(F.unix_date(F.nullif(cutoff, calendar_day(NO_CUTOFF))), LAGGING_SHARE)
     rows, count, *days = measure(accounts, F.count("*"), F.min(F.unix_date(cutoff)), usual)
-    return Checkpoints(rows, count, *(NO_CUTOFF if day is None else day_at(day * DAY_MICROS) for day in days))
+    # Where no account has a statement, all of them lag behind.
+    return Checkpoints(rows, count, *(date.max if day is None else day_at(day * DAY_MICROS) for day in days))
 
 
 def unclosed_rows(checkpoints: Checkpoints, ledger: LedgerByDay) -> DataFrame:

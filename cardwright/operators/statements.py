@@ -27,6 +27,7 @@ from cardwright.operators.balances import (
 )
 from cardwright.plans.basics import earliest, flag_matches, join_skewed, materialize, union_all
 from cardwright.plans.ordered import accumulate, last_before, running_sum
+from cardwright.plans.prefilters import prefilter_by
 
 MINIMUM_PAYMENT_RATE = Decimal("0.10")
 DAYS_TO_PAY = 15
@@ -57,7 +58,9 @@ def close_statements(accounts: DataFrame, statements: DataFrame, ledger: LedgerB
         .where(F.col("cutoff_date") <= today)
         .withColumn("edge", midnight("cutoff_date"))
     )
-    unclosed = daily_totals(unclosed_rows(due, ledger)).drop("row_count")
+    # On any one night, only a small part of the accounts is due.
+    of_due = prefilter_by(due.rows.select("account_id"), (due.n_accounts, None, None))
+    unclosed = daily_totals(unclosed_rows(due, ledger.only(of_due))).drop("row_count")
 
     in_time = Window.partitionBy("account_id").orderBy("edge")
     closing = F.col("closing_balance")

@@ -38,6 +38,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def has_match(self, glob: str) -> bool:
+        return bool(self._fs.globStatus(self._child(glob)))
+
     def names(self) -> list[str]:
         """The sorted names of the entries that aren't hidden."""
         entries = self._fs.listStatus(self._path) if self._fs.exists(self._path) else []

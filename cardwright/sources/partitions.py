@@ -14,10 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.functions.times import DayRange, Days, calendar_day, day_of, interval
+from cardwright.functions.times import DAY_MICROS, DayRange, Days, calendar_day, day_at, day_of, interval
 
 DAY = "dated_on"
 BUCKET = "bucket"
+# Up to so many wanted folders are named outright, which spares listing the files of all the others.
+MAX_NAMED_FOLDERS = 1000
 
 
 def days_around(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> DayRange:
@@ -67,6 +69,18 @@ def in_buckets(rows: DataFrame, buckets: Collection[int] | None) -> DataFrame:
     return rows if buckets is None else rows.where(_is_among(BUCKET, buckets))
 
 
+def wanted_folders(days: Days | None, buckets: Collection[int] | None) -> str | None:
+    """A glob for the folders of a few single days or buckets, or None if all folders have to be listed."""
+    if isinstance(days, list):
+        column, values = DAY, {day_at(number * DAY_MICROS) for number in days}
+    else:
+        column, values = BUCKET, buckets
+    # The first and the last date also stand for all days beyond them.
+    if values is None or len(values) > MAX_NAMED_FOLDERS or not {date.min, date.max}.isdisjoint(values):
+        return None
+    return f"{column}={{{','.join(map(str, sorted(values)))}}}"
+
+
 def _is_among(number: str, wanted: Iterable[int]) -> Column:
     # As text, thousands of numbers reach the JVM in one call instead of one each.
     listed = ", ".join(map(str, sorted(wanted)))

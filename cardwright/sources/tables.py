@@ -19,7 +19,15 @@ from cardwright.plans.basics import union_all
 from cardwright.plans.prefilters import Extent, prefilter_by
 from cardwright.sources.extract import typed_scan
 from cardwright.sources.files import Folder
-from cardwright.sources.partitions import BUCKET, DAY, buckets_holding, in_buckets, not_rewritten, on_days
+from cardwright.sources.partitions import (
+    BUCKET,
+    DAY,
+    buckets_holding,
+    in_buckets,
+    not_rewritten,
+    on_days,
+    wanted_folders,
+)
 
 # Bookkeeping columns in the files of a warehouse: the version that wrote a row, and whether it deleted it.
 VERSION = "_version"
@@ -131,7 +139,8 @@ class Tables:
         if since is None or self.has(name) and since < self.layouts[name].feed_from:
             return None
         if self.changed_in(name) <= since:
-            return self.stamped(name).withColumn(DELETED, F.lit(False)).limit(0)
+            nothing = self.scan_parts(name, ()) if self.has(name) else self.stamped(name).limit(0)
+            return nothing.withColumn(DELETED, F.lit(False))
         layout = self.layouts[name]
         rows = self.scan_parts(name, _newer(layout.parts, since)).withColumn(DELETED, F.lit(False))
         if patches := _newer([*layout.folded_patches, *layout.patches], since):
@@ -232,10 +241,13 @@ class Tables:
         """The stamped rows of some parts of a table, without the days that were rewritten since."""
         layout = self.layouts[name]
         schema = f"{layout.schema}, {VERSION} int"
+        globs = {part: wanted_folders(days, buckets if part in layout.buckets else None) for part in parts}
+        parts = [part for part, glob in globs.items() if glob is None or Folder(self.spark, part).has_match(glob)]
         if not parts:
             return self.spark.createDataFrame([], schema).limit(0)
 
-        def scan(folder: str, paths: Iterable[str]) -> DataFrame:
+        def scan(folder: str, alike: Iterable[str]) -> DataFrame:
+            paths = (posixpath.join(part, globs[part] or "") for part in alike)
             rows = self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
             # Parts without rows have no folders to take partition columns from.
             if layout.dated_by and DAY in rows.columns:
@@ -245,8 +257,8 @@ class Tables:
                 rows = in_buckets(rows, buckets).drop(BUCKET)
             return rows.drop("part")
 
-        alike = groupby(parts, lambda part: (posixpath.dirname(part), part in layout.buckets))
-        return union_all(scan(folder, paths) for (folder, _), paths in alike)
+        runs = groupby(parts, lambda part: (posixpath.dirname(part), part in layout.buckets))
+        return union_all(scan(folder, alike) for (folder, _), alike in runs)
 
     def _scan_patches(self, name: str, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(f"{self.layouts[name].schema}, {DELETED} boolean, {VERSION} int").parquet(*paths)

@@ -44,7 +44,7 @@ def current_balances(warehouse):
 @pytest.fixture
 def bank(spark, extract, tmp_path):
     """Account 1 is new, account 2 was last closed in February, and the other 38 on 10 June. It is 15 June."""
-    ages = {1: [0, 20], 2: [0, 60, 200]} | {number: [0, 10 * number + 1] for number in range(3, 41)}
+    ages = {1: [0, 20], 2: [0, 60, 200]} | {number: [0, 31 + 50 * (number % 3)] for number in range(3, 41)}
     cutoffs = {2: date(2024, 2, 10)} | dict.fromkeys(range(3, 41), date(2024, 6, 10))
     tables = {
         **one_card(),
