@@ -27,6 +27,9 @@ _SIBLINGS = {"li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "tr": "
 NO_HEADING = 9
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Parts of names that a program has made up, such as "3ad9f2", and whole sets of classes, such as "ac ad ae".
+_GENERATED = re.compile("(?<![A-Za-z0-9])[A-Za-z]*+[0-9]++[A-Za-z][A-Za-z0-9]*+|(?<=[-_])[a-f]++[0-9]{3,}")
+_MAX_TINY_NAMES = 2
 # The Unicode blocks of Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese, which put no spaces between words.
 _UNSPACED = re.compile("[฀-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff]")
 _CHARACTERS_PER_WORD = 2
@@ -48,6 +51,7 @@ class Element:
     start: int = 0
     end: int = 0
     names: tuple[tuple[str, ...], ...] = ()
+    id_words: tuple[str, ...] = ()
     holder: Element | None = None
     n_words: int = 0
     own_words: int = 0
@@ -102,7 +106,7 @@ def count_words(text: str) -> int:
 
 
 def name_words(name: str) -> tuple[str, ...]:
-    return tuple(word.lower() for word in _NAME_WORDS.findall(name))
+    return tuple(word.lower() for word in _NAME_WORDS.findall(_GENERATED.sub("", name)))
 
 
 class _Reader(HTMLParser):
@@ -189,7 +193,13 @@ class _Reader(HTMLParser):
 def _read_attributes(element: Element, attributes: dict[str, str | None]) -> None:
     style = (attributes.get("style") or "").replace(" ", "").lower()
     element.is_invisible |= "hidden" in attributes or "display:none" in style
-    # Within code, classes name its syntax. A heading's id is made from its own words.
-    naming = () if element.parent.in_code else ("class", "role") if element.tag in HEADINGS else ("class", "id", "role")
-    names = " ".join(filter(None, map(attributes.get, naming))).split()
-    element.names += tuple(filter(None, map(name_words, names)))
+    # Within code, classes name its syntax, and in the rows and heads of a table, its parts.
+    if element.parent.in_code or element.tag in ("caption", "th", "thead", "tr"):
+        return
+    names = " ".join(filter(None, map(attributes.get, ("class", "role")))).split()
+    if len(longer := [name for name in names if len(name) > 2]) < len(names) - _MAX_TINY_NAMES:
+        names = longer
+    # A heading's id is made from its own words.
+    if element.tag not in HEADINGS and element.parent.tag not in HEADINGS:
+        element.id_words = name_words(attributes.get("id") or "")
+    element.names += tuple(filter(None, [*map(name_words, names), element.id_words]))

@@ -8,6 +8,7 @@ whatever they say, while the same names elsewhere suggest furniture, which enoug
 from __future__ import annotations
 
 import math
+from collections import Counter
 from typing import NamedTuple
 
 from cardwright.llm.page_elements import BOXES, HEADINGS, PROSE, Element, Page, name_words
@@ -23,7 +24,8 @@ IN_CORE, IN_TITLE = "in the core", "in the title"
 # The shape of the outermost element whose name suggests furniture.
 FEW_WORDS, SOME_WORDS, MANY_WORDS, VERY_MANY_WORDS = "few words", "some words", "many words", "very many words"
 COMPOUND, SELF_TITLED, ONLY_HEADINGS = "compound name", "named after its heading", "header of only headings"
-MOSTLY_LINKS, INLINE, INLINE_COMPOUND = "mostly links", "inline element", "inline with a compound name"
+MOSTLY_LINKS, SECTION_ID = "mostly links", "section named by its id"
+INLINE, INLINE_COMPOUND = "inline element", "inline with a compound name"
 
 # What each feature adds to the log-odds of main text, until labelled pages tell otherwise.
 STRUCTURE_PRIORS = {
@@ -31,7 +33,7 @@ STRUCTURE_PRIORS = {
     **{PROSE_WORDS: 1.0, BOX_WORDS: -0.7, LINK_WORDS: -3.2},
     **{INLINE_TAG: 1.0, PROSE_TAG: 0.2, BOX_TAG: -2.0, FURNITURE: -3.4},
     **{FEW_WORDS: -2.0, SOME_WORDS: 1.0, MANY_WORDS: 0.5, VERY_MANY_WORDS: 1.5, MOSTLY_LINKS: -3.0},
-    **{COMPOUND: 3.0, SELF_TITLED: 4.0, ONLY_HEADINGS: 8.0, INLINE: 3.0, INLINE_COMPOUND: 9.0},
+    **{COMPOUND: 3.0, SELF_TITLED: 4.0, ONLY_HEADINGS: 8.0, SECTION_ID: 2.0, INLINE: 3.0, INLINE_COMPOUND: 11.0},
 }
 # Likewise for the words of tags, classes, ids and roles: those that nearly always, usually or often name furniture.
 _SURE_NAMES = """ad ads adsbygoogle advert advertisement adverts aside breadcrumb breadcrumbs comment comments
@@ -41,15 +43,17 @@ _LIKELY_NAMES = """advertising alert banner consent cookie cookies copyright dia
 _POSSIBLE_NAMES = "foot form header related share sharing side social widget"
 NAME_PRIORS = {
     word: prior
-    for words, prior in ((_SURE_NAMES, -15.0), (_LIKELY_NAMES, -10.5), (_POSSIBLE_NAMES, -6.0))
+    for words, prior in ((_SURE_NAMES, -17.0), (_LIKELY_NAMES, -10.5), (_POSSIBLE_NAMES, -6.0))
     for word in words.split()
 }
 # A class with one of these words, such as "has-sidebar", describes the layout around the content.
 _LAYOUT_WORDS = frozenset("category has no tag with without".split())
 
-# A box scores as the core by the log of its words, plus these for a heading that it dominates and for a mark.
+# A box scores as the core by the log of its words, of which those in plain boxes just inside it count half. It gains
+# for a heading by its share of the text there, and for a mark that holds an <h1> or much of the page, which a teaser
+# doesn't. It loses for doubtful names.
 _HEADING_BONUS = {1: 3.0, 2: 2.0, 3: 1.0}
-_MARK_BONUS = 1.5
+_MARK_BONUS, _TITLED_MARK_BONUS = 1.5, 4.5
 _NAME_INFLUENCE = 0.3
 _MIN_CORE_SCORE = 1.0
 # Of the words that have no prior, a token is described by those of its nearest elements.
@@ -109,18 +113,27 @@ def read_tokens(page: Page, use_marks: bool = True) -> list[Token]:
 
 def _find_core(page: Page, use_marks: bool) -> tuple[Element | None, dict[Element, float]]:
     """The box whose own words are likeliest to be the article's, and what names hold against each element."""
-    doubts, titled, marked = {None: 0.0}, {None: 0.0}, {None: False}
-    core, best = None, _MIN_CORE_SCORE
+    doubts, words = {None: 0.0}, Counter()
     for element in page.elements:
-        parent = element.parent
-        doubts[element] = doubts[parent] + min(map(_doubt, element.names), default=0)
-        titled[element] = max(titled[parent], _HEADING_BONUS.get(element.top_heading, 0) / (element.n_words or 1e9))
-        marked[element] = marked[parent] or use_marks and element.is_landmark
-        if words := element.own_words:
-            bonus = titled[element] * words + _MARK_BONUS * marked[element]
-            if (score := math.log1p(words) + bonus + _NAME_INFLUENCE * doubts[element]) > best:
-                core, best = element, score
-    return core, doubts
+        doubts[element] = doubts[element.parent] + min(map(_doubt, element.names), default=0)
+        if element.own_words:
+            words[element] += element.own_words
+            if element.parent and doubts[element] == doubts[element.parent.holder]:
+                words[element.parent.holder] += element.own_words / 2
+
+    titled, marked = {None: 0.0}, {None: 0.0}
+    undoubted = max(sum(box.own_words for box in words if not doubts[box]), 1)
+    for element in page.elements:
+        heading = _HEADING_BONUS.get(element.top_heading, 0) / math.sqrt(element.n_words or math.inf)
+        mark = _TITLED_MARK_BONUS if element.top_heading == 1 else _MARK_BONUS * min(element.n_words / undoubted, 1)
+        titled[element] = max(titled[element.parent], heading)
+        marked[element] = max(marked[element.parent], mark * (use_marks and element.is_landmark))
+
+    def score(box: Element) -> float:
+        bonus = titled[box] * math.sqrt(words[box]) + marked[box]
+        return math.log1p(words[box]) + bonus + _NAME_INFLUENCE * doubts[box]
+
+    return max((box for box in words if score(box) > _MIN_CORE_SCORE), key=score, default=None), doubts
 
 
 def _find_title(page: Page, core: Element, article: Element | None, doubts: dict[Element, float]) -> Element | None:
@@ -154,6 +167,8 @@ def _settings(
 ) -> dict[Element, _Setting]:
     wrappers = {element for inner in (core, title) if inner for element in inner.lineage()}
     content_names = {name for element in wrappers for name in element.names}
+    # Where nothing bounds the article, a single word such as "widget" is too common to vouch for another element.
+    distinctive = {name for name in content_names if frame is None and len(name) > 1}
     settings: dict[Element, _Setting] = {}
     for element in page.elements:
         setting = settings.get(element.parent) or _Setting()
@@ -161,7 +176,8 @@ def _settings(
             words = (f"around:{word}" for name in element.names for word in name)
             setting = setting._replace(around=_distinct(*setting.around, *words)[-_NEAREST_WORDS:])
         elif element.names:
-            setting = _named(page, element, setting, content_names if frame and frame.encloses(element) else set())
+            vouched = content_names if frame and frame.encloses(element) else distinctive
+            setting = _named(page, element, setting, vouched)
         settings[element] = setting
     return settings
 
@@ -170,7 +186,7 @@ def _named(page: Page, element: Element, outer: _Setting, content_names: set[tup
     """Add an element's names to its setting. Of one that extends a name around the core, only the addition counts."""
     names = []
     for name in element.names:
-        shared = max((len(known) for known in content_names if name[: len(known)] == known), default=0)
+        shared = next((n for n in range(min(len(name), _NEAREST_WORDS), 0, -1) if name[:n] in content_names), 0)
         names.append((name, _words_of(name[shared:]) if _LAYOUT_WORDS.isdisjoint(name) else ()))
     words = [word for _, own in names for word in own]
     other = _distinct(*outer.other, *(word for word in words if word not in NAME_PRIORS))[-_NEAREST_WORDS:]
@@ -182,15 +198,19 @@ def _named(page: Page, element: Element, outer: _Setting, content_names: set[tup
     is_compound = all(len(_words_of(name)) > 1 for name in suspects)
     if element.tag in PROSE or element.tag in BOXES:
         n_words, mostly_links = element.n_words, element.link_words > element.n_words
-        heading = element.first_heading if is_compound and not mostly_links else None
+        # An id is often made from the heading of a passage, and then tells its topic and not its role.
+        by_id = suspects == [element.id_words] and not mostly_links
+        heading = element.first_heading if by_id and (is_compound or n_words >= 15) else None
+        is_self_titled = heading and set(name_words(page.text_of(heading))).issuperset(element.id_words)
         shape = {
             FEW_WORDS: n_words < 15,
             SOME_WORDS: n_words >= 15,
             MANY_WORDS: n_words >= 40,
             VERY_MANY_WORDS: n_words >= 150,
             MOSTLY_LINKS: mostly_links,
-            COMPOUND: is_compound,
-            SELF_TITLED: heading and set(name_words(page.text_of(heading))).issuperset(suspects[0]),
+            COMPOUND: is_compound or is_self_titled and element.tag == "section",
+            SELF_TITLED: is_self_titled,
+            SECTION_ID: by_id and element.tag == "section",
             # An <h1> that isn't the title is the site's name.
             ONLY_HEADINGS: "header" in telling and element.top_heading > 1 and element.heading_words >= max(n_words, 1),
         }

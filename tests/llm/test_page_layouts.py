@@ -55,6 +55,36 @@ CASES = {
         f"<article>{section('cookie-recipes', '<h2>Cookie recipes</h2>')}</article>",
         [TITLE, FIRST, "Cookie recipes", SECOND],
     ),
+    "generated names": (
+        f'<article><h1>{TITLE}</h1><p id="3ad1">{FIRST}</p><p class="ac ad ae css-ad9132">{SECOND}</p></article>',
+        PLAIN,
+    ),
+    "table head": (
+        f'<article><h1>{TITLE}</h1>{TEXT}<table><tr class="header"><th>kind<th>size<tr><td>a<td>1</table></article>',
+        [*PLAIN, "kind", "size", "a", "1"],
+    ),
+    "long small print": (f"<article><h1>{TITLE}</h1>{TEXT}</article><div><p>{prose(8, 3000)}</p></div>", PLAIN),
+    "a box per paragraph": (
+        f"<div><h1>{TITLE}</h1>{f'<div>{SECOND}</div>' * 12}</div><div><p>{prose(8, 90)}</p></div>",
+        [TITLE, *[SECOND] * 12],
+    ),
+    "names of the layout": (
+        f'<div class="sidebar-right nav-open"><div class="ad-free"><h1><a href="/">{TITLE}</a></h1>{TEXT}</div></div>',
+        PLAIN,
+    ),
+    "named after its topic": (
+        f"<main>{section('navigation', '<h2><span id=ads>Navigation</span></h2>')}</main>",
+        [TITLE, FIRST, "Navigation", SECOND],
+    ),
+    "marked teasers": (
+        f"<div><h1>{TITLE}</h1><div><div>{FIRST}</div></div><div><div>{SECOND}</div></div></div>"
+        + f"<article><h2><a>{TITLE}</a></h2><p>{prose(9, 40)}</p></article>" * 3,
+        PLAIN,
+    ),
+    "widgets without a mark": (
+        "".join(widget("text", block) for block in (f"<h2>{TITLE}</h2>", f"<p>{FIRST}", "<p>brief", f"<p>{SECOND}")),
+        [TITLE, FIRST, "brief", SECOND],
+    ),
     "code": (
         f'<article><h1>{TITLE}</h1>{TEXT}<pre><code>x <span class="hljs-comment"># one</span></code></pre></article>',
         [*PLAIN, "x # one"],
