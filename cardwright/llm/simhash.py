@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.errors import ConfigurationError
-from cardwright.llm.batches import reduce_rows, shingle_spans, spare_name, split_runs, text_of, with_computed
+from cardwright.llm.batches import reduce_rows, shingle_spans, split_runs, text_of, with_computed
 from cardwright.llm.groups import with_groups
 from cardwright.plans.basics import join_skewed, materialize, measure, union_all
 from cardwright.plans.prefilters import split_by
@@ -72,13 +72,13 @@ def drop_near_duplicates(
     It is the one with the lowest key. Of rows that agree in key and text, any one stays. Only the rows that may have to
     go are shuffled with their texts.
     """
-    name = spare_name(docs, "identity")
     grouped = _group_rows(docs, key, text, shingle_words, max_distance)
-    fates = grouped.groupBy(F.col("row").alias(name), (F.col("row") != F.col("group_first")).alias("loses")).count()
+    fates = grouped.groupBy("row", (F.col("row") != F.col("group_first")).alias("loses")).count()
     contested, count = measure(fates.where("loses OR count > 1"), F.count("*"))
-    suspects, alone = split_by(docs.withColumn(name, _identity(key, text)), contested.select(name), (count, None, None))
-    spared = join_skewed(suspects.select(name, F.struct("*").alias("whole")), contested.where("loses"), name, "anti")
-    return alone.union(spared.dropDuplicates([name]).select("whole.*")).drop(name)
+    named = docs.select(_identity(key, text).alias("row"), F.struct("*").alias("whole"))
+    suspects, alone = split_by(named, contested.select("row"), (count, None, None))
+    spared = join_skewed(suspects, contested.where("loses"), "row", "left_anti").dropDuplicates(["row"])
+    return alone.union(spared).select("whole.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = 2, list_rows: int = LIST_ROWS) -> DataFrame:

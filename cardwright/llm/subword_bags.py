@@ -86,7 +86,9 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     runs = split_runs(pc.utf8_lower(texts), _WORD_BYTES)
     vocabulary, places = runs.numbered()
-    cells, counts = np.unique(rows_of(runs.lengths) << 32 | places, return_counts=True)
+    # A text's words stay in the order of their first use, so that its sums round alike in any batch.
+    used = pa.array(rows_of(runs.lengths) << 32 | places).dictionary_encode()
+    cells, counts = used.dictionary.to_numpy(), np.bincount(used.indices.to_numpy())
     return vocabulary, cells.astype(np.int32), counts.astype(np.float32), np.bincount(cells >> 32, minlength=len(texts))
 
 

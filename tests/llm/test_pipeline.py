@@ -88,8 +88,9 @@ def test_a_very_long_text_passes_every_stage_whole(spark, tmp_path, word_tokeniz
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path):
-    docs = documents([], lang=pa.array([], pa.string()))
-    folder = write_corpus(tmp_path, documents=docs, labels=labels({}), pages=pages([]), embeddings=embeddings([]))
+    docs = documents([], lang=pa.array([], pa.string()), source=pa.array([], pa.string()))
+    marks = labels({}).append_column("toxic", pa.array([], pa.int32()))
+    folder = write_corpus(tmp_path, documents=docs, labels=marks, pages=pages([]), embeddings=embeddings([]))
     every_query = [value for value in vars(queries).values() if getattr(value, "__module__", "") == queries.__name__]
     results = run_together(spark, lambda query: query(spark, folder).collect(), [corpus_pipeline.run, *every_query])
     assert results == [[]] * 13
