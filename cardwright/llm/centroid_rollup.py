@@ -20,10 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwright.plans.basics import join_skewed, materialize, union_all
+from cardwright.plans.basics import join_skewed, materialize, measure, union_all
 
 # A component of at most so many nodes is finished within one task. It picks the plan, never the result.
 TASK_NODES = 1024
+# A small forest is split further, down to this size, until it has a component for every shuffle partition.
+MIN_TASK_NODES = 64
 
 
 def subtree_totals(
@@ -37,7 +39,9 @@ def subtree_totals(
     """
     unsplit = nodes.select("node", "parent", "depth", "weight", "walk", *values)
     tops = walks.where(F.col("parent").isNull()).select("walk", F.col("node").alias("top"))
-    unsplit, small, credits = materialize(join_skewed(unsplit, tops, "walk")), [], []
+    unsplit, n_nodes = measure(join_skewed(unsplit, tops, "walk"), F.count("*"))
+    fair_share = n_nodes // int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task_nodes, small, credits = min(task_nodes, max(fair_share, MIN_TASK_NODES)), [], []
     while True:
         sizes = unsplit.groupBy("top").agg(F.count("*").alias("n_nodes"), F.max("weight").alias("top_weight"))
         large = materialize(sizes.where(F.col("n_nodes") > task_nodes).drop("n_nodes"))
