@@ -30,7 +30,7 @@ def keep_all(table: DataFrame) -> DataFrame:
     return table
 
 
-def extent_of(ids: str) -> Column:
+def extent_of(ids: Column | str) -> Column:
     """The aggregate that gives the ``Extent`` of a column of numeric ids."""
     return F.struct(F.count(ids).alias("n"), F.min(ids).alias("lowest"), F.max(ids).alias("highest"))
 

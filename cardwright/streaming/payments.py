@@ -6,21 +6,28 @@ each batch's postings and used tokens are published before the next one starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwright.functions.rules import holds
+from cardwright.functions.times import days_near, epoch_micros
 from cardwright.jobs.closing import live_balances
-from cardwright.jobs.payments import Pending, answer_attempts, decide_and_post, unanswered
+from cardwright.jobs.payments import DECISIONS, Pending, answer_attempts, decide_and_post, unanswered
 from cardwright.model.tables import ACCOUNTS, LEDGER, STATEMENTS
 from cardwright.operators.authorization import credit_terms, terms_after
-from cardwright.operators.feeds import REQUEST_ORDER
+from cardwright.operators.duplicates import DUPLICATE_WINDOW
+from cardwright.plans.basics import measure
+from cardwright.plans.prefilters import extent_of
 from cardwright.sources.warehouse import Batch, Warehouse
 from cardwright.streaming.runner import Carried, start_stream
 
 LATE_REQUESTS = "late_requests"
-LAST_DECIDED = "last_decided_request"
+
+# The time, in microseconds, and the id of the last request decided. They are published with each batch.
+_LAST_DECIDED = ("stream_authorize.decided_at", "stream_authorize.decided_id")
+_BEFORE_ALL = -(2**63)
 
 RUNNING_BALANCES = Carried(
     "running_balances", lambda tables: credit_terms(live_balances(tables)), sources=(ACCOUNTS, STATEMENTS, LEDGER)
@@ -30,20 +37,20 @@ RUNNING_BALANCES = Carried(
 def stream_authorize(warehouse: Warehouse, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Decide and post requests in call order.
 
-    A decision is never revised, so a new request that arrives after later ones were decided is set aside.
+    A decision is never revised, so a new request that arrives after later ones were decided is set aside. Neither
+    such a request nor a redelivered one makes a batch read any card, balance or day of the ledger.
     """
 
     def decide(batch: Batch, arrived: DataFrame) -> None:
-        tables, position = batch.tables, F.struct(*REQUEST_ORDER)
-        pending = Pending.of(unanswered(tables, arrived, LATE_REQUESTS))
-        positions = pending.rows.select(position.alias("position"))
-        is_late = F.lit(False)
-        if tables.has(LAST_DECIDED):
-            is_late = holds(position < tables.read(LAST_DECIDED).scalar())
-            positions = positions.union(tables.read(LAST_DECIDED))
-        _carry_balances(batch, decide_and_post(batch, pending.where(~is_late), tables.read(RUNNING_BALANCES.name)))
-        batch.append(LATE_REQUESTS, pending.rows.where(is_late))
-        batch.replace(LAST_DECIDED, positions.agg(F.max("position").alias("position")))
+        tables = batch.tables
+        last_decided = tuple(tables.progress.get(name, _BEFORE_ALL) for name in _LAST_DECIDED)
+        new = _Arrivals.of(unanswered(tables, arrived, LATE_REQUESTS), last_decided)
+        # The first batch publishes both tables even if they are empty, so that they can always be read.
+        if new.last or not tables.has(DECISIONS):
+            _carry_balances(batch, decide_and_post(batch, new.in_time, tables.read(RUNNING_BALANCES.name)))
+        if new.n_late or not tables.has(LATE_REQUESTS):
+            batch.append(LATE_REQUESTS, new.late)
+        batch.progress.update(zip(_LAST_DECIDED, new.last or last_decided))
 
     return start_stream("stream_authorize", warehouse, requests, decide, every, RUNNING_BALANCES)
 
@@ -57,5 +64,31 @@ def stream_idempotent(warehouse: Warehouse, requests: DataFrame, every: str | No
     return start_stream("stream_idempotent", warehouse, requests, answer, every, RUNNING_BALANCES)
 
 
+class _Arrivals(NamedTuple):
+    """New requests, split in one pass into those ``in_time``, of which ``last`` is the latest, and the ``late``."""
+
+    in_time: Pending
+    last: tuple[int, int] | None
+    late: DataFrame
+    n_late: int
+
+    @classmethod
+    def of(cls, requests: DataFrame, last_decided: tuple[int, int]) -> _Arrivals:
+        position = _position(epoch_micros("requested_at"), F.col("request_id"))
+        is_late = position < _position(*map(F.lit, last_decided))
+        rows, cards, days, last, n_late = measure(
+            requests,
+            extent_of(F.when(~is_late, F.col("card_id"))),
+            days_near(F.when(~is_late, F.col("requested_at")), DUPLICATE_WINDOW),
+            F.max(F.when(~is_late, position)),
+            F.count(F.when(is_late, True)),
+        )
+        return cls(Pending(rows.where(~is_late), cards, days), last, rows.where(is_late), n_late)
+
+
+def _position(micros: Column, request_id: Column) -> Column:
+    return F.struct(micros.cast("long").alias("at"), request_id.cast("long").alias("request_id"))
+
+
 def _carry_balances(batch: Batch, decisions: DataFrame) -> None:
     batch.merge(RUNNING_BALANCES.name, terms_after(decisions), key=["account_id"])

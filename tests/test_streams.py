@@ -22,6 +22,7 @@ from tests.builders import (
     event,
     new_limit,
     one_card,
+    only_days_readable,
     posting,
     request,
     rows_of,
@@ -86,6 +87,27 @@ def test_authorization_sets_late_requests_aside_and_sees_other_jobs_postings(war
     assert by_key(warehouse.read(LEDGER), "transaction_id", "amount") == {1: 80, 2: 50, 3: 70}
 
 
+def test_late_and_redelivered_requests_open_no_day_of_the_ledger(warehouse_with, feeder):
+    warehouse = warehouse_with(**one_card(100), card_transactions=[posting(1, 10, created_at=at(days=-2))])
+    upkeep.compact(warehouse, LEDGER)
+    deliver = feeder(payments.stream_authorize, warehouse, TERMINAL_REQUESTS)
+    before, first, after = (request(number, 45, requested_at=at()) for number in (4, 5, 6))
+    deliver([first])
+    with only_days_readable(warehouse, LEDGER):
+        deliver([first, before])
+    with only_days_readable(warehouse, LEDGER, 0):
+        deliver([before, after, request(3, 1, requested_at=at()), request(7, requested_at=at(days=-2)), request(8, 1)])
+
+    assert by_key(warehouse.read(DECISIONS), "request_id", "code") == {5: "APPROVED", 6: "APPROVED", 8: "INSUF_LIM"}
+    assert by_key(warehouse.read(payments.LATE_REQUESTS), "request_id", "amount") == {3: 1, 4: 45, 7: 10}
+
+
+def test_a_first_batch_without_payments_publishes_empty_tables(warehouse_with, feeder):
+    warehouse = warehouse_with(**one_card())
+    feeder(payments.stream_authorize, warehouse, TERMINAL_REQUESTS)([request(1, call_type="TOKEN")])
+    assert warehouse.read(DECISIONS).isEmpty() and warehouse.read(payments.LATE_REQUESTS).isEmpty()
+
+
 def test_a_crash_after_charging_charges_nothing_twice(warehouse_with, feeder, monkeypatch):
     warehouse = warehouse_with(**one_card(100), transaction_tokens=list(map(token, "abc")))
     deliver = feeder(payments.stream_idempotent, warehouse, TERMINAL_REQUESTS)
