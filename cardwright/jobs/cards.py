@@ -13,7 +13,8 @@ from cardwright.model.tables import ACCOUNTS, CARD_BINS, CARD_BLOCKS, CARD_REQUE
 from cardwright.operators import cards, issuance
 from cardwright.operators.constraints import with_defaults
 from cardwright.plans.basics import join_skewed, materialize, measure, union_all
-from cardwright.plans.prefilters import extent_of, prefilter_by
+from cardwright.plans.prefilters import Prefilter, extent_of, prefilter_by
+from cardwright.sources.tables import Tables
 from cardwright.sources.warehouse import Warehouse
 
 BLOCK_EVENTS = "block_events"
@@ -53,31 +54,45 @@ def issue_cards(warehouse: Warehouse, events: DataFrame) -> None:
     """Take card requests through review, enter them in the register, and issue a card for each approved one.
 
     Requests and masked reviews are kept, so the two may arrive in different runs and in either order, and a review
-    may answer a renewal. Once a request has its card, later events no longer change it.
+    may answer a renewal. Once a request has its card, later events no longer change it. Of the stored tables, only
+    the rows that the events concern are shuffled.
     """
     with warehouse.batch("issue_cards") as batch:
         tables = batch.tables
         arrived = {CARD_REQUEST_EVENTS: cards.card_requests(events), CARD_REVIEW_EVENTS: cards.card_reviews(events)}
         arrived = {log: tables.unseen(rows, "event_id", log) for log, rows in arrived.items()}
-        requests, reviews = arrived.values()
-        if tables.has(CARD_REQUEST_EVENTS):
-            touched = union_all(rows.select("card_request_id") for rows in arrived.values()).distinct()
-            if tables.has(REQUEST_OUTCOMES):
-                settled = tables.read(REQUEST_OUTCOMES).where(F.col("outcome") == cards.ISSUED)
-                touched = touched.join(settled, "card_request_id", "left_anti")
-            known = (rows.unionByName(tables.read(log)) if tables.has(log) else rows for log, rows in arrived.items())
-            requests, reviews = (join_skewed(rows, touched, "card_request_id", "left_semi") for rows in known)
-
-        accounts = tables.read(ACCOUNTS)
-        reviewed = cards.review_card_requests(requests, reviews, tables.read(CARDS), accounts, tables.read(CARD_BINS))
+        touched = union_all(rows.select("card_request_id") for rows in arrived.values()).distinct()
+        touched, extent = measure(touched, extent_of("card_request_id"))
+        by_request = prefilter_by(touched, extent)
+        requests, reviews = _with_earlier_events(tables, arrived, touched, by_request)
+
+        requests, account_ids = measure(requests, extent_of("account_id"))
+        accounts = tables.look_up(ACCOUNTS, requests.select("account_id"), account_ids)
+        accounts, person_ids = measure(accounts, extent_of("person_id"))
+        holders = tables.look_up(PERSONS, accounts.select("person_id"), person_ids)
+        earlier_cards = by_request(tables.read(CARDS))
+        reviewed = cards.review_card_requests(requests, reviews, earlier_cards, accounts, tables.read(CARD_BINS))
         numbered = batch.number(CARDS, reviewed, ["card_request_id"], where=F.col("outcome") == cards.ISSUED)
-        batch.append(CARDS, cards.issued_cards(numbered, accounts, tables.read(PERSONS)))
+        batch.append(CARDS, cards.issued_cards(numbered, accounts, holders))
         batch.merge(REQUEST_OUTCOMES, numbered, key=["card_request_id"])
         batch.merge(CARD_REQUESTS, cards.registered_requests(numbered))
         for log, rows in arrived.items():
             batch.append(log, rows)
 
 
+def _with_earlier_events(
+    tables: Tables, arrived: dict[str, DataFrame], touched: DataFrame, by_request: Prefilter
+) -> list[DataFrame]:
+    """For each log, the new and the earlier events of the ``touched`` requests that haven't got their card yet."""
+    if not tables.has(CARD_REQUEST_EVENTS):
+        return list(arrived.values())
+    if tables.has(REQUEST_OUTCOMES):
+        settled = by_request(tables.read(REQUEST_OUTCOMES)).where(F.col("outcome") == cards.ISSUED)
+        touched = touched.join(settled, "card_request_id", "left_anti")
+    known = (new.unionByName(by_request(tables.read(log))) if tables.has(log) else new for log, new in arrived.items())
+    return [join_skewed(rows, touched, "card_request_id", "left_semi") for rows in known]
+
+
 def renew_expiring_cards(warehouse: Warehouse, run_time: datetime) -> None:
     """Raise a card request for each active card that expires by the end of the month, or note what holds it back.
 

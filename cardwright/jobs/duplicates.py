@@ -11,6 +11,7 @@ from cardwright.functions.times import days_near
 from cardwright.model.tables import DUPLICATE_REVIEWS, LEDGER
 from cardwright.operators import duplicates
 from cardwright.operators.duplicates import DUPLICATE_WINDOW
+from cardwright.operators.reversals import ORIGINAL
 from cardwright.plans.basics import materialize, measure, union_all
 from cardwright.plans.prefilters import extent_of, prefilter_by
 from cardwright.sources.tables import Tables
@@ -21,6 +22,8 @@ REVIEW_TRAIL = "duplicate_review_trail"
 REFUSED_REVIEWS = "refused_duplicate_reviews"
 
 _ENTRY_KEY = ["transaction_id", "duplicate_of"]
+# The version up to which the log has been matched with the ledger's reversals.
+_MATCHED_UNTIL = "duplicate_log.matched_until"
 
 
 def log_duplicates(warehouse: Warehouse, run_time: datetime) -> None:
@@ -58,10 +61,25 @@ def _unsearched(tables: Tables) -> DataFrame:
 
 
 def resolve_duplicates(warehouse: Warehouse) -> None:
-    """Close the entries of the duplicate log whose second charge has been reversed."""
+    """Close the entries of the duplicate log whose second charge has been reversed.
+
+    The first run matches the whole log. Later ones follow the change feeds of the log and the ledger, so the entries
+    that merely stay open cost nothing.
+    """
     with warehouse.batch("resolve_duplicates") as batch:
-        resolved = duplicates.resolve_duplicates(batch.tables.read(DUPLICATE_LOG), batch.tables.read(LEDGER))
-        batch.merge(DUPLICATE_LOG, resolved, _ENTRY_KEY)
+        batch.merge(DUPLICATE_LOG, duplicates.resolve_duplicates(*_unmatched(batch.tables)), _ENTRY_KEY)
+        batch.progress[_MATCHED_UNTIL] = batch.version
+
+
+def _unmatched(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """All entries and all reversals of the charges that got a new or changed one of either since the last match."""
+    log, ledger, since = tables.read(DUPLICATE_LOG), tables.read(LEDGER), tables.progress.get(_MATCHED_UNTIL)
+    entries, postings = tables.changes(DUPLICATE_LOG, since), tables.changes(LEDGER, since)
+    if entries is None or postings is None:
+        return log, ledger
+    charges = entries.select("transaction_id").union(postings.select(ORIGINAL).dropna())
+    charges, extent = measure(charges, extent_of("transaction_id"))
+    return log.transform(prefilter_by(charges, extent)), ledger.transform(prefilter_by(charges.toDF(ORIGINAL), extent))
 
 
 def apply_duplicate_reviews(warehouse: Warehouse, reviews: DataFrame) -> None:

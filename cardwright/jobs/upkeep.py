@@ -38,7 +38,11 @@ def tidy_up(warehouse: Warehouse) -> None:
 
 
 def tidy_between_batches(warehouse: Warehouse) -> None:
-    """Do only what a stream's small publications have made worthwhile by now."""
+    """Do only what a stream's small publications have made worthwhile by now.
+
+    That includes the tables in which streams keep their state. Their patches would otherwise grow to hold every key
+    ever touched, and each batch would shuffle them all.
+    """
     layouts = warehouse.tables().layouts
     crowded = (name for name, layout in layouts.items() if len(layout.patches) >= MAX_PATCHES)
     overgrown = [name for name in crowded if _has_large_patches(warehouse, layouts[name])]
@@ -46,6 +50,9 @@ def tidy_between_batches(warehouse: Warehouse) -> None:
         fold_corrections(warehouse)
     if any(layouts[name].clustered_by for name in overgrown):
         cluster_recent_rows(warehouse)
+    for name in overgrown:
+        if name != LEDGER.name and not layouts[name].clustered_by:
+            compact(warehouse, name)
     warehouse.fold_small_parts()
 
 

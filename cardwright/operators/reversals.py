@@ -27,9 +27,9 @@ def reversal_requests(events: DataFrame) -> DataFrame:
 
 def judge_reversals(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each request with its ``outcome`` and, if that is REVERSED, the columns it inherits from the original."""
-    originals = ledger.transform(prefilter_by(requests.select("transaction_id"))).select(
-        "transaction_id", *_INHERITED, (is_debit() & is_active()).alias("reversible")
-    )
+    requested = prefilter_by(requests.select("transaction_id"))
+    originals = requested(ledger).select("transaction_id", *_INHERITED, (is_debit() & is_active()).alias("reversible"))
+    linked = requested(ledger.select(F.col(ORIGINAL).alias("transaction_id"))).distinct()
     unexplained = F.col("reason").isNull() | F.col("actor").isNull()
     position = F.struct(*EVENT_ORDER)
     firsts = requests.where(~unexplained).groupBy("transaction_id").agg(F.min(position).alias("first"))
@@ -43,8 +43,8 @@ def judge_reversals(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     return (
         join_skewed(requests, originals, "transaction_id", "left")
         .transform(join_skewed, firsts, "transaction_id", "left")
+        .transform(flag_matches, linked, "is_linked")
         .withColumnRenamed("transaction_id", ORIGINAL)
-        .transform(flag_matches, ledger.select(ORIGINAL).dropna().distinct(), "is_linked")
         .withColumn("outcome", outcome)
         .withColumns({name: F.when(is_granted(), F.col(name)) for name in _INHERITED})
         .drop("reversible", "first", "is_linked")

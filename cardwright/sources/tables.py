@@ -16,7 +16,7 @@ from cardwright.functions.times import Days
 from cardwright.model.schema import Table
 from cardwright.model.tables import DECLARED, REGISTERS
 from cardwright.plans.basics import union_all
-from cardwright.plans.prefilters import Extent, prefilter_by
+from cardwright.plans.prefilters import Extent, extent_of, prefilter_by
 from cardwright.sources.extract import typed_scan
 from cardwright.sources.files import Folder
 from cardwright.sources.partitions import (
@@ -33,6 +33,9 @@ from cardwright.sources.partitions import (
 VERSION = "_version"
 DELETED = "_deleted"
 
+# Up to so many other ids within a batch's range are cheaper to shuffle along than to filter out.
+MAX_STRAY_IDS = 100_000
+
 _VERSION_IN_NAME = r"v([0-9]+)-[0-9a-f]+$"
 
 
@@ -188,13 +191,16 @@ class Tables:
     def unseen(self, rows: DataFrame, key: str, *logs: Table | str) -> DataFrame:
         """The rows whose id occurs in none of the given tables. This is what makes jobs safe to repeat.
 
-        The logs are only searched within the rows' own range of ids, which skips most of their files.
+        The logs are only searched within the rows' own range of ids, which skips most of their files. One old row
+        that is delivered again stretches that range over all history since, so a sparse range is also filtered by id.
         """
         logged = [self.read(log).select(key) for log in logs if self.has(log)]
         if not logged:
             return rows
-        lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+        count, lowest, highest = extent = rows.agg(extent_of(key)).first()[0]
         seen = union_all(logged).where(F.col(key).between(lowest, highest))
+        if count and highest - lowest > count + MAX_STRAY_IDS:
+            seen = seen.transform(prefilter_by(rows.select(key), extent))
         return rows.join(seen, key, "left_anti").select(*rows.columns)
 
     def stamped(
