@@ -123,8 +123,10 @@ def issue_tokens(warehouse: Warehouse, requests: DataFrame) -> None:
     secret = warehouse.spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
     warehouse.spark.conf.set(SECRET_SETTING, secret)
     with warehouse.batch("issue_tokens") as batch:
-        waiting = batch.tables.unseen(calls(requests, TOKEN_CALL), "request_id", TOKEN_REQUESTS)
-        answers = materialize(tokens.issue_tokens(waiting, batch.tables.read(CARDS), secret))
+        asked = calls(requests, TOKEN_CALL)
+        waiting = batch.tables.unseen(asked, "request_id", TOKEN_REQUESTS)
+        cards = batch.tables.look_up(CARDS, asked.select("card_id"))
+        answers = materialize(tokens.issue_tokens(waiting, cards, secret))
         batch.append(TOKEN_REQUESTS, answers)
         batch.append(TOKENS, with_defaults(answers.where("issued"), TOKENS, now=F.col("requested_at")))
 

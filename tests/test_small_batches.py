@@ -2,12 +2,12 @@
 
 import pytest
 
-from cardwright.jobs import cards, duplicates, upkeep
+from cardwright.jobs import cards, duplicates, payments, upkeep
 from cardwright.jobs.duplicates import DUPLICATE_LOG
-from cardwright.model.tables import CARDS, LEDGER, OFFICE_EVENTS
+from cardwright.model.tables import CARDS, LEDGER, OFFICE_EVENTS, TERMINAL_REQUESTS
 from cardwright.operators import cards as card_operators
 from cardwright.operators import duplicates as duplicate_operators
-from cardwright.operators import reversals
+from cardwright.operators import reversals, tokens
 from cardwright.sources.tables import MAX_STRAY_IDS
 from cardwright.sources.warehouse import Warehouse
 from tests.builders import (
@@ -24,6 +24,7 @@ from tests.builders import (
     person,
     physical_plan,
     posting,
+    request,
     tuples,
 )
 
@@ -109,6 +110,15 @@ def test_issuing_a_card_meets_only_its_own_account_and_holder(spark, warehouse_w
     assert [rows.count() for rows in (judged[-1][2], *issued[-1][1:])] == [1, 1, 1]
 
 
+def test_issuing_tokens_meets_only_the_cards_that_ask(spark, warehouse_with, calls_of):
+    warehouse, calls = warehouse_with(cards=list(map(card, range(30)))), calls_of(tokens, "issue_tokens")
+    asked = [request(number, call_type="TOKEN", card_id=named) for number, named in enumerate([3, 20, 99, None])]
+    payments.issue_tokens(warehouse, frame_of(spark, TERMINAL_REQUESTS, asked))
+    refusals = by_key(warehouse.read(payments.TOKEN_REQUESTS), "request_id", "refusal")
+    assert refusals == {0: None, 1: None, 2: "UNKNOWN_CARD", 3: "UNKNOWN_CARD"}
+    assert tuples(calls[0][1], "card_id") == {(3,), (20,)}
+
+
 def test_a_stream_compacts_its_state_once_the_patches_are_many_and_large(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path))
     for turn in range(2):
