@@ -8,22 +8,55 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardwright.jobs.back_office import record_changes, replay_edits
 from cardwright.model.entities import ENTITIES, Entity
-from cardwright.operators.integrity import reference_counts
-from cardwright.plans.basics import union_all
-from cardwright.sources.tables import Tables
+from cardwright.operators.integrity import ReadTable, reference_counts
+from cardwright.plans.basics import flag_matches, measure, union_all
+from cardwright.plans.prefilters import Prefilter, extent_of, keep_all, prefilter_by
+from cardwright.sources.tables import DELETED, Tables
 from cardwright.sources.warehouse import Batch, Warehouse
-from cardwright.streaming.runner import Carried, start_stream
+from cardwright.streaming.carried import Carried
+from cardwright.streaming.runner import start_stream
+
+_KEY = ["entity", "id"]
+
+
+def _referred_to(entity: Entity, read: ReadTable, prefilter: Prefilter = keep_all) -> DataFrame:
+    return reference_counts(entity, read, prefilter).select(F.lit(entity.name), entity.key).toDF(*_KEY)
 
 
 def _keys_in_use(tables: Tables) -> DataFrame:
-    return union_all(
-        reference_counts(entity, tables.read).select(F.lit(entity.name).alias("entity"), F.col(entity.key).alias("id"))
-        for entity in ENTITIES
+    return union_all(_referred_to(entity, tables.read) for entity in ENTITIES)
+
+
+def _revised_keys(tables: Tables, changed: ReadTable) -> DataFrame:
+    """The keys that changed rows refer to. No job edits a reference, so only a deleted row can release one.
+
+    Stored rows are therefore searched only for the keys of deleted ones, and not at all without any.
+    """
+
+    def rows(deleted: bool) -> ReadTable:
+        return lambda table: changed(table).where(F.col(DELETED) == deleted)
+
+    taken = union_all(_referred_to(entity, rows(deleted=False)) for entity in ENTITIES)
+    doubtful, *extents = measure(
+        union_all(_referred_to(entity, rows(deleted=True)) for entity in ENTITIES),
+        *(extent_of(F.when(F.col("entity") == entity.name, F.col("id"))) for entity in ENTITIES),
     )
+    still_held = union_all(
+        _referred_to(entity, tables.read, prefilter_by(_ids_of(entity, doubtful), extent))
+        for entity, extent in zip(ENTITIES, extents)
+    )
+    searched = flag_matches(doubtful, still_held, "held").select(*_KEY, (~F.col("held")).alias(DELETED))
+    return taken.join(doubtful, _KEY, "left_anti").withColumn(DELETED, F.lit(False)).unionByName(searched)
+
+
+def _ids_of(entity: Entity, keys: DataFrame) -> DataFrame:
+    return keys.where(F.col("entity") == entity.name).select(F.col("id").alias(entity.key))
 
 
 # The stream's own deletes release nothing here. Otherwise a parent's fate would hang on batch boundaries.
-KEYS_IN_USE = Carried("keys_in_use", _keys_in_use, [table for entity in ENTITIES for table, _ in entity.referrers])
+KEYS_IN_USE = Carried(
+    "keys_in_use", _KEY, [table for entity in ENTITIES for table, _ in entity.referrers], _keys_in_use, _revised_keys
+)
 
 
 def stream_history(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -34,8 +67,7 @@ def stream_history(warehouse: Warehouse, events: DataFrame, every: str | None =
 
     def apply(batch: Batch, arrived: DataFrame) -> None:
         def replay(entity: Entity) -> DataFrame:
-            in_use = batch.tables.read(KEYS_IN_USE.name).where(F.col("entity") == entity.name)
-            return replay_edits(batch.tables, entity, arrived, in_use.withColumnRenamed("id", entity.key))
+            return replay_edits(batch.tables, entity, arrived, _ids_of(entity, batch.tables.read(KEYS_IN_USE.name)))
 
         record_changes(batch, ENTITIES, replay)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwright.functions.times import midnight
+from cardwright.functions.times import days_near, midnight
 from cardwright.jobs.loading import QUARANTINE, RECEIPTS, load_clearing_lines
 from cardwright.model.schema import TOTAL
 from cardwright.model.tables import ACCOUNTS, LEDGER, LEDGER_TARGET, STATEMENTS, TRAVEL_REPORTS
@@ -14,27 +14,34 @@ from cardwright.operators.balances import daily_totals, latest_statement
 from cardwright.operators.duplicates import DUPLICATE_WINDOW, comparable, new_twin_pairs
 from cardwright.operators.travel import unannounced_spending
 from cardwright.plans.basics import union_all
-from cardwright.plans.prefilters import prefilter_by
-from cardwright.sources.partitions import days_around
+from cardwright.plans.prefilters import Prefilter, prefilter_by
 from cardwright.sources.tables import Tables
 from cardwright.sources.warehouse import Batch, Warehouse
-from cardwright.streaming.runner import Carried, start_stream
+from cardwright.streaming.carried import per_account
+from cardwright.streaming.runner import start_stream
 
 DUPLICATE_ALERTS = "duplicate_alerts"
 TRAVEL_ALERTS = "travel_alerts"
 WATCHED_POSTINGS = "watched_postings"
 
 
-def _checkpoint_balances(tables: Tables) -> DataFrame:
-    return latest_statement(tables.read(ACCOUNTS), tables.read(STATEMENTS)).select(
+def _balances_so_far(tables: Tables, by_account: Prefilter) -> DataFrame:
+    """What the stream has added up for each account, or the latest statement of one that it hasn't met yet."""
+    accounts, known = by_account(tables.read(ACCOUNTS)).select("account_id"), []
+    if tables.has(STREAMED_BALANCES.name):
+        streamed = by_account(tables.read(STREAMED_BALANCES.name))
+        known.append(streamed.join(accounts, "account_id", "left_semi"))
+        accounts = accounts.join(streamed, "account_id", "left_anti")
+    new = latest_statement(accounts, by_account(tables.read(STATEMENTS))).select(
         "account_id",
         "cutoff_date",
         F.lit(0).cast("long").alias("row_count"),
         F.col("closing_balance").cast(TOTAL).alias("current_balance"),
     )
+    return union_all([new, *known])
 
 
-STREAMED_BALANCES = Carried("streamed_balances", _checkpoint_balances)
+STREAMED_BALANCES = per_account("streamed_balances", [ACCOUNTS], _balances_so_far)
 
 
 def stream_ledger_intake(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -56,9 +63,10 @@ def file_control_totals(tables: Tables) -> DataFrame:
 
 
 def stream_balance(warehouse: Warehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each account's balance current, from its latest statement at the stream's first start.
+    """Keep each account's balance current, from its latest statement at the time the stream first meets it.
 
-    The feed must carry every ledger row after those statements, once. Only changed balances are written.
+    The feed must carry every ledger row after those statements, once. Accounts that are opened later join in, and
+    deleted ones leave. Only changed balances are written.
     """
 
     def add(batch: Batch, arrived: DataFrame) -> None:
@@ -78,13 +86,16 @@ def stream_balance(warehouse: Warehouse, postings: DataFrame, every: str | None
 
 
 def stream_duplicate_alerts(warehouse: Warehouse, postings: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Raise one alert per pair of twins, when the second of the two arrives."""
+    """Raise one alert per pair of twins, when the second of the two arrives.
+
+    A batch reads the days of its own rows, and none of those between them and a straggler.
+    """
 
     def watch(batch: Batch, arrived: DataFrame) -> None:
         arrived, earlier = comparable(arrived), None
         if batch.tables.has(WATCHED_POSTINGS):
-            same_days = batch.tables.read(WATCHED_POSTINGS, days_around(arrived, "created_at", DUPLICATE_WINDOW))
-            earlier = same_days.transform(prefilter_by(arrived.select("card_id")))
+            days = arrived.agg(days_near("created_at", DUPLICATE_WINDOW)).first()[0]
+            earlier = batch.tables.read(WATCHED_POSTINGS, days).transform(prefilter_by(arrived.select("card_id")))
         batch.append(DUPLICATE_ALERTS, new_twin_pairs(arrived, earlier))
         batch.append(WATCHED_POSTINGS, arrived, dated_by="created_at")
 

@@ -21,7 +21,8 @@ from cardwright.operators.duplicates import DUPLICATE_WINDOW
 from cardwright.plans.basics import measure
 from cardwright.plans.prefilters import extent_of
 from cardwright.sources.warehouse import Batch, Warehouse
-from cardwright.streaming.runner import Carried, start_stream
+from cardwright.streaming.carried import per_account
+from cardwright.streaming.runner import start_stream
 
 LATE_REQUESTS = "late_requests"
 
@@ -29,8 +30,10 @@ LATE_REQUESTS = "late_requests"
 _LAST_DECIDED = ("stream_authorize.decided_at", "stream_authorize.decided_id")
 _BEFORE_ALL = -(2**63)
 
-RUNNING_BALANCES = Carried(
-    "running_balances", lambda tables: credit_terms(live_balances(tables)), sources=(ACCOUNTS, STATEMENTS, LEDGER)
+RUNNING_BALANCES = per_account(
+    "running_balances",
+    (ACCOUNTS, STATEMENTS, LEDGER),
+    lambda tables, by_account: credit_terms(live_balances(tables, by_account)),
 )
 
 

@@ -2,36 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwright.jobs.upkeep import tidy_between_batches
 from cardwright.model.schema import Table
-from cardwright.sources.tables import Tables
 from cardwright.sources.warehouse import Batch, Warehouse
-
-
-@dataclass(frozen=True)
-class Carried:
-    """A table that a stream derives once and then keeps up itself, so that no batch rescans the ledger.
-
-    It is derived afresh whenever something other than the stream has changed one of its ``sources``.
-    """
-
-    name: str
-    derive: Callable[[Tables], DataFrame]
-    sources: Sequence[Table] = ()
-
-    def refresh(self, warehouse: Warehouse) -> None:
-        tables = warehouse.tables()
-        fresh_in = tables.progress.get(self.name)
-        if fresh_in is None or any(tables.changed_in(source) > fresh_in for source in self.sources):
-            with warehouse.batch(f"derive {self.name}") as batch:
-                batch.replace(self.name, self.derive(batch.tables))
-                batch.progress[self.name] = batch.version
+from cardwright.streaming.carried import Carried
 
 
 def read_feed(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,15 +11,17 @@ from pyspark.errors import StreamingQueryException
 from cardwright.jobs import back_office, loading, upkeep
 from cardwright.jobs.payments import DECISIONS, RESPONSES
 from cardwright.model.entities import ACCOUNT, CARD
-from cardwright.model.tables import INTAKE_LINES, LEDGER, OFFICE_EVENTS, TERMINAL_REQUESTS, TOKENS
+from cardwright.model.tables import ACCOUNTS, INTAKE_LINES, LEDGER, OFFICE_EVENTS, TERMINAL_REQUESTS, TOKENS
 from cardwright.queries import streams
 from cardwright.sources.files import Folder
 from cardwright.sources.warehouse import MAX_SMALL_PARTS
 from cardwright.streaming import history, ledger, monitoring, payments
 from cardwright.streaming.runner import read_feed, start_stream
 from tests.builders import (
+    account,
     at,
     by_key,
+    change_rows,
     clearing_line,
     event,
     new_limit,
@@ -27,6 +31,8 @@ from tests.builders import (
     request,
     rows_of,
     token,
+    tuples,
+    unreadable,
     write_rows,
 )
 from tests.one_by_one import Bank
@@ -134,6 +140,24 @@ def test_a_crash_counts_no_posting_twice(warehouse_with, feeder, monkeypatch):
     assert by_key(balances, "account_id", "row_count", "current_balance") == {1: (3, 111)}
 
 
+def test_accounts_join_and_leave_the_streamed_balances_and_the_others_keep_their_sums(warehouse_with, feeder):
+    warehouse = warehouse_with(accounts=[account(1), account(2)])
+    deliver = feeder(ledger.stream_balance, warehouse, LEDGER)
+
+    def balances():
+        return by_key(warehouse.read(ledger.STREAMED_BALANCES.name), "account_id", "row_count", "current_balance")
+
+    deliver([posting(1, 1)])
+    change_rows(warehouse, ACCOUNTS, [account(1, 50), account(3)], deleted=[account(2)])
+    deliver([posting(2, 10), posting(3, 7, account_id=3)])
+    assert balances() == {1: (2, 11), 3: (1, 7)}
+
+    with warehouse.batch("reload") as batch:
+        batch.replace(ACCOUNTS, batch.tables.read(ACCOUNTS))
+    deliver([posting(4, 100)])
+    assert balances() == {1: (3, 111), 3: (1, 7)}
+
+
 def test_windows_survive_a_crash_and_count_late_but_not_redelivered_requests(warehouse_with, feeder, monkeypatch):
     warehouse = warehouse_with()
     deliver = feeder(monitoring.stream_request_windows, warehouse, TERMINAL_REQUESTS)
@@ -192,6 +216,19 @@ def test_twins_are_paired_across_batches_and_midnight_whichever_comes_first(ware
     assert sorted((row["transaction_id"], row["duplicate_of"]) for row in alerts) == [(1, 2), (1, 3), (3, 2)]
 
 
+def test_a_straggler_finds_its_twin_without_opening_the_days_since(warehouse_with, feeder):
+    def twin(number, age):
+        return posting(number, authorization_code="SAME", created_at=at(seconds=number, days=-age))
+
+    warehouse = warehouse_with()
+    deliver = feeder(ledger.stream_duplicate_alerts, warehouse, LEDGER)
+    deliver([twin(1, 12), twin(2, 6), twin(3, 0)])
+    watched = Path(urlparse(warehouse.root).path, ledger.WATCHED_POSTINGS)
+    with unreadable(watched.rglob(f"dated_on={at(days=-6).date()}/*.parquet")):
+        deliver([twin(4, 12), twin(5, 0)])
+    assert tuples(warehouse.read(ledger.DUPLICATE_ALERTS), "transaction_id", "duplicate_of") == {(4, 1), (5, 3)}
+
+
 def test_a_running_stream_takes_files_one_batch_at_a_time_as_they_land(spark, warehouse_with, tmp_path):
     def land(number):
         write_rows(tmp_path / ".draft", LEDGER, [posting(number, is_international=True)])
