@@ -141,6 +141,18 @@ def realtime_balance(accounts: DataFrame, statements: DataFrame, ledger: LedgerB
     )
 
 
+def add_postings(balances: DataFrame, postings: DataFrame) -> DataFrame:
+    """The accounts that have active postings after their cutoff, with their count ``new_rows`` and the new balance."""
+    return (
+        balances.join(daily_totals(postings).withColumnRenamed("row_count", "new_rows"), "account_id")
+        .where(F.col("edge") > midnight("cutoff_date"))
+        .groupBy(*balances.columns)
+        .agg(F.sum("new_rows").alias("new_rows"), F.sum("amount").alias("amount"))
+        .withColumn("current_balance", (F.col("current_balance") + F.col("amount")).cast(TOTAL))
+        .drop("amount")
+    )
+
+
 def limit_usage(balances: DataFrame) -> DataFrame:
     """Keep the accounts with a limit above 0, and add ``usage_percent`` and ``available_credit``."""
     balance, limit = F.col("current_balance"), F.col("credit_limit")

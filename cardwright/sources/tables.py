@@ -150,6 +150,13 @@ class Tables:
             rows = rows.unionByName(self._scan_patches(name, patches))
         return rows.where(F.col(VERSION) > since)
 
+    def corrections(self, table: Table | str, since: int) -> DataFrame:
+        """The part of a change feed that was merged in or deleted, and not appended. The feed must reach back."""
+        layout = self.layouts.get(name_of(table), Layout(""))
+        if patches := _newer([*layout.folded_patches, *layout.patches], since):
+            return self._scan_patches(name_of(table), patches).where(F.col(VERSION) > since)
+        return self.changes(table, since).limit(0)
+
     def only_grew(self, table: Table | str, since: int) -> bool:
         """Whether nothing but appends has happened to a table after a version."""
         layout = self.layouts.get(name_of(table), Layout(""))

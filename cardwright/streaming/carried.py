@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwright.model.schema import Table
-from cardwright.operators.integrity import ReadTable
 from cardwright.plans.basics import measure, union_all
-from cardwright.plans.prefilters import Prefilter, extent_of, keep_all, prefilter_by
+from cardwright.plans.prefilters import Extent, Prefilter, extent_of, prefilter_by
 from cardwright.sources.tables import DELETED, Tables
 from cardwright.sources.warehouse import Warehouse
 
@@ -24,15 +24,15 @@ from cardwright.sources.warehouse import Warehouse
 class Carried:
     """A carried table, and how it follows from its ``sources``.
 
-    ``derive`` makes it whole. ``revise`` is also given a reader of what others have changed in each source. It returns
-    the rows that may differ since, one per ``key``, with whether each is ``DELETED``.
+    ``derive`` makes it whole. ``revise`` is also given the version in which it was last right. It returns the rows that
+    may differ since, one per ``key``, with whether each is ``DELETED``.
     """
 
     name: str
     key: Sequence[str]
     sources: Sequence[Table]
     derive: Callable[[Tables], DataFrame]
-    revise: Callable[[Tables, ReadTable], DataFrame]
+    revise: Callable[[Tables, int], DataFrame]
 
     def refresh(self, warehouse: Warehouse) -> None:
         """Catch up on other jobs. The table is derived whole only at first, or if a feed doesn't reach back so far."""
@@ -41,25 +41,28 @@ class Carried:
         if fresh_in is not None and all(tables.changed_in(source) <= fresh_in for source in self.sources):
             return
         with warehouse.batch(f"refresh {self.name}") as batch:
-            feeds = {source.name: batch.tables.changes(source, fresh_in) for source in self.sources}
-            if any(feed is None for feed in feeds.values()):
+            if any(batch.tables.changes(source, fresh_in) is None for source in self.sources):
                 batch.replace(self.name, self.derive(batch.tables))
             else:
-                revised = self.revise(batch.tables, lambda source: feeds[source.name])
-                batch.merge(self.name, revised, self.key, deleted=DELETED)
+                batch.merge(self.name, self.revise(batch.tables, fresh_in), self.key, deleted=DELETED)
             batch.progress[self.name] = batch.version
 
 
-def per_account(name: str, sources: Sequence[Table], derive: Callable[[Tables, Prefilter], DataFrame]) -> Carried:
-    """A table with one row per account, which depends on that account's own rows in ``sources`` alone.
+class ChangedAccounts(NamedTuple):
+    """The materialized, distinct ids of the accounts that changed rows name.
 
     No job moves a posting or a statement to another account, so a changed row names the only account it concerns.
     """
 
-    def revise(tables: Tables, changed: ReadTable) -> DataFrame:
-        named = union_all(changed(source).select("account_id") for source in sources).distinct()
-        touched, extent = measure(named, extent_of("account_id"))
-        current = derive(tables, prefilter_by(touched, extent)).withColumn(DELETED, F.lit(False))
-        return touched.join(current, "account_id", "left").fillna({DELETED: True})
+    ids: DataFrame
+    extent: Extent
 
-    return Carried(name, ["account_id"], sources, lambda tables: derive(tables, keep_all), revise)
+    @classmethod
+    def of(cls, *changes: DataFrame) -> ChangedAccounts:
+        named = union_all(rows.select("account_id") for rows in changes)
+        return cls(*measure(named.distinct(), extent_of("account_id")))
+
+    def derived_by(self, derive: Callable[[Prefilter], DataFrame]) -> DataFrame:
+        """Each account's row as ``derive`` gives it now, or ``DELETED`` if it gives none."""
+        current = derive(prefilter_by(self.ids, self.extent)).withColumn(DELETED, F.lit(False))
+        return self.ids.join(current, "account_id", "left").fillna({DELETED: True})

@@ -27,14 +27,14 @@ def _keys_in_use(tables: Tables) -> DataFrame:
     return union_all(_referred_to(entity, tables.read) for entity in ENTITIES)
 
 
-def _revised_keys(tables: Tables, changed: ReadTable) -> DataFrame:
+def _revised_keys(tables: Tables, since: int) -> DataFrame:
     """The keys that changed rows refer to. No job edits a reference, so only a deleted row can release one.
 
     Stored rows are therefore searched only for the keys of deleted ones, and not at all without any.
     """
 
     def rows(deleted: bool) -> ReadTable:
-        return lambda table: changed(table).where(F.col(DELETED) == deleted)
+        return lambda table: tables.changes(table, since).where(F.col(DELETED) == deleted)
 
     taken = union_all(_referred_to(entity, rows(deleted=False)) for entity in ENTITIES)
     doubtful, *extents = measure(

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwright.functions.times import days_near, midnight
+from cardwright.functions.times import days_near
 from cardwright.jobs.loading import QUARANTINE, RECEIPTS, load_clearing_lines
 from cardwright.model.schema import TOTAL
 from cardwright.model.tables import ACCOUNTS, LEDGER, LEDGER_TARGET, STATEMENTS, TRAVEL_REPORTS
-from cardwright.operators.balances import daily_totals, latest_statement
+from cardwright.operators.balances import add_postings, latest_statement
 from cardwright.operators.duplicates import DUPLICATE_WINDOW, comparable, new_twin_pairs
 from cardwright.operators.travel import unannounced_spending
 from cardwright.plans.basics import union_all
-from cardwright.plans.prefilters import Prefilter, prefilter_by
+from cardwright.plans.prefilters import Prefilter, keep_all, prefilter_by
 from cardwright.sources.tables import Tables
 from cardwright.sources.warehouse import Batch, Warehouse
-from cardwright.streaming.carried import per_account
+from cardwright.streaming.carried import Carried, ChangedAccounts
 from cardwright.streaming.runner import start_stream
 
 DUPLICATE_ALERTS = "duplicate_alerts"
@@ -25,7 +27,7 @@ TRAVEL_ALERTS = "travel_alerts"
 WATCHED_POSTINGS = "watched_postings"
 
 
-def _balances_so_far(tables: Tables, by_account: Prefilter) -> DataFrame:
+def _balances_so_far(tables: Tables, by_account: Prefilter = keep_all) -> DataFrame:
     """What the stream has added up for each account, or the latest statement of one that it hasn't met yet."""
     accounts, known = by_account(tables.read(ACCOUNTS)).select("account_id"), []
     if tables.has(STREAMED_BALANCES.name):
@@ -41,7 +43,11 @@ def _balances_so_far(tables: Tables, by_account: Prefilter) -> DataFrame:
     return union_all([new, *known])
 
 
-STREAMED_BALANCES = per_account("streamed_balances", [ACCOUNTS], _balances_so_far)
+def _revised_balances(tables: Tables, since: int) -> DataFrame:
+    return ChangedAccounts.of(tables.changes(ACCOUNTS, since)).derived_by(partial(_balances_so_far, tables))
+
+
+STREAMED_BALANCES = Carried("streamed_balances", ["account_id"], [ACCOUNTS], _balances_so_far, _revised_balances)
 
 
 def stream_ledger_intake(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -71,16 +77,8 @@ def stream_balance(warehouse: Warehouse, postings: DataFrame, every: str | None
 
     def add(batch: Batch, arrived: DataFrame) -> None:
         before = batch.tables.read(STREAMED_BALANCES.name).transform(prefilter_by(arrived.select("account_id")))
-        moved = (
-            before.join(daily_totals(arrived).withColumnRenamed("row_count", "new_rows"), "account_id")
-            .where(F.col("edge") > midnight("cutoff_date"))
-            .groupBy("account_id", "cutoff_date")
-            .agg(
-                (F.first("row_count") + F.sum("new_rows")).alias("row_count"),
-                (F.first("current_balance") + F.sum("amount")).cast(TOTAL).alias("current_balance"),
-            )
-        )
-        batch.merge(STREAMED_BALANCES.name, moved, key=["account_id"])
+        moved = add_postings(before, arrived).withColumn("row_count", F.col("row_count") + F.col("new_rows"))
+        batch.merge(STREAMED_BALANCES.name, moved.drop("new_rows"), STREAMED_BALANCES.key)
 
     return start_stream("stream_balance", warehouse, postings, add, every, STREAMED_BALANCES)
 

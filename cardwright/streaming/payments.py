@@ -6,6 +6,7 @@ each batch's postings and used tokens are published before the next one starts.
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,13 @@ from cardwright.jobs.closing import live_balances
 from cardwright.jobs.payments import DECISIONS, Pending, answer_attempts, decide_and_post, unanswered
 from cardwright.model.tables import ACCOUNTS, LEDGER, STATEMENTS
 from cardwright.operators.authorization import credit_terms, terms_after
+from cardwright.operators.balances import add_postings
 from cardwright.operators.duplicates import DUPLICATE_WINDOW
 from cardwright.plans.basics import measure
-from cardwright.plans.prefilters import extent_of
+from cardwright.plans.prefilters import Prefilter, extent_of, keep_all
+from cardwright.sources.tables import DELETED, Tables
 from cardwright.sources.warehouse import Batch, Warehouse
-from cardwright.streaming.carried import per_account
+from cardwright.streaming.carried import Carried, ChangedAccounts
 from cardwright.streaming.runner import start_stream
 
 LATE_REQUESTS = "late_requests"
@@ -30,10 +33,24 @@ LATE_REQUESTS = "late_requests"
 _LAST_DECIDED = ("stream_authorize.decided_at", "stream_authorize.decided_id")
 _BEFORE_ALL = -(2**63)
 
-RUNNING_BALANCES = per_account(
-    "running_balances",
-    (ACCOUNTS, STATEMENTS, LEDGER),
-    lambda tables, by_account: credit_terms(live_balances(tables, by_account)),
+
+def _live_terms(tables: Tables, by_account: Prefilter = keep_all) -> DataFrame:
+    return credit_terms(live_balances(tables, by_account))
+
+
+def _revised_terms(tables: Tables, since: int) -> DataFrame:
+    """New postings are added to the carried balances. Only an account with some other change needs its older rows."""
+    changed = ChangedAccounts.of(
+        tables.changes(ACCOUNTS, since), tables.changes(STATEMENTS, since), tables.corrections(LEDGER, since)
+    )
+    posted = tables.changes(LEDGER, since)
+    carried = tables.look_up(RUNNING_BALANCES.name, posted.select("account_id"))
+    moved = credit_terms(add_postings(carried.join(changed.ids, "account_id", "left_anti"), posted))
+    return changed.derived_by(partial(_live_terms, tables)).unionByName(moved.withColumn(DELETED, F.lit(False)))
+
+
+RUNNING_BALANCES = Carried(
+    "running_balances", ["account_id"], (ACCOUNTS, STATEMENTS, LEDGER), _live_terms, _revised_terms
 )
 
 

@@ -1,10 +1,11 @@
 """A stream's tables catch up on other jobs from the change feed, and end up as if they had been derived whole."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
-from cardwright.jobs import back_office, cards, closing, loading, payments, upkeep
+from cardwright.jobs import back_office, cards, closing, payments, upkeep
 from cardwright.model.tables import ACCOUNTS, CARDS, INTAKE_LINES, LEDGER, OFFICE_EVENTS, STATEMENTS
 from cardwright.sources.tables import DELETED
 from cardwright.sources.warehouse import trial_warehouse
@@ -70,9 +71,9 @@ def test_only_the_balances_of_changed_accounts_are_derived_again(warehouse_with)
     change_rows(warehouse, LEDGER, [{**rows[1], "amount": 70}], deleted=[rows[2]])
     change_rows(warehouse, ACCOUNTS, [account(4, 2000), account(9)], deleted=[account(8)])
     upkeep.fold_corrections(warehouse)
-    with only_days_readable(warehouse, LEDGER, 0, -1, -2):
+    with only_days_readable(warehouse, LEDGER, 0, -2):
         written = catch_up(warehouse, RUNNING_BALANCES)
-    assert written == {(8, True), (99, True), *((number, False) for number in (1, 2, 3, 4, 9))}
+    assert written == {(8, True), *((number, False) for number in (1, 2, 3, 4, 9))}
     balances = by_key(warehouse.read(RUNNING_BALANCES.name), "account_id", "current_balance")
     assert balances == {1: 15, 2: 70, 3: 0, 4: 500, 5: 10, 6: 10, 7: 10, 9: 0}
 
@@ -81,6 +82,30 @@ def test_only_the_balances_of_changed_accounts_are_derived_again(warehouse_with)
     assert_as_derived(warehouse, RUNNING_BALANCES)
 
 
+def test_new_postings_are_added_once_and_open_no_older_file(warehouse_with):
+    warehouse = warehouse_with(
+        accounts=[account(1), account(2)],
+        card_transactions=[posting(1), posting(2, account_id=2)],
+        account_statements=[statement(1, date(2024, 6, 14), 500)],
+    )
+    upkeep.compact(warehouse, LEDGER)
+    RUNNING_BALANCES.refresh(warehouse)
+
+    at_the_cutoff, cancelled = posting(3, created_at=datetime(2024, 6, 14)), posting(4, account_id=2, status="CAN")
+    with unreadable(data_files(warehouse, LEDGER)):
+        post(warehouse, at_the_cutoff, cancelled, posting(5, 7), posting(6, 100, "PAY"))
+        assert catch_up(warehouse, RUNNING_BALANCES) == {(1, False)}
+    assert by_key(warehouse.read(RUNNING_BALANCES.name), "account_id", "current_balance") == {1: 417, 2: 10}
+
+    # Upkeep moves old and new rows into the same files, and one of the new rows is corrected at once.
+    for number, tidy in ((10, upkeep.fold_corrections), (20, partial(upkeep.compact, table=LEDGER))):
+        post(warehouse, posting(number, 1), posting(number + 1, 2, account_id=2))
+        change_rows(warehouse, LEDGER, [posting(number + 1, 3, account_id=2)])
+        tidy(warehouse)
+        RUNNING_BALANCES.refresh(warehouse)
+    assert by_key(warehouse.read(RUNNING_BALANCES.name), "account_id", "current_balance") == {1: 419, 2: 16}
+
+
 def test_new_rows_take_keys_without_a_search_and_only_the_last_deleted_one_releases_them(warehouse_with):
     rows = [posting(1), posting(2), posting(3, card_id=2)]
     warehouse = warehouse_with(**{**one_card(), "cards": list(map(card, (1, 2, 3)))}, card_transactions=rows)
