@@ -24,8 +24,8 @@ from cardwright.sources.warehouse import Warehouse
 class Carried:
     """A carried table, and how it follows from its ``sources``.
 
-    ``derive`` makes it whole. ``revise`` is also given the version in which it was last right. It returns the rows that
-    may differ since, one per ``key``, with whether each is ``DELETED``.
+    ``derive`` makes it whole. ``revise`` is also given the version that last wrote it, and returns the rows that may
+    differ since, one per ``key``, with whether each is ``DELETED``.
     """
 
     name: str
@@ -41,10 +41,11 @@ class Carried:
         if fresh_in is not None and all(tables.changed_in(source) <= fresh_in for source in self.sources):
             return
         with warehouse.batch(f"refresh {self.name}") as batch:
-            if any(batch.tables.changes(source, fresh_in) is None for source in self.sources):
+            since = None if fresh_in is None else batch.tables.changed_in(self.name)
+            if any(batch.tables.changes(source, since) is None for source in self.sources):
                 batch.replace(self.name, self.derive(batch.tables))
             else:
-                batch.merge(self.name, self.revise(batch.tables, fresh_in), self.key, deleted=DELETED)
+                batch.merge(self.name, self.revise(batch.tables, since), self.key, deleted=DELETED)
             batch.progress[self.name] = batch.version
 
 

@@ -53,7 +53,8 @@ def _ids_of(entity: Entity, keys: DataFrame) -> DataFrame:
     return keys.where(F.col("entity") == entity.name).select(F.col("id").alias(entity.key))
 
 
-# The stream's own deletes release nothing here. Otherwise a parent's fate would hang on batch boundaries.
+# The stream's own deletes release nothing until another job has written. Otherwise a parent's fate would hang on batch
+# boundaries.
 KEYS_IN_USE = Carried(
     "keys_in_use", _KEY, [table for entity in ENTITIES for table, _ in entity.referrers], _keys_in_use, _revised_keys
 )

@@ -21,6 +21,7 @@ from tests.builders import (
     account,
     at,
     by_key,
+    card,
     change_rows,
     clearing_line,
     event,
@@ -283,6 +284,15 @@ def test_a_streamed_delete_frees_no_parent_and_is_logged_once(warehouse_with, fe
     assert warehouse.read(ACCOUNT.history).isEmpty()
 
 
+def test_another_jobs_write_holds_its_parents_and_frees_those_of_streamed_deletes(warehouse_with, feeder):
+    warehouse = warehouse_with(**{**one_card(), "accounts": [account(1), account(2)]})
+    deliver = feeder(history.stream_history, warehouse, OFFICE_EVENTS)
+    deliver([event(1, "CARD_DELETE", card_id=1)])
+    change_rows(warehouse, CARD.table, [card(2, account_id=2)])
+    deliver([event(1 + number, "ACCOUNT_DELETE", account_id=number) for number in (1, 2)])
+    assert tuples(warehouse.read(ACCOUNTS), "account_id") == {(2,)}
+
+
 def test_a_streamed_event_that_comes_after_a_newer_one_is_refused(warehouse_with, feeder):
     warehouse = warehouse_with(**one_card(1000))
     deliver = feeder(history.stream_history, warehouse, OFFICE_EVENTS)
