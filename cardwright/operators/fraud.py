@@ -12,7 +12,8 @@ from cardwright.functions.rules import is_active, is_debit, is_type
 from cardwright.functions.text import merchant_key
 from cardwright.functions.times import MICROSECOND, epoch_micros, interval, micros_between
 from cardwright.model.codes import FRAUD_DESK, IN_PERSON_ORIGINS, PURCHASE
-from cardwright.plans.basics import flag_matches, join_skewed, materialize, union_all
+from cardwright.plans.basics import flag_matches, join_skewed, materialize, measure, union_all
+from cardwright.plans.neighbours import averaging_along
 from cardwright.plans.ordered import accumulate, last_before, max_before, running_sum
 
 # A hop is impossible if it is both long and faster than an airliner.
@@ -121,24 +122,29 @@ def fraud_risk_propagation(ledger: DataFrame, blocks: DataFrame, steps: int = PR
     In each step a merchant takes the mean score of its cards, and a card then mixes its own starting
     score with the mean of its merchants.
     """
-    purchases = _merchant_purchases(ledger.where(is_active())).select("card_id", "merchant").distinct()
-    edges = materialize(flag_matches(purchases, fraud_blocks(blocks).select("card_id").distinct(), "flagged"))
+    edges, n_edges = measure(_card_merchant_edges(ledger), F.count("*"))
+    to_merchants = averaging_along(edges, "card_id", "merchant_id", n_edges)
+    to_cards = averaging_along(edges, "merchant_id", "card_id", n_edges)
+    degrees = edges.groupBy("card_id").agg(F.count("*").alias("degree"))
+    cards = materialize(flag_matches(degrees, fraud_blocks(blocks).select("card_id").distinct(), "flagged"))
     start = F.col("flagged").cast("double")
-    mixed = RESTART_WEIGHT * start + (1 - RESTART_WEIGHT) * F.avg("merchant_score")
+    mixed = RESTART_WEIGHT * start + (1 - RESTART_WEIGHT) * F.col("score")
 
-    scored_edges = edges.withColumn("risk_score", start)
+    scores = cards.withColumn("score", start)
     for step in range(1, steps + 1):
-        merchants = scored_edges.groupBy("merchant").agg(F.avg("risk_score").alias("merchant_score"))
-        cards = (
-            join_skewed(edges, merchants, "merchant")
-            .groupBy("card_id", "flagged")
-            .agg(F.count("*").alias("merchant_count"), mixed.alias("risk_score"))
-        )
-        # Steps within one plan share their shuffles of the edges, so the plan is only cut now and then.
+        scores = to_cards(to_merchants(scores)).join(cards.drop("degree"), "card_id").withColumn("score", mixed)
+        # Steps within one plan share their shuffles of the neighbour lists, so the plan is only cut now and then.
         if step % _STEPS_PER_PLAN == 0:
-            cards = materialize(cards)
-        scored_edges = join_skewed(edges, cards.select("card_id", "risk_score"), "card_id")
-    return cards
+            scores = materialize(scores)
+    return scores.selectExpr("card_id", "flagged", "degree AS merchant_count", "score AS risk_score")
+
+
+def _card_merchant_edges(ledger: DataFrame) -> DataFrame:
+    """Each card and merchant that share an active purchase, with a number in place of the merchant's name."""
+    purchases = _merchant_purchases(ledger.where(is_active()))
+    names = purchases.select("merchant").distinct()
+    merchants = materialize(names.withColumn("merchant_id", F.monotonically_increasing_id()))
+    return join_skewed(purchases, merchants, "merchant").select("card_id", "merchant_id").distinct()
 
 
 def _merchant_purchases(ledger: DataFrame) -> DataFrame:
